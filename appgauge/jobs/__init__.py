@@ -1,5 +1,5 @@
 """Batch jobs that keep tables and reports up to date in a `Store`.
 
-Each job commits its tables and its progress marks together. It can be stopped at any point and
-started again, and running it twice changes nothing.
+A job is a function of ``(store, tables, settings)``. It commits its tables and its progress marks
+together, so it can be stopped at any point and started again, and running it twice changes nothing.
 """

@@ -1,4 +1,4 @@
-"""The routine update: every sync, then reconciled revenue, then the board's reports."""
+"""Bringing the whole board up to date with one call."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from appgauge.jobs import (
     sales,
     widgets,
 )
+from appgauge.jobs.per_app import Failures
 from appgauge.operators import board
 from appgauge.operators.feedback import feedback_summary
 from appgauge.operators.registry import listed_apps
@@ -34,60 +35,6 @@ SCORECARD = Table("app_scorecard")
 _OPEN_REFRESH = "refresh.open"
 
 
-def refresh_board(store: Store, tables: Tables, settings: Settings) -> list[str]:
-    """Bring the whole board up to date, and return the names of the steps that ran.
-
-    If today's last refresh stopped half-way, only its unfinished steps run. Every step is safe to
-    repeat, so resuming merely saves time.
-    """
-    today = settings.today.isoformat()
-    refresh = store.mark(_OPEN_REFRESH)
-    if not refresh or not refresh.startswith(today):
-        refresh = f"{today}#{store.version}"
-        store.commit(marks={_OPEN_REFRESH: refresh})
-    ran = []
-
-    def run_once(name: str, step: Callable[[], object]) -> None:
-        if store.mark(f"refresh.{name}") != refresh:
-            log.info("Refreshing %s", name)
-            step()
-            store.commit(marks={f"refresh.{name}": refresh})
-            ran.append(name)
-
-    def run(**independent: Callable[[], object]) -> None:
-        concurrently(store.spark, *(partial(run_once, *step) for step in independent.items()))
-
-    payloads = tables["ad_spend"]
-    run(
-        account_spend=lambda: feeds.sync_account_spend(store, payloads, settings),
-        campaign_spend=lambda: feeds.sync_campaign_spend(store, payloads, settings),
-        country_spend=lambda: feeds.sync_country_spend(
-            store, payloads, tables["countries"], settings
-        ),
-        ad_revenue=lambda: feeds.sync_ad_revenue(store, tables["ad_network_report"], settings),
-        sales_reports=lambda: sales.load_sales_reports(store, tables["store_orders"], settings),
-        ledger_entries=lambda: ledger.load_ledger_entries(store, tables["ledger_entries"], settings),
-    )
-    run(
-        portfolio=lambda: portfolio.refresh_portfolio(store, tables, settings),
-        widgets=lambda: widgets.publish_widgets(store, tables, settings),
-        feedback=lambda: feedback.sync_feedback(store, tables["feedback_docs"], settings),
-        primary_purchases=lambda: ledger.sync_primary_purchases(
-            store, tables.events(settings), settings
-        ),
-        event_purchases=lambda: purchases.sync_event_purchases(store, tables, settings),
-        refunds=lambda: refunds.sync_refunds(store, tables, sales.stored_coverage(store), settings),
-    )
-    run(
-        revenue=lambda: revenue.publish_revenue(
-            store, tables, revenue.stored_books(store, tables, settings), settings
-        )
-    )
-    run(reports=lambda: publish_board(store, tables, settings))
-    store.commit(marks={_OPEN_REFRESH: None})
-    return ran
-
-
 def publish_board(store: Store, tables: Tables, settings: Settings) -> None:
     """Rebuild the board's reports from the stored daily tables; no event is read."""
     registry, today, period = tables["app_registry"], settings.today, settings.payback_period
@@ -110,3 +57,53 @@ def publish_board(store: Store, tables: Tables, settings: Settings) -> None:
         "feedback_summary": feedback_summary(store.read(feedback.COUNTS), registry, today),
     }
     store.commit(*(Table(name).overwrite(rows) for name, rows in reports.items()))
+
+
+# The routine update. The jobs of one stage are independent of each other and run side by side.
+ROUTINE = (
+    (
+        feeds.sync_account_spend,
+        feeds.sync_campaign_spend,
+        feeds.sync_country_spend,
+        feeds.sync_ad_revenue,
+        sales.load_sales_reports,
+        ledger.load_ledger_entries,
+    ),
+    (
+        portfolio.refresh_portfolio,
+        widgets.publish_widgets,
+        feedback.sync_feedback,
+        ledger.sync_primary_purchases,
+        purchases.sync_event_purchases,
+        refunds.sync_refunds,
+    ),
+    (revenue.publish_revenue,),
+    (publish_board,),
+)
+
+
+def refresh_board(store: Store, tables: Tables, settings: Settings) -> Failures:
+    """Run the routine update: all syncs, then reconciled revenue, then the board's reports.
+
+    If today's last refresh stopped half-way, only its unfinished jobs run. Every job is safe to
+    repeat, so resuming merely saves time. Returns the apps that some job had to leave out.
+    """
+    today = settings.today.isoformat()
+    refresh = store.mark(_OPEN_REFRESH)
+    if not refresh or not refresh.startswith(today):
+        refresh = f"{today}#{store.version}"
+        store.commit(marks={_OPEN_REFRESH: refresh})
+    failures = Failures()
+
+    def run_once(job: Callable[[Store, Tables, Settings], object]) -> None:
+        done = f"refresh.{job.__name__}"
+        if store.mark(done) != refresh:
+            log.info("Running %s", job.__name__)
+            if isinstance(outcome := job(store, tables, settings), Failures):
+                failures.update(outcome)
+            store.commit(marks={done: refresh})
+
+    for stage in ROUTINE:
+        concurrently(store.spark, *(partial(run_once, job) for job in stage))
+    store.commit(marks={_OPEN_REFRESH: None})
+    return failures

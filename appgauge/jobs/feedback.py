@@ -14,6 +14,7 @@ from appgauge.operators import feedback
 from appgauge.operators.merges import upsert
 from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table
+from appgauge.sources.tables import Tables
 
 COUNTS = Table("feedback_counts", "app string, day date, docs bigint, last_unix bigint")
 MARKS = Table("feedback_marks", "app string, mark bigint")
@@ -23,7 +24,7 @@ _RUN = "feedback.runs"
 
 
 def sync_feedback(
-    store: Store, docs: DataFrame, settings: Settings, before: datetime | None = None
+    store: Store, tables: Tables, settings: Settings, before: datetime | None = None
 ) -> DataFrame:
     """Count the documents later than their app's mark, optionally only those ``before`` a time.
 
@@ -31,7 +32,7 @@ def sync_feedback(
     """
     marks = store.read(MARKS)
     unseen = (
-        feedback.dated_feedback(docs, settings.zone)
+        feedback.dated_feedback(tables["feedback_docs"], settings.zone)
         .join(marks, "app", "left")
         .where(F.col("created") > or_zero("mark"))
     )

@@ -16,6 +16,7 @@ from appgauge.operators.merges import changed_values, upsert
 from appgauge.operators.validation import accepted, rejected
 from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table, Write, by_month, by_utc_month
+from appgauge.sources.tables import Tables
 
 ACCOUNT_SPEND = Table(
     "account_spend",
@@ -60,9 +61,9 @@ def _set_aside(store: Store, table: Table, rows: DataFrame, *delivery: str) -> W
     return store.merge(table, rejected(rows), partial(upsert, keys=delivery))
 
 
-def sync_account_spend(store: Store, payloads: DataFrame, settings: Settings) -> None:
+def sync_account_spend(store: Store, tables: Tables, settings: Settings) -> None:
     """Apply the accounts' daily totals in order of arrival, and report the values that changed."""
-    lines = materialize(spend.account_lines(payloads))
+    lines = materialize(spend.account_lines(tables["ad_spend"]))
     months = store.touched(ACCOUNT_SPEND, accepted(lines))
     stored = store.read(ACCOUNT_SPEND, months)
     merged = materialize(spend.restate_account_spend(stored, lines))
@@ -74,9 +75,9 @@ def sync_account_spend(store: Store, payloads: DataFrame, settings: Settings) ->
     )
 
 
-def sync_campaign_spend(store: Store, payloads: DataFrame, settings: Settings) -> None:
+def sync_campaign_spend(store: Store, tables: Tables, settings: Settings) -> None:
     """Replace each account's restated days whole, so that stopped campaigns disappear."""
-    lines = materialize(spend.campaign_lines(payloads))
+    lines = materialize(spend.campaign_lines(tables["ad_spend"]))
 
     def later_payload(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return upsert(stored, fresh, spend.ACCOUNT_DAY, "payload_id")
@@ -88,11 +89,9 @@ def sync_campaign_spend(store: Store, payloads: DataFrame, settings: Settings) -
     )
 
 
-def sync_country_spend(
-    store: Store, payloads: DataFrame, countries: DataFrame, settings: Settings
-) -> None:
-    """Upsert cost by account, day and country, and report the geo ids that ``countries`` lacks."""
-    lines = materialize(spend.country_lines(payloads, countries))
+def sync_country_spend(store: Store, tables: Tables, settings: Settings) -> None:
+    """Upsert cost by account, day and country, and report the geo ids that the country list lacks."""
+    lines = materialize(spend.country_lines(tables["ad_spend"], tables["countries"]))
 
     def later_line(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return upsert(stored, fresh, spend.ACCOUNT_DAY_COUNTRY, "line_id")
@@ -105,9 +104,9 @@ def sync_country_spend(
     )
 
 
-def sync_ad_revenue(store: Store, reports: DataFrame, settings: Settings) -> None:
+def sync_ad_revenue(store: Store, tables: Tables, settings: Settings) -> None:
     """Replace each account's restated days whole, and report the days whose total changed."""
-    entries = materialize(ad_network.daily_entries(reports))
+    entries = materialize(ad_network.daily_entries(tables["ad_network_report"]))
     months = store.touched(AD_REVENUE, ad_network.earning_entries(entries))
     stored = store.read(AD_REVENUE, months)
     fresh = ad_network.account_revenue(entries)

@@ -17,6 +17,7 @@ from appgauge.operators.shards import prefer_final, shard_dates
 from appgauge.operators.validation import accepted, rejected
 from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table
+from appgauge.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +40,9 @@ def _updates(store: Store, series: DataFrame, settings: Settings) -> DataFrame:
     return upsert(store.read(SERIES_UPDATES), updated, ["series"])
 
 
-def load_ledger_entries(store: Store, entries: DataFrame, settings: Settings) -> None:
+def load_ledger_entries(store: Store, tables: Tables, settings: Settings) -> None:
     """Upsert hand entries by day and series, and set the unreadable ones aside."""
-    parsed = ledger.parse_entries(entries, settings.base_currency)
+    parsed = materialize(ledger.parse_entries(tables["ledger_entries"], settings.base_currency))
     store.commit(
         LEDGER.overwrite(ledger.upsert_ledger(store.read(LEDGER), ledger.manual_ledger(parsed))),
         SERIES_UPDATES.overwrite(_updates(store, accepted(parsed), settings)),
@@ -50,7 +51,7 @@ def load_ledger_entries(store: Store, entries: DataFrame, settings: Settings) ->
 
 
 def sync_primary_purchases(
-    store: Store, events: DataFrame, settings: Settings, days: int | None = None
+    store: Store, tables: Tables, settings: Settings, days: int | None = None
 ) -> None:
     """Upsert the primary app's purchases since the last run, or of the last ``days`` to backfill.
 
@@ -62,7 +63,8 @@ def sync_primary_purchases(
     if last_run and last_run < scan.start:
         log.warning("Purchases from %s to %s were never scanned; backfill them", last_run, scan.start)
 
-    shards = prefer_final(of_apps(events, [settings.primary_app]), shard_dates(scan))
+    events = of_apps(tables.events(settings), [settings.primary_app])
+    shards = prefer_final(events, shard_dates(scan))
     sums = purchases.standard_revenue(purchases.standard_purchases(shards), scan)
     fresh, stored = materialize(ledger.synced_purchases(sums)), store.read(LEDGER)
     store.commit(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.execution import materialize
+from appgauge.jobs.feeds import COUNTRY_SPEND
 from appgauge.operators import acquisition
 from appgauge.operators.shards import settled
 from appgauge.operators.user_facts import user_facts
@@ -20,9 +21,17 @@ UNCODED_COUNTRIES = Table("uncoded_countries")
 
 
 def publish_country_roi(
-    store: Store, tables: Tables, spend: DataFrame, settings: Settings, days: int = WINDOW_DAYS
+    store: Store,
+    tables: Tables,
+    settings: Settings,
+    days: int = WINDOW_DAYS,
+    spend: DataFrame | None = None,
 ) -> None:
-    """Replace the table for the last ``days`` days. ``spend`` is by country, and may be empty."""
+    """Replace the cost per install and per payer by country, over the last ``days`` days.
+
+    ``spend`` by country is the store's, unless given. Without any, the user figures still come.
+    """
+    spend = store.read(COUNTRY_SPEND) if spend is None else spend
     window = settings.since(days)
     users = user_facts(settled(tables.events(settings), window), *acquisition.COUNTRY_FACTS)
     costs = materialize(acquisition.market_costs(spend.where(F.col("day") >= window.start)))

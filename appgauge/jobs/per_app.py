@@ -17,6 +17,10 @@ log = logging.getLogger(__name__)
 _ERROR_CHARS = 500
 
 
+class Failures(dict[str, str]):
+    """The apps that a job had to leave out, with their errors."""
+
+
 def app_names(registry: DataFrame, only: Collection[str] | None = None) -> list[str]:
     """The apps in some rows of the registry, narrowed to ``only`` if that is given."""
     names = (app for (app,) in registry.select("app").collect())
@@ -30,7 +34,7 @@ def of_apps(frame: DataFrame, apps: Collection[str]) -> DataFrame:
 
 def run_for_apps(
     store: Store, job: str, apps: Sequence[str], refresh: Callable[[Sequence[str]], None]
-) -> dict[str, str]:
+) -> Failures:
     """Call ``refresh`` for all apps together; if it fails, halve them until the culprits are alone.
 
     ``refresh`` must commit all or nothing. The apps that failed keep their stored data; they are
@@ -38,7 +42,7 @@ def run_for_apps(
     fails, the cause is not an app, and the job itself fails.
     """
     errors = _isolate(apps, refresh)
-    failures = {app: str(error)[:_ERROR_CHARS] for app, error in errors.items()}
+    failures = Failures({app: str(error)[:_ERROR_CHARS] for app, error in errors.items()})
     for app, message in failures.items():
         log.warning("%s failed for %s: %s", job, app, message)
     mark = f"{job}.failures"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.execution import shared
-from appgauge.jobs.per_app import of_apps, run_for_apps
+from appgauge.jobs.per_app import Failures, of_apps, run_for_apps
 from appgauge.operators import activity, purchases, retention
 from appgauge.operators.shards import on_event_days, shard_dates, with_superseded, without_robots
 from appgauge.settings import DayRange, Settings
@@ -46,7 +46,7 @@ def refresh_portfolio(
     settings: Settings,
     days: int = WINDOW_DAYS,
     apps: Collection[str] | None = None,
-) -> dict[str, str]:
+) -> Failures:
     """Recompute the last ``days`` days of all registered apps, or of ``apps``, keeping older days.
 
     Late events and final shards keep changing recent days, so the whole window is replaced. Returns

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from appgauge.execution import materialize
 from appgauge.functions.columns import any_of
-from appgauge.jobs.per_app import app_names, of_apps, run_for_apps
+from appgauge.jobs.per_app import Failures, app_names, of_apps, run_for_apps
 from appgauge.operators import purchases
 from appgauge.operators.registry import exporting_apps, listed_apps
 from appgauge.operators.shards import is_scanned, prefer_final, shard_dates
@@ -42,7 +42,7 @@ def syncing_apps(registry: DataFrame, settings: Settings) -> DataFrame:
 
 def sync_event_purchases(
     store: Store, tables: Tables, settings: Settings, apps: Collection[str] | None = None
-) -> dict[str, str]:
+) -> Failures:
     """Replace each app's revenue from shortly before its last scanned day up to today.
 
     Returns the apps that failed, with their errors; they keep their data and their mark.

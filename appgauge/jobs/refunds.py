@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.execution import materialize
+from appgauge.jobs.sales import stored_coverage
 from appgauge.operators import refunds
 from appgauge.operators.purchases import purchase_events
 from appgauge.operators.sales import Coverage
@@ -27,11 +28,15 @@ RETRY_DAYS = 3
 _RUN = "refunds.runs"
 
 
-def sync_refunds(store: Store, tables: Tables, coverage: Coverage, settings: Settings) -> DataFrame:
+def sync_refunds(
+    store: Store, tables: Tables, settings: Settings, coverage: Coverage | None = None
+) -> DataFrame:
     """Add the voids not stored yet, and try again to price recent ones; return the added voids.
 
     A void that was priced, typed in by hand or covered by a report is never looked at again.
+    ``coverage`` is that of the sales reports in the store, unless given.
     """
+    coverage = coverage or stored_coverage(store)
     run = store.mark(_RUN, 0) + 1
     stored = store.read(REFUNDS)
     added = (

@@ -45,8 +45,14 @@ def stored_books(store: Store, tables: Tables, settings: Settings) -> revenue.Bo
     )
 
 
-def publish_revenue(store: Store, tables: Tables, books: revenue.Books, settings: Settings) -> None:
-    """Replace the revenue table, noting what the reports cover and which currencies lack a rate."""
+def publish_revenue(
+    store: Store, tables: Tables, settings: Settings, books: revenue.Books | None = None
+) -> None:
+    """Replace the revenue table, noting what the reports cover and which currencies lack a rate.
+
+    The money sources are those in the store, unless ``books`` are given.
+    """
+    books = books or stored_books(store, tables, settings)
     rates = exchange_rates(tables, settings)
     by_currency = materialize(
         revenue.revenue_by_currency(books, tables["app_registry"], rates, settings)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.execution import materialize
@@ -11,6 +10,7 @@ from appgauge.operators.merges import fingerprint, row_hash
 from appgauge.operators.validation import rejected
 from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table
+from appgauge.sources.tables import Tables
 
 MONTHLY_SALES = Table(
     "store_sales",
@@ -25,15 +25,15 @@ REJECTED = Table("store_sales_rejected", partition="month")
 _COPIES = "store_sales.copies"
 
 
-def load_sales_reports(store: Store, orders: DataFrame, settings: Settings) -> list[str]:
-    """Replace each month for which ``orders`` holds a newer, different copy; return those months.
+def load_sales_reports(store: Store, tables: Tables, settings: Settings) -> list[str]:
+    """Replace each month of which a newer, different copy came, and return those months.
 
     A month is fetched again and again as it fills, and later copies can lack lines, so it is always
     replaced whole. No table is written if no report came or none changed.
     """
     is_rejected = F.col("reject_reason").isNotNull()
     lines = materialize(
-        sales.sales_lines(orders, settings.zone).withColumns(
+        sales.sales_lines(tables["store_orders"], settings.zone).withColumns(
             {"hash": row_hash("as_written"), "as_written": F.when(is_rejected, F.col("as_written"))}
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.columns import named
-from appgauge.jobs.per_app import app_names, of_apps, run_for_apps
+from appgauge.jobs.per_app import Failures, app_names, of_apps, run_for_apps
 from appgauge.operators import widgets
 from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import prefer_final, without_robots
@@ -39,7 +39,7 @@ def publish_widgets(
     settings: Settings,
     days: int = WINDOW_DAYS,
     apps: Collection[str] | None = None,
-) -> dict[str, str]:
+) -> Failures:
     """Rebuild the document of every game with a spec, or of ``apps``, over the last ``days`` days.
 
     Returns the games that failed, with their errors; they keep their previous document.

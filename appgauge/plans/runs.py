@@ -75,25 +75,25 @@ def anomaly_watch_job(spark: SparkSession, data_dir: str, settings: Settings = D
 def country_roi_job(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Publish what an install and a payer cost in each country; returns that table."""
     store, history = Store.temporary(spark), History(spark, data_dir, settings)
-    markets.publish_country_roi(store, history.tables, history.country_spend(), settings)
+    markets.publish_country_roi(store, history.tables, settings, spend=history.country_spend())
     return store.read(markets.COUNTRY_ROI).drop("spend_from", "spend_to")
 
 
 def feedback_count_sync(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Sync feedback until a run finds nothing new; returns the daily counts with trailing totals."""
-    store, docs = Store.temporary(spark), Tables(spark, data_dir)["feedback_docs"]
+    store, tables = Store.temporary(spark), Tables(spark, data_dir)
     for day in sorted(settings.earlier_sync_runs):
-        feedback.sync_feedback(store, docs, settings, before=datetime.combine(day, time(), UTC))
+        feedback.sync_feedback(store, tables, settings, before=datetime.combine(day, time(), UTC))
     is_caught_up = False
     while not is_caught_up:
-        is_caught_up = feedback.sync_feedback(store, docs, settings).isEmpty()
+        is_caught_up = feedback.sync_feedback(store, tables, settings).isEmpty()
     return with_trailing_totals(store.read(feedback.COUNTS))
 
 
 def ledger_entry_load(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Load the hand-entered amounts; returns the ledger."""
     store = Store.temporary(spark)
-    ledger.load_ledger_entries(store, Tables(spark, data_dir)["ledger_entries"], settings)
+    ledger.load_ledger_entries(store, Tables(spark, data_dir), settings)
     return store.read(ledger.LEDGER).drop("source")
 
 
@@ -102,9 +102,9 @@ def primary_purchase_sync(
 ) -> DataFrame:
     """Sync the primary app's purchases into the hand-entered ledger; returns its purchases."""
     store, tables = Store.temporary(spark), Tables(spark, data_dir)
-    ledger.load_ledger_entries(store, tables["ledger_entries"], settings)
+    ledger.load_ledger_entries(store, tables, settings)
     for run in settings.runs(settings.earlier_sync_runs):
-        ledger.sync_primary_purchases(store, tables.events(run), run)
+        ledger.sync_primary_purchases(store, tables, run)
     return series_rows(store.read(ledger.LEDGER), PURCHASES).drop("series", "entry_id")
 
 
@@ -121,7 +121,7 @@ def revenue_reconciliation(
 ) -> DataFrame:
     """Reconcile all money sources; returns the published net revenue per app and day."""
     store, history = Store.temporary(spark), History(spark, data_dir, settings)
-    revenue.publish_revenue(store, history.tables, history.books(), settings)
+    revenue.publish_revenue(store, history.tables, settings, history.books())
     return store.read(revenue.REVENUE)
 
 
