@@ -166,7 +166,7 @@ def _parser() -> ArgumentParser:
 
     show = command("show", _show, keeps)
     show.add_argument("table", nargs="?")
-    show.add_argument("--retired", action="store_true", help="list the folders no longer in use")
+    show.add_argument("--retired", action="store_true", help="list the paths no longer in use")
     return parser
 
 
@@ -231,7 +231,7 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame | str:
     """Show a stored table, or list a store's tables."""
     store = Store(spark, args.store)
     if args.table is None:
-        return "\n".join(store.retired_folders() if args.retired else store.tables())
+        return "\n".join(store.retired_paths() if args.retired else store.tables())
     if args.table not in store.tables():
         raise SystemExit(f"{args.store} has no table {args.table}")
     return store.read(store.tables()[args.table])

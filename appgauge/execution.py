@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.files import Files
+from appgauge.files import TemporaryFolder
 
 BROADCAST_ROWS = 200_000
 
+Result = TypeVar("Result")
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
@@ -31,9 +37,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder, removed when the Spark application ends."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).temporary_folder(parent, label)
+    """A new, empty folder in the shared folder.
+
+    It is removed when the enclosing `scratch_scope` ends, or else with the Spark application.
+    """
+    scratch = TemporaryFolder(spark, shared_folder(spark), label)
+    if scope := _scope.get():
+        scope.callback(scratch.discard)
+    return scratch.folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block, as a long-lived application must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -48,18 +67,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-    """A frame for concurrent actions: the first to ask has it built and materialized for all."""
-    lock = threading.Lock()
-    built = cache(lambda: materialize(build()))
+def materialize_all(spark: SparkSession, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build and `materialize` several frames side by side."""
+    return concurrently(spark, *(lambda build=build: materialize(build()) for build in builders))
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A value for concurrent actions: the first to ask computes it, and the others wait for it."""
+    lock, cached = threading.Lock(), cache(compute)
 
-    def get() -> DataFrame:
+    def get() -> Result:
         with lock:
-            return built()
+            return cached()
 
     return get
 
 
+def shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A frame for concurrent actions, which is built and materialized `once`."""
+    return once(lambda: materialize(build()))
+
+
 def collect_if_small(frame: DataFrame, max_rows: int) -> list[Row] | None:
     """All rows of ``frame``, or None if it has more than ``max_rows``."""
     rows = frame.limit(max_rows + 1).collect()
@@ -82,6 +110,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(actions) <= 1:
         return [action() for action in actions]
+    # Each thread inherits the caller's job group and scratch scope.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

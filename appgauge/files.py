@@ -24,8 +24,9 @@ class Files:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def any_match(self, pattern: str) -> bool:
-        return bool(self._fs.globStatus(self._path(pattern)))
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a Hadoop glob."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern))]
 
     def read_bytes(self, path: str, limit: int | None = None) -> bytes:
         stream = self._fs.open(self._path(path))
@@ -46,9 +47,17 @@ class Files:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(path)
 
-    def temporary_folder(self, parent: str, label: str) -> str:
-        """Create a uniquely named folder that lasts until the Spark application ends."""
-        folder = f"{parent.rstrip('/')}/appgauge-{label}-{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+
+class TemporaryFolder(Files):
+    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self.folder = f"{parent.rstrip('/')}/appgauge-{label}-{uuid4().hex}"
+        self._own = self._path(self.folder)
+        self._fs.mkdirs(self._own)
+        self._fs.deleteOnExit(self._own)
+
+    def discard(self) -> None:
+        self._fs.delete(self._own, True)
+        self._fs.cancelDeleteOnExit(self._own)

@@ -19,6 +19,15 @@ def named(**columns: ColumnOrName) -> list[Column]:
     return [column(value).alias(name) for name, value in columns.items()]
 
 
+def computed_once(**columns: ColumnOrName) -> Column:
+    """As `named`, for costly expressions that are filtered on afterwards.
+
+    Spark copies a plain column's expression into each filter that mentions it, so a parsed field
+    would be parsed several times per row. It does not look inside a one-row generator.
+    """
+    return F.inline(F.array(F.struct(*named(**columns))))
+
+
 def holds(condition: Column) -> Column:
     """The condition with unknown read as false, so that it can be negated or shown."""
     return F.coalesce(condition, F.lit(False))

@@ -45,18 +45,19 @@ def floor_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     return whole_quotient(column(dividend) - F.pmod(dividend, divisor), divisor)
 
 
-def round_half_away(value: Column) -> Column:
+def round_half_away(value: ColumnOrName) -> Column:
     """A double as the nearest bigint, halves away from zero; null if it does not fit."""
-    return F.when(_fits_bigint(value), F.round(value).cast("bigint"))
+    return _to_bigint(F.round(value))
 
 
-def round_half_even(value: Column) -> Column:
+def round_half_even(value: ColumnOrName) -> Column:
     """A double as the nearest bigint, halves to the even one; null if it does not fit."""
-    return F.when(_fits_bigint(value), F.rint(value).cast("bigint"))
+    return _to_bigint(F.rint(value))
 
 
-def _fits_bigint(value: Column) -> Column:
-    return (value >= -(2.0**63)) & (value < 2.0**63)
+def _to_bigint(whole: Column) -> Column:
+    # The cast lets exactly 2^63 through as the greatest bigint; the addition turns that into null.
+    return F.try_add(whole.try_cast("bigint"), F.lit(1)) - 1
 
 
 def parse_integer(text: Column, max_digits: int | None = None) -> Column:

@@ -7,19 +7,41 @@ it stays inside generated code, and Parquet only decodes the slots that are aske
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.functions.columns import lookup
+from appgauge.functions.columns import computed_once, lookup
 from appgauge.functions.numbers import finite, parse_integer, round_half_away
 
-Key = Column | str
+
+class Found(NamedTuple):
+    """A parameter that `find` has located; it can be read wherever a key can."""
+
+    column: str
+
+
+Key = Column | str | Found
 
 # A number format with room for every fractional digit a double can have, and no exponent.
 _PLAIN_NUMBER = "0." + "#" * 340
 
 
+def find(events: DataFrame, *keys: str) -> tuple[DataFrame, dict[str, Found]]:
+    """Locate several parameters once each, for a projection that reads many of their slots.
+
+    Searching anew for every slot would make its generated code too large for the JVM to compile.
+    """
+    found = {key: Found(f"found_{key}") for key in keys}
+    names, entries = F.col("event_params.key"), F.col("event_params")
+    values = {place.column: lookup(names, entries, key)["value"] for key, place in found.items()}
+    return events.select("*", computed_once(**values)), found
+
+
 def _slot(key: Key, slot: str, source: str = "event_params") -> Column:
+    if isinstance(key, Found):
+        return F.col(f"{key.column}.{slot}")
     return lookup(F.col(f"{source}.key"), F.col(f"{source}.value.{slot}"), key)
 
 
@@ -31,8 +53,8 @@ def int_value(key: Key) -> Column:
     return _slot(key, "int_value")
 
 
-def first_string(*keys: str) -> Column:
-    """The string slot of the first of ``keys`` that has one; apps name the same field differently."""
+def first_string(*keys: Key) -> Column:
+    """The string slot of the first of ``keys`` that has one; apps name a field differently."""
     return F.coalesce(*map(string_value, keys))
 
 

@@ -45,6 +45,9 @@ def watch_anomalies(
         return by_tag(fraud.flagged_users(newest, "place"))
 
     sections = {
+        "anomaly_signals": Section(
+            lambda: fraud.signal_totals(users(), settings, limits), "signal"
+        ),
         "anomaly_trend": Section(lambda: fraud.anomaly_trend(users()), "first_day"),
         "forgery_segment_lift": Section(lambda: fraud.segment_lift(users()), "-users"),
         "forger_comparison": Section(lambda: fraud.forger_comparison(users()), "segment"),

@@ -15,13 +15,13 @@ from appgauge.sources import schemas
 from appgauge.sources.events import flatten_events, with_parameters
 from appgauge.sources.shard_folders import read_shard_folders
 
-EVENTS = Table("events", schemas.FLAT_EVENTS, partition="table_date", clustered=True)
+EVENTS = Table("events", schemas.FLAT_EVENTS, "table_date", prunable=True, clustered=True)
 SHARDS = Table(
     "event_shards", "app string, table_date date, is_intraday boolean, events bigint, robots bigint"
 )
 
-# Shards smaller than this on average are shuffled into fewer files; larger ones are written as read.
-_COMPACT_BELOW_ROWS = 1_000_000
+# Shards smaller than this on average are shuffled into fewer files; others are written as read.
+_COMPACT_BELOW_ROWS = 10_000
 
 
 def load_event_shards(
@@ -40,7 +40,9 @@ def load_event_shards(
     events = flatten_events(raw, settings.zone)
 
     def ranked(shards: DataFrame, is_loaded: bool) -> DataFrame:
-        return shards.select("*", *named(is_final=~F.col("is_intraday"), is_loaded=F.lit(is_loaded)))
+        return shards.select(
+            "*", *named(is_final=~F.col("is_intraday"), is_loaded=F.lit(is_loaded))
+        )
 
     held, offered = ranked(store.read(SHARDS), False), ranked(robot_traffic(events), True)
     shards = materialize(upsert(held, offered, ["app", "table_date"], "is_final"))

@@ -90,7 +90,7 @@ def sync_campaign_spend(store: Store, tables: Tables, settings: Settings) -> Non
 
 
 def sync_country_spend(store: Store, tables: Tables, settings: Settings) -> None:
-    """Upsert cost by account, day and country, and report the geo ids that the country list lacks."""
+    """Upsert cost by account, day and country, and report the geo ids that are not listed."""
     lines = materialize(spend.country_lines(tables["ad_spend"], tables["countries"]))
 
     def later_line(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -92,7 +92,9 @@ def _sections(
         "version_funnel_rollup": Section(
             lambda: funnels.version_funnel_rollup(users()), "version, stage_no"
         ),
-        "reach_by_version": Section(lambda: progression.reach_by_version(users()), "version, bucket"),
+        "reach_by_version": Section(
+            lambda: progression.reach_by_version(users()), "version, bucket"
+        ),
         "pacing_curve": Section(lambda: progression.pacing_curve(steps(), dates), "track, pct"),
         "progress_heatmap": Section(
             lambda: progression.progress_heatmap(steps(), dates), "day, bucket"

@@ -61,7 +61,9 @@ def sync_primary_purchases(
     last_run = store.mark(_SCANNED) and date.fromisoformat(store.mark(_SCANNED))
     scan = look_back.scan(last_run, settings.today) if days is None else settings.since(days)
     if last_run and last_run < scan.start:
-        log.warning("Purchases from %s to %s were never scanned; backfill them", last_run, scan.start)
+        log.warning(
+            "Purchases from %s to %s were never scanned; backfill them", last_run, scan.start
+        )
 
     events = of_apps(tables.events(settings), [settings.primary_app])
     shards = prefer_final(events, shard_dates(scan))

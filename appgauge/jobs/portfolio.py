@@ -94,7 +94,9 @@ def _refresh(
         status = activity.data_status(events, registry, shard_dates(window))
         return status.join(subscribers, "app", "left").withColumn("as_of", F.lit(settings.today))
 
-    daily = shared(lambda: activity.with_provisional(activity.daily_activity(people(window)), shards))
+    daily = shared(
+        lambda: activity.with_provisional(activity.daily_activity(people(window)), shards)
+    )
     cohorts = shared(lambda: retention.cohort_retention(people(window), window))
     recomputed = {DAILY: ("day", daily), COHORTS: ("cohort_day", cohorts)}
     sections = {

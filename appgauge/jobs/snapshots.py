@@ -19,7 +19,7 @@ from appgauge.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-SNAPSHOTS = Table("user_snapshots", partition="joined_day", newest_first="joined_at")
+SNAPSHOTS = Table("user_snapshots", partition="joined_day", prunable=True, newest_first="joined_at")
 INDEX = Table("profile_index")
 
 _FINGERPRINTS = "user_snapshots.fingerprints"

@@ -101,7 +101,9 @@ def cohort_purchase_value(
     so_far = F.filter(
         "paid", lambda day: F.datediff(day["table_date"], "cohort_day").between(0, F.col("day_n"))
     )
-    net = or_zero(F.sum(F.aggregate("paid.net", F.lit(0.0), lambda total, day: total + or_zero(day))))
+    net = or_zero(
+        F.sum(F.aggregate("paid.net", F.lit(0.0), lambda total, day: total + or_zero(day)))
+    )
     cells = (
         installs.join(payers, list(USER), "left")
         .withColumn("day_n", F.explode(F.lit(list(days))))

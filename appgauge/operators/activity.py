@@ -19,7 +19,7 @@ from appgauge.operators.shards import (
     with_user,
     without_robots,
 )
-from appgauge.operators.user_facts import USER, is_event
+from appgauge.operators.user_facts import USER, is_event, users_where
 from appgauge.settings import DayRange
 
 # The daily health counters and the event that each one counts.
@@ -35,11 +35,6 @@ HEALTH_EVENTS = {
 _SKETCH_BITS = 16
 
 
-def users_where(flag: str) -> Column:
-    """Aggregate over per-user rows: the users with ``flag``. The row of no user never counts."""
-    return F.count(F.when(F.col(flag), F.col("user_pseudo_id")))
-
-
 def daily_activity(events: DataFrame) -> DataFrame:
     """Per app and business ``day``: users, users whose first touch was that day, health counts."""
     counts = {name: F.count_if(is_event(event)) for name, event in HEALTH_EVENTS.items()}

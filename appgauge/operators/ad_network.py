@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.clock import parse_compact_day
-from appgauge.functions.columns import named
+from appgauge.functions.columns import computed_once, named
 from appgauge.functions.numbers import MONEY, or_zero, parse_integer, ratio
 from appgauge.functions.text import non_empty, or_label
 from appgauge.operators.merges import keep_latest
@@ -41,7 +41,7 @@ def daily_entries(report: DataFrame) -> DataFrame:
     name = F.coalesce(*(non_empty(_dimension(path)) for path in ("app.display_label", "app.value")))
     entries = report.where("report_kind = 'daily' AND report_row IS NOT NULL").select(
         "*",
-        *named(
+        computed_once(
             day=parse_compact_day(_dimension("report_date.value")),
             ad_name=or_label(name, "(unknown)"),
             usd=F.bround(_earnings(), 2).cast(MONEY),
@@ -85,7 +85,9 @@ def ecpm_by_country(report: DataFrame, name_contains: str) -> DataFrame:
     pulls = (
         report.where("report_kind = 'country'")
         .groupBy("account_id", "pull_id", country.alias("country"))
-        .agg(*named(usd=F.sum(_earnings()), impressions=F.sum(_metric("impressions.integer_value"))))
+        .agg(
+            *named(usd=F.sum(_earnings()), impressions=F.sum(_metric("impressions.integer_value")))
+        )
     )
     return (
         keep_latest(pulls, ["account_id"], "pull_id")

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from appgauge.functions.columns import named
 from appgauge.functions.numbers import percent
 from appgauge.functions.text import ALL, non_empty, or_label
-from appgauge.operators.activity import users_where
 from appgauge.operators.funnels import SHOP_PLACEMENT
 from appgauge.operators.shaping import share_of
 from appgauge.operators.shards import named_events, with_user
-from appgauge.operators.user_facts import USER, is_event, on_event
+from appgauge.operators.user_facts import USER, is_event, on_event, users_where
 
 # The results an ad request reports: watched, quit, and the two ways of not being served.
 RESULTS = ("earned", "dismissed", "no_ad", "failed")

@@ -160,8 +160,10 @@ def app_period_matrix(
     return with_total.groupBy("app").agg(*(or_zero(F.sum(name)).alias(name) for name in periods))
 
 
-def app_month_revenue(revenue: DataFrame, apps: DataFrame, today: date, months: int = 6) -> DataFrame:
-    """Revenue as a table of apps by the last calendar months (``m_2025_03``), totalled both ways."""
+def app_month_revenue(
+    revenue: DataFrame, apps: DataFrame, today: date, months: int = 6
+) -> DataFrame:
+    """Revenue as a table of apps by the last months (``m_2025_03``), totalled both ways."""
     shown = [_month_of(today)]
     while len(shown) < months:
         shown.insert(0, _month_of(shown[0].start - timedelta(1)))
@@ -178,7 +180,9 @@ def app_day_signups(daily: DataFrame, apps: DataFrame, today: date, days: int =
     return app_period_matrix(only_apps(daily, apps), "new_users", apps, {**periods, "total": week})
 
 
-def monthly_summary(revenue: DataFrame, daily: DataFrame, apps: DataFrame, today: date) -> DataFrame:
+def monthly_summary(
+    revenue: DataFrame, daily: DataFrame, apps: DataFrame, today: date
+) -> DataFrame:
     """The portfolio's revenue, mean daily users and new users per month since its first revenue.
 
     ``dau_incomplete`` marks months with days that no app's metrics cover.
@@ -297,7 +301,9 @@ def portfolio_dau(
             ),
         )
         .groupBy("series", "day")
-        .agg(*named(apps=F.count_if("is_apps_first"), dau=F.sum("dau"), new_users=F.sum("new_users")))
+        .agg(
+            *named(apps=F.count_if("is_apps_first"), dau=F.sum("dau"), new_users=F.sum("new_users"))
+        )
         .withColumn("apps", group_sum("apps", "series"))
     )
     # Every series has a row on every day, so the mean over rows is the mean over days.
@@ -320,7 +326,9 @@ def funnel_triage(health: DataFrame, daily: DataFrame, apps: DataFrame, day: dat
         .withColumn("verdict", or_label("verdict", "none"))
         .select(
             "app",
-            F.row_number().over(Window.orderBy(urgency, or_zero("dau").desc(), "app")).alias("place"),
+            F.row_number().over(
+                Window.orderBy(urgency, or_zero("dau").desc(), "app")
+            ).alias("place"),
             "verdict",
             "base",
             "worst_step",

@@ -25,7 +25,7 @@ def _spends(events: DataFrame) -> DataFrame:
 
 
 def balance_quantiles(events: DataFrame, percents: Sequence[int] = (50, 75, 90, 99)) -> DataFrame:
-    """Quantiles of players' peak balances, from a mergeable sketch within 0.01% of the true rank."""
+    """Quantiles of players' peak balances, from a sketch that is within 0.01% of the rank."""
     peaks = user_facts(_spends(events), peak=greatest(params.as_count("balance")))
     quantiles = F.percentile_approx("peak", [percent / 100 for percent in percents])
     return (

@@ -19,7 +19,7 @@ from appgauge.functions.text import NONE, or_label
 from appgauge.operators.profiles import MS_PER_MINUTE
 from appgauge.operators.shaping import one_row_each, top_k
 from appgauge.operators.shards import named_events, with_user
-from appgauge.operators.user_facts import USER, user_facts
+from appgauge.operators.user_facts import FACTS, USER, user_facts, users_where
 from appgauge.settings import Settings
 
 
@@ -38,6 +38,7 @@ class Thresholds:
 
 
 THRESHOLDS = Thresholds()
+SIGNALS = ("clock_drift", "pct_burst", "fake_purchase")
 
 CLOCK_FACTS = (
     "timed_events",
@@ -148,6 +149,23 @@ def anomaly_trend(flags: DataFrame) -> DataFrame:
     )
 
 
+def _joined_recently(settings: Settings, limits: Thresholds) -> Column:
+    return F.col("first_day") >= settings.days_ago(limits.recent_days)
+
+
+def signal_totals(
+    flags: DataFrame, settings: Settings, limits: Thresholds = THRESHOLDS
+) -> DataFrame:
+    """Per kind of cheat, its users of all time and those of them who joined recently."""
+    signals = one_row_each({"signal": F.lit(name), "is_hit": name} for name in SIGNALS)
+    recent = F.col("is_hit") & _joined_recently(settings, limits)
+    return (
+        flags.select("app", "first_day", signals)
+        .groupBy("app", "signal")
+        .agg(*named(users=F.count_if("is_hit"), recent=F.count_if(recent)))
+    )
+
+
 VERDICT_FACTS = ("cert_events", "forgery_events", "purchases")
 
 
@@ -164,12 +182,14 @@ def certificate_verdict() -> Column:
     )
 
 
-def alert_levels(flags: DataFrame, settings: Settings, limits: Thresholds = THRESHOLDS) -> DataFrame:
+def alert_levels(
+    flags: DataFrame, settings: Settings, limits: Thresholds = THRESHOLDS
+) -> DataFrame:
     """Each app's cheats and its ``alert_level``; ``flags`` also needs the `VERDICT_FACTS`.
 
     One wrongly blocked payer is enough for an alert, since that loses real money.
     """
-    is_recent = F.col("first_day") >= settings.days_ago(limits.recent_days)
+    is_recent = _joined_recently(settings, limits)
     recent, recent_base = F.count_if(is_recent & F.col("is_flagged")), F.count_if(is_recent)
     is_blocked_payer = (F.col("cert_events") > 0) & (certificate_verdict() == "false_pos")
     apps = flags.groupBy("app").agg(
@@ -214,7 +234,7 @@ CERTIFICATE_FACTS = ("last_cert",)
 
 
 def certificate_share(users: DataFrame, genuine: Collection[str], top: int = 12) -> DataFrame:
-    """Users by the signing certificate they last reported; old builds report none, which is fine."""
+    """Users by the signing certificate they last reported. Old builds report none."""
     counts = users.groupBy("app", or_label("last_cert").alias("cert")).agg(
         F.count("*").alias("users")
     )
@@ -325,6 +345,27 @@ def forgery_bands(events: DataFrame, starts: Sequence[int] = (1, 2, 4, 11, 51))
     )
 
 
+def purchase_validity(events: DataFrame) -> DataFrame:
+    """Each app's real purchases beside its forged ones, and the forged share of both."""
+    attempts = named_events(events, "purchase", "purchase_anomaly")
+    counts = (FACTS[name]().partial.alias(name) for name in ("purchases", "forged"))
+    real, forged = F.sum("purchases"), F.sum("forged")
+    return (
+        attempts.groupBy(*USER)
+        .agg(*counts)
+        .groupBy("app")
+        .agg(
+            *named(
+                purchases=real,
+                payers=users_where(F.col("purchases") > 0),
+                forged=forged,
+                forgers=users_where(F.col("forged") > 0),
+                forged_share=ratio(forged, real + forged),
+            )
+        )
+    )
+
+
 def anomaly_reasons(events: DataFrame) -> DataFrame:
     """Rejected purchases, and the users behind them, by the reason the app gave."""
     return (

@@ -12,8 +12,7 @@ from appgauge.functions.columns import named
 from appgauge.functions.ladder import LADDER, Ladder
 from appgauge.functions.numbers import percent, whole_quotient
 from appgauge.functions.text import ALL, newest_first
-from appgauge.operators.activity import users_where
-from appgauge.operators.shaping import also_under, one_row_each, top_k
+from appgauge.operators.shaping import also_under, top_k
 from appgauge.operators.shards import named_events, with_user
 from appgauge.operators.user_facts import (
     USER,
@@ -24,7 +23,9 @@ from appgauge.operators.user_facts import (
     least,
     on_event,
     user_facts,
+    users_where,
 )
+from appgauge.settings import Settings
 
 # Step names as the games send them.
 MILESTONES = ("new_game", "game_sale", "first_rebirth")

@@ -25,7 +25,7 @@ class Rates:
     base: str
 
     def attach(self, facts: DataFrame) -> DataFrame:
-        """Add ``rate``, ``rate_source``, ``quote_date`` and ``tax_rate`` by ``day`` and ``currency``.
+        """Add ``rate``, ``rate_source``, ``quote_date`` and ``tax_rate``, by day and currency.
 
         The rate is that of the latest quote day on or before the day. If that day lacks the
         currency the fixed rate applies, never an older quote. With neither the rate is 0 and its
@@ -77,7 +77,9 @@ class Rates:
         """The positive quotes, and for each date the quoting currency itself at 1."""
         quotes = self.quotes.where((finite("per_eur") > 0) & (F.col("currency") != QUOTED_IN))
         at_par = F.struct(*named(currency=F.lit(QUOTED_IN), per_eur=F.lit(1.0)))
-        return quotes.select("rate_date", F.inline(F.array(F.struct("currency", "per_eur"), at_par)))
+        return quotes.select(
+            "rate_date", F.inline(F.array(F.struct("currency", "per_eur"), at_par))
+        )
 
     def _quotes_by_day(self) -> DataFrame:
         quote_days = (
@@ -85,7 +87,9 @@ class Rates:
             .groupBy(F.col("rate_date").alias("quote_date"))
             .agg(
                 F.max(F.when(self._is_base(), F.struct("currency", "per_eur"))).alias("base"),
-                F.collect_set(F.when(~self._is_base(), F.struct("currency", "per_eur"))).alias("rest"),
+                F.collect_set(
+                    F.when(~self._is_base(), F.struct("currency", "per_eur"))
+                ).alias("rest"),
             )
             .where("base IS NOT NULL")
         )
@@ -104,5 +108,5 @@ class Rates:
 
 
 def net_of_tax_and_fee(list_price: str, store_fee: float) -> Column:
-    """What the studio keeps of a tax-inclusive price, in the base currency. Needs attached rates."""
+    """What the studio keeps of a tax-inclusive price, at a row's attached rates."""
     return F.try_divide(F.col(list_price) * F.col("rate") * (1 - store_fee), 1 + F.col("tax_rate"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.clock import parse_iso_day
-from appgauge.functions.columns import holds, named
+from appgauge.functions.columns import computed_once, holds, named
 from appgauge.functions.numbers import MONEY, finite, or_zero, parse_money
 from appgauge.operators.ad_network import AD_CURRENCY, revenue_by_day
 from appgauge.operators.merges import keep_latest, upsert
@@ -38,7 +38,7 @@ def parse_entries(entries: DataFrame, base: str) -> DataFrame:
         return part["currency"].isNotNull() & part["amount"].isNotNull()
 
     parsed = entries.select(
-        "*", *named(day=parse_iso_day("entry_date"), amounts=F.transform(tokens, amount))
+        "*", computed_once(day=parse_iso_day("entry_date"), amounts=F.transform(tokens, amount))
     )
     return with_reject_reason(
         parsed,

@@ -13,12 +13,11 @@ from appgauge.functions.columns import named
 from appgauge.functions.ladder import LADDER, Ladder
 from appgauge.functions.numbers import or_zero, percent, whole_quotient
 from appgauge.functions.text import newest_first, non_empty, or_label, user_tag
-from appgauge.operators.activity import users_where
 from appgauge.operators.profiles import MS_PER_MINUTE, PLAY_FACTS, minutes_played, progress
 from appgauge.operators.registry import with_country_codes
 from appgauge.operators.shaping import one_row_each, upper_median
 from appgauge.operators.shards import is_human, live_and_previous_shard
-from appgauge.operators.user_facts import USER, is_event, is_late_game, user_facts
+from appgauge.operators.user_facts import USER, is_event, is_late_game, user_facts, users_where
 from appgauge.settings import Settings
 
 MARKET_MILESTONES = ("intro_done", "property_2", "game_sale", "first_rebirth")
@@ -106,7 +105,13 @@ def live_builds(signups: DataFrame, min_percent: int = 15, min_users: int = 2) -
     is_live = F.col("signups") >= F.least(threshold, F.max("signups").over(app))
     rank = F.row_number().over(app.orderBy(F.desc("is_live"), *newest_first()))
     return counts.select("*", *named(threshold=threshold, is_live=is_live)).select(
-        "app", "version", "signups", "threshold", "is_live", (rank == 1).alias("is_newest"), "robots"
+        "app",
+        "version",
+        "signups",
+        "threshold",
+        "is_live",
+        (rank == 1).alias("is_newest"),
+        "robots",
     )
 
 

@@ -204,6 +204,26 @@ def gate_eligibility(users: DataFrame, settings: Settings, active_days: int = 30
     )
 
 
+COLLECTION_FACTS = ("opened_codex", "best_codex", "best_pct", "best_world")
+
+
+def collection_visibility(users: DataFrame) -> DataFrame:
+    """How far `gate_eligibility` may undercount.
+
+    A collection is only reported when its screen is opened, so ``finished_unseen`` players, who
+    completed the main game without ever opening it, could be eligible too.
+    """
+    return users.groupBy("app").agg(
+        *named(
+            all_users=F.count("*"),
+            opened_codex=F.count_if("opened_codex"),
+            codex_full=F.count_if(F.col("best_codex") >= COMPLETE),
+            finished_unseen=F.count_if((F.col("best_pct") >= COMPLETE) & ~F.col("opened_codex")),
+            furthest_world=F.max("best_world"),
+        )
+    )
+
+
 def eligible_by_version(events: DataFrame) -> DataFrame:
     """The users eligible for the late game by the build they are on now.
 

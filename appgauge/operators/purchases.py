@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions import params
-from appgauge.functions.columns import holds, lookup, named
+from appgauge.functions.columns import computed_once, holds, lookup, named
 from appgauge.functions.numbers import finite, or_zero, sum_to_cents
 from appgauge.functions.text import is_order_number, non_empty
 from appgauge.operators.merges import keep_latest
@@ -22,8 +22,12 @@ from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import SHARD, is_scanned, named_events, with_user
 from appgauge.operators.user_facts import is_event
 from appgauge.settings import DayRange, Settings
+from appgauge.sources.events import PRODUCT_KEYS
 
 STANDARD, CUSTOM, PAYWALL = PURCHASE_EVENTS = ("purchase", "iap_purchase", "paywall_buy")
+# The keys under which apps name the store's order; the last is the standard event's.
+CUSTOM_ORDER_KEYS = ("order_id", "order")
+ORDER_KEYS = (*CUSTOM_ORDER_KEYS, "transaction_id")
 WON, DOLLAR = "KRW", "USD"
 DEFAULT_MANUAL_PLAN_DAYS = 31
 
@@ -52,25 +56,46 @@ PRIMARY_LOOK_BACK = LookBack(first_run=60, at_most=60)
 OTHER_APPS_LOOK_BACK = LookBack(first_run=30)
 
 
-def order_number() -> Column:
-    """The store order that an event of any of the three kinds names."""
-    return params.first_string("order_id", "order", "transaction_id")
-
-
 def logged_orders(events: DataFrame) -> DataFrame:
     """The (app, order_number) of every purchase event that names an order."""
-    orders = named_events(events, *PURCHASE_EVENTS).select("app", order_number().alias("order_number"))
+    order_number = params.first_string(*ORDER_KEYS).alias("order_number")
+    orders = named_events(events, *PURCHASE_EVENTS).select("app", order_number)
     return orders.where("order_number IS NOT NULL")
 
 
-def _with_value(events: DataFrame) -> DataFrame:
-    currency = non_empty(F.upper("currency"))
-    return events.withColumns({"currency": currency, "value": params.as_amount("value")})
-
-
 def standard_purchases(events: DataFrame) -> DataFrame:
     """The standard purchase events with their ``value`` and upper-cased ``currency``."""
-    return _with_value(named_events(events, STANDARD))
+    paid = computed_once(currency=non_empty(F.upper("currency")), value=params.as_amount("value"))
+    return named_events(events, STANDARD).select(*_carried(events), paid)
+
+
+def _carried(events: DataFrame) -> list[str]:
+    wanted = (*SHARD, "superseded", "user_pseudo_id", "event_timestamp", "event_day", "event_name")
+    return [name for name in events.columns if name in wanted]
+
+
+def _purchase_fields(events: DataFrame, settings: Settings) -> DataFrame:
+    keys = ("currency", "value", "micros", "won", "result", "web", "debug_event")
+    rows, found = params.find(
+        named_events(events, *PURCHASE_EVENTS), *keys, *PRODUCT_KEYS, *ORDER_KEYS
+    )
+    return rows.select(
+        *_carried(events),
+        computed_once(
+            currency=non_empty(F.upper(params.string_value(found["currency"]))),
+            value=params.as_amount(found["value"]),
+            micros=params.as_count(found["micros"]),
+            won=params.as_count(found["won"]),
+            sku=non_empty(params.first_string(*map(found.get, PRODUCT_KEYS))),
+            order_id=params.first_string(*map(found.get, CUSTOM_ORDER_KEYS)),
+            order_number=params.first_string(*map(found.get, ORDER_KEYS)),
+            succeeded=~is_event(PAYWALL) | params.string_value(found["result"]).eqNullSafe("ok"),
+            on_web=params.int_value(found["web"]).isNotNull(),
+            is_debug=params.int_value(found["debug_event"]).isNotNull(),
+            is_test=holds(F.col("device_model").isin(*settings.test_models)),
+            at_home=F.col("country") == settings.home_country,
+        ),
+    )
 
 
 def purchase_events(events: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
@@ -79,57 +104,32 @@ def purchase_events(events: DataFrame, registry: DataFrame, settings: Settings)
     ``price`` is a struct of ``rule``, ``currency`` and ``amount``. The rules, in order: a value or
     micros with a currency, an amount in won, the product's list price. Zero counts as absent.
     """
-    fields = (
-        _with_value(named_events(events, *PURCHASE_EVENTS))
-        .join(registry.select("app", "paywall_sku", "sku_prices"), "app", "left")
-        .withColumns(
-            {
-                "sku": F.coalesce(
-                    non_empty(params.first_string("sku", "product_id", "id")), "paywall_sku"
-                ),
-                "micros": params.as_count("micros"),
-                "won": params.as_count("won"),
-            }
-        )
-    )
-    listed = lookup(F.col("sku_prices.sku"), F.col("sku_prices"), F.col("sku"))
-    at_home = F.col("country") == settings.home_country
+    sku = F.coalesce("sku", "paywall_sku")
+    list_prices = F.expr("IF(at_home, sku_prices.krw, sku_prices.usd)")
     rules = {
         "value": (F.col("currency"), F.col("value")),
         "micros": (F.col("currency"), F.col("micros") / 1e6),
         "won": (F.lit(WON), F.col("won").cast("double")),
         "list": (
-            F.when(at_home, WON).otherwise(DOLLAR),
-            finite(F.when(at_home, listed["krw"]).otherwise(listed["usd"])),
+            F.when(F.col("at_home"), WON).otherwise(DOLLAR),
+            finite(lookup(F.col("sku_prices.sku"), list_prices, sku)),
         ),
     }
-    prices = (
-        F.when(
-            currency.isNotNull() & (amount != 0),
-            F.struct(*named(rule=F.lit(rule), currency=currency, amount=amount)),
-        )
+    offers = [
+        F.struct(*named(rule=F.lit(rule), currency=currency, amount=amount))
         for rule, (currency, amount) in rules.items()
-    )
-    succeeded = ~is_event(PAYWALL) | holds(F.col("result") == "ok")
-    sold_in_store = F.col("paywall_sku").isNotNull() & params.int_value("web").isNull()
-    is_custom = is_event(CUSTOM) | (is_event(PAYWALL) & succeeded & sold_in_store)
-    return fields.select(
-        *(name for name in (*SHARD, "superseded") if name in events.columns),
-        "user_pseudo_id",
-        "event_timestamp",
-        "event_day",
-        "event_name",
-        "sku",
-        "currency",
-        "value",
-        *named(
-            order_id=params.first_string("order_id", "order"),
-            order_number=order_number(),
-            price=F.coalesce(*prices),
-            succeeded=succeeded,
-            is_custom=is_custom & params.int_value("debug_event").isNull(),
-            is_test=holds(F.col("device_model").isin(*settings.test_models)),
-        ),
+    ]
+    usable = F.filter(F.array(offers), lambda o: o["currency"].isNotNull() & (o["amount"] != 0))
+    is_store_paywall = F.expr("succeeded AND paywall_sku IS NOT NULL AND NOT on_web")
+    is_custom = (is_event(CUSTOM) | (is_event(PAYWALL) & is_store_paywall)) & ~F.col("is_debug")
+    return (
+        _purchase_fields(events, settings)
+        .join(registry, "app", "left")
+        .select(
+            *_carried(events),
+            *("currency", "value", "order_id", "order_number", "succeeded", "is_test"),
+            computed_once(sku=sku, price=F.get(usable, 0), is_custom=is_custom),
+        )
     )
 
 

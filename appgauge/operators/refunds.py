@@ -1,4 +1,4 @@
-"""Voided orders. The store lists them without an amount, so each is traced to its purchase event."""
+"""Voided orders. The store lists them without an amount, so each is traced to its purchase."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def _decoded(code: str, names: Sequence[str]) -> Column:
 
 
 def listed_voids(voided: DataFrame, registry: DataFrame) -> DataFrame:
-    """The entries about listed apps, with their ``app`` and ``void_id``. Voids recur across pulls."""
+    """The entries about listed apps, with their ``app`` and ``void_id``. Voids recur."""
     order_id = non_empty("order_id")
     void_id = F.coalesce(order_id, F.substring("purchase_token", 1, TOKEN_ID_LENGTH))
     owned = voided.join(package_owners(registry), "package_id")
@@ -72,12 +72,13 @@ def decode_voids(voided: DataFrame, registry: DataFrame, zone: str) -> DataFrame
     )
 
 
-def match_refunds(voids: DataFrame, purchases: DataFrame) -> DataFrame:
+def match_refunds(voids: DataFrame, purchases: DataFrame, only: Column | None = None) -> DataFrame:
     """The purchase event behind each void: by its order number, else the nearest in time.
 
-    Voids are matched independently, so several may share an event. Both inputs are read more than
-    once.
+    Voids are matched independently, so several may share an event. With ``only``, just the voids
+    that meet this condition are looked for. Both inputs are read more than once.
     """
+    sought = voids if only is None else voids.where(only)
     event = F.struct(
         "event_timestamp",
         "event_name",
@@ -91,8 +92,8 @@ def match_refunds(voids: DataFrame, purchases: DataFrame) -> DataFrame:
     anonymous = candidates.where(~is_order_number("order_number"))
     kind = F.when(F.col("by_order").isNotNull(), "order").when(F.col("by_time").isNotNull(), "time")
     return (
-        voids.join(_same_order(voids, candidates), "void_id", "left")
-        .join(_nearest_in_time(voids, anonymous), ["app", "purchase_ts"], "left")
+        voids.join(_same_order(sought, candidates), "void_id", "left")
+        .join(_nearest_in_time(sought, anonymous), ["app", "purchase_ts"], "left")
         .withColumn("event", F.coalesce("by_order", "by_time"))
         .select(*voids.columns, kind.otherwise("none").alias("match_kind"), "event.*")
     )
@@ -125,7 +126,9 @@ def _nearest_in_time(voids: DataFrame, candidates: DataFrame) -> DataFrame:
     time = F.col("event.event_timestamp")
     points = union_all(
         [
-            candidates.select("app", "event", (time - F.pmod(time, MILLISECOND)).alias("purchase_ts")),
+            candidates.select(
+                "app", "event", (time - F.pmod(time, MILLISECOND)).alias("purchase_ts")
+            ),
             voids.select("app", "purchase_ts", F.lit(True).alias("has_void")),
         ]
     )
@@ -142,7 +145,8 @@ def _nearest_in_time(voids: DataFrame, candidates: DataFrame) -> DataFrame:
     earlier = stretch.orderBy("purchase_ts").rowsBetween(Window.unboundedPreceding, -1)
     later = stretch.orderBy(F.desc("purchase_ts")).rowsBetween(Window.unboundedPreceding, 0)
     neighbours = F.array(
-        F.last("last", ignorenulls=True).over(earlier), F.last("first", ignorenulls=True).over(later)
+        F.last("last", ignorenulls=True).over(earlier),
+        F.last("first", ignorenulls=True).over(later),
     )
     return (
         milliseconds.withColumn("stretch", F.explode(stretches))
@@ -173,18 +177,24 @@ def settle_voids(
     A ``manual`` order simply drops out when voided, and a ``covered`` one is deducted by its sales
     report. The rest are ``priced`` from their purchase event or stay ``unpriced``.
     """
-    typed_in = manual.select(F.col("order_id").alias("void_id"), F.lit("manual").alias("status"))
-    covered = F.when(coverage.reaches("purchased"), "covered")
-    known = voids.join(typed_in.distinct(), "void_id", "left").withColumn(
-        "status", F.coalesce("status", covered)
+    typed_in = manual.select(*named(void_id="order_id", is_manual=F.lit(True))).distinct()
+    is_covered = coverage.reaches("purchased")
+    status = (
+        F.when(F.col("is_manual"), "manual")
+        .when(is_covered, "covered")
+        .when(F.col("amount").isNotNull(), "priced")
+        .otherwise("unpriced")
     )
-    is_priced = F.col("amount").isNotNull()
-    traced = match_refunds(known.where("status IS NULL"), purchases).select(
-        *voids.columns,
-        F.when(is_priced, "priced").otherwise("unpriced").alias("status"),
-        *(F.when(is_priced, F.col(name)).alias(name) for name in PRICE),
+    is_priced = status == "priced"
+    return (
+        match_refunds(voids, purchases, only=~is_covered)
+        .join(typed_in, "void_id", "left")
+        .select(
+            *voids.columns,
+            status.alias("status"),
+            *(F.when(is_priced, F.col(name)).alias(name) for name in PRICE),
+        )
     )
-    return union_all([traced, known.where("status IS NOT NULL")])
 
 
 def refund_records(refunds: DataFrame) -> DataFrame:
@@ -206,7 +216,7 @@ def uncovered_refunds(refunds: DataFrame, coverage: Coverage, primary_app: str)
 def refund_adjustments(
     refunds: DataFrame, coverage: Coverage, rates: Rates, settings: Settings
 ) -> DataFrame:
-    """The net amount to take off each app's revenue, on the day of the purchase, not of the void."""
+    """The net amount to take off each app's revenue, on the purchase's day, not the void's."""
     return (
         rates.attach(uncovered_refunds(refunds, coverage, settings.primary_app))
         .groupBy("app", "day")

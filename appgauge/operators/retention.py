@@ -17,10 +17,9 @@ from appgauge.functions.clock import HOUR, local_day
 from appgauge.functions.columns import named
 from appgauge.functions.numbers import floor_quotient, or_zero, percent, ratio
 from appgauge.functions.text import non_empty, or_label
-from appgauge.operators.activity import users_where
 from appgauge.operators.shaping import one_row_each
 from appgauge.operators.shards import with_user
-from appgauge.operators.user_facts import USER, is_event, on_event
+from appgauge.operators.user_facts import USER, is_event, on_event, users_where
 from appgauge.settings import DayRange, Settings
 
 RETENTION_DAYS = (1, 3, 7, 14, 30)
@@ -138,7 +137,7 @@ def _with_last_day(matrix: DataFrame) -> DataFrame:
 
 
 def cohort_triangle(matrix: DataFrame, horizon: int = 30) -> DataFrame:
-    """Install day by days since install, from `install_matrix`; cells not yet observable are null."""
+    """Install day by days since install, from `install_matrix`; unobservable cells are null."""
     cohorts = (
         _with_last_day(matrix)
         .where(F.col("age").between(0, horizon) & (F.col("users") > 0))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from appgauge.execution import broadcast_if_small
 from appgauge.functions.clock import SECOND, local_day
-from appgauge.functions.columns import named
+from appgauge.functions.columns import computed_once, named
 from appgauge.functions.numbers import MONEY, or_zero, parse_money, ratio
 from appgauge.functions.text import non_empty, or_label
 from appgauge.operators.merges import keep_latest
@@ -25,33 +25,40 @@ _SALE = ("day", "package_id", "currency")
 _IS_COUNTED = "sign IS NOT NULL AND reject_reason IS NULL"
 
 
+def _report_month() -> Column:
+    return F.right(F.regexp_replace("report_file", "[^0-9]+", ""), F.lit(6))
+
+
 def sales_lines(orders: DataFrame, zone: str) -> DataFrame:
     """Report lines, typed. ``sign`` is +1 for a charge, -1 for a refund and null for the rest."""
-    text = {name: F.trim(or_label(name, "")) for name in SALES_FIELDS}
-    status = F.lower(text["financial_status"])
-    is_refund = status.contains("refund") | status.contains("chargeback")
-    timestamp = text["order_charged_timestamp"]
-    seconds = F.when(timestamp.rlike(r"\A[0-9]{1,10}\z"), timestamp.try_cast("bigint"))
+
+    def text(name: str) -> Column:
+        return F.trim(or_label(name, ""))
 
     def price(name: str) -> Column:
-        return F.abs(parse_money(or_label(non_empty(F.replace(text[name], F.lit(","))), "0")))
+        return F.abs(parse_money(or_label(non_empty(F.replace(text(name), F.lit(","))), "0")))
 
+    status = F.lower(text("financial_status"))
+    is_refund = status.contains("refund") | status.contains("chargeback")
+    timestamp = text("order_charged_timestamp")
+    seconds = F.when(timestamp.rlike(r"\A[0-9]{1,10}\z"), timestamp.try_cast("bigint"))
     lines = orders.select(
+        "fetched_at",
         *named(
-            month=F.right(F.regexp_replace("report_file", "[^0-9]", ""), F.lit(6)),
-            fetched_at="fetched_at",
-            order_number=text["order_number"],
-            status=text["financial_status"],
+            month=_report_month(),
+            order_number=text("order_number"),
+            status=text("financial_status"),
+            package_id=text("package_id"),
+            currency=text("currency_of_sale"),
+            as_written=F.struct(*SALES_FIELDS),
+        ),
+        computed_once(
             sign=F.when(is_refund, -1).when(status == "charged", 1),
             unix=seconds,
-            day=local_day(seconds * SECOND, zone),
-            package_id=text["package_id"],
-            currency=text["currency_of_sale"],
             price=price("item_price"),
             charged=price("charged_amount"),
-            as_written=F.struct(*SALES_FIELDS),
-        )
-    )
+        ),
+    ).withColumn("day", local_day(F.col("unix") * SECOND, zone))
     faults = {
         "bad_timestamp": F.col("unix").isNull(),
         "blank_package": F.col("package_id") == "",
@@ -62,8 +69,9 @@ def sales_lines(orders: DataFrame, zone: str) -> DataFrame:
     return with_reject_reason(lines, **{name: matters & fault for name, fault in faults.items()})
 
 
-def latest_copies(lines: DataFrame) -> DataFrame:
-    """The lines of each month's latest download. A later copy replaces the month whole."""
+def latest_copies(orders: DataFrame) -> DataFrame:
+    """The raw lines of each month's latest download. A later copy replaces the month whole."""
+    lines = orders.withColumn("month", _report_month())
     latest = lines.groupBy("month").agg(F.max("fetched_at").alias("fetched_at"))
     return lines.join(broadcast_if_small(latest), list(COPY), "semi")
 
@@ -167,7 +175,8 @@ def pending_manual_orders(
     orders = manual.where("order_date IS NOT NULL")
     if coverage.last_minute is not None:
         orders = orders.where(F.unix_micros("ordered_at") > coverage.last_minute * SECOND)
-    standing = orders.join(voids.select(F.col("void_id").alias("order_id")), "order_id", "anti")
+    voided = voids.select(F.col("void_id").alias("order_id")).distinct()
+    standing = orders.join(voided, "order_id", "anti")
     return attribute_by_package(standing, registry).select(
         "order_id",
         "app",

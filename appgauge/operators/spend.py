@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.functions.clock import parse_iso_day
-from appgauge.functions.columns import named
+from appgauge.functions.columns import computed_once, named
 from appgauge.functions.numbers import finite, or_zero, round_half_even
 from appgauge.functions.text import non_empty, or_label
 from appgauge.operators.merges import keep_latest
@@ -29,7 +29,7 @@ _LINE_BLOCK_BITS = 16
 
 def _lines(spend: DataFrame, grain: str) -> DataFrame:
     return spend.where(F.col("grain") == grain).select(
-        "*", *named(day=parse_iso_day("spend_date"), cost=round_half_even(F.col("cost_krw")))
+        "*", computed_once(day=parse_iso_day("spend_date"), cost=round_half_even("cost_krw"))
     )
 
 
@@ -63,8 +63,10 @@ def restate_account_spend(stored: DataFrame, lines: DataFrame) -> DataFrame:
         .where("applied IS NULL OR line_id > applied")
         .select(*ACCOUNT_DAY, "cost", "line_id", F.lit(0).alias("restatements"))
     )
-    runs = union_all([stored, unseen]).select(
-        "*", *named(opening_cost="cost", block=F.shiftright("line_id", _LINE_BLOCK_BITS))
+    runs = (
+        union_all([stored, unseen])
+        .select("*", *named(opening_cost="cost", block=F.shiftright("line_id", _LINE_BLOCK_BITS)))
+        .repartition(*ACCOUNT_DAY, "block")
     )
     for keys in ([*ACCOUNT_DAY, "block"], ACCOUNT_DAY):
         previous = F.lag("cost").over(Window.partitionBy(*keys).orderBy("line_id"))

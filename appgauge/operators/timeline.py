@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.execution import broadcast_if_small, materialize
@@ -30,7 +30,7 @@ def user_timeline(
     day: date | None = None,
     heavy_user_events: int = HEAVY_USER_EVENTS,
 ) -> DataFrame:
-    """The timelines of all users, or of those with one of ``tags``, optionally of one shard date."""
+    """The timelines of all users, or of those with some ``tags``, optionally of one shard date."""
     events = with_user(events)
     if tags is not None:
         events = events.where(user_tag("user_pseudo_id").isin(*tags))

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.functions.columns import ColumnOrName, holds
+from appgauge.functions.columns import ColumnOrName, column, holds
 from appgauge.functions.ladder import LADDER
 from appgauge.operators.shards import with_user
 
@@ -102,6 +102,11 @@ def is_late_game() -> Column:
     return F.col("event_name").startswith("city_")
 
 
+def users_where(flag: ColumnOrName) -> Column:
+    """Aggregate over per-user rows: the users with ``flag``. The row of no user never counts."""
+    return F.count(F.when(column(flag), F.col("user_pseudo_id")))
+
+
 def _when_timed() -> Column:
     return F.when(F.col("secs_since_install").isNotNull(), F.col("event_timestamp"))
 
@@ -129,6 +134,8 @@ FACTS: dict[str, Callable[[], Fact]] = {
     "best_deci": lambda: greatest(on_event("progress_deci", "deci")),
     "best_codex": lambda: greatest(on_event("codex_open", "pct")),
     "best_rebirth": lambda: greatest(on_event("prog_rebirth", "rebirth")),
+    "best_world": lambda: greatest(on_event("prog_rebirth", "world")),
+    "opened_codex": lambda: ever(is_event("codex_open")),
     "in_late_game": lambda: ever(is_late_game()),
     # Ads and purchases
     "ads": lambda: count(is_event("ad_impression")),

@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.functions import params
-from appgauge.functions.columns import holds, named
+from appgauge.functions.columns import computed_once, holds, named
 from appgauge.functions.numbers import or_zero, ratio
 from appgauge.functions.text import or_label
-from appgauge.operators.activity import users_where
 from appgauge.operators.shaping import fill_gaps, share_of, top_k, union_all
 from appgauge.operators.shards import with_user
-from appgauge.operators.user_facts import USER
+from appgauge.operators.user_facts import USER, users_where
 
 DEFAULT_MAX_LEVEL = 100
 
@@ -58,11 +57,15 @@ def _watched_events(registry: DataFrame, *more: str) -> DataFrame:
     return registry.select("app", *more, F.explode(names).alias("event_name"))
 
 
-def _level() -> Column:
-    """The level that an event reports, if it is within its game's range."""
-    level = params.as_integer(F.col("level_spec.param"))
+def _with_level(events: DataFrame, specs: DataFrame) -> DataFrame:
+    """The events that ``specs`` name, with the ``level`` each reports if it is within range."""
+    reported = computed_once(level=params.as_integer(F.col("level_spec.param")))
     highest = F.coalesce("level_spec.max_level", F.lit(DEFAULT_MAX_LEVEL))
-    return F.when(level.between(1, highest), level)
+    return (
+        events.join(specs, _EVENT)
+        .select(*USER, "event_name", "level_spec", reported)
+        .withColumn("level", F.when(F.col("level").between(1, highest), F.col("level")))
+    )
 
 
 def declared_funnel(events: DataFrame, registry: DataFrame, max_drop: float = 0.15) -> DataFrame:
@@ -146,8 +149,9 @@ def level_stats(events: DataFrame, registry: DataFrame) -> DataFrame:
         for role in ("start", "clear", "fail")
     )
     players = (
-        events.join(specs, _EVENT)
-        .groupBy(*USER, _level().alias("level"))
+        _with_level(events, specs)
+        .where("level IS NOT NULL")
+        .groupBy(*USER, "level")
         .agg(
             *named(
                 started=F.max(starts),
@@ -165,7 +169,7 @@ def level_stats(events: DataFrame, registry: DataFrame) -> DataFrame:
             fails=F.sum("fails"),
         )
     )
-    return levels.where("level IS NOT NULL").select(
+    return levels.select(
         "*",
         *named(
             clear_rate=ratio("clearers", "starters"),
@@ -199,11 +203,10 @@ def with_walls(
 
 def level_reach(events: DataFrame, registry: DataFrame) -> DataFrame:
     """Per level, the users who ``stopped`` there and those who ``reached`` it or a later one."""
-    started = F.when(F.col("event_name") == F.col("level_spec.start_event"), _level())
+    started = F.when(F.col("event_name") == F.col("level_spec.start_event"), F.col("level"))
     app = Window.partitionBy("app")
     stops = (
-        with_user(events)
-        .join(_watched_events(registry, "level_spec"), _EVENT)
+        _with_level(with_user(events), _watched_events(registry, "level_spec"))
         .groupBy(*USER)
         .agg(F.max(started).alias("level"))
         .groupBy("app", "level")

@@ -38,7 +38,9 @@ def daily_health(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
     return activity.daily_health(History(spark, data_dir, settings).daily_activity())
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+def rolling_active_users(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO
+) -> DataFrame:
     """Daily, weekly and all-time users on every date of each app's history."""
     return activity.rolling_active_users(settled(read_events(spark, data_dir, settings)))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from appgauge.operators import activity, board, widgets
+from appgauge.operators import board, widgets
 from appgauge.plans.history import History
 from appgauge.plans.widgets import widget_inputs
 from appgauge.settings import DEMO, Settings
@@ -13,26 +13,17 @@ from appgauge.settings import DEMO, Settings
 def app_roi(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Each app's marketing spend against its reconciled revenue over the payback period."""
     history = History(spark, data_dir, settings)
-    return board.app_roi(
-        history.revenue(),
-        history.spend_allocation(),
-        history.account_spend(),
-        history.daily_activity(),
-        history.apps,
-        settings.payback_period,
+    inputs = history.revenue_and(
+        history.spend_allocation, history.account_spend, history.daily_activity
     )
+    return board.app_roi(*inputs, history.apps, settings.payback_period)
 
 
 def payback_curve(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Running spend, revenue and profit by day, which shows when marketing pays back."""
     history = History(spark, data_dir, settings)
-    return board.payback_curve(
-        history.revenue(),
-        history.account_spend(),
-        history.daily_activity(),
-        history.apps,
-        settings.payback_period,
-    )
+    inputs = history.revenue_and(history.account_spend, history.daily_activity)
+    return board.payback_curve(*inputs, history.apps, settings.payback_period)
 
 
 def revenue_run_rate(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -44,9 +35,8 @@ def revenue_run_rate(spark: SparkSession, data_dir: str, settings: Settings = DE
 def monthly_summary(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The portfolio's revenue, mean daily users and sign-ups by month."""
     history = History(spark, data_dir, settings)
-    return board.monthly_summary(
-        history.revenue(), history.daily_activity(), history.apps, settings.today
-    )
+    inputs = history.revenue_and(history.daily_activity)
+    return board.monthly_summary(*inputs, history.apps, settings.today)
 
 
 def app_month_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -64,14 +54,8 @@ def app_day_signups(spark: SparkSession, data_dir: str, settings: Settings = DEM
 def app_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The apps ranked on one card of users, retention and 30-day revenue."""
     history = History(spark, data_dir, settings)
-    return board.app_scorecard(
-        history.revenue(),
-        history.daily_activity(),
-        history.cohorts(),
-        activity.total_users(history.tables.events(settings)),
-        history.apps,
-        settings,
-    )
+    inputs = history.revenue_and(history.daily_activity, history.cohorts, history.total_users)
+    return board.app_scorecard(*inputs, history.apps, settings)
 
 
 def portfolio_dau(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

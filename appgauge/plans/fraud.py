@@ -46,12 +46,24 @@ def anomaly_trend(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
     return fraud.anomaly_trend(_flags(read_events(spark, data_dir, settings), settings))
 
 
+def anomaly_signals(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Each kind of cheat's users, of all time and among the last week's arrivals."""
+    return fraud.signal_totals(_flags(read_events(spark, data_dir, settings), settings), settings)
+
+
+def purchase_validity(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """How much of what looks like a purchase is forged."""
+    return fraud.purchase_validity(final_shards(read_events(spark, data_dir, settings)))
+
+
 def anomaly_reasons(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Rejected purchases and their users by the reason that the app gave."""
     return fraud.anomaly_reasons(settled(read_events(spark, data_dir, settings)))
 
 
-def forgery_segment_lift(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+def forgery_segment_lift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO
+) -> DataFrame:
     """How over-represented forgers are among the most advanced players."""
     events = settled(read_events(spark, data_dir, settings))
     return fraud.segment_lift(user_facts(events, *fraud.SEGMENT_FACTS))
@@ -81,7 +93,7 @@ def forgery_bands(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
 
 
 def certificate_triage(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
-    """Verdicts on the users blocked for a bad certificate, of all time and of the unfinished day."""
+    """Verdicts on users blocked for a bad certificate, of all time and of the unfinished day."""
     final, live = _all_time_and_live(read_events(spark, data_dir, settings), fraud.TRIAGE_FACTS)
     return _by_scope(final=fraud.certificate_triage(final), live=fraud.certificate_triage(live))
 

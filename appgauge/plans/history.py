@@ -6,11 +6,11 @@ they ran, so it shows what their store would hold.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from appgauge.execution import concurrently, materialize
+from appgauge.execution import concurrently, materialize, once, shared
 from appgauge.jobs.per_app import of_apps
 from appgauge.jobs.portfolio import WINDOW_DAYS
 from appgauge.jobs.purchases import syncing_apps
@@ -40,11 +40,15 @@ from appgauge.sources.tables import Tables
 
 
 class History:
-    """The portfolio's daily metrics and money sources up to ``settings.now``."""
+    """The portfolio's daily metrics and money sources up to ``settings.now``.
+
+    Its methods can be called side by side; what several of them need is computed once.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self.tables = Tables(spark, data_dir)
         self.settings = settings
+        self._shards = once(lambda: with_superseded(self.tables.events(settings)))
 
     @property
     def registry(self) -> DataFrame:
@@ -58,20 +62,20 @@ class History:
     def rates(self) -> Rates:
         return exchange_rates(self.tables, self.settings)
 
-    @cached_property
-    def _shards(self) -> DataFrame:
-        return with_superseded(self.tables.events(self.settings))
-
     def daily_activity(self) -> DataFrame:
         runs = self.settings.runs(self.settings.earlier_metrics_runs)
-        events = on_event_days(self._shards, *(run.since(WINDOW_DAYS) for run in runs))
+        events = on_event_days(self._shards(), *(run.since(WINDOW_DAYS) for run in runs))
         daily = activity.daily_activity(without_robots(events))
         return only_apps(daily, exporting_apps(self.registry))
 
     def cohorts(self) -> DataFrame:
         """The first-touch cohorts of the latest run's window."""
         window = self.settings.since(WINDOW_DAYS)
-        return retention.cohort_retention(without_robots(on_event_days(self._shards, window)), window)
+        events = on_event_days(self._shards(), window)
+        return retention.cohort_retention(without_robots(events), window)
+
+    def total_users(self) -> DataFrame:
+        return activity.total_users(self.tables.events(self.settings))
 
     def account_spend(self) -> DataFrame:
         return spend.account_spend(spend.account_lines(self.tables["ad_spend"]))
@@ -86,13 +90,13 @@ class History:
         return spend.allocate_spend(self.account_spend(), campaigns, self.registry, period)
 
     def ad_accounts(self) -> DataFrame:
-        return ad_network.account_revenue(ad_network.daily_entries(self.tables["ad_network_report"]))
-
-    def sales_lines(self) -> DataFrame:
-        return sales.sales_lines(self.tables["store_orders"], self.settings.zone)
+        return ad_network.account_revenue(
+            ad_network.daily_entries(self.tables["ad_network_report"])
+        )
 
     def monthly_sales(self) -> DataFrame:
-        return sales.monthly_sales(self.sales_lines())
+        lines = sales.sales_lines(self.tables["store_orders"], self.settings.zone)
+        return sales.monthly_sales(lines)
 
     def coverage(self) -> sales.Coverage:
         return sales.Coverage.of(self.monthly_sales())
@@ -100,50 +104,56 @@ class History:
     def pending_orders(self, coverage: sales.Coverage) -> DataFrame:
         voids = refunds.listed_voids(self.tables["voided_orders"], self.registry)
         return sales.pending_manual_orders(
-            self.tables["manual_orders"], coverage, voids, self.registry, self.settings.base_currency
+            self.tables["manual_orders"],
+            coverage,
+            voids,
+            self.registry,
+            self.settings.base_currency,
         )
 
     def voids(self) -> DataFrame:
         return refunds.decode_voids(self.tables["voided_orders"], self.registry, self.settings.zone)
 
     def purchase_events(self, with_shard_choice: bool = False) -> DataFrame:
-        events = self._shards if with_shard_choice else self.tables.events(self.settings)
+        events = self._shards() if with_shard_choice else self.tables.events(self.settings)
         return purchases.purchase_events(events, self.registry, self.settings)
 
     def ledger(self, bought: DataFrame | None = None) -> DataFrame:
         """Hand entries and the primary app's purchases, from ``bought`` if already at hand."""
         scans = self._scans(purchases.PRIMARY_LOOK_BACK)
         if bought is None:
-            bought = purchases.standard_purchases(self._shards)
+            bought = purchases.standard_purchases(self._shards())
         own = prefer_final(of_apps(bought, [self.settings.primary_app]), shard_dates(*scans))
         entries = ledger.parse_entries(self.tables["ledger_entries"], self.settings.base_currency)
         synced = ledger.synced_purchases(purchases.standard_revenue(own, *scans))
         return ledger.upsert_ledger(ledger.manual_ledger(entries), synced)
 
     def books(self) -> revenue.Books:
-        """All money sources. The event log's parameters are scanned once for the three that use it."""
-
-        def reported() -> tuple[DataFrame, sales.Coverage]:
-            monthly = materialize(self.monthly_sales())
-            return monthly, sales.Coverage.of(monthly)
-
-        (monthly, coverage), bought, voids = concurrently(
-            self.tables.spark,
-            reported,
-            lambda: materialize(self.purchase_events(with_shard_choice=True)),
-            lambda: materialize(self.voids()),
-        )
-        others = only_apps(bought, syncing_apps(self.registry, self.settings))
-        scans = self._scans(purchases.OTHER_APPS_LOOK_BACK)
-        return revenue.Books(
-            ad_accounts=self.ad_accounts(),
-            monthly_sales=monthly,
-            coverage=coverage,
-            pending_orders=self.pending_orders(coverage),
-            ledger=self.ledger(bought),
-            event_revenue=purchases.event_revenue(on_event_days(others, *scans)),
-            refunds=refunds.settle_voids(voids, self.tables["manual_orders"], coverage, bought),
-        )
+        """All money sources. The events are scanned once for the three that come from them."""
+        monthly = shared(self.monthly_sales)
+        coverage = once(lambda: sales.Coverage.of(monthly()))
+        bought = shared(lambda: self.purchase_events(with_shard_choice=True))
+
+        def event_revenue() -> DataFrame:
+            others = only_apps(bought(), syncing_apps(self.registry, self.settings))
+            scans = self._scans(purchases.OTHER_APPS_LOOK_BACK)
+            return purchases.event_revenue(on_event_days(others, *scans))
+
+        def settled_voids() -> DataFrame:
+            voids = materialize(self.voids())
+            return refunds.settle_voids(voids, self.tables["manual_orders"], coverage(), bought())
+
+        sources = {
+            "ad_accounts": shared(self.ad_accounts),
+            "monthly_sales": monthly,
+            "coverage": coverage,
+            "pending_orders": shared(lambda: self.pending_orders(coverage())),
+            "ledger": shared(lambda: self.ledger(bought())),
+            "event_revenue": shared(event_revenue),
+            "refunds": shared(settled_voids),
+        }
+        built = concurrently(self.tables.spark, *sources.values())
+        return revenue.Books(**dict(zip(sources, built, strict=True)))
 
     def revenue_by_currency(self) -> DataFrame:
         return revenue.revenue_by_currency(self.books(), self.registry, self.rates, self.settings)
@@ -151,6 +161,10 @@ class History:
     def revenue(self) -> DataFrame:
         return revenue.daily_revenue(self.revenue_by_currency())
 
+    def revenue_and(self, *others: Callable[[], DataFrame]) -> list[DataFrame]:
+        """The revenue, followed by other tables that are computed while it is."""
+        return concurrently(self.tables.spark, self.revenue, *map(shared, others))
+
     def _scans(self, look_back: purchases.LookBack) -> list[DayRange]:
         runs = self.settings.runs(self.settings.earlier_sync_runs)
         return look_back.scans([run.today for run in runs])

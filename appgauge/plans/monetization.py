@@ -77,7 +77,7 @@ def purchase_trace(
     country: str | None = None,
     day: date | None = None,
 ) -> DataFrame:
-    """For a disputed payment: the latest purchases in a currency, and a country's attempts on a day.
+    """For a disputed payment: a currency's latest purchases, and a country's attempts on a day.
 
     By default these are the base currency, the home country and four days ago.
     """
@@ -85,4 +85,6 @@ def purchase_trace(
     attempts = economy.purchase_attempts(
         events, country or settings.home_country, day or settings.days_ago(TRACE_DAYS_AGO)
     )
-    return economy.latest_purchases(events, currency or settings.base_currency).unionByName(attempts)
+    return economy.latest_purchases(
+        events, currency or settings.base_currency
+    ).unionByName(attempts)

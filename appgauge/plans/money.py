@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.execution import concurrently, materialize
+from appgauge.execution import concurrently, materialize, materialize_all, shared
 from appgauge.jobs.markets import WINDOW_DAYS
 from appgauge.jobs.revenue import exchange_rates
 from appgauge.operators import acquisition, ad_network, ledger, purchases, refunds, revenue, sales
@@ -42,22 +42,16 @@ def unpriced_products(spark: SparkSession, data_dir: str, settings: Settings = D
 def refund_matching(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The purchase event behind each voided order, and so its amount."""
     history = History(spark, data_dir, settings)
-    voids, bought = concurrently(
-        spark,
-        lambda: materialize(history.voids().select("void_id", "app", "order_id", "purchase_ts")),
-        lambda: materialize(history.purchase_events()),
-    )
-    return refunds.match_refunds(voids, bought).drop("order_id", "purchase_ts", "event_name")
+    matches = refunds.match_refunds(*materialize_all(spark, history.voids, history.purchase_events))
+    event = ("event_timestamp", "event_day", "is_test", "currency", "amount")
+    return matches.select("void_id", "app", "match_kind", *event)
 
 
 def refund_adjustments(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """What to take off event-based revenue for the refunds that no sales report has deducted."""
     history = History(spark, data_dir, settings)
     coverage, voids, bought = concurrently(
-        spark,
-        history.coverage,
-        lambda: materialize(history.voids()),
-        lambda: materialize(history.purchase_events()),
+        spark, history.coverage, shared(history.voids), shared(history.purchase_events)
     )
     settled = refunds.settle_voids(voids, history.tables["manual_orders"], coverage, bought)
     return refunds.refund_adjustments(settled, coverage, history.rates, settings)
@@ -117,9 +111,10 @@ def unlogged_store_orders(
     spark: SparkSession, data_dir: str, settings: Settings = DEMO
 ) -> DataFrame:
     """How many charged store orders never showed up as purchase events, per app and day."""
-    history = History(spark, data_dir, settings)
-    logged = purchases.logged_orders(history.tables.events(settings))
-    return sales.unlogged_orders(sales.latest_copies(history.sales_lines()), logged, history.registry)
+    tables = Tables(spark, data_dir)
+    lines = sales.sales_lines(sales.latest_copies(tables["store_orders"]), settings.zone)
+    logged = purchases.logged_orders(tables.events(settings))
+    return sales.unlogged_orders(lines, logged, tables["app_registry"])
 
 
 def spend_allocation(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

@@ -53,6 +53,14 @@ def gate_eligibility(spark: SparkSession, data_dir: str, settings: Settings = DE
     return progression.gate_eligibility(user_facts(events, *progression.GATE_FACTS), settings)
 
 
+def collection_visibility(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO
+) -> DataFrame:
+    """Whose collection was ever reported, which bounds how many eligible players go uncounted."""
+    events = settled(read_events(spark, data_dir, settings))
+    return progression.collection_visibility(user_facts(events, *progression.COLLECTION_FACTS))
+
+
 def eligible_by_version(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The builds that the users eligible for the late game are on now."""
     return progression.eligible_by_version(read_events(spark, data_dir, settings))

@@ -54,7 +54,7 @@ def age_retention(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
 def cohort_purchase_value(
     spark: SparkSession, data_dir: str, settings: Settings = DEMO
 ) -> DataFrame:
-    """Net purchase revenue per install by day 0, 7 and 30, to set against the cost of an install."""
+    """Net purchase revenue per install by day 0, 7 and 30, to set against an install's cost."""
     tables = Tables(spark, data_dir)
     events = settled(tables.events(settings))
     return acquisition.cohort_purchase_value(events, exchange_rates(tables, settings), settings)

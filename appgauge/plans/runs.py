@@ -80,7 +80,7 @@ def country_roi_job(spark: SparkSession, data_dir: str, settings: Settings = DEM
 
 
 def feedback_count_sync(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
-    """Sync feedback until a run finds nothing new; returns the daily counts with trailing totals."""
+    """Sync feedback until a run finds nothing new; returns the daily and trailing counts."""
     store, tables = Store.temporary(spark), Tables(spark, data_dir)
     for day in sorted(settings.earlier_sync_runs):
         feedback.sync_feedback(store, tables, settings, before=datetime.combine(day, time(), UTC))

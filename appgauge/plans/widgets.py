@@ -22,7 +22,9 @@ def widget_inputs(
 
 def level_stats(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Starts, clears and failures per level, and the walls where players get stuck."""
-    return widgets.with_walls(widgets.level_stats(*widget_inputs(Tables(spark, data_dir), settings)))
+    return widgets.with_walls(
+        widgets.level_stats(*widget_inputs(Tables(spark, data_dir), settings))
+    )
 
 
 def level_reach(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

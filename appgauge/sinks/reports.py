@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.execution import concurrently, materialize
+from appgauge.execution import materialize_all
 from appgauge.files import Files
 from appgauge.operators.shaping import union_all
 from appgauge.sinks.store import Store, Table, Write
@@ -51,8 +50,8 @@ class Report:
     ):
         self._store, self._table, self._sections = store, table, sections
         self._max_inline_rows = max_inline_rows
-        builders = [head, *(section.build for section in sections.values())]
-        self.head, *built = concurrently(store.spark, *(partial(_built, b) for b in builders))
+        builders = (section.build for section in sections.values())
+        self.head, *built = materialize_all(store.spark, head, *builders)
         self.rows: dict[str, DataFrame] = dict(zip(sections, built, strict=True))
 
     def writes(self, apps: Collection[str] | None = None) -> list[Write]:
@@ -108,10 +107,6 @@ class Report:
         )
 
 
-def _built(build: Callable[[], DataFrame]) -> DataFrame:
-    return materialize(build())
-
-
 def _is_one_of(apps: list[str]) -> Column:
     return F.col("app").isin(apps)
 

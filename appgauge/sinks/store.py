@@ -6,7 +6,7 @@ state, so a run that stops half-way leaves nothing half-done and can simply be s
 Nothing is ever overwritten or deleted in place.
 
     <root>/manifests/0000000007.json
-    <root>/<table>/<write id>/part=<partition>/...
+    <root>/<table>/write=<id>/part=<partition>/...
 
 One process writes to a store at a time; its threads may commit different tables side by side.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 from typing import Any
@@ -30,7 +30,6 @@ from pyspark.sql.types import StructType
 from appgauge.execution import concurrently, materialize, scratch_folder
 from appgauge.files import Files
 
-_PART = "part"
 _UNNAMED_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -42,6 +41,8 @@ class Table:
         schema: Its columns as DDL; needed only if it can be read before it was ever written.
         partition: A SQL expression naming a row's partition, the unit that a run replaces.
             It must have few values: days, months or apps.
+        prunable: The partition is a plain date column. Its folders then bear the column's name,
+            and a filter on the column skips them.
         newest_first: A column by which each partition's files are ordered, descending.
         clustered: The rows arrive grouped by partition and are written without a shuffle.
     """
@@ -49,10 +50,15 @@ class Table:
     name: str
     schema: str | None = None
     partition: str | None = None
+    prunable: bool = False
     newest_first: str | None = None
     clustered: bool = False
     file_format: str = "parquet"
 
+    @property
+    def folder_column(self) -> str:
+        return self.partition if self.prunable else "part"
+
     def overwrite(self, rows: DataFrame) -> Write:
         """Replace the whole table."""
         return Write(self, rows, None)
@@ -107,7 +113,7 @@ class Store:
     def tables(self) -> dict[str, Table]:
         """Every table written so far, by name, for reading."""
         entries = sorted(self._manifest["tables"].items())
-        return {name: Table(name, file_format=entry["format"]) for name, entry in entries}
+        return {name: Table(**entry["declared"]) for name, entry in entries}
 
     def mark(self, name: str, default: Any = None) -> Any:
         return self._manifest["marks"].get(name, default)
@@ -117,9 +123,14 @@ class Store:
         folders = self._manifest["tables"].get(table.name, {}).get("folders", {})
         return {partition: f"{self.root}/{folder}" for partition, folder in folders.items()}
 
-    def retired_folders(self) -> list[str]:
-        """Folders of earlier writes that no table uses any more, for the operator to expire."""
-        retired = []
+    def retired_paths(self) -> list[str]:
+        """Earlier manifests and the writes that no table uses any more.
+
+        Ask while no job is running. They can be deleted once the readers that began before the
+        latest commit have finished.
+        """
+        manifests = f"{self.root}/manifests"
+        retired = [f"{manifests}/{name}" for name in self._files.names(manifests)[:-1]]
         for name, entry in self._manifest["tables"].items():
             current = {folder.split("/")[1] for folder in entry["folders"].values()}
             writes = self._files.names(f"{self.root}/{name}")
@@ -136,7 +147,9 @@ class Store:
         ]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.format(table.file_format).schema(schema).load(folders)
+        base = {"basePath": f"{self.root}/{table.name}"} if table.prunable else {}
+        rows = self.spark.read.load(folders, table.file_format, schema, **base)
+        return rows.select(*schema.names) if table.prunable else rows
 
     def touched(self, table: Table, fresh: DataFrame) -> list[str]:
         """The stored partitions that rows of ``fresh`` fall in."""
@@ -194,25 +207,28 @@ class Store:
         table, rows = write.table, write.rows
         if table.schema:
             rows = rows.to(StructType.fromDDL(table.schema))
-        folder = f"{table.name}/{uuid4().hex}"
-        writer = _laid_out(table, rows).write.partitionBy(_PART) if table.partition else rows.write
+        folder = f"{table.name}/write={uuid4().hex}"
+        writer = rows.write
+        if table.partition:
+            writer = _laid_out(table, rows).write.partitionBy(table.folder_column)
         writer.save(f"{self.root}/{folder}", table.file_format, ignoreNullFields=False)
         folders = {"": folder}
         if table.partition:
             names = self._files.names(f"{self.root}/{folder}")
             folders = {_partition_of(name): f"{folder}/{name}" for name in names}
-        return {"schema": rows.schema.jsonValue(), "format": table.file_format, "folders": folders}
+        return {"declared": asdict(table), "schema": rows.schema.jsonValue(), "folders": folders}
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows arranged so that a small partition is one file and a large one is written in parallel."""
-    rows = rows.withColumn(_PART, F.expr(table.partition).cast("string"))
+    """Rows arranged so that a small partition is one file and a large one has many writers."""
+    folder = table.folder_column
+    rows = rows.withColumn(folder, F.expr(table.partition))
     if table.newest_first:
-        order = (F.col(_PART), F.desc(table.newest_first))
+        order = (F.col(folder), F.desc(table.newest_first))
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return rows if table.clustered else rows.hint("rebalance", _PART)
+    return rows if table.clustered else rows.hint("rebalance", folder)
 
 
 def _partition_of(folder_name: str) -> str:
-    value = folder_name.removeprefix(f"{_PART}=")
+    value = folder_name.partition("=")[2]
     return "" if value == _UNNAMED_PART else unquote(value)

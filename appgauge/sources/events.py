@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 
 from appgauge.functions import params
 from appgauge.functions.clock import local_day
-from appgauge.functions.columns import named
+from appgauge.functions.columns import computed_once, named
+
+# The keys under which apps name the product of a purchase.
+PRODUCT_KEYS = ("sku", "product_id", "id")
 
 _ENVELOPE = (
     "app",
@@ -45,22 +48,21 @@ def event_log(raw: DataFrame, zone: str) -> DataFrame:
 
 def typed_parameters(events: DataFrame) -> DataFrame:
     """A flat table for ad-hoc analysis, with the parameters whose slot differs between apps."""
-    return events.select(
+    texts, integers = ("step", "granted"), ("level", "stage", "balance")
+    events, found = params.find(events.drop(*integers), *texts, *integers, "value", *PRODUCT_KEYS)
+    # Two steps, so that each one's generated code stays small enough for the JVM to compile.
+    numbers = computed_once(**{key: params.as_integer(found[key]) for key in integers})
+    return events.select("*", numbers).select(
         "app",
         "user_pseudo_id",
         "event_timestamp",
         "event_name",
-        *named(
-            session_id="session_id",
-            step=params.as_text("step"),
-            granted=params.as_text("granted"),
-            level=params.as_integer("level"),
-            stage=params.as_integer("stage"),
-            balance=params.as_integer("balance"),
-            amount=params.as_amount("value"),
-            sku=params.first_string("sku", "product_id", "id"),
-            apk_cert="apk_cert",
-        ),
+        "session_id",
+        *(params.as_text(found[key]).alias(key) for key in texts),
+        *integers,
+        params.as_amount(found["value"]).alias("amount"),
+        params.first_string(*map(found.get, PRODUCT_KEYS)).alias("sku"),
+        "apk_cert",
     )
 
 
@@ -88,6 +90,7 @@ def _parameters(context: SparkContext) -> list[Column]:
         step=params.string_value("step"),
         level=params.int_value("level"),
         rebirth=params.int_value("rebirth"),
+        world=params.int_value("world"),
         pct=params.int_value("pct"),
         deci=params.int_value("deci"),
         days_since_enter=params.int_value("days_since_enter"),

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from appgauge.functions.clock import parse_iso_day
+from appgauge.functions.columns import named
 from appgauge.sources import schemas
 
 
@@ -34,6 +38,31 @@ def read_ledger_entries(spark: SparkSession, folder: str) -> DataFrame:
     return _read_json(spark, folder, schemas.LEDGER_ENTRIES)
 
 
+def read_daily_ledger(spark: SparkSession, path: str, series: Mapping[str, str]) -> DataFrame:
+    """A ledger that was kept as one JSON document, as entries to start the stored ledger from.
+
+    The document is ``{"daily": [{"date": ..., <field>: <amount>, ...}]}``, where an amount is a
+    number in the base currency or an object from currency to number. ``series`` maps its field
+    names to ledger series. The entries get ids below zero, so that any hand entry replaces them.
+    """
+    fields = "".join(f", `{field}`: string" for field in series)
+    schema = f"daily array<struct<date: string, note: string{fields}>>"
+    document = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    days = document.select(F.size("daily").alias("days"), F.posexplode("daily")).select(
+        *named(entry_id=(F.col("pos") - F.col("days")).cast("bigint"), entry_date="col.date"),
+        "col.note",
+        *(F.col("col")[field].alias(name) for field, name in series.items()),
+    )
+    amounts = F.map_entries(F.from_json("amount_text", "map<string, string>"))
+    tokens = F.transform(amounts, lambda amount: F.concat_ws(":", amount["key"], amount["value"]))
+    return (
+        days.unpivot(["entry_id", "entry_date", "note"], None, "series", "amount_text")
+        .where("amount_text IS NOT NULL")
+        .withColumn("amount_text", F.coalesce(F.array_join(tokens, " "), "amount_text"))
+        .to(StructType.fromDDL(schemas.LEDGER_ENTRIES))
+    )
+
+
 def read_feedback(spark: SparkSession, folder: str) -> DataFrame:
     """The name, app and creation time of feedback documents, never their text."""
     return _read_json(spark, folder, schemas.FEEDBACK_DOCS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from appgauge.files import Files
 from appgauge.functions.clock import parse_compact_day
-from appgauge.functions.columns import named
+from appgauge.functions.columns import computed_once
 from appgauge.settings import DayRange
 from appgauge.sources import schemas
 
@@ -29,12 +29,13 @@ def read_shard_folders(
     ``json``.
     """
     pattern = f"{root.rstrip('/')}/[^_.]*/events_{{,intraday_}}{_date_pattern(days)}"
-    if not Files(spark, root).any_match(pattern):
+    folders = Files(spark, root).matching(pattern)
+    if not folders:
         return spark.createDataFrame([], schemas.APP_EVENTS)
     reader = spark.read.format(file_format).schema(schemas.SHARD_FILE).option("mode", "FAILFAST")
     shard = _folder_above_file(1)
-    return reader.load(pattern).select(
-        *named(
+    return reader.load(folders).select(
+        computed_once(
             # Once for the URI that Spark reports, once for the encoding of the folder name.
             app=_percent_decoded(_percent_decoded(_folder_above_file(2))),
             table_date=parse_compact_day(F.substring(shard, -8, 8)),

@@ -30,6 +30,7 @@ class Tables:
         self._folder = str(folder).rstrip("/")
         self._frames = dict(overrides or {})
         self._events = events
+        self._logs: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -41,7 +42,9 @@ class Tables:
         """The flat, typed event log: all shards, robots included."""
         if self._events is not None:
             return self._events
-        return event_log(self["app_events"], settings.zone)
+        if settings.zone not in self._logs:
+            self._logs[settings.zone] = event_log(self["app_events"], settings.zone)
+        return self._logs[settings.zone]
 
 
 def read_events(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:

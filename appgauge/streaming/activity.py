@@ -28,13 +28,15 @@ def stream_dau(
 
     def add(firsts: DataFrame, _: int) -> list[Write]:
         days = firsts.unionByName(store.read(LIVE_DAU)).groupBy("app", "day")
-        return [LIVE_DAU.overwrite(days.agg(*named(dau=F.sum("dau"), new_users=F.sum("new_users"))))]
+        return [
+            LIVE_DAU.overwrite(days.agg(*named(dau=F.sum("dau"), new_users=F.sum("new_users"))))
+        ]
 
     return start(_first_sightings(with_user(without_robots(log))), store, "live_dau", add, every)
 
 
 def _first_sightings(events: DataFrame) -> DataFrame:
-    """Each user-day that a batch touches, with 1 if it is new as active, and 1 if new as an install.
+    """Each user-day that a batch touches, with 1s where it is newly active or newly installed.
 
     ``dropDuplicates`` would shuffle every event, a cloned id's all to one task. An aggregate folds
     them before the shuffle. It remembers the first and last batch that saw the user-day, by the

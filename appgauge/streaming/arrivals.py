@@ -6,9 +6,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from appgauge.sinks.store import Store, Write
+from appgauge.execution import scratch_scope
+from appgauge.operators.merges import keep_latest
+from appgauge.sinks.store import Store, Table, Write
+
+SEGMENTS_PER_FOLD = 32
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,31 @@ class Arrivals:
         )
 
 
+def log_table(name: str, columns: str) -> Table:
+    """A table that batches `append` to. Its rows also carry their ``batch`` number."""
+    return Table(name, f"{columns}, batch bigint, segment bigint", "segment", clustered=True)
+
+
+def append(store: Store, log: Table, rows: DataFrame, number: int) -> Write:
+    """The write that adds a batch's rows to a log, without rewriting the rest.
+
+    Every 32nd batch folds the last 32 into one segment, every 1,024th the last 1,024, and so on.
+    A stream that runs for years thus keeps few folders and rewrites each row only a few times.
+    """
+    span = 1
+    while (number + 1) % (span * SEGMENTS_PER_FOLD) == 0:
+        span *= SEGMENTS_PER_FOLD
+    folded = [segment for segment in store.folders(log) if int(segment) > number - span]
+    earlier = store.read(log, folded).drop("segment")
+    fresh = rows.withColumn("batch", F.lit(number)).select(*earlier.columns)
+    return log.replace(fresh.union(earlier).withColumn("segment", F.lit(number)), folded)
+
+
+def latest_entries(store: Store, log: Table, *keys: str) -> DataFrame:
+    """Each key's rows from the last batch that logged it."""
+    return keep_latest(store.read(log), keys, "batch").drop("batch", "segment")
+
+
 def start(
     stream: DataFrame,
     store: Store,
@@ -52,7 +82,8 @@ def start(
     def apply(batch: DataFrame, number: int) -> None:
         if number <= store.mark(mark, -1):
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope():
             store.commit(*writes(batch, number), marks={mark: number})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from appgauge.operators.fraud import VERDICT_FACTS, certificate_verdict
-from appgauge.operators.merges import keep_latest
 from appgauge.operators.shards import with_user
 from appgauge.operators.user_facts import (
     BAD_CERTIFICATE,
@@ -18,17 +17,16 @@ from appgauge.operators.user_facts import (
     is_event,
 )
 from appgauge.settings import Settings
-from appgauge.sinks.store import Store, Table, Write
+from appgauge.sinks.store import Store, Write
 from appgauge.sources import schemas
 from appgauge.sources.events import event_log
-from appgauge.streaming.arrivals import Arrivals, start
+from appgauge.streaming.arrivals import Arrivals, append, latest_entries, log_table, start
 
 # Every verdict and revision, under the batch that caused it.
-VERDICT_LOG = Table(
+VERDICT_LOG = log_table(
     "live_certificate_verdicts",
     """app string, user_pseudo_id string, day date, cert_events bigint, forgery_events bigint,
-    purchases bigint, verdict string, batch bigint""",
-    partition="batch",
+    purchases bigint, verdict string""",
 )
 
 
@@ -51,11 +49,11 @@ def stream_certificate_watch(
     )
 
     def publish(changed: DataFrame, number: int) -> list[Write]:
-        return [VERDICT_LOG.replace(changed.withColumn("batch", F.lit(number)))]
+        return [append(store, VERDICT_LOG, changed, number)]
 
     return start(verdicts, store, "live_certificates", publish, every)
 
 
 def current_verdicts(store: Store) -> DataFrame:
     """The latest verdict on each user and day."""
-    return keep_latest(store.read(VERDICT_LOG), [*USER, "day"], "batch").drop("batch")
+    return latest_entries(store, VERDICT_LOG, *USER, "day")

@@ -15,7 +15,7 @@ from appgauge.operators.merges import keep_latest
 from appgauge.operators.validation import accepted, rejected
 from appgauge.sinks.store import Store, Table, Write, by_month
 from appgauge.sources import schemas
-from appgauge.streaming.arrivals import Arrivals, start
+from appgauge.streaming.arrivals import Arrivals, append, log_table, start
 
 LIVE_LEDGER = Table(
     "live_ledger",
@@ -23,11 +23,9 @@ LIVE_LEDGER = Table(
     source_id bigint""",
     by_month("day"),
 )
-REJECTED = Table(
+REJECTED = log_table(
     "live_ledger_rejected",
-    """series string, account_id bigint, source_id bigint, reject_reason string,
-    as_written string, batch bigint""",
-    partition="batch",
+    "series string, account_id bigint, source_id bigint, reject_reason string, as_written string",
 )
 
 _KEY = ("series", "account_id", "day")
@@ -75,5 +73,5 @@ def _post(store: Store, batch: DataFrame, number: int) -> list[Write]:
     )
     return [
         LIVE_LEDGER.replace(keep_latest(deliveries, _KEY, "source_id")),
-        REJECTED.replace(rejected(postings).withColumn("batch", F.lit(number))),
+        append(store, REJECTED, rejected(postings), number),
     ]

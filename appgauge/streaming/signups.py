@@ -1,8 +1,8 @@
 """Following each new user through their first 48 hours.
 
 A user's events can arrive before their ``first_open``, and an earlier ``first_open`` can arrive at
-any time and move their 48 hours back. So the evidence has to be kept. A cloned id has too much of it
-for one state-store value, and it is therefore kept as a table and aggregated like any other.
+any time and move their 48 hours back. So the evidence has to be kept. A cloned id has too much of
+it for one state-store value, and it is therefore kept as a table and aggregated like any other.
 """
 
 from __future__ import annotations
@@ -15,33 +15,30 @@ from appgauge.execution import materialize
 from appgauge.functions.clock import HOUR
 from appgauge.functions.columns import named
 from appgauge.functions.ladder import LADDER
-from appgauge.functions.numbers import or_zero
-from appgauge.operators.merges import keep_latest
+from appgauge.functions.numbers import floor_quotient, or_zero
 from appgauge.operators.shards import with_user, without_robots
 from appgauge.operators.user_facts import USER, on_event
 from appgauge.settings import Settings
-from appgauge.sinks.store import Store, Table, Write
+from appgauge.sinks.store import Store, Write
 from appgauge.sources import schemas
 from appgauge.sources.events import event_log
-from appgauge.streaming.arrivals import Arrivals, start
+from appgauge.streaming.arrivals import Arrivals, append, latest_entries, log_table, start
 
 TRACKED_HOURS = 48
 RETURN_HOURS = 24
 
+_DAY = 24 * HOUR
+
 # Every change to a sign-up, under the batch that caused it.
-SIGNUP_LOG = Table(
+SIGNUP_LOG = log_table(
     "live_signups",
     """app string, user_pseudo_id string, t0 bigint, stage_mask bigint, far int, engaged_ms bigint,
-    returned boolean, batch bigint""",
-    partition="batch",
-    clustered=True,
+    returned boolean""",
 )
-EVIDENCE = Table(
+EVIDENCE = log_table(
     "live_signup_evidence",
     """user_pseudo_id string, app string, event_timestamp bigint, event_name string,
-    stages bigint, engagement_ms bigint, batch bigint""",
-    partition="batch",
-    clustered=True,
+    stages bigint, engagement_ms bigint""",
 )
 
 
@@ -61,20 +58,14 @@ def stream_signup_tracker(
 
 def current_signups(store: Store, settings: Settings) -> DataFrame:
     """Each sign-up's latest state; ``mature`` once their 48 hours are over."""
-    latest = keep_latest(store.read(SIGNUP_LOG), USER, "batch").drop("batch")
+    latest = latest_entries(store, SIGNUP_LOG, *USER)
     return latest.withColumn("mature", F.col("t0") <= settings.micros(hours_ago=TRACKED_HOURS))
 
 
-def _without_copies(evidence: DataFrame, *carried: str) -> DataFrame:
-    return evidence.groupBy(*USER, "event_timestamp", "event_name", *carried).agg(
-        *named(stages=F.bit_or("stages"), engagement_ms=F.max("engagement_ms"))
-    )
-
-
 def _track(store: Store, batch: DataFrame, number: int) -> list[Write]:
     time, t0 = F.col("event_timestamp"), F.col("t0")
     end = t0 + TRACKED_HOURS * HOUR
-    arrived = materialize(_without_copies(batch)).withColumn("batch", F.lit(number))
+    arrived = materialize(batch)
     starts = materialize(
         arrived.select(*USER, *named(t0=on_event("first_open", "event_timestamp"), earliest=time))
         .unionByName(store.read(SIGNUP_LOG).select(*USER, "t0"), allowMissingColumns=True)
@@ -88,18 +79,32 @@ def _track(store: Store, batch: DataFrame, number: int) -> list[Write]:
     affected = starts.where(F.col("earliest") <= end)
     first, last = affected.agg(F.min(t0), F.max(end)).first()
     known = store.read(EVIDENCE).where(time.between(F.lit(first), F.lit(last)))
-    counted = known.unionByName(arrived).join(affected, list(USER)).where(time.between(t0, end))
-    changed = (
-        _without_copies(counted, "t0")
+    # Joining on the day too spreads a cloned id's history, of which three days at most can count.
+    tracked_days = F.explode(F.sequence(floor_quotient(t0, _DAY), floor_quotient(end, _DAY)))
+    counted = (
+        arrived.union(known.select(*arrived.columns))
+        .withColumn("day", floor_quotient(time, _DAY))
+        .join(affected.withColumn("day", tracked_days), [*USER, "day"])
+        .where(time.between(t0, end))
+    )
+    return [
+        append(store, EVIDENCE, worth_keeping, number),
+        append(store, SIGNUP_LOG, _summarize(counted), number),
+    ]
+
+
+def _summarize(counted: DataFrame) -> DataFrame:
+    """One row per user. Copies of an event add no time played."""
+    return (
+        counted.groupBy(*USER, "t0", "event_timestamp", "event_name")
+        .agg(*named(stages=F.bit_or("stages"), engagement_ms=F.max("engagement_ms")))
         .groupBy(*USER, "t0")
         .agg(
             *named(
                 stage_mask=F.bit_or("stages"),
                 engaged_ms=or_zero(F.sum("engagement_ms")),
-                returned=F.max(time) > t0 + RETURN_HOURS * HOUR,
-                batch=F.lit(number),
+                returned=F.max("event_timestamp") > F.col("t0") + RETURN_HOURS * HOUR,
             )
         )
         .withColumn("far", LADDER.furthest("stage_mask"))
     )
-    return [EVIDENCE.replace(worth_keeping), SIGNUP_LOG.replace(changed)]

@@ -172,7 +172,11 @@ def void(order_id: str | None, bought: datetime, **fields) -> dict:
 
 
 def feedback_doc(name: str, created: datetime, app: str = "harbor") -> dict:
-    return {"doc_name": name, "app": app, "created_unix": {"integer_value": int(created.timestamp())}}
+    return {
+        "doc_name": name,
+        "app": app,
+        "created_unix": {"integer_value": int(created.timestamp())},
+    }
 
 
 @cache
@@ -225,18 +229,22 @@ def write_tables_by_app(folder: Path, app_events: list[dict], **rows: list[dict]
     folder.mkdir(parents=True, exist_ok=True)
     for name in BY_TABLE.keys() - {"app_events"}:
         pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
-    pq.write_to_dataset(arrow_table("app_events", app_events), folder / "app_events.parquet", ["app"])
+    pq.write_to_dataset(
+        arrow_table("app_events", app_events), folder / "app_events.parquet", ["app"]
+    )
     return str(folder)
 
 
 def break_export(folder: str, app: str) -> None:
     """Add a deliberately corrupt file, made up for the test, to an app's events."""
-    Path(folder, "app_events.parquet", f"app={app}", "torn.parquet").write_bytes(b"not Parquet data")
+    Path(
+        folder, "app_events.parquet", f"app={app}", "torn.parquet"
+    ).write_bytes(b"not Parquet data")
 
 
 @contextmanager
 def stopping_before_commit(after: int = 0) -> Iterator[None]:
-    """Let ``after`` commits through, then stop the run once its files are written but unpublished."""
+    """Let ``after`` commits through, then stop with the files written but unpublished."""
     publish = Files.publish_text
     commits = count()
 
@@ -255,7 +263,9 @@ def land_shards(root: Path, events: list[dict], file_format: str = "parquet") ->
     shards = defaultdict(list)
     for row in events:
         kind = "intraday_" if row["is_intraday"] else ""
-        shards[root / quote(row["app"], safe="") / f"events_{kind}{row['table_date']:%Y%m%d}"].append(row)
+        shards[
+            root / quote(row["app"], safe="") / f"events_{kind}{row['table_date']:%Y%m%d}"
+        ].append(row)
     for folder, rows in shards.items():
         folder.mkdir(parents=True, exist_ok=True)
         content = arrow_table("app_events", rows).drop_columns(["app", "table_date", "is_intraday"])

@@ -30,11 +30,43 @@ NAN, INF = float("nan"), float("inf")
 ODD_APP = "tile fall+100%é"
 
 CURRENCIES = ["KRW", "KRW", "krw", "USD", "usd", "EUR", "JPY", "THB", "XXX", "", " USD"]
-COUNTRIES = ["Japan", "Japan", "South Korea", "South Korea", "Korea", "Atlantis", "Türkiye", "", None]
+COUNTRIES = [
+    "Japan",
+    "Japan",
+    "South Korea",
+    "South Korea",
+    "Korea",
+    "Atlantis",
+    "Türkiye",
+    "",
+    None,
+]
 VERSIONS = ["1.0 (v121)", "1.0 (v99)", "dev v7 v300", "", None]
 ORDERS = [*map(order_number, range(12)), order_number(1) + "..3", order_number(2) + "\n", "x", ""]
 PACKAGES = ["example.harbor", "example.shared", "example.hidden", " example.harbor ", "?", "", None]
-NUMBERS = [0, 1, 2, 3, 3, 4, 5, 7, -1, 3.0, 2.5, -2.5, 0.25, 1e19, NAN, INF, "3", "+4", "5\n", " 6", ""]
+NUMBERS = [
+    0,
+    1,
+    2,
+    3,
+    3,
+    4,
+    5,
+    7,
+    -1,
+    3.0,
+    2.5,
+    -2.5,
+    0.25,
+    1e19,
+    NAN,
+    INF,
+    "3",
+    "+4",
+    "5\n",
+    " 6",
+    "",
+]
 PERCENTS = [-3, 0, 1, 4, 5, 49, 50, 89, 90, 99, 100, 100, 101, 130, "100", 100.0]
 PRICES = [0, 0.0, 1200, 0.99, 1.005, -2.0, NAN, "9", {"float_value": 4.5}, {"double_value": INF}]
 REASONS = ["bad_apk_cert", "bad_apk_cert", "bad_orderid", "no_price", "a:b|c", "A:", "😀", "Ｚ", ""]
@@ -67,7 +99,7 @@ PARAMETERS = {
     "onb_step": {"step": [*LADDER.names, *["new_game"] * 12, "first_settle", "New_Game", 3, 3.0]},
     "city_onb_step": {"step": [*LATE_GAME_ACTIONS, "city_enter"]},
     "class_up": {"level": NUMBERS},
-    "prog_rebirth": {"rebirth": NUMBERS},
+    "prog_rebirth": {"rebirth": NUMBERS, "world": NUMBERS},
     "mon_offline_claim": {"method": ["ad", "gem", "base"]},
     "progress_pct": {"pct": PERCENTS},
     "codex_open": {"pct": PERCENTS},
@@ -89,7 +121,11 @@ PARAMETERS = {
     "purchase_failed": {"reason": REASONS, "product_id": ["gems", ""]},
     "purchase_anomaly": {"reason": REASONS, "granted": ["true", "TRUE", "false", 1, 0, 1.0]},
 }
-EVENT_NAMES = [*PARAMETERS, *["onb_step"] * 8, *["level_start", "ad_impression", "progress_pct"] * 2]
+EVENT_NAMES = [
+    *PARAMETERS,
+    *["onb_step"] * 8,
+    *["level_start", "ad_impression", "progress_pct"] * 2,
+]
 
 
 def hostile_rows(seed: int) -> dict[str, list[dict]]:
@@ -114,7 +150,33 @@ def hostile_rows(seed: int) -> dict[str, list[dict]]:
 
 def _day(random: Random) -> date:
     """A day, most often one on which some report's window begins or ends."""
-    edges = [0, 0, 1, 1, 2, 3, 4, 4, 6, 7, 8, 13, 14, 15, 19, 20, 21, 28, 30, 31, 45, 46, 47, 49, 60]
+    edges = [
+        0,
+        0,
+        1,
+        1,
+        2,
+        3,
+        4,
+        4,
+        6,
+        7,
+        8,
+        13,
+        14,
+        15,
+        19,
+        20,
+        21,
+        28,
+        30,
+        31,
+        45,
+        46,
+        47,
+        49,
+        60,
+    ]
     return DEMO.days_ago(random.choice([*edges, random.randrange(-1, 85)]))
 
 
@@ -212,7 +274,20 @@ def _voids(random: Random, events: list[dict]) -> list[dict]:
 
 
 def _store_orders(random: Random) -> list[dict]:
-    prices = ["1,234.50", "-7", "+3", "1.005", "2.675", "0.015", " 9 ", "5.", "", None, "n/a", "1e3"]
+    prices = [
+        "1,234.50",
+        "-7",
+        "+3",
+        "1.005",
+        "2.675",
+        "0.015",
+        " 9 ",
+        "5.",
+        "",
+        None,
+        "n/a",
+        "1e3",
+    ]
     statuses = ["Charged"] * 6 + [" CHARGED ", "Refund", "partial REFUND", "Chargeback", "No", None]
     copies = [
         ("salesreport_202501.csv", date(2025, 1, 31), march(1)),
@@ -237,7 +312,9 @@ def _store_orders(random: Random) -> list[dict]:
             )
             stamp = str(int(row["order_charged_timestamp"]) + 30)
             stamps = [stamp] * 12 + [f" {stamp} ", f"{stamp}0", f"+{stamp}", "", None]
-            rows += [{**row, "order_charged_timestamp": random.choice(stamps)}] * random.randint(1, 2)
+            rows += [
+                {**row, "order_charged_timestamp": random.choice(stamps)}
+            ] * random.randint(1, 2)
     return rows
 
 
@@ -260,7 +337,19 @@ def _manual_orders(random: Random) -> list[dict]:
 
 
 def _ad_report(random: Random) -> list[dict]:
-    earnings = [4_999, 5_000, 5_001, 15_000, 25_000, 1_234_567, -90_000, "+70000", "1.5", "9" * 19, None]
+    earnings = [
+        4_999,
+        5_000,
+        5_001,
+        15_000,
+        25_000,
+        1_234_567,
+        -90_000,
+        "+70000",
+        "1.5",
+        "9" * 19,
+        None,
+    ]
     labels = ["Harbor Baron", "HARBOR 2", "Twice claimed", "Hidden", " Harbor Baron", "", None]
     rows = []
     for _ in range(500):
@@ -277,7 +366,9 @@ def _ad_report(random: Random) -> list[dict]:
             kind=random.choice(["daily", "daily", "country", "other"]),
         )
         row["pulled_at"] = DEMO.now - timedelta(hours=3, microseconds=row["account_id"])
-        rows += [{**row, "report_row": None}] if random.random() < 0.05 else [row] * random.randint(1, 2)
+        rows += [
+            {**row, "report_row": None}
+        ] if random.random() < 0.05 else [row] * random.randint(1, 2)
     return rows
 
 
@@ -286,7 +377,9 @@ def _spend(random: Random) -> list[dict]:
         spend_line(
             line_id,
             random.choice([_day(random)] * 30 + BAD_DATES),
-            random.choice([0.0, 0.5, 1.5, 2.5, -0.5, -0.6, -40.0, 700.0, 700.4, 9e3, NAN, INF, None]),
+            random.choice(
+                [0.0, 0.5, 1.5, 2.5, -0.5, -0.6, -40.0, 700.0, 700.4, 9e3, NAN, INF, None]
+            ),
             payload_id=random.randrange(3),
             account_id=random.randrange(2),
             received_at=instant(_day(random)),
@@ -319,7 +412,19 @@ def _feedback(random: Random) -> list[dict]:
 
 def _ledger_entries(random: Random) -> list[dict]:
     readable = ["12,400원", " 5 ", "0", "-3.125", "USD:8.105  jpy:450", "usd:1 USD:2,000", "XXX:+4"]
-    unreadable = ["4 5", "USD:1 2", "US:1", "USD:", "USD:1:2", "USD:KRW:2", "원", "1\t", "٣", "", None]
+    unreadable = [
+        "4 5",
+        "USD:1 2",
+        "US:1",
+        "USD:",
+        "USD:1:2",
+        "USD:KRW:2",
+        "원",
+        "1\t",
+        "٣",
+        "",
+        None,
+    ]
     return [
         {
             "entry_id": entry_id,
@@ -361,11 +466,23 @@ COUNTRY_LIST = [
 _SPECS = {
     "funnel_steps": [
         {"label": "Any start", "event": "level_start", "filters": None},
-        {"label": None, "event": "level_start", "filters": [None, {"param": "level", "accept": ["3"]}]},
+        {
+            "label": None,
+            "event": "level_start",
+            "filters": [None, {"param": "level", "accept": ["3"]}],
+        },
         None,
         {"label": "Never", "event": "no_such_event", "filters": []},
-        {"label": "Odd", "event": "class_up", "filters": [{"param": "level", "accept": ["2.5", None]}]},
-        {"label": "No values", "event": "class_up", "filters": [{"param": "level", "accept": None}]},
+        {
+            "label": "Odd",
+            "event": "class_up",
+            "filters": [{"param": "level", "accept": ["2.5", None]}],
+        },
+        {
+            "label": "No values",
+            "event": "class_up",
+            "filters": [{"param": "level", "accept": None}],
+        },
         {"label": "No event", "event": None},
         {"label": "Seventh", "event": "onb_step"},
     ],
@@ -375,8 +492,20 @@ _SPECS = {
         {"kind": "breakdown", "event": "class_up", "param": "level", "as_number": True},
         {"kind": "breakdown", "event": "app_remove", "param": None},
         {"kind": "maxval", "event": "level_start", "param": "stage"},
-        {"kind": "crosstab", "event": "purchase_failed", "param": "reason", "dim": "cert", "split": "|"},
-        {"kind": "crosstab", "event": "purchase_failed", "param": "reason", "dim": "x", "split": ""},
+        {
+            "kind": "crosstab",
+            "event": "purchase_failed",
+            "param": "reason",
+            "dim": "cert",
+            "split": "|",
+        },
+        {
+            "kind": "crosstab",
+            "event": "purchase_failed",
+            "param": "reason",
+            "dim": "x",
+            "split": "",
+        },
         {"kind": "crosstab", "event": "app_exception", "dim": "country", "split": ":"},
         {"kind": "unknown", "event": "session_start"},
     ],

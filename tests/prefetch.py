@@ -12,7 +12,11 @@ _WORKERS = 5
 
 def run_cases(request: pytest.FixtureRequest, case: Callable) -> Iterator[dict[str, Future]]:
     """For a fixture: start ``case(**parameters)`` for each test that uses it, by test id."""
-    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    tests = (
+        item
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    )
     pool = ThreadPoolExecutor(_WORKERS)
     yield {test.nodeid: pool.submit(case, **test.callspec.params) for test in tests}
     pool.shutdown(cancel_futures=True)

@@ -7,7 +7,16 @@ import pytest
 from appgauge import Store
 from appgauge.cli import main
 from appgauge.streaming.activity import LIVE_FEEDBACK
-from tests.builders import event, feedback_doc, instant, land_shards, march, spend_line, values, write_tables
+from tests.builders import (
+    event,
+    feedback_doc,
+    instant,
+    land_shards,
+    march,
+    spend_line,
+    values,
+    write_tables,
+)
 
 
 def run(*words) -> int:
@@ -30,7 +39,9 @@ def test_the_catalog_describes_every_entry(capsys):
 def test_a_query_takes_its_own_options(spark, tmp_path):
     write_tables(tmp_path, app_events=[event("purchase_failed", at=march(day)) for day in (2, 3)])
     options = ("--tables", tmp_path, "--country", "Japan")
-    assert run("query", "purchase_trace", *options, "--day", march(2), "--out", tmp_path / "out") == 0
+    assert run(
+        "query", "purchase_trace", *options, "--day", march(2), "--out", tmp_path / "out"
+    ) == 0
     assert values(spark.read.parquet(str(tmp_path / "out")), "trace") == ["day"]
     with pytest.raises(SystemExit, match="does not take --country"):
         run("query", "dau_series", *options)
@@ -39,19 +50,34 @@ def test_a_query_takes_its_own_options(spark, tmp_path):
 def test_a_job_reads_landed_files_into_a_store(spark, tmp_path, capsys):
     payloads = land_json(tmp_path / "payloads", spend_line(1, march(1), 4321.0))
     store = ("--store", tmp_path / "store")
-    assert run("run", "account-spend", "--tables", tmp_path, *store, "--landed", "ad_spend", payloads) == 0
+    assert run(
+        "run", "account-spend", "--tables", tmp_path, *store, "--landed", "ad_spend", payloads
+    ) == 0
     assert run("show", "account_spend", *store) == 0
     assert "4321" in capsys.readouterr().out
 
 
 def test_shards_load_for_a_date_range(spark, tmp_path):
     exports = land_shards(tmp_path / "exports", [event(at=march(day)) for day in (1, 2)])
-    assert run("load-shards", "--input", exports, "--store", tmp_path / "store", "--dates", march(2), march(5)) == 0
+    assert run(
+        "load-shards",
+        "--input",
+        exports,
+        "--store",
+        tmp_path / "store",
+        "--dates",
+        march(2),
+        march(5),
+    ) == 0
     store = Store(spark, tmp_path / "store")
     assert values(store.read(store.tables()["events"]), "table_date") == [march(2)]
 
 
 def test_a_stream_processes_what_has_arrived_and_stops(spark, tmp_path):
     docs = land_json(tmp_path / "docs", feedback_doc("d", instant(march(1))))
-    assert run("stream", "feedback", "--input", docs, "--format", "json", "--store", tmp_path / "store") == 0
-    assert values(Store(spark, tmp_path / "store").read(LIVE_FEEDBACK), "day", "docs") == [(march(1), 1)]
+    assert run(
+        "stream", "feedback", "--input", docs, "--format", "json", "--store", tmp_path / "store"
+    ) == 0
+    assert values(
+        Store(spark, tmp_path / "store").read(LIVE_FEEDBACK), "day", "docs"
+    ) == [(march(1), 1)]

@@ -25,7 +25,10 @@ def assert_quantile(estimate, contributions, fraction, slack):
         assert estimate is None
         return
     assert estimate in contributions
-    below, above = (sum(v < estimate for v in contributions), sum(v > estimate for v in contributions))
+    below, above = (
+        sum(v < estimate for v in contributions),
+        sum(v > estimate for v in contributions),
+    )
     assert below <= (fraction + slack) * len(contributions)
     assert above <= (1 - fraction + slack) * len(contributions)
 

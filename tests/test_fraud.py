@@ -24,14 +24,22 @@ def test_drift_needs_more_than_an_hour_over_five_events(spark):
 
 def test_a_fast_player_is_not_a_burst(spark):
     def progress(user, offsets):
-        return [event("progress_pct", user, instant(march(10), milliseconds=ms), pct=1) for ms in offsets]
+        return [
+            event("progress_pct", user, instant(march(10), milliseconds=ms), pct=1)
+            for ms in offsets
+        ]
 
     rows = progress("cheat", range(10)) + progress("across two seconds", range(-5, 5))
-    assert values(fraud.flagged_users(flags_of(spark, rows)), "user_pseudo_id", "burst") == [("cheat", 10)]
+    assert values(
+        fraud.flagged_users(flags_of(spark, rows)), "user_pseudo_id", "burst"
+    ) == [("cheat", 10)]
 
 
 def test_certificate_verdicts_ignore_the_order_of_events(spark):
-    blocks = [event("purchase_anomaly", user, reason="bad_apk_cert") for user in ("forger", "payer", "other")]
+    blocks = [
+        event("purchase_anomaly", user, reason="bad_apk_cert")
+        for user in ("forger", "payer", "other")
+    ]
     rows = [
         *blocks,
         event("purchase", "forger"),

@@ -42,12 +42,21 @@ def test_integers_round_halves_away_and_reject_loose_text(spark):
 
 
 def test_amounts_prefer_double_then_float_then_int(spark):
-    sent = [{"double_value": 1.5, "int_value": 9}, {"double_value": NAN, "float_value": 2.5}, 3, "4"]
+    sent = [
+        {"double_value": 1.5, "int_value": 9},
+        {"double_value": NAN, "float_value": 2.5},
+        3,
+        "4",
+    ]
     assert read_parameter(spark, params.as_amount, sent) == [1.5, 2.5, 3.0, None]
 
 
 def test_the_first_entry_of_a_key_counts_even_without_a_value(spark):
-    lists = [[None, *key_values(key=1), *key_values(key=2)], [{"key": "key"}, *key_values(key=2)], None]
+    lists = [
+        [None, *key_values(key=1), *key_values(key=2)],
+        [{"key": "key"}, *key_values(key=2)],
+        None,
+    ]
     events = log(spark, [{**event(), "event_params": entries} for entries in lists])
     assert [row[0] for row in events.select(params.int_value("key")).collect()] == [1, None, None]
 
@@ -56,36 +65,63 @@ def test_business_days_turn_at_local_midnight(spark):
     midnight = micros(datetime(2025, 3, 9, 15, tzinfo=UTC))
     before_1970 = -9 * clock.HOUR - 1
     days = [(midnight - 1, date(2025, 3, 9)), (midnight, date(2025, 3, 10))]
-    assert_maps(spark, lambda x: clock.local_day(x, "+09:00"), [*days, (before_1970, date(1969, 12, 31))])
-    assert_maps(spark, lambda x: clock.local_time(x, "+09:00"), [(midnight - 1, "23:59"), (midnight, "00:00")])
+    assert_maps(
+        spark, lambda x: clock.local_day(x, "+09:00"), [*days, (before_1970, date(1969, 12, 31))]
+    )
+    assert_maps(
+        spark,
+        lambda x: clock.local_time(x, "+09:00"),
+        [(midnight - 1, "23:59"), (midnight, "00:00")],
+    )
 
 
 def test_named_zones_follow_daylight_saving(spark):
-    cases = [(micros(datetime(2025, month, 1, 12, tzinfo=UTC)), time) for month, time in ((1, "13:00"), (7, "14:00"))]
+    cases = [
+        (micros(datetime(2025, month, 1, 12, tzinfo=UTC)), time)
+        for month, time in ((1, "13:00"), (7, "14:00"))
+    ]
     assert_maps(spark, lambda x: clock.local_time(x, "Europe/Berlin"), cases)
 
 
 def test_dates_must_be_real_and_exactly_written(spark):
     bad = ["2025-02-30", "2025-3-01", "2025-03-01 ", "2025-03-01\n", "0000-01-01", "20250301"]
-    assert_maps(spark, clock.parse_iso_day, [("2024-02-29", date(2024, 2, 29)), *((b, None) for b in bad)])
-    assert_maps(spark, clock.parse_compact_day, [("20250301", date(2025, 3, 1)), ("20251301", None)])
+    assert_maps(
+        spark, clock.parse_iso_day, [("2024-02-29", date(2024, 2, 29)), *((b, None) for b in bad)]
+    )
+    assert_maps(
+        spark, clock.parse_compact_day, [("20250301", date(2025, 3, 1)), ("20251301", None)]
+    )
 
 
 def test_money_rounds_exact_halves_to_even(spark):
-    cents = [("2.675", "2.68"), ("2.665", "2.66"), ("2.6651", "2.67"), ("-0.005", "0.00"), ("+5", "5.00")]
+    cents = [
+        ("2.675", "2.68"),
+        ("2.665", "2.66"),
+        ("2.6651", "2.67"),
+        ("-0.005", "0.00"),
+        ("+5", "5.00"),
+    ]
     unreadable = [(written, None) for written in ("1e3", "1,000", "", "9" * 17)]
     assert_maps(spark, numbers.parse_money, [(a, Decimal(b)) for a, b in cents] + unreadable)
-    assert_maps(spark, numbers.round_half_even, [(0.5, 0), (1.5, 2), (-2.5, -2), (NAN, None), (1e30, None)])
+    assert_maps(
+        spark, numbers.round_half_even, [(0.5, 0), (1.5, 2), (-2.5, -2), (NAN, None), (1e30, None)]
+    )
 
 
 def test_build_number_is_the_first_digits_after_a_v(spark):
-    assert_maps(spark, text.build_number, [("1.0 (v118)", 118), ("dev v7 v300", 7), ("V9", -1), (None, -1)])
+    assert_maps(
+        spark, text.build_number, [("1.0 (v118)", 118), ("dev v7 v300", 7), ("V9", -1), (None, -1)]
+    )
 
 
 def test_order_numbers_must_match_in_full(spark):
     good = order_number(1)
     forged = [f"{good}..", f"{good}\n", f" {good}", good.lower(), good[:-1] + "٣", None]
-    assert_maps(spark, text.is_order_number, [(good, True), (f"{good}..12", True), *((f, False) for f in forged)])
+    assert_maps(
+        spark,
+        text.is_order_number,
+        [(good, True), (f"{good}..12", True), *((f, False) for f in forged)],
+    )
 
 
 def test_stage_mask_sets_one_bit_per_logged_stage(spark):
@@ -93,7 +129,12 @@ def test_stage_mask_sets_one_bit_per_logged_stage(spark):
     wrong_way = [event("onb_step", "bob", step="class2"), event("onb_step", "bob", step="first_ad")]
     ranked = [event("class_up", "cy", level=3), event("ad_impression", "cy", result="earned")]
     users = user_facts(log(spark, steps + wrong_way + ranked), "stage_mask")
-    assert values(users.withColumn("far", LADDER.furthest("stage_mask")), "user_pseudo_id", "stage_mask", "far") == [
+    assert values(
+        users.withColumn("far", LADDER.furthest("stage_mask")),
+        "user_pseudo_id",
+        "stage_mask",
+        "far",
+    ) == [
         ("ann", 2**15 - 1 + 2**24, 14),
         ("bob", 0, -1),
         ("cy", 2**16 + 2**17 + 2**25, 17),
@@ -117,6 +158,8 @@ def test_today_is_the_business_zones_date():
 
 def test_settings_load_from_a_file(tmp_path):
     path = tmp_path / "settings.json"
-    path.write_text(json.dumps({"primary_app": "a", "test_models": ["m"], "roi_start": "2025-01-05"}))
+    path.write_text(
+        json.dumps({"primary_app": "a", "test_models": ["m"], "roi_start": "2025-01-05"})
+    )
     expected = Settings(DEMO.now, "a", test_models=("m",), roi_start=date(2025, 1, 5))
     assert Settings.from_file(str(path), DEMO.now) == expected

@@ -15,7 +15,12 @@ def signup(user, name="first_open", **fields):
 
 
 def test_a_later_step_can_exceed_an_earlier_one(spark):
-    steps = [("ann", "new_game"), ("ann", "game_sale"), ("bob", "game_sale"), (None, "first_rebirth")]
+    steps = [
+        ("ann", "new_game"),
+        ("ann", "game_sale"),
+        ("bob", "game_sale"),
+        (None, "first_rebirth"),
+    ]
     events = log(spark, [event("onb_step", user, step=step) for user, step in steps])
     result = values(funnels.milestone_funnel(events), "step_no", "users", "pct_of_start")
     assert result == [(1, 1, 100.0), (2, 2, 200.0), (3, 0, 0.0)]
@@ -25,12 +30,20 @@ def test_spine_stages_are_filled_in_but_side_stages_are_not(spark):
     steps = [signup("ann", "onb_step", step=step) for step in ("dev_design", "first_finance")]
     signups = live.signups(log(spark, [signup("ann"), *steps]), DEMO, *live.SIGNUP_FUNNEL_FACTS)
     funnel = live.signup_funnel(signups)
-    assert values(funnel.where("reached > 0"), "stage_no", "recorded") == [(0, 0), (1, 0), (2, 0), (3, 1), (24, 1)]
+    assert values(funnel.where("reached > 0"), "stage_no", "recorded") == [
+        (0, 0),
+        (1, 0),
+        (2, 0),
+        (3, 1),
+        (24, 1),
+    ]
 
 
 def test_the_live_threshold_scales_with_the_days_signups(spark):
     sizes = {"v9": 9, "v10": 4, "v11": 2, "v12": 1}
-    busy = [signup(f"{build}/{n}", version=build) for build, size in sizes.items() for n in range(size)]
+    busy = [
+        signup(f"{build}/{n}", version=build) for build, size in sizes.items() for n in range(size)
+    ]
     rows = [*busy, signup("robot", country=""), signup("alone", app="quiet", version="v1")]
     builds = live.live_builds(live.signups(log(spark, rows), DEMO))
     assert values(builds, "version", "is_live", "is_newest", "robots") == [
@@ -44,10 +57,16 @@ def test_the_live_threshold_scales_with_the_days_signups(spark):
 
 def test_a_tiers_median_is_over_its_users(spark):
     played = [("Nauru", 1), ("Nauru", 2), ("Nauru", 3), ("Tonga", 4)]
-    rows = [signup(f"u{m}", country=country, engagement_time_msec=m * 60_000) for country, m in played]
+    rows = [
+        signup(f"u{m}", country=country, engagement_time_msec=m * 60_000) for country, m in played
+    ]
     signups = live.signups(log(spark, rows), DEMO, *live.MARKET_FACTS)
     markets = live.market_funnel(signups, frame(spark, "countries", []))
-    assert values(markets, "market", "median_minutes") == [("Nauru", 2.0), ("T3", 3.0), ("Tonga", 4.0)]
+    assert values(markets, "market", "median_minutes") == [
+        ("Nauru", 2.0),
+        ("T3", 3.0),
+        ("Tonga", 4.0),
+    ]
 
 
 def test_every_funnel_verdict(spark):
@@ -76,7 +95,11 @@ def test_a_wrong_device_clock_does_not_decide_the_join_day(spark):
         event(at=march(4), version="c"),
         event(at=march(5)),
     ]
-    profile = profiles.user_profiles(user_facts(log(spark, rows), *profiles.PROFILE_FACTS), DEMO.zone)
-    assert values(profile, "joined_day", "joined_at", "active_days", "progress", "country", "version") == [
+    profile = profiles.user_profiles(
+        user_facts(log(spark, rows), *profiles.PROFILE_FACTS), DEMO.zone
+    )
+    assert values(
+        profile, "joined_day", "joined_at", "active_days", "progress", "country", "version"
+    ) == [
         (march(2), "12:05", 3, 1.5, "Peru", "c")
     ]

@@ -18,7 +18,9 @@ from appgauge.sources.tables import read_events
 from tests.builders import event, instant, log, march, values
 from tests.compare import assert_same_table
 
-near_band_edges = st.builds(lambda band, step: band * 65_536 + step, st.integers(-2, 2), st.integers(-2, 2))
+near_band_edges = st.builds(
+    lambda band, step: band * 65_536 + step, st.integers(-2, 2), st.integers(-2, 2)
+)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -36,7 +38,9 @@ def test_heavy_users_are_numbered_like_everyone_else(spark, hostile_dir, small_p
 
 def test_even_one_repeated_row_is_spread_over_tasks(spark, small_partitions):
     random = Random(0)
-    spread = [event(at=instant(march(10)) + timedelta(seconds=random.randint(-9, 9))) for _ in range(300)]
+    spread = [
+        event(at=instant(march(10)) + timedelta(seconds=random.randint(-9, 9))) for _ in range(300)
+    ]
     events = log(spark, [event()] * 2700 + spread)
     timeline = user_timeline(events, heavy_user_events=100)
     assert_same_table(timeline, user_timeline(events))
@@ -44,10 +48,15 @@ def test_even_one_repeated_row_is_spread_over_tasks(spark, small_partitions):
 
 
 def test_a_timeline_can_be_narrowed_to_tags_and_a_day(spark):
-    events = log(spark, [event(user=user, at=march(day)) for user in ("ann", "bob") for day in (1, 2, 2)])
+    events = log(
+        spark, [event(user=user, at=march(day)) for user in ("ann", "bob") for day in (1, 2, 2)]
+    )
     (tag,) = spark.range(1).select(user_tag(F.lit("ann"))).first()
     timeline = user_timeline(events, tags=[tag], day=march(2))
-    assert values(timeline, "user_pseudo_id", "seq", "gap_micros") == [("ann", 1, None), ("ann", 2, 0)]
+    assert values(timeline, "user_pseudo_id", "seq", "gap_micros") == [
+        ("ann", 1, None),
+        ("ann", 2, 0),
+    ]
 
 
 def test_a_side_is_broadcast_only_within_its_row_bound(spark):

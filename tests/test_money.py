@@ -37,11 +37,15 @@ def quotes(day, **per_eur):
 
 
 def bought(spark, events, **spec):
-    return purchases.purchase_events(log(spark, events), frame(spark, "app_registry", [registered(**spec)]), DEMO)
+    return purchases.purchase_events(
+        log(spark, events), frame(spark, "app_registry", [registered(**spec)]), DEMO
+    )
 
 
 def test_rates_come_from_the_latest_quote_day_or_the_fallback(spark):
-    quoted = quotes(FRIDAY, KRW=1500.0, USD=1.25) + quotes(march(8), USD=9.0) + quotes(MONDAY, KRW=1600.0)
+    quoted = quotes(
+        FRIDAY, KRW=1500.0, USD=1.25
+    ) + quotes(march(8), USD=9.0) + quotes(MONDAY, KRW=1600.0)
     rules = frame(spark, "currency_rules", [{"currency": "USD", "fallback_rate": 1000.0}])
     expected = [
         (march(6), "USD", 1000.0, "fallback"),
@@ -51,7 +55,9 @@ def test_rates_come_from_the_latest_quote_day_or_the_fallback(spark):
         (MONDAY, "USD", 1000.0, "fallback"),
         (date(2031, 1, 1), "EUR", 1600.0, "quote"),
     ]
-    facts = spark.createDataFrame(pa.Table.from_pylist([{"day": e[0], "currency": e[1]} for e in expected]))
+    facts = spark.createDataFrame(
+        pa.Table.from_pylist([{"day": e[0], "currency": e[1]} for e in expected])
+    )
     rated = Rates(frame(spark, "fx_quotes", quoted), rules, "KRW").attach(facts)
     assert values(rated, "day", "currency", "rate", "rate_source") == expected
 
@@ -67,7 +73,9 @@ def test_price_rules_apply_in_order_and_zero_is_absent(spark):
         event("iap_purchase", "g", won=1400, order="1.2.3.4.5"),
         event("iap_purchase", "test phone", won=1400, model="TD-100"),
     ]
-    custom = purchases.custom_purchases(bought(spark, rows, sku_prices=[{"sku": "gems", "krw": 1200.0, "usd": 0.99}]))
+    custom = purchases.custom_purchases(
+        bought(spark, rows, sku_prices=[{"sku": "gems", "krw": 1200.0, "usd": 0.99}])
+    )
     assert values(custom, "user_pseudo_id", "price_rule", "currency", "amount") == [
         ("a", "value", "USD", 2.5),
         ("b", "micros", "USD", 1.99),
@@ -112,14 +120,28 @@ def test_a_void_takes_its_own_order_or_the_nearest_anonymous_event(spark):
         purchase(7, -2, 8),
         purchase(7, 2, 9),
     ]
-    voided = frame(spark, "voided_orders", [void(order_number(d), instant(march(d))) for d in (1, 3, 5, 7)])
+    voided = frame(
+        spark, "voided_orders", [void(order_number(d), instant(march(d))) for d in (1, 3, 5, 7)]
+    )
     voids = refunds.decode_voids(voided, frame(spark, "app_registry", [registered()]), DEMO.zone)
-    matches = values(refunds.match_refunds(voids, bought(spark, rows)), "void_id", "match_kind", "amount")
-    assert [match[1:] for match in matches] == [("time", 2), ("order", 5), ("none", None), ("time", 8)]
+    matches = values(
+        refunds.match_refunds(voids, bought(spark, rows)), "void_id", "match_kind", "amount"
+    )
+    assert [match[1:] for match in matches] == [
+        ("time", 2),
+        ("order", 5),
+        ("none", None),
+        ("time", 8),
+    ]
 
 
 def test_refunds_are_subtracted_from_buyers_only_once(spark, tmp_path):
-    lines = [sale(MONDAY), sale(MONDAY, "1,000"), sale(MONDAY, "-1000", "Refund"), sale(MONDAY, status="Cancelled")]
+    lines = [
+        sale(MONDAY),
+        sale(MONDAY, "1,000"),
+        sale(MONDAY, "-1000", "Refund"),
+        sale(MONDAY, status="Cancelled"),
+    ]
     folder = write_tables(tmp_path, store_orders=lines, app_registry=[registered(biz="paid")])
     daily = sales.daily_sales(History(spark, folder, DEMO).monthly_sales())
     assert values(daily, "net", "net_orders", "refunds") == [(1000, 1, 1)]
@@ -129,7 +151,9 @@ def test_refunds_are_subtracted_from_buyers_only_once(spark, tmp_path):
 def test_only_a_positive_remainder_is_unassigned(spark):
     rows = []
     for day, campaign_cost in ((1, 70.0), (2, 120.0)):
-        campaign = spend_line(day + 10, march(day), campaign_cost, grain="campaign", package_id="example.harbor")
+        campaign = spend_line(
+            day + 10, march(day), campaign_cost, grain="campaign", package_id="example.harbor"
+        )
         rows += [spend_line(day, march(day), 100.0), campaign]
     lines = frame(spark, "ad_spend", rows)
     allocation = spend.allocate_spend(
@@ -142,13 +166,22 @@ def test_only_a_positive_remainder_is_unassigned(spark):
     assert values(allocation, "day", "app", "cost") == expected
 
 
-@pytest.mark.parametrize(("today", "projected"), [(date(2025, 4, 11), 3000.0), (date(2025, 4, 1), 0.0)])
+@pytest.mark.parametrize(
+    ("today", "projected"), [(date(2025, 4, 11), 3000.0), (date(2025, 4, 1), 0.0)]
+)
 def test_the_projection_leaves_out_the_unfinished_day(spark, today, projected):
     earned = {today - timedelta(1): 1000.0, today: 777.0}
-    rows = [{"app": "harbor", "day": day, "ad_krw": krw, "purchase_krw": 0.0} for day, krw in earned.items()]
+    rows = [
+        {"app": "harbor", "day": day, "ad_krw": krw, "purchase_krw": 0.0}
+        for day, krw in earned.items()
+    ]
     apps = frame(spark, "app_registry", [registered()])
     rate = board.revenue_run_rate(spark.createDataFrame(pa.Table.from_pylist(rows)), apps, today)
-    assert dict(values(rate, "app", "projected_krw")) == {"harbor": projected, "_other": 0.0, "_total": projected}
+    assert dict(values(rate, "app", "projected_krw")) == {
+        "harbor": projected,
+        "_other": 0.0,
+        "_total": projected,
+    }
 
 
 def test_each_source_counts_exactly_where_no_better_one_does(spark, tmp_path):
@@ -169,14 +202,28 @@ def test_each_source_counts_exactly_where_no_better_one_does(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         app_registry=[registered(), registered("side", ad_names=["Side"])],
-        currency_rules=[{"currency": "KRW", "tax_rate": 0.1}, {"currency": "USD", "fallback_rate": 1000.0}],
+        currency_rules=[
+            {"currency": "KRW", "tax_rate": 0.1},
+            {"currency": "USD", "fallback_rate": 1000.0},
+        ],
         store_orders=[sale(MONDAY, "200"), sale(MONDAY, "400", package_id="stranger")],
         app_events=[
-            *(purchase(app, day) for app in ("harbor", "side") for day in (february, covered, later)),
+            *(
+                purchase(app, day)
+                for app in ("harbor", "side")
+                for day in (february, covered, later)
+            ),
             purchase("side", march(15), transaction_id=order_number(1)),
         ],
-        voided_orders=[void(o, instant(march(15)), package_id="example.side") for o in (order_number(1), "voided")],
-        manual_orders=[manual("reported", covered), manual("new", march(14)), manual("voided", march(16))],
+        voided_orders=[
+            void(o, instant(march(15)), package_id="example.side")
+            for o in (order_number(1), "voided")
+        ],
+        manual_orders=[
+            manual("reported", covered),
+            manual("new", march(14)),
+            manual("voided", march(16)),
+        ],
         ad_network_report=[ad_entry(1, march(1), "Side", 2_000_000)],
         ledger_entries=[entry(1, march(1)), entry(2, march(2))],
     )

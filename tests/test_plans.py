@@ -9,7 +9,9 @@ from appgauge.plans.catalog import named_queries
 from tests.builders import arrow_table, event, march
 from tests.prefetch import run_cases
 
-REPORTS = {name: query for name, query in named_queries().items() if query.__module__ != runs.__name__}
+REPORTS = {
+    name: query for name, query in named_queries().items() if query.__module__ != runs.__name__
+}
 
 
 def plan_of(frame) -> str:
@@ -33,7 +35,12 @@ def test_no_report_pairs_all_rows_or_runs_python(request, plans, name):
 
 @pytest.mark.parametrize(
     "query",
-    [retention.cohort_retention, retention.cohort_triangle, activity.daily_health, activity.event_catalog],
+    [
+        retention.cohort_retention,
+        retention.cohort_triangle,
+        activity.daily_health,
+        activity.event_catalog,
+    ],
 )
 def test_audience_reports_never_read_the_parameter_lists(spark, sample_dir, query):
     columns = scan_details(query(spark, sample_dir), "ReadSchema")

@@ -7,7 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from appgauge import DayRange, Store, Tables
-from appgauge.jobs import anomalies, event_load, ingame, live, markets, portfolio, snapshots, widgets
+from appgauge.jobs import (
+    anomalies,
+    event_load,
+    ingame,
+    live,
+    markets,
+    portfolio,
+    snapshots,
+    widgets,
+)
 from appgauge.operators import retention
 from appgauge.settings import DEMO
 from tests.builders import (
@@ -29,7 +38,9 @@ RAW_ID = "raw-install-id"
 
 def test_a_final_shard_replaces_its_intraday_rows_for_good(store, tmp_path):
     def load(name, *rows, dates=None):
-        report = event_load.load_event_shards(store, land_shards(tmp_path / name, list(rows)), DEMO, dates)
+        report = event_load.load_event_shards(
+            store, land_shards(tmp_path / name, list(rows)), DEMO, dates
+        )
         return values(report, "app", "robots")
 
     def stored():
@@ -37,7 +48,11 @@ def test_a_final_shard_replaces_its_intraday_rows_for_good(store, tmp_path):
 
     early = [event(f"intraday {day}", at=march(day), intraday=True) for day in (1, 2)]
     load("first", *early, event("other app", at=march(1), intraday=True, app="other"))
-    finals = [event("final 1", at=march(1)), event("robot", at=march(2), country=""), event(at=march(9))]
+    finals = [
+        event("final 1", at=march(1)),
+        event("robot", at=march(2), country=""),
+        event(at=march(9)),
+    ]
     with stopping_before_commit():
         load("second", *finals)
     assert stored() == ["intraday 1", "intraday 2", "other app"]
@@ -58,17 +73,29 @@ def test_reports_can_read_the_loaded_events(store, tmp_path):
 
 def test_the_portfolio_replaces_its_window_and_survives_a_broken_app(spark, store, tmp_path):
     registry = [registered("good"), registered("broken"), registered("offline", has_export=False)]
-    first = [event(at=march(day), app=app, touch=march(day)) for day in (1, 9) for app in ("good", "broken")]
-    portfolio.refresh_portfolio(store, tables(spark, app_events=first, app_registry=registry), DEMO.on(march(9)))
+    first = [
+        event(at=march(day), app=app, touch=march(day))
+        for day in (1, 9)
+        for app in ("good", "broken")
+    ]
+    portfolio.refresh_portfolio(
+        store, tables(spark, app_events=first, app_registry=registry), DEMO.on(march(9))
+    )
 
     second = [event(at=march(20), app=app) for app in ("good", "broken")]
     folder = write_tables_by_app(tmp_path / "tables", second, app_registry=registry)
     break_export(folder, "broken")
-    assert list(portfolio.refresh_portfolio(store, Tables(spark, folder), DEMO, days=15)) == ["broken"]
+    assert list(
+        portfolio.refresh_portfolio(store, Tables(spark, folder), DEMO, days=15)
+    ) == ["broken"]
 
     days = [("broken", march(1)), ("broken", march(9)), ("good", march(1)), ("good", march(20))]
     assert values(store.read(portfolio.DAILY), "app", "day") == days
-    assert values(store.read(portfolio.STATUS), "app", "status") == [("broken", "ok"), ("good", "ok"), ("offline", "no_export")]
+    assert values(store.read(portfolio.STATUS), "app", "status") == [
+        ("broken", "ok"),
+        ("good", "ok"),
+        ("offline", "no_export"),
+    ]
     published = documents(store, portfolio.DOCUMENTS)
     assert published["broken"]["as_of"] == "2025-03-09"
     assert [row["day"] for row in published["good"]["daily"]] == ["2025-03-01", "2025-03-20"]
@@ -79,14 +106,25 @@ def test_the_portfolio_replaces_its_window_and_survives_a_broken_app(spark, stor
 
 
 def test_widgets_come_in_spec_order_and_a_failing_game_keeps_its_own(spark, store, tmp_path):
-    declared = [{"kind": kind, "event": "win", "param": "n"} for kind in ("crosstab", "maxval", "breakdown")]
+    declared = [
+        {"kind": kind, "event": "win", "param": "n"} for kind in ("crosstab", "maxval", "breakdown")
+    ]
     spec = {"widgets": declared, "funnel_steps": [{"label": "Won", "event": "win"}]}
     registry = [registered("game", **spec), registered("unreleased", **spec), registered("tool")]
-    folder = write_tables_by_app(tmp_path / "tables", [event("win", app="game", touch=march(10), n=3)], app_registry=registry)
+    folder = write_tables_by_app(
+        tmp_path / "tables", [event("win", app="game", touch=march(10), n=3)], app_registry=registry
+    )
     widgets.publish_widgets(store, Tables(spark, folder), DEMO)
     published = documents(store, widgets.DOCUMENTS)
-    assert {app: doc["status"] for app, doc in published.items()} == {"game": "ok", "unreleased": "no_data"}
-    assert [row["kind"] for row in published["game"]["widgets"]] == ["crosstab", "maxval", "breakdown"]
+    assert {app: doc["status"] for app, doc in published.items()} == {
+        "game": "ok",
+        "unreleased": "no_data",
+    }
+    assert [row["kind"] for row in published["game"]["widgets"]] == [
+        "crosstab",
+        "maxval",
+        "breakdown",
+    ]
     assert published["game"]["window_start"] == "2025-02-18"
 
     break_export(folder, "game")
@@ -112,14 +150,21 @@ def test_an_ingame_report_is_only_rebuilt_when_it_has_to_be(spark, store):
     (damaged,) = Path(store.folders(ingame.DOCUMENTS)["damaged"]).glob("*.json")
     damaged.write_text(damaged.read_text()[:-20])
     assert build() == ["advanced", "damaged"]
-    assert values(ingame.headlines(store), "app", "d1_pct") == [("advanced", 100.0), ("damaged", None), ("idle", None)]
+    assert values(ingame.headlines(store), "app", "d1_pct") == [
+        ("advanced", 100.0),
+        ("damaged", None),
+        ("idle", None),
+    ]
     assert build(force=True) == apps
 
 
 def test_a_live_report_replaces_the_last_one_and_shows_only_tags(spark, store):
     def publish(app):
         names = ("first_open", "purchase_anomaly", "city_enter")
-        rows = [event(name, RAW_ID, DEMO.today, app=app, intraday=True, reason="bad_apk_cert") for name in names]
+        rows = [
+            event(name, RAW_ID, DEMO.today, app=app, intraday=True, reason="bad_apk_cert")
+            for name in names
+        ]
         live.publish_live_reports(store, tables(spark, app_events=rows), DEMO)
 
     publish("yesterday's app")
@@ -134,8 +179,14 @@ def test_the_anomaly_report_lists_the_newest_flagged_users_by_tag(spark, store):
     rows = [event("purchase_anomaly", f"{RAW_ID}{n}", DEMO.days_ago(n)) for n in range(205)]
     anomalies.watch_anomalies(store, tables(spark, app_events=rows), DEMO)
     report = documents(store, anomalies.DOCUMENTS)["harbor"]
-    assert (report["alert_level"], report["flagged"], report["thresholds"]["alert_users"]) == ("alert", 205, 20)
-    assert [user["first_day"] for user in report["flagged_users"]] == [str(DEMO.days_ago(n)) for n in range(200)]
+    assert (
+        report["alert_level"],
+        report["flagged"],
+        report["thresholds"]["alert_users"],
+    ) == ("alert", 205, 20)
+    assert [user["first_day"] for user in report["flagged_users"]] == [
+        str(DEMO.days_ago(n)) for n in range(200)
+    ]
     assert RAW_ID not in json.dumps(report)
 
 

@@ -28,15 +28,22 @@ def test_a_reinstall_does_not_move_a_user_to_a_later_cohort(spark):
     matrix = retention.install_matrix(events)
     cells = values(retention.cohort_triangle(matrix, horizon=3), "cohort_day", "day_n", "retained")
     assert cells == [(march(1), 1, 0), (march(1), 2, 1), (march(1), 3, None)]
-    assert values(retention.headline(matrix), "wau", "new_7d", "total_users", "d1_base", "d7_pct") == [(1, 1, 1, 1, None)]
+    assert values(
+        retention.headline(matrix), "wau", "new_7d", "total_users", "d1_base", "d7_pct"
+    ) == [(1, 1, 1, 1, None)]
 
 
 def test_provisional_cells_divide_by_the_whole_cohort(spark):
     installs = [event("first_open", f"u{n}", march(18)) for n in range(200)]
     returns = [event(user=f"u{n}", at=march(19), intraday=True) for n in range(91)]
     today = event(user="u0", at=march(20), intraday=True)
-    cells = retention.provisional_cohort_cells(near_live_day(log(spark, [*installs, *returns, today]), 30))
-    assert values(cells, "return_day", "pct", "rising") == [(march(19), 45.5, False), (march(20), 0.5, True)]
+    cells = retention.provisional_cohort_cells(
+        near_live_day(log(spark, [*installs, *returns, today]), 30)
+    )
+    assert values(cells, "return_day", "pct", "rising") == [
+        (march(19), 45.5, False),
+        (march(20), 0.5, True),
+    ]
 
 
 def test_next_day_means_after_24_and_up_to_48_hours(spark):
@@ -52,4 +59,6 @@ def test_next_day_means_after_24_and_up_to_48_hours(spark):
 
 
 def test_classic_retention_never_exceeds_rolling_nor_that_the_base(spark, hostile_dir):
-    assert queries.cohort_retention(spark, hostile_dir).where("retained > rolling OR rolling > base").isEmpty()
+    assert queries.cohort_retention(spark, hostile_dir).where(
+        "retained > rolling OR rolling > base"
+    ).isEmpty()

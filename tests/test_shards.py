@@ -29,7 +29,9 @@ def events(spark):
 
 
 def test_a_date_in_both_forms_is_read_once(events):
-    assert set(values(events, "event_name")) - set(values(shards.prefer_final(events), "event_name")) == {"intraday 2"}
+    assert set(values(events, "event_name")) - set(
+        values(shards.prefer_final(events), "event_name")
+    ) == {"intraday 2"}
 
 
 def test_a_final_shard_of_only_robots_still_replaces_the_intraday_one(spark):

@@ -5,12 +5,13 @@ import io
 import json
 import zipfile
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from appgauge import DayRange
-from appgauge.operators import sales
+from appgauge.operators import ledger, sales
 from appgauge.settings import DEMO
 from appgauge.sources import feeds
 from appgauge.sources.sales_reports import read_sales_reports
@@ -55,7 +56,9 @@ def test_an_empty_report_replaces_its_month_and_still_counts(spark, tmp_path, ex
     (tmp_path / "9").mkdir()
     (tmp_path / "9" / "salesreport_202503.zip").write_bytes(b"torn download")
     land_report(tmp_path, 10, f"salesreport_202503.{extension}", report())
-    monthly = sales.monthly_sales(sales.sales_lines(read_sales_reports(spark, str(tmp_path)), DEMO.zone))
+    monthly = sales.monthly_sales(
+        sales.sales_lines(read_sales_reports(spark, str(tmp_path)), DEMO.zone)
+    )
     assert sales.Coverage.of(monthly) == sales.Coverage(("202503",), None, None)
 
 
@@ -63,7 +66,9 @@ def test_a_large_plain_report_is_read_by_several_tasks(spark, tmp_path):
     lines = (["", "t" * 200, "1", str(number)] for number in range(50_000))
     land_report(tmp_path, 1, "salesreport_202503.csv", report(*lines))
     orders = read_sales_reports(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
-    distinct_orders, tasks = orders.agg(F.count_distinct("order_number"), F.count_distinct("task")).first()
+    distinct_orders, tasks = orders.agg(
+        F.count_distinct("order_number"), F.count_distinct("task")
+    ).first()
     assert distinct_orders == 50_000
     assert tasks > 1
 
@@ -82,7 +87,10 @@ def test_shard_folders_round_trip(spark, tmp_path, file_format):
         event(at=march(3), app="tile fall+100%/é"),
     ]
     land_shards(tmp_path, rows, file_format)
-    assert_same_table(read_shard_folders(spark, str(tmp_path), None, file_format), frame(spark, "app_events", rows))
+    assert_same_table(
+        read_shard_folders(spark, str(tmp_path), None, file_format),
+        frame(spark, "app_events", rows),
+    )
     some = read_shard_folders(spark, str(tmp_path), DayRange(march(2), march(9)), file_format)
     assert values(some, "table_date") == [march(2), march(3)]
 
@@ -94,8 +102,25 @@ def test_quote_documents_become_rows(spark, tmp_path):
     assert quotes == [(date(2025, 3, 7), "KRW", 1500.0), (date(2025, 3, 7), "USD", 1.1)]
 
 
+def test_a_ledger_document_becomes_entries(spark, tmp_path):
+    days = [
+        {"date": "2025-03-01", "cost": 1, "sales": {"KRW": 11000, "usd": 8.97}, "other": {"x": 1}},
+        {"date": "2025-03-01", "cost": 30000.5},
+    ]
+    (tmp_path / "daily.json").write_text(json.dumps({"daily": days}, indent=2))
+    entries = feeds.read_daily_ledger(spark, str(tmp_path), {"cost": "spend", "sales": "purchases"})
+    rows = ledger.manual_ledger(ledger.parse_entries(entries, "KRW"))
+    assert values(rows, "series", "currency", "amount") == [
+        ("purchases", "KRW", 11000),
+        ("purchases", "USD", Decimal("8.97")),
+        ("spend", "KRW", Decimal("30000.50")),
+    ]
+
+
 def test_feedback_text_is_never_read(spark, tmp_path):
-    (tmp_path / "docs.json").write_text(json.dumps({"doc_name": "d", "body_text": "made up for the test"}))
+    (tmp_path / "docs.json").write_text(
+        json.dumps({"doc_name": "d", "body_text": "made up for the test"})
+    )
     assert feeds.read_feedback(spark, str(tmp_path)).columns == ["doc_name", "app", "created_unix"]
 
 

@@ -1,12 +1,19 @@
 """The store's commits, the published documents and the shared scratch folder."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
 from appgauge import Store
-from appgauge.execution import materialize, shared_folder
+from appgauge.execution import (
+    concurrently,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from appgauge.sinks.reports import Report, Section, report_table
 from appgauge.sinks.store import Table
 from tests.builders import documents, stopping_before_commit, values
@@ -18,7 +25,9 @@ DOCUMENTS = report_table("report")
 @pytest.fixture
 def rows(spark):
     def build(*pairs):
-        return spark.createDataFrame(pa.Table.from_pylist([{"app": app, "n": n} for app, n in pairs]))
+        return spark.createDataFrame(
+            pa.Table.from_pylist([{"app": app, "n": n} for app, n in pairs])
+        )
 
     return build
 
@@ -45,7 +54,10 @@ def test_a_reader_keeps_its_rows_while_they_are_replaced(store, rows):
     earlier, (folder,) = store.read(COUNTS), store.folders(COUNTS).values()
     store.commit(COUNTS.overwrite(earlier.selectExpr("app", "n + 1 AS n")))
     assert (values(earlier, "n"), values(store.read(COUNTS), "n")) == ([1], [2])
-    assert store.retired_folders() == [folder.rsplit("/", 1)[0]]
+    assert store.retired_paths() == [
+        f"{store.root}/manifests/{1:010d}.json",
+        folder.rsplit("/", 1)[0],
+    ]
 
 
 def test_a_second_writer_cannot_overwrite_a_commit_it_has_not_seen(spark, store):
@@ -58,7 +70,9 @@ def test_a_second_writer_cannot_overwrite_a_commit_it_has_not_seen(spark, store)
 
 def test_documents_sort_their_arrays_and_keep_nulls(store, rows):
     section = Section(lambda: rows(("a", 1), ("a", None), ("a", 3), ("no head", 1)), "-n")
-    store.commit(*Report(store, DOCUMENTS, lambda: rows(("a", None), ("b", 7)), {"items": section}).writes())
+    store.commit(
+        *Report(store, DOCUMENTS, lambda: rows(("a", None), ("b", 7)), {"items": section}).writes()
+    )
     assert documents(store, DOCUMENTS) == {
         "a": {"app": "a", "n": None, "items": [{"n": None}, {"n": 3}, {"n": 1}], "attached": []},
         "b": {"app": "b", "n": 7, "items": [], "attached": []},
@@ -68,9 +82,13 @@ def test_documents_sort_their_arrays_and_keep_nulls(store, rows):
 def test_an_oversized_section_is_attached_whole_until_it_shrinks(store, rows):
     def publish(size):
         section = Section(lambda: rows(("small", 0), *(("big", n) for n in range(size))), "n")
-        report = Report(store, DOCUMENTS, lambda: rows(("big", 0), ("small", 0)), {"items": section}, 3)
+        report = Report(
+            store, DOCUMENTS, lambda: rows(("big", 0), ("small", 0)), {"items": section}, 3
+        )
         store.commit(*report.writes())
-        published = {app: (len(d["items"]), d["attached"]) for app, d in documents(store, DOCUMENTS).items()}
+        published = {
+            app: (len(d["items"]), d["attached"]) for app, d in documents(store, DOCUMENTS).items()
+        }
         return published, values(store.read(report_table("report.items")), "n")
 
     assert publish(4) == ({"big": (0, ["items"]), "small": (1, [])}, [0, 1, 2, 3])
@@ -82,6 +100,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    def make():
+        return Path(scratch_folder(spark, "test").removeprefix("file:"))
+
+    before = make()
+    with scratch_scope():
+        inside = concurrently(spark, make, make)
+        assert all(folder.exists() for folder in inside)
+    assert [folder.exists() for folder in (before, *inside, make())] == [True, False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -10,7 +10,7 @@ import pytest
 from appgauge import Store
 from appgauge.plans.definitions import definition
 from appgauge.settings import DEMO
-from appgauge.streaming import activity, certificates, ledger, signups
+from appgauge.streaming import activity, arrivals, certificates, ledger, signups
 from appgauge.streaming.arrivals import Arrivals
 from tests.builders import arrow_table, event, instant, march, stopping_before_commit, values
 from tests.compare import assert_same_table, run_sql
@@ -45,13 +45,20 @@ STREAMS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def fold_logs_often(monkeypatch):
+    monkeypatch.setattr(arrivals, "SEGMENTS_PER_FOLD", 2)
+
+
 def deliver(folder: Path, rows) -> None:
     folder.mkdir(exist_ok=True)
     pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_stops_on_both_sides_of_its_commit(spark, store, hostile_dir, tmp_path, name):
+def test_a_stream_survives_stops_on_both_sides_of_its_commit(
+    spark, store, hostile_dir, tmp_path, name
+):
     sources, start, result = STREAMS[name]
 
     def deliver_third(index):
@@ -61,8 +68,8 @@ def test_a_stream_survives_stops_on_both_sides_of_its_commit(spark, store, hosti
             deliver(tmp_path / source, rows.take(order[index::3]))
 
     def run():
-        arrivals = (Arrivals(str(tmp_path / source), files_per_batch=1) for source in sources)
-        start(Store(spark, store.root), *arrivals).awaitTermination()
+        folders = (Arrivals(str(tmp_path / source), files_per_batch=1) for source in sources)
+        start(Store(spark, store.root), *folders).awaitTermination()
 
     commit = Store.commit
 
@@ -71,7 +78,9 @@ def test_a_stream_survives_stops_on_both_sides_of_its_commit(spark, store, hosti
         raise InterruptedError("stopped by the test")
 
     deliver_third(0)
-    with patch.object(Store, "commit", commit_and_stop), pytest.raises(Exception, match="stopped by"):
+    with patch.object(Store, "commit", commit_and_stop), pytest.raises(
+        Exception, match="stopped by"
+    ):
         run()
     deliver_third(1)
     with stopping_before_commit():
@@ -81,10 +90,20 @@ def test_a_stream_survives_stops_on_both_sides_of_its_commit(spark, store, hosti
     assert_same_table(result(Store(spark, store.root)), run_sql(definition(name), hostile_dir))
 
 
+def test_a_log_keeps_every_row_in_few_folders(spark, store):
+    log = arrivals.log_table("log", "id bigint")
+    for number in range(7):
+        store.commit(arrivals.append(store, log, spark.range(number, number + 1), number))
+    assert values(store.read(log), "id", "batch") == [(number, number) for number in range(7)]
+    assert sorted(store.folders(log)) == ["3", "5", "6"]
+
+
 def test_a_verdict_is_published_at_once_and_revised_later(store, tmp_path):
     def verdict_after(*rows):
         deliver(tmp_path / "events", arrow_table("app_events", list(rows)))
-        certificates.stream_certificate_watch(store, Arrivals(str(tmp_path / "events")), DEMO).awaitTermination()
+        certificates.stream_certificate_watch(
+            store, Arrivals(str(tmp_path / "events")), DEMO
+        ).awaitTermination()
         return values(certificates.current_verdicts(store), "verdict", "cert_events")
 
     block = event("purchase_anomaly", reason="bad_apk_cert")
@@ -96,7 +115,9 @@ def test_a_verdict_is_published_at_once_and_revised_later(store, tmp_path):
 def test_a_late_earlier_install_moves_the_48_hours_back(store, tmp_path):
     def state_after(*rows):
         deliver(tmp_path / "events", arrow_table("app_events", list(rows)))
-        signups.stream_signup_tracker(store, Arrivals(str(tmp_path / "events")), DEMO).awaitTermination()
+        signups.stream_signup_tracker(
+            store, Arrivals(str(tmp_path / "events")), DEMO
+        ).awaitTermination()
         return values(signups.current_signups(store, DEMO), "engaged_ms", "returned")
 
     def at_hour(hour, name="user_engagement", **params):

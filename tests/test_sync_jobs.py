@@ -33,11 +33,41 @@ from tests.compare import assert_same_table, run_sql
 
 # Per definition: the job, its input and stored table, how to sum that up, and a first batch.
 BATCHED_SYNCS = {
-    "daily_account_spend": (feeds.sync_account_spend, "ad_spend", feeds.ACCOUNT_SPEND, spend.daily_spend_audit, "line_id < 200000"),
-    "campaign_spend": (feeds.sync_campaign_spend, "ad_spend", feeds.CAMPAIGN_SPEND, lambda rows: rows.drop("payload_id"), "payload_id = 1"),
-    "daily_country_spend": (feeds.sync_country_spend, "ad_spend", feeds.COUNTRY_SPEND, spend.daily_country_spend, "line_id > 200000"),
-    "ad_revenue_by_name": (feeds.sync_ad_revenue, "ad_network_report", feeds.AD_REVENUE, ad_network.revenue_by_name, "pull_id IN (0, 2)"),
-    "daily_store_sales": (sales.load_sales_reports, "store_orders", sales.MONTHLY_SALES, daily_sales, "report_file LIKE '%.zip'"),
+    "daily_account_spend": (
+        feeds.sync_account_spend,
+        "ad_spend",
+        feeds.ACCOUNT_SPEND,
+        spend.daily_spend_audit,
+        "line_id < 200000",
+    ),
+    "campaign_spend": (
+        feeds.sync_campaign_spend,
+        "ad_spend",
+        feeds.CAMPAIGN_SPEND,
+        lambda rows: rows.drop("payload_id"),
+        "payload_id = 1",
+    ),
+    "daily_country_spend": (
+        feeds.sync_country_spend,
+        "ad_spend",
+        feeds.COUNTRY_SPEND,
+        spend.daily_country_spend,
+        "line_id > 200000",
+    ),
+    "ad_revenue_by_name": (
+        feeds.sync_ad_revenue,
+        "ad_network_report",
+        feeds.AD_REVENUE,
+        ad_network.revenue_by_name,
+        "pull_id IN (0, 2)",
+    ),
+    "daily_store_sales": (
+        sales.load_sales_reports,
+        "store_orders",
+        sales.MONTHLY_SALES,
+        daily_sales,
+        "report_file LIKE '%.zip'",
+    ),
 }
 
 
@@ -46,7 +76,11 @@ def test_batches_a_stop_and_a_replay_equal_one_load(spark, store, hostile_dir, n
     job, source, stored, summarize, first = BATCHED_SYNCS[name]
 
     def load(batch):
-        job(store, Tables(spark, hostile_dir, {source: Tables(spark, hostile_dir)[source].where(batch)}), DEMO)
+        job(
+            store,
+            Tables(spark, hostile_dir, {source: Tables(spark, hostile_dir)[source].where(batch)}),
+            DEMO,
+        )
 
     load(first)
     with stopping_before_commit():
@@ -57,8 +91,14 @@ def test_batches_a_stop_and_a_replay_equal_one_load(spark, store, hostile_dir, n
 
 
 def test_account_spend_reports_changes_and_rejects(spark, store):
-    feeds.sync_account_spend(store, tables(spark, ad_spend=[spend_line(n, march(n), 10.0) for n in (1, 2, 3)]), DEMO)
-    restated = [spend_line(4, march(1), 0.0), spend_line(5, march(2), 10.4), spend_line(6, march(4), 7.0)]
+    feeds.sync_account_spend(
+        store, tables(spark, ad_spend=[spend_line(n, march(n), 10.0) for n in (1, 2, 3)]), DEMO
+    )
+    restated = [
+        spend_line(4, march(1), 0.0),
+        spend_line(5, march(2), 10.4),
+        spend_line(6, march(4), 7.0),
+    ]
     bad = [spend_line(7, march(3), -1.0), spend_line(8, march(3), None), spend_line(9, "3/3", 1.0)]
     second = tables(spark, ad_spend=restated + bad)
     feeds.sync_account_spend(store, second, DEMO)
@@ -81,19 +121,27 @@ def test_account_spend_reports_changes_and_rejects(spark, store):
 
 def test_a_stopped_campaign_disappears_but_an_empty_batch_changes_nothing(spark, store):
     def sync(*lines):
-        rows = [spend_line(n, day, 5.0, grain="campaign", payload_id=p, campaign=c) for n, p, day, c in lines]
+        rows = [
+            spend_line(n, day, 5.0, grain="campaign", payload_id=p, campaign=c)
+            for n, p, day, c in lines
+        ]
         feeds.sync_campaign_spend(store, tables(spark, ad_spend=rows), DEMO)
         return store.folders(feeds.CAMPAIGN_SPEND)
 
     first = sync((1, 1, march(0), "old"), (2, 1, march(1), "stopped"), (3, 1, march(1), "running"))
     second = sync((4, 2, march(1), "running"))
-    assert values(store.read(feeds.CAMPAIGN_SPEND), "day", "campaigns") == [(march(0), ["old"]), (march(1), ["running"])]
+    assert values(store.read(feeds.CAMPAIGN_SPEND), "day", "campaigns") == [
+        (march(0), ["old"]),
+        (march(1), ["running"]),
+    ]
     assert second["2025-02"] == first["2025-02"]
     assert sync() == second
 
 
 def test_country_spend_reports_unknown_geo_ids(spark, store):
-    lines = [spend_line(n, march(1), 5.0, grain="country", geo_id=geo) for n, geo in enumerate("199")]
+    lines = [
+        spend_line(n, march(1), 5.0, grain="country", geo_id=geo) for n, geo in enumerate("199")
+    ]
     countries = [{"geo_id": "1", "iso_code": "JP", "country_name": "Japan"}]
     feeds.sync_country_spend(store, tables(spark, ad_spend=lines, countries=countries), DEMO)
     assert values(store.read(feeds.UNKNOWN_GEO_IDS), "geo_id", "lines") == [("9", 2)]
@@ -102,9 +150,15 @@ def test_country_spend_reports_unknown_geo_ids(spark, store):
 def test_ad_revenue_reports_the_days_whose_total_changed(spark, store):
     first = [ad_entry(1, march(day), name, 1_000_000) for day in (1, 2) for name in "AB"]
     feeds.sync_ad_revenue(store, tables(spark, ad_network_report=first), DEMO)
-    second = [ad_entry(2, march(1), "A", 3_000_000), ad_entry(2, march(2), "A", 4_000), ad_entry(2, "x", "A", 1)]
+    second = [
+        ad_entry(2, march(1), "A", 3_000_000),
+        ad_entry(2, march(2), "A", 4_000),
+        ad_entry(2, "x", "A", 1),
+    ]
     feeds.sync_ad_revenue(store, tables(spark, ad_network_report=second), DEMO)
-    assert values(store.read(feeds.AD_REVENUE_CHANGES), "day", "old_usd", "new_usd") == [(march(1), 2, 3)]
+    assert values(
+        store.read(feeds.AD_REVENUE_CHANGES), "day", "old_usd", "new_usd"
+    ) == [(march(1), 2, 3)]
     assert values(store.read(feeds.REJECTED_AD_REVENUE), "reject_reason") == ["bad_date"]
 
 
@@ -112,34 +166,65 @@ def test_a_refetched_month_is_replaced_and_an_unchanged_one_not_written(spark, s
     def load(*lines):
         return sales.load_sales_reports(store, tables(spark, store_orders=list(lines)), DEMO)
 
-    first = [sale(march(0)), sale(march(1)), sale(march(2), "n/a"), sale(march(2), status="Declined")]
+    first = [
+        sale(march(0)),
+        sale(march(1)),
+        sale(march(2), "n/a"),
+        sale(march(2), status="Declined"),
+    ]
     assert load(*first) == ["202502", "202503"]
-    assert values(store.read(sales.REJECTED), "item_price", "reject_reason") == [("n/a", "bad_price")]
-    assert values(store.read(sales.SKIPPED), "month", "status", "lines") == [("202503", "Declined", 1)]
+    assert values(
+        store.read(sales.REJECTED), "item_price", "reject_reason"
+    ) == [("n/a", "bad_price")]
+    assert values(store.read(sales.SKIPPED), "month", "status", "lines") == [
+        ("202503", "Declined", 1)
+    ]
 
     version = store.version
-    assert load() == load(*reversed(first)) == load(sale(march(9), fetched_at=instant(march(9)))) == []
+    assert load() == load(*reversed(first)) == load(
+        sale(march(9), fetched_at=instant(march(9)))
+    ) == []
     assert store.version == version
 
     assert load(sale(march(3), fetched_at=DEMO.now + timedelta(1))) == ["202503"]
     assert values(daily_sales(store.read(sales.MONTHLY_SALES)), "day") == [march(0), march(3)]
     assert store.read(sales.REJECTED).isEmpty()
-    assert sales.stored_coverage(store) == Coverage(("202502", "202503"), march(3), instant(march(3)).timestamp())
+    assert sales.stored_coverage(store) == Coverage(
+        ("202502", "202503"), march(3), instant(march(3)).timestamp()
+    )
 
 
 def hand_entry(entry_id, day, series, text):
-    return {"entry_id": entry_id, "entered_at": DEMO.now, "entry_date": str(day), "series": series, "amount_text": text}
+    return {
+        "entry_id": entry_id,
+        "entered_at": DEMO.now,
+        "entry_date": str(day),
+        "series": series,
+        "amount_text": text,
+    }
 
 
 def test_a_hand_entry_replaces_only_its_own_series(spark, store):
-    first = [hand_entry(1, march(1), "spend", "9원"), hand_entry(2, march(1), "purchases", "USD:1 jpy:2")]
+    first = [
+        hand_entry(1, march(1), "spend", "9원"),
+        hand_entry(2, march(1), "purchases", "USD:1 jpy:2"),
+    ]
     ledger.load_ledger_entries(store, tables(spark, ledger_entries=first), DEMO.on(march(2)))
-    second = [hand_entry(3, march(1), "purchases", "EUR:1 eur:2"), hand_entry(4, march(1), "spend", "1 2")]
+    second = [
+        hand_entry(3, march(1), "purchases", "EUR:1 eur:2"),
+        hand_entry(4, march(1), "spend", "1 2"),
+    ]
     ledger.load_ledger_entries(store, tables(spark, ledger_entries=second), DEMO)
-    assert values(store.read(ledger.LEDGER), "series", "currency", "amount") == [("purchases", "EUR", 3), ("spend", "KRW", 9)]
+    assert values(store.read(ledger.LEDGER), "series", "currency", "amount") == [
+        ("purchases", "EUR", 3),
+        ("spend", "KRW", 9),
+    ]
     assert values(store.read(ledger.REJECTED), "entry_id", "reject_reason") == [(4, "bad_amount")]
     updates = store.read(ledger.SERIES_UPDATES).withColumn("at", F.unix_micros("updated_at"))
-    assert values(updates, "series", "at") == [("purchases", DEMO.micros()), ("spend", DEMO.on(march(2)).micros())]
+    assert values(updates, "series", "at") == [
+        ("purchases", DEMO.micros()),
+        ("spend", DEMO.on(march(2)).micros()),
+    ]
 
 
 def paid(day, app="harbor", **fields):
@@ -177,7 +262,9 @@ def test_a_pause_beyond_the_look_back_is_reported_and_can_be_backfilled(spark, s
 def test_event_purchases_drop_vanished_days_and_survive_a_broken_app(spark, store, tmp_path):
     registry = [registered("good"), registered("broken")]
     first = [paid(march(day), app) for day in (1, 10) for app in ("good", "broken")]
-    purchases.sync_event_purchases(store, tables(spark, app_events=first, app_registry=registry), DEMO.on(march(10)))
+    purchases.sync_event_purchases(
+        store, tables(spark, app_events=first, app_registry=registry), DEMO.on(march(10))
+    )
 
     second = [
         paid(march(15), "good"),
@@ -194,7 +281,9 @@ def test_event_purchases_drop_vanished_days_and_survive_a_broken_app(spark, stor
     assert values(store.read(purchases.FORGED_ORDERS), "day", "orders") == [(march(16), 1)]
     assert values(store.read(purchases.UNPRICED_PRODUCTS), "sku") == ["unlisted"]
 
-    assert not purchases.sync_event_purchases(store, tables(spark, app_events=second, app_registry=registry), DEMO)
+    assert not purchases.sync_event_purchases(
+        store, tables(spark, app_events=second, app_registry=registry), DEMO
+    )
     stored = values(store.read(purchases.EVENT_REVENUE), "app", "day")
     assert stored == [("broken", march(1)), ("broken", march(15)), *good_days]
     assert store.mark("event_purchases.failures") == {}
@@ -206,7 +295,10 @@ def test_voids_accumulate_and_only_recent_unpriced_ones_are_retried(spark, store
             spark,
             app_registry=[registered()],
             voided_orders=[void(order_number(day), instant(march(day))) for day in voids],
-            app_events=[paid(march(d), value=v, transaction_id=order_number(d)) for d, v in purchases.items()],
+            app_events=[
+                paid(march(d), value=v, transaction_id=order_number(d))
+                for d, v in purchases.items()
+            ],
         )
         return values(refunds.sync_refunds(store, raw, DEMO), "purchased")
 
@@ -221,7 +313,9 @@ def test_voids_accumulate_and_only_recent_unpriced_ones_are_retried(spark, store
 
 
 def test_feedback_is_counted_once_across_a_stop_and_a_rerun(spark, store):
-    docs = [feedback_doc(f"d{n}", instant(march(1), hours=hour)) for n, hour in enumerate((0, 0, 1))]
+    docs = [
+        feedback_doc(f"d{n}", instant(march(1), hours=hour)) for n, hour in enumerate((0, 0, 1))
+    ]
     raw = tables(spark, feedback_docs=docs)
     feedback.sync_feedback(store, raw, DEMO, before=instant(march(1), hours=1))
     with stopping_before_commit():
