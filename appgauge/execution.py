@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from appgauge.files import TemporaryFolder
 
 BROADCAST_ROWS = 200_000
+CONCURRENT_ACTIONS = 16
 
 Result = TypeVar("Result")
 
@@ -112,6 +113,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action() for action in actions]
     # Each thread inherits the caller's job group and scratch scope.
     targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -21,7 +21,7 @@ SHARDS = Table(
 )
 
 # Shards smaller than this on average are shuffled into fewer files; others are written as read.
-_COMPACT_BELOW_ROWS = 10_000
+_COMPACT_BELOW_ROWS = 100_000
 
 
 def load_event_shards(

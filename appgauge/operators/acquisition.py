@@ -89,27 +89,20 @@ def cohort_purchase_value(
         .where("value > 0 AND currency != ''")
         .select(*USER, "table_date", "value", *named(day="event_day", currency=F.upper("currency")))
     )
-    # A payer's revenue per shard date; the calendar bounds the list.
-    payers = (
+    paying_days = (
         rates.attach(purchases)
         .groupBy(*USER, "table_date")
         .agg(F.sum(net_of_tax_and_fee("value", settings.store_fee)).alias("net"))
-        .groupBy(*USER)
-        .agg(F.collect_list(F.struct("table_date", "net")).alias("paid"))
     )
     installs = user_facts(named_events(events, "first_open"), cohort_day=least("table_date"))
-    so_far = F.filter(
-        "paid", lambda day: F.datediff(day["table_date"], "cohort_day").between(0, F.col("day_n"))
-    )
-    net = or_zero(
-        F.sum(F.aggregate("paid.net", F.lit(0.0), lambda total, day: total + or_zero(day)))
-    )
+    in_time = F.datediff("table_date", "cohort_day").between(0, F.col("day_n"))
     cells = (
-        installs.join(payers, list(USER), "left")
+        installs.join(paying_days, list(USER), "left")
         .withColumn("day_n", F.explode(F.lit(list(days))))
-        .withColumn("paid", so_far)
+        .groupBy(*USER, "cohort_day", "day_n")
+        .agg(*named(paid=F.max(in_time), net=F.sum(F.when(in_time, F.col("net")))))
         .groupBy("app", "cohort_day", "day_n")
-        .agg(*named(base=F.count("*"), payers=F.count_if(F.size("paid") > 0), net_krw=net))
+        .agg(*named(base=F.count("*"), payers=F.count_if("paid"), net_krw=or_zero(F.sum("net"))))
     )
     last_days = events.groupBy("app").agg(F.max("table_date").alias("last_day"))
     return (

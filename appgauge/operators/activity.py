@@ -13,9 +13,10 @@ from appgauge.functions.text import non_empty, or_label
 from appgauge.operators.shaping import fill_gaps, share_of, top_k
 from appgauge.operators.shards import (
     SHARD,
+    intraday_shards,
     is_human,
     named_events,
-    shard_kinds,
+    prefer_final,
     with_user,
     without_robots,
 )
@@ -54,10 +55,9 @@ def daily_activity(events: DataFrame) -> DataFrame:
 
 def with_provisional(daily: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``provisional``: the app has an intraday but no final shard dated ``day``."""
-    kinds = shard_kinds(events).select(
-        "app", *named(day="table_date", provisional=~F.col("has_final"))
-    )
-    return daily.join(kinds, ["app", "day"], "left").fillna(False, ["provisional"])
+    unreplaced = intraday_shards(prefer_final(events))
+    days = unreplaced.select("app", *named(day="table_date", provisional=F.lit(True))).distinct()
+    return daily.join(days, ["app", "day"], "left").fillna(False, ["provisional"])
 
 
 def daily_health(daily: DataFrame, last_days: int = 14) -> DataFrame:

@@ -18,6 +18,7 @@ from appgauge.functions.columns import computed_once, holds, lookup, named
 from appgauge.functions.numbers import finite, or_zero, sum_to_cents
 from appgauge.functions.text import is_order_number, non_empty
 from appgauge.operators.merges import keep_latest
+from appgauge.operators.registry import join_event_specs
 from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import SHARD, is_scanned, named_events, with_user
 from appgauge.operators.user_facts import is_event
@@ -226,8 +227,7 @@ def active_subscribers(
         return F.datediff(F.lit(today), bought) < F.coalesce(days, F.lit(unknown_plan_days))
 
     from_events = (
-        with_user(events)
-        .join(apps.withColumnRenamed("event", "event_name"), ["app", "event_name"])
+        join_event_specs(with_user(events), apps.withColumnRenamed("event", "event_name"))
         .where(is_running("event_day", params.string_value(F.col("param")), 0))
         .select("app", "user_pseudo_id")
         .distinct()

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appgauge.execution import collect_if_small
 from appgauge.functions.columns import holds, named
 from appgauge.functions.text import or_label
 
@@ -16,6 +17,8 @@ OTHER = "_other"
 UNASSIGNED = "_unassigned"
 TOTAL = "_total"
 
+MAX_LITERAL_SPECS = 1_000
+
 
 def listed_apps(registry: DataFrame) -> DataFrame:
     """The registry without the apps still in store review."""
@@ -31,6 +34,20 @@ def only_apps(frame: DataFrame, apps: DataFrame) -> DataFrame:
     return frame.join(apps.select("app"), "app", "left_semi")
 
 
+def join_event_specs(events: DataFrame, specs: DataFrame) -> DataFrame:
+    """The events that rows of ``specs`` name by ``app`` and ``event_name``, each with its spec.
+
+    Specs name few events. Stating those as a filter too lets the scan skip the other apps'
+    partitions, which a join alone would not.
+    """
+    keys = ["app", "event_name"]
+    named_events = collect_if_small(specs.select(*keys).dropna(), MAX_LITERAL_SPECS)
+    if named_events is not None:
+        for key in keys:
+            events = events.where(F.col(key).isin(sorted({row[key] for row in named_events})))
+    return events.join(specs, keys)
+
+
 def _owners(registry: DataFrame, key: Column, name: str) -> DataFrame:
     """The listed app behind each key; the smallest one if several claim it."""
     claims = listed_apps(registry).select("app", key.alias(name))

@@ -57,26 +57,28 @@ def settled(events: DataFrame, dates: DayRange | None = None) -> DataFrame:
     return rows.where(dates.holds("table_date")) if dates else rows
 
 
-def shard_kinds(events: DataFrame) -> DataFrame:
-    """Per app and ``table_date``, whether it ``has_final`` and ``has_intraday`` shards."""
-    return events.groupBy("app", "table_date").agg(
-        *named(has_final=~F.min("is_intraday"), has_intraday=F.max("is_intraday"))
-    )
-
-
 def with_superseded(events: DataFrame) -> DataFrame:
-    """Add ``superseded``: the row is in an intraday shard whose final shard has landed."""
+    """Add ``superseded``: the row is in an intraday shard whose final shard has landed.
+
+    Only the few dates that still have an intraday shard are searched for final ones.
+    """
     if "superseded" in events.columns:
         return events
-    doubled = shard_kinds(events).where("has_final AND has_intraday").select("app", "table_date")
-    apps_by_date = _apps_by_date(doubled)
+    open_dates = intraday_shards(events).select("table_date").distinct().collect()
+    is_open = F.col("table_date").isin([day for (day,) in open_dates])
+    return _superseded_by(events, final_shards(events).where(is_open))
+
+
+def _superseded_by(events: DataFrame, final_rows: DataFrame) -> DataFrame:
+    finals = final_rows.select("app", "table_date").distinct()
+    apps_by_date = _apps_by_date(finals)
     if apps_by_date is None:
-        found = broadcast_if_small(doubled.withColumn("superseded", F.lit(True)))
-        events = events.join(found, ["app", "table_date"], "left")
-        is_doubled = holds(F.col("superseded"))
+        landed = broadcast_if_small(finals.withColumn("has_final", F.lit(True)))
+        events = events.join(landed, ["app", "table_date"], "left")
+        has_final = holds(F.col("has_final"))
     else:
-        is_doubled = any_of((F.col("table_date") == day) & apps for day, apps in apps_by_date)
-    return events.withColumn("superseded", F.col("is_intraday") & is_doubled)
+        has_final = any_of((F.col("table_date") == day) & apps for day, apps in apps_by_date)
+    return events.withColumn("superseded", F.col("is_intraday") & has_final).drop("has_final")
 
 
 def prefer_final(events: DataFrame, dates: DayRange | None = None) -> DataFrame:
@@ -140,7 +142,8 @@ def live_shard(events: DataFrame) -> DataFrame:
 
 def live_and_previous_shard(events: DataFrame) -> DataFrame:
     """Each app's latest intraday shard and the preferred shard of the date before it."""
-    shards = with_superseded(_within_live_days(events, 1))
+    two_days = _within_live_days(events, 1)
+    shards = _superseded_by(two_days, final_shards(two_days))
     return shards.where("IF(table_date = live_date, is_intraday, NOT superseded)")
 
 

@@ -43,7 +43,7 @@ def user_timeline(
         numbered = _number_whole(rows)
     else:
         light, heavy = (rows.join(heavy_users, list(USER), how) for how in ("anti", "semi"))
-        numbered = _number_whole(light).unionByName(_number_in_pieces(heavy))
+        numbered = _number_whole(light).unionByName(_number_in_pieces(materialize(heavy)))
     return numbered.select(
         "app",
         "user_pseudo_id",

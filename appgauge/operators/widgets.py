@@ -13,6 +13,7 @@ from appgauge.functions import params
 from appgauge.functions.columns import computed_once, holds, named
 from appgauge.functions.numbers import or_zero, ratio
 from appgauge.functions.text import or_label
+from appgauge.operators.registry import join_event_specs
 from appgauge.operators.shaping import fill_gaps, share_of, top_k, union_all
 from appgauge.operators.shards import with_user
 from appgauge.operators.user_facts import USER, users_where
@@ -27,7 +28,6 @@ DIMENSIONS = {
     "cert": "apk_cert",
 }
 
-_EVENT = ["app", "event_name"]
 _WIDGET = ("app", "widget_no")
 _BASE_STEP = 0
 
@@ -62,25 +62,37 @@ def _with_level(events: DataFrame, specs: DataFrame) -> DataFrame:
     reported = computed_once(level=params.as_integer(F.col("level_spec.param")))
     highest = F.coalesce("level_spec.max_level", F.lit(DEFAULT_MAX_LEVEL))
     return (
-        events.join(specs, _EVENT)
+        join_event_specs(events, specs)
         .select(*USER, "event_name", "level_spec", reported)
         .withColumn("level", F.when(F.col("level").between(1, highest), F.col("level")))
     )
 
 
-def declared_funnel(events: DataFrame, registry: DataFrame, max_drop: float = 0.15) -> DataFrame:
-    """Users per declared funnel step, their share of the base and the drop from the step before."""
-    steps = _numbered(registry, "funnel_steps", "step_no")
-    base_step = F.lit(_BASE_STEP).alias("step_no")
+def _passing_filters(candidates: DataFrame) -> DataFrame:
+    """The pairs of event and step in which the parameters, as text, satisfy all ``filters``."""
 
     def accepts(test: Column) -> Column:
         value = params.as_text(test["param"])
         return test.isNull() | holds(F.array_contains(test["accept"], value))
 
-    counts = (
-        with_user(events)
-        .join(union_all([steps, _watched_events(registry).select("*", base_step)]), _EVENT)
+    # Spark interprets lambdas row by row. So the first filter, usually the only one, is tested in
+    # generated code, and only steps with more take their parameters on to the lambda.
+    has_more = F.array_size("filters") > 1
+    undecided = {name: F.when(has_more, F.col(name)) for name in ("filters", "event_params")}
+    return (
+        candidates.where(accepts(F.get("filters", 0)))
+        .select(*USER, "step_no", computed_once(**undecided))
         .where(F.col("filters").isNull() | F.forall("filters", accepts))
+    )
+
+
+def declared_funnel(events: DataFrame, registry: DataFrame, max_drop: float = 0.15) -> DataFrame:
+    """Users per declared funnel step, their share of the base and the drop from the step before."""
+    steps = _numbered(registry, "funnel_steps", "step_no")
+    base_step = F.lit(_BASE_STEP).alias("step_no")
+    specs = union_all([steps, _watched_events(registry).select("*", base_step)])
+    counts = (
+        _passing_filters(join_event_specs(with_user(events), specs))
         .groupBy("app", "step_no")
         .agg(F.count_distinct("user_pseudo_id").alias("users"))
     )
@@ -221,7 +233,7 @@ def level_reach(events: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _widget_events(events: DataFrame, registry: DataFrame, kind: str) -> DataFrame:
-    return events.join(widget_specs(registry).where(F.col("kind") == kind), _EVENT)
+    return join_event_specs(events, widget_specs(registry).where(F.col("kind") == kind))
 
 
 def _most_frequent(rows: DataFrame, top: int, **values: Column) -> DataFrame:

@@ -8,13 +8,15 @@ App names are percent-encoded where a folder name needs it.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appgauge.execution import broadcast_if_small
 from appgauge.files import Files
-from appgauge.functions.clock import parse_compact_day
 from appgauge.functions.columns import computed_once
 from appgauge.settings import DayRange
 from appgauge.sources import schemas
@@ -26,22 +28,22 @@ def read_shard_folders(
     """All apps' raw events, with ``app``, ``table_date`` and ``is_intraday`` from the folders.
 
     With ``days``, the folders of other dates are not opened. ``file_format`` is ``parquet`` or
-    ``json``.
+    ``json``. Each folder's name is parsed once, and the rows look it up.
     """
     pattern = f"{root.rstrip('/')}/[^_.]*/events_{{,intraday_}}{_date_pattern(days)}"
     folders = Files(spark, root).matching(pattern)
     if not folders:
         return spark.createDataFrame([], schemas.APP_EVENTS)
-    reader = spark.read.format(file_format).schema(schemas.SHARD_FILE).option("mode", "FAILFAST")
-    shard = _folder_above_file(1)
-    return reader.load(folders).select(
-        computed_once(
-            # Once for the URI that Spark reports, once for the encoding of the folder name.
-            app=_percent_decoded(_percent_decoded(_folder_above_file(2))),
-            table_date=parse_compact_day(F.substring(shard, -8, 8)),
-            is_intraday=shard.startswith("events_intraday_"),
-        ),
-        "*",
+    shards = spark.createDataFrame(pa.Table.from_pylist([_shard(path) for path in folders]))
+    rows = spark.read.load(folders, file_format, schemas.SHARD_FILE, mode="FAILFAST")
+    # Spark reports a file's path as a URI, in which a plus sign stands for itself.
+    in_uri = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+    decoded = F.expr("IF(contains(in_uri, '%'), url_decode(replace(in_uri, '+', '%2B')), in_uri)")
+    return (
+        rows.select("*", computed_once(in_uri=in_uri))
+        .withColumn("folder", decoded)
+        .join(broadcast_if_small(shards), "folder")
+        .select("app", "table_date", "is_intraday", *rows.columns)
     )
 
 
@@ -52,9 +54,11 @@ def _date_pattern(days: DayRange | None) -> str:
     return f"{{{','.join(suffixes)}}}"
 
 
-def _folder_above_file(levels: int) -> Column:
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", -levels - 1), "/", 1)
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _shard(path: str) -> dict:
+    app, name = path.split("/")[-2:]
+    return {
+        "folder": f"{app}/{name}",
+        "app": unquote(app),
+        "table_date": date.fromisoformat(name[-8:]),
+        "is_intraday": name.startswith("events_intraday_"),
+    }
