@@ -105,7 +105,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if isinstance(result, DataFrame) and args.out:
         result.write.parquet(args.out)
     elif isinstance(result, DataFrame):
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.orderBy(*result.columns).show(_SHOWN_ROWS, truncate=False)
     elif result:
         print(result)
     return 1 if isinstance(result, Failures) and result else 0
@@ -144,6 +144,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--days", type=int, help="length of the window or look-back, for backfills")
     run.add_argument("--apps", nargs="+", help="only these apps")
     run.add_argument("--force", action="store_const", const=True, help="ingame: rebuild all")
+    run.add_argument("--events", metavar="STORE", help="read the events that load-shards put there")
     run.add_argument(
         "--landed",
         nargs=2,
@@ -162,10 +163,12 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="STREAM")
     stream.add_argument("--input", nargs="+", required=True, help="folder; ledger: spend, then ads")
     stream.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    stream.add_argument("--keep-days", type=int, help="dau, certificates: forget older days")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     show = command("show", _show, keeps)
     show.add_argument("table", nargs="?")
+    show.add_argument("--folders", action="store_true", help="list the table's current folders")
     show.add_argument("--retired", action="store_true", help="list the paths no longer in use")
     return parser
 
@@ -209,7 +212,8 @@ def _run(spark: SparkSession, args: Namespace) -> Any:
     if unknown := dict(args.landed).keys() - READERS.keys():
         raise SystemExit(f"No reader for landed {', '.join(sorted(unknown))}")
     landed_tables = {table: READERS[table](spark, folder) for table, folder in args.landed}
-    tables = Tables(spark, args.tables, landed_tables)
+    events = event_load.loaded_event_log(Store(spark, args.events)) if args.events else None
+    tables = Tables(spark, args.tables, landed_tables, events)
     return job(Store(spark, args.store), tables, _settings(args), **options)
 
 
@@ -222,7 +226,9 @@ def _load_shards(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process arriving files into a store."""
     start = STREAMS[args.name]
-    options = {"settings": _settings(args)} if _takes(start, "settings") else {}
+    options = _options(args, start, "keep_days")
+    if _takes(start, "settings"):
+        options["settings"] = _settings(args)
     arrivals = (Arrivals(folder, args.format) for folder in args.input)
     start(Store(spark, args.store), *arrivals, every=args.every, **options).awaitTermination()
 
@@ -234,4 +240,5 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame | str:
         return "\n".join(store.retired_paths() if args.retired else store.tables())
     if args.table not in store.tables():
         raise SystemExit(f"{args.store} has no table {args.table}")
-    return store.read(store.tables()[args.table])
+    table = store.tables()[args.table]
+    return "\n".join(store.folders(table).values()) if args.folders else store.read(table)

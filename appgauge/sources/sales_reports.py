@@ -68,14 +68,14 @@ def _latest_downloads(files: Files, root: str) -> list[_Download]:
         _Download(int(folder), name, f"{root}/{folder}/{name}")
         for folder in files.names(root)
         for name in files.names(f"{root}/{folder}")
-        if name.endswith((".csv", ".zip"))
+        if name.lower().endswith((".csv", ".zip"))
     )
     latest = {download.month: download.micros for download in downloads}
     return [download for download in downloads if download.micros == latest[download.month]]
 
 
 def _lines(spark: SparkSession, files: Files, path: str) -> DataFrame:
-    if path.endswith(".zip"):
+    if path.lower().endswith(".zip"):
         schema = ", ".join(f"{field} string" for field in SALES_FIELDS)
         archive = spark.read.format("binaryFile").load(path).select("content")
         return archive.mapInArrow(_unzipper(SALES_FIELDS), schema).hint("rebalance")

@@ -14,16 +14,20 @@ from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table, Write
 from appgauge.sources import schemas
 from appgauge.sources.events import flatten_events
-from appgauge.streaming.arrivals import Arrivals, start
+from appgauge.streaming.arrivals import Arrivals, start, with_expiry
 
 LIVE_DAU = Table("live_dau", "app string, day date, dau bigint, new_users bigint")
 LIVE_FEEDBACK = Table("live_feedback", "app string, day date, docs bigint, last_unix bigint")
 
 
 def stream_dau(
-    store: Store, events: Arrivals, settings: Settings, every: str | None = None
+    store: Store,
+    events: Arrivals,
+    settings: Settings,
+    every: str | None = None,
+    keep_days: int | None = None,
 ) -> StreamingQuery:
-    """Keep `LIVE_DAU` exact per app and business day, days still open included."""
+    """Keep exact users and installs per app and business day, days still open included."""
     log = flatten_events(events.read(store.spark, schemas.APP_EVENTS), settings.zone)
 
     def add(firsts: DataFrame, _: int) -> list[Write]:
@@ -32,7 +36,8 @@ def stream_dau(
             LIVE_DAU.overwrite(days.agg(*named(dau=F.sum("dau"), new_users=F.sum("new_users"))))
         ]
 
-    return start(_first_sightings(with_user(without_robots(log))), store, "live_dau", add, every)
+    people = with_expiry(with_user(without_robots(log)), keep_days)
+    return start(_first_sightings(people), store, "live_dau", add, every)
 
 
 def _first_sightings(events: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def _first_sightings(events: DataFrame) -> DataFrame:
     opened_in = on_event("first_open", "batch")
     seen = (
         events.withColumn("batch", F.unix_micros(F.current_timestamp()))
-        .groupBy(*USER, F.col("event_day").alias("day"))
+        .groupBy(*USER, F.col("event_day").alias("day"), "expiry")
         .agg(
             *named(
                 first_batch=F.min("batch"),
@@ -70,7 +75,7 @@ def _first_sightings(events: DataFrame) -> DataFrame:
 def stream_feedback_counts(
     store: Store, docs: Arrivals, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `LIVE_FEEDBACK` current. A document counts once, however late or often it arrives."""
+    """Count feedback per app and day. A document counts once, however late or often it comes."""
     dated = feedback.dated_feedback(docs.read(store.spark, schemas.FEEDBACK_DOCS), settings.zone)
 
     def add(unseen: DataFrame, _: int) -> list[Write]:

@@ -37,6 +37,16 @@ class Arrivals:
         )
 
 
+def with_expiry(events: DataFrame, keep_days: int | None) -> DataFrame:
+    """Add ``expiry``, which state must be keyed by if it is to be forgotten after ``keep_days``.
+
+    That bounds the state, at a price: a day's figures freeze once an event ``keep_days`` days later
+    has been seen, and its rows arriving after that are ignored. With None, nothing is forgotten.
+    """
+    dated = events.withColumn("expiry", F.timestamp_seconds(F.unix_date("event_day") * 86_400.0))
+    return dated if keep_days is None else dated.withWatermark("expiry", f"{keep_days} days")
+
+
 def log_table(name: str, columns: str) -> Table:
     """A table that batches `append` to. Its rows also carry their ``batch`` number."""
     return Table(name, f"{columns}, batch bigint, segment bigint", "segment", clustered=True)

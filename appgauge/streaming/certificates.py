@@ -20,7 +20,14 @@ from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Write
 from appgauge.sources import schemas
 from appgauge.sources.events import event_log
-from appgauge.streaming.arrivals import Arrivals, append, latest_entries, log_table, start
+from appgauge.streaming.arrivals import (
+    Arrivals,
+    append,
+    latest_entries,
+    log_table,
+    start,
+    with_expiry,
+)
 
 # Every verdict and revision, under the batch that caused it.
 VERDICT_LOG = log_table(
@@ -31,18 +38,23 @@ VERDICT_LOG = log_table(
 
 
 def stream_certificate_watch(
-    store: Store, events: Arrivals, settings: Settings, every: str | None = None
+    store: Store,
+    events: Arrivals,
+    settings: Settings,
+    every: str | None = None,
+    keep_days: int | None = None,
 ) -> StreamingQuery:
     """Judge each user and business day with a certificate block, revising on later evidence.
 
     An event that comes in both an intraday and a final shard counts once.
     """
     log = with_user(event_log(events.read(store.spark, schemas.APP_EVENTS), settings.zone))
+    evidence = log.where(is_event("purchase") | is_anomaly(BAD_CERTIFICATE, *FORGERY_REASONS))
     verdicts = (
-        log.where(is_event("purchase") | is_anomaly(BAD_CERTIFICATE, *FORGERY_REASONS))
-        .select(*USER, F.col("event_day").alias("day"), "event_timestamp", "event_name", "reason")
+        with_expiry(evidence, keep_days)
+        .select(*USER, "event_day", "expiry", "event_timestamp", "event_name", "reason")
         .dropDuplicates()
-        .groupBy(*USER, "day")
+        .groupBy(*USER, F.col("event_day").alias("day"), "expiry")
         .agg(*(FACTS[name]().partial.alias(name) for name in VERDICT_FACTS))
         .where("cert_events > 0")
         .withColumn("verdict", certificate_verdict())

@@ -98,11 +98,12 @@ def test_a_log_keeps_every_row_in_few_folders(spark, store):
     assert sorted(store.folders(log)) == ["3", "5", "6"]
 
 
-def test_a_verdict_is_published_at_once_and_revised_later(store, tmp_path):
+@pytest.mark.parametrize("keep_days", [None, 3])
+def test_a_verdict_is_published_at_once_and_revised_later(store, tmp_path, keep_days):
     def verdict_after(*rows):
         deliver(tmp_path / "events", arrow_table("app_events", list(rows)))
         certificates.stream_certificate_watch(
-            store, Arrivals(str(tmp_path / "events")), DEMO
+            store, Arrivals(str(tmp_path / "events")), DEMO, keep_days=keep_days
         ).awaitTermination()
         return values(certificates.current_verdicts(store), "verdict", "cert_events")
 
@@ -112,6 +113,16 @@ def test_a_verdict_is_published_at_once_and_revised_later(store, tmp_path):
     assert verdict_after(block, event("purchase_anomaly", reason="no_price")) == [("known_bad", 1)]
 
 
+@pytest.mark.parametrize(("keep_days", "first_days_users"), [(None, 2), (3, 1)])
+def test_old_days_freeze_only_on_request(store, tmp_path, keep_days, first_days_users):
+    for user, day in (("ann", 1), ("ann", 9), ("bob", 8), ("bob", 1)):
+        deliver(tmp_path / "events", arrow_table("app_events", [event(user=user, at=march(day))]))
+        events = Arrivals(str(tmp_path / "events"))
+        activity.stream_dau(store, events, DEMO, keep_days=keep_days).awaitTermination()
+    expected = [(march(1), first_days_users), (march(8), 1), (march(9), 1)]
+    assert values(store.read(activity.LIVE_DAU), "day", "dau") == expected
+
+
 def test_a_late_earlier_install_moves_the_48_hours_back(store, tmp_path):
     def state_after(*rows):
         deliver(tmp_path / "events", arrow_table("app_events", list(rows)))
