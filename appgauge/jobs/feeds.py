@@ -1,5 +1,7 @@
 """Syncing the marketing and ad network feeds, whose deliveries restate the last few days.
 
+A run may hold any number of payloads or pulls, each of them whole.
+
 Every sync keeps the lines it rejected, with the reason, and marks the time of the check even if
 nothing changed, so that a quiet feed can be told from a stalled job.
 """

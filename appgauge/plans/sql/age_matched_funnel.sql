@@ -9,10 +9,12 @@ WITH steps AS (
 ), kept AS (
   SELECT app, hours, build FROM begun GROUP BY app, hours, build HAVING count(*) >= 30
   QUALIFY 6 >= row_number() OVER (PARTITION BY app, hours
-    ORDER BY coalesce(TRY_CAST(regexp_extract(build, 'v([0-9]+)', 1) AS HUGEINT), -1) DESC, build DESC)
+    ORDER BY coalesce(TRY_CAST(regexp_extract(build, 'v([0-9]+)', 1) AS HUGEINT), -1) DESC,
+    build DESC)
 )
 SELECT app, hours, build AS version, stage, count(DISTINCT user_pseudo_id) AS starters,
-  count(DISTINCT user_pseudo_id) FILTER (step = stage AND secs_since_install <= hours * 3600) AS reached,
+  count(DISTINCT user_pseudo_id) FILTER (step = stage
+    AND secs_since_install <= hours * 3600) AS reached,
   100 * reached / starters AS pct
 FROM kept JOIN begun USING (app, hours, build) JOIN steps USING (app, user_pseudo_id),
   unnest(['intro_done', 'dev_launch', 'property_1', 'property_2', 'game_sale', 'first_donate',

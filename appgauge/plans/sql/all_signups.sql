@@ -4,7 +4,8 @@ SELECT app, user_pseudo_id, md5(user_pseudo_id)[:6] AS tag,
   arg_min(e.country, (event_timestamp, e.country)) AS country,
   coalesce(nullif(arg_min(e.version, (event_timestamp, e.version)), ''), '?') AS version,
   min(event_timestamp) AS joined_ts, max(event_timestamp) AS last_ts, count(*) AS events,
-  count(DISTINCT session_id) AS sessions, count(*) FILTER (event_name = 'mon_offline_claim') AS claims,
+  count(DISTINCT session_id) AS sessions,
+  count(*) FILTER (event_name = 'mon_offline_claim') AS claims,
   count(*) FILTER (event_name = 'mon_offline_claim' AND method IN ('ad', 'gem')) AS boosted,
   coalesce(sum(engagement_ms), 0) / 60000 AS minutes,
   greatest(0, max(pct) FILTER (event_name = 'progress_pct'),

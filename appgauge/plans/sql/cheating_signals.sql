@@ -12,5 +12,6 @@ SELECT app, user_pseudo_id, min(event_day) AS first_day,
   max(same_second) AS burst, count(*) FILTER (event_name = 'purchase_anomaly') AS forged,
   count(*) FILTER (event_name = 'purchase_anomaly' AND timed.granted IN ('true', '1')) AS granted,
   greatest(0, max(pct) FILTER (event_name = 'progress_pct')) AS max_pct,
-  count(clocked) >= 5 AND drift_secs > 3600 AS clock_drift, burst >= 10 AS pct_burst, forged >= 1 AS fake_purchase
+  count(clocked) >= 5 AND drift_secs > 3600 AS clock_drift, burst >= 10 AS pct_burst,
+  forged >= 1 AS fake_purchase
 FROM timed GROUP BY app, user_pseudo_id

@@ -6,7 +6,8 @@ WITH kept AS (
 )
 SELECT app, first_touch_day AS cohort_day, day_n, count(DISTINCT user_pseudo_id) AS base,
   CASE WHEN first_touch_day + day_n <= last_day
-    THEN count(DISTINCT user_pseudo_id) FILTER (event_day = first_touch_day + day_n) END AS retained,
+    THEN count(DISTINCT user_pseudo_id) FILTER (event_day = first_touch_day + day_n) END
+      AS retained,
   CASE WHEN first_touch_day + day_n <= last_day
     THEN count(DISTINCT user_pseudo_id) FILTER (event_day >= first_touch_day + day_n) END AS rolling
 FROM kept, unnest([1, 3, 7, 14, 30]) days(day_n)

@@ -7,5 +7,6 @@ WITH winners AS (
 )
 SELECT day, iso_code, coalesce(sum(rounded), 0)::BIGINT AS cost,
   coalesce(sum(w.conversions) FILTER (isfinite(w.conversions)), 0) AS conversions,
-  coalesce(sum(w.click_count), 0)::BIGINT AS click_count, coalesce(sum(w.impressions), 0)::BIGINT AS impressions
+  coalesce(sum(w.click_count), 0)::BIGINT AS click_count,
+  coalesce(sum(w.impressions), 0)::BIGINT AS impressions
 FROM winners w GROUP BY day, iso_code

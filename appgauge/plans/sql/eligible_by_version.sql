@@ -6,5 +6,6 @@ WITH people AS (
   HAVING bool_or(NOT is_intraday AND event_name = 'codex_open' AND pct >= 100)
     AND bool_or(NOT is_intraday AND event_name = 'progress_pct' AND pct >= 100)
 )
-SELECT app, build AS version, count(*) AS eligible, count(*) FILTER (inside) AS entered, max(seen) AS last_ts
+SELECT app, build AS version, count(*) AS eligible, count(*) FILTER (inside) AS entered,
+  max(seen) AS last_ts
 FROM people GROUP BY app, build

@@ -1,7 +1,8 @@
 -- The true counts that the sketches estimate.
 -- uses: settled_events
 WITH seen AS (
-  SELECT DISTINCT app, table_date, user_pseudo_id FROM settled_events WHERE user_pseudo_id IS NOT NULL
+  SELECT DISTINCT app, table_date, user_pseudo_id FROM settled_events
+  WHERE user_pseudo_id IS NOT NULL
 ), days AS (
   SELECT app, unnest(generate_series(min(table_date), max(table_date), INTERVAL 1 DAY))::DATE AS day
   FROM seen GROUP BY app

@@ -6,7 +6,8 @@ WITH typed AS (
     'whole': p.value.int_value,
     'flag': coalesce(p.value.string_value, p.value.int_value::VARCHAR),
     'as_text': coalesce(p.value.string_value, p.value.int_value::VARCHAR,
-      regexp_replace(TRY_CAST(p.value.double_value::VARCHAR AS DECIMAL(38, 18))::VARCHAR, '\.?0*$', '')),
+      regexp_replace(TRY_CAST(p.value.double_value::VARCHAR AS DECIMAL(38, 18))::VARCHAR, '\.?0*$',
+        '')),
     'as_count': coalesce(p.value.int_value, TRY_CAST(round(p.value.double_value) AS BIGINT)),
     'as_integer': coalesce(p.value.int_value, TRY_CAST(round(p.value.double_value) AS BIGINT),
       TRY_CAST(regexp_extract(p.value.string_value, '^[+-]?[0-9]+$') AS BIGINT)),
@@ -16,7 +17,8 @@ WITH typed AS (
       p.value.int_value::DOUBLE)}) AS params
   FROM app_events
 )
-SELECT app, user_pseudo_id, table_date, is_intraday, event_name, event_timestamp, event_date, params,
+SELECT app, user_pseudo_id, table_date, is_intraday, event_name, event_timestamp, event_date,
+  params,
   (make_timestamp(event_timestamp) + INTERVAL 9 HOUR)::DATE AS event_day,
   (make_timestamp(user_first_touch_timestamp) + INTERVAL 9 HOUR)::DATE AS first_touch_day,
   geo.country AS country, coalesce(geo.country, '') <> '' AS human,

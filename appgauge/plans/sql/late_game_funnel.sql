@@ -4,6 +4,7 @@ WITH entrants AS (
   QUALIFY bool_or(event_name = 'city_enter') OVER (PARTITION BY app, user_pseudo_id)
 )
 SELECT app, number AS step_no, label AS step,
-  count(DISTINCT user_pseudo_id) FILTER (event_name = event AND (event = label OR e.step = label)) AS users,
+  count(DISTINCT user_pseudo_id) FILTER (event_name = event
+    AND (event = label OR e.step = label)) AS users,
   100 * users / count(DISTINCT user_pseudo_id) AS pct
 FROM entrants e, late_game_steps GROUP BY app, number, label

@@ -7,6 +7,7 @@ WITH tops AS (
 ), bases AS (
   SELECT app, count(DISTINCT user_pseudo_id) AS base FROM widget_events WHERE is_base GROUP BY app
 )
-SELECT app, level, base, count(*) FILTER (top = level) AS stopped, count(*) FILTER (top >= level) AS reached,
+SELECT app, level, base, count(*) FILTER (top = level) AS stopped,
+  count(*) FILTER (top >= level) AS reached,
   reached / base AS share
 FROM levels JOIN tops USING (app) JOIN bases USING (app) GROUP BY app, level, base

@@ -1,5 +1,6 @@
 -- uses: listed_apps, daily_store_sales, pending_manual_orders
-SELECT app, coalesce(sold, 0)::BIGINT AS report_orders, coalesce(refunded, 0)::BIGINT AS report_refunds,
+SELECT app, coalesce(sold, 0)::BIGINT AS report_orders,
+  coalesce(refunded, 0)::BIGINT AS report_refunds,
   coalesce(typed_in, 0) AS pending_orders, report_orders + pending_orders AS buyers
 FROM listed_apps
 LEFT JOIN (SELECT package_id, sum(net_orders) AS sold, sum(refunds) AS refunded

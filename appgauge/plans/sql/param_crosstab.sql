@@ -8,8 +8,10 @@ WITH pairs AS (
       WHEN 'os_version' THEN os_version WHEN 'cert' THEN apk_cert END, '(none)') AS dim_value
   FROM widget_rows WHERE spec.kind = 'crosstab'
 ), shown AS (
-  SELECT app, widget_no, param_value, dim_value, count(*) AS events, count(DISTINCT user_pseudo_id) AS users
+  SELECT app, widget_no, param_value, dim_value, count(*) AS events,
+    count(DISTINCT user_pseudo_id) AS users
   FROM pairs GROUP BY app, widget_no, param_value, dim_value
-  QUALIFY row_number() OVER (PARTITION BY app, widget_no ORDER BY count(*) DESC, param_value, dim_value) <= 60
+  QUALIFY row_number() OVER (PARTITION BY app, widget_no
+    ORDER BY count(*) DESC, param_value, dim_value) <= 60
 )
 SELECT *, events / sum(events) OVER (PARTITION BY app, widget_no) AS share_of_shown FROM shown

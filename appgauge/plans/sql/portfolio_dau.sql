@@ -1,7 +1,9 @@
 -- uses: listed_activity
 WITH members AS (
-  SELECT app, if(sum(dau) FILTER (day BETWEEN '2025-03-13' AND '2025-03-19') / 7 >= 10, app, '_minor') AS series
-  FROM listed_activity GROUP BY app HAVING bool_or(dau > 0 AND day BETWEEN '2025-02-19' AND '2025-03-20')
+  SELECT app, if(sum(dau) FILTER (day BETWEEN '2025-03-13' AND '2025-03-19') / 7 >= 10, app,
+    '_minor') AS series
+  FROM listed_activity GROUP BY app
+  HAVING bool_or(dau > 0 AND day BETWEEN '2025-02-19' AND '2025-03-20')
 ), cells AS (
   SELECT series, day, count(*) AS apps, coalesce(sum(a.dau), 0)::BIGINT AS dau,
     coalesce(sum(a.new_users), 0)::BIGINT AS new_users

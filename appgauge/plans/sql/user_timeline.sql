@@ -8,4 +8,5 @@ SELECT app, user_pseudo_id, row_number() OVER in_order::INT AS seq, md5(user_pse
 FROM flat_events WHERE NOT is_intraday AND user_pseudo_id IS NOT NULL
 WINDOW person AS (PARTITION BY app, user_pseudo_id),
   in_order AS (PARTITION BY app, user_pseudo_id
-    ORDER BY event_timestamp, event_name, step NULLS FIRST, pct NULLS FIRST, secs_since_install NULLS FIRST)
+    ORDER BY event_timestamp, event_name, step NULLS FIRST, pct NULLS FIRST,
+    secs_since_install NULLS FIRST)

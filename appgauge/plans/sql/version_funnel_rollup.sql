@@ -6,7 +6,8 @@ WITH people AS (
 ), kept AS (
   SELECT * FROM people WHERE build IS NOT NULL QUALIFY count(*) OVER (PARTITION BY app, build) >= 30
 )
-SELECT app, version, stage_no, stage, count(*) AS users, sum((mask >> stage_no) & 1)::BIGINT AS reached,
+SELECT app, version, stage_no, stage, count(*) AS users,
+  sum((mask >> stage_no) & 1)::BIGINT AS reached,
   100 * reached / nullif(sum(mask & 1), 0) AS pct
 FROM kept, unnest([build, '(all)']) labels(version), ladder_stages WHERE stage_no <= 24
 GROUP BY app, version, stage_no, stage

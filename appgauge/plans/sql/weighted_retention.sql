@@ -1,5 +1,6 @@
 -- uses: cohort_retention
-SELECT app, day_n, count(*) AS cohorts, sum(c.base)::BIGINT AS base, sum(c.retained)::BIGINT AS retained,
+SELECT app, day_n, count(*) AS cohorts, sum(c.base)::BIGINT AS base,
+  sum(c.retained)::BIGINT AS retained,
   sum(c.rolling)::BIGINT AS rolling, sum(c.retained) / sum(c.base) AS classic_rate,
   sum(c.rolling) / sum(c.base) AS rolling_rate
 FROM cohort_retention c

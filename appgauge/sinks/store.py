@@ -95,10 +95,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._lock = threading.Lock()
-        self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
-        if published := self._files.names(f"{self.root}/manifests"):
-            latest = f"{self.root}/manifests/{published[-1]}"
-            self._manifest = json.loads(self._files.read_bytes(latest))
+        self._manifest = self._latest_manifest()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -131,7 +128,7 @@ class Store:
         """
         manifests = f"{self.root}/manifests"
         retired = [f"{manifests}/{name}" for name in self._files.names(manifests)[:-1]]
-        for name, entry in self._manifest["tables"].items():
+        for name, entry in self._latest_manifest()["tables"].items():
             current = {folder.split("/")[1] for folder in entry["folders"].values()}
             writes = self._files.names(f"{self.root}/{name}")
             retired += [f"{self.root}/{name}/{write}" for write in writes if write not in current]
@@ -196,6 +193,12 @@ class Store:
             self._files.publish_text(path, json.dumps(manifest))
             self._manifest = manifest
 
+    def _latest_manifest(self) -> dict[str, Any]:
+        published = self._files.names(f"{self.root}/manifests")
+        if not published:
+            return {"version": 0, "tables": {}, "marks": {}}
+        return json.loads(self._files.read_bytes(f"{self.root}/manifests/{published[-1]}"))
+
     def _schema(self, table: Table) -> StructType | str:
         if table.name in self._manifest["tables"]:
             return StructType.fromJson(self._manifest["tables"][table.name]["schema"])
@@ -207,7 +210,7 @@ class Store:
         table, rows = write.table, write.rows
         if table.schema:
             rows = rows.to(StructType.fromDDL(table.schema))
-        folder = f"{table.name}/write={uuid4().hex}"
+        folder = f"{table.name}/write=v{self.version + 1}-{uuid4().hex}"
         writer = rows.write
         if table.partition:
             writer = _laid_out(table, rows).write.partitionBy(table.folder_column)

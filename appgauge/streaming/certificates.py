@@ -29,6 +29,8 @@ from appgauge.streaming.arrivals import (
     with_expiry,
 )
 
+_SALTS = 256
+
 # Every verdict and revision, under the batch that caused it.
 VERDICT_LOG = log_table(
     "live_certificate_verdicts",
@@ -53,7 +55,7 @@ def stream_certificate_watch(
     verdicts = (
         with_expiry(evidence, keep_days)
         .select(*USER, "event_day", "expiry", "event_timestamp", "event_name", "reason")
-        .dropDuplicates()
+        .transform(_without_copies)
         .groupBy(*USER, F.col("event_day").alias("day"), "expiry")
         .agg(*(FACTS[name]().partial.alias(name) for name in VERDICT_FACTS))
         .where("cert_events > 0")
@@ -66,6 +68,12 @@ def stream_certificate_watch(
     return start(verdicts, store, "live_certificates", publish, every)
 
 
+def _without_copies(events: DataFrame) -> DataFrame:
+    """Each row once. A flood of one forged event is thinned out in many tasks before it meets."""
+    salted = events.withColumn("salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates().drop("salt").dropDuplicates()
+
+
 def current_verdicts(store: Store) -> DataFrame:
     """The latest verdict on each user and day."""
     return latest_entries(store, VERDICT_LOG, *USER, "day")

@@ -68,6 +68,13 @@ def test_a_second_writer_cannot_overwrite_a_commit_it_has_not_seen(spark, store)
     assert Store(spark, store.root).mark("by") == "first"
 
 
+def test_a_stale_view_does_not_take_a_newer_write_for_retired(spark, store, rows):
+    store.commit(COUNTS.overwrite(rows(("a", 1))))
+    stale = Store(spark, store.root)
+    store.commit(COUNTS.overwrite(rows(("a", 2))))
+    assert stale.retired_paths() == store.retired_paths()
+
+
 def test_documents_sort_their_arrays_and_keep_nulls(store, rows):
     section = Section(lambda: rows(("a", 1), ("a", None), ("a", 3), ("no head", 1)), "-n")
     store.commit(
