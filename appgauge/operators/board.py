@@ -7,7 +7,6 @@ so the rankings and running sums here work on few rows however large the event l
 
 from __future__ import annotations
 
-from calendar import monthrange
 from collections.abc import Mapping
 from datetime import date, timedelta
 
@@ -43,10 +42,6 @@ def _roster(apps: DataFrame, *labels: str) -> DataFrame:
     return apps.select("app").union(apps.sparkSession.range(0, 1, numPartitions=1).select(names))
 
 
-def _month_of(day: date) -> DayRange:
-    return DayRange(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))
-
-
 def app_roi(
     revenue: DataFrame,
     allocation: DataFrame,
@@ -124,7 +119,7 @@ def payback_curve(
 def revenue_run_rate(revenue: DataFrame, apps: DataFrame, today: date) -> DataFrame:
     """Recent revenue, and the month projected from its finished days (0 on the first)."""
     yesterday = today - timedelta(1)
-    month = _month_of(today)
+    month = DayRange.month_of(today)
     so_far, finished = DayRange(month.start, today), DayRange(month.start, yesterday)
     rows = also_under(union_all([revenue, _roster(apps, OTHER)]), "app", TOTAL)
     return rows.withColumn("krw", _krw()).groupBy("app").agg(
@@ -164,9 +159,9 @@ def app_month_revenue(
     revenue: DataFrame, apps: DataFrame, today: date, months: int = 6
 ) -> DataFrame:
     """Revenue as a table of apps by the last months (``m_2025_03``), totalled both ways."""
-    shown = [_month_of(today)]
+    shown = [DayRange.month_of(today)]
     while len(shown) < months:
-        shown.insert(0, _month_of(shown[0].start - timedelta(1)))
+        shown.insert(0, DayRange.month_of(shown[0].start - timedelta(1)))
     periods = {f"m_{month.start:%Y_%m}": month for month in shown}
     periods["total_krw"] = DayRange(shown[0].start, today)
     return app_period_matrix(revenue.where(F.col("day") <= today), _krw(), apps, periods)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from appgauge.operators.merges import keep_latest
 from appgauge.operators.registry import OTHER, attribute_by_package, listed_apps
 from appgauge.operators.shaping import union_all
 from appgauge.operators.validation import with_reject_reason
+from appgauge.settings import DayRange, Settings
 from appgauge.sources.schemas import SALES_FIELDS
 
 COPY = ("month", "fetched_at")
 
+_REAL_MONTH = re.compile("[1-9][0-9]{3}(0[1-9]|1[0-2])")
 _SALE = ("day", "package_id", "currency")
 _IS_COUNTED = "sign IS NOT NULL AND reject_reason IS NULL"
 
@@ -164,6 +167,30 @@ class Coverage:
         month = F.replace(F.col(day).cast("string").substr(1, 7), F.lit("-"))
         return self.reaches(day) & month.isin(*self.months)
 
+    def stretches(self) -> list[DayRange]:
+        """The unbroken runs of days that `covers` accepts."""
+        stretches: list[DayRange] = []
+        for name in filter(_REAL_MONTH.fullmatch, self.months):
+            month = DayRange.month_of(date.fromisoformat(f"{name}01"))
+            if self.last_day and month.start <= self.last_day:
+                continues = stretches and (month.start - stretches[-1].end).days == 1
+                start = stretches.pop().start if continues else month.start
+                stretches.append(DayRange(start, min(month.end, self.last_day)))
+        return stretches
+
+
+def unreported_events(events: DataFrame, coverage: Coverage, settings: Settings) -> DataFrame:
+    """The events that can still add to revenue, which is little of a long history.
+
+    The filter is on the raw timestamp, so that Parquet statistics skip the rest. The last two days
+    of a covered stretch stay, as a void just after it can belong to a purchase a day earlier.
+    """
+    time = F.col("event_timestamp")
+    for days in coverage.stretches():
+        covered_from, kept_from = map(settings.midnight, (days.start, days.end - timedelta(1)))
+        events = events.where((time < covered_from) | (time >= kept_from))
+    return events
+
 
 def pending_manual_orders(
     manual: DataFrame, coverage: Coverage, voids: DataFrame, registry: DataFrame, base: str

@@ -114,8 +114,7 @@ class History:
     def voids(self) -> DataFrame:
         return refunds.decode_voids(self.tables["voided_orders"], self.registry, self.settings.zone)
 
-    def purchase_events(self, with_shard_choice: bool = False) -> DataFrame:
-        events = self._shards() if with_shard_choice else self.tables.events(self.settings)
+    def purchase_events(self, events: DataFrame) -> DataFrame:
         return purchases.purchase_events(events, self.registry, self.settings)
 
     def ledger(self, bought: DataFrame | None = None) -> DataFrame:
@@ -129,10 +128,14 @@ class History:
         return ledger.upsert_ledger(ledger.manual_ledger(entries), synced)
 
     def books(self) -> revenue.Books:
-        """All money sources. The events are scanned once for the three that come from them."""
+        """All money sources. Those that come from events share one scan of the unreported days."""
         monthly = shared(self.monthly_sales)
         coverage = once(lambda: sales.Coverage.of(monthly()))
-        bought = shared(lambda: self.purchase_events(with_shard_choice=True))
+
+        @shared
+        def bought() -> DataFrame:
+            events = sales.unreported_events(self._shards(), coverage(), self.settings)
+            return self.purchase_events(events)
 
         def event_revenue() -> DataFrame:
             others = only_apps(bought(), syncing_apps(self.registry, self.settings))

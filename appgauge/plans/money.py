@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ RATE_DAYS = 90
 
 
 def _custom_purchases(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    bought = History(spark, data_dir, settings).purchase_events(with_shard_choice=True)
-    return purchases.custom_purchases(prefer_final(bought))
+    history = History(spark, data_dir, settings)
+    events = prefer_final(history.tables.events(settings))
+    return purchases.custom_purchases(history.purchase_events(events))
 
 
 def custom_purchase_pricing(
@@ -42,7 +45,8 @@ def unpriced_products(spark: SparkSession, data_dir: str, settings: Settings = D
 def refund_matching(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The purchase event behind each voided order, and so its amount."""
     history = History(spark, data_dir, settings)
-    matches = refunds.match_refunds(*materialize_all(spark, history.voids, history.purchase_events))
+    bought = partial(history.purchase_events, history.tables.events(settings))
+    matches = refunds.match_refunds(*materialize_all(spark, history.voids, bought))
     event = ("event_timestamp", "event_day", "is_test", "currency", "amount")
     return matches.select("void_id", "app", "match_kind", *event)
 
@@ -50,9 +54,9 @@ def refund_matching(spark: SparkSession, data_dir: str, settings: Settings = DEM
 def refund_adjustments(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """What to take off event-based revenue for the refunds that no sales report has deducted."""
     history = History(spark, data_dir, settings)
-    coverage, voids, bought = concurrently(
-        spark, history.coverage, shared(history.voids), shared(history.purchase_events)
-    )
+    coverage, voids = concurrently(spark, history.coverage, shared(history.voids))
+    events = sales.unreported_events(history.tables.events(settings), coverage, settings)
+    bought = materialize(history.purchase_events(events))
     settled = refunds.settle_voids(voids, history.tables["manual_orders"], coverage, bought)
     return refunds.refund_adjustments(settled, coverage, history.rates, settings)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+from calendar import monthrange
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime, timedelta, tzinfo
+from datetime import UTC, date, datetime, time, timedelta, tzinfo
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,10 @@ class DayRange:
         """The ``days`` days whose last one is ``end``."""
         return cls(end - timedelta(days - 1), end)
 
+    @classmethod
+    def month_of(cls, day: date) -> DayRange:
+        return cls(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))
+
     @property
     def days(self) -> int:
         return (self.end - self.start).days + 1
@@ -106,7 +112,11 @@ class Settings:
 
     def micros(self, hours_ago: int = 0) -> int:
         """``now``, or an instant some hours before it, in epoch microseconds."""
-        return (self.now - timedelta(hours=hours_ago) - _EPOCH) // timedelta(microseconds=1)
+        return _epoch_micros(self.now) - hours_ago * _MICROS_PER_HOUR
+
+    def midnight(self, day: date) -> int:
+        """The start of a business day, in epoch microseconds."""
+        return _epoch_micros(datetime.combine(day, time(), _time_zone(self.zone)))
 
     def on(self, day: date) -> Settings:
         """The same settings at the same time of day on another date."""
@@ -117,6 +127,10 @@ class Settings:
         return [self.on(day) for day in sorted(earlier) if day < self.today] + [self]
 
 
+def _epoch_micros(moment: datetime) -> int:
+    return (moment - _EPOCH) // timedelta(microseconds=1)
+
+
 def _time_zone(zone: str) -> tzinfo:
     return datetime.strptime(zone, "%z").tzinfo if zone[0] in "+-" else ZoneInfo(zone)
 

@@ -20,6 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # One test loses shuffle outputs far more often than any cluster does.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             # Far from both UTC and the business zone, so that any reliance on it shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -135,6 +135,26 @@ def test_a_void_takes_its_own_order_or_the_nearest_anonymous_event(spark):
     ]
 
 
+def test_covered_stretches_join_months_and_end_with_the_last_order():
+    coverage = sales.Coverage(("", "202412", "202502", "202503", "202504", "202513"), march(9))
+    december = DayRange(date(2024, 12, 1), date(2024, 12, 31))
+    assert coverage.stretches() == [december, DayRange(date(2025, 2, 1), march(9))]
+
+
+def test_a_void_after_the_reports_still_finds_its_reported_purchase(spark, tmp_path):
+    """Missing it would match the stranger's purchase and take that off revenue."""
+    just_after = instant(march(11), hours=-12)
+    own = event("purchase", at=just_after - timedelta(hours=23), won=5, order=order_number(1))
+    folder = write_tables(
+        tmp_path,
+        app_registry=[registered()],
+        store_orders=[sale(MONDAY)],
+        voided_orders=[void(order_number(1), just_after)],
+        app_events=[own, event("purchase", "stranger", just_after, won=7)],
+    )
+    assert money.refund_adjustments(spark, folder).isEmpty()
+
+
 def test_refunds_are_subtracted_from_buyers_only_once(spark, tmp_path):
     lines = [
         sale(MONDAY),
