@@ -68,21 +68,32 @@ def _with_level(events: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def _passing_filters(candidates: DataFrame) -> DataFrame:
-    """The pairs of event and step in which the parameters, as text, satisfy all ``filters``."""
+def _steps_done(events: DataFrame, steps: DataFrame) -> DataFrame:
+    """A row per event and step whose ``filters`` all accept the event's parameters, read as text.
 
-    def accepts(test: Column) -> Column:
-        value = params.as_text(test["param"])
+    A game's steps mostly test one parameter of one event for different values. That first
+    parameter is read once per event, in generated code. Only steps with further filters take the
+    event's parameters on to a lambda, which Spark interprets row by row.
+    """
+
+    def accepts(test: Column, value: Column) -> Column:
         return test.isNull() | holds(F.array_contains(test["accept"], value))
 
-    # Spark interprets lambdas row by row. So the first filter, usually the only one, is tested in
-    # generated code, and only steps with more take their parameters on to the lambda.
+    first = F.get("filters", 0)
+    by_parameter = steps.groupBy("app", "event_name", first["param"].alias("param")).agg(
+        F.collect_list(F.struct("step_no", "filters")).alias("steps")
+    )
+    text = F.when(F.col("param").isNotNull(), params.as_text(F.col("param")))
     has_more = F.array_size("filters") > 1
     undecided = {name: F.when(has_more, F.col(name)) for name in ("filters", "event_params")}
+    passes_all = F.forall("filters", lambda test: accepts(test, params.as_text(test["param"])))
     return (
-        candidates.where(accepts(F.get("filters", 0)))
+        join_event_specs(events, by_parameter)
+        .select(*USER, "steps", "event_params", computed_once(text=text))
+        .select(*USER, "text", "event_params", F.inline("steps"))
+        .where(accepts(first, F.col("text")))
         .select(*USER, "step_no", computed_once(**undecided))
-        .where(F.col("filters").isNull() | F.forall("filters", accepts))
+        .where(F.col("filters").isNull() | passes_all)
     )
 
 
@@ -92,7 +103,7 @@ def declared_funnel(events: DataFrame, registry: DataFrame, max_drop: float = 0.
     base_step = F.lit(_BASE_STEP).alias("step_no")
     specs = union_all([steps, _watched_events(registry).select("*", base_step)])
     counts = (
-        _passing_filters(join_event_specs(with_user(events), specs))
+        _steps_done(with_user(events), specs)
         .groupBy("app", "step_no")
         .agg(F.count_distinct("user_pseudo_id").alias("users"))
     )
