@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.execution import materialize
+from appgauge.jobs.per_app import app_names, of_apps, run_for_apps
 from appgauge.jobs.sales import stored_coverage
 from appgauge.operators import refunds
 from appgauge.operators.purchases import purchase_events
+from appgauge.operators.registry import listed_apps
 from appgauge.operators.sales import Coverage
 from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table, by_month
@@ -34,13 +38,14 @@ def sync_refunds(
     """Add the voids not stored yet, and try again to price recent ones; return the added voids.
 
     A void that was priced, typed in by hand or covered by a report is never looked at again.
+    The voids of an app whose events cannot be read are left for a later run.
     ``coverage`` is that of the sales reports in the store, unless given.
     """
     coverage = coverage or stored_coverage(store)
     run = store.mark(_RUN, 0) + 1
-    stored = store.read(REFUNDS)
+    registry, stored = tables["app_registry"], store.read(REFUNDS)
     added = (
-        refunds.decode_voids(tables["voided_orders"], tables["app_registry"], settings.zone)
+        refunds.decode_voids(tables["voided_orders"], registry, settings.zone)
         .join(stored, "void_id", "anti")
         .withColumn("added_in_run", F.lit(run))
     )
@@ -48,9 +53,13 @@ def sync_refunds(
     retried = stored.where((F.col("status") == "unpriced") & is_recent).select(*added.columns)
     pending = materialize(added.unionByName(retried))
 
-    events = refunds.events_near(tables.events(settings), pending, coverage)
-    purchases = materialize(purchase_events(events, tables["app_registry"], settings))
-    settled = refunds.settle_voids(pending, tables["manual_orders"], coverage, purchases)
-    others = store.read(REFUNDS, store.touched(REFUNDS, pending)).join(pending, "void_id", "anti")
-    store.commit(REFUNDS.replace(others.unionByName(settled)), marks={_RUN: run})
+    def settle(apps: Sequence[str]) -> None:
+        voids = of_apps(pending, apps)
+        events = refunds.events_near(of_apps(tables.events(settings), apps), voids, coverage)
+        purchases = materialize(purchase_events(events, registry, settings))
+        settled = refunds.settle_voids(voids, tables["manual_orders"], coverage, purchases)
+        others = store.read(REFUNDS, store.touched(REFUNDS, voids)).join(voids, "void_id", "anti")
+        store.commit(REFUNDS.replace(others.unionByName(settled)), marks={_RUN: run})
+
+    run_for_apps(store, "refunds", app_names(listed_apps(registry)), settle)
     return refunds.refund_records(store.read(REFUNDS).where(F.col("added_in_run") == run))

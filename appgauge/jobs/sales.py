@@ -38,6 +38,7 @@ def load_sales_reports(store: Store, tables: Tables, settings: Settings) -> list
         )
     )
     fetched = F.unix_micros("fetched_at")
+    # One row per downloaded file.
     downloads = lines.groupBy("month", fetched).agg(fingerprint(F.col("hash"))).collect()
 
     held = store.mark(_COPIES, {})

@@ -44,6 +44,7 @@ def snapshot_users(store: Store, tables: Tables, settings: Settings) -> Snapshot
     profiles = user_profiles(users, settings.zone)
     published = by_tag(profiles)
     day = F.col("joined_day").cast("string")
+    # One fingerprint per join day.
     current = dict(published.groupBy(day).agg(fingerprint(row_hash(*published.columns))).collect())
     if not current:
         log.warning("No users found; the snapshots are left as they are")

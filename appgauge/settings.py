@@ -49,7 +49,8 @@ class Settings:
         now: The instant the run reports on; it must carry a time zone.
         primary_app: The app whose purchases are kept in the hand-editable ledger.
         zone: The business time zone, as an offset (``+09:00``) or an IANA name.
-        base_currency: The currency that revenue is reported in.
+        base_currency: The currency of the ``_krw`` columns. Marketing cost arrives in won, so the
+            reports that set it against revenue only make sense with the default.
         home_country: The country whose buyers pay list prices in won.
         store_fee: The store's cut of a pre-tax price.
         test_models: Device models of the studio's own phones; their purchases are not revenue.

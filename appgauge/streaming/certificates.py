@@ -46,7 +46,7 @@ def stream_certificate_watch(
     every: str | None = None,
     keep_days: int | None = None,
 ) -> StreamingQuery:
-    """Judge each user and business day with a certificate block, revising on later evidence.
+    """Keep a verdict per blocked user and business day, and revise it on later evidence.
 
     An event that comes in both an intraday and a final shard counts once.
     """

@@ -312,6 +312,22 @@ def test_voids_accumulate_and_only_recent_unpriced_ones_are_retried(spark, store
     ]
 
 
+def test_a_broken_export_holds_back_only_its_own_voids(spark, store, tmp_path):
+    apps = ("broken", "good")
+    rows = {
+        "app_events": [paid(march(1), app) for app in apps],
+        "app_registry": [registered(app) for app in apps],
+        "voided_orders": [
+            void(app, instant(march(1)), package_id=f"example.{app}") for app in apps
+        ],
+    }
+    folder = write_tables_by_app(tmp_path / "tables", **rows)
+    break_export(folder, "broken")
+    assert values(refunds.sync_refunds(store, Tables(spark, folder), DEMO), "app") == ["good"]
+    later = refunds.sync_refunds(store, tables(spark, **rows), DEMO)
+    assert values(later, "app", "status") == [("broken", "priced")]
+
+
 def test_feedback_is_counted_once_across_a_stop_and_a_rerun(spark, store):
     docs = [
         feedback_doc(f"d{n}", instant(march(1), hours=hour)) for n, hour in enumerate((0, 0, 1))
