@@ -15,7 +15,15 @@ from appgauge.sources import schemas
 from appgauge.sources.events import flatten_events, with_parameters
 from appgauge.sources.shard_folders import read_shard_folders
 
-EVENTS = Table("events", schemas.FLAT_EVENTS, "table_date", prunable=True, clustered=True)
+# Purchases and forgeries are rare. Sorting by name lets their jobs skip the other events' pages.
+EVENTS = Table(
+    "events",
+    schemas.FLAT_EVENTS,
+    partition="table_date",
+    prunable=True,
+    clustered=True,
+    sorted_by=("event_name", "app"),
+)
 SHARDS = Table(
     "event_shards", "app string, table_date date, is_intraday boolean, events bigint, robots bigint"
 )

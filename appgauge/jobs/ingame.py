@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from appgauge.execution import materialize, shared
 from appgauge.jobs.per_app import app_names, of_apps
 from appgauge.operators import activity, ads, funnels, progression, retention
+from appgauge.operators.retention import INSTALL_FACTS
 from appgauge.operators.shards import final_shards, settled
-from appgauge.operators.user_facts import USER, is_event, is_late_game, user_facts
+from appgauge.operators.user_facts import USER, Digest, is_event, is_late_game
 from appgauge.settings import DayRange, Settings
 from appgauge.sinks.reports import Report, Section, intact_documents, report_table
 from appgauge.sinks.store import Store
@@ -23,6 +24,7 @@ _HEADLINE = """
     app string, last_day date, dau bigint, wau bigint, new_7d bigint, total_users bigint,
     d1_base bigint, d1_pct double, d7_base bigint, d7_pct double, d30_base bigint, d30_pct double"""
 _PROGRESS_FIELDS = ("step", "pct", "deci", "secs_since_install", "days_since_enter")
+_USER_FACTS = (*funnels.VERSION_FUNNEL_FACTS, *progression.REACH_FACTS, *progression.GATE_FACTS)
 
 
 def recent_dates(settings: Settings) -> DayRange:
@@ -46,12 +48,13 @@ def build_ingame_reports(
     due = app_names(finals if force else finals.join(current, ["app", "last_final"], "anti"))
     if due:
         rows = settled(of_apps(events, due))
-        matrix = shared(lambda: retention.install_matrix(rows))
+        digest = Digest(rows, *_USER_FACTS, *INSTALL_FACTS, *ads.DAILY_FACTS)
+        matrix = shared(lambda: retention.install_matrix(digest.user_days(*INSTALL_FACTS)))
         report = Report(
             store,
             DOCUMENTS,
             lambda: retention.headline(matrix()).join(finals, "app"),
-            _sections(rows, matrix, settings),
+            _sections(rows, digest, matrix, settings),
         )
         store.commit(*report.writes(due))
     return due
@@ -63,13 +66,11 @@ def headlines(store: Store) -> DataFrame:
 
 
 def _sections(
-    events: DataFrame, matrix: Callable[[], DataFrame], settings: Settings
+    events: DataFrame, digest: Digest, matrix: Callable[[], DataFrame], settings: Settings
 ) -> dict[str, Section]:
-    """The sections. Those over all of history share three reductions of the events."""
+    """The sections. They share two scans: the ``digest``, and the rows that report progress."""
     dates = recent_dates(settings)
-    recent = events.where(dates.holds("table_date"))
-    facts = (*funnels.VERSION_FUNNEL_FACTS, *progression.REACH_FACTS, *progression.GATE_FACTS)
-    users = shared(lambda: user_facts(events, *facts))
+    users = shared(lambda: digest.users(*_USER_FACTS))
     steps = shared(
         lambda: events.where(
             is_event("onb_step")
@@ -82,7 +83,14 @@ def _sections(
         return retention.cohort_triangle(matrix())
 
     def version_funnel() -> DataFrame:
-        return funnels.version_funnel(user_facts(recent, *funnels.VERSION_FUNNEL_FACTS), settings)
+        recent = digest.users(*funnels.VERSION_FUNNEL_FACTS, dates=dates)
+        return funnels.version_funnel(recent, settings)
+
+    def ads_daily() -> DataFrame:
+        return ads.ads_daily(digest.user_days(*ads.DAILY_FACTS, dates=dates))
+
+    def dau_series() -> DataFrame:
+        return activity.final_dau_series(digest.user_days(*INSTALL_FACTS, dates=dates))
 
     return {
         "retention_curve": Section(lambda: retention.retention_curve(triangle()), "day_n"),
@@ -99,8 +107,8 @@ def _sections(
         "progress_heatmap": Section(
             lambda: progression.progress_heatmap(steps(), dates), "day, bucket"
         ),
-        "ads_daily": Section(lambda: ads.ads_daily(recent), "table_date"),
-        "dau_series": Section(lambda: activity.dau_series(recent), "table_date"),
+        "ads_daily": Section(ads_daily, "table_date"),
+        "dau_series": Section(dau_series, "table_date"),
         "late_game_funnel": Section(lambda: funnels.late_game_funnel(steps()), "step_no"),
         "gate_eligibility": Section(
             lambda: progression.gate_eligibility(users(), settings), "all_users"

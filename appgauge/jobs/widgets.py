@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from appgauge.execution import shared
 from appgauge.functions.columns import named
 from appgauge.jobs.per_app import Failures, app_names, of_apps, run_for_apps
 from appgauge.operators import widgets
@@ -28,11 +29,6 @@ FUNNELS = Table(
 DOCUMENTS = report_table("widget_report")
 
 
-def new_users_events(events: DataFrame, window: DayRange) -> DataFrame:
-    """The events of users who arrived within the window; older users' first steps lie before it."""
-    return events.where(F.col("first_touch_day") >= window.start)
-
-
 def publish_widgets(
     store: Store,
     tables: Tables,
@@ -56,12 +52,16 @@ def _publish(
     registry = of_apps(tables["app_registry"], games)
     shards = prefer_final(of_apps(tables.events(settings), games), window)
     everyone = without_robots(shards)
-    newcomers = new_users_events(everyone, window)
+    newcomers = everyone.where(widgets.is_newcomer(window.start))
+    plays = shared(lambda: widgets.level_plays(everyone, registry, window.start))
+    values = shared(lambda: widgets.widget_values(everyone, registry))
 
     def head() -> DataFrame:
         with_data = shards.select("app", F.lit("ok").alias("status")).distinct()
-        return registry.join(with_data, "app", "left").select(
+        retries = widgets.retry_logging(widgets.level_stats(plays()))
+        return registry.join(with_data.join(retries, "app", "left"), "app", "left").select(
             "app",
+            "logs_retries",
             *named(
                 status=F.coalesce("status", F.lit("no_data")),
                 window_start=F.lit(window.start),
@@ -72,21 +72,18 @@ def _publish(
 
     def parameter_widgets() -> DataFrame:
         kinds = {
-            "breakdown": widgets.param_breakdown,
-            "maxval": widgets.max_value_distribution,
-            "crosstab": widgets.param_crosstab,
+            widgets.BREAKDOWN: widgets.param_breakdown,
+            widgets.MAXVAL: widgets.max_value_distribution,
+            widgets.CROSSTAB: widgets.param_crosstab,
         }
         return union_all(
-            evaluate(everyone, registry).withColumn("kind", F.lit(kind))
-            for kind, evaluate in kinds.items()
+            evaluate(values()).withColumn("kind", F.lit(kind)) for kind, evaluate in kinds.items()
         )
 
     sections = {
         "funnel": Section(lambda: widgets.declared_funnel(newcomers, registry), "step_no"),
-        "level_stats": Section(
-            lambda: widgets.with_walls(widgets.level_stats(everyone, registry)), "level"
-        ),
-        "level_reach": Section(lambda: widgets.level_reach(newcomers, registry), "level"),
+        "level_stats": Section(lambda: widgets.with_walls(widgets.level_stats(plays())), "level"),
+        "level_reach": Section(lambda: widgets.level_reach(plays()), "level"),
         "widgets": Section(parameter_widgets, "widget_no, -events, max_value"),
     }
     report = Report(store, DOCUMENTS, head, sections)

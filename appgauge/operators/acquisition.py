@@ -18,6 +18,9 @@ from appgauge.settings import Settings
 
 COUNTRY_FACTS = ("first_country", "first_event_date", "purchases")
 
+# Countries in which no ads can be bought, so that they rightly have no geo id.
+NO_AD_COUNTRIES = ("Iran", "Cuba", "North Korea", "Syria", "Sudan")
+
 
 def market_costs(spend: DataFrame) -> DataFrame:
     """Each country's cost, conversions and clicks, and the first and last day it had any."""
@@ -73,9 +76,10 @@ def country_roi(users: DataFrame, costs: DataFrame, countries: DataFrame) -> Dat
     )
 
 
-def uncoded_countries(roi: DataFrame) -> DataFrame:
-    """The country names in `country_roi` that the country list lacks; no cost can reach them."""
-    return roi.where("iso_code IS NULL").select("country", "users", "payers")
+def uncoded_countries(roi: DataFrame, expected: Sequence[str] = NO_AD_COUNTRIES) -> DataFrame:
+    """The names in `country_roi` that the country list should have; no cost can reach them."""
+    is_missing = F.col("iso_code").isNull() & ~F.col("country").isin(*expected)
+    return roi.where(is_missing).select("country", "users", "payers")
 
 
 def cohort_purchase_value(

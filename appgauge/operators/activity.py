@@ -32,6 +32,30 @@ HEALTH_EVENTS = {
     "uninstalls": "app_remove",
 }
 
+# The events that the analytics SDK logs by itself in every app.
+AUTOMATIC_EVENTS = (
+    "screen_view",
+    "user_engagement",
+    "session_start",
+    "first_open",
+    "app_remove",
+    "firebase_campaign",
+    "os_update",
+    "app_update",
+    "app_clear_data",
+    "ad_impression",
+    "in_app_purchase",
+    "notification_receive",
+    "notification_open",
+    "notification_dismiss",
+    "notification_foreground",
+    "first_visit",
+    "page_view",
+    "dynamic_link_first_open",
+    "dynamic_link_app_open",
+    "app_exception",
+)
+
 # 2^16 registers give a standard error of 0.4% in 32 KiB per app and day.
 _SKETCH_BITS = 16
 
@@ -75,6 +99,10 @@ def daily_health(daily: DataFrame, last_days: int = 14) -> DataFrame:
     )
 
 
+def _audience() -> list[Column]:
+    return named(dau=F.count("user_pseudo_id"), new_users=users_where("installed"))
+
+
 def dau_series(events: DataFrame) -> DataFrame:
     """People and installs per shard; ``rising`` marks the shard that is still filling.
 
@@ -83,14 +111,18 @@ def dau_series(events: DataFrame) -> DataFrame:
     users = events.groupBy(*SHARD, "user_pseudo_id", holds(is_human()).alias("human")).agg(
         F.max(is_event("first_open")).alias("installed")
     )
-    shards = users.groupBy(*SHARD, "human").agg(
-        *named(dau=F.count("user_pseudo_id"), new_users=users_where("installed"))
-    )
+    shards = users.groupBy(*SHARD, "human").agg(*_audience())
     intraday_date = F.when(F.col("is_intraday"), F.col("table_date"))
     rising = holds(intraday_date == F.max(intraday_date).over(Window.partitionBy("app")))
     return shards.withColumn("rising", rising).where("human").drop("human")
 
 
+def final_dau_series(user_days: DataFrame) -> DataFrame:
+    """The final shards' rows of `dau_series`, from their `user_day_facts` with ``installed``."""
+    shards = user_days.withColumn("is_intraday", F.lit(False)).groupBy(*SHARD)
+    return shards.agg(*_audience(), F.lit(False).alias("rising"))
+
+
 def rolling_active_users(events: DataFrame, days: int = 7) -> DataFrame:
     """For every date of an app's history: exact users, and estimated weekly and all-time users.
 

@@ -11,7 +11,7 @@ from appgauge.functions.text import ALL, non_empty, or_label
 from appgauge.operators.funnels import SHOP_PLACEMENT
 from appgauge.operators.shaping import share_of
 from appgauge.operators.shards import named_events, with_user
-from appgauge.operators.user_facts import USER, is_event, on_event, users_where
+from appgauge.operators.user_facts import USER, users_where
 
 # The results an ad request reports: watched, quit, and the two ways of not being served.
 RESULTS = ("earned", "dismissed", "no_ad", "failed")
@@ -20,12 +20,9 @@ OTHER_COUNTRIES = "(other)"
 _COUNTS = ("requests", *RESULTS)
 
 
-def _per_user(events: DataFrame, *keys: Column | str) -> DataFrame:
-    result = on_event("ad_impression", "result")
-    return events.groupBy(*USER, *keys).agg(
-        F.count_if(is_event("ad_impression")).alias("requests"),
-        *(F.count_if(result == name).alias(name) for name in RESULTS),
-    )
+def _request_counts() -> list[Column]:
+    by_result = {name: F.count_if(F.col("result") == name) for name in RESULTS}
+    return named(requests=F.count("*"), **by_result)
 
 
 def _summed_counts() -> list[Column]:
@@ -43,19 +40,23 @@ def _with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def ads_daily(events: DataFrame) -> DataFrame:
-    """Ad requests and outcomes per shard date with any, beside viewers and all active users."""
+DAILY_FACTS = ("ads", "ads_earned", "ads_dismissed", "ads_unserved")
+
+
+def ads_daily(user_days: DataFrame) -> DataFrame:
+    """Ad requests and outcomes per shard date with any, beside viewers and all active users.
+
+    ``user_days`` are `user_day_facts` with the `DAILY_FACTS`.
+    """
     return (
-        _per_user(events, "table_date")
-        .withColumn("viewed", F.col("requests") > 0)
-        .groupBy("app", "table_date")
+        user_days.groupBy("app", "table_date")
         .agg(
             *named(
-                requests=F.sum("requests"),
-                earned=F.sum("earned"),
-                dismissed=F.sum("dismissed"),
-                supply_failures=F.sum("no_ad") + F.sum("failed"),
-                viewers=users_where("viewed"),
+                requests=F.sum("ads"),
+                earned=F.sum("ads_earned"),
+                dismissed=F.sum("ads_dismissed"),
+                supply_failures=F.sum("ads_unserved"),
+                viewers=users_where(F.col("ads") > 0),
                 dau=F.count("user_pseudo_id"),
             )
         )
@@ -69,8 +70,8 @@ def outcomes_by_placement(events: DataFrame) -> DataFrame:
         *USER, "result", or_label(non_empty("placement")).alias("placement")
     )
     counts = requests.groupingSets([["app", "placement"], ["app"]], "app", "placement").agg(
-        *named(is_total=F.grouping("placement") == 1, requests=F.count("*")),
-        *(F.count_if(F.col("result") == name).alias(name) for name in RESULTS),
+        (F.grouping("placement") == 1).alias("is_total"),
+        *_request_counts(),
         F.count_distinct("user_pseudo_id").alias("viewers"),
     )
     return _with_rates(counts.withColumn("placement", or_label("placement", ALL)))
@@ -79,7 +80,9 @@ def outcomes_by_placement(events: DataFrame) -> DataFrame:
 def outcomes_by_country(events: DataFrame, min_requests: int = 10) -> DataFrame:
     """Ad outcomes per country. Countries with too few requests for a rate are ``lumped`` in one."""
     countries = (
-        _per_user(named_events(events, "ad_impression"), "country")
+        named_events(events, "ad_impression")
+        .groupBy(*USER, "country")
+        .agg(*_request_counts())
         .groupBy("app", "country")
         .agg(*_summed_counts(), F.count("user_pseudo_id").alias("users"))
     )

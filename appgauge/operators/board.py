@@ -17,6 +17,7 @@ from appgauge.functions.columns import ColumnOrName, column, holds, named
 from appgauge.functions.numbers import or_zero, ratio
 from appgauge.functions.text import or_label
 from appgauge.operators.registry import OTHER, TOTAL, UNASSIGNED, only_apps
+from appgauge.operators.sales import Coverage
 from appgauge.operators.shaping import also_under, calendar, fill_gaps, group_sum, union_all
 from appgauge.settings import DayRange, Settings
 
@@ -136,6 +137,47 @@ def revenue_run_rate(revenue: DataFrame, apps: DataFrame, today: date) -> DataFr
     )
 
 
+def latest_revenue(revenue: DataFrame, apps: DataFrame, today: date, days: int = 2) -> DataFrame:
+    """Ad and purchase revenue of today and yesterday, per app and in total.
+
+    The two sides arrive at different times, so a drop in the total alone would mislead.
+    """
+    shown = DayRange.ending(today, days)
+    every_day = F.explode(F.sequence(F.lit(shown.start), F.lit(shown.end)))
+    roster = _roster(apps, OTHER).withColumn("day", every_day)
+    rows = also_under(union_all([revenue.where(shown.holds("day")), roster]), "app", TOTAL)
+    return rows.groupBy("app", "day").agg(
+        *named(
+            ad_krw=or_zero(F.sum("ad_krw")),
+            purchase_krw=or_zero(F.sum("purchase_krw")),
+            revenue_krw=or_zero(F.sum(_krw())),
+            provisional=holds(F.max("provisional")),
+        )
+    )
+
+
+def monthly_purchase_basis(revenue: DataFrame, coverage: Coverage, today: date) -> DataFrame:
+    """Each earning month's purchase revenue, and the ``basis`` that tells how far to trust it.
+
+    Sales reports cover a ``reported`` month to its end and a ``partial`` one up to some day. Later
+    months rest on ``events``. An earlier month without a report is ``unknown``: only the primary
+    app's purchases count there, so the other apps' zeros are gaps, not facts.
+    """
+    month = F.trunc("day", "month")
+    basis = (
+        F.when(coverage.covers("month_end"), "reported")
+        .when(coverage.covers("month"), "partial")
+        .when(coverage.reaches("month"), "unknown")
+        .otherwise("events")
+    )
+    return (
+        revenue.where(F.col("day") <= today)
+        .groupBy(*named(month=month, month_end=F.last_day("day")))
+        .agg(F.sum("purchase_krw").alias("purchase_krw"))
+        .select("month", "purchase_krw", basis.alias("basis"))
+    )
+
+
 def app_period_matrix(
     facts: DataFrame, value: ColumnOrName, apps: DataFrame, periods: Mapping[str, DayRange]
 ) -> DataFrame:

@@ -93,19 +93,20 @@ def weighted_retention(cells: DataFrame, today: date, cohort_days: int = 29) ->
     )
 
 
-def install_matrix(events: DataFrame) -> DataFrame:
+INSTALL_FACTS = ("installed",)
+
+
+def install_matrix(user_days: DataFrame) -> DataFrame:
     """Users per app, install date (``cohort_day``, null if never logged) and active ``table_date``.
 
     The calendar bounds this table, and the triangle, the curve and the headline all follow from
     it. Beside ``users`` it counts those for whom the date is their last active one, or their last
     with a ``first_open``; summed over the latest dates, these are distinct users.
+    ``user_days`` are `user_day_facts` with the `INSTALL_FACTS`.
     """
-    user_days = events.groupBy(*USER, "table_date").agg(
-        F.max(is_event("first_open")).alias("opened")
-    )
     user = Window.partitionBy(*USER)
     day = F.col("table_date")
-    open_day = F.when(F.col("opened"), day)
+    open_day = F.when(F.col("installed"), day)
     return (
         user_days.select(
             "*",

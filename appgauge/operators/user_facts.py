@@ -10,15 +10,17 @@ a handful of rows per user for a second, cheap aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appgauge.execution import shared
 from appgauge.functions.columns import ColumnOrName, column, holds
 from appgauge.functions.ladder import LADDER
 from appgauge.operators.shards import with_user
+from appgauge.settings import DayRange
 
 # The id comes first because Spark sorts by a prefix of the first key, and most rows share an app.
 USER = ("user_pseudo_id", "app")
@@ -139,6 +141,9 @@ FACTS: dict[str, Callable[[], Fact]] = {
     "in_late_game": lambda: ever(is_late_game()),
     # Ads and purchases
     "ads": lambda: count(is_event("ad_impression")),
+    "ads_earned": lambda: count(on_event("ad_impression", "result") == "earned"),
+    "ads_dismissed": lambda: count(on_event("ad_impression", "result") == "dismissed"),
+    "ads_unserved": lambda: count(on_event("ad_impression", "result").isin("no_ad", "failed")),
     "claims": lambda: count(is_event("mon_offline_claim")),
     "boosted": lambda: count(on_event("mon_offline_claim", "method").isin("ad", "gem")),
     "purchases": lambda: count(is_event("purchase")),
@@ -164,13 +169,50 @@ def user_facts(events: DataFrame, *names: str, **own: Fact) -> DataFrame:
     A fact of one's own replaces the standard one of the same name, for instance to compute
     ``stage_mask`` for another ladder. Events without a user are ignored.
     """
-    facts = {name: FACTS[name]() for name in dict.fromkeys(names)} | own
+    return _aggregate(with_user(events), _standard(names) | own, *USER)
+
+
+def user_day_facts(events: DataFrame, *names: str) -> DataFrame:
+    """As `user_facts`, per shard date too. A date's events without a user make one more row."""
+    return _aggregate(events, _standard(names), *USER, "table_date")
+
+
+class Digest:
+    """Events folded once per user and shard date, for a job whose reports span different dates.
+
+    It gives `user_facts` and `user_day_facts` for any of the facts in ``names`` and any dates
+    without scanning the events again. The scan runs when the first of them is asked for.
+    """
+
+    def __init__(self, events: DataFrame, *names: str):
+        self._facts = _standard(names)
+        self._folded = shared(lambda: _fold(events, self._facts, *USER, "table_date"))
+
+    def users(self, *names: str, dates: DayRange | None = None) -> DataFrame:
+        return with_user(self._merged(names, dates, *USER))
+
+    def user_days(self, *names: str, dates: DayRange | None = None) -> DataFrame:
+        return self._merged(names, dates, *USER, "table_date")
+
+    def _merged(self, names: Iterable[str], dates: DayRange | None, *keys: str) -> DataFrame:
+        rows = self._folded().where(dates.holds("table_date")) if dates else self._folded()
+        return _merge(rows, {name: self._facts[name] for name in names}, *keys)
+
+
+def _standard(names: Iterable[str]) -> dict[str, Fact]:
+    return {name: FACTS[name]() for name in dict.fromkeys(names)}
+
+
+def _aggregate(events: DataFrame, facts: dict[str, Fact], *keys: str) -> DataFrame:
+    folded = _fold(events, facts, *keys)
+    return _merge(folded, facts, *keys) if any(fact.grain for fact in facts.values()) else folded
+
+
+def _fold(events: DataFrame, facts: dict[str, Fact], *keys: str) -> DataFrame:
     grains = dict.fromkeys(fact.grain for fact in facts.values() if fact.grain)
-    partial = (
-        with_user(events)
-        .groupBy(*USER, *grains)
-        .agg(*(fact.partial.alias(name) for name, fact in facts.items()))
-    )
-    if not grains:
-        return partial
-    return partial.groupBy(*USER).agg(*(f.merge(name).alias(name) for name, f in facts.items()))
+    partials = (fact.partial.alias(name) for name, fact in facts.items())
+    return events.groupBy(*keys, *grains).agg(*partials)
+
+
+def _merge(folded: DataFrame, facts: dict[str, Fact], *keys: str) -> DataFrame:
+    return folded.groupBy(*keys).agg(*(f.merge(name).alias(name) for name, f in facts.items()))

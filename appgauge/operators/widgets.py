@@ -6,19 +6,23 @@ events, so one scan serves every game and a new widget needs no code.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.functions import params
 from appgauge.functions.columns import computed_once, holds, named
 from appgauge.functions.numbers import or_zero, ratio
-from appgauge.functions.text import or_label
+from appgauge.functions.text import NONE, or_label
 from appgauge.operators.registry import join_event_specs
 from appgauge.operators.shaping import fill_gaps, share_of, top_k, union_all
 from appgauge.operators.shards import with_user
 from appgauge.operators.user_facts import USER, users_where
 
 DEFAULT_MAX_LEVEL = 100
+BREAKDOWN, MAXVAL, CROSSTAB = KINDS = ("breakdown", "maxval", "crosstab")
 
 # What a crosstab can name as its dimension, and the event column behind it.
 DIMENSIONS = {
@@ -32,6 +36,11 @@ _WIDGET = ("app", "widget_no")
 _BASE_STEP = 0
 
 
+def is_newcomer(since: date) -> Column:
+    """Whether a row's user arrived on or after a day; older users' first steps lie before it."""
+    return F.col("first_touch_day") >= since
+
+
 def _numbered(registry: DataFrame, specs: str, number: str) -> DataFrame:
     """One row per entry of a list of specs, numbered from 1. A null entry keeps its number free."""
     return (
@@ -57,17 +66,6 @@ def _watched_events(registry: DataFrame, *more: str) -> DataFrame:
     return registry.select("app", *more, F.explode(names).alias("event_name"))
 
 
-def _with_level(events: DataFrame, specs: DataFrame) -> DataFrame:
-    """The events that ``specs`` name, with the ``level`` each reports if it is within range."""
-    reported = computed_once(level=params.as_integer(F.col("level_spec.param")))
-    highest = F.coalesce("level_spec.max_level", F.lit(DEFAULT_MAX_LEVEL))
-    return (
-        join_event_specs(events, specs)
-        .select(*USER, "event_name", "level_spec", reported)
-        .withColumn("level", F.when(F.col("level").between(1, highest), F.col("level")))
-    )
-
-
 def _steps_done(events: DataFrame, steps: DataFrame) -> DataFrame:
     """A row per event and step whose ``filters`` all accept the event's parameters, read as text.
 
@@ -162,31 +160,42 @@ def funnel_health(
     )
 
 
-def level_stats(events: DataFrame, registry: DataFrame) -> DataFrame:
-    """Starters, clearers, attempts and failures per level of each game with a level spec."""
-    specs = registry.select(
-        "app", "level_spec", F.explode(F.array_distinct(_level_events())).alias("event_name")
-    )
+def level_plays(events: DataFrame, registry: DataFrame, since: date) -> DataFrame:
+    """What each user did on each ``level`` of the games with a level spec.
+
+    A user's other watched events fold into a row without a level, which puts them in the base of
+    `level_reach`. That counts only the rows of newcomers ``since`` a day.
+    """
+    specs = _watched_events(registry.where("level_spec IS NOT NULL"), "level_spec")
     starts, clears, fails = (
         F.col("event_name") == F.col(f"level_spec.{role}_event")
         for role in ("start", "clear", "fail")
     )
-    players = (
-        _with_level(events, specs)
-        .where("level IS NOT NULL")
-        .groupBy(*USER, "level")
+    reported = F.when(starts | clears | fails, params.as_integer(F.col("level_spec.param")))
+    highest = F.coalesce("level_spec.max_level", F.lit(DEFAULT_MAX_LEVEL))
+    level = F.when(F.col("reported").between(1, highest), F.col("reported"))
+    return (
+        join_event_specs(events, specs)
+        .select("*", computed_once(reported=reported))
+        .groupBy(*USER, level.alias("level"))
         .agg(
             *named(
-                started=F.max(starts),
-                cleared=F.max(clears),
                 attempts=F.count_if(starts),
                 fails=F.count_if(fails),
+                cleared=F.max(clears),
+                is_newcomer=F.max(is_newcomer(since)),
+                started_as_newcomer=F.max(starts & is_newcomer(since)),
             )
         )
     )
+
+
+def level_stats(plays: DataFrame) -> DataFrame:
+    """Starters, clearers, attempts and failures per level, from `level_plays`."""
+    players = plays.where("level IS NOT NULL")
     levels = players.groupBy("app", "level").agg(
         *named(
-            starters=users_where("started"),
+            starters=users_where(F.col("attempts") > 0),
             clearers=users_where("cleared"),
             attempts=F.sum("attempts"),
             fails=F.sum("fails"),
@@ -202,6 +211,16 @@ def level_stats(events: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def retry_logging(stats: DataFrame, min_retry_percent: int = 5) -> DataFrame:
+    """Per game of `level_stats`, whether it ``logs_retries``.
+
+    Some games send a level's start event only the first time. Their attempts per starter are always
+    about 1 and say nothing about a level's difficulty.
+    """
+    retried = F.sum("attempts") * 100 > F.sum("starters") * (100 + min_retry_percent)
+    return stats.groupBy("app").agg(retried.alias("logs_retries"))
+
+
 def with_walls(
     stats: DataFrame,
     walls: int = 3,
@@ -224,14 +243,14 @@ def with_walls(
     )
 
 
-def level_reach(events: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per level, the users who ``stopped`` there and those who ``reached`` it or a later one."""
-    started = F.when(F.col("event_name") == F.col("level_spec.start_event"), F.col("level"))
+def level_reach(plays: DataFrame) -> DataFrame:
+    """Per level, the newcomers who ``stopped`` there and those who ``reached`` it or went on."""
     app = Window.partitionBy("app")
     stops = (
-        _with_level(with_user(events), _watched_events(registry, "level_spec"))
+        with_user(plays)
+        .where("is_newcomer")
         .groupBy(*USER)
-        .agg(F.max(started).alias("level"))
+        .agg(F.max(F.when(F.col("started_as_newcomer"), F.col("level"))).alias("level"))
         .groupBy("app", "level")
         .agg(F.count("*").alias("stopped"))
         .withColumn("base", F.sum("stopped").over(app))
@@ -243,49 +262,63 @@ def level_reach(events: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _widget_events(events: DataFrame, registry: DataFrame, kind: str) -> DataFrame:
-    return join_event_specs(events, widget_specs(registry).where(F.col("kind") == kind))
+def widget_values(
+    events: DataFrame, registry: DataFrame, kinds: Collection[str] = KINDS
+) -> DataFrame:
+    """What each user contributes to each widget of some ``kinds``, all from one scan.
 
+    For a breakdown or a crosstab, these are their ``events`` per ``param_value`` and ``dim_value``.
+    With a crosstab's ``split``, only the parameter's text before that separator counts. For a
+    maxval it is their ``max_value``.
+    """
+    key, kind = F.col("param"), F.col("kind")
+    is_numeric = (kind == MAXVAL) | ((kind == BREAKDOWN) & holds(F.col("as_number")))
+    read = computed_once(
+        number=F.when(is_numeric, params.as_integer(key)),
+        text=F.when(~is_numeric, params.as_text(key)),
+    )
+    listed = or_label(F.coalesce(F.col("number").cast("string"), "text"))
+    head = F.split_part(or_label("text", ""), F.col("split"), F.lit(1))
+    crossed = F.when(key.isNull(), "").when(F.col("split") != "", head).otherwise(listed)
+    value = F.when(kind == BREAKDOWN, listed).when(kind == CROSSTAB, crossed)
+    # Without crosstabs, the dimensions' columns are not even read.
+    dimension = F.when(kind == CROSSTAB, _dimension() if CROSSTAB in kinds else NONE)
+    return (
+        join_event_specs(events, widget_specs(registry).where(kind.isin(*kinds)))
+        .select("*", read)
+        .groupBy(*USER, "widget_no", "kind", *named(param_value=value, dim_value=dimension))
+        .agg(*named(events=F.count("*"), max_value=F.max("number")))
+    )
+
+
+def _dimension() -> Column:
+    named_by_spec = (F.when(F.col("dim") == dim, F.col(name)) for dim, name in DIMENSIONS.items())
+    return or_label(F.coalesce(*named_by_spec))
 
-def _most_frequent(rows: DataFrame, top: int, **values: Column) -> DataFrame:
-    counts = rows.groupBy(*_WIDGET, *named(**values)).agg(
-        *named(events=F.count("*"), users=F.count_distinct("user_pseudo_id"))
+
+def _most_frequent(values: DataFrame, top: int, *columns: str) -> DataFrame:
+    counts = values.groupBy(*_WIDGET, *columns).agg(
+        *named(events=F.sum("events"), users=F.count("user_pseudo_id"))
     )
-    shown = top_k(counts, _WIDGET, [F.desc("events"), *values], top).drop("place")
+    shown = top_k(counts, _WIDGET, [F.desc("events"), *columns], top).drop("place")
     return shown.withColumn("share_of_shown", share_of("events", *_WIDGET))
 
 
-def param_breakdown(events: DataFrame, registry: DataFrame, top: int = 25) -> DataFrame:
-    """For each ``breakdown`` widget, its parameter's most frequent values."""
-    key = F.col("param")
-    value = F.when(F.col("as_number"), params.as_integer(key).cast("string"))
-    rows = _widget_events(events, registry, "breakdown")
-    return _most_frequent(rows, top, param_value=or_label(value.otherwise(params.as_text(key))))
-
+def param_breakdown(values: DataFrame, top: int = 25) -> DataFrame:
+    """For each breakdown in `widget_values`, its parameter's most frequent values."""
+    return _most_frequent(values.where(F.col("kind") == BREAKDOWN), top, "param_value")
 
-def param_crosstab(events: DataFrame, registry: DataFrame, top: int = 60) -> DataFrame:
-    """For each ``crosstab`` widget, the most frequent pairs of its parameter and its dimension.
 
-    With a ``split``, only the parameter's text before that separator counts.
-    """
-    text = F.nvl2("param", params.as_text(F.col("param")), F.lit(""))
-    head = F.split_part(or_label(text, ""), F.col("split"), F.lit(1))
-    dimensions = (F.when(F.col("dim") == dim, F.col(name)) for dim, name in DIMENSIONS.items())
-    return _most_frequent(
-        _widget_events(events, registry, "crosstab"),
-        top,
-        param_value=F.when(F.col("split") != "", head).otherwise(or_label(text)),
-        dim_value=or_label(F.coalesce(*dimensions)),
-    )
+def param_crosstab(values: DataFrame, top: int = 60) -> DataFrame:
+    """For each crosstab in `widget_values`, the most frequent pairs of parameter and dimension."""
+    return _most_frequent(values.where(F.col("kind") == CROSSTAB), top, "param_value", "dim_value")
 
 
-def max_value_distribution(events: DataFrame, registry: DataFrame) -> DataFrame:
-    """For each ``maxval`` widget, users by the highest value of its parameter they reached."""
+def max_value_distribution(values: DataFrame) -> DataFrame:
+    """For each maxval in `widget_values`, users by the highest value they reached."""
     return (
-        _widget_events(with_user(events), registry, "maxval")
-        .groupBy(*USER, "widget_no")
-        .agg(F.max(params.as_integer(F.col("param"))).alias("max_value"))
-        .where("max_value IS NOT NULL")
+        with_user(values)
+        .where((F.col("kind") == MAXVAL) & F.col("max_value").isNotNull())
         .groupBy(*_WIDGET, "max_value")
         .agg(F.count("*").alias("users"))
     )

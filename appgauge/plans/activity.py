@@ -51,6 +51,14 @@ def event_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
     return activity.event_catalog(_people_of_last(CATALOG_DAYS, events, settings))
 
 
+def custom_event_catalog(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO
+) -> DataFrame:
+    """The events of `event_catalog` that an app logs itself, which show what its users do."""
+    events = _people_of_last(CATALOG_DAYS, read_events(spark, data_dir, settings), settings)
+    return activity.event_catalog(events, hidden=activity.AUTOMATIC_EVENTS)
+
+
 def version_share(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Each app's 12 most used versions of the last week."""
     events = read_events(spark, data_dir, settings)

@@ -32,6 +32,20 @@ def revenue_run_rate(spark: SparkSession, data_dir: str, settings: Settings = DE
     return board.revenue_run_rate(history.revenue(), history.apps, settings.today)
 
 
+def latest_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Today's and yesterday's ad and purchase revenue, per app and in total."""
+    history = History(spark, data_dir, settings)
+    return board.latest_revenue(history.revenue(), history.apps, settings.today)
+
+
+def monthly_purchase_basis(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO
+) -> DataFrame:
+    """Whether each month's purchase revenue rests on sales reports, on events, or is unknown."""
+    history = History(spark, data_dir, settings)
+    return board.monthly_purchase_basis(history.revenue(), history.books().coverage, settings.today)
+
+
 def monthly_summary(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The portfolio's revenue, mean daily users and sign-ups by month."""
     history = History(spark, data_dir, settings)

@@ -49,6 +49,7 @@ class History:
         self.tables = Tables(spark, data_dir)
         self.settings = settings
         self._shards = once(lambda: with_superseded(self.tables.events(settings)))
+        self.books = once(self._gather_books)
 
     @property
     def registry(self) -> DataFrame:
@@ -127,7 +128,7 @@ class History:
         synced = ledger.synced_purchases(purchases.standard_revenue(own, *scans))
         return ledger.upsert_ledger(ledger.manual_ledger(entries), synced)
 
-    def books(self) -> revenue.Books:
+    def _gather_books(self) -> revenue.Books:
         """All money sources. Those that come from events share one scan of the unreported days."""
         monthly = shared(self.monthly_sales)
         coverage = once(lambda: sales.Coverage.of(monthly()))

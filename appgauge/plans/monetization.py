@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from appgauge.jobs.ingame import recent_dates
 from appgauge.operators import ads, economy, funnels
 from appgauge.operators.shards import live_shard, settled, without_robots
+from appgauge.operators.user_facts import user_day_facts
 from appgauge.settings import DEMO, Settings
 from appgauge.sources.tables import read_events
 
@@ -18,7 +19,8 @@ TRACE_DAYS_AGO = 4
 
 def ads_daily(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Recent days' ad requests, completions and supply failures, beside viewers and users."""
-    return ads.ads_daily(settled(read_events(spark, data_dir, settings), recent_dates(settings)))
+    events = settled(read_events(spark, data_dir, settings), recent_dates(settings))
+    return ads.ads_daily(user_day_facts(events, *ads.DAILY_FACTS))
 
 
 def ad_outcomes_by_placement(

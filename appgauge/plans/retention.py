@@ -9,6 +9,7 @@ from appgauge.jobs.portfolio import WINDOW_DAYS
 from appgauge.jobs.revenue import exchange_rates
 from appgauge.operators import acquisition, retention
 from appgauge.operators.shards import near_live_day, on_event_days, settled, without_robots
+from appgauge.operators.user_facts import user_day_facts
 from appgauge.settings import DEMO, Settings
 from appgauge.sources.tables import Tables, read_events
 
@@ -28,7 +29,8 @@ def weighted_retention(spark: SparkSession, data_dir: str, settings: Settings =
 def cohort_triangle(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The full table of install day by days since install."""
     events = settled(read_events(spark, data_dir, settings))
-    return retention.cohort_triangle(retention.install_matrix(events))
+    user_days = user_day_facts(events, *retention.INSTALL_FACTS)
+    return retention.cohort_triangle(retention.install_matrix(user_days))
 
 
 def retention_curve(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

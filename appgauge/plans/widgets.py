@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from appgauge.jobs.widgets import WINDOW_DAYS, new_users_events
+from appgauge.jobs.widgets import WINDOW_DAYS
 from appgauge.operators import widgets
 from appgauge.operators.shards import prefer_final, without_robots
 from appgauge.settings import DEMO, Settings
@@ -17,34 +17,45 @@ def widget_inputs(
     """The events that widgets count, and the registry that declares them."""
     window = settings.since(WINDOW_DAYS)
     events = without_robots(prefer_final(tables.events(settings), window))
-    return new_users_events(events, window) if new_users_only else events, tables["app_registry"]
+    if new_users_only:
+        events = events.where(widgets.is_newcomer(window.start))
+    return events, tables["app_registry"]
+
+
+def _level_plays(tables: Tables, settings: Settings, new_users_only: bool = False) -> DataFrame:
+    events, registry = widget_inputs(tables, settings, new_users_only)
+    return widgets.level_plays(events, registry, settings.days_ago(WINDOW_DAYS))
+
+
+def _widget_values(tables: Tables, settings: Settings, kind: str) -> DataFrame:
+    return widgets.widget_values(*widget_inputs(tables, settings), [kind])
 
 
 def level_stats(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Starts, clears and failures per level, and the walls where players get stuck."""
-    return widgets.with_walls(
-        widgets.level_stats(*widget_inputs(Tables(spark, data_dir), settings))
-    )
+    return widgets.with_walls(widgets.level_stats(_level_plays(Tables(spark, data_dir), settings)))
 
 
 def level_reach(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The share of recent new users who started each level or a later one."""
-    inputs = widget_inputs(Tables(spark, data_dir), settings, new_users_only=True)
-    return widgets.level_reach(*inputs)
+    return widgets.level_reach(_level_plays(Tables(spark, data_dir), settings, new_users_only=True))
 
 
 def param_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The 25 most frequent values of each declared breakdown."""
-    return widgets.param_breakdown(*widget_inputs(Tables(spark, data_dir), settings))
+    values = _widget_values(Tables(spark, data_dir), settings, widgets.BREAKDOWN)
+    return widgets.param_breakdown(values)
 
 
 def max_value_distribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEMO
 ) -> DataFrame:
     """Users by the highest value they reached, such as rank or rebirths, per declared widget."""
-    return widgets.max_value_distribution(*widget_inputs(Tables(spark, data_dir), settings))
+    values = _widget_values(Tables(spark, data_dir), settings, widgets.MAXVAL)
+    return widgets.max_value_distribution(values)
 
 
 def param_crosstab(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Each declared parameter by install source, country, system version or certificate."""
-    return widgets.param_crosstab(*widget_inputs(Tables(spark, data_dir), settings))
+    values = _widget_values(Tables(spark, data_dir), settings, widgets.CROSSTAB)
+    return widgets.param_crosstab(values)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
@@ -45,6 +45,7 @@ class Table:
             and a filter on the column skips them.
         newest_first: A column by which each partition's files are ordered, descending.
         clustered: The rows arrive grouped by partition and are written without a shuffle.
+        sorted_by: Columns that each file is sorted by, so that a filter on them skips most of it.
     """
 
     name: str
@@ -53,6 +54,7 @@ class Table:
     prunable: bool = False
     newest_first: str | None = None
     clustered: bool = False
+    sorted_by: Sequence[str] = ()
     file_format: str = "parquet"
 
     @property
@@ -229,7 +231,9 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     if table.newest_first:
         order = (F.col(folder), F.desc(table.newest_first))
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return rows if table.clustered else rows.hint("rebalance", folder)
+    if not table.clustered:
+        rows = rows.hint("rebalance", folder)
+    return rows.sortWithinPartitions(folder, *table.sorted_by) if table.sorted_by else rows
 
 
 def _partition_of(folder_name: str) -> str:

@@ -18,6 +18,7 @@ from appgauge.jobs import (
     widgets,
 )
 from appgauge.operators import retention
+from appgauge.operators.user_facts import user_day_facts
 from appgauge.settings import DEMO
 from tests.builders import (
     break_export,
@@ -68,7 +69,16 @@ def test_reports_can_read_the_loaded_events(store, tmp_path):
     event_load.load_event_shards(store, land_shards(tmp_path / "exports", rows), DEMO)
     events = event_load.loaded_event_log(store)
     assert values(events, "step") == [None, "kept"]
-    assert values(retention.headline(retention.install_matrix(events)), "d1_pct") == [100.0]
+    matrix = retention.install_matrix(user_day_facts(events, *retention.INSTALL_FACTS))
+    assert values(retention.headline(matrix), "d1_pct") == [100.0]
+
+
+def test_loaded_files_are_sorted_by_event_name(store, tmp_path):
+    rows = [event(name, app=app) for app in ("one", "two") for name in "cabac"]
+    event_load.load_event_shards(store, land_shards(tmp_path / "exports", rows), DEMO)
+    (folder,) = store.folders(event_load.EVENTS).values()
+    (path,) = Path(folder).glob("*.parquet")
+    assert pq.ParquetFile(path).read()["event_name"].to_pylist() == list("aaaabbcccc")
 
 
 def test_the_portfolio_replaces_its_window_and_survives_a_broken_app(spark, store, tmp_path):
@@ -218,3 +228,24 @@ def test_country_figures_come_without_any_spend(spark, store):
     roi = values(store.read(markets.COUNTRY_ROI), "country", "payers", "cost", "cpi", "spend_from")
     assert roi == [("Atlantis", 0, 0, None, None), ("Japan", 1, 0, None, None)]
     assert values(store.read(markets.UNCODED_COUNTRIES), "country") == ["Atlantis"]
+
+
+def test_a_country_without_ads_is_not_reported_as_missing(spark, store):
+    rows = [event(user=country, country=country) for country in ("Atlantis", "Cuba")]
+    markets.publish_country_roi(store, tables(spark, app_events=rows), DEMO)
+    assert values(store.read(markets.COUNTRY_ROI), "country") == ["Atlantis", "Cuba"]
+    assert values(store.read(markets.UNCODED_COUNTRIES), "country") == ["Atlantis"]
+
+
+def test_a_game_logs_retries_only_with_over_five_percent_more_attempts(spark, store):
+    attempts = {"first starts only": 21, "every attempt": 22}
+    rows = [
+        event("start", f"u{attempt % 20}", app=app, level=1)
+        for app, count in attempts.items()
+        for attempt in range(count)
+    ]
+    spec = {"start_event": "start", "param": "level"}
+    registry = [registered(app, level_spec=spec) for app in attempts]
+    widgets.publish_widgets(store, tables(spark, app_events=rows, app_registry=registry), DEMO)
+    published = documents(store, widgets.DOCUMENTS)
+    assert [published[app]["logs_retries"] for app in attempts] == [False, True]

@@ -5,6 +5,7 @@ from datetime import timedelta
 from appgauge import DayRange
 from appgauge.operators import retention
 from appgauge.operators.shards import near_live_day
+from appgauge.operators.user_facts import user_day_facts
 from appgauge.plans import retention as queries
 from appgauge.settings import DEMO
 from tests.builders import event, log, march, values
@@ -25,7 +26,7 @@ def test_unobservable_cells_are_null_and_missed_days_zero(spark):
 
 def test_a_reinstall_does_not_move_a_user_to_a_later_cohort(spark):
     events = log(spark, [event("first_open", at=march(1)), event("first_open", at=march(3))])
-    matrix = retention.install_matrix(events)
+    matrix = retention.install_matrix(user_day_facts(events, *retention.INSTALL_FACTS))
     cells = values(retention.cohort_triangle(matrix, horizon=3), "cohort_day", "day_n", "retained")
     assert cells == [(march(1), 1, 0), (march(1), 2, 1), (march(1), 3, None)]
     assert values(
