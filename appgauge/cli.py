@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,10 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ledger_entries": landed.read_ledger_entries,
     "feedback_docs": landed.read_feedback,
     "fx_quotes": landed.read_fx_quotes,
+    "manual_orders": partial(landed.read_hand_kept, table="manual_orders"),
+    "app_registry": partial(landed.read_hand_kept, table="app_registry"),
+    "currency_rules": partial(landed.read_hand_kept, table="currency_rules"),
+    "countries": partial(landed.read_hand_kept, table="countries"),
 }
 
 _SHOWN_ROWS = 50

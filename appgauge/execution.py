@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from appgauge.files import TemporaryFolder
 
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 16 << 20
 CONCURRENT_ACTIONS = 16
 
 Result = TypeVar("Result")
@@ -95,14 +96,16 @@ def collect_if_small(frame: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a narrow aggregate after counting it; a larger one is left to a shuffle join.
+def broadcast_if_small(
+    keys: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Broadcast a narrow aggregate after measuring it; a larger one is left to a shuffle join.
 
     Spark cannot tell that an aggregate of a large table is small until it has also shuffled the
     other side of the join. Checking first spares that shuffle.
     """
     rows = keys.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
+    if rows.num_rows > max_rows or rows.nbytes > max_bytes:
         return keys
     return F.broadcast(keys.sparkSession.createDataFrame(rows, keys.schema))
 

@@ -41,7 +41,7 @@ def publish_board(store: Store, tables: Tables, settings: Settings) -> None:
     apps = listed_apps(registry)
     earned, daily = store.read(revenue.REVENUE), store.read(portfolio.DAILY)
     cohorts, status = store.read(portfolio.COHORTS), store.read(portfolio.STATUS)
-    spent = store.read(feeds.ACCOUNT_SPEND)
+    spent, coverage = store.read(feeds.ACCOUNT_SPEND), sales.stored_coverage(store)
     allocation = allocate_spend(spent, store.read(feeds.CAMPAIGN_SPEND), registry, period)
     health = funnel_health(store.read(widgets.FUNNELS))
     reports = {
@@ -49,6 +49,8 @@ def publish_board(store: Store, tables: Tables, settings: Settings) -> None:
         "app_roi": board.app_roi(earned, allocation, spent, daily, apps, period),
         "payback_curve": board.payback_curve(earned, spent, daily, apps, period),
         "revenue_run_rate": board.revenue_run_rate(earned, apps, today),
+        "latest_revenue": board.latest_revenue(earned, apps, today),
+        "monthly_purchase_basis": board.monthly_purchase_basis(earned, coverage, today),
         "monthly_summary": board.monthly_summary(earned, daily, apps, today),
         "app_month_revenue": board.app_month_revenue(earned, apps, today),
         "app_day_signups": board.app_day_signups(daily, apps, today),
@@ -93,17 +95,19 @@ def refresh_board(store: Store, tables: Tables, settings: Settings) -> Failures:
     if not refresh or not refresh.startswith(today):
         refresh = f"{today}#{store.version}"
         store.commit(marks={_OPEN_REFRESH: refresh})
-    failures = Failures()
 
-    def run_once(job: Callable[[Store, Tables, Settings], object]) -> None:
-        done = f"refresh.{job.__name__}"
+    def run_once(job: Callable[[Store, Tables, Settings], object]) -> dict[str, str]:
+        done, left_out = f"refresh.{job.__name__}", f"refresh.{job.__name__}.left_out"
         if store.mark(done) != refresh:
             log.info("Running %s", job.__name__)
-            if isinstance(outcome := job(store, tables, settings), Failures):
-                failures.update(outcome)
-            store.commit(marks={done: refresh})
+            outcome = job(store, tables, settings)
+            apps = outcome if isinstance(outcome, Failures) else {}
+            store.commit(marks={done: refresh, left_out: apps})
+        return store.mark(left_out, {})
 
+    failures = Failures()
     for stage in ROUTINE:
-        concurrently(store.spark, *(partial(run_once, job) for job in stage))
+        for apps in concurrently(store.spark, *(partial(run_once, job) for job in stage)):
+            failures.update(apps)
     store.commit(marks={_OPEN_REFRESH: None})
     return failures

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from appgauge.execution import materialize
 from appgauge.operators import ad_network, spend
-from appgauge.operators.merges import changed_values, upsert
+from appgauge.operators.merges import changed_values, replace_keys, upsert
 from appgauge.operators.validation import accepted, rejected
 from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table, Write, by_month, by_utc_month
@@ -60,7 +60,7 @@ def _checked(table: Table, settings: Settings) -> dict[str, str]:
 
 def _set_aside(store: Store, table: Table, rows: DataFrame, *delivery: str) -> Write:
     """Keep the rejected rows; loading the same ``delivery`` again does not double them."""
-    return store.merge(table, rejected(rows), partial(upsert, keys=delivery))
+    return store.merge(table, rejected(rows), partial(replace_keys, keys=delivery))
 
 
 def sync_account_spend(store: Store, tables: Tables, settings: Settings) -> None:

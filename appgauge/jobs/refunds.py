@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.execution import materialize
-from appgauge.jobs.per_app import app_names, of_apps, run_for_apps
+from appgauge.jobs.per_app import Failures, app_names, of_apps, run_for_apps
 from appgauge.jobs.sales import stored_coverage
 from appgauge.operators import refunds
 from appgauge.operators.purchases import purchase_events
@@ -18,6 +19,8 @@ from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table, by_month
 from appgauge.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 REFUNDS = Table(
     "refunds",
     """void_id string, app string, purchased date, voided date, reason string, source string,
@@ -34,12 +37,12 @@ _RUN = "refunds.runs"
 
 def sync_refunds(
     store: Store, tables: Tables, settings: Settings, coverage: Coverage | None = None
-) -> DataFrame:
-    """Add the voids not stored yet, and try again to price recent ones; return the added voids.
+) -> Failures:
+    """Add the voids not stored yet, and try again to price recent ones.
 
     A void that was priced, typed in by hand or covered by a report is never looked at again.
-    The voids of an app whose events cannot be read are left for a later run.
-    ``coverage`` is that of the sales reports in the store, unless given.
+    ``coverage`` is that of the sales reports in the store, unless given. Returns the apps whose
+    events could not be read, with their errors; their voids are left for a later run.
     """
     coverage = coverage or stored_coverage(store)
     run = store.mark(_RUN, 0) + 1
@@ -61,5 +64,13 @@ def sync_refunds(
         others = store.read(REFUNDS, store.touched(REFUNDS, voids)).join(voids, "void_id", "anti")
         store.commit(REFUNDS.replace(others.unionByName(settled)), marks={_RUN: run})
 
-    run_for_apps(store, "refunds", app_names(listed_apps(registry)), settle)
-    return refunds.refund_records(store.read(REFUNDS).where(F.col("added_in_run") == run))
+    failures = run_for_apps(store, "refunds", app_names(listed_apps(registry)), settle)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Refund run %d added %d voids", run, last_added(store).count())
+    return failures
+
+
+def last_added(store: Store) -> DataFrame:
+    """The voids that the latest run added. Every stored void keeps its ``added_in_run``."""
+    is_latest = F.col("added_in_run") == store.mark(_RUN, 0)
+    return refunds.refund_records(store.read(REFUNDS).where(is_latest))

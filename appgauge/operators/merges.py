@@ -22,6 +22,11 @@ def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str], *versions:
     return keep_latest(both, keys, *versions, "is_fresh").drop("is_fresh")
 
 
+def replace_keys(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As `upsert` without versions, for keys that may hold more rows than one task can sort."""
+    return fresh.unionByName(stored.join(fresh.select(*keys).distinct(), list(keys), "anti"))
+
+
 def changed_values(old: DataFrame, new: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The keys whose ``value`` differs, as ``old_<value>`` and ``new_<value>``; absent is null."""
     before, after = f"old_{value}", f"new_{value}"

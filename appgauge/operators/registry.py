@@ -38,14 +38,15 @@ def join_event_specs(events: DataFrame, specs: DataFrame) -> DataFrame:
     """The events that rows of ``specs`` name by ``app`` and ``event_name``, each with its spec.
 
     Specs name few events. Stating those as a filter too lets the scan skip the other apps'
-    partitions, which a join alone would not.
+    partitions, which a join alone would not. The specs are only broadcast if they are that few.
     """
     keys = ["app", "event_name"]
     named_events = collect_if_small(specs.select(*keys).dropna(), MAX_LITERAL_SPECS)
-    if named_events is not None:
-        for key in keys:
-            events = events.where(F.col(key).isin(sorted({row[key] for row in named_events})))
-    return events.join(specs, keys)
+    if named_events is None:
+        return events.join(specs, keys)
+    for key in keys:
+        events = events.where(F.col(key).isin(sorted({row[key] for row in named_events})))
+    return events.join(F.broadcast(specs), keys)
 
 
 def _owners(registry: DataFrame, key: Column, name: str) -> DataFrame:

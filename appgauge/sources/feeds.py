@@ -1,4 +1,4 @@
-"""Readers for feeds that land as JSON Lines files, in any layout below one folder."""
+"""Readers for JSON: feeds that land as JSON Lines below one folder, and files kept by hand."""
 
 from __future__ import annotations
 
@@ -79,3 +79,8 @@ def read_fx_quotes(spark: SparkSession, folder: str) -> DataFrame:
         )
         .where(F.col("rate_date").isNotNull())
     )
+
+
+def read_hand_kept(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A table that people edit, such as the registry, from files holding a JSON array of rows."""
+    return spark.read.json(path, schemas.BY_TABLE[table], multiLine=True, mode="FAILFAST")

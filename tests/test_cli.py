@@ -8,14 +8,18 @@ from appgauge import Store
 from appgauge.cli import main
 from appgauge.streaming.activity import LIVE_FEEDBACK
 from tests.builders import (
+    break_export,
     event,
     feedback_doc,
     instant,
     land_shards,
     march,
+    registered,
     spend_line,
     values,
+    void,
     write_tables,
+    write_tables_by_app,
 )
 
 
@@ -57,6 +61,23 @@ def test_a_job_reads_landed_files_into_a_store(spark, tmp_path, capsys):
     assert "4321" in capsys.readouterr().out
 
 
+def test_a_job_fails_after_leaving_out_an_app_of_a_hand_kept_registry(spark, tmp_path, capsys):
+    apps = ("broken", "good")
+    registry = tmp_path / "apps.json"
+    registry.write_text(json.dumps([registered(app) for app in apps], indent=2))
+    folder = write_tables_by_app(
+        tmp_path / "tables",
+        [event("purchase", app=app) for app in apps],
+        voided_orders=[void(app, instant(march(10)), package_id=f"example.{app}") for app in apps],
+    )
+    break_export(folder, "broken")
+    options = ("--tables", folder, "--landed", "app_registry", registry)
+    assert run("run", "refunds", *options, "--store", tmp_path / "store") == 1
+    assert "broken" in capsys.readouterr().out
+    store = Store(spark, tmp_path / "store")
+    assert values(store.read(store.tables()["refunds"]), "app") == ["good"]
+
+
 def test_shards_load_for_a_date_range(spark, tmp_path):
     exports = land_shards(tmp_path / "exports", [event(at=march(day)) for day in (1, 2)])
     assert run(

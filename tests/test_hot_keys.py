@@ -59,11 +59,13 @@ def test_a_timeline_can_be_narrowed_to_tags_and_a_day(spark):
     ]
 
 
-def test_a_side_is_broadcast_only_within_its_row_bound(spark):
-    def is_hinted(rows):
-        checked = broadcast_if_small(spark.range(rows), max_rows=5)
+def test_a_side_is_broadcast_only_within_its_bounds(spark):
+    def is_hinted(rows, **bounds):
+        checked = broadcast_if_small(spark.range(rows), **bounds)
         assert checked.count() == rows
         return "broadcast" in checked._jdf.queryExecution().analyzed().toString()
 
-    assert is_hinted(5)
-    assert not is_hinted(6)
+    assert is_hinted(5, max_rows=5)
+    assert not is_hinted(6, max_rows=5)
+    assert is_hinted(10, max_bytes=200)
+    assert not is_hinted(100, max_bytes=200)

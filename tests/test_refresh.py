@@ -1,13 +1,14 @@
 """The routine update, end to end."""
 
 from dataclasses import replace
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from appgauge import Store, Tables
 from appgauge.jobs import board, feeds, revenue
+from appgauge.jobs.per_app import Failures
 from appgauge.plans import board as queries
 from appgauge.plans.history import History
 from appgauge.settings import DEMO
@@ -34,3 +35,13 @@ def test_a_stopped_refresh_resumes_and_equals_the_one_off_reports(spark, store,
     kept = {name: F.when(F.col("app") != "silent", F.col(name)) for name in ("d1", "d7")}
     one_off = queries.app_scorecard(spark, hostile_dir, FIRST_RUN)
     assert_same_table(store.read(board.SCORECARD), one_off.withColumns(kept))
+
+
+def test_a_resumed_refresh_still_names_the_apps_left_out_before_the_stop(spark, store):
+    leaves_one_out = Mock(__name__="first", return_value=Failures(broken="unreadable export"))
+    stops_once = Mock(__name__="second", side_effect=[InterruptedError, None])
+    with patch.object(board, "ROUTINE", ((leaves_one_out,), (stops_once,))):
+        with pytest.raises(InterruptedError):
+            board.refresh_board(store, None, DEMO)
+        assert list(board.refresh_board(Store(spark, store.root), None, DEMO)) == ["broken"]
+    leaves_one_out.assert_called_once()

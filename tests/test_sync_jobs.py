@@ -300,7 +300,8 @@ def test_voids_accumulate_and_only_recent_unpriced_ones_are_retried(spark, store
                 for d, v in purchases.items()
             ],
         )
-        return values(refunds.sync_refunds(store, raw, DEMO), "purchased")
+        refunds.sync_refunds(store, raw, DEMO)
+        return values(refunds.last_added(store), "purchased")
 
     assert sync([15, 16, 17], {15: 100}) == [march(15), march(16), march(17)]
     assert sync([17, 18], dict.fromkeys([15, 16, 17, 18], 200)) == [march(18)]
@@ -323,9 +324,10 @@ def test_a_broken_export_holds_back_only_its_own_voids(spark, store, tmp_path):
     }
     folder = write_tables_by_app(tmp_path / "tables", **rows)
     break_export(folder, "broken")
-    assert values(refunds.sync_refunds(store, Tables(spark, folder), DEMO), "app") == ["good"]
-    later = refunds.sync_refunds(store, tables(spark, **rows), DEMO)
-    assert values(later, "app", "status") == [("broken", "priced")]
+    assert list(refunds.sync_refunds(store, Tables(spark, folder), DEMO)) == ["broken"]
+    assert values(refunds.last_added(store), "app") == ["good"]
+    assert not refunds.sync_refunds(store, tables(spark, **rows), DEMO)
+    assert values(refunds.last_added(store), "app", "status") == [("broken", "priced")]
 
 
 def test_feedback_is_counted_once_across_a_stop_and_a_rerun(spark, store):
