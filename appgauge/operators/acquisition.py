@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.functions import params
-from appgauge.functions.columns import holds, named
+from appgauge.functions.columns import computed_once, holds, named
 from appgauge.functions.numbers import non_zero, or_zero, ratio, round_half_even
 from appgauge.operators.fx import Rates, net_of_tax_and_fee
 from appgauge.operators.registry import with_country_codes
-from appgauge.operators.shards import named_events, with_user
-from appgauge.operators.user_facts import USER, least, user_facts
+from appgauge.operators.user_facts import USER, is_event
 from appgauge.settings import Settings
 
 COUNTRY_FACTS = ("first_country", "first_event_date", "purchases")
@@ -82,36 +81,68 @@ def uncoded_countries(roi: DataFrame, expected: Sequence[str] = NO_AD_COUNTRIES)
     return roi.where(is_missing).select("country", "users", "payers")
 
 
+def _installs_and_payments(events: DataFrame, rates: Rates, settings: Settings) -> DataFrame:
+    """The shard dates on which a user ``installed`` or ``paid``, with the ``net`` of the payments.
+
+    All other events fold into one row of no user per app and date, which tells how far the app's
+    data reaches without a second scan.
+    """
+    is_test = holds(F.col("device_model").isin(*settings.test_models))
+    currency = F.upper(params.string_value("currency"))
+    is_priced = is_event("purchase") & ~is_test & (currency != "")
+    installs, pays = is_event("first_open"), F.col("value") > 0
+    by_currency = (
+        events.select("*", computed_once(value=F.when(is_priced, params.as_amount("value"))))
+        .groupBy(
+            "app",
+            "table_date",
+            *named(
+                user_pseudo_id=F.when(installs | pays, F.col("user_pseudo_id")),
+                day=F.when(pays, F.col("event_day")),
+                currency=F.when(pays, currency),
+            ),
+        )
+        .agg(*named(installed=F.max(installs), value=F.sum(F.when(pays, F.col("value")))))
+    )
+    net = F.sum(net_of_tax_and_fee("value", settings.store_fee))
+    return (
+        rates.attach(by_currency)
+        .groupBy(*USER, "table_date")
+        .agg(*named(installed=F.max("installed"), paid=F.max(pays), net=net))
+    )
+
+
 def cohort_purchase_value(
     events: DataFrame, rates: Rates, settings: Settings, days: Sequence[int] = (0, 7, 30)
 ) -> DataFrame:
     """Net purchase revenue per install by day 0, 7 and 30 of each install cohort old enough."""
-    purchases = (
-        with_user(named_events(events, "purchase"))
-        .where(~holds(F.col("device_model").isin(*settings.test_models)))
-        .withColumn("value", params.as_amount("value"))
-        .where("value > 0 AND currency != ''")
-        .select(*USER, "table_date", "value", *named(day="event_day", currency=F.upper("currency")))
-    )
-    paying_days = (
-        rates.attach(purchases)
-        .groupBy(*USER, "table_date")
-        .agg(F.sum(net_of_tax_and_fee("value", settings.store_fee)).alias("net"))
-    )
-    installs = user_facts(named_events(events, "first_open"), cohort_day=least("table_date"))
+    is_install = F.col("installed") & F.col("user_pseudo_id").isNotNull()
+    cohort_day = F.min(F.when(is_install, F.col("table_date"))).over(Window.partitionBy(*USER))
     in_time = F.datediff("table_date", "cohort_day").between(0, F.col("day_n"))
-    cells = (
-        installs.join(paying_days, list(USER), "left")
+    members = (
+        _installs_and_payments(events, rates, settings)
+        .withColumn("cohort_day", cohort_day)
         .withColumn("day_n", F.explode(F.lit(list(days))))
         .groupBy(*USER, "cohort_day", "day_n")
-        .agg(*named(paid=F.max(in_time), net=F.sum(F.when(in_time, F.col("net")))))
-        .groupBy("app", "cohort_day", "day_n")
-        .agg(*named(base=F.count("*"), payers=F.count_if("paid"), net_krw=or_zero(F.sum("net"))))
+        .agg(
+            *named(
+                paid=F.max(in_time & F.col("paid")),
+                net=F.sum(F.when(in_time, F.col("net"))),
+                last_seen=F.max("table_date"),
+            )
+        )
+    )
+    cells = members.groupBy("app", "cohort_day", "day_n").agg(
+        *named(
+            base=F.count("*"),
+            payers=F.count_if("paid"),
+            net_krw=or_zero(F.sum("net")),
+            last_seen=F.max("last_seen"),
+        )
     )
-    last_days = events.groupBy("app").agg(F.max("table_date").alias("last_day"))
     return (
-        cells.join(last_days, "app")
+        cells.withColumn("last_day", F.max("last_seen").over(Window.partitionBy("app")))
         .where(F.datediff("last_day", "cohort_day") >= F.col("day_n"))
-        .drop("last_day")
+        .drop("last_seen", "last_day")
         .withColumn("value_per_install", ratio("net_krw", "base"))
     )

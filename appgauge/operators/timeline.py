@@ -42,8 +42,10 @@ def user_timeline(
     if heavy_users.isEmpty():
         numbered = _number_whole(rows)
     else:
+        # Both kinds of user read this narrow copy, so the parameter lists are decoded only once.
+        rows = materialize(rows)
         light, heavy = (rows.join(heavy_users, list(USER), how) for how in ("anti", "semi"))
-        numbered = _number_whole(light).unionByName(_number_in_pieces(materialize(heavy)))
+        numbered = _number_whole(light).unionByName(_number_in_pieces(heavy))
     return numbered.select(
         "app",
         "user_pseudo_id",
