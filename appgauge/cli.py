@@ -155,7 +155,7 @@ def _parser() -> ArgumentParser:
         nargs=2,
         action="append",
         default=[],
-        metavar=("TABLE", "FOLDER"),
+        metavar=("TABLE", "PATH"),
         help=f"read a table from its landed files: {', '.join(READERS)}",
     )
 

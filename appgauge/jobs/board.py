@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from appgauge.execution import concurrently
+from appgauge.execution import concurrently, scratch_scope
 from appgauge.jobs import (
     feedback,
     feeds,
@@ -100,7 +100,8 @@ def refresh_board(store: Store, tables: Tables, settings: Settings) -> Failures:
         done, left_out = f"refresh.{job.__name__}", f"refresh.{job.__name__}.left_out"
         if store.mark(done) != refresh:
             log.info("Running %s", job.__name__)
-            outcome = job(store, tables, settings)
+            with scratch_scope():
+                outcome = job(store, tables, settings)
             apps = outcome if isinstance(outcome, Failures) else {}
             store.commit(marks={done: refresh, left_out: apps})
         return store.mark(left_out, {})

@@ -22,4 +22,5 @@ SELECT app, row_number() OVER (ORDER BY revenue_krw DESC, coalesce(last_dau, 0)
   app)::INT AS place,
   last_dau AS dau, new_7d, total_users, d1, d7, revenue_krw, trend,
   revenue_krw / nullif(user_days, 0) AS arpdau
-FROM earned JOIN app_data_status USING (app) LEFT JOIN audience USING (app) LEFT JOIN pooled USING (app)
+FROM earned JOIN app_data_status USING (app)
+LEFT JOIN audience USING (app) LEFT JOIN pooled USING (app)

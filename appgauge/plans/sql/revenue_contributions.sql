@@ -1,6 +1,7 @@
 -- Every amount that counts as revenue, with its value in won.
--- uses: ad_revenue_by_name, hand_ledger, daily_store_sales, pending_manual_orders, primary_purchases
--- uses: event_revenue, uncovered_refunds, report_reach, listed_apps, package_owners, conversion_rates
+-- uses: ad_revenue_by_name, hand_ledger, daily_store_sales, pending_manual_orders
+-- uses: primary_purchases, event_revenue, uncovered_refunds, report_reach
+-- uses: listed_apps, package_owners, conversion_rates
 WITH amounts AS (
   SELECT coalesce((SELECT min(app) FROM listed_apps WHERE list_contains(ad_names, ad_name)),
     '_other') AS app,

@@ -6,7 +6,7 @@ state, so a run that stops half-way leaves nothing half-done and can simply be s
 Nothing is ever overwritten or deleted in place.
 
     <root>/manifests/0000000007.json
-    <root>/<table>/write=<id>/part=<partition>/...
+    <root>/<table>/write=v7-<id>/part=<partition>/...
 
 One process writes to a store at a time; its threads may commit different tables side by side.
 """
@@ -125,15 +125,20 @@ class Store:
     def retired_paths(self) -> list[str]:
         """Earlier manifests and the writes that no table uses any more.
 
-        Ask while no job is running. They can be deleted once the readers that began before the
-        latest commit have finished.
+        Ask while no batch job is running. A stream may run, as its one unfinished write is always
+        for the next version. The paths can be deleted once the readers that began before the latest
+        commit have finished.
         """
         manifests = f"{self.root}/manifests"
         retired = [f"{manifests}/{name}" for name in self._files.names(manifests)[:-1]]
-        for name, entry in self._latest_manifest()["tables"].items():
+        latest = self._latest_manifest()
+        for name, entry in latest["tables"].items():
             current = {folder.split("/")[1] for folder in entry["folders"].values()}
-            writes = self._files.names(f"{self.root}/{name}")
-            retired += [f"{self.root}/{name}/{write}" for write in writes if write not in current]
+            retired += [
+                f"{self.root}/{name}/{write}"
+                for write in self._files.names(f"{self.root}/{name}")
+                if write not in current and _version_of(write) <= latest["version"]
+            ]
         return retired
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
@@ -236,6 +241,11 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(folder, *table.sorted_by) if table.sorted_by else rows
 
 
+def _version_of(write_folder: str) -> int:
+    """The version of the store that a write was begun for."""
+    return int(write_folder.removeprefix("write=v").partition("-")[0])
+
+
 def _partition_of(folder_name: str) -> str:
     value = folder_name.partition("=")[2]
     return "" if value == _UNNAMED_PART else unquote(value)

@@ -66,10 +66,12 @@ def _post(store: Store, batch: DataFrame, number: int) -> list[Write]:
     postings = materialize(batch)
     stored = store.read(LIVE_LEDGER, store.touched(LIVE_LEDGER, accepted(postings)))
     # A pull can span batches, so its new entries add to those of its entries that are stored.
+    # A spend line is whole in itself, so a second one with its id can only be a redelivery.
+    amount = F.when(F.col("series") == SPEND, F.max("amount")).otherwise(F.sum("amount"))
     deliveries = (
         stored.unionByName(accepted(postings).select(*stored.columns))
         .groupBy(*_KEY, "currency", "source_id")
-        .agg(F.sum("amount").cast(MONEY).alias("amount"))
+        .agg(amount.cast(MONEY).alias("amount"))
     )
     return [
         LIVE_LEDGER.replace(keep_latest(deliveries, _KEY, "source_id")),

@@ -12,7 +12,16 @@ from appgauge.plans.definitions import definition
 from appgauge.settings import DEMO
 from appgauge.streaming import activity, arrivals, certificates, ledger, signups
 from appgauge.streaming.arrivals import Arrivals
-from tests.builders import arrow_table, event, instant, march, stopping_before_commit, values
+from tests.builders import (
+    ad_entry,
+    arrow_table,
+    event,
+    instant,
+    march,
+    spend_line,
+    stopping_before_commit,
+    values,
+)
 from tests.compare import assert_same_table, run_sql
 
 # Per definition: the tables that arrive, how to start the stream, and how to read its result.
@@ -138,3 +147,26 @@ def test_a_late_earlier_install_moves_the_48_hours_back(store, tmp_path):
     assert state_after(*played) == []
     assert state_after(at_hour(10, "first_open"), *played) == [(320, True)]
     assert state_after(at_hour(0, "first_open")) == [(21, False)]
+
+
+def test_a_spend_line_delivered_again_counts_once_while_ad_entries_add_up(store, tmp_path):
+    folders = [Arrivals(str(tmp_path / feed)) for feed in ("spend", "ads")]
+    line, entry = spend_line(1, march(1), 500.0), ad_entry(1, march(1), "Harbor", 3_000_000)
+    for _ in range(2):
+        deliver(tmp_path / "spend", arrow_table("ad_spend", [line]))
+        deliver(tmp_path / "ads", arrow_table("ad_network_report", [entry]))
+        ledger.stream_ledger_upsert(store, *folders).awaitTermination()
+    posted = values(store.read(ledger.LIVE_LEDGER), "series", "amount")
+    assert posted == [("ad_revenue", 6), ("spend", 500)]
+
+
+def test_a_batch_still_being_written_is_not_listed_as_retired(spark, store):
+    log = arrivals.log_table("log", "id bigint")
+    store.commit(arrivals.append(store, log, spark.range(1), 0))
+    with stopping_before_commit():
+        store.commit(arrivals.append(store, log, spark.range(1), 1))
+    assert Store(spark, store.root).retired_paths() == []
+
+    folded_and_abandoned = sorted(map(str, Path(store.root, "log").iterdir()))
+    store.commit(arrivals.append(store, log, spark.range(1), 1))
+    assert [path for path in store.retired_paths() if "/log/" in path] == folded_and_abandoned
