@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from appgauge.operators import board, widgets
@@ -9,6 +11,9 @@ from appgauge.plans.history import History
 from appgauge.plans.widgets import widget_inputs
 from appgauge.settings import DEMO, Settings
 
+SIGNUP_DAYS = 7
+AUDIENCE_DAYS = 30
+
 
 def app_roi(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Each app's marketing spend against its reconciled revenue over the payback period."""
@@ -21,9 +26,10 @@ def app_roi(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> Da
 
 def payback_curve(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Running spend, revenue and profit by day, which shows when marketing pays back."""
-    history = History(spark, data_dir, settings)
-    inputs = history.revenue_and(history.account_spend, history.daily_activity)
-    return board.payback_curve(*inputs, history.apps, settings.payback_period)
+    history, period = History(spark, data_dir, settings), settings.payback_period
+    daily = partial(history.daily_activity, since=period.start)
+    inputs = history.revenue_and(history.account_spend, daily)
+    return board.payback_curve(*inputs, history.apps, period)
 
 
 def revenue_run_rate(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -62,7 +68,8 @@ def app_month_revenue(spark: SparkSession, data_dir: str, settings: Settings = D
 def app_day_signups(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """New users as a table of apps by the last seven days."""
     history = History(spark, data_dir, settings)
-    return board.app_day_signups(history.daily_activity(), history.apps, settings.today)
+    daily = history.daily_activity(since=settings.days_ago(SIGNUP_DAYS - 1))
+    return board.app_day_signups(daily, history.apps, settings.today, SIGNUP_DAYS)
 
 
 def app_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -75,13 +82,13 @@ def app_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
 def portfolio_dau(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Daily users and sign-ups by app over 30 days, with the small apps folded into one series."""
     history = History(spark, data_dir, settings)
-    return board.portfolio_dau(history.daily_activity(), history.apps, settings.today)
+    daily = history.daily_activity(since=settings.days_ago(AUDIENCE_DAYS - 1))
+    return board.portfolio_dau(daily, history.apps, settings.today, AUDIENCE_DAYS)
 
 
 def funnel_triage(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """A verdict on every app's early funnel, the one that needs attention most coming first."""
     history = History(spark, data_dir, settings)
     funnel = widgets.declared_funnel(*widget_inputs(history.tables, settings, new_users_only=True))
-    return board.funnel_triage(
-        widgets.funnel_health(funnel), history.daily_activity(), history.apps, settings.yesterday
-    )
+    health, day = widgets.funnel_health(funnel), settings.yesterday
+    return board.funnel_triage(health, history.daily_activity(since=day), history.apps, day)

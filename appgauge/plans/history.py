@@ -7,8 +7,10 @@ they ran, so it shows what their store would hold.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from appgauge.execution import concurrently, materialize, once, shared
 from appgauge.jobs.per_app import of_apps
@@ -63,9 +65,12 @@ class History:
     def rates(self) -> Rates:
         return exchange_rates(self.tables, self.settings)
 
-    def daily_activity(self) -> DataFrame:
+    def daily_activity(self, since: date | None = None) -> DataFrame:
+        """The daily metrics. With ``since``, Parquet statistics skip the earlier days' events."""
         runs = self.settings.runs(self.settings.earlier_metrics_runs)
         events = on_event_days(self._shards(), *(run.since(WINDOW_DAYS) for run in runs))
+        if since:
+            events = events.where(F.col("event_timestamp") >= self.settings.midnight(since))
         daily = activity.daily_activity(without_robots(events))
         return only_apps(daily, exporting_apps(self.registry))
 
