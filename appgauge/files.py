@@ -36,12 +36,15 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish(path, text.encode("utf-8"))
+
+    def publish(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         target = self._path(path)
         draft = self._path(target.getParent(), f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
