@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from pathlib import Path
 from typing import Any, TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,8 @@ CONCURRENT_ACTIONS = 16
 Result = TypeVar("Result")
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_shipped: WeakSet[SparkContext] = WeakSet()
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +65,24 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send the library's code to the executors, once, so that they need not have it installed."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
+    with _shipping:
+        # A package that is not a folder was imported from an archive that Spark already ships.
+        if context in _shipped or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        scratch = TemporaryFolder(spark, shared_folder(spark), "code")
+        path = scratch.qualified(f"{scratch.folder}/{package.name}-workers.zip")
+        scratch.publish(path, content.getvalue())
+        context.addPyFile(path)
+        _shipped.add(context)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once for several readers, as a Parquet table in the shared folder.
 

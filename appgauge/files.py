@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it means the same in any process."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The folder's entries, sorted, without the hidden ones that Spark skips too."""
         if not self.exists(folder):
@@ -28,10 +35,10 @@ class Files:
         """The paths that match a Hadoop glob."""
         return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern))]
 
-    def read_bytes(self, path: str, limit: int | None = None) -> bytes:
+    def read_bytes(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -51,6 +58,11 @@ class Files:
             raise FileExistsError(path)
 
 
+def worker_file_system(qualified_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path, and the path within it. Python tasks have no Hadoop."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified_path), safe=":/@"))
+
+
 class TemporaryFolder(Files):
     """A new, uniquely named folder that lasts until it is discarded or the application ends."""
 

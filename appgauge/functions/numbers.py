@@ -9,6 +9,7 @@ from appgauge.functions.columns import ColumnOrName, column
 
 MONEY = "decimal(18,2)"
 
+_MAX_BIGINT = 2**63 - 1
 _PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
@@ -78,3 +79,17 @@ def sum_to_cents(amount: ColumnOrName) -> Column:
     The addends become decimals first, so the rounding does not depend on the order of the rows.
     """
     return F.sum(column(amount).try_cast("decimal(28,10)")).try_cast(MONEY)
+
+
+def bounded(whole: Column) -> Column:
+    """A whole number of any type as a bigint; one beyond the range stops at its end."""
+    return (
+        F.when(whole >= _MAX_BIGINT, _MAX_BIGINT)
+        .when(whole <= -_MAX_BIGINT - 1, -_MAX_BIGINT - 1)
+        .otherwise(whole.try_cast("bigint"))
+    )
+
+
+def bounded_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the `bounded` sum of bigints that clients send, so that none can stop a job."""
+    return F.coalesce(F.try_sum(value), bounded(F.sum(column(value).cast("double"))))
