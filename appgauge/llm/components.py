@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.execution import materialize
-from appgauge.llm.rows import join_groups
+from appgauge.operators.skew import join_groups
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _all_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the smallest node around it."""
-    around = join_groups(_both_ways(edges), "node", "peer", F.min("peer").alias("smallest"))
+    around = join_groups(_both_ways(edges), ["node"], "peer", F.min("peer").alias("smallest"))
     return around.where(F.col("peer") > F.col("node")).select(
         F.col("peer").alias("node"), F.least("node", "smallest").alias("peer")
     )
@@ -50,6 +50,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
-    around = join_groups(edges, "node", "peer", F.min("peer").alias("smallest"))
+    around = join_groups(edges, ["node"], "peer", F.min("peer").alias("smallest"))
     moved = F.when(F.col("peer") == F.col("smallest"), F.col("node")).otherwise(F.col("peer"))
     return around.select(moved.alias("node"), F.col("smallest").alias("peer")).distinct()

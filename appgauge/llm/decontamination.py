@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from appgauge.execution import broadcast_if_small, materialize
 from appgauge.llm.hash_filter import HashFilter
-from appgauge.llm.rows import document_key, spread_join, unused_name
+from appgauge.llm.rows import document_key, unused_name
 from appgauge.llm.words import ALPHANUMERIC, Words, lists_of, ranges
 from appgauge.llm.workers import blocks, text_function
+from appgauge.operators.skew import spread_join
 
 _PROBED = """
     n_words long,
@@ -77,7 +78,7 @@ def find_contamination(
     """
     probed, found, windows = _search(docs, benchmark, matching)
     items = (
-        spread_join(found.select("key", "words").distinct(), windows, "words", "key")
+        spread_join(found.select("key", "words").distinct(), windows, ["words"], "key")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -127,7 +128,7 @@ def _search(
         docs.select(document_key().alias("key"), probe("text").alias("row")).select("key", "row.*")
     )
     probes = probed.select("key", "n_words", F.inline("probes"))
-    found = materialize(_verified(spread_join(probes, prefixes, "shingle", "key")))
+    found = materialize(_verified(spread_join(probes, prefixes, ["shingle"], "key")))
     return probed.select("key", "n_words"), found, windows.select("words", "item_id").distinct()
 
 

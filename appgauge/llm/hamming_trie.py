@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.execution import broadcast_if_small
-from appgauge.llm.workers import ship_package
+from appgauge.execution import broadcast_if_small, ship_package
 
 _PAIRS_AT_ONCE = 1 << 16
 _ALL_BITS = np.uint64(2**64 - 1)

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from appgauge.llm.rows import document_key, join_groups, unused_name
-from appgauge.llm.workers import ship_package
+from appgauge.execution import ship_package
+from appgauge.llm.rows import document_key, unused_name
+from appgauge.operators.skew import join_groups
 
 _CUT = pa.struct(
     {
@@ -56,7 +57,7 @@ def remove_repeated_chunks(
     seams = _seams(docs, paragraph_words)
     repeated = join_groups(
         seams,
-        "hash",
+        ["hash"],
         "key",
         F.count("*").alias("frequency"),
         then=lambda hashes: hashes.where(F.col("frequency") > 1),

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from appgauge.execution import ship_package
 from appgauge.llm.tokenization import TOKEN, worker_encoder
 from appgauge.llm.words import offsets_of
-from appgauge.llm.workers import ship_package
 
 TIERS = (256, 512, 1024, 2048)
 

@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from appgauge.execution import ship_package
 from appgauge.llm.models.boosted_trees import fit_boosted_trees
 from appgauge.llm.models.trees import Trees
 from appgauge.llm.pages.features import Forest, node_features
 from appgauge.llm.words import lists_of
-from appgauge.llm.workers import blocks, ship_package, text_function
+from appgauge.llm.workers import blocks, text_function
 
 
 def fit_extractor(

@@ -14,8 +14,8 @@ from string import ascii_lowercase
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from appgauge.execution import ship_package
 from appgauge.llm.pages.cues import PARTS
-from appgauge.llm.workers import ship_package
 
 
 def sample_layouts(spark: SparkSession, count: int = 3000, first_seed: int = 0) -> DataFrame:

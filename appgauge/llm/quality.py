@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appgauge.execution import ship_package
 from appgauge.llm.labels import binary_labels
 from appgauge.llm.models.isolation_forest import IsolationForest
-from appgauge.llm.workers import ship_package
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30

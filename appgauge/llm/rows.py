@@ -1,14 +1,10 @@
-"""Telling rows apart, and joining on keys that very many rows share."""
+"""Telling rows apart, and keeping working columns clear of a frame's own."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 64
-
 
 def document_key() -> Column:
     """A join key that is never null and tells apart different texts under one id.
@@ -24,35 +20,3 @@ def unused_name(frame: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def join_groups(
-    rows: DataFrame,
-    key: str,
-    spread_by: str,
-    *aggregates: Column,
-    then: Callable[[DataFrame], DataFrame] = lambda groups: groups,
-) -> DataFrame:
-    """Give every row the aggregates of its ``key`` group, without gathering the group in one task.
-
-    Rows are salted by ``spread_by``. While a group is aggregated it notes the salts of its rows,
-    and its result is copied to just those. So a hot key is split over many tasks, and a rare key
-    costs no more than in a plain join.
-
-    Args:
-        then: Applied to the table of groups, to filter it or to join more columns to it. The rows
-            of a group that it removes are dropped, as are rows with a null key.
-    """
-    salt, salts = unused_name(rows, "salt"), unused_name(rows, "salts")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
-    seen = F.bit_or(F.expr(f"shiftleft(1L, {salt})")).alias(salts)
-    groups = then(salted.groupBy(key).agg(seen, *aggregates))
-    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
-    own_salts = F.filter(every_salt, lambda bit: F.getbit(F.col(salts), bit) == 1)
-    copies = groups.withColumn(salt, F.explode(own_salts)).drop(salts)
-    return salted.join(copies, [key, salt]).drop(salt)
-
-
-def spread_join(rows: DataFrame, other: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join on ``key`` in which a key that is hot among ``rows`` is split over tasks."""
-    return join_groups(rows, key, spread_by, then=lambda keys: keys.join(other, key))

@@ -18,9 +18,10 @@ from xxhash import xxh64_intdigest
 from appgauge.execution import materialize
 from appgauge.llm.components import connected_components
 from appgauge.llm.hamming_trie import close_fingerprints
-from appgauge.llm.rows import document_key, join_groups, unused_name
+from appgauge.llm.rows import document_key, unused_name
 from appgauge.llm.words import NON_SPACE, Words, offsets_of, ranges
 from appgauge.llm.workers import text_function
+from appgauge.operators.skew import join_groups
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -87,7 +88,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, max_trie_siz
         rooted = copies.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         return join_groups(
             rooted.withColumn("root", F.coalesce("root", "fingerprint")),
-            "root",
+            ["root"],
             "fingerprint",
             F.min("earliest").alias("keeper"),
             F.sum("copies").alias("component_size"),
@@ -96,7 +97,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, max_trie_siz
     nulls_last = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     return join_groups(
         printed,
-        "fingerprint",
+        ["fingerprint"],
         "key",
         F.min(nulls_last).alias("earliest"),
         F.count("*").alias("copies"),

@@ -21,10 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.execution import broadcast_if_small
+from appgauge.execution import broadcast_if_small, ship_package
 from appgauge.llm.tokenization import worker_encoder
 from appgauge.llm.words import lists_of, offsets_of
-from appgauge.llm.workers import blocks, ship_package
+from appgauge.llm.workers import blocks
 
 _TOKENS = "doc_id long, part int, offset long, n_tokens long, token_ids array<int>"
 _PARTS = "part int, tokens_before long"

@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.execution import broadcast_if_small, materialize
+from appgauge.execution import broadcast_if_small, materialize, ship_package
 from appgauge.llm.labels import binary_labels
 from appgauge.llm.models.factorization_machine import FactorizationMachine, SparseRows
 from appgauge.llm.words import ALPHANUMERIC, Words, lists_of
-from appgauge.llm.workers import blocks, ship_package, text_function
+from appgauge.llm.workers import blocks, text_function
 
 THRESHOLD = 0.7
 

@@ -2,47 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.execution import shared_folder
-from appgauge.files import TemporaryFolder
+from appgauge.execution import ship_package
 
 BLOCK_BYTES = 1 << 19
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_shipped: WeakSet[SparkContext] = WeakSet()
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once, so that they need not have it installed."""
-    context = spark.sparkContext
-    with _shipping:
-        # A package that is not a folder was imported from an archive that Spark already ships.
-        if context in _shipped or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        scratch = TemporaryFolder(spark, shared_folder(spark), "code")
-        path = f"{scratch.folder}/{_PACKAGE.name}-workers.zip"
-        scratch.publish(path, content.getvalue())
-        context.addPyFile(path)
-        _shipped.add(context)
-
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``max_bytes``, with nulls as empty texts. No text is split.
