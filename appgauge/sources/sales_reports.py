@@ -4,11 +4,12 @@
     <root>/<download time, epoch microseconds>/salesreport_YYYYMM.zip
 
 A report is a UTF-8 CSV with a header and possibly a byte-order mark, plain or as the first CSV
-member of a zip. Columns are found by their heading (``Item Price`` or ``item_price``), so reports
-may order them differently and carry others.
+member of a zip. Lines may end in any way, and blank ones are ignored. Columns are found by their
+heading (``Item Price`` or ``item_price``), so reports may order them differently and carry others.
 
-A plain report is split over many tasks. A zip cannot be split: each is inflated by one task, block
-by block, and Spark reads none over 2 GB. Land larger reports unzipped.
+A plain report is split over many tasks. A zip cannot be split, nor can a report with line breaks
+inside quoted fields. Each of those is streamed by one task in blocks, so it may have any size, and
+its rows are then dealt out to the others. The driver only ever sees the headers.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ import csv
 import io
 import re
 import zipfile
-from collections.abc import Callable, Iterator
-from functools import reduce
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,11 +29,23 @@ from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.files import Files
-from appgauge.functions.columns import named
+from appgauge.execution import concurrently, ship_package
+from appgauge.files import Files, worker_file_system
+from appgauge.functions.columns import computed_once, named
 from appgauge.sources.schemas import SALES_FIELDS, STORE_ORDERS
 
-_HEADER_BYTES = 1 << 16
+# Without any one of these no line could count, and the report would empty its month.
+REQUIRED_FIELDS = (
+    "order_charged_timestamp",
+    "financial_status",
+    "package_id",
+    "currency_of_sale",
+    "item_price",
+)
+
+_BLOCK_BYTES = 8 << 20
+_QUOTED = '"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 class _Download(NamedTuple):
@@ -46,26 +61,18 @@ class _Download(NamedTuple):
 def read_sales_reports(spark: SparkSession, root: str) -> DataFrame:
     """The lines of each month's latest download, as text, with ``report_file`` and ``fetched_at``.
 
-    Earlier downloads are not opened. A report without lines gives one line of nulls, so that its
-    month still counts as reported.
+    Earlier downloads are not opened. A report with a header but no lines gives one line of nulls,
+    so that its month still counts as reported. One whose header is missing or lacks any of the
+    `REQUIRED_FIELDS` fails the read, so that it cannot replace a stored month.
     """
-    files = Files(spark, root)
-    reports = [
-        _lines(spark, files, download.path).select(
-            "*",
-            *named(
-                report_file=F.lit(download.name),
-                fetched_at=F.timestamp_micros(F.lit(download.micros)),
-            ),
-        )
-        for download in _latest_downloads(files, root)
-    ]
+    downloads = _latest_downloads(Files(spark, root), root)
+    reports = concurrently(spark, *(partial(_report, spark, download) for download in downloads))
     return reduce(lambda a, b: a.union(b), reports or [spark.createDataFrame([], STORE_ORDERS)])
 
 
 def _latest_downloads(files: Files, root: str) -> list[_Download]:
     downloads = sorted(
-        _Download(int(folder), name, f"{root}/{folder}/{name}")
+        _Download(int(folder), name, files.qualified(f"{root}/{folder}/{name}"))
         for folder in files.names(root)
         for name in files.names(f"{root}/{folder}")
         if name.lower().endswith((".csv", ".zip"))
@@ -74,56 +81,104 @@ def _latest_downloads(files: Files, root: str) -> list[_Download]:
     return [download for download in downloads if download.micros == latest[download.month]]
 
 
-def _lines(spark: SparkSession, files: Files, path: str) -> DataFrame:
-    if path.lower().endswith(".zip"):
-        schema = ", ".join(f"{field} string" for field in SALES_FIELDS)
-        archive = spark.read.format("binaryFile").load(path).select("content")
-        return archive.mapInArrow(_unzipper(SALES_FIELDS), schema).hint("rebalance")
-    header, _, body = files.read_bytes(path, _HEADER_BYTES).partition(b"\n")
-    titles = next(csv.reader([header.decode("utf-8-sig")])) if body.strip() else []
-    position = {"_".join(title.lower().split()): f"_c{index}" for index, title in enumerate(titles)}
-    lines = _read_csv(spark, path, len(titles)) if titles else spark.range(1)
-    missing = F.lit(None).cast("string")
-    return lines.select(*named(**{field: position.get(field, missing) for field in SALES_FIELDS}))
+def _report(spark: SparkSession, download: _Download) -> DataFrame:
+    read = _streamed if _is_zip(download.path) else _split
+    return read(spark, download.path).select(
+        "*",
+        *named(
+            report_file=F.lit(download.name),
+            fetched_at=F.timestamp_micros(F.lit(download.micros)),
+        ),
+    )
+
 
+def _is_zip(path: str) -> bool:
+    return path.lower().endswith(".zip")
 
-def _read_csv(spark: SparkSession, path: str, columns: int) -> DataFrame:
-    # Only a file in which some quoted field spans lines has to be read in one piece.
-    opens_a_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = not spark.read.text(path).where(opens_a_quote).isEmpty()
-    schema = ", ".join(f"_c{index} string" for index in range(columns))
-    return spark.read.csv(path, schema, header=True, escape='"', multiLine=spans_lines)
 
+def _columns(path: str, header: str) -> list[str]:
+    columns = ["_".join(title.lower().split()) for title in next(csv.reader([header]))]
+    if missing := [field for field in REQUIRED_FIELDS if field not in columns]:
+        raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
+    return columns
 
-def _unzipper(fields: tuple[str, ...]) -> Callable:
-    """The task function. It is self-contained, so executors need not have this package."""
 
-    def blocks(archive: zipfile.ZipFile) -> Iterator[pa.RecordBatch]:
-        members = [name for name in archive.namelist() if name.lower().endswith(".csv")]
-        if not members:
-            raise ValueError("A zipped sales report holds no CSV file")
-        stream = archive.open(members[0])
-        titles = next(csv.reader([stream.readline().decode("utf-8-sig")]))
-        if not stream.peek(1):
-            return iter([pa.record_batch({field: pa.nulls(1, pa.string()) for field in fields})])
-        return arrow_csv.open_csv(
+def _split(spark: SparkSession, path: str) -> DataFrame:
+    """A plain report. One parallel pass finds its header and whether each line is a whole row."""
+    line = F.col("value")
+    text = spark.read.text(path).where(line.rlike(r"\S"))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    header, lines, has_broken_rows = (
+        text.withColumn("place", place)
+        .agg(F.min_by(line, "place"), F.count("*"), F.max(line.rlike(_ENDS_INSIDE_QUOTES)))
+        .first()
+    )
+    columns = _columns(path, header or "")
+    if has_broken_rows:
+        return _streamed(spark, path)
+    missing = F.lit(None).cast("string")
+    body = text.where(line != header) if lines > 1 else spark.range(1).select(missing.alias("value"))
+    schema = ", ".join(f"_c{index} string" for index in range(len(columns)))
+    rows = body.select(computed_once(row=F.from_csv(line, schema, {"escape": '"'})))
+    source = {name: f"row._c{index}" for index, name in enumerate(columns)}
+    return rows.select(*named(**{field: source.get(field, missing) for field in SALES_FIELDS}))
+
+
+def _streamed(spark: SparkSession, path: str) -> DataFrame:
+    ship_package(spark)
+    schema = ", ".join(f"{field} string" for field in SALES_FIELDS)
+    task = spark.range(0, 1, numPartitions=1)
+    return task.mapInArrow(partial(_blocks, path), schema).hint("rebalance")
+
+
+def _blocks(path: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with _opened(path) as stream:
+        columns = _columns(path, _first_line(stream).decode("utf-8", "replace"))
+        if not _skip_blanks(stream):
+            yield pa.record_batch({field: pa.nulls(1, pa.string()) for field in SALES_FIELDS})
+            return
+        yield from arrow_csv.open_csv(
             stream,
-            arrow_csv.ReadOptions(
-                column_names=["_".join(title.lower().split()) for title in titles],
-                use_threads=False,
-                block_size=8 << 20,
+            arrow_csv.ReadOptions(column_names=columns, use_threads=False, block_size=_BLOCK_BYTES),
+            arrow_csv.ParseOptions(
+                newlines_in_values=True,
+                invalid_row_handler=lambda row: "error" if row.text.strip() else "skip",
             ),
-            arrow_csv.ParseOptions(newlines_in_values=True),
             arrow_csv.ConvertOptions(
-                column_types=dict.fromkeys(fields, pa.string()),
-                include_columns=fields,
+                column_types=dict.fromkeys(SALES_FIELDS, pa.string()),
+                include_columns=SALES_FIELDS,
                 include_missing_columns=True,
             ),
         )
 
-    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                yield from blocks(zipfile.ZipFile(io.BytesIO(content.as_py())))
 
-    return unzip
+@contextmanager
+def _opened(path: str) -> Iterator[io.BufferedReader]:
+    system, location = worker_file_system(path)
+    with system.open_input_file(location) as source:
+        if _is_zip(path):
+            archive = zipfile.ZipFile(source)
+            members = [name for name in archive.namelist() if name.lower().endswith(".csv")]
+            if not members:
+                raise ValueError(f"{path} holds no CSV file")
+            source = archive.open(members[0])
+        yield io.BufferedReader(source)
+
+
+def _first_line(stream: io.BufferedReader) -> bytearray:
+    if stream.peek().startswith(BOM_UTF8):
+        stream.read(len(BOM_UTF8))
+    _skip_blanks(stream)
+    line = bytearray()
+    while (byte := stream.read(1)) not in (b"", b"\r", b"\n"):
+        line += byte
+    return line
+
+
+def _skip_blanks(stream: io.BufferedReader) -> bool:
+    """Move past white space, however much there is, and tell whether anything follows."""
+    while ahead := stream.peek():
+        stream.read(len(ahead) - len(ahead.lstrip()))
+        if not ahead.isspace():
+            return True
+    return False

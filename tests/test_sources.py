@@ -10,7 +10,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from appgauge import DayRange
+from appgauge import DayRange, Tables
+from appgauge.jobs.sales import MONTHLY_SALES, load_sales_reports
 from appgauge.operators import ledger, sales
 from appgauge.settings import DEMO
 from appgauge.sources import feeds
@@ -20,9 +21,13 @@ from tests.builders import event, frame, land_shards, march, values
 from tests.compare import assert_same_table
 
 
-def report(*lines, header=("Extra", "Product Title", "Item Price", "order_number")):
+def report(*lines, newline="\r\n"):
+    """A report of lines (anything, title, price, order number), all charged at one time."""
+    header = ["Extra", "Product Title", "Item Price", "order_number"]
+    header += ["Order Charged Timestamp", "Financial Status", "Package ID", "Currency of Sale"]
+    charged = ([*line, "1741000000", "Charged", "example.harbor", "KRW"] for line in lines)
     text = io.StringIO()
-    csv.writer(text).writerows([header, *lines])
+    csv.writer(text, lineterminator=newline).writerows([header, *charged])
     return text.getvalue().encode("utf-8-sig")
 
 
@@ -62,9 +67,46 @@ def test_an_empty_report_replaces_its_month_and_still_counts(spark, tmp_path, ex
     assert sales.Coverage.of(monthly) == sales.Coverage(("202503",), None, None)
 
 
+THREE_ORDERS = [["", "", "100", number] for number in "abc"]
+
+
+@pytest.mark.parametrize("extension", ["csv", "zip"])
+@pytest.mark.parametrize(
+    "content",
+    [
+        report(*THREE_ORDERS, newline="\r"),
+        report(*THREE_ORDERS, newline="\n" * 70_000),
+        b" \n" * 70_000 + report(*THREE_ORDERS, newline="\n \n")[3:],
+    ],
+    ids=["carriage returns", "blank lines after the header", "blank lines before it"],
+)
+def test_no_order_is_lost_to_line_ends_or_padding(spark, tmp_path, extension, content):
+    land_report(tmp_path, 1, f"sales report 100%_202503.{extension}", content)
+    assert values(read_sales_reports(spark, str(tmp_path)), "order_number") == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("extension", ["csv", "zip"])
+def test_an_unreadable_header_fails_and_keeps_the_stored_month(spark, store, tmp_path, extension):
+    root = tmp_path / "reports"
+    root.mkdir()
+
+    def load(download, content):
+        land_report(root, download, f"salesreport_202503.{extension}", content)
+        lines = read_sales_reports(spark, str(root))
+        load_sales_reports(store, Tables(spark, "", {"store_orders": lines}), DEMO)
+
+    load(1, report(*THREE_ORDERS))
+    # Failed downloads, made up for the test.
+    for download, content in enumerate([b"", b"<html>Please sign in</html>", b"\xff\xfe\x01"], 2):
+        with pytest.raises(Exception, match="lacks order_charged_timestamp"):
+            load(download, content)
+    assert values(store.read(MONTHLY_SALES), "net") == [300]
+
+
 def test_a_large_plain_report_is_read_by_several_tasks(spark, tmp_path):
     lines = (["", "t" * 200, "1", str(number)] for number in range(50_000))
-    land_report(tmp_path, 1, "salesreport_202503.csv", report(*lines))
+    with_a_stray_quote = report(*lines).replace(b"ttt", b't"t', 1)
+    land_report(tmp_path, 1, "salesreport_202503.csv", with_a_stray_quote)
     orders = read_sales_reports(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
     distinct_orders, tasks = orders.agg(
         F.count_distinct("order_number"), F.count_distinct("task")
