@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.execution import materialize
-from appgauge.functions.columns import named
-from appgauge.operators.merges import upsert
-from appgauge.operators.shards import SHARD, robot_traffic, without_robots
+from appgauge.functions.columns import holds, named
+from appgauge.operators.shards import SHARD, is_human
 from appgauge.settings import DayRange, Settings
 from appgauge.sinks.store import Store, Table
 from appgauge.sources import schemas
 from appgauge.sources.events import flatten_events, with_parameters
-from appgauge.sources.shard_folders import read_shard_folders
+from appgauge.sources.shard_folders import Shard, list_shards, read_shards
 
 # Purchases and forgeries are rare. Sorting by name lets their jobs skip the other events' pages.
 EVENTS = Table(
@@ -24,12 +24,13 @@ EVENTS = Table(
     clustered=True,
     sorted_by=("event_name", "app"),
 )
-SHARDS = Table(
-    "event_shards", "app string, table_date date, is_intraday boolean, events bigint, robots bigint"
-)
+# Robots' rows and replaced intraday shards, which purchases, refunds and live reports do count.
+SET_ASIDE = Table("events_set_aside", schemas.FLAT_EVENTS, partition="table_date", prunable=True)
 
 # Shards smaller than this on average are shuffled into fewer files; others are written as read.
-_COMPACT_BELOW_ROWS = 100_000
+COMPACT_BELOW_ROWS = 100_000
+
+_HELD = "events.shards"
 
 
 def load_event_shards(
@@ -39,37 +40,53 @@ def load_event_shards(
     dates: DayRange | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Load the shard folders under ``folder``, all or those of some ``dates``, without robots.
+    """Load the new or changed shard folders under ``folder``, all or those of some ``dates``.
 
-    Each app and date is held as one shard. A loaded shard replaces the held one, except that an
-    intraday shard never replaces a final one. Returns the rows and robot rows loaded per app.
+    `EVENTS` holds each app and date's final shard, or else its intraday one, without robots. A
+    folder whose files have the sizes and times of the last load is not opened, and dates without a
+    new shard are not rewritten. Returns the rows and robot rows loaded per app.
     """
-    raw = read_shard_folders(store.spark, folder, dates, file_format)
-    events = flatten_events(raw, settings.zone)
-
-    def ranked(shards: DataFrame, is_loaded: bool) -> DataFrame:
-        return shards.select(
-            "*", *named(is_final=~F.col("is_intraday"), is_loaded=F.lit(is_loaded))
+    spark, held = store.spark, store.mark(_HELD, {})
+    stamps = list_shards(spark, folder, dates)
+    changed = [shard for shard, stamp in stamps.items() if held.get(shard.folder) != stamp]
+    fresh = flatten_events(read_shards(spark, folder, changed, file_format), settings.zone)
+    # One row per shard that has rows. This reads no column of the files.
+    sizes = {tuple(key): size for *key, size in fresh.groupBy(*SHARD).count().collect()}
+    loaded = [shard for shard in changed if shard.key in sizes]
+    touched = {shard.table_date.isoformat() for shard in loaded}
+    if loaded:
+        held = held | {shard.folder: stamps[shard] for shard in loaded}
+        nearby = [s for s in map(Shard.in_folder, held) if s.table_date.isoformat() in touched]
+        finals = {(shard.app, shard.table_date) for shard in nearby if not shard.is_intraday}
+        replaced = [s for s in nearby if s.is_intraday and (s.app, s.table_date) in finals]
+        counts = holds(is_human()) & ~_is_in(replaced)
+        rows = fresh.unionByName(_all_rows(store, touched).where(~_is_in(loaded)))
+        counted = rows.where(counts)
+        if sum(sizes.values()) < COMPACT_BELOW_ROWS * len(loaded):
+            counted = counted.hint("rebalance", "table_date")
+        store.commit(
+            EVENTS.replace(counted, touched),
+            SET_ASIDE.replace(rows.where(~counts), touched),
+            marks={_HELD: held},
         )
-
-    held, offered = ranked(store.read(SHARDS), False), ranked(robot_traffic(events), True)
-    shards = materialize(upsert(held, offered, ["app", "table_date"], "is_final"))
-    loaded = shards.where("is_loaded")
-    (mean_rows,) = loaded.agg(F.avg("events")).first()
-    if mean_rows is not None:
-        chosen = events.join(loaded.select(*SHARD), list(SHARD), "semi")
-        touched = store.touched(EVENTS, loaded)
-        others = store.read(EVENTS, touched).join(loaded, ["app", "table_date"], "anti")
-        rows = without_robots(chosen).unionByName(others)
-        if mean_rows < _COMPACT_BELOW_ROWS:
-            rows = rows.hint("rebalance", "table_date")
-        store.commit(EVENTS.replace(rows, touched), SHARDS.overwrite(shards))
-    return loaded.groupBy("app").agg(*named(events=F.sum("events"), robots=F.sum("robots")))
+    by_app = _all_rows(store, touched).where(_is_in(loaded)).groupBy("app")
+    return by_app.agg(*named(events=F.count("*"), robots=F.count_if(~holds(is_human()))))
 
 
 def loaded_event_log(store: Store) -> DataFrame:
-    """The loaded events as operators expect them. Shards are already chosen and robots removed."""
-    return with_parameters(store.read(EVENTS)).withColumn("superseded", F.lit(False))
+    """The loaded events with those set aside. Every job finds in them what it would in raw ones."""
+    return with_parameters(_all_rows(store))
+
+
+def _all_rows(store: Store, dates: Collection[str] | None = None) -> DataFrame:
+    return store.read(EVENTS, dates).unionByName(store.read(SET_ASIDE, dates))
+
+
+def _is_in(shards: Collection[Shard]) -> Column:
+    names = [f"{shard.table_date} {int(shard.is_intraday)} {shard.app}" for shard in shards]
+    on_their_dates = F.col("table_date").isin({shard.table_date for shard in shards})
+    name = F.concat_ws(" ", "table_date", F.col("is_intraday").cast("int"), "app")
+    return on_their_dates & name.isin(names)
 
 
 def event_overview(events: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ App names are percent-encoded where a folder name needs it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -22,43 +24,80 @@ from appgauge.settings import DayRange
 from appgauge.sources import schemas
 
 
+class Shard(NamedTuple):
+    """A shard, and its folder below the root."""
+
+    folder: str
+    app: str
+    table_date: date
+    is_intraday: bool
+
+    @classmethod
+    def in_folder(cls, path: str) -> Shard:
+        app, name = path.split("/")[-2:]
+        day, is_intraday = date.fromisoformat(name[-8:]), name.startswith("events_intraday_")
+        return cls(f"{app}/{name}", unquote(app), day, is_intraday)
+
+    @property
+    def key(self) -> tuple[str, date, bool]:
+        return self.app, self.table_date, self.is_intraday
+
+
 def read_shard_folders(
     spark: SparkSession, root: str, days: DayRange | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """All apps' raw events, with ``app``, ``table_date`` and ``is_intraday`` from the folders.
 
     With ``days``, the folders of other dates are not opened. ``file_format`` is ``parquet`` or
-    ``json``. Each folder's name is parsed once, and the rows look it up.
+    ``json``.
     """
-    pattern = f"{root.rstrip('/')}/[^_.]*/events_{{,intraday_}}{_date_pattern(days)}"
-    folders = Files(spark, root).matching(pattern)
-    if not folders:
+    return read_shards(spark, root, _find_shards(spark, root, days), file_format)
+
+
+def list_shards(spark: SparkSession, root: str, days: DayRange | None = None) -> dict[Shard, str]:
+    """The shards that have files, each with a stamp of their names, sizes and times.
+
+    Spark lists the folders in parallel. No file is opened.
+    """
+    shards = {shard.folder: shard for shard in _find_shards(spark, root, days)}
+    if not shards:
+        return {}
+    files = spark.read.load([f"{root}/{folder}" for folder in shards], "binaryFile")
+    described = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    stamps = _with_folder(files).groupBy("folder").agg(F.hex(F.bit_xor(described)))
+    return {shards[folder]: stamp for folder, stamp in stamps.collect()}
+
+
+def read_shards(
+    spark: SparkSession, root: str, shards: Sequence[Shard], file_format: str = "parquet"
+) -> DataFrame:
+    """The raw events of some shards. Each folder's name is parsed once, and the rows look it up."""
+    if not shards:
         return spark.createDataFrame([], schemas.APP_EVENTS)
-    shards = spark.createDataFrame(pa.Table.from_pylist([_shard(path) for path in folders]))
+    names = spark.createDataFrame(pa.Table.from_pylist([shard._asdict() for shard in shards]))
+    folders = [f"{root}/{shard.folder}" for shard in shards]
     rows = spark.read.load(folders, file_format, schemas.SHARD_FILE, mode="FAILFAST")
-    # Spark reports a file's path as a URI, in which a plus sign stands for itself.
-    in_uri = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-    decoded = F.expr("IF(contains(in_uri, '%'), url_decode(replace(in_uri, '+', '%2B')), in_uri)")
     return (
-        rows.select("*", computed_once(in_uri=in_uri))
-        .withColumn("folder", decoded)
-        .join(broadcast_if_small(shards), "folder")
+        _with_folder(rows)
+        .join(broadcast_if_small(names), "folder")
         .select("app", "table_date", "is_intraday", *rows.columns)
     )
 
 
+def _with_folder(rows: DataFrame) -> DataFrame:
+    # Spark reports a file's path as a URI, in which a plus sign stands for itself.
+    in_uri = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+    decoded = F.expr("IF(contains(in_uri, '%'), url_decode(replace(in_uri, '+', '%2B')), in_uri)")
+    return rows.select("*", computed_once(in_uri=in_uri)).withColumn("folder", decoded)
+
+
+def _find_shards(spark: SparkSession, root: str, days: DayRange | None) -> list[Shard]:
+    pattern = f"{root.rstrip('/')}/[^_.]*/events_{{,intraday_}}{_date_pattern(days)}"
+    return [Shard.in_folder(path) for path in Files(spark, root).matching(pattern)]
+
+
 def _date_pattern(days: DayRange | None) -> str:
     if days is None:
         return "[0-9]" * 8
     suffixes = (f"{days.start + timedelta(offset):%Y%m%d}" for offset in range(days.days))
     return f"{{{','.join(suffixes)}}}"
-
-
-def _shard(path: str) -> dict:
-    app, name = path.split("/")[-2:]
-    return {
-        "folder": f"{app}/{name}",
-        "app": unquote(app),
-        "table_date": date.fromisoformat(name[-8:]),
-        "is_intraday": name.startswith("events_intraday_"),
-    }
