@@ -15,7 +15,7 @@ from appgauge.operators import widgets
 from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import prefer_final, without_robots
 from appgauge.settings import DayRange, Settings
-from appgauge.sinks.reports import Report, Section, report_table
+from appgauge.sinks.reports import Attachment, Report, Section, report_table
 from appgauge.sinks.store import Store, Table
 from appgauge.sources.tables import Tables
 
@@ -55,6 +55,7 @@ def _publish(
     newcomers = everyone.where(widgets.is_newcomer(window.start))
     plays = shared(lambda: widgets.level_plays(everyone, registry, window.start))
     values = shared(lambda: widgets.widget_values(everyone, registry))
+    max_values = shared(lambda: widgets.max_value_distribution(values()))
 
     def head() -> DataFrame:
         with_data = shards.select("app", F.lit("ok").alias("status")).distinct()
@@ -71,20 +72,21 @@ def _publish(
         )
 
     def parameter_widgets() -> DataFrame:
+        """All widgets. A distribution has no bound, so it only tells its ``attached_rows``."""
+        distributions = max_values().groupBy("app", "widget_no")
         kinds = {
-            widgets.BREAKDOWN: widgets.param_breakdown,
-            widgets.MAXVAL: widgets.max_value_distribution,
-            widgets.CROSSTAB: widgets.param_crosstab,
+            widgets.BREAKDOWN: widgets.param_breakdown(values()),
+            widgets.MAXVAL: distributions.agg(F.count("*").alias("attached_rows")),
+            widgets.CROSSTAB: widgets.param_crosstab(values()),
         }
-        return union_all(
-            evaluate(values()).withColumn("kind", F.lit(kind)) for kind, evaluate in kinds.items()
-        )
+        return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
 
     sections = {
         "funnel": Section(lambda: widgets.declared_funnel(newcomers, registry), "step_no"),
         "level_stats": Section(lambda: widgets.with_walls(widgets.level_stats(plays())), "level"),
         "level_reach": Section(lambda: widgets.level_reach(plays()), "level"),
-        "widgets": Section(parameter_widgets, "widget_no, -events, max_value"),
+        "widgets": Section(parameter_widgets, "widget_no, -events"),
+        "max_values": Attachment(max_values, "widget_no, max_value"),
     }
     report = Report(store, DOCUMENTS, head, sections)
     other_games = store.read(FUNNELS).where(~F.col("app").isin(*games))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -11,11 +10,11 @@ from pyspark.sql import functions as F
 
 from appgauge.execution import materialize_all
 from appgauge.files import Files
+from appgauge.functions.columns import named
+from appgauge.functions.numbers import or_zero
 from appgauge.operators.shaping import union_all
 from appgauge.sinks.store import Store, Table, Write
 
-MAX_INLINE_ROWS = 50_000
-
 
 def report_table(name: str) -> Table:
     """A table of documents, one file per app."""
@@ -24,20 +23,32 @@ def report_table(name: str) -> Table:
 
 @dataclass(frozen=True)
 class Section:
-    """An array in each app's document: what builds its rows, and SQL keys to sort them by."""
+    """An array in each app's document: what builds its rows, and SQL keys to sort them by.
+
+    A document is assembled in one task, so its sections must not grow with the app's audience.
+    """
 
     build: Callable[[], DataFrame]
     order: str
 
+    @property
+    def key(self) -> str:
+        return f"struct({self.order})"
+
+
+class Attachment(Section):
+    """A section that grows with the users or their values.
+
+    Whatever its size, it is written in parallel as JSON Lines to the table ``<report>.<section>``,
+    in order within and across an app's files. The document has ``{"table", "rows"}`` in its place.
+    """
+
 
 class Report:
     """Documents made of a ``head`` row per app and any number of sections.
 
     The head and the sections are computed side by side, once; ``head`` and ``rows`` then hold them.
-
-    A document is assembled in one task, so it must stay small. An app's section with more than
-    ``max_inline_rows`` rows is instead written whole, and in parallel, as JSON Lines in the table
-    ``<report>.<section>``. The document names such sections in ``attached``.
+    Every document ends with ``attached``, the names of its attachments.
     """
 
     def __init__(
@@ -46,69 +57,56 @@ class Report:
         table: Table,
         head: Callable[[], DataFrame],
         sections: dict[str, Section],
-        max_inline_rows: int = MAX_INLINE_ROWS,
     ):
-        self._store, self._table, self._sections = store, table, sections
-        self._max_inline_rows = max_inline_rows
+        self._table, self._sections = table, sections
+        self._attachments = {
+            name: Table(
+                f"{table.name}.{name}",
+                partition="app",
+                clustered=True,
+                sorted_by=(section.key,),
+                file_format="json",
+            )
+            for name, section in sections.items()
+            if isinstance(section, Attachment)
+        }
         builders = (section.build for section in sections.values())
         self.head, *built = materialize_all(store.spark, head, *builders)
         self.rows: dict[str, DataFrame] = dict(zip(sections, built, strict=True))
 
     def writes(self, apps: Collection[str] | None = None) -> list[Write]:
         """The writes that replace the documents of ``apps``, or all documents."""
-        oversized = self._oversized()
-        writes = [Write(self._table, self._documents(oversized), apps)]
-        for name, rows in self.rows.items():
-            attachment = report_table(f"{self._table.name}.{name}")
-            if oversized[name] or self._store.folders(attachment):
-                writes.append(Write(attachment, rows.where(_is_one_of(oversized[name])), apps))
+        writes = [Write(self._table, self._documents(), apps)]
+        for name, table in self._attachments.items():
+            in_ranges = self.rows[name].repartitionByRange("app", F.expr(self._sections[name].key))
+            writes.append(Write(table, in_ranges, apps))
         return writes
 
-    def _oversized(self) -> dict[str, list[str]]:
-        """Per section, the apps for which it is too long to inline."""
-        entries = union_all(
-            rows.select("app", F.lit(name).alias("section")) for name, rows in self.rows.items()
-        )
-        sizes = entries.groupBy("section", "app").count()
-        apps = defaultdict(list)
-        for section, app, _ in sizes.where(F.col("count") > self._max_inline_rows).collect():
-            apps[section].append(app)
-        return apps
-
-    def _documents(self, oversized: dict[str, list[str]]) -> DataFrame:
-        # Each section gets a column of its own, so one shuffle gathers them all.
-        entries = union_all(
-            rows.where(~_is_one_of(oversized[name])).select(
-                "app",
-                F.struct(
-                    F.expr(f"struct({self._sections[name].order})").alias("key"),
-                    F.struct(*rows.drop("app").columns).alias("row"),
-                ).alias(name),
-            )
-            for name, rows in self.rows.items()
-        )
+    def _documents(self) -> DataFrame:
         fields = self.head.drop("app").columns
         heads = self.head.select("app", F.struct(*fields).alias("head"))
-        attached = (F.when(_is_one_of(apps), name) for name, apps in oversized.items() if apps)
+        attached = F.lit(list(self._attachments)).cast("array<string>")
+        # Each section gets a column of its own, so one shuffle gathers them all.
         return (
-            union_all([heads, entries])
+            union_all([heads, *map(self._entries, self.rows)])
             .groupBy("app")
-            .agg(
-                F.first("head", ignorenulls=True).alias("head"),
-                *(F.sort_array(F.collect_list(name))["row"].alias(name) for name in self.rows),
-            )
+            .agg(F.first("head", ignorenulls=True).alias("head"), *map(self._gathered, self.rows))
             .where("head IS NOT NULL")
-            .select(
-                "app",
-                "head.*",
-                *self.rows,
-                F.array_compact(F.array(*attached).cast("array<string>")).alias("attached"),
-            )
+            .select("app", "head.*", *self.rows, attached.alias("attached"))
         )
 
-
-def _is_one_of(apps: list[str]) -> Column:
-    return F.col("app").isin(apps)
+    def _entries(self, name: str) -> DataFrame:
+        rows = self.rows[name]
+        if name in self._attachments:
+            return rows.groupBy("app").agg(F.count("*").alias(name))
+        key, row = F.expr(self._sections[name].key), F.struct(*rows.drop("app").columns)
+        return rows.select("app", F.struct(*named(key=key, row=row)).alias(name))
+
+    def _gathered(self, name: str) -> Column:
+        if name in self._attachments:
+            table = F.lit(self._attachments[name].name)
+            return F.struct(*named(table=table, rows=or_zero(F.sum(name)))).alias(name)
+        return F.sort_array(F.collect_list(name))["row"].alias(name)
 
 
 def intact_documents(store: Store, table: Table, fields: str) -> DataFrame:

@@ -45,7 +45,7 @@ class Table:
             and a filter on the column skips them.
         newest_first: A column by which each partition's files are ordered, descending.
         clustered: The rows arrive grouped by partition and are written without a shuffle.
-        sorted_by: Columns that each file is sorted by, so that a filter on them skips most of it.
+        sorted_by: SQL keys that each file is sorted by, so that a filter on them skips most of it.
     """
 
     name: str
@@ -123,7 +123,7 @@ class Store:
         return {partition: f"{self.root}/{folder}" for partition, folder in folders.items()}
 
     def retired_paths(self) -> list[str]:
-        """Earlier manifests and the writes that no table uses any more.
+        """Earlier manifests, and the writes and single partitions that no table uses any more.
 
         Ask while no batch job is running. A stream may run, as its one unfinished write is always
         for the next version. The paths can be deleted once the readers that began before the latest
@@ -133,12 +133,13 @@ class Store:
         retired = [f"{manifests}/{name}" for name in self._files.names(manifests)[:-1]]
         latest = self._latest_manifest()
         for name, entry in latest["tables"].items():
-            current = {folder.split("/")[1] for folder in entry["folders"].values()}
-            retired += [
-                f"{self.root}/{name}/{write}"
-                for write in self._files.names(f"{self.root}/{name}")
-                if write not in current and _version_of(write) <= latest["version"]
-            ]
+            current = {f"{self.root}/{folder}" for folder in entry["folders"].values()}
+            for write in self._files.names(f"{self.root}/{name}"):
+                path = f"{self.root}/{name}/{write}"
+                if path not in current and _version_of(write) <= latest["version"]:
+                    parts = [f"{path}/{part}" for part in self._files.names(path)]
+                    unused = [part for part in parts if part not in current]
+                    retired += [path] if unused == parts else unused
         return retired
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
@@ -238,7 +239,8 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
     if not table.clustered:
         rows = rows.hint("rebalance", folder)
-    return rows.sortWithinPartitions(folder, *table.sorted_by) if table.sorted_by else rows
+    order = [F.expr(key) for key in table.sorted_by]
+    return rows.sortWithinPartitions(folder, *order) if order else rows
 
 
 def _version_of(write_folder: str) -> int:

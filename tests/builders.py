@@ -224,6 +224,17 @@ def documents(store: Store, table: Table) -> dict[str, dict]:
     return found
 
 
+def section_rows(store: Store, document: dict, name: str) -> list[dict]:
+    """A section of a document, read from its files in order if it is attached."""
+    if name not in document["attached"]:
+        return document[name]
+    folder = store.folders(store.tables()[document[name]["table"]]).get(document["app"])
+    files = sorted(Path(folder).glob("*.json")) if folder else []
+    rows = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    assert len(rows) == document[name]["rows"]
+    return rows
+
+
 def write_tables_by_app(folder: Path, app_events: list[dict], **rows: list[dict]) -> str:
     """As `write_tables`, with the events in one sub-folder per app."""
     folder.mkdir(parents=True, exist_ok=True)

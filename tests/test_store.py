@@ -14,9 +14,9 @@ from appgauge.execution import (
     scratch_scope,
     shared_folder,
 )
-from appgauge.sinks.reports import Report, Section, report_table
+from appgauge.sinks.reports import Attachment, Report, Section, report_table
 from appgauge.sinks.store import Table
-from tests.builders import documents, stopping_before_commit, values
+from tests.builders import documents, section_rows, stopping_before_commit, values
 
 COUNTS = Table("counts", "app string, n bigint", partition="app")
 DOCUMENTS = report_table("report")
@@ -86,20 +86,29 @@ def test_documents_sort_their_arrays_and_keep_nulls(store, rows):
     }
 
 
-def test_an_oversized_section_is_attached_whole_until_it_shrinks(store, rows):
-    def publish(size):
-        section = Section(lambda: rows(("small", 0), *(("big", n) for n in range(size))), "n")
-        report = Report(
-            store, DOCUMENTS, lambda: rows(("big", 0), ("small", 0)), {"items": section}, 3
-        )
-        store.commit(*report.writes())
-        published = {
-            app: (len(d["items"]), d["attached"]) for app, d in documents(store, DOCUMENTS).items()
-        }
-        return published, values(store.read(report_table("report.items")), "n")
-
-    assert publish(4) == ({"big": (0, ["items"]), "small": (1, [])}, [0, 1, 2, 3])
-    assert publish(3) == ({"big": (3, []), "small": (1, [])}, [])
+@pytest.mark.parametrize("size", [3, 60_000])
+def test_a_report_has_one_layout_at_every_size(spark, store, rows, small_partitions, size):
+    items = spark.range(size).selectExpr("'big' AS app", "id AS n").repartition(5)
+    sections = {"inline": Section(lambda: items, "-n"), "beside": Attachment(lambda: items, "-n")}
+    store.commit(*Report(store, DOCUMENTS, lambda: rows(("big", 0), ("none", 0)), sections).writes())
+    published = documents(store, DOCUMENTS)
+    for app, count in (("big", size), ("none", 0)):
+        document, in_order = published[app], [{"n": n} for n in reversed(range(count))]
+        assert document["attached"] == ["beside"]
+        assert document["beside"] == {"table": "report.beside", "rows": count}
+        assert document["inline"] == in_order
+        assert section_rows(store, document, "beside") == [{"app": app, **row} for row in in_order]
+
+
+def test_a_write_that_is_still_open_is_not_listed_as_retired(spark, store, rows):
+    store.commit(COUNTS.overwrite(rows(("a", 1))))
+    with stopping_before_commit():
+        store.commit(COUNTS.overwrite(rows(("a", 2))))
+    assert Store(spark, store.root).retired_paths() == []
+
+    replaced_and_abandoned = sorted(map(str, Path(store.root, "counts").iterdir()))
+    store.commit(COUNTS.overwrite(rows(("a", 2))))
+    assert [path for path in store.retired_paths() if "/counts/" in path] == replaced_and_abandoned
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
