@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from appgauge.jobs import (
     anomalies,
     board,
+    disputes,
     event_load,
     feedback,
     feeds,
     ingame,
+    ladders,
     ledger,
     live,
     markets,
@@ -27,6 +29,7 @@ from appgauge.jobs import (
     purchases,
     refunds,
     revenue,
+    rollup,
     sales,
     snapshots,
     widgets,
@@ -42,6 +45,7 @@ from appgauge.sources.shard_folders import read_shard_folders
 from appgauge.sources.tables import Tables
 from appgauge.streaming.activity import stream_dau, stream_feedback_counts
 from appgauge.streaming.arrivals import Arrivals
+from appgauge.streaming.audience import stream_live_audience
 from appgauge.streaming.certificates import stream_certificate_watch
 from appgauge.streaming.ledger import stream_ledger_upsert
 from appgauge.streaming.signups import stream_signup_tracker
@@ -68,10 +72,14 @@ JOBS: dict[str, Callable[..., Any]] = {
     "snapshots": snapshots.snapshot_users,
     "anomalies": anomalies.watch_anomalies,
     "country-roi": markets.publish_country_roi,
+    "ladders": ladders.publish_ladders,
+    "disputes": disputes.publish_disputes,
+    "user-days": rollup.roll_up_user_days,
 }
 
 STREAMS: dict[str, Callable[..., Any]] = {
     "dau": stream_dau,
+    "audience": stream_live_audience,
     "signups": stream_signup_tracker,
     "certificates": stream_certificate_watch,
     "feedback": stream_feedback_counts,
@@ -139,9 +147,10 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, reads)
     query.add_argument("name", choices=named_queries(), metavar="QUERY")
     query.add_argument("--tags", nargs="+", help="user_timeline: only users with these tags")
-    query.add_argument("--day", type=date.fromisoformat, help="user_timeline, purchase_trace")
+    query.add_argument("--day", type=date.fromisoformat, help="timelines, traces and disputes")
+    query.add_argument("--days", type=int, help="spec_drift_audit: the days that count as recent")
     query.add_argument("--currency", help="purchase_trace")
-    query.add_argument("--country", help="purchase_trace")
+    query.add_argument("--country", help="a name; for payment_dispute_job, a code")
     query.add_argument("--name-contains", help="ecpm_by_country: text in the app's ad names")
 
     run = command("run", _run, reads, keeps)
@@ -149,6 +158,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("--days", type=int, help="length of the window or look-back, for backfills")
     run.add_argument("--apps", nargs="+", help="only these apps")
     run.add_argument("--force", action="store_const", const=True, help="ingame: rebuild all")
+    run.add_argument("--day", type=date.fromisoformat, help="disputes: only this day")
+    run.add_argument("--country", help="disputes: only this buyers' country code")
+    run.add_argument("--ladder-of", metavar="APP", help="follow the steps that this game declares")
     run.add_argument("--events", metavar="STORE", help="read the events that load-shards put there")
     run.add_argument(
         "--landed",
@@ -164,11 +176,16 @@ def _parser() -> ArgumentParser:
     load.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     load.add_argument("--format", choices=("parquet", "json"), default="parquet")
 
+    importing = command("import-ledger", _import_ledger, reads, keeps)
+    importing.add_argument("--input", required=True, help='a document of {"daily": [...]}')
+    importing.add_argument(
+        "--field", nargs=2, action="append", required=True, metavar=("FIELD", "SERIES")
+    )
+
     stream = command("stream", _stream, keeps)
     stream.add_argument("name", choices=STREAMS, metavar="STREAM")
     stream.add_argument("--input", nargs="+", required=True, help="folder; ledger: spend, then ads")
     stream.add_argument("--format", choices=("parquet", "json"), default="parquet")
-    stream.add_argument("--keep-days", type=int, help="dau, certificates: forget older days")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     show = command("show", _show, keeps)
@@ -206,20 +223,31 @@ def _options(args: Namespace, function: Callable, *names: str) -> dict[str, Any]
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over the raw tables."""
     query = named_queries()[args.name]
-    options = _options(args, query, "tags", "day", "currency", "country", "name_contains")
+    options = _options(args, query, "tags", "day", "days", "currency", "country", "name_contains")
     return query(spark, args.tables, _settings(args), **options)
 
 
 def _run(spark: SparkSession, args: Namespace) -> Any:
     """Run a job that updates a store."""
     job = JOBS[args.name]
-    options = _options(args, job, "days", "apps", "force")
+    options = _options(args, job, "days", "apps", "force", "day", "country")
     if unknown := dict(args.landed).keys() - READERS.keys():
         raise SystemExit(f"No reader for landed {', '.join(sorted(unknown))}")
     landed_tables = {table: READERS[table](spark, folder) for table, folder in args.landed}
     events = event_load.loaded_event_log(Store(spark, args.events)) if args.events else None
     tables = Tables(spark, args.tables, landed_tables, events)
-    return job(Store(spark, args.store), tables, _settings(args), **options)
+    settings = _settings(args)
+    if args.ladder_of:
+        ladder = ladders.declared_ladder(tables["app_registry"], args.ladder_of)
+        settings = replace(settings, ladder=ladder)
+    return job(Store(spark, args.store), tables, settings, **options)
+
+
+def _import_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Start a store's ledger from one that was kept as a JSON document."""
+    entries = landed.read_daily_ledger(spark, args.input, dict(args.field))
+    tables = Tables(spark, args.tables, {"ledger_entries": entries})
+    ledger.load_ledger_entries(Store(spark, args.store), tables, _settings(args))
 
 
 def _load_shards(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -231,9 +259,7 @@ def _load_shards(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process arriving files into a store."""
     start = STREAMS[args.name]
-    options = _options(args, start, "keep_days")
-    if _takes(start, "settings"):
-        options["settings"] = _settings(args)
+    options = {"settings": _settings(args)} if _takes(start, "settings") else {}
     arrivals = (Arrivals(folder, args.format) for folder in args.input)
     start(Store(spark, args.store), *arrivals, every=args.every, **options).awaitTermination()
 

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from appgauge.functions import params
 from appgauge.functions.columns import lookup
 from appgauge.functions.numbers import or_zero
 
+# In a declared ladder, watching an ad proves no earlier stage.
+SIDE_EVENT = "ad_impression"
+
 
 @dataclass(frozen=True)
 class Stage:
     """A stage is logged by an ``event`` whose ``field`` is a text or reaches a number.
 
-    By default that is an ``onb_step`` whose ``step`` is the stage's own name.
+    By default that is an ``onb_step`` whose ``step`` is the stage's own name. With ``filters``,
+    it is instead an ``event`` whose parameters, read as text, each have one of the given values.
     """
 
     name: str
@@ -25,6 +31,7 @@ class Stage:
     field: str = "step"
     equals: str | None = None
     at_least: int | None = None
+    filters: tuple[tuple[str, tuple[str, ...]], ...] | None = None
 
 
 @dataclass(frozen=True)
@@ -32,15 +39,43 @@ class Ladder:
     """``spine`` stages are passed in order; ``side`` stages are independent of all others.
 
     Bit *i* of a stage mask stands for stage *i*, counting the spine first.
+
+    Attributes:
+        milestones: The stages on which markets are compared; by default the whole spine.
+        conversion: The two stages between which builds are compared, if any.
     """
 
     spine: tuple[Stage, ...]
     side: tuple[Stage, ...] = ()
+    milestones: tuple[str, ...] = ()
+    conversion: tuple[str, str] | None = None
 
     def __post_init__(self) -> None:
+        if not self.spine:
+            raise ValueError("A ladder needs at least one spine stage")
         if len(self.names) > 63:
             raise ValueError("A stage mask holds at most 63 stages")
 
+    @classmethod
+    def declared(cls, steps: Sequence[Mapping | None]) -> Ladder:
+        """The ladder of a game's ``funnel_steps``, each a ``label``, ``event`` and ``filters``."""
+        stages = [
+            Stage(
+                step.get("label") or f"step_{number}",
+                step.get("event"),
+                filters=tuple(
+                    (test["param"], tuple(test["accept"] or ()))
+                    for test in filter(None, step.get("filters") or ())
+                ),
+            )
+            for number, step in enumerate(steps, 1)
+            if step is not None
+        ]
+        return cls(
+            spine=tuple(stage for stage in stages if stage.event != SIDE_EVENT),
+            side=tuple(stage for stage in stages if stage.event == SIDE_EVENT),
+        )
+
     @property
     def names(self) -> list[str]:
         return [stage.name for stage in self.spine + self.side]
@@ -48,6 +83,11 @@ class Ladder:
     def number(self, name: str) -> int:
         return self.names.index(name)
 
+    def milestone_numbers(self) -> dict[str, int]:
+        """A column name for each milestone, and its stage."""
+        every_stage = {f"stage_{number}": number for number in range(len(self.spine))}
+        return {name: self.number(name) for name in self.milestones} or every_stage
+
     def name_of(self, stage_no: str) -> Column:
         """The name of the stage whose number is in column ``stage_no``."""
         return F.get(F.lit(self.names), stage_no)
@@ -57,7 +97,11 @@ class Ladder:
         by_text: dict[tuple[str, str], dict[str, int]] = defaultdict(lambda: defaultdict(int))
         masks = []
         for number, stage in enumerate(self.spine + self.side):
-            if stage.at_least is None:
+            if stage.filters is not None:
+                tests = (params.as_text(F.lit(key)).isin(*texts) for key, texts in stage.filters)
+                passes = reduce(lambda so_far, test: so_far & test, tests, F.lit(True))
+                masks.append((stage.event, F.when(passes, 1 << number)))
+            elif stage.at_least is None:
                 by_text[stage.event, stage.field][stage.equals or stage.name] |= 1 << number
             else:
                 reached = F.when(F.col(stage.field) >= stage.at_least, 1 << number)
@@ -106,4 +150,6 @@ LADDER = Ladder(
         Stage("first_finance"),
         Stage("first_ad", "ad_impression", "result", equals="earned"),
     ),
+    milestones=("intro_done", "property_2", "game_sale", "first_rebirth"),
+    conversion=("game_sale", "first_rebirth"),
 )

@@ -19,7 +19,7 @@ from appgauge.jobs import (
     widgets,
 )
 from appgauge.jobs.per_app import Failures
-from appgauge.operators import board
+from appgauge.operators import board, marketing
 from appgauge.operators.feedback import feedback_summary
 from appgauge.operators.registry import listed_apps
 from appgauge.operators.spend import allocate_spend
@@ -35,6 +35,14 @@ SCORECARD = Table("app_scorecard")
 _OPEN_REFRESH = "refresh.open"
 
 
+def credit_notice(settings: Settings) -> bool:
+    """Whether promotional credit paid for part of the payback period, whose ROI counts it as cash."""
+    credit = settings.credit_period
+    overlaps = credit is not None and credit.overlaps(settings.payback_period)
+    log.info("Promotional credit %s the payback period", "overlaps" if overlaps else "is not in")
+    return overlaps
+
+
 def publish_board(store: Store, tables: Tables, settings: Settings) -> None:
     """Rebuild the board's reports from the stored daily tables; no event is read."""
     registry, today, period = tables["app_registry"], settings.today, settings.payback_period
@@ -42,7 +50,8 @@ def publish_board(store: Store, tables: Tables, settings: Settings) -> None:
     earned, daily = store.read(revenue.REVENUE), store.read(portfolio.DAILY)
     cohorts, status = store.read(portfolio.COHORTS), store.read(portfolio.STATUS)
     spent, coverage = store.read(feeds.ACCOUNT_SPEND), sales.stored_coverage(store)
-    allocation = allocate_spend(spent, store.read(feeds.CAMPAIGN_SPEND), registry, period)
+    campaigns, rates = store.read(feeds.CAMPAIGN_SPEND), revenue.exchange_rates(tables, settings)
+    allocation = allocate_spend(spent, campaigns, registry, period)
     health = funnel_health(store.read(widgets.FUNNELS))
     reports = {
         SCORECARD.name: board.app_scorecard(earned, daily, cohorts, status, apps, settings),
@@ -52,13 +61,20 @@ def publish_board(store: Store, tables: Tables, settings: Settings) -> None:
         "latest_revenue": board.latest_revenue(earned, apps, today),
         "monthly_purchase_basis": board.monthly_purchase_basis(earned, coverage, today),
         "monthly_summary": board.monthly_summary(earned, daily, apps, today),
+        "monthly_cash_profit": marketing.monthly_cash_profit(
+            earned, spent, store.read(ledger.LEDGER), rates, today, settings.credit_period
+        ),
+        "conversion_audit": marketing.conversion_audit(campaigns, daily, registry),
         "app_month_revenue": board.app_month_revenue(earned, apps, today),
         "app_day_signups": board.app_day_signups(daily, apps, today),
         "portfolio_dau": board.portfolio_dau(daily, apps, today),
         "funnel_triage": board.funnel_triage(health, daily, apps, settings.yesterday),
         "feedback_summary": feedback_summary(store.read(feedback.COUNTS), registry, today),
     }
-    store.commit(*(Table(name).overwrite(rows) for name, rows in reports.items()))
+    store.commit(
+        *(Table(name).overwrite(rows) for name, rows in reports.items()),
+        marks={"app_roi.on_credit": credit_notice(settings)},
+    )
 
 
 # The routine update. The jobs of one stage are independent of each other and run side by side.

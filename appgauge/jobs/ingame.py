@@ -48,7 +48,8 @@ def build_ingame_reports(
     due = app_names(finals if force else finals.join(current, ["app", "last_final"], "anti"))
     if due:
         rows = settled(of_apps(events, due))
-        digest = Digest(rows, *_USER_FACTS, *INSTALL_FACTS, *ads.DAILY_FACTS)
+        facts = (*_USER_FACTS, *INSTALL_FACTS, *ads.DAILY_FACTS)
+        digest = Digest(rows, *facts, ladder=settings.ladder)
         matrix = shared(lambda: retention.install_matrix(digest.user_days(*INSTALL_FACTS)))
         report = Report(
             store,
@@ -98,7 +99,8 @@ def _sections(
         "milestone_funnel": Section(lambda: funnels.milestone_funnel(steps()), "step_no"),
         "version_funnel": Section(version_funnel, "version, stage_no"),
         "version_funnel_rollup": Section(
-            lambda: funnels.version_funnel_rollup(users()), "version, stage_no"
+            lambda: funnels.version_funnel_rollup(users(), ladder=settings.ladder),
+            "version, stage_no",
         ),
         "reach_by_version": Section(
             lambda: progression.reach_by_version(users()), "version, bucket"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from appgauge.operators.merges import changed_values, upsert
 from appgauge.operators.shards import prefer_final, shard_dates
 from appgauge.operators.validation import accepted, rejected
 from appgauge.settings import Settings
-from appgauge.sinks.store import Store, Table
+from appgauge.sinks.store import Store, Table, by_month
+from appgauge.sources import schemas
 from appgauge.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -27,10 +27,18 @@ LEDGER = Table(
     """day date, series string, currency string, amount decimal(18,2),
     entry_id bigint, source string""",
 )
+ENTRIES = Table("ledger_entries", schemas.LEDGER_ENTRIES)
+NOTES = Table("ledger_notes", "day date, note string")
+JOURNAL = Table("ledger_journal")
 SERIES_UPDATES = Table("ledger_updates", "series string, updated_at timestamp")
 REJECTED = Table("ledger_rejected", partition="reject_reason")
 # The days that the latest purchase sync changed, or skipped because they were entered by hand.
 PURCHASE_OUTCOMES = Table("primary_purchase_outcomes", "day date, outcome string")
+OVERSIZED = Table(
+    "oversized_primary_purchases",
+    "app string, day date, currency string, purchases bigint, reject_reason string",
+    by_month("day"),
+)
 
 _SCANNED = "primary_purchases.scanned"
 
@@ -41,12 +49,23 @@ def _updates(store: Store, series: DataFrame, settings: Settings) -> DataFrame:
 
 
 def load_ledger_entries(store: Store, tables: Tables, settings: Settings) -> None:
-    """Upsert hand entries by day and series, and set the unreadable ones aside."""
-    parsed = materialize(ledger.parse_entries(tables["ledger_entries"], settings.base_currency))
+    """Upsert hand entries by day and series, keep each day's note, and journal every change.
+
+    Unreadable entries are set aside. Loading entries in several batches, or twice, makes no
+    difference.
+    """
+    entries = upsert(store.read(ENTRIES), tables["ledger_entries"].distinct(), ["entry_id"])
+    parsed = materialize(
+        ledger.parse_entries(entries, settings.base_currency, settings.ledger_series)
+    )
+    offered = accepted(parsed).join(tables["ledger_entries"], "entry_id", "semi")
     store.commit(
+        ENTRIES.overwrite(parsed),
         LEDGER.overwrite(ledger.upsert_ledger(store.read(LEDGER), ledger.manual_ledger(parsed))),
-        SERIES_UPDATES.overwrite(_updates(store, accepted(parsed), settings)),
-        store.merge(REJECTED, rejected(parsed).drop("amounts"), partial(upsert, keys=["entry_id"])),
+        NOTES.overwrite(ledger.day_notes(parsed)),
+        JOURNAL.overwrite(ledger.journal(parsed, tables["currency_rules"], settings)),
+        SERIES_UPDATES.overwrite(_updates(store, offered, settings)),
+        REJECTED.overwrite(rejected(parsed).drop("amounts")),
     )
 
 
@@ -66,10 +85,12 @@ def sync_primary_purchases(
         )
 
     events = of_apps(tables.events(settings), [settings.primary_app])
-    shards = prefer_final(events, shard_dates(scan))
-    sums = purchases.standard_revenue(purchases.standard_purchases(shards), scan)
-    fresh, stored = materialize(ledger.synced_purchases(sums)), store.read(LEDGER)
+    bought = materialize(purchases.standard_purchases(prefer_final(events, shard_dates(scan))))
+    fresh = ledger.synced_purchases(purchases.standard_revenue(bought, scan))
+    oversized = purchases.oversized_purchases(purchases.standard_sums(bought, scan))
+    stored = store.read(LEDGER)
     store.commit(
+        store.replace_from(OVERSIZED, scan.start, scan.holds("day"), oversized),
         LEDGER.overwrite(ledger.upsert_ledger(stored, fresh)),
         PURCHASE_OUTCOMES.overwrite(_outcomes(ledger.series_rows(stored, ledger.PURCHASES), fresh)),
         marks={_SCANNED: settings.today.isoformat()},

@@ -11,7 +11,7 @@ from appgauge.operators.profiles import by_tag
 from appgauge.operators.shards import intraday_shards, live_shard, near_live_day, without_robots
 from appgauge.operators.user_facts import USER, user_facts
 from appgauge.settings import Settings
-from appgauge.sinks.reports import Report, Section, report_table
+from appgauge.sinks.reports import Attachment, Report, Section, report_table
 from appgauge.sinks.store import Store
 from appgauge.sources.tables import Tables
 
@@ -40,7 +40,7 @@ _TODAY_FIELDS = (
 
 def publish_live_reports(store: Store, tables: Tables, settings: Settings) -> DataFrame:
     """Replace every app's live report as of ``settings.now``, and return the summaries."""
-    events = tables.events(settings)
+    events, ladder = tables.events(settings), settings.ladder
     last_days = near_live_day(events, AGE_RETENTION_DAYS)
     facts = (*live.SIGNUP_LIST_FACTS, *live.SIGNUP_FUNNEL_FACTS, *live.MARKET_FACTS)
     today = shared(lambda: live_shard(last_days).select(*_TODAY_FIELDS))
@@ -60,11 +60,13 @@ def publish_live_reports(store: Store, tables: Tables, settings: Settings) -> Da
         return summary.withColumn("as_of", F.lit(settings.now.isoformat()))
 
     sections = {
-        "recent_signups": Section(lambda: by_tag(live.signup_list(signups())), "-joined_ts"),
+        "recent_signups": Attachment(
+            lambda: by_tag(live.signup_list(signups(), ladder)), "-joined_ts, tag"
+        ),
         "live_builds": Section(lambda: live.live_builds(installs()), "-signups"),
-        "signup_funnel": Section(lambda: live.signup_funnel(signups()), "stage_no"),
+        "signup_funnel": Section(lambda: live.signup_funnel(signups(), ladder), "stage_no"),
         "market_funnel": Section(
-            lambda: live.market_funnel(signups(), tables["countries"]), "scope, -users"
+            lambda: live.market_funnel(signups(), tables["countries"], ladder), "scope, -users"
         ),
         "age_retention": Section(
             lambda: retention.age_retention(without_robots(last_days), settings), "scope, label"
@@ -77,8 +79,8 @@ def publish_live_reports(store: Store, tables: Tables, settings: Settings) -> Da
         "ad_outcomes_by_country": Section(
             lambda: ads.outcomes_by_country(people()), "lumped, -requests"
         ),
-        "certificate_triage": Section(
-            lambda: by_tag(fraud.certificate_triage(users())), "-purchases, -cert_events"
+        "certificate_triage": Attachment(
+            lambda: by_tag(fraud.certificate_triage(users())), "-purchases, -cert_events, tag"
         ),
         "certificate_share": Section(
             lambda: fraud.certificate_share(users(), settings.genuine_certs, TOP_CERTIFICATES),

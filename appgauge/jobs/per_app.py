@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Collection, Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +16,20 @@ from appgauge.sinks.store import Store
 log = logging.getLogger(__name__)
 
 _ERROR_CHARS = 500
+# How Spark reports a file that it cannot read, and a value that it cannot compute with.
+_INPUT_ERROR = re.compile(
+    "FAILED_READ_FILE|MALFORMED_RECORD|SQLSTATE: 22|ArithmeticException|DateTimeException"
+)
 
 
 class Failures(dict[str, str]):
     """The apps that a job had to leave out, with their errors."""
 
+    def raise_if_any(self) -> None:
+        """For callers that must not pass off the other apps' results as the whole."""
+        if self:
+            raise RuntimeError(f"The result would lack these apps: {dict(self)}")
+
 
 def app_names(registry: DataFrame, only: Collection[str] | None = None) -> list[str]:
     """The apps in some rows of the registry, narrowed to ``only`` if that is given."""
@@ -35,11 +45,11 @@ def of_apps(frame: DataFrame, apps: Collection[str]) -> DataFrame:
 def run_for_apps(
     store: Store, job: str, apps: Sequence[str], refresh: Callable[[Sequence[str]], None]
 ) -> Failures:
-    """Call ``refresh`` for all apps together; if it fails, halve them until the culprits are alone.
+    """Call ``refresh`` for all apps together; on bad input, halve them until the culprits show.
 
     ``refresh`` must commit all or nothing. The apps that failed keep their stored data; they are
-    returned with their errors, which are also kept in the mark ``<job>.failures``. If every app
-    fails, the cause is not an app, and the job itself fails.
+    returned with their errors, which are also kept in the mark ``<job>.failures``. The job itself
+    fails if every app does, or on an error that input does not explain, such as a lack of memory.
     """
     errors = _isolate(apps, refresh)
     failures = Failures({app: str(error)[:_ERROR_CHARS] for app, error in errors.items()})
@@ -60,9 +70,9 @@ def _isolate(apps: Sequence[str], refresh: Callable[[Sequence[str]], None]) -> d
         return {}
     try:
         refresh(apps)
-    except AnalysisException:
-        raise
     except (PySparkException, Py4JJavaError) as error:
+        if "OutOfMemory" in str(error) or not _INPUT_ERROR.search(str(error)):
+            raise
         if len(apps) == 1:
             return {apps[0]: error}
         middle = len(apps) // 2

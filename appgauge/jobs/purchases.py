@@ -28,6 +28,11 @@ EVENT_REVENUE = Table(
 FORGED_ORDERS = Table(
     "forged_orders", "app string, day date, orders bigint, users bigint", by_month("day")
 )
+OVERSIZED = Table(
+    "oversized_event_purchases",
+    "app string, day date, currency string, purchases bigint, reject_reason string",
+    by_month("day"),
+)
 UNPRICED_PRODUCTS = Table(
     "unpriced_products", "app string, sku string, orders bigint, last_day date"
 )
@@ -68,7 +73,9 @@ def _sync(store: Store, tables: Tables, settings: Settings, apps: Sequence[str])
     start = min(days.start for days in scans)
     window = any_of(is_app & (F.col("day") >= days.start) for days, is_app in scans.items())
     other_apps = store.read(UNPRICED_PRODUCTS).where(~F.col("app").isin(*apps))
+    oversized = purchases.oversized_purchases(purchases.event_sums(rows))
     store.commit(
+        store.replace_from(OVERSIZED, start, window, oversized),
         store.replace_from(EVENT_REVENUE, start, window, purchases.event_revenue(rows)),
         store.replace_from(FORGED_ORDERS, start, window, purchases.forged_orders(custom)),
         UNPRICED_PRODUCTS.overwrite(other_apps.unionByName(purchases.unpriced_products(custom))),

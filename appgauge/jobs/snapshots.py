@@ -40,8 +40,9 @@ def snapshot_users(store: Store, tables: Tables, settings: Settings) -> Snapshot
     Most old cohorts have gone quiet, so most days stay untouched. An input without any user is
     taken for an outage and leaves the snapshots as they are.
     """
-    users = materialize(user_facts(settled(tables.events(settings)), *PROFILE_FACTS))
-    profiles = user_profiles(users, settings.zone)
+    events = settled(tables.events(settings))
+    users = materialize(user_facts(events, *PROFILE_FACTS, ladder=settings.ladder))
+    profiles = user_profiles(users, settings.zone, settings.ladder)
     published = by_tag(profiles)
     day = F.col("joined_day").cast("string")
     # One fingerprint per join day.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from appgauge.functions.columns import holds, named
 from appgauge.functions.numbers import or_zero, ratio
 from appgauge.functions.text import non_empty, or_label
-from appgauge.operators.shaping import fill_gaps, share_of, top_k
+from appgauge.operators.shaping import fill_gaps, one_row_each, share_of, top_k
 from appgauge.operators.shards import (
     SHARD,
     intraday_shards,
@@ -229,27 +229,38 @@ def total_users(events: DataFrame) -> DataFrame:
     return people.agg(F.count_distinct("user_pseudo_id").alias("total_users"))
 
 
-def data_status(events: DataFrame, registry: DataFrame, recent: DayRange) -> DataFrame:
+def sightings(events: DataFrame) -> DataFrame:
+    """What `data_status` needs of the events, from one scan. It is a set, so later ones just add.
+
+    A row is either a person, or a shard with an ``event_date`` that people sent in it.
+    """
+    person = {"user_pseudo_id": F.when(is_human(), F.col("user_pseudo_id"))}
+    shard = {
+        "table_date": "table_date",
+        "is_intraday": "is_intraday",
+        "event_date": F.when(is_human(), F.col("event_date")),
+    }
+    nothing = dict.fromkeys([*person, *shard], F.lit(None))
+    return events.select("app", one_row_each([nothing | person, nothing | shard])).distinct()
+
+
+def data_status(seen: DataFrame, registry: DataFrame, recent: DayRange) -> DataFrame:
     """Every registered app's export status, so that an app without data is noticed, not lost.
 
-    ``events`` is the whole log; a shard dated within ``recent`` shows that the export is alive.
+    ``seen`` are the `sightings` of all time; a shard dated within ``recent`` shows that the export
+    is alive.
     """
-    human_date = F.when(is_human(), F.col("event_date")).alias("event_date")
-    shards = (
-        events.select(*SHARD, human_date)
-        .distinct()
-        .groupBy("app")
-        .agg(
-            *named(
-                is_alive=F.max(recent.holds("table_date")),
-                last_final=F.max(F.when(~F.col("is_intraday"), F.col("table_date"))),
-                first_event_date=F.min("event_date"),
-            )
+    apps = seen.groupBy("app").agg(
+        *named(
+            is_alive=F.max(recent.holds("table_date")),
+            last_final=F.max(F.when(~F.col("is_intraday"), F.col("table_date"))),
+            total_users=F.when(F.count("event_date") > 0, F.count("user_pseudo_id")),
+            first_event_date=F.array_min(F.collect_set("event_date")),
         )
     )
     status = (
         F.when(~F.col("has_export"), "no_export").when(F.col("is_alive"), "ok").otherwise("no_data")
     )
-    return registry.join(shards.join(total_users(events), "app", "left"), "app", "left").select(
+    return registry.join(apps, "app", "left").select(
         "app", status.alias("status"), "last_final", "total_users", "first_event_date"
     )

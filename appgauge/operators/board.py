@@ -157,7 +157,7 @@ def latest_revenue(revenue: DataFrame, apps: DataFrame, today: date, days: int =
 
 
 def monthly_purchase_basis(revenue: DataFrame, coverage: Coverage, today: date) -> DataFrame:
-    """Each earning month's purchase revenue, and the ``basis`` that tells how far to trust it.
+    """Each month's purchases since the first revenue, and the ``basis`` for trusting them.
 
     Sales reports cover a ``reported`` month to its end and a ``partial`` one up to some day. Later
     months rest on ``events``. An earlier month without a report is ``unknown``: only the primary
@@ -170,8 +170,10 @@ def monthly_purchase_basis(revenue: DataFrame, coverage: Coverage, today: date)
         .when(coverage.reaches("month"), "unknown")
         .otherwise("events")
     )
+    days = revenue.where(F.col("day") <= today).groupBy("day")
+    earned = days.agg(F.sum("purchase_krw").alias("purchase_krw"))
     return (
-        revenue.where(F.col("day") <= today)
+        fill_gaps(earned, _ALL_ROWS, "day", ["purchase_krw"], last=today)
         .groupBy(*named(month=month, month_end=F.last_day("day")))
         .agg(F.sum("purchase_krw").alias("purchase_krw"))
         .select("month", "purchase_krw", basis.alias("basis"))

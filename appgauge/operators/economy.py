@@ -10,18 +10,25 @@ from pyspark.sql import functions as F
 
 from appgauge.functions import params
 from appgauge.functions.columns import named
-from appgauge.functions.numbers import floor_quotient, or_zero
+from appgauge.functions.numbers import bounded_sum, floor_quotient, or_zero
 from appgauge.functions.text import ALL, NONE, or_label, user_tag
 from appgauge.operators.shaping import also_under, top_k
 from appgauge.operators.shards import named_events, with_user
 from appgauge.operators.user_facts import USER, YES, greatest, user_facts
 from appgauge.settings import DayRange
 
+SPEND_EVENT = "spend_virtual_currency"
 FAILED_ATTEMPTS = ("purchase_failed", "purchase_anomaly")
 
 
 def _spends(events: DataFrame) -> DataFrame:
-    return named_events(events, "spend_virtual_currency")
+    return named_events(events, SPEND_EVENT)
+
+
+def _on_day(events: DataFrame, day: date) -> DataFrame:
+    """One business day's events, from the shards of that date and its two neighbours."""
+    shards = DayRange(day - timedelta(1), day + timedelta(1))
+    return events.where(shards.holds("table_date") & (F.col("event_day") == day))
 
 
 def balance_quantiles(events: DataFrame, percents: Sequence[int] = (50, 75, 90, 99)) -> DataFrame:
@@ -39,8 +46,17 @@ def balance_quantiles(events: DataFrame, percents: Sequence[int] = (50, 75, 90,
     )
 
 
-def balance_ranges(events: DataFrame, top: int = 15) -> DataFrame:
-    """Each business day's richest spenders. A jump in balance shows that bought goods arrived."""
+def balance_ranges(
+    events: DataFrame, day: date | None = None, country: str | None = None, top: int = 15
+) -> DataFrame:
+    """Each business day's richest spenders. A jump in balance shows that bought goods arrived.
+
+    A ``day`` and a ``country`` narrow it to one dispute, as for `purchase_attempts`.
+    """
+    if day is not None:
+        events = _on_day(events, day)
+    if country is not None:
+        events = events.where(F.col("country") == country)
     spenders = (
         with_user(_spends(events))
         .withColumn("balance", params.as_count("balance"))
@@ -63,6 +79,7 @@ def balance_ranges(events: DataFrame, top: int = 15) -> DataFrame:
 
 def currency_sinks(events: DataFrame) -> DataFrame:
     """What players spend game currency on."""
+    wide_amount = F.col("amount").cast("decimal(20,0)")
     return (
         _spends(events)
         .groupBy("app", or_label("reason").alias("reason"))
@@ -70,10 +87,10 @@ def currency_sinks(events: DataFrame) -> DataFrame:
             *named(
                 events=F.count("*"),
                 users=F.count_distinct("user_pseudo_id"),
-                amount=F.sum(or_zero(params.as_count("value"))),
+                amount=bounded_sum(or_zero(params.as_count("value"))),
             )
         )
-        .withColumn("per_event", floor_quotient("amount", F.col("events")))
+        .withColumn("per_event", floor_quotient(wide_amount, F.col("events")))
     )
 
 
@@ -127,8 +144,5 @@ def latest_purchases(events: DataFrame, currency: str, top: int = 50) -> DataFra
 
 def purchase_attempts(events: DataFrame, country: str, day: date) -> DataFrame:
     """Every purchase, failure and forgery from one country on one business day."""
-    shards = DayRange(day - timedelta(1), day + timedelta(1))
-    attempts = named_events(events, "purchase", *FAILED_ATTEMPTS).where(
-        shards.holds("table_date") & (F.col("country") == country) & (F.col("event_day") == day)
-    )
-    return _traced(attempts, "day")
+    attempts = named_events(_on_day(events, day), "purchase", *FAILED_ATTEMPTS)
+    return _traced(attempts.where(F.col("country") == country), "day")

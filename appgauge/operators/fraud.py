@@ -12,14 +12,29 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from appgauge.execution import broadcast_if_small
 from appgauge.functions.clock import SECOND, local_day
 from appgauge.functions.columns import named
-from appgauge.functions.numbers import floor_quotient, or_zero, percent, ratio, whole_quotient
+from appgauge.functions.numbers import (
+    bounded,
+    floor_quotient,
+    or_zero,
+    percent,
+    ratio,
+    whole_quotient,
+)
 from appgauge.functions.text import NONE, or_label
 from appgauge.operators.profiles import MS_PER_MINUTE
 from appgauge.operators.shaping import one_row_each, top_k
 from appgauge.operators.shards import named_events, with_user
-from appgauge.operators.user_facts import FACTS, USER, user_facts, users_where
+from appgauge.operators.user_facts import (
+    BAD_CERTIFICATE,
+    FACTS,
+    USER,
+    is_anomaly,
+    user_facts,
+    users_where,
+)
 from appgauge.settings import Settings
 
 
@@ -51,13 +66,15 @@ CLOCK_FACTS = (
 
 def _with_drift(users: DataFrame, limits: Thresholds) -> DataFrame:
     """Compare the time that passed on the device with the time that passed on the server."""
-    device = F.col("greatest_device_secs") - F.col("least_device_secs")
+    # A cheat chooses these values, and their difference need not fit a bigint.
+    device = F.col("greatest_device_secs").cast("decimal(20,0)") - F.col("least_device_secs")
     server = whole_quotient(F.col("timed_last_ts") - F.col("timed_first_ts") + SECOND // 2, SECOND)
-    drift = or_zero(device - server)
+    drift = or_zero(bounded(device - server))
     is_drifting = (F.col("timed_events") >= limits.drift_min_events) & (drift > limits.drift_secs)
     return users.select(
         "*",
-        *named(device_secs=device, server_secs=server, drift_secs=drift, clock_drift=is_drifting),
+        *named(device_secs=bounded(device), server_secs=server),
+        *named(drift_secs=drift, clock_drift=is_drifting),
     )
 
 
@@ -213,6 +230,12 @@ def alert_levels(
 TRIAGE_FACTS = (*VERDICT_FACTS, "last_cert", "last_version")
 
 
+def of_blocked_users(events: DataFrame) -> DataFrame:
+    """All events of the few users who were ever blocked for a bad signing certificate."""
+    blocked = with_user(events).where(is_anomaly(BAD_CERTIFICATE)).select(*USER).distinct()
+    return events.join(broadcast_if_small(blocked), list(USER), "semi")
+
+
 def certificate_triage(users: DataFrame) -> DataFrame:
     """Every user blocked for a bad signing certificate, with a `certificate_verdict`."""
     return users.where("cert_events > 0").select(

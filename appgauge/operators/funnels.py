@@ -128,21 +128,18 @@ def _by_stage(versions: DataFrame, ladder: Ladder) -> DataFrame:
 
 
 def version_funnel(
-    users: DataFrame,
-    settings: Settings,
-    min_users: int = 50,
-    newest: int = 12,
-    ladder: Ladder = LADDER,
-    rebirth: tuple[str, str] = ("game_sale", "first_rebirth"),
+    users: DataFrame, settings: Settings, min_users: int = 50, newest: int = 12
 ) -> DataFrame:
     """Stage reach of the newest builds, by the build users started on.
 
     ``age_days`` is the cohort's mean age, since a young cohort easily looks like a regression.
-    ``rebirth_pct`` is the conversion between the two ``rebirth`` stages.
+    ``rebirth_pct`` is the conversion between the ladder's two ``conversion`` stages.
     """
-    hours = whole_quotient(settings.micros() - F.col("first_ts"), HOUR)
+    ladder, hours = settings.ladder, whole_quotient(settings.micros() - F.col("first_ts"), HOUR)
     versions = _by_first_version(users, ladder, min_users, (F.avg(hours) / 24).alias("age_days"))
-    retired, reborn = (F.col("counts")[ladder.number(stage)] for stage in rebirth)
+    retired = reborn = F.lit(None).cast("bigint")
+    if ladder.conversion:
+        retired, reborn = (F.col("counts")[ladder.number(stage)] for stage in ladder.conversion)
     return _by_stage(top_k(versions, ["app"], newest_first(), newest), ladder).select(
         "app",
         "version",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.functions.clock import parse_iso_day
@@ -12,15 +14,16 @@ from appgauge.operators.ad_network import AD_CURRENCY, revenue_by_day
 from appgauge.operators.merges import keep_latest, upsert
 from appgauge.operators.shaping import union_all
 from appgauge.operators.spend import SPEND_CURRENCY, daily_spend
-from appgauge.operators.validation import accepted, with_reject_reason
-from appgauge.settings import Settings
+from appgauge.operators.validation import accepted, rejected, with_reject_reason
+from appgauge.settings import AD_REVENUE, LEDGER_SERIES, PURCHASES, SPEND, Series, Settings
 
-AD_REVENUE, PURCHASES, SPEND = SERIES = ("ad_revenue", "purchases", "spend")
 MANUAL, EVENTS = "manual", "events"
 DAY_SERIES = ("day", "series")
 
 
-def parse_entries(entries: DataFrame, base: str) -> DataFrame:
+def parse_entries(
+    entries: DataFrame, base: str, series: Iterable[Series] = LEDGER_SERIES
+) -> DataFrame:
     """Hand entries with their ``day``, list of ``amounts`` and ``reject_reason``.
 
     An entry is one amount in the ``base`` currency (``12,400원``) or any number of ``CUR:amount``
@@ -43,7 +46,7 @@ def parse_entries(entries: DataFrame, base: str) -> DataFrame:
     return with_reject_reason(
         parsed,
         bad_date=F.col("day").isNull(),
-        unknown_series=~holds(F.col("series").isin(*SERIES)),
+        unknown_series=~holds(F.col("series").isin([known.name for known in series])),
         bad_amount=~holds(F.forall("amounts", is_readable)),
     )
 
@@ -93,7 +96,8 @@ def ledger_profit(
 ) -> DataFrame:
     """A quick preview of each day's profit at the fixed rates, ignoring daily quotes and tax.
 
-    Hand-entered ad revenue and spend only stand in on days that the automatic feeds lack.
+    Hand-entered ad revenue and spend only stand in on days that the automatic feeds lack. Of
+    further revenue series, those that pay the fee count as purchases and the others as ads.
     """
 
     def automatic(daily: DataFrame, series: str, currency: str) -> DataFrame:
@@ -107,13 +111,11 @@ def ledger_profit(
             automatic(daily_spend(spend_accounts), SPEND, SPEND_CURRENCY),
         ]
     )
-    is_base = F.col("currency") == settings.base_currency
-    value = F.col("amount") * F.when(is_base, 1.0).otherwise(finite("fallback_rate"))
-    ads, sales, spend = (or_zero(F.sum(F.when(F.col("series") == s, value))) for s in SERIES)
-    purchases = sales * (1 - settings.store_fee)
+    ads, purchases, spend = _by_kind(
+        settings, lambda name: F.sum(F.when(F.col("series") == name, F.col("value")))
+    )
     return (
-        keep_latest(rows, DAY_SERIES, "is_automatic")
-        .join(rules, "currency", "left")
+        _at_fixed_rates(keep_latest(rows, DAY_SERIES, "is_automatic"), rules, settings)
         .groupBy("day")
         .agg(
             *named(
@@ -124,3 +126,64 @@ def ledger_profit(
             )
         )
     )
+
+
+def journal(entries: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
+    """What each of `parse_entries` changed, and its day's note and profit just after it.
+
+    Entries apply in order of id, and amounts convert at the fixed rates.
+    """
+    amounts = accepted(entries).select("entry_id", *DAY_SERIES, "note", F.inline("amounts"))
+    entered = (
+        _at_fixed_rates(amounts, rules, settings)
+        .groupBy("entry_id", *DAY_SERIES, "note")
+        .agg(F.sum("value").alias("new_krw"))
+    )
+    so_far = Window.partitionBy("day").orderBy("entry_id")
+
+    def standing(name: str) -> Column:
+        own = F.when(F.col("series") == name, F.col("new_krw"))
+        return F.last(own, ignorenulls=True).over(so_far)
+
+    ads, purchases, spend = _by_kind(settings, standing)
+    applied = entered.select(
+        "entry_id",
+        F.when(F.row_number().over(so_far) == 1, "added").otherwise("updated").alias("action"),
+        *DAY_SERIES,
+        *named(
+            old_krw=F.lag("new_krw").over(Window.partitionBy(*DAY_SERIES).orderBy("entry_id")),
+            new_krw="new_krw",
+            day_note=F.last("note", ignorenulls=True).over(so_far),
+            revenue_krw=ads + purchases,
+            spend_krw=spend,
+            profit_krw=ads + purchases - spend,
+        ),
+    )
+    refused = rejected(entries).select("entry_id", F.lit("rejected").alias("action"))
+    return union_all([applied, refused])
+
+
+def day_notes(entries: DataFrame) -> DataFrame:
+    """Each day's ``note``: that of the last of its accepted `parse_entries` to have one."""
+    noted = accepted(entries).where("note IS NOT NULL")
+    return noted.groupBy("day").agg(F.max_by("note", "entry_id").alias("note"))
+
+
+def _at_fixed_rates(amounts: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
+    is_base = F.col("currency") == settings.base_currency
+    rate = F.when(is_base, 1.0).otherwise(or_zero(finite("fallback_rate")))
+    return amounts.join(rules, "currency", "left").withColumn("value", F.col("amount") * rate)
+
+
+def _by_kind(settings: Settings, value_of: Callable[[str], Column]) -> tuple[Column, Column, Column]:
+    """The revenue that pays no fee, the other revenue less the fee, and the cost."""
+    free = paying = cost = F.lit(0.0)
+    for series in settings.ledger_series:
+        value = or_zero(value_of(series.name))
+        if series.kind == "cost":
+            cost += value
+        elif series.pays_fee:
+            paying += value
+        else:
+            free += value
+    return free, paying * (1 - settings.store_fee), cost

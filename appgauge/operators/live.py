@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +19,6 @@ from appgauge.operators.shards import is_human, live_and_previous_shard
 from appgauge.operators.user_facts import USER, is_event, is_late_game, user_facts, users_where
 from appgauge.settings import Settings
 
-MARKET_MILESTONES = ("intro_done", "property_2", "game_sale", "first_rebirth")
 DEFAULT_TIER = "T3"
 
 SIGNUP_LIST_FACTS = (*PLAY_FACTS, "first_ts", "last_ts", "events", "sessions", "claims", "boosted")
@@ -67,16 +65,20 @@ def live_summary(shard: DataFrame, today: date) -> DataFrame:
     )
 
 
+def last_hours(events: DataFrame, settings: Settings, hours: int = 24) -> DataFrame:
+    """The events of the last ``hours``, from each app's live shard and the one before it."""
+    since = settings.micros(hours_ago=hours)
+    return live_and_previous_shard(events).where(F.col("event_timestamp") >= since)
+
+
 def signups(events: DataFrame, settings: Settings, *facts: str, hours: int = 24) -> DataFrame:
     """Everyone who installed in the last ``hours``, robots and test builds included.
 
     Each has their first ``country`` and ``version``, and the named facts over those hours.
     """
-    recent = live_and_previous_shard(events).where(
-        F.col("event_timestamp") >= settings.micros(hours_ago=hours)
-    )
+    names = ("installed", "first_country", "first_version", *facts)
     return (
-        user_facts(recent, "installed", "first_country", "first_version", *facts)
+        user_facts(last_hours(events, settings, hours), *names, ladder=settings.ladder)
         .where("installed")
         .select(
             *USER,
@@ -171,12 +173,7 @@ def signup_funnel(signups: DataFrame, ladder: Ladder = LADDER) -> DataFrame:
     )
 
 
-def market_funnel(
-    signups: DataFrame,
-    countries: DataFrame,
-    milestones: Sequence[str] = MARKET_MILESTONES,
-    ladder: Ladder = LADDER,
-) -> DataFrame:
+def market_funnel(signups: DataFrame, countries: DataFrame, ladder: Ladder = LADDER) -> DataFrame:
     """Sign-ups by country and by market tier: milestones passed and median minutes played."""
     scopes = {"country": F.col("country"), "tier": or_label("tier", DEFAULT_TIER)}
     members = with_country_codes(signups, countries).select(
@@ -185,7 +182,8 @@ def market_funnel(
         one_row_each({"scope": F.lit(s), "market": market} for s, market in scopes.items()),
     )
     market = ["app", "scope", "market"]
-    passed = (F.count_if(F.col("far") >= ladder.number(name)).alias(name) for name in milestones)
+    milestones = ladder.milestone_numbers().items()
+    passed = (F.count_if(F.col("far") >= number).alias(name) for name, number in milestones)
     return (
         members.groupBy(*market)
         .agg(F.count("*").alias("users"), *passed)

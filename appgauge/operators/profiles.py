@@ -13,6 +13,8 @@ from appgauge.functions.ladder import LADDER, Ladder
 from appgauge.functions.numbers import or_zero
 from appgauge.functions.text import newest_first, non_empty, user_tag
 from appgauge.operators.shaping import one_row_each
+from appgauge.operators.shards import with_user
+from appgauge.operators.user_facts import count, ever, is_event, user_day_facts
 
 MS_PER_MINUTE = 60_000
 
@@ -71,6 +73,26 @@ def user_profiles(users: DataFrame, zone: str, ladder: Ladder = LADDER) -> DataF
     )
 
 
+def user_days(events: DataFrame, ladder: Ladder = LADDER) -> DataFrame:
+    """A row per user and shard date, with what most reports need. One shard per date is assumed."""
+    facts = ("events", "ads", "purchases", "first_ts", "last_ts", "first_country", "last_version")
+    days = user_day_facts(
+        with_user(events),
+        *PLAY_FACTS,
+        *facts,
+        ladder=ladder,
+        provisional=ever(F.col("is_intraday")),
+        first_opens=count(is_event("first_open")),
+        sessions=count(is_event("session_start")),
+    )
+    return days.select(
+        *("app", "table_date", "user_pseudo_id", "provisional", "events", "first_opens", "sessions"),
+        *named(ad_impressions="ads", purchases="purchases", first_ts="first_ts", last_ts="last_ts"),
+        *named(minutes=minutes_played(), progress=progress()),
+        *named(country="first_country", version="last_version", stage_mask="stage_mask"),
+    )
+
+
 def profile_index(
     users: DataFrame,
     zone: str,

@@ -32,6 +32,9 @@ ORDER_KEYS = (*CUSTOM_ORDER_KEYS, "transaction_id")
 WON, DOLLAR = "KRW", "USD"
 DEFAULT_MANUAL_PLAN_DAYS = 31
 
+# What a money column cannot hold, and what no purchase in any currency costs.
+_AMOUNT_LIMITS = (1e16, 1e9)
+
 
 @dataclass(frozen=True)
 class LookBack:
@@ -167,35 +170,60 @@ def unpriced_products(custom: DataFrame) -> DataFrame:
     return unpriced.agg(*named(orders=F.count("*"), last_day=F.max("event_day")))
 
 
-def _positive_sums(rows: DataFrame, *keys: str) -> DataFrame:
+def _sums(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each day and currency's ``amount``, and how many purchases were ``too_large`` to be in it.
+
+    Values come from clients. One that no money column can hold is left out. If the others are too
+    much together, so are all above any real price. Either way the day's real revenue stays.
+    """
+    size = F.abs("value")
+    fitting, real = (sum_to_cents(F.when(size < most, F.col("value"))) for most in _AMOUNT_LIMITS)
+    unfit, unreal = (F.count_if(size >= most) for most in _AMOUNT_LIMITS)
+    left_out = F.when(fitting.isNotNull(), unfit).when(real.isNotNull(), unreal)
     return (
         rows.where("currency IS NOT NULL")
         .groupBy(*keys, F.col("event_day").alias("day"), "currency")
-        .agg(sum_to_cents("value").alias("amount"))
-        .where("amount > 0")
+        .agg(
+            *named(amount=F.coalesce(fitting, real), too_large=left_out.otherwise(F.count("value")))
+        )
     )
 
 
-def standard_revenue(purchases: DataFrame, *scans: DayRange) -> DataFrame:
-    """One app's `standard_purchases` in its preferred shards, per day and currency.
+def _positive(sums: DataFrame) -> DataFrame:
+    return sums.where("amount > 0").drop("too_large")
 
-    Of several successive scans, the last one that finds revenue on a day gives that day's sums.
-    """
+
+def oversized_purchases(sums: DataFrame) -> DataFrame:
+    """Per app, day and currency, the purchases that `standard_sums` or `event_sums` left out."""
+    return (
+        sums.where("too_large > 0")
+        .groupBy("app", "day", "currency")
+        .agg(*named(purchases=F.sum("too_large"), reject_reason=F.lit("amount_too_large")))
+    )
+
+
+def standard_sums(purchases: DataFrame, *scans: DayRange) -> DataFrame:
+    """The sums of one app's `standard_purchases` that each of some scans finds."""
     seen_by = (F.when(is_scanned(days), number) for number, days in enumerate(scans))
     rows = (
         named_events(purchases, STANDARD)
         .withColumn("scan", F.explode(F.array(*seen_by)))
         .where("scan IS NOT NULL")
     )
-    return keep_latest(_positive_sums(rows, "scan"), ["day"], "scan").drop("scan")
+    return _sums(rows, "app", "scan")
 
 
-def event_revenue(purchases: DataFrame) -> DataFrame:
-    """Purchases per app, day and currency, without test phones and forged orders.
+def standard_revenue(purchases: DataFrame, *scans: DayRange) -> DataFrame:
+    """One app's `standard_purchases` in its preferred shards, per day and currency.
 
-    An app may log one purchase both ways, so custom events only count on days without standard
-    revenue.
+    Of several successive scans, the last one that finds revenue on a day gives that day's sums.
     """
+    sums = _positive(standard_sums(purchases, *scans))
+    return keep_latest(sums, ["day"], "scan").drop("app", "scan")
+
+
+def event_sums(purchases: DataFrame) -> DataFrame:
+    """The sums of `purchase_events`, standard and custom apart, without tests and forgeries."""
     is_standard = is_event(STANDARD)
     rows = purchases.where(
         ~F.col("is_test") & (is_standard | (F.col("is_custom") & ~_is_forged()))
@@ -208,23 +236,36 @@ def event_revenue(purchases: DataFrame) -> DataFrame:
             value=F.when(is_standard, F.col("value")).otherwise(F.col("price.amount")),
         ),
     )
+    return _sums(rows, "app", "is_standard")
+
+
+def event_revenue(purchases: DataFrame) -> DataFrame:
+    """Purchases per app, day and currency, without test phones and forged orders.
+
+    An app may log one purchase both ways, so custom events only count on days without standard
+    revenue.
+    """
     source = F.when(F.col("is_standard"), "standard").otherwise("custom")
-    days = keep_latest(_positive_sums(rows, "app", "is_standard"), ["app", "day"], "is_standard")
+    days = keep_latest(_positive(event_sums(purchases)), ["app", "day"], "is_standard")
     return days.select("app", "day", "currency", "amount", source.alias("source"))
 
 
 def active_subscribers(
-    events: DataFrame, manual: DataFrame, registry: DataFrame, today: date
+    events: DataFrame, manual: DataFrame, registry: DataFrame, settings: Settings
 ) -> DataFrame:
     """Each subscription app's subscribers who are still inside the plan they bought.
 
     An estimate: renewals and cancellations happen at the store and leave no event.
     """
     apps = registry.where("subs IS NOT NULL").select("app", "package_id", "subs.*")
+    (longest_plan,) = apps.agg(F.max(F.array_max("plans.plan_days"))).first()
+    # No older purchase can still be running, and Parquet statistics skip those days.
+    oldest = settings.days_ago(min(max(longest_plan or 0, 0), (settings.today - date.min).days - 1))
+    events = events.where(F.col("event_timestamp") >= settings.midnight(oldest))
 
     def is_running(bought: str, plan: Column, unknown_plan_days: int) -> Column:
         days = lookup(F.col("plans.plan_name"), F.col("plans.plan_days"), plan)
-        return F.datediff(F.lit(today), bought) < F.coalesce(days, F.lit(unknown_plan_days))
+        return F.datediff(F.lit(settings.today), bought) < F.nvl(days, F.lit(unknown_plan_days))
 
     from_events = (
         join_event_specs(with_user(events), apps.withColumnRenamed("event", "event_name"))

@@ -107,7 +107,8 @@ def _same_order(voids: DataFrame, candidates: DataFrame) -> DataFrame:
     # An order has one void, so each event joins at most one row however often it is repeated.
     preference = F.struct(~F.col("is_standard"), "event")
     return (
-        candidates.withColumnRenamed("order_number", "order_id")
+        candidates.where("order_number != ''")
+        .withColumnRenamed("order_number", "order_id")
         .join(voids, ["app", "order_id"])
         .where(_distance() < SAME_ORDER_WITHIN)
         .groupBy("void_id")

@@ -231,9 +231,14 @@ def paid_buyers(monthly: DataFrame, pending: DataFrame, registry: DataFrame) ->
     return rows.groupBy("app").agg(*sums).withColumn("buyers", buyers)
 
 
+def charged_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """The valid charges among `sales_lines`, each with its ``app``."""
+    return attribute_by_package(lines.where(f"{_IS_COUNTED} AND sign > 0"), registry)
+
+
 def unlogged_orders(lines: DataFrame, logged: DataFrame, registry: DataFrame) -> DataFrame:
     """Per app and day, the charged orders that are missing from ``logged`` (app, order_number)."""
-    charges = attribute_by_package(lines.where(f"{_IS_COUNTED} AND sign > 0"), registry)
+    charges = charged_lines(lines, registry)
     known = logged.where(F.col("app") != OTHER).distinct().withColumn("is_logged", F.lit(True))
     orders, found = F.count("*"), F.count("is_logged")
     return (

@@ -38,18 +38,16 @@ def user_timeline(
         events = events.where(F.col("table_date") == day)
     rows = events.select(*USER, *_ORDER)
     sizes = rows.groupBy(*USER).count()
-    heavy_users = materialize(sizes.where(F.col("count") > heavy_user_events).select(*USER))
+    heavy_users = broadcast_if_small(sizes.where(F.col("count") > heavy_user_events).select(*USER))
     if heavy_users.isEmpty():
         numbered = _number_whole(rows)
     else:
-        # Both kinds of user read this narrow copy, so the parameter lists are decoded only once.
-        rows = materialize(rows)
         light, heavy = (rows.join(heavy_users, list(USER), how) for how in ("anti", "semi"))
         numbered = _number_whole(light).unionByName(_number_in_pieces(heavy))
     return numbered.select(
         "app",
         "user_pseudo_id",
-        *named(seq=F.col("seq").cast("int"), tag=user_tag("user_pseudo_id")),
+        *named(seq=F.col("seq").cast("bigint"), tag=user_tag("user_pseudo_id")),
         *_ORDER,
         (F.col("event_timestamp") - F.col("previous")).alias("gap_micros"),
         "user_events",

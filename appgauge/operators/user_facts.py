@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from appgauge.execution import shared
 from appgauge.functions.columns import ColumnOrName, column, holds
-from appgauge.functions.ladder import LADDER
+from appgauge.functions.ladder import LADDER, Ladder
+from appgauge.functions.numbers import bounded_sum
 from appgauge.operators.shards import with_user
 from appgauge.settings import DayRange
 
@@ -41,7 +42,7 @@ class Fact(NamedTuple):
 
 
 def total(value: ColumnOrName) -> Fact:
-    return Fact(F.sum(value), F.sum)
+    return Fact(bounded_sum(value), bounded_sum)
 
 
 def count(condition: Column) -> Fact:
@@ -129,8 +130,7 @@ FACTS: dict[str, Callable[[], Fact]] = {
     "first_version": lambda: earliest("version"),
     "last_version": lambda: latest("version"),
     "last_cert": lambda: latest("apk_cert"),
-    # Progress
-    "stage_mask": lambda: all_bits(LADDER.logged_by_event()),
+    # Progress; ``stage_mask`` is a fact too, but depends on the ladder
     "stayed": lambda: ever(is_step("first_settle")),
     "best_pct": lambda: greatest(on_event("progress_pct", "pct")),
     "best_deci": lambda: greatest(on_event("progress_deci", "deci")),
@@ -163,18 +163,20 @@ FACTS: dict[str, Callable[[], Fact]] = {
 }
 
 
-def user_facts(events: DataFrame, *names: str, **own: Fact) -> DataFrame:
+def user_facts(events: DataFrame, *names: str, ladder: Ladder = LADDER, **own: Fact) -> DataFrame:
     """One row per app and user with the named `FACTS` and any facts of the caller's ``own``.
 
-    A fact of one's own replaces the standard one of the same name, for instance to compute
-    ``stage_mask`` for another ladder. Events without a user are ignored.
+    A fact of one's own replaces the standard one of the same name. ``stage_mask`` holds the stages
+    of ``ladder``. Events without a user are ignored.
     """
-    return _aggregate(with_user(events), _standard(names) | own, *USER)
+    return _aggregate(with_user(events), _standard(names, ladder) | own, *USER)
 
 
-def user_day_facts(events: DataFrame, *names: str) -> DataFrame:
+def user_day_facts(
+    events: DataFrame, *names: str, ladder: Ladder = LADDER, **own: Fact
+) -> DataFrame:
     """As `user_facts`, per shard date too. A date's events without a user make one more row."""
-    return _aggregate(events, _standard(names), *USER, "table_date")
+    return _aggregate(events, _standard(names, ladder) | own, *USER, "table_date")
 
 
 class Digest:
@@ -184,8 +186,8 @@ class Digest:
     without scanning the events again. The scan runs when the first of them is asked for.
     """
 
-    def __init__(self, events: DataFrame, *names: str):
-        self._facts = _standard(names)
+    def __init__(self, events: DataFrame, *names: str, ladder: Ladder = LADDER):
+        self._facts = _standard(names, ladder)
         self._folded = shared(lambda: _fold(events, self._facts, *USER, "table_date"))
 
     def users(self, *names: str, dates: DayRange | None = None) -> DataFrame:
@@ -199,8 +201,9 @@ class Digest:
         return _merge(rows, {name: self._facts[name] for name in names}, *keys)
 
 
-def _standard(names: Iterable[str]) -> dict[str, Fact]:
-    return {name: FACTS[name]() for name in dict.fromkeys(names)}
+def _standard(names: Iterable[str], ladder: Ladder) -> dict[str, Fact]:
+    known = FACTS | {"stage_mask": lambda: all_bits(ladder.logged_by_event())}
+    return {name: known[name]() for name in dict.fromkeys(names)}
 
 
 def _aggregate(events: DataFrame, facts: dict[str, Fact], *keys: str) -> DataFrame:

@@ -51,6 +51,10 @@ def _numbered(registry: DataFrame, specs: str, number: str) -> DataFrame:
     )
 
 
+def funnel_specs(registry: DataFrame) -> DataFrame:
+    return _numbered(registry, "funnel_steps", "step_no")
+
+
 def widget_specs(registry: DataFrame) -> DataFrame:
     return _numbered(registry, "widgets", "widget_no")
 
@@ -66,17 +70,23 @@ def _watched_events(registry: DataFrame, *more: str) -> DataFrame:
     return registry.select("app", *more, F.explode(names).alias("event_name"))
 
 
-def _steps_done(events: DataFrame, steps: DataFrame) -> DataFrame:
+def _accepts(test: Column, value: Column) -> Column:
+    return test.isNull() | holds(F.array_contains(test["accept"], value))
+
+
+def passes_filters() -> Column:
+    """Whether all of a row's ``filters``, if it has any, accept its parameters read as text."""
+    passes = F.forall("filters", lambda test: _accepts(test, params.as_text(test["param"])))
+    return F.col("filters").isNull() | passes
+
+
+def steps_done(events: DataFrame, steps: DataFrame) -> DataFrame:
     """A row per event and step whose ``filters`` all accept the event's parameters, read as text.
 
     A game's steps mostly test one parameter of one event for different values. That first
     parameter is read once per event, in generated code. Only steps with further filters take the
     event's parameters on to a lambda, which Spark interprets row by row.
     """
-
-    def accepts(test: Column, value: Column) -> Column:
-        return test.isNull() | holds(F.array_contains(test["accept"], value))
-
     first = F.get("filters", 0)
     by_parameter = steps.groupBy("app", "event_name", first["param"].alias("param")).agg(
         F.collect_list(F.struct("step_no", "filters")).alias("steps")
@@ -84,24 +94,23 @@ def _steps_done(events: DataFrame, steps: DataFrame) -> DataFrame:
     text = F.when(F.col("param").isNotNull(), params.as_text(F.col("param")))
     has_more = F.array_size("filters") > 1
     undecided = {name: F.when(has_more, F.col(name)) for name in ("filters", "event_params")}
-    passes_all = F.forall("filters", lambda test: accepts(test, params.as_text(test["param"])))
     return (
         join_event_specs(events, by_parameter)
         .select(*USER, "steps", "event_params", computed_once(text=text))
         .select(*USER, "text", "event_params", F.inline("steps"))
-        .where(accepts(first, F.col("text")))
+        .where(_accepts(first, F.col("text")))
         .select(*USER, "step_no", computed_once(**undecided))
-        .where(F.col("filters").isNull() | passes_all)
+        .where(passes_filters())
     )
 
 
 def declared_funnel(events: DataFrame, registry: DataFrame, max_drop: float = 0.15) -> DataFrame:
     """Users per declared funnel step, their share of the base and the drop from the step before."""
-    steps = _numbered(registry, "funnel_steps", "step_no")
+    steps = funnel_specs(registry)
     base_step = F.lit(_BASE_STEP).alias("step_no")
     specs = union_all([steps, _watched_events(registry).select("*", base_step)])
     counts = (
-        _steps_done(with_user(events), specs)
+        steps_done(with_user(events), specs)
         .groupBy("app", "step_no")
         .agg(F.count_distinct("user_pseudo_id").alias("users"))
     )

@@ -92,7 +92,8 @@ def app_data_status(spark: SparkSession, data_dir: str, settings: Settings = DEM
     """Every registered app's export status and all-time users."""
     tables = Tables(spark, data_dir)
     recent = shards.shard_dates(settings.since(WINDOW_DAYS))
-    return activity.data_status(tables.events(settings), tables["app_registry"], recent)
+    seen = activity.sightings(tables.events(settings))
+    return activity.data_status(seen, tables["app_registry"], recent)
 
 
 def feedback_summary(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

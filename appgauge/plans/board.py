@@ -6,7 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from appgauge.operators import board, widgets
+from appgauge.jobs.board import credit_notice
+from appgauge.operators import board, marketing, widgets
+from appgauge.operators.registry import exporting_apps, only_apps
 from appgauge.plans.history import History
 from appgauge.plans.widgets import widget_inputs
 from appgauge.settings import DEMO, Settings
@@ -59,6 +61,23 @@ def monthly_summary(spark: SparkSession, data_dir: str, settings: Settings = DEM
     return board.monthly_summary(*inputs, history.apps, settings.today)
 
 
+def monthly_cash_profit(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Each month's revenue against marketing paid in cash and with promotional credit."""
+    history = History(spark, data_dir, settings)
+    credit_notice(settings)
+    earned, spent = history.revenue_and(history.account_spend)
+    return marketing.monthly_cash_profit(
+        earned, spent, history.books().ledger, history.rates, settings.today, settings.credit_period
+    )
+
+
+def conversion_audit(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Days on which the ad platform claims more installs than an app had of any origin."""
+    history = History(spark, data_dir, settings)
+    campaigns, daily = history.campaign_spend(), history.daily_activity()
+    return marketing.conversion_audit(campaigns, daily, history.registry)
+
+
 def app_month_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Revenue as a table of apps by the last six months."""
     history = History(spark, data_dir, settings)
@@ -75,7 +94,11 @@ def app_day_signups(spark: SparkSession, data_dir: str, settings: Settings = DEM
 def app_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The apps ranked on one card of users, retention and 30-day revenue."""
     history = History(spark, data_dir, settings)
-    inputs = history.revenue_and(history.daily_activity, history.cohorts, history.total_users)
+
+    def cohorts() -> DataFrame:
+        return only_apps(history.cohorts(), exporting_apps(history.registry))
+
+    inputs = history.revenue_and(history.daily_activity, cohorts, history.total_users)
     return board.app_scorecard(*inputs, history.apps, settings)
 
 

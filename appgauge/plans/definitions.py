@@ -24,6 +24,9 @@ JOB_RESULTS = {
     "ledger_entry_load": "hand_ledger",
     "primary_purchase_sync": "primary_purchases",
     "event_purchase_sync": "event_revenue",
+    "declared_ladder_job": "ladder_funnels",
+    "ledger_journal_job": "ledger_journal",
+    "payment_dispute_job": "dispute_evidence",
 }
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,8 @@ def _flags(events: DataFrame, settings: Settings) -> DataFrame:
     return fraud.with_flags(users, fraud.peak_bursts(rows), settings.zone)
 
 
-def _all_time_and_live(events: DataFrame, facts: Collection[str]) -> list[DataFrame]:
-    return [user_facts(rows, *facts) for rows in (settled(events), live_shard(events))]
+def _all_time_and_live(events: DataFrame) -> list[DataFrame]:
+    return [settled(events), live_shard(events)]
 
 
 def _by_scope(**scopes: DataFrame) -> DataFrame:
@@ -94,14 +92,15 @@ def forgery_bands(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
 
 def certificate_triage(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Verdicts on users blocked for a bad certificate, of all time and of the unfinished day."""
-    final, live = _all_time_and_live(read_events(spark, data_dir, settings), fraud.TRIAGE_FACTS)
+    scopes = _all_time_and_live(read_events(spark, data_dir, settings))
+    final, live = (user_facts(fraud.of_blocked_users(rows), *fraud.TRIAGE_FACTS) for rows in scopes)
     return _by_scope(final=fraud.certificate_triage(final), live=fraud.certificate_triage(live))
 
 
 def certificate_share(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Users by signing certificate, of all time and of the unfinished day."""
-    events = read_events(spark, data_dir, settings)
-    final, live = _all_time_and_live(events, fraud.CERTIFICATE_FACTS)
+    scopes = _all_time_and_live(read_events(spark, data_dir, settings))
+    final, live = (user_facts(rows, *fraud.CERTIFICATE_FACTS) for rows in scopes)
     return _by_scope(
         final=fraud.certificate_share(final, settings.genuine_certs),
         live=fraud.certificate_share(live, settings.genuine_certs, TOP_CERTIFICATES),

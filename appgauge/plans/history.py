@@ -90,9 +90,11 @@ class History:
         lines = spend.country_lines(self.tables["ad_spend"], self.tables["countries"])
         return spend.country_spend(lines)
 
+    def campaign_spend(self) -> DataFrame:
+        return spend.campaign_spend(spend.campaign_lines(self.tables["ad_spend"]))
+
     def spend_allocation(self) -> DataFrame:
-        campaigns = spend.campaign_spend(spend.campaign_lines(self.tables["ad_spend"]))
-        period = self.settings.payback_period
+        campaigns, period = self.campaign_spend(), self.settings.payback_period
         return spend.allocate_spend(self.account_spend(), campaigns, self.registry, period)
 
     def ad_accounts(self) -> DataFrame:
@@ -123,15 +125,18 @@ class History:
     def purchase_events(self, events: DataFrame) -> DataFrame:
         return purchases.purchase_events(events, self.registry, self.settings)
 
+    def hand_ledger(self) -> DataFrame:
+        base, series = self.settings.base_currency, self.settings.ledger_series
+        return ledger.manual_ledger(ledger.parse_entries(self.tables["ledger_entries"], base, series))
+
     def ledger(self, bought: DataFrame | None = None) -> DataFrame:
         """Hand entries and the primary app's purchases, from ``bought`` if already at hand."""
         scans = self._scans(purchases.PRIMARY_LOOK_BACK)
         if bought is None:
             bought = purchases.standard_purchases(self._shards())
         own = prefer_final(of_apps(bought, [self.settings.primary_app]), shard_dates(*scans))
-        entries = ledger.parse_entries(self.tables["ledger_entries"], self.settings.base_currency)
         synced = ledger.synced_purchases(purchases.standard_revenue(own, *scans))
-        return ledger.upsert_ledger(ledger.manual_ledger(entries), synced)
+        return ledger.upsert_ledger(self.hand_ledger(), synced)
 
     def _gather_books(self) -> revenue.Books:
         """All money sources. Those that come from events share one scan of the unreported days."""
@@ -152,14 +157,15 @@ class History:
             voids = materialize(self.voids())
             return refunds.settle_voids(voids, self.tables["manual_orders"], coverage(), bought())
 
+        # Only what is read twice is written down.
         sources = {
-            "ad_accounts": shared(self.ad_accounts),
+            "ad_accounts": self.ad_accounts,
             "monthly_sales": monthly,
             "coverage": coverage,
-            "pending_orders": shared(lambda: self.pending_orders(coverage())),
+            "pending_orders": lambda: self.pending_orders(coverage()),
             "ledger": shared(lambda: self.ledger(bought())),
-            "event_revenue": shared(event_revenue),
-            "refunds": shared(settled_voids),
+            "event_revenue": event_revenue,
+            "refunds": settled_voids,
         }
         built = concurrently(self.tables.spark, *sources.values())
         return revenue.Books(**dict(zip(sources, built, strict=True)))

@@ -54,9 +54,15 @@ def balance_quantiles(spark: SparkSession, data_dir: str, settings: Settings = D
     return economy.balance_quantiles(settled(read_events(spark, data_dir, settings)))
 
 
-def balance_ranges(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+def balance_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEMO,
+    day: date | None = None,
+    country: str | None = None,
+) -> DataFrame:
     """Each day's 15 richest spenders with their lowest and highest balance, from all shards."""
-    return economy.balance_ranges(read_events(spark, data_dir, settings))
+    return economy.balance_ranges(read_events(spark, data_dir, settings), day, country)
 
 
 def currency_sinks(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

@@ -107,7 +107,7 @@ def active_subscribers(spark: SparkSession, data_dir: str, settings: Settings =
     """Each subscription app's estimated active subscribers."""
     tables = Tables(spark, data_dir)
     return purchases.active_subscribers(
-        tables.events(settings), tables["manual_orders"], tables["app_registry"], settings.today
+        tables.events(settings), tables["manual_orders"], tables["app_registry"], settings
     )
 
 

@@ -31,7 +31,8 @@ def late_game_today(spark: SparkSession, data_dir: str, settings: Settings = DEM
 def version_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """How far the users of the 12 newest builds got recently, with each cohort's age."""
     events = settled(read_events(spark, data_dir, settings), recent_dates(settings))
-    return funnels.version_funnel(user_facts(events, *funnels.VERSION_FUNNEL_FACTS), settings)
+    users = user_facts(events, *funnels.VERSION_FUNNEL_FACTS, ladder=settings.ladder)
+    return funnels.version_funnel(users, settings)
 
 
 def version_funnel_rollup(
@@ -39,7 +40,8 @@ def version_funnel_rollup(
 ) -> DataFrame:
     """All-time onboarding reach by the build users started on."""
     events = settled(read_events(spark, data_dir, settings))
-    return funnels.version_funnel_rollup(user_facts(events, *funnels.VERSION_FUNNEL_FACTS))
+    users = user_facts(events, *funnels.VERSION_FUNNEL_FACTS, ladder=settings.ladder)
+    return funnels.version_funnel_rollup(users, ladder=settings.ladder)
 
 
 def age_matched_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

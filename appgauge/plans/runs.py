@@ -1,20 +1,24 @@
 """Named queries that run a job from an empty, temporary store and return its main table.
 
 Incremental jobs first repeat the earlier runs that the settings name. To keep the results, call the
-job itself with a store of your own.
+job itself with a store of your own. A job carries on without a broken app; these queries fail.
 """
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, time
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from appgauge.jobs import (
     anomalies,
     board,
+    disputes,
     feedback,
     ingame,
+    ladders,
     ledger,
     live,
     markets,
@@ -27,10 +31,13 @@ from appgauge.jobs import (
 from appgauge.operators.feedback import with_trailing_totals
 from appgauge.operators.ledger import PURCHASES, series_rows
 from appgauge.plans.history import History
-from appgauge.settings import DEMO, Settings
+from appgauge.settings import DEMO, Series, Settings
 from appgauge.sinks.store import Store
 from appgauge.sources.tables import Tables
 
+# Voluntary payments, which only ever arrive by hand.
+TIPS = Series("tips", pays_fee=True)
+
 
 def portfolio_metrics_job(
     spark: SparkSession, data_dir: str, settings: Settings = DEMO
@@ -38,14 +45,14 @@ def portfolio_metrics_job(
     """Refresh the portfolio's metrics and documents; returns the stored daily rows."""
     store, tables = Store.temporary(spark), Tables(spark, data_dir)
     for run in settings.runs(settings.earlier_metrics_runs):
-        portfolio.refresh_portfolio(store, tables, run)
+        portfolio.refresh_portfolio(store, tables, run).raise_if_any()
     return store.read(portfolio.DAILY)
 
 
 def game_widgets_job(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Publish every game's declared widgets; returns the new-user funnels."""
     store = Store.temporary(spark)
-    widgets.publish_widgets(store, Tables(spark, data_dir), settings)
+    widgets.publish_widgets(store, Tables(spark, data_dir), settings).raise_if_any()
     return store.read(widgets.FUNNELS)
 
 
@@ -97,6 +104,38 @@ def ledger_entry_load(spark: SparkSession, data_dir: str, settings: Settings = D
     return store.read(ledger.LEDGER).drop("source")
 
 
+def ledger_journal_job(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEMO,
+    more_series: Sequence[Series] = (TIPS,),
+) -> DataFrame:
+    """Load the hand entries, of ``more_series`` too; returns what each of them changed."""
+    store = Store.temporary(spark)
+    series = {known.name: known for known in (*more_series, *settings.ledger_series)}
+    widened = replace(settings, ledger_series=tuple(series.values()))
+    ledger.load_ledger_entries(store, Tables(spark, data_dir), widened)
+    return store.read(ledger.JOURNAL)
+
+
+def declared_ladder_job(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Publish every game's live and all-time funnels over its own steps; returns both."""
+    return ladders.publish_ladders(Store.temporary(spark), Tables(spark, data_dir), settings)
+
+
+def payment_dispute_job(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEMO,
+    day: date | None = None,
+    country: str | None = None,
+) -> DataFrame:
+    """Gather the evidence on charged orders that no app logged; returns it by case and spender."""
+    store = Store.temporary(spark)
+    disputes.publish_disputes(store, Tables(spark, data_dir), settings, day, country)
+    return store.read(disputes.EVIDENCE)
+
+
 def primary_purchase_sync(
     spark: SparkSession, data_dir: str, settings: Settings = DEMO
 ) -> DataFrame:
@@ -112,7 +151,7 @@ def event_purchase_sync(spark: SparkSession, data_dir: str, settings: Settings =
     """Sync the other apps' purchase events; returns their revenue per day and currency."""
     store, tables = Store.temporary(spark), Tables(spark, data_dir)
     for run in settings.runs(settings.earlier_sync_runs):
-        purchases.sync_event_purchases(store, tables, run)
+        purchases.sync_event_purchases(store, tables, run).raise_if_any()
     return store.read(purchases.EVENT_REVENUE)
 
 
@@ -128,5 +167,5 @@ def revenue_reconciliation(
 def board_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Run the whole routine update once; returns the published scorecard."""
     store = Store.temporary(spark)
-    board.refresh_board(store, Tables(spark, data_dir), settings)
+    board.refresh_board(store, Tables(spark, data_dir), settings).raise_if_any()
     return store.read(board.SCORECARD)

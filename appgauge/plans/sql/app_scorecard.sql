@@ -8,7 +8,7 @@ WITH audience AS (
 ), pooled AS (
   SELECT app, sum(retained) FILTER (day_n = 1) / sum(base) FILTER (day_n = 1) AS d1,
     sum(retained) FILTER (day_n = 7) / sum(base) FILTER (day_n = 7) AS d7
-  FROM cohort_retention
+  FROM cohort_retention SEMI JOIN (FROM app_registry WHERE has_export) USING (app)
   WHERE retained IS NOT NULL AND (day_n = 1 AND cohort_day BETWEEN '2025-03-05' AND '2025-03-18'
     OR day_n = 7 AND cohort_day BETWEEN '2025-02-11' AND '2025-03-12')
   GROUP BY app

@@ -5,6 +5,7 @@ WITH latest AS (
 ), typed AS (
   SELECT report_month, trim(order_number, ' ') AS number, trim(package_id, ' ') AS package,
     trim(currency_of_sale, ' ') AS currency,
+    coalesce(trim(buyer_country, ' '), '') AS buyer_country,
     CASE WHEN regexp_matches(lower(financial_status), 'refund|chargeback') THEN -1
       WHEN lower(trim(financial_status, ' ')) = 'charged' THEN 1 END AS direction,
     TRY_CAST(regexp_extract(trim(order_charged_timestamp, ' '), '^[0-9]{1,10}$') AS BIGINT) AS unix,

@@ -1,5 +1,5 @@
 -- uses: flat_events
-SELECT app, user_pseudo_id, row_number() OVER in_order::INT AS seq, md5(user_pseudo_id)[:6] AS tag,
+SELECT app, user_pseudo_id, row_number() OVER in_order AS seq, md5(user_pseudo_id)[:6] AS tag,
   event_timestamp, event_name, step, pct, secs_since_install,
   event_timestamp - lag(event_timestamp) OVER in_order AS gap_micros,
   count(*) OVER person AS user_events,

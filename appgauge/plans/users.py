@@ -22,7 +22,8 @@ def _released_signups(events: DataFrame, settings: Settings, facts: Collection[s
 def recent_signups(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Everyone who installed a released build in the last 24 hours, and how far they got."""
     events = read_events(spark, data_dir, settings)
-    return live.signup_list(_released_signups(events, settings, live.SIGNUP_LIST_FACTS))
+    signups = _released_signups(events, settings, live.SIGNUP_LIST_FACTS)
+    return live.signup_list(signups, settings.ladder)
 
 
 def live_builds(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -33,14 +34,15 @@ def live_builds(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -
 def signup_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """How far the last day's sign-ups got, with unlogged earlier stages filled in."""
     events = read_events(spark, data_dir, settings)
-    return live.signup_funnel(_released_signups(events, settings, live.SIGNUP_FUNNEL_FACTS))
+    signups = _released_signups(events, settings, live.SIGNUP_FUNNEL_FACTS)
+    return live.signup_funnel(signups, settings.ladder)
 
 
 def market_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The last day's sign-ups by country and market tier."""
     tables = Tables(spark, data_dir)
     signups = _released_signups(tables.events(settings), settings, live.MARKET_FACTS)
-    return live.market_funnel(signups, tables["countries"])
+    return live.market_funnel(signups, tables["countries"], settings.ladder)
 
 
 def profile_index(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from appgauge.jobs.widgets import WINDOW_DAYS
-from appgauge.operators import widgets
+from appgauge.operators import declared, widgets
 from appgauge.operators.shards import prefer_final, without_robots
-from appgauge.settings import DEMO, Settings
+from appgauge.settings import DEMO, DayRange, Settings
 from appgauge.sources.tables import Tables
 
 
@@ -59,3 +59,12 @@ def param_crosstab(spark: SparkSession, data_dir: str, settings: Settings = DEMO
     """Each declared parameter by install source, country, system version or certificate."""
     values = _widget_values(Tables(spark, data_dir), settings, widgets.CROSSTAB)
     return widgets.param_crosstab(values)
+
+
+def spec_drift_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, days: int = 7
+) -> DataFrame:
+    """Which declared events and parameters have stopped arriving within the last ``days``."""
+    tables = Tables(spark, data_dir)
+    events = without_robots(prefer_final(tables.events(settings)))
+    return declared.spec_drift(events, tables["app_registry"], DayRange.ending(settings.today, days))

@@ -12,6 +12,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from appgauge.functions.ladder import LADDER, Ladder
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -40,6 +42,27 @@ class DayRange:
         """True where the date in ``column`` lies in the range."""
         return F.col(column).between(self.start, self.end)
 
+    def overlaps(self, other: DayRange) -> bool:
+        return max(self.start, other.start) <= min(self.end, other.end)
+
+
+@dataclass(frozen=True)
+class Series:
+    """A line of the daily ledger: ``revenue`` or ``cost``, and whether it pays the store's fee."""
+
+    name: str
+    kind: str = "revenue"
+    pays_fee: bool = False
+
+    def __post_init__(self) -> None:
+        if self.kind not in ("revenue", "cost"):
+            raise ValueError(f"Series {self.name} must be of kind revenue or cost")
+
+
+# The three series that the feeds and events can also fill.
+AD_REVENUE, PURCHASES, SPEND = "ad_revenue", "purchases", "spend"
+LEDGER_SERIES = (Series(AD_REVENUE), Series(PURCHASES, pays_fee=True), Series(SPEND, "cost"))
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -57,6 +80,10 @@ class Settings:
         genuine_certs: Signing certificates of untampered builds.
         late_game_build: The version that ships the late game.
         roi_start: First day of the marketing payback period; by default the first of the month.
+        credit_period: The days on which marketing was paid with promotional credit, if any. While
+            the credit lasts, its end is ``date.max``.
+        ladder: The stages that funnels, profiles and the sign-up tracker follow.
+        ledger_series: The series that hand entries may name.
         earlier_metrics_runs: Days on which the portfolio metrics were refreshed before today.
         earlier_sync_runs: Days on which purchases and feedback were synced before today.
             Incremental jobs only look back so far, so their history depends on when they ran.
@@ -73,6 +100,9 @@ class Settings:
     genuine_certs: tuple[str, ...] = ()
     late_game_build: str | None = None
     roi_start: date | None = None
+    credit_period: DayRange | None = None
+    ladder: Ladder = LADDER
+    ledger_series: tuple[Series, ...] = LEDGER_SERIES
     earlier_metrics_runs: tuple[date, ...] = ()
     earlier_sync_runs: tuple[date, ...] = ()
 
@@ -82,7 +112,11 @@ class Settings:
 
     @classmethod
     def from_file(cls, path: str, now: datetime) -> Settings:
-        """Read settings from a JSON object whose keys are the attribute names."""
+        """Read settings from a JSON object whose keys are the attribute names.
+
+        ``ladder`` is a list of steps as in the registry's ``funnel_steps``, ``ledger_series`` a list
+        of objects, and ``credit_period`` two dates of which the second may be null.
+        """
         values = json.loads(Path(path).read_text(encoding="utf-8"))
         for name in ("test_models", "genuine_certs"):
             values[name] = tuple(values.get(name, ()))
@@ -90,6 +124,13 @@ class Settings:
             values[name] = tuple(map(date.fromisoformat, values.get(name, ())))
         if values.get("roi_start"):
             values["roi_start"] = date.fromisoformat(values["roi_start"])
+        if values.get("credit_period"):
+            days = (date.fromisoformat(day) if day else date.max for day in values["credit_period"])
+            values["credit_period"] = DayRange(*days)
+        if "ladder" in values:
+            values["ladder"] = Ladder.declared(values["ladder"])
+        if "ledger_series" in values:
+            values["ledger_series"] = tuple(Series(**series) for series in values["ledger_series"])
         return cls(now=now, **values)
 
     @property
@@ -144,6 +185,7 @@ DEMO = Settings(
     genuine_certs=("0a1b2c3d4e5f6a7b",),
     late_game_build="1.0 (v121)",
     roi_start=date(2025, 2, 20),
+    credit_period=DayRange(date(2025, 3, 1), date(2025, 3, 12)),
     earlier_metrics_runs=(date(2025, 2, 20),),
     earlier_sync_runs=(date(2025, 3, 1),),
 )

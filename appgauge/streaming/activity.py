@@ -8,36 +8,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from appgauge.functions.columns import named
 from appgauge.operators import feedback
+from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import with_user, without_robots
 from appgauge.operators.user_facts import USER, on_event
 from appgauge.settings import Settings
-from appgauge.sinks.store import Store, Table, Write
+from appgauge.sinks.store import Store, Table, Write, by_month
 from appgauge.sources import schemas
 from appgauge.sources.events import flatten_events
-from appgauge.streaming.arrivals import Arrivals, start, with_expiry
+from appgauge.streaming.arrivals import Arrivals, start
 
-LIVE_DAU = Table("live_dau", "app string, day date, dau bigint, new_users bigint")
+LIVE_DAU = Table("live_dau", "app string, day date, dau bigint, new_users bigint", by_month("day"))
 LIVE_FEEDBACK = Table("live_feedback", "app string, day date, docs bigint, last_unix bigint")
 
 
 def stream_dau(
-    store: Store,
-    events: Arrivals,
-    settings: Settings,
-    every: str | None = None,
-    keep_days: int | None = None,
+    store: Store, events: Arrivals, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
     """Keep exact users and installs per app and business day, days still open included."""
     log = flatten_events(events.read(store.spark, schemas.APP_EVENTS), settings.zone)
 
+    def summed(*counts: DataFrame) -> DataFrame:
+        days = union_all(counts).groupBy("app", "day")
+        return days.agg(*named(dau=F.sum("dau"), new_users=F.sum("new_users")))
+
     def add(firsts: DataFrame, _: int) -> list[Write]:
-        days = firsts.unionByName(store.read(LIVE_DAU)).groupBy("app", "day")
-        return [
-            LIVE_DAU.overwrite(days.agg(*named(dau=F.sum("dau"), new_users=F.sum("new_users"))))
-        ]
+        return [store.merge(LIVE_DAU, summed(firsts), summed)]
 
-    people = with_expiry(with_user(without_robots(log)), keep_days)
-    return start(_first_sightings(people), store, "live_dau", add, every)
+    return start(_first_sightings(with_user(without_robots(log))), store, "live_dau", add, every)
 
 
 def _first_sightings(events: DataFrame) -> DataFrame:
@@ -50,7 +47,7 @@ def _first_sightings(events: DataFrame) -> DataFrame:
     opened_in = on_event("first_open", "batch")
     seen = (
         events.withColumn("batch", F.unix_micros(F.current_timestamp()))
-        .groupBy(*USER, F.col("event_day").alias("day"), "expiry")
+        .groupBy(*USER, F.col("event_day").alias("day"))
         .agg(
             *named(
                 first_batch=F.min("batch"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from appgauge.operators.fraud import VERDICT_FACTS, certificate_verdict
+from appgauge.operators.merges import upsert
 from appgauge.operators.shards import with_user
 from appgauge.operators.user_facts import (
     BAD_CERTIFICATE,
@@ -17,34 +20,23 @@ from appgauge.operators.user_facts import (
     is_event,
 )
 from appgauge.settings import Settings
-from appgauge.sinks.store import Store, Write
+from appgauge.sinks.store import Store, Table, Write, by_month
 from appgauge.sources import schemas
 from appgauge.sources.events import event_log
-from appgauge.streaming.arrivals import (
-    Arrivals,
-    append,
-    latest_entries,
-    log_table,
-    start,
-    with_expiry,
-)
+from appgauge.streaming.arrivals import Arrivals, start
 
 _SALTS = 256
 
-# Every verdict and revision, under the batch that caused it.
-VERDICT_LOG = log_table(
+VERDICTS = Table(
     "live_certificate_verdicts",
     """app string, user_pseudo_id string, day date, cert_events bigint, forgery_events bigint,
     purchases bigint, verdict string""",
+    by_month("day"),
 )
 
 
 def stream_certificate_watch(
-    store: Store,
-    events: Arrivals,
-    settings: Settings,
-    every: str | None = None,
-    keep_days: int | None = None,
+    store: Store, events: Arrivals, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
     """Keep a verdict per blocked user and business day, and revise it on later evidence.
 
@@ -53,17 +45,16 @@ def stream_certificate_watch(
     log = with_user(event_log(events.read(store.spark, schemas.APP_EVENTS), settings.zone))
     evidence = log.where(is_event("purchase") | is_anomaly(BAD_CERTIFICATE, *FORGERY_REASONS))
     verdicts = (
-        with_expiry(evidence, keep_days)
-        .select(*USER, "event_day", "expiry", "event_timestamp", "event_name", "reason")
+        evidence.select(*USER, "event_day", "event_timestamp", "event_name", "reason")
         .transform(_without_copies)
-        .groupBy(*USER, F.col("event_day").alias("day"), "expiry")
+        .groupBy(*USER, F.col("event_day").alias("day"))
         .agg(*(FACTS[name]().partial.alias(name) for name in VERDICT_FACTS))
         .where("cert_events > 0")
         .withColumn("verdict", certificate_verdict())
     )
 
-    def publish(changed: DataFrame, number: int) -> list[Write]:
-        return [append(store, VERDICT_LOG, changed, number)]
+    def publish(changed: DataFrame, _: int) -> list[Write]:
+        return [store.merge(VERDICTS, changed, partial(upsert, keys=[*USER, "day"]))]
 
     return start(verdicts, store, "live_certificates", publish, every)
 
@@ -76,4 +67,4 @@ def _without_copies(events: DataFrame) -> DataFrame:
 
 def current_verdicts(store: Store) -> DataFrame:
     """The latest verdict on each user and day."""
-    return latest_entries(store, VERDICT_LOG, *USER, "day")
+    return store.read(VERDICTS)

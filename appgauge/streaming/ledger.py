@@ -12,10 +12,11 @@ from appgauge.functions.numbers import MONEY
 from appgauge.operators import ad_network, spend
 from appgauge.operators.ledger import AD_REVENUE, SPEND
 from appgauge.operators.merges import keep_latest
+from appgauge.operators.shaping import union_all
 from appgauge.operators.validation import accepted, rejected
 from appgauge.sinks.store import Store, Table, Write, by_month
 from appgauge.sources import schemas
-from appgauge.streaming.arrivals import Arrivals, append, log_table, start
+from appgauge.streaming.arrivals import Arrivals, start
 
 LIVE_LEDGER = Table(
     "live_ledger",
@@ -23,9 +24,11 @@ LIVE_LEDGER = Table(
     source_id bigint""",
     by_month("day"),
 )
-REJECTED = log_table(
+REJECTED = Table(
     "live_ledger_rejected",
-    "series string, account_id bigint, source_id bigint, reject_reason string, as_written string",
+    """series string, account_id bigint, source_id bigint, reject_reason string, as_written string,
+    batch bigint""",
+    partition="batch div 100",
 )
 
 _KEY = ("series", "account_id", "day")
@@ -73,7 +76,8 @@ def _post(store: Store, batch: DataFrame, number: int) -> list[Write]:
         .groupBy(*_KEY, "currency", "source_id")
         .agg(amount.cast(MONEY).alias("amount"))
     )
+    set_aside = rejected(postings).withColumn("batch", F.lit(number))
     return [
         LIVE_LEDGER.replace(keep_latest(deliveries, _KEY, "source_id")),
-        append(store, REJECTED, rejected(postings), number),
+        store.merge(REJECTED, set_aside, lambda earlier, fresh: union_all([earlier, fresh])),
     ]

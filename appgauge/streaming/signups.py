@@ -1,45 +1,49 @@
 """Following each new user through their first 48 hours.
 
 A user's events can arrive before their ``first_open``, and an earlier ``first_open`` can arrive at
-any time and move their 48 hours back. So the evidence has to be kept. A cloned id has too much of
-it for one state-store value, and it is therefore kept as a table and aggregated like any other.
+any time and move their 48 hours back. Spark's state store keeps each user's start. Their evidence
+is too much for one state value where the id is cloned, so it is appended to a Parquet folder with a
+partition per day. A batch reads only the days of the sign-ups that it changes, and rewrites only
+those days of the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from appgauge.execution import materialize
-from appgauge.functions.clock import HOUR
-from appgauge.functions.columns import named
-from appgauge.functions.ladder import LADDER
-from appgauge.functions.numbers import floor_quotient, or_zero
+from appgauge.execution import concurrently, materialize
+from appgauge.files import Files
+from appgauge.functions.clock import HOUR, local_day
+from appgauge.functions.columns import ColumnOrName, named
+from appgauge.functions.ladder import Ladder
+from appgauge.functions.numbers import bounded_sum, or_zero
+from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import with_user, without_robots
+from appgauge.operators.skew import spread_join
 from appgauge.operators.user_facts import USER, on_event
 from appgauge.settings import Settings
-from appgauge.sinks.store import Store, Write
+from appgauge.sinks.store import Store, Table, Write
 from appgauge.sources import schemas
 from appgauge.sources.events import event_log
-from appgauge.streaming.arrivals import Arrivals, append, latest_entries, log_table, start
+from appgauge.streaming.arrivals import Arrivals, start
 
 TRACKED_HOURS = 48
 RETURN_HOURS = 24
 
-_DAY = 24 * HOUR
-
-# Every change to a sign-up, under the batch that caused it.
-SIGNUP_LOG = log_table(
+SIGNUPS = Table(
     "live_signups",
     """app string, user_pseudo_id string, t0 bigint, stage_mask bigint, far int, engaged_ms bigint,
-    returned boolean""",
-)
-EVIDENCE = log_table(
-    "live_signup_evidence",
-    """user_pseudo_id string, app string, event_timestamp bigint, event_name string,
-    stages bigint, engagement_ms bigint""",
+    returned boolean, install_day date""",
+    partition="install_day",
+    prunable=True,
 )
+EVIDENCE_FOLDER = "live_signup_evidence"
+
+_EVIDENCE = (*USER, "day", "event_name", "first_ts", "last_ts", "stages", "engagement_ms")
 
 
 def stream_signup_tracker(
@@ -47,64 +51,118 @@ def stream_signup_tracker(
 ) -> StreamingQuery:
     """Publish the stages, time played and next-day return of the sign-ups that a batch changes."""
     log = event_log(events.read(store.spark, schemas.APP_EVENTS), settings.zone)
-    evidence = with_user(without_robots(log)).select(
-        *USER,
-        "event_timestamp",
-        "event_name",
-        *named(stages=LADDER.logged_by_event(), engagement_ms="engagement_ms"),
+    people = with_user(without_robots(log))
+    opened = on_event("first_open", "event_timestamp")
+    starts = (
+        people.groupBy(*USER)
+        .agg(*named(t0=F.min(opened), install_days=F.collect_set(_utc_day(opened))))
+        .where("t0 IS NOT NULL")
     )
-    return start(evidence, store, "live_signups", lambda rows, n: _track(store, rows, n), every)
+    stages = settings.ladder.logged_by_event().alias("stages")
+    rows = people.select(*USER, "event_timestamp", "event_name", "engagement_ms", stages)
+
+    def track(batch: DataFrame, _: int) -> list[Write]:
+        return _track(store, batch, settings.ladder)
+
+    # So a batch holds its events, and the start of every user among them who has one.
+    return start(union_all([rows, starts]), store, "live_signups", track, every)
 
 
 def current_signups(store: Store, settings: Settings) -> DataFrame:
     """Each sign-up's latest state; ``mature`` once their 48 hours are over."""
-    latest = latest_entries(store, SIGNUP_LOG, *USER)
-    return latest.withColumn("mature", F.col("t0") <= settings.micros(hours_ago=TRACKED_HOURS))
-
-
-def _track(store: Store, batch: DataFrame, number: int) -> list[Write]:
-    time, t0 = F.col("event_timestamp"), F.col("t0")
-    end = t0 + TRACKED_HOURS * HOUR
-    arrived = materialize(batch)
-    starts = materialize(
-        arrived.select(*USER, *named(t0=on_event("first_open", "event_timestamp"), earliest=time))
-        .unionByName(store.read(SIGNUP_LOG).select(*USER, "t0"), allowMissingColumns=True)
-        .groupBy(*USER)
-        .agg(*named(t0=F.min("t0"), earliest=F.min("earliest")))
-        .where("t0 IS NOT NULL AND earliest IS NOT NULL")
-    )
+    is_over = F.col("t0") <= settings.micros(hours_ago=TRACKED_HOURS)
+    return store.read(SIGNUPS).drop("install_day").withColumn("mature", is_over)
+
+
+def _utc_day(micros: ColumnOrName) -> Column:
+    return local_day(micros, "UTC")
+
+
+def _end() -> Column:
+    return F.col("t0") + TRACKED_HOURS * HOUR
+
+
+def _track(store: Store, batch: DataFrame, ladder: Ladder) -> list[Write]:
+    spark, folder = store.spark, f"{store.root}/{EVIDENCE_FOLDER}"
+    folded = materialize(_folded(batch))
+    starts = folded.where("t0 IS NOT NULL").select(*USER, "t0", "install_days")
     # A start only ever moves back, so whatever lies beyond the 48 hours now can never count.
-    worth_keeping = arrived.join(starts, list(USER), "left").where(t0.isNull() | (time <= end))
-
-    affected = starts.where(F.col("earliest") <= end)
-    first, last = affected.agg(F.min(t0), F.max(end)).first()
-    known = store.read(EVIDENCE).where(time.between(F.lit(first), F.lit(last)))
-    # Joining on the day too spreads a cloned id's history, of which three days at most can count.
-    tracked_days = F.explode(F.sequence(floor_quotient(t0, _DAY), floor_quotient(end, _DAY)))
-    counted = (
-        arrived.union(known.select(*arrived.columns))
-        .withColumn("day", floor_quotient(time, _DAY))
-        .join(affected.withColumn("day", tracked_days), [*USER, "day"])
-        .where(time.between(t0, end))
+    useful = materialize(
+        spread_join(
+            folded.where("t0 IS NULL").select(*_EVIDENCE), starts, USER, "first_ts", "left"
+        ).where(F.col("t0").isNull() | (F.col("first_ts") <= _end()))
+    )
+    affected = useful.where("t0 IS NOT NULL").select(*starts.columns).distinct()
+    # Copies of evidence add nothing, so a replayed batch may append its rows again.
+    appending = useful.select(*_EVIDENCE).hint("rebalance", "day").write.mode("append")
+    _, tracked_days, install_days = concurrently(
+        spark,
+        lambda: appending.partitionBy("day").parquet(folder),
+        lambda: _days_in(affected, F.sequence(_utc_day("t0"), _utc_day(_end()))),
+        lambda: _days_in(affected, "install_days"),
+    )
+    if not tracked_days:
+        return []
+    paths = filter(Files(spark, folder).exists, (f"{folder}/day={day}" for day in tracked_days))
+    evidence = spark.read.schema(useful.select(*_EVIDENCE).schema).parquet(*paths, basePath=folder)
+    fresh = _summarize(spread_join(evidence, affected.drop("install_days"), USER, "first_ts"), ladder)
+    # A user whose start moved back was filed under another of their install days.
+    touched = [day.isoformat() for day in install_days]
+    others = store.read(SIGNUPS, touched).join(affected, list(USER), "anti")
+    return [SIGNUPS.replace(fresh.unionByName(others), touched)]
+
+
+def _days_in(users: DataFrame, days: ColumnOrName) -> list[date]:
+    return [day for (day,) in users.select(F.explode(days)).distinct().collect()]
+
+
+def _folded(batch: DataFrame) -> DataFrame:
+    """The batch with the copies of an event as one row, and a user-day's idle events as one row.
+
+    An idle event logs no stage and no time played, so it can only show a return. Any 24 hours that
+    hold one of a day's events also hold its first or its last.
+    """
+    time = F.col("event_timestamp")
+    matters = (F.col("stages") != 0) | F.col("engagement_ms").isNotNull()
+    return (
+        batch.groupBy(
+            *USER,
+            "t0",
+            "install_days",
+            *named(
+                day=_utc_day(time),
+                event_name=F.when(matters, F.col("event_name")),
+                moment=F.when(matters, time),
+            ),
+        )
+        .agg(
+            *named(
+                first_ts=F.min(time),
+                last_ts=F.max(time),
+                stages=F.bit_or("stages"),
+                engagement_ms=F.max("engagement_ms"),
+            )
+        )
+        .drop("moment")
     )
-    return [
-        append(store, EVIDENCE, worth_keeping, number),
-        append(store, SIGNUP_LOG, _summarize(counted), number),
-    ]
 
 
-def _summarize(counted: DataFrame) -> DataFrame:
-    """One row per user. Copies of an event add no time played."""
+def _summarize(evidence: DataFrame, ladder: Ladder) -> DataFrame:
+    """One row per user, from their evidence and ``t0``. Copies of an event add no time played."""
+    t0 = F.col("t0")
+    inside = (F.when(F.col(time).between(t0, _end()), F.col(time)) for time in ("last_ts", "first_ts"))
     return (
-        counted.groupBy(*USER, "t0", "event_timestamp", "event_name")
+        evidence.withColumn("time", F.coalesce(*inside))
+        .where("time IS NOT NULL")
+        .groupBy(*USER, "t0", "time", "event_name")
         .agg(*named(stages=F.bit_or("stages"), engagement_ms=F.max("engagement_ms")))
         .groupBy(*USER, "t0")
         .agg(
             *named(
                 stage_mask=F.bit_or("stages"),
-                engaged_ms=or_zero(F.sum("engagement_ms")),
-                returned=F.max("event_timestamp") > F.col("t0") + RETURN_HOURS * HOUR,
+                engaged_ms=or_zero(bounded_sum("engagement_ms")),
+                returned=F.max("time") > t0 + RETURN_HOURS * HOUR,
             )
         )
-        .withColumn("far", LADDER.furthest("stage_mask"))
+        .select("*", *named(far=ladder.furthest("stage_mask"), install_day=_utc_day(t0)))
     )

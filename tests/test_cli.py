@@ -102,3 +102,14 @@ def test_a_stream_processes_what_has_arrived_and_stops(spark, tmp_path):
     assert values(
         Store(spark, tmp_path / "store").read(LIVE_FEEDBACK), "day", "docs"
     ) == [(march(1), 1)]
+
+
+def test_a_ledger_document_starts_the_stored_ledger(spark, tmp_path):
+    days = [{"date": "2025-03-01", "cost": 300, "note": "first ads"}]
+    (tmp_path / "daily.json").write_text(json.dumps({"daily": days}))
+    options = ("--input", tmp_path / "daily.json", "--field", "cost", "spend")
+    folders = ("--tables", write_tables(tmp_path), "--store", tmp_path / "store")
+    assert run("import-ledger", *options, *folders) == 0
+    store = Store(spark, tmp_path / "store")
+    journal = store.read(store.tables()["ledger_journal"])
+    assert values(journal, "day_note", "profit_krw") == [("first ads", -300)]

@@ -47,6 +47,12 @@ def test_even_one_repeated_row_is_spread_over_tasks(spark, small_partitions):
     assert max(values(timeline.groupBy(F.spark_partition_id()).count(), "count")) < 1500
 
 
+def test_only_heavy_users_rows_are_staged(spark):
+    events = log(spark, [event(user="cloned")] * 30 + [event(user="light")] * 5)
+    staged = user_timeline(events, heavy_user_events=20).inputFiles()
+    assert values(spark.read.parquet(*staged), "user_pseudo_id") == ["cloned"] * 30
+
+
 def test_a_timeline_can_be_narrowed_to_tags_and_a_day(spark):
     events = log(
         spark, [event(user=user, at=march(day)) for user in ("ann", "bob") for day in (1, 2, 2)]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from appgauge.plans import activity, board, monetization, progression, retention, runs
+from appgauge.plans import activity, board, monetization, money, progression, retention, runs
 from appgauge.plans.catalog import named_queries
 from tests.builders import arrow_table, event, march
 from tests.prefetch import run_cases
@@ -56,12 +56,19 @@ def test_only_the_needed_value_slot_is_read_and_filters_reach_the_scan(spark, sa
     assert "Not(EqualTo(geo.country,))" in pushed
 
 
-@pytest.mark.parametrize("query", [board.app_day_signups, board.portfolio_dau, board.funnel_triage])
+@pytest.mark.parametrize(
+    "query",
+    [board.app_day_signups, board.portfolio_dau, board.funnel_triage, money.active_subscribers],
+)
 def test_a_report_on_recent_days_skips_older_events(spark, sample_dir, query):
     pushed = scan_details(query(spark, sample_dir), "PushedFilters")
     assert "GreaterThanOrEqual(event_timestamp," in pushed
 
 
+def test_the_status_of_all_apps_takes_one_scan_of_the_events(spark, sample_dir):
+    assert scan_details(activity.app_data_status(spark, sample_dir), "Location").count("app_events") == 1
+
+
 def test_a_live_report_reads_only_the_live_dates_partition(spark, tmp_path):
     rows = [event("ad_impression", at=march(day), intraday=day > 18) for day in range(15, 21)]
     events = spark.createDataFrame(arrow_table("app_events", rows))

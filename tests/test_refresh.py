@@ -4,7 +4,6 @@ from dataclasses import replace
 from unittest.mock import Mock, patch
 
 import pytest
-from pyspark.sql import functions as F
 
 from appgauge import Store, Tables
 from appgauge.jobs import board, feeds, revenue
@@ -31,10 +30,9 @@ def test_a_stopped_refresh_resumes_and_equals_the_one_off_reports(spark, store,
     assert store.mark("revenue.coverage")["months"] == ["202412", "202501", "202503"]
     assert not store.read(revenue.UNCONVERTED).where("currency = 'XXX'").isEmpty()
     assert_same_table(store.read(revenue.REVENUE), History(spark, hostile_dir, FIRST_RUN).revenue())
-    # The one-off card finds retention in any events; the job keeps none for an app without export.
-    kept = {name: F.when(F.col("app") != "silent", F.col(name)) for name in ("d1", "d7")}
-    one_off = queries.app_scorecard(spark, hostile_dir, FIRST_RUN)
-    assert_same_table(store.read(board.SCORECARD), one_off.withColumns(kept))
+    for query in (queries.app_scorecard, queries.monthly_cash_profit, queries.conversion_audit):
+        published = store.read(store.tables()[query.__name__])
+        assert_same_table(published, query(spark, hostile_dir, FIRST_RUN))
 
 
 def test_a_resumed_refresh_still_names_the_apps_left_out_before_the_stop(spark, store):

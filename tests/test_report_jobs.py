@@ -28,6 +28,7 @@ from tests.builders import (
     land_shards,
     march,
     registered,
+    section_rows,
     stopping_before_commit,
     tables,
     values,
@@ -60,7 +61,8 @@ def test_a_final_shard_replaces_its_intraday_rows_for_good(store, tmp_path):
 
     assert load("second", *finals, dates=DayRange(march(1), march(2))) == [("harbor", 1)]
     assert stored() == ["final 1", "other app"]
-    assert load("first") == [("other", 0)]
+    assert load("first") == []
+    assert load("first", *early) == [("harbor", 0)]
     assert stored() == ["final 1", "other app"]
 
 
@@ -180,9 +182,10 @@ def test_a_live_report_replaces_the_last_one_and_shows_only_tags(spark, store):
     publish("yesterday's app")
     publish("harbor")
     (report,) = documents(store, live.DOCUMENTS).values()
-    assert report["recent_signups"][0]["tag"] == report["certificate_triage"][0]["tag"]
+    (signup,), (blocked,) = (section_rows(store, report, name) for name in report["attached"])
+    assert signup["tag"] == blocked["tag"]
     assert [step["users"] for step in report["late_game_steps"]] == [1, 1, 0, 0, 0, 0, 0]
-    assert RAW_ID not in json.dumps(report)
+    assert RAW_ID not in json.dumps([report, signup, blocked])
 
 
 def test_the_anomaly_report_lists_the_newest_flagged_users_by_tag(spark, store):
@@ -208,7 +211,7 @@ def test_only_changed_snapshot_days_are_rewritten(spark, store):
     quiet = [event(user=f"u{minute}", at=instant(march(1), minutes=minute)) for minute in (5, 9, 7)]
     active = event(user="active", at=march(2))
     snapshot(*quiet, active, event(user="deleted", at=march(3)))
-    folder = store.folders(snapshots.SNAPSHOTS)["2025-03-01"]
+    folder, *outdated = sorted(store.folders(snapshots.SNAPSHOTS).values())
     filed = pq.read_table(sorted(Path(folder).glob("*.parquet")))
     assert filed["joined_at"].to_pylist() == ["12:09", "12:07", "12:05"]
     assert "user_pseudo_id" not in filed.column_names
@@ -217,6 +220,7 @@ def test_only_changed_snapshot_days_are_rewritten(spark, store):
     assert snapshot() == ([], [])
     reopened = Store(spark, store.root)
     assert reopened.folders(snapshots.SNAPSHOTS)["2025-03-01"] == folder
+    assert [path for path in reopened.retired_paths() if "/user_snapshots/" in path] == outdated
     assert values(reopened.read(snapshots.SNAPSHOTS), "purchases") == [0, 0, 0, 1]
     assert values(reopened.read(snapshots.INDEX).where("scope = 'total'"), "users") == [4]
 

@@ -10,7 +10,7 @@ from appgauge import Store, Tables
 from appgauge.jobs import anomalies, ingame, live, widgets
 from appgauge.plans.definitions import definition
 from appgauge.settings import DEMO
-from tests.builders import documents
+from tests.builders import documents, section_rows
 from tests.compare import assert_same_table, run_sql
 
 JOBS = {
@@ -57,8 +57,11 @@ def published(spark, hostile_dir):
         run, table = JOBS[job]
         if not store.folders(table):
             run(store, Tables(spark, hostile_dir), DEMO)
-        found = documents(store, table).values()
-        return [{"app": document["app"], **row} for document in found for row in document[section]]
+        return [
+            {"app": app, **row}
+            for app, document in documents(store, table).items()
+            for row in section_rows(store, document, section)
+        ]
 
     return rows
 
@@ -105,6 +108,9 @@ def test_a_section_holds_its_part_of_a_query(
 )
 def test_each_kind_of_widget_holds_its_querys_rows(published, hostile_dir, kind, query):
     rows = [row for row in published("widgets", "widgets") if row["kind"] == kind]
+    if kind == "maxval":
+        announced, rows = sum(row["attached_rows"] for row in rows), published("widgets", "max_values")
+        assert len(rows) == announced
     assert_same_rows(rows, definition(query), hostile_dir)
 
 

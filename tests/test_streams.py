@@ -10,7 +10,7 @@ import pytest
 from appgauge import Store
 from appgauge.plans.definitions import definition
 from appgauge.settings import DEMO
-from appgauge.streaming import activity, arrivals, certificates, ledger, signups
+from appgauge.streaming import activity, audience, certificates, ledger, signups
 from appgauge.streaming.arrivals import Arrivals
 from tests.builders import (
     ad_entry,
@@ -31,6 +31,11 @@ STREAMS = {
         lambda store, events: activity.stream_dau(store, events, DEMO),
         lambda store: store.read(activity.LIVE_DAU),
     ),
+    "audience_by_tick": (
+        ["app_events"],
+        lambda store, events: audience.stream_live_audience(store, events, DEMO),
+        audience.current_audience,
+    ),
     "first_two_days": (
         ["app_events"],
         lambda store, events: signups.stream_signup_tracker(store, events, DEMO),
@@ -54,11 +59,6 @@ STREAMS = {
 }
 
 
-@pytest.fixture(autouse=True)
-def fold_logs_often(monkeypatch):
-    monkeypatch.setattr(arrivals, "SEGMENTS_PER_FOLD", 2)
-
-
 def deliver(folder: Path, rows) -> None:
     folder.mkdir(exist_ok=True)
     pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
@@ -99,20 +99,11 @@ def test_a_stream_survives_stops_on_both_sides_of_its_commit(
     assert_same_table(result(Store(spark, store.root)), run_sql(definition(name), hostile_dir))
 
 
-def test_a_log_keeps_every_row_in_few_folders(spark, store):
-    log = arrivals.log_table("log", "id bigint")
-    for number in range(7):
-        store.commit(arrivals.append(store, log, spark.range(number, number + 1), number))
-    assert values(store.read(log), "id", "batch") == [(number, number) for number in range(7)]
-    assert sorted(store.folders(log)) == ["3", "5", "6"]
-
-
-@pytest.mark.parametrize("keep_days", [None, 3])
-def test_a_verdict_is_published_at_once_and_revised_later(store, tmp_path, keep_days):
+def test_a_verdict_is_published_at_once_and_revised_later(store, tmp_path):
     def verdict_after(*rows):
         deliver(tmp_path / "events", arrow_table("app_events", list(rows)))
         certificates.stream_certificate_watch(
-            store, Arrivals(str(tmp_path / "events")), DEMO, keep_days=keep_days
+            store, Arrivals(str(tmp_path / "events")), DEMO
         ).awaitTermination()
         return values(certificates.current_verdicts(store), "verdict", "cert_events")
 
@@ -122,13 +113,12 @@ def test_a_verdict_is_published_at_once_and_revised_later(store, tmp_path, keep_
     assert verdict_after(block, event("purchase_anomaly", reason="no_price")) == [("known_bad", 1)]
 
 
-@pytest.mark.parametrize(("keep_days", "first_days_users"), [(None, 2), (3, 1)])
-def test_old_days_freeze_only_on_request(store, tmp_path, keep_days, first_days_users):
+def test_a_row_counts_however_late_it_comes(store, tmp_path):
     for user, day in (("ann", 1), ("ann", 9), ("bob", 8), ("bob", 1)):
         deliver(tmp_path / "events", arrow_table("app_events", [event(user=user, at=march(day))]))
         events = Arrivals(str(tmp_path / "events"))
-        activity.stream_dau(store, events, DEMO, keep_days=keep_days).awaitTermination()
-    expected = [(march(1), first_days_users), (march(8), 1), (march(9), 1)]
+        activity.stream_dau(store, events, DEMO).awaitTermination()
+    expected = [(march(1), 2), (march(8), 1), (march(9), 1)]
     assert values(store.read(activity.LIVE_DAU), "day", "dau") == expected
 
 
@@ -147,6 +137,25 @@ def test_a_late_earlier_install_moves_the_48_hours_back(store, tmp_path):
     assert state_after(*played) == []
     assert state_after(at_hour(10, "first_open"), *played) == [(320, True)]
     assert state_after(at_hour(0, "first_open")) == [(21, False)]
+    assert state_after(at_hour(-40, "first_open")) == [(1, True)]
+
+
+def test_a_batch_of_signups_leaves_other_days_alone(spark, store, tmp_path):
+    def track(*rows):
+        deliver(tmp_path / "events", arrow_table("app_events", list(rows)))
+        events = Arrivals(str(tmp_path / "events"))
+        signups.stream_signup_tracker(store, events, DEMO).awaitTermination()
+
+    idle = [event(user="old", at=instant(march(1), seconds=second)) for second in range(500)]
+    track(event("first_open", "old", march(1)), *idle)
+    evidence, before = Path(store.root, signups.EVIDENCE_FOLDER), store.folders(signups.SIGNUPS)
+    assert spark.read.parquet(str(evidence)).count() == 1
+    # Deliberately corrupt, made up for the test: reading this day again would fail.
+    (evidence / "day=2025-03-01" / "torn.parquet").write_bytes(b"not Parquet data")
+
+    track(event("first_open", "new", march(9)), event(user="old", at=march(8)))
+    assert store.folders(signups.SIGNUPS).items() > before.items()
+    assert not (evidence / "day=2025-03-08").exists()
 
 
 def test_a_spend_line_delivered_again_counts_once_while_ad_entries_add_up(store, tmp_path):
@@ -158,15 +167,3 @@ def test_a_spend_line_delivered_again_counts_once_while_ad_entries_add_up(store,
         ledger.stream_ledger_upsert(store, *folders).awaitTermination()
     posted = values(store.read(ledger.LIVE_LEDGER), "series", "amount")
     assert posted == [("ad_revenue", 6), ("spend", 500)]
-
-
-def test_a_batch_still_being_written_is_not_listed_as_retired(spark, store):
-    log = arrivals.log_table("log", "id bigint")
-    store.commit(arrivals.append(store, log, spark.range(1), 0))
-    with stopping_before_commit():
-        store.commit(arrivals.append(store, log, spark.range(1), 1))
-    assert Store(spark, store.root).retired_paths() == []
-
-    folded_and_abandoned = sorted(map(str, Path(store.root, "log").iterdir()))
-    store.commit(arrivals.append(store, log, spark.range(1), 1))
-    assert [path for path in store.retired_paths() if "/log/" in path] == folded_and_abandoned
