@@ -30,10 +30,11 @@ from appgauge.execution import broadcast_if_small, materialize
 from appgauge.llm.hash_filter import HashFilter
 from appgauge.llm.rows import document_key, unused_name
 from appgauge.llm.words import ALPHANUMERIC, Words, lists_of, ranges
-from appgauge.llm.workers import blocks, text_function
+from appgauge.llm.workers import blocks, row_blocks, text_function
 from appgauge.operators.skew import spread_join
 
 _PROBED = """
+    key struct<doc_id: long, text_hash: long>,
     n_words long,
     probes array<struct<shingle: long, position: long, context_start: long, context: array<string>>>
 """
@@ -123,10 +124,8 @@ def _search(
     prefixes = materialize(_prefixes(members, frequencies, matching.containment))
 
     in_prefixes = spark.sparkContext.broadcast(HashFilter.of(prefixes, "shingle"))
-    probe = text_function(spark, partial(_probe, in_prefixes, sizes, matching), _PROBED)
-    probed = materialize(
-        docs.select(document_key().alias("key"), probe("text").alias("row")).select("key", "row.*")
-    )
+    keyed = docs.select(document_key(), "text").toDF("key", "text")
+    probed = materialize(keyed.mapInArrow(partial(_probe, in_prefixes, sizes, matching), _PROBED))
     probes = probed.select("key", "n_words", F.inline("probes"))
     found = materialize(_verified(spread_join(probes, prefixes, ["shingle"], "key")))
     return probed.select("key", "n_words"), found, windows.select("words", "item_id").distinct()
@@ -242,11 +241,20 @@ def _count_shingles(
 
 
 def _probe(
-    wanted: Broadcast[HashFilter], sizes: list[int], matching: Matching, texts: pa.Array
-) -> pa.Array:
-    """Each text's length, and its possible prefix shingles with all words a window could cover."""
-    words = Words(texts, ALPHANUMERIC)
-    first, size, shingle = _passing_shingles(words, wanted.value, sizes)
+    wanted: Broadcast[HashFilter],
+    sizes: list[int],
+    matching: Matching,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for rows, texts in row_blocks(batches, "text"):
+        words = Words(texts, ALPHANUMERIC)
+        probes = _in_context(words, _passing_shingles(words, wanted.value, sizes), matching)
+        yield pa.record_batch({"key": rows["key"], "n_words": words.counts, "probes": probes})
+
+
+def _in_context(words: Words, shingles: np.ndarray, matching: Matching) -> pa.Array:
+    """Per text, a list of its ``shingles``, each with all the words that a window could cover."""
+    first, size, shingle = shingles
     owner = words.owners[first]
     reach = np.where(size == matching.shingle_words, matching.window_words - size, 0)
     text_start = words.first[owner]
@@ -257,5 +265,4 @@ def _probe(
         [shingle, first - text_start, start - text_start, context],
         ["shingle", "position", "context_start", "context"],
     )
-    per_text = lists_of(probes, np.bincount(owner, minlength=len(texts)))
-    return pa.StructArray.from_arrays([words.counts, per_text], ["n_words", "probes"])
+    return lists_of(probes, np.bincount(owner, minlength=len(words.counts)))

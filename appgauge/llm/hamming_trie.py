@@ -153,7 +153,8 @@ class Tries:
         zero = self.zero_child[one[one == other]]
         one, other = one[one != other], other[one != other]
         shorter = self.open_bits[one] >= self.open_bits[other]
-        opened, waiting = self.zero_child[np.where(shorter, one, other)], np.where(shorter, other, one)
+        opened = self.zero_child[np.where(shorter, one, other)]
+        waiting = np.where(shorter, other, one)
         return np.stack(
             [
                 np.concatenate([opened, opened + 1, zero, zero, zero + 1]),

@@ -25,7 +25,7 @@ class HashFilter:
     def of(cls, frame: DataFrame, column: str, max_cells: int = MAX_CELLS) -> HashFilter:
         """Build the filter on the executors. The driver gets at most one row per cell."""
         size = 1 << (min(max(4 * frame.count(), 1), max_cells) - 1).bit_length()
-        bits = (F.expr(f"shiftleft(1L, int(shiftright({column}, {at}) & 63))") for at in _BIT_FIELDS)
+        bits = (F.expr(f"shiftleft(1L, int(({column} >> {at}) & 63))") for at in _BIT_FIELDS)
         filled = (
             frame.groupBy(F.col(column).bitwiseAND(size - 1).alias("cell"))
             .agg(F.bit_or(reduce(Column.bitwiseOR, bits)).alias("bits"))

@@ -93,8 +93,7 @@ def _diagonals(hits: DataFrame, size: int) -> DataFrame:
     """The votes on each diagonal. One alone is chance, unless the template has no more to give."""
     vote = F.struct("position", "place", "gram", "expected")
     return (
-        hits.repartition("key")
-        .groupBy("key", *_TEMPLATE, (F.col("position") - F.col("place")).alias("diagonal"))
+        hits.groupBy("key", *_TEMPLATE, (F.col("position") - F.col("place")).alias("diagonal"))
         .agg(F.collect_set(vote).alias("votes"))
         .where(F.size("votes") >= F.least(F.lit(2), F.col("template_words") - size + 1))
     )

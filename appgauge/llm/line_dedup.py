@@ -85,7 +85,7 @@ def _line_range(first: Column | str, last: Column | str) -> Column:
 
 
 def _seams(docs: DataFrame, paragraph_words: int) -> DataFrame:
-    """``(key, first_line, last_line, hash)`` for each seam, and each line that may be a paragraph."""
+    """``(key, first_line, last_line, hash)`` for each seam and each possible paragraph."""
     described = F.transform(
         F.split("text", "\n"),
         lambda line, number: F.struct(
@@ -112,11 +112,7 @@ def _seams(docs: DataFrame, paragraph_words: int) -> DataFrame:
 
 def _chunks(repeated: DataFrame, mean_chunk_lines: int) -> DataFrame:
     """Join each document's repeated seams into ``chunks``, an array of line ranges."""
-    seams = (
-        repeated.repartition("key")
-        .distinct()
-        .withColumn("alone", F.col("first_line") == F.col("last_line"))
-    )
+    seams = repeated.distinct().withColumn("alone", F.col("first_line") == F.col("last_line"))
     in_order = Window.partitionBy("key").orderBy("alone", "first_line")
     continues = (
         ~F.col("alone")

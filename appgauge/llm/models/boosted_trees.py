@@ -40,7 +40,8 @@ def fit_boosted_trees(
         chance = np.minimum(miss / (_HARD_ROW * miss.mean()), 1)
         drawn = np.flatnonzero(random.random(len(rows)) < chance)
         offered = random.permutation(len(bins))[: max(round(feature_share * len(bins)), 1)]
-        seen, weighted = bins[offered].take(drawn, axis=1), (derivatives / chance).take(drawn, axis=1)
+        seen = bins[offered].take(drawn, axis=1)
+        weighted = (derivatives / chance).take(drawn, axis=1)
 
         node = np.zeros(len(rows), np.int64)
         for width in (1 << level for level in range(depth)):

@@ -82,7 +82,7 @@ class FactorizationMachine:
         of_factors = np.zeros_like(self.factors)
         for factor, gradient in zip(self.factors, of_factors):
             cells = factor[rows.feature] * rows.pair_value
-            partners = rows.row_sums(cells)[rows.row] - cells
-            gradient += np.bincount(rows.feature, cell_errors * rows.pair_value * partners, features)
+            slopes = rows.pair_value * (rows.row_sums(cells)[rows.row] - cells)
+            gradient += np.bincount(rows.feature, cell_errors * slopes, features)
         of_weights = np.bincount(rows.feature, cell_errors * rows.value, features)
         return errors.sum(keepdims=True), of_weights, of_factors

@@ -8,6 +8,8 @@ import numpy as np
 
 from appgauge.llm.models.trees import Trees
 
+ROWS_PER_TREE = 256
+
 
 def _mean_path(size: int) -> float:
     """The splits that it takes on average to isolate one of ``size`` rows."""
@@ -22,7 +24,7 @@ class IsolationForest:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, count: int = 200, rows_per_tree: int = 256, seed: int = 0
+        cls, rows: np.ndarray, count: int = 200, rows_per_tree: int = ROWS_PER_TREE, seed: int = 0
     ) -> IsolationForest:
         random = np.random.default_rng(seed)
         size = min(rows_per_tree, len(rows))

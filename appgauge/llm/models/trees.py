@@ -37,6 +37,7 @@ class Trees:
             row, node = np.arange(len(block)) * block.shape[1], np.ones_like(tree)
             for _ in range(leaves.bit_length() - 1):
                 at = tree + node
-                node = 2 * node + (block.take(row + self.feature.take(at)) > self.threshold.take(at))
+                value = block.take(row + self.feature.take(at))
+                node = 2 * node + (value > self.threshold.take(at))
             totals[start : start + len(block)] = self.leaf_value.take(tree + node - leaves).sum(0)
         return totals

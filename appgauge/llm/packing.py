@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from appgauge.execution import ship_package
+from appgauge.execution import broadcast_if_small, materialize, ship_package
+from appgauge.llm.rows import document_key
 from appgauge.llm.tokenization import TOKEN, worker_encoder
 from appgauge.llm.words import offsets_of
 
@@ -113,14 +114,40 @@ def pack_documents(
         steps = balance_steps(pack_tiers(counts.tolist(), tiers), tiers[-1], ranks)
         return _piece_table(steps, key[0].as_py(), pool["doc_id"].to_pylist(), ids, counts)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)
-    pools = (texts.agg(weight).first()[0] or 0) // pool_bytes + 1
-    return (
-        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-        .groupBy("pool")
-        .applyInArrow(pack_pool, from_arrow_schema(_PIECES))
+    pools = _dealt(docs, pool_bytes).groupBy("pool")
+    return pools.applyInArrow(pack_pool, from_arrow_schema(_PIECES))
+
+
+def _dealt(docs: DataFrame, pool_bytes: int) -> DataFrame:
+    """``doc_id``, ``text`` and a ``pool`` that is drawn by hash."""
+    rows = docs.select(document_key().alias("key"), F.col("text").alias("text"))
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    sizes = materialize(
+        rows.groupBy("key").agg(F.count("*").alias("copies"), F.sum(weight).alias("weight"))
+    )
+    pools = (sizes.agg(F.sum("weight")).first()[0] or 0) // pool_bytes + 1
+    floods = sizes.where((F.col("copies") > 1) & (F.col("weight") > pool_bytes))
+    pool = F.pmod(F.xxhash64("key", "copy"), F.lit(pools)).cast("int")
+    return _numbered_copies(rows, broadcast_if_small(floods)).select(
+        F.col("key.doc_id").cast("long").alias("doc_id"), "text", pool.alias("pool")
+    )
+
+
+def _numbered_copies(rows: DataFrame, floods: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells apart the repeats of a row that would overfill a pool together."""
+    rows = rows.withColumn("copy", F.lit(0).cast("long"))
+    if floods.isEmpty():
+        return rows
+    first, last = F.col("copy"), F.col("copies") - 1
+    run = F.ceil(F.sqrt("copies"))
+    numbered = (
+        rows.join(floods, "key")
+        .distinct()
+        .withColumn("copy", F.explode(F.sequence(first, last, run)))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + run - 1, last))))
     )
+    return rows.join(floods, "key", "left_anti").union(numbered.select(*rows.columns))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.execution import ship_package
+from appgauge.execution import materialize, ship_package
 from appgauge.llm.labels import binary_labels
-from appgauge.llm.models.isolation_forest import IsolationForest
+from appgauge.llm.models.isolation_forest import ROWS_PER_TREE, IsolationForest
+from appgauge.llm.rows import sample_by_hash
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -55,21 +56,23 @@ def fit_quality_model(
     the input is partitioned.
 
     Args:
-        statistics: The result of `with_rule_statistics`. It is read twice.
+        statistics: The result of `with_rule_statistics`.
         labels: ``doc_id`` and ``quality``, which is 1 for a good document and 0 for junk.
-        max_training_rows: The bound on the sample. It is drawn by hash from the labelled rows, and
-            from the others only as far as those do not fill it.
+        max_training_rows: The bound on the sample. It is drawn by hash from the labelled rows, or
+            from all rows if too few are labelled to grow a tree on.
     """
     rows = statistics.select(
         "doc_id", _features().alias("features"), _fails_rules().alias("base_failed")
-    ).join(binary_labels(labels, "quality"), "doc_id", "left")
-    drawn = rows.orderBy(F.col("label").isNull(), F.xxhash64("doc_id", "features"))
-    sample = drawn.limit(max_training_rows).toArrow()["features"].combine_chunks()
-    forest = IsolationForest.fit(_matrix(sample), seed=seed)
+    )
+    labelled = materialize(rows.join(binary_labels(labels, "quality"), "doc_id"))
+    sample = _sample(labelled, max_training_rows)
+    if len(sample) < ROWS_PER_TREE:
+        sample = _sample(rows, max_training_rows)
+    forest = IsolationForest.fit(sample, seed=seed)
 
     score = _anomaly_score(statistics.sparkSession, forest, F.col("features"))
     tallies = (
-        rows.where(F.col("label").isNotNull() & ~F.col("base_failed"))
+        labelled.where(~F.col("base_failed"))
         .select("label", F.ceil(score * _THRESHOLD_STEPS).alias("step"))
         .groupBy("label", "step")
         .count()
@@ -87,9 +90,14 @@ def judge_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
     words in repeated windows. A row is ``kept`` unless it fails so or scores above the threshold.
     """
     score = _anomaly_score(statistics.sparkSession, model.forest, _features())
-    return statistics.withColumns({"base_failed": _fails_rules(), "anomaly_score": score}).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("anomaly_score") <= model.threshold)
-    )
+    scored = statistics.withColumns({"base_failed": _fails_rules(), "anomaly_score": score})
+    is_usual = F.col("anomaly_score") <= model.threshold
+    return scored.withColumn("kept", ~F.col("base_failed") & is_usual)
+
+
+def _sample(rows: DataFrame, size: int) -> np.ndarray:
+    drawn = sample_by_hash(rows, size, "doc_id", "features").toArrow()
+    return _matrix(drawn["features"].combine_chunks())
 
 
 def _fails_rules() -> Column:

@@ -177,7 +177,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a temporary token store, and checksum each as it is read back."""
     path = f"{scratch_folder(spark, 'tokens')}/store"
-    write_token_store(read_table(spark, data_dir, "documents"), path, tokenizer_file(), STORE_END_ID)
+    docs = read_table(spark, data_dir, "documents")
+    write_token_store(docs, path, tokenizer_file(), STORE_END_ID)
     checksum = F.arrow_udf(_checksums, "long")
     return read_token_store(spark, path).select(
         "doc_id", "start", "n_tokens", checksum("token_ids").alias("ids_crc32")

@@ -1,4 +1,4 @@
-"""Telling rows apart, and keeping working columns clear of a frame's own."""
+"""Telling rows apart, sampling them, and keeping working columns clear of a frame's own."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ def document_key() -> Column:
 
     Keys sort by id, so the smallest key of a group belongs to its earliest document.
     """
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -20,3 +21,13 @@ def unused_name(frame: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def sample_by_hash(frame: DataFrame, size: int, *columns: str) -> DataFrame:
+    """The ``size`` rows with the smallest hash of some columns, in that order.
+
+    The rows are counted first, so that only about twice the sample has to meet in one task.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+    share = (2 * size + 100) / max(frame.count(), 1)
+    return frame.where(draw < share).orderBy(draw).limit(size)

@@ -11,7 +11,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -64,19 +64,16 @@ def drop_near_duplicates(
     It is the row with the smallest id; one with a null id stays only if its group has no other.
     Of rows equal in id and text, any one stays.
     """
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
+    key = unused_name(docs, "key")
     groups = _groups(docs, shingle_words, max_distance, max_trie_size)
     keepers = groups.where(F.col("key") == F.col("keeper.key")).select(F.col("key").alias(key))
-    return (
-        docs.withColumn(key, document_key())
-        .join(keepers, key, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(copy) == 1)
-        .drop(key, copy)
-    )
+    once_each = docs.withColumn(key, document_key()).dropDuplicates([key])
+    return once_each.join(keepers.distinct(), key, "left_semi").drop(key)
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int, max_trie_size: int) -> DataFrame:
+def _groups(
+    docs: DataFrame, shingle_words: int, max_distance: int, max_trie_size: int
+) -> DataFrame:
     fingerprint = text_function(docs.sparkSession, partial(fingerprints, shingle_words), "long")
     printed = materialize(
         docs.select(document_key().alias("key"), fingerprint("text").alias("fingerprint"))

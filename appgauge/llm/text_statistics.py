@@ -38,7 +38,7 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with these counts. Words are split at ASCII white space; a null text has all 0.
 
     - ``n_words``; ``word_chars``, the code points in them; ``n_short_words``, of up to three bytes.
-    - ``n_symbols`` of ``#*$%&|<>``, ``n_capitals`` of A-Z, ``n_digits``, and ``n_stops`` of ``.!?``.
+    - ``n_symbols`` of ``#*$%&|<>``, ``n_capitals`` of A-Z, ``n_digits``, ``n_stops`` of ``.!?``.
     - ``n_stutters``: words equal to the word before.
     - ``n_repeat_words``: words inside any 8-word window that the text has more than once.
     - ``n_lines``: lines with a word; ``n_dup_lines``: those equal to an earlier line.

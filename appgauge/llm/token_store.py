@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from appgauge.execution import broadcast_if_small, ship_package
 from appgauge.llm.tokenization import worker_encoder
 from appgauge.llm.words import lists_of, offsets_of
-from appgauge.llm.workers import blocks
+from appgauge.llm.workers import row_blocks
 
 _TOKENS = "doc_id long, part int, offset long, n_tokens long, token_ids array<int>"
 _PARTS = "part int, tokens_before long"
@@ -55,20 +55,18 @@ def write_token_store(
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            doc_ids = batch["doc_id"]
-            for texts in blocks(batch["text"], _BATCH_BYTES):
-                ids, counts = worker_encoder(definition.value).encode(texts, end_id)
-                yield pa.record_batch(
-                    {
-                        "doc_id": doc_ids[: len(texts)],
-                        "part": np.full(len(texts), part, np.int32),
-                        "offset": written + offsets_of(counts)[:-1],
-                        "n_tokens": counts,
-                        "token_ids": lists_of(ids.view(np.int32), counts),
-                    }
-                )
-                doc_ids, written = doc_ids[len(texts) :], written + len(ids)
+        for rows, texts in row_blocks(batches, "text", _BATCH_BYTES):
+            ids, counts = worker_encoder(definition.value).encode(texts, end_id)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "part": np.full(len(texts), part, np.int32),
+                    "offset": written + offsets_of(counts)[:-1],
+                    "n_tokens": counts,
+                    "token_ids": lists_of(ids.view(np.int32), counts),
+                }
+            )
+            written += len(ids)
 
     order = (F.col("doc_id"), F.xxhash64("text"))
     layout = {
@@ -82,7 +80,9 @@ def write_token_store(
     }
     (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-        .repartitionByRange(*order)
+        # The origin splits a flood of rows that tie in the order.
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .mapInArrow(encode_part, _TOKENS)
         .write.options(**layout)
@@ -106,8 +106,8 @@ def read_token_store(
     if doc_ids is not None:
         tokens = tokens.where(F.col("doc_id").isin(list(doc_ids)))
     parts = broadcast_if_small(spark.read.schema(_PARTS).orc(f"{path}/parts"))
-    start = F.col("tokens_before") + F.col("offset")
-    return tokens.join(parts, "part").select("doc_id", start.alias("start"), "n_tokens", "token_ids")
+    start = (F.col("tokens_before") + F.col("offset")).alias("start")
+    return tokens.join(parts, "part").select("doc_id", start, "n_tokens", "token_ids")
 
 
 def _tokens(spark: SparkSession, path: str) -> DataFrame:

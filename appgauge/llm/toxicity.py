@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from appgauge.execution import broadcast_if_small, materialize, ship_package
 from appgauge.llm.labels import binary_labels
 from appgauge.llm.models.factorization_machine import FactorizationMachine, SparseRows
+from appgauge.llm.rows import document_key, sample_by_hash
 from appgauge.llm.words import ALPHANUMERIC, Words, lists_of
 from appgauge.llm.workers import blocks, text_function
 
@@ -34,6 +35,7 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 _MIN_EVIDENCE = 10.83
 # Two totals are counted along with the buckets.
 _ALL_DOCUMENTS, _ALL_WORDS = -1, -2
+_CELLS = "array<struct<feature: int, value: float>>"
 
 
 @dataclass(frozen=True)
@@ -100,8 +102,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0. Only texts are features.
 
-    Null labels and ids are ignored, and of conflicting labels 1 wins. If no document is labelled
-    toxic, every text scores 0.5 or less. The model does not depend on how the input is partitioned.
+    Null labels and ids are ignored, of conflicting labels 1 wins, and a repeated row counts once.
+    If no document is labelled toxic, every text scores 0.5 or less. The model does not depend on
+    how the input is partitioned.
 
     Args:
         max_training_rows: The bound on the sample, which is drawn by a hash of the id.
@@ -110,20 +113,14 @@ def fit_toxicity(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    drawn = materialize(
-        binary_labels(labels, "toxic")
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_training_rows)
-    )
-    sample = docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id")
+    labelled = binary_labels(labels, "toxic").join(docs.select("doc_id").distinct(), "doc_id")
+    drawn = broadcast_if_small(sample_by_hash(materialize(labelled), max_training_rows, "doc_id"))
+    sample = materialize(docs.select("doc_id", "text").join(drawn, "doc_id").distinct())
     terms = _telling_terms(sample, max_terms)
-    cells = text_function(
-        spark, lambda texts: _as_lists(terms.rows(texts)), "array<struct<feature: int, value: float>>"
-    )
+    cells = text_function(spark, lambda texts: _as_lists(terms.rows(texts)), _CELLS)
     table = (
-        sample.select("doc_id", F.xxhash64("text").alias("hash"), "label", cells("text").alias("x"))
-        .orderBy(F.xxhash64("doc_id"), "hash")
+        sample.select(document_key().alias("key"), "label", cells("text").alias("x"))
+        .orderBy(F.xxhash64("key"))
         .limit(max_training_rows)
         .toArrow()
     )

@@ -27,6 +27,16 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def row_blocks(
+    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = BLOCK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The `blocks` of a text column, each after the rows that it belongs to."""
+    for rest in batches:
+        for texts in blocks(rest[column], max_bytes):
+            yield rest[: len(texts)], texts
+            rest = rest[len(texts) :]
+
+
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:

@@ -83,3 +83,10 @@ def test_an_empty_table_and_unfit_tiers(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(), 1).collect() == []
     with pytest.raises(ValueError, match="divide"):
         pack_documents(documents(spark, []), tokenizer_file(), 1, tiers=(3, 8))
+
+
+def test_a_flood_of_one_row_is_dealt_over_the_pools(spark):
+    docs = documents(spark, [(None, "the same words")] * 3001 + [(1, "other words")])
+    pieces = pack_documents(docs, tokenizer_file(), 1, pool_bytes=100_000).collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == {None: 3001, 1: 1}
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 500
