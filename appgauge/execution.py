@@ -13,6 +13,7 @@ from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import Any, TypeVar
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -77,7 +78,7 @@ def ship_package(spark: SparkSession) -> None:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         scratch = TemporaryFolder(spark, shared_folder(spark), "code")
-        path = scratch.qualified(f"{scratch.folder}/{package.name}-workers.zip")
+        path = scratch.qualified(f"{scratch.folder}/{package.name}-{uuid4().hex}.zip")
         scratch.publish(path, content.getvalue())
         context.addPyFile(path)
         _shipped.add(context)

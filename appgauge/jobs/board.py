@@ -36,7 +36,7 @@ _OPEN_REFRESH = "refresh.open"
 
 
 def credit_notice(settings: Settings) -> bool:
-    """Whether promotional credit paid for part of the payback period, whose ROI counts it as cash."""
+    """Whether credit paid for part of the payback period, whose ROI counts it as cash."""
     credit = settings.credit_period
     overlaps = credit is not None and credit.overlaps(settings.payback_period)
     log.info("Promotional credit %s the payback period", "overlaps" if overlaps else "is not in")

@@ -26,7 +26,8 @@ def publish_disputes(
     """Replace the unlogged orders and their evidence, or those of a ``day`` or ``country`` code."""
     events = tables.events(settings)
     lines = sales.sales_lines(sales.latest_copies(tables["store_orders"]), settings.zone)
-    orders = disputes.disputed_orders(lines, purchases.logged_orders(events), tables["app_registry"])
+    logged = purchases.logged_orders(events)
+    orders = disputes.disputed_orders(lines, logged, tables["app_registry"])
     if country is not None:
         orders = orders.where(F.col("buyer_country") == country)
     if day is not None:

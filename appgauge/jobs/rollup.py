@@ -22,7 +22,9 @@ USER_DAYS = Table(
     partition="table_date",
     prunable=True,
 )
-ROLLED_UP = Table("user_day_shards", "app string, table_date date, is_final boolean, content string")
+ROLLED_UP = Table(
+    "user_day_shards", "app string, table_date date, is_final boolean, content string"
+)
 
 _APP_DATE = ["app", "table_date"]
 

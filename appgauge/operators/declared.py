@@ -1,4 +1,4 @@
-"""What the registry's specs say beyond their widgets: each game's ladder, and which specs are dead."""
+"""More from the registry's specs: each game's own ladder, and which specs have gone dead."""
 
 from __future__ import annotations
 

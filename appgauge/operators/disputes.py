@@ -1,7 +1,7 @@
 """Evidence on orders that the store charged but no app logged: did the goods arrive?
 
-The store does not say who bought. So a case is an app, a day and a buyer's country, and its evidence
-is what that country's players did that day. A jump in a balance shows that goods were granted.
+The store does not say who bought. So a case is an app, a day and a buyer's country, and its
+evidence is what that country's players did that day. A jump in a balance shows that goods arrived.
 """
 
 from __future__ import annotations
@@ -23,7 +23,11 @@ from appgauge.operators.user_facts import USER, is_event
 CASE = ("app", "day", "buyer_country")
 ANY_COUNTRY = ""
 
-_ATTEMPTS = {"purchases": "purchase", "failures": "purchase_failed", "anomalies": "purchase_anomaly"}
+_ATTEMPTS = {
+    "purchases": "purchase",
+    "failures": "purchase_failed",
+    "anomalies": "purchase_anomaly",
+}
 _SPENDING = {"spends": F.sum, "low": F.min, "high": F.max, "first_ts": F.min, "last_ts": F.max}
 
 

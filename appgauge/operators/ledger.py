@@ -175,7 +175,7 @@ def _at_fixed_rates(amounts: DataFrame, rules: DataFrame, settings: Settings) ->
     return amounts.join(rules, "currency", "left").withColumn("value", F.col("amount") * rate)
 
 
-def _by_kind(settings: Settings, value_of: Callable[[str], Column]) -> tuple[Column, Column, Column]:
+def _by_kind(settings: Settings, value_of: Callable[[str], Column]) -> tuple[Column, ...]:
     """The revenue that pays no fee, the other revenue less the fee, and the cost."""
     free = paying = cost = F.lit(0.0)
     for series in settings.ledger_series:

@@ -86,7 +86,8 @@ def user_days(events: DataFrame, ladder: Ladder = LADDER) -> DataFrame:
         sessions=count(is_event("session_start")),
     )
     return days.select(
-        *("app", "table_date", "user_pseudo_id", "provisional", "events", "first_opens", "sessions"),
+        *("app", "table_date", "user_pseudo_id"),
+        *("provisional", "events", "first_opens", "sessions"),
         *named(ad_impressions="ads", purchases="purchases", first_ts="first_ts", last_ts="last_ts"),
         *named(minutes=minutes_played(), progress=progress()),
         *named(country="first_country", version="last_version", stage_mask="stage_mask"),

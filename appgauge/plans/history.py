@@ -127,7 +127,8 @@ class History:
 
     def hand_ledger(self) -> DataFrame:
         base, series = self.settings.base_currency, self.settings.ledger_series
-        return ledger.manual_ledger(ledger.parse_entries(self.tables["ledger_entries"], base, series))
+        entries = ledger.parse_entries(self.tables["ledger_entries"], base, series)
+        return ledger.manual_ledger(entries)
 
     def ledger(self, bought: DataFrame | None = None) -> DataFrame:
         """Hand entries and the primary app's purchases, from ``bought`` if already at hand."""

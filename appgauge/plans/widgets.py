@@ -65,6 +65,6 @@ def spec_drift_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEMO, days: int = 7
 ) -> DataFrame:
     """Which declared events and parameters have stopped arriving within the last ``days``."""
-    tables = Tables(spark, data_dir)
+    tables, recent = Tables(spark, data_dir), DayRange.ending(settings.today, days)
     events = without_robots(prefer_final(tables.events(settings)))
-    return declared.spec_drift(events, tables["app_registry"], DayRange.ending(settings.today, days))
+    return declared.spec_drift(events, tables["app_registry"], recent)

@@ -114,8 +114,8 @@ class Settings:
     def from_file(cls, path: str, now: datetime) -> Settings:
         """Read settings from a JSON object whose keys are the attribute names.
 
-        ``ladder`` is a list of steps as in the registry's ``funnel_steps``, ``ledger_series`` a list
-        of objects, and ``credit_period`` two dates of which the second may be null.
+        ``ladder`` is a list of steps as in the registry's ``funnel_steps``, ``ledger_series`` a
+        list of objects, and ``credit_period`` two dates of which the second may be null.
         """
         values = json.loads(Path(path).read_text(encoding="utf-8"))
         for name in ("test_models", "genuine_certs"):

@@ -117,7 +117,8 @@ def _split(spark: SparkSession, path: str) -> DataFrame:
     if has_broken_rows:
         return _streamed(spark, path)
     missing = F.lit(None).cast("string")
-    body = text.where(line != header) if lines > 1 else spark.range(1).select(missing.alias("value"))
+    placeholder = spark.range(1).select(missing.alias("value"))
+    body = text.where(line != header) if lines > 1 else placeholder
     schema = ", ".join(f"_c{index} string" for index in range(len(columns)))
     rows = body.select(computed_once(row=F.from_csv(line, schema, {"escape": '"'})))
     source = {name: f"row._c{index}" for index, name in enumerate(columns)}

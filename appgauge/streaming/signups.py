@@ -105,7 +105,8 @@ def _track(store: Store, batch: DataFrame, ladder: Ladder) -> list[Write]:
         return []
     paths = filter(Files(spark, folder).exists, (f"{folder}/day={day}" for day in tracked_days))
     evidence = spark.read.schema(useful.select(*_EVIDENCE).schema).parquet(*paths, basePath=folder)
-    fresh = _summarize(spread_join(evidence, affected.drop("install_days"), USER, "first_ts"), ladder)
+    with_start = spread_join(evidence, affected.drop("install_days"), USER, "first_ts")
+    fresh = _summarize(with_start, ladder)
     # A user whose start moved back was filed under another of their install days.
     touched = [day.isoformat() for day in install_days]
     others = store.read(SIGNUPS, touched).join(affected, list(USER), "anti")
@@ -149,8 +150,8 @@ def _folded(batch: DataFrame) -> DataFrame:
 
 def _summarize(evidence: DataFrame, ladder: Ladder) -> DataFrame:
     """One row per user, from their evidence and ``t0``. Copies of an event add no time played."""
-    t0 = F.col("t0")
-    inside = (F.when(F.col(time).between(t0, _end()), F.col(time)) for time in ("last_ts", "first_ts"))
+    t0, times = F.col("t0"), (F.col("last_ts"), F.col("first_ts"))
+    inside = (F.when(time.between(t0, _end()), time) for time in times)
     return (
         evidence.withColumn("time", F.coalesce(*inside))
         .where("time IS NOT NULL")
