@@ -16,8 +16,8 @@ _HARD_ROW = 4
 def fit_boosted_trees(
     rows: np.ndarray,
     labels: np.ndarray,
-    count: int = 80,
-    depth: int = 6,
+    count: int = 100,
+    depth: int = 8,
     rate: float = 0.25,
     l2: float = 4.0,
     feature_share: float = 0.5,

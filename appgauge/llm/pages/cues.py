@@ -7,7 +7,7 @@ from functools import lru_cache
 
 # For each part of a page: its tags, and the usual words in its class, id and role attributes.
 PARTS = {
-    "menu": ("nav menu", "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager"),
+    "menu": ("nav menu", "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination"),
     "header": ("header", "header masthead topbar banner logo brand"),
     "footer": ("footer", "footer foot contentinfo colophon copyright legal imprint"),
     "sidebar": ("aside", "sidebar side aside complementary widget widgets rail"),

@@ -19,7 +19,9 @@ _MARKUP = re.compile(
 )
 # Elements by how HTML lays them out. The content of raw and opaque ones is never page text.
 _RAW = {"script", "style", "textarea"}
-_OPAQUE = set("title noscript noframes iframe template svg select button object video audio".split())
+_OPAQUE = set(
+    "title noscript noframes iframe template svg canvas select button object video audio".split()
+)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     """a abbr acronym area b base bdi bdo big cite code data del dfn em embed font i img input ins

@@ -21,12 +21,13 @@ from appgauge.execution import ship_package
 from appgauge.llm.models.boosted_trees import fit_boosted_trees
 from appgauge.llm.models.trees import Trees
 from appgauge.llm.pages.features import Forest, node_features
+from appgauge.llm.rows import sample_by_hash
 from appgauge.llm.words import lists_of
-from appgauge.llm.workers import blocks, text_function
+from appgauge.llm.workers import row_blocks, text_function
 
 
 def fit_extractor(
-    labelled: DataFrame, max_training_pages: int = 3000, nodes_per_page: int = 30
+    labelled: DataFrame, max_training_pages: int = 4000, nodes_per_page: int = 30
 ) -> Trees:
     """Learn from pages that have ``html`` and their main ``text``, a block per line.
 
@@ -39,12 +40,9 @@ def fit_extractor(
         nodes_per_page: The bound on the nodes that are drawn from each of them.
     """
     ship_package(labelled.sparkSession)
+    pages = labelled.select("html", "text", F.xxhash64("html", "text")).toDF("html", "text", "page")
     nodes = (
-        labelled.select("html", "text", F.xxhash64("html", "text"))
-        .toDF("html", "text", "page")
-        .dropna()
-        .orderBy("page")
-        .limit(max_training_pages)
+        sample_by_hash(pages.dropna(), max_training_pages, "page")
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(
             partial(_labelled_nodes, nodes_per_page), "page long, label int, features array<float>"
@@ -92,24 +90,22 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
 
 
 def _labelled_nodes(per_page: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rest in batches:
-        for pages in blocks(rest["html"]):
-            batch, rest = rest[: len(pages)], rest[len(pages) :]
-            forest, hashes = Forest(pages.to_pylist()), batch["page"].to_numpy()
-            wanted = [set(text.split("\n")) - {""} for text in batch["text"].to_pylist()]
-            is_main = [text in wanted[page] for text, page in zip(forest.texts, forest.page.tolist())]
-            own_nodes = np.split(forest.node, np.flatnonzero(forest.depth == 0)[1:])
-            drawn = np.concatenate(
-                [
-                    np.random.default_rng(seed).permutation(own)[:per_page]
-                    for seed, own in zip(hashes.view(np.uint64), own_nodes)
-                ]
-            )
-            features = node_features(forest)[drawn]
-            yield pa.record_batch(
-                {
-                    "page": hashes[forest.page[drawn]],
-                    "label": (forest.below(np.array(is_main)) > 0)[drawn].astype(np.int32),
-                    "features": lists_of(features.ravel(), np.full(len(drawn), features.shape[1])),
-                }
-            )
+    for rows, pages in row_blocks(batches, "html"):
+        forest, hashes = Forest(pages.to_pylist()), rows["page"].to_numpy()
+        wanted = [set(text.split("\n")) - {""} for text in rows["text"].to_pylist()]
+        is_main = [text in wanted[page] for text, page in zip(forest.texts, forest.page.tolist())]
+        own_nodes = np.split(forest.node, np.flatnonzero(forest.depth == 0)[1:])
+        drawn = np.concatenate(
+            [
+                np.random.default_rng(seed).permutation(own)[:per_page]
+                for seed, own in zip(hashes.view(np.uint64), own_nodes)
+            ]
+        )
+        features = node_features(forest)[drawn]
+        yield pa.record_batch(
+            {
+                "page": hashes[forest.page[drawn]],
+                "label": (forest.below(np.array(is_main)) > 0)[drawn].astype(np.int32),
+                "features": lists_of(features.ravel(), np.full(len(drawn), features.shape[1])),
+            }
+        )

@@ -99,16 +99,24 @@ def node_features(forest: Forest) -> np.ndarray:
     link_density, page_share = _share(linked, chars), _share(chars, chars[forest.root])
     paragraphs = forest.below(forest.is_a("paragraph"))
     density = [chars, blocks, link_density, page_share, _share(chars, forest.below(forest.tags))]
+    chars_before = offsets_of(forest.chars)[:-1]
     siblings = _sibling_statistics(forest, chars)
+    # A comment or a widget opens with a name or a caption, and its frame is one of several.
+    opening = np.minimum(np.searchsorted(chars_before, chars_before, "right") - 1, forest.end - 1)
+    frame = container[forest.parent[container]]
     columns = [
         *density,
+        *(values[opening[container]] for values in (chars, link_density)),
+        forest.kind[element[opening[container]]],
+        *(values[frame] for values in (*density, *siblings)),
         *(values[container] for values in (*density, paragraphs, forest.depth, *siblings)),
         *(values[element] for values in siblings),
         *(values[forest.parent[element]] for values in (link_density, paragraphs)),
         *(forest.is_a(kind)[element] for kind in _KINDS if kind != "text"),
+        *(forest.is_a(kind)[forest.parent[element]] for kind in ("list", "inset")),
         forest.is_a("text"),
         element == container,
-        _share(offsets_of(forest.chars)[:-1] - np.cumsum(forest.chars)[forest.root], chars[forest.root]),
+        _share(chars_before - chars_before[forest.root], chars[forest.root]),
         *_landmarks(forest, container, link_density, page_share),
     ]
     return np.stack(columns, axis=1, dtype=np.float32)
@@ -140,7 +148,8 @@ def _landmarks(
     titled = forest.below(forest.is_a("title")) > 0
     # A wrapper of the whole page may be named for the sidebar in it, and an article has a header.
     wraps_page = titled[part] & (page_share[part] > 0.5)
-    heads_article = (forest.cues[part] & BOILERPLATE == CUE["header"]) & (content[part] != forest.root)
+    in_content = content[part] != forest.root
+    heads_article = in_content & (forest.cues[part] & BOILERPLATE == CUE["header"])
     aside = (part != forest.root) & ~wraps_page & ~heads_article
 
     rank = np.select([forest.is_a("title"), forest.is_a("heading")], [2, 1], 0)
@@ -155,6 +164,7 @@ def _landmarks(
     columns = [
         *(forest.cues[part] & cue > 0 for cue in CUE.values()),
         aside,
+        forest.kind[part] < 0,
         part != forest.root,
         page_share[part],
         content != forest.root,

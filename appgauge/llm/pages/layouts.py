@@ -18,7 +18,7 @@ from appgauge.execution import ship_package
 from appgauge.llm.pages.cues import PARTS
 
 
-def sample_layouts(spark: SparkSession, count: int = 3000, first_seed: int = 0) -> DataFrame:
+def sample_layouts(spark: SparkSession, count: int = 4000, first_seed: int = 0) -> DataFrame:
     """``count`` labelled pages, as ``html`` and its main ``text``. A seed always gives one page."""
     ship_package(spark)
     return spark.range(first_seed, first_seed + count).mapInArrow(_draw, "html string, text string")
@@ -36,7 +36,8 @@ class Layout:
         self._random = Random(seed)
         self._semantic, self._named = self._pick((0.9, 0.3), (0.7, 1), (0, 1), (0.3, 0.6), (0, 0))
         self._bare, self._in_table = self._chance(0.4), self._chance(0.12)
-        self._paragraph = self._pick(*["<p>{}</p>"] * 6, "<p>{}", "<div>{}</div>", "{}<br><br>")
+        unusual = ("<p>{}", "<div>{}</div>", "{}<br><br>", self._box("<p>{}</p>"))
+        self._paragraph = self._pick(*["<p>{}</p>"] * 7, *unusual)
         self._vocabulary = [self._word() for _ in range(40)]
         self._main_text: list[str] = []
 
@@ -62,19 +63,20 @@ class Layout:
         return {"html": f"<html><body>{body}</body></html>", "text": "\n".join(self._main_text)}
 
     def _article(self) -> str:
-        tag = self._pick(*["h1"] * 7, "h2", "")
+        tag = self._pick(*["h1"] * 6, "h2", "", "")
         head = tag and f"<{tag}>{self._kept(1, 12)}</{tag}>"
         if head and self._chance(0.2):
             head += f"<p>{self._kept(2, 6)}</p>"
         if head and self._chance(0.2):
-            named = self._pick(f"<header>{head}</header>", f'<div class="entry-header">{head}</div>')
-            head = named if self._named else self._box(head)
-        if self._chance(0.15):
-            section = self._pick("<section>{}</section>", "<div>{}</div>")
-            parts = (self._subheading() + self._flow(4) for _ in self._times(2, 4))
+            frame = self._pick("<header>{}</header>", '<div class="entry-header">{}</div>')
+            head = frame.format(head) if self._named else self._box(head)
+        if self._chance(0.2):
+            section = self._pick("<section>{}</section>", self._part("content", "{}", "div"))
+            titled = self._pick(0, 1, 1)
+            parts = (self._some(titled, self._heading) + self._flow(4) for _ in self._times(2, 4))
             body = "".join(section.format(part) + self._some(0.2, self._advert) for part in parts)
         else:
-            body = self._flow(self._pick(1, 3, 8, 20))
+            body = self._flow(self._pick(1, 3, 8, 25))
         if self._chance(0.3):
             body = self._part("content", body, "div")
         body += self._some(0.15, self._links, self._comments, self._form)
@@ -82,50 +84,67 @@ class Layout:
             body += f"<footer>{self._prose(3, 20)}</footer>"
         if self._in_table and self._chance(0.6):
             return head + body + "</p>"
-        if head.startswith("<h1") and self._chance(0.1):
-            return self._box(head + self._part("content", body))
+        if head.startswith("<h1") and self._chance(0.2):
+            # A post's classes often name its topics, which can sound like boilerplate.
+            topic = self._name(self._pick("links", "comments", "footer", "form"))
+            tagged = f'<div class="post topic-{topic}">{head}{body}</div>'
+            return self._pick(tagged, self._box(head + self._part("content", body)))
         return self._part("content", head + body)
 
     def _flow(self, most: int) -> str:
         """Paragraphs, with the things that stand between the paragraphs of an article."""
         blocks = []
         for _ in self._times(1, most):
-            blocks.append(self._paragraph.format(self._kept(1, self._pick(4, 30, 80, 200))))
-            blocks.append(self._some(0.05, self._subheading, self._inset, self._inset, self._advert))
-            blocks.append(self._some(0.015, self._links, self._form, self._notice, self._sidebar))
+            shape = self._paragraph if self._chance(0.93) else self._box("{}", "p")
+            blocks.append(shape.format(self._kept(1, self._pick(4, 30, 80, 200))))
+            blocks.append(self._some(0.06, self._heading, self._inset, self._inset))
+            blocks.append(self._some(0.015, self._links, self._form))
+            # Inside an article, prose that nothing names as foreign belongs to the article.
+            if self._named == 1:
+                blocks.append(self._some(0.04, self._advert, self._notice, self._sidebar))
+            elif self._chance(0.05):
+                blocks.append(self._part("advert", self._link(12)))
         return "".join(blocks)
 
-    def _subheading(self) -> str:
-        return "<{0}>{1}</{0}>".format(self._pick("h2", "h3"), self._kept(1, 8))
+    def _heading(self) -> str:
+        anchor = f' id="{self._name(self._pick("links", "form", "menu"))}"' * self._chance(0.1)
+        return "<{0}{1}>{2}</{0}>".format(self._pick("h2", "h3"), anchor, self._kept(1, 8))
 
     def _inset(self) -> str:
         outer, inner, most, words = self._pick(
-            ("<ul>{}</ul>", "<li>{}</li>", 6, 5),
+            ("<ul>{}</ul>", "<li>{}</li>", 10, 5),
             ("<ol>{}</ol>", "<li>{}", 5, 25),
+            ("<ul>{}</ul>", "<li>{}<ul><li>{}</li></ul></li>", 2, 9),
+            ("<dl>{}</dl>", "<dt>{}<dd>{}", 3, 15),
             ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 50),
             ("{}", "<blockquote>{}</blockquote>", 1, 50),
             ("{}", "<pre>{}</pre>", 1, 30),
+            ("<div>{}</div>", "<p>{}</p>", 3, 80),
             ("<figure><img src=a>{}</figure>", "<figcaption>{}</figcaption>", 1, 12),
-            ("<table>{}</table>", "<tr><td>{}</td><td>{}</td></tr>", 4, 4),
+            ("<table><tbody>{}</table>", "<tr><td>{}</td><td>{}</td></tr>", 5, 4),
+        )
+        items = "".join(
+            inner.format(*(self._kept(1, words) for _ in range(inner.count("{}"))))
+            for _ in self._times(1, most)
         )
-        fields = range(inner.count("{}"))
-        items = (inner.format(*(self._kept(1, words) for _ in fields)) for _ in self._times(1, most))
-        return outer.format("".join(items))
+        return self._wrapped(outer.format(items))
 
     def _menu(self) -> str:
         return self._part("menu", self._link_list(2))
 
     def _header(self) -> str:
-        name = self._pick("<h1><a href=/>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a href=/>{}</a>")
+        name = self._pick(self._link(3), self._prose(1, 3))
+        logo = self._pick("<h1>{}</h1>", "<div>{}</div>", "{}").format(name)
         motto = f"<p>{self._prose(3, 14)}</p>" * self._chance(0.4)
-        return self._part("header", name.format(self._prose(1, 3)) + motto + self._some(0.5, self._menu))
+        return self._part("header", logo + motto + self._some(0.5, self._menu))
 
     def _footer(self) -> str:
         return self._part("footer", self._blurb(30) + self._link_list(2) * self._chance(0.5))
 
     def _sidebar(self) -> str:
         widgets = (self._pick(self._links, self._advert, self._about)() for _ in self._times(1, 3))
-        return self._part("sidebar", self._pick("".join(widgets), self._caption() + self._blurb(70)))
+        plain = self._caption() + self._blurb(70) + self._link_list(6) * self._chance(0.5)
+        return self._part("sidebar", self._pick("".join(widgets), plain))
 
     def _about(self) -> str:
         return self._box(self._caption() + self._blurb(60))
@@ -145,9 +164,11 @@ class Layout:
         return self._pick(inside, f"<form>{blurb}{fields}</form>")
 
     def _links(self) -> str:
-        card = self._pick("<article>{}</article>", self._box("{}"))
-        teasers = (f"<h3>{self._link(8)}</h3><p>{self._prose(8, 30)}</p>" for _ in self._times(2, 4))
-        links = "".join(map(card.format, teasers)) if self._chance(0.3) else self._link_list(8)
+        links = self._link_list(8)
+        if self._chance(0.3):
+            card = self._box("<h3>{}</h3><p>{}</p>", self._pick("article", "div"))
+            teasers = (card.format(self._link(8), self._prose(8, 30)) for _ in self._times(2, 4))
+            links = "".join(teasers)
         return self._part("links", self._caption() + links)
 
     def _comments(self) -> str:
@@ -155,17 +176,18 @@ class Layout:
         author = self._pick("<b>{}</b>", "<div>{}</div>", "<a href=/>{}</a>", "<h4>{}</h4>", "")
         message = self._pick("{}", "{}", self._part("content", "{}", "div"))
         comments = ""
-        for _ in self._times(1, 7):
+        for _ in self._times(1, self._pick(3, 12)):
             said = "".join(f"<p>{self._prose(3, 90)}</p>" for _ in self._times(1, self._pick(1, 3)))
             comments += frame.format(author.format(self._prose(1, 3)) + message.format(said))
         comments = f"<ol>{comments}</ol>" if frame.startswith("<li") else comments
-        return self._part("comments", self._caption() + comments + self._some(0.3, self._form), "section")
+        comments += self._some(0.3, self._form)
+        return self._part("comments", self._caption() + comments, "section")
 
     def _part(self, part: str, inner: str, tag: str = "") -> str:
         """An element that may tell by its tag or attributes which part of the page it is."""
         tag = (tag or PARTS[part][0] or "div").split()[0] if self._chance(self._semantic) else "div"
         if self._chance(self._named) or (self._semantic > 0.5 and tag in ("div", "section")):
-            name = self._name(part) + self._pick("", "", "", "-area", " clearfix", "-main", "-content")
+            name = self._name(part) + self._pick("", "", "", "-area", " left", "-main", "-content")
             return f'<{tag} {self._pick("class", "class", "id")}="{name}">{inner}</{tag}>'
         return self._box(inner, tag)
 
@@ -177,7 +199,7 @@ class Layout:
         return self._wrapped(self._box(inner)) if self._chance(0.35) else inner
 
     def _link_list(self, words: int) -> str:
-        outer, inner = self._pick(("<ul>{}</ul>", "<li>{}</li>"), ("{}", "{} | "), ("<p>{}</p>", "{} "))
+        outer, inner = self._pick(("<ul>{}</ul>", "<li>{}"), ("{}", "{} | "), ("<p>{}</p>", "{} "))
         return outer.format("".join(inner.format(self._link(words)) for _ in self._times(2, 6)))
 
     def _link(self, words: int) -> str:
