@@ -24,7 +24,8 @@ MAX_REPEAT_PERCENT = 30
 # The usual mark of an outlier, for when there are no labels of both kinds to calibrate on.
 UNCALIBRATED_THRESHOLD = 0.6
 
-# The forest's features: one statistic per unit of another.
+# The forest's features: one statistic per unit of another. Repeated passages are left to the fixed
+# rule, because a harmless refrain is rare enough to look like an anomaly.
 _RATIOS = (
     ("word_chars", "n_words"),
     ("n_short_words", "n_words"),
@@ -32,8 +33,6 @@ _RATIOS = (
     ("n_capitals", "word_chars"),
     ("n_stops", "n_words"),
     ("n_stutters", "n_words"),
-    ("n_repeat_words", "n_words"),
-    ("n_dup_lines", "n_lines"),
 )
 _THRESHOLD_STEPS = 1000
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from string import ascii_uppercase, digits
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,6 @@ _CHARACTERS = {
     "word_chars": bytes(NON_SPACE[byte] and not 0x80 <= byte < 0xC0 for byte in range(256)),
     "n_symbols": byte_class(b"#*$%&|<>"),
     "n_capitals": byte_class(ascii_uppercase.encode()),
-    "n_digits": byte_class(digits.encode()),
     "n_stops": byte_class(b".!?"),
 }
 STATISTICS = (
@@ -38,7 +37,7 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with these counts. Words are split at ASCII white space; a null text has all 0.
 
     - ``n_words``; ``word_chars``, the code points in them; ``n_short_words``, of up to three bytes.
-    - ``n_symbols`` of ``#*$%&|<>``, ``n_capitals`` of A-Z, ``n_digits``, ``n_stops`` of ``.!?``.
+    - ``n_symbols`` of ``#*$%&|<>``, ``n_capitals`` of A-Z, and ``n_stops`` of ``.!?``.
     - ``n_stutters``: words equal to the word before.
     - ``n_repeat_words``: words inside any 8-word window that the text has more than once.
     - ``n_lines``: lines with a word; ``n_dup_lines``: those equal to an earlier line.
