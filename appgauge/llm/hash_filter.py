@@ -23,7 +23,7 @@ class HashFilter:
 
     @classmethod
     def of(cls, frame: DataFrame, column: str, max_cells: int = MAX_CELLS) -> HashFilter:
-        """Build the filter on the executors. The driver gets at most one row per cell."""
+        """Build the filter on the executors. At most one row per cell is collected."""
         size = 1 << (min(max(4 * frame.count(), 1), max_cells) - 1).bit_length()
         bits = (F.expr(f"shiftleft(1L, int(({column} >> {at}) & 63))") for at in _BIT_FIELDS)
         filled = (

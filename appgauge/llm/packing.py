@@ -91,7 +91,7 @@ def pack_documents(
     repeated one or one with a null id. The result does not depend on how ``docs`` is partitioned.
 
     Args:
-        tokenizer_path: A `tokenizers` file. Only the driver reads it.
+        tokenizer_path: A `tokenizers` file. The executors need not have it.
         tiers: The context sizes. Each must divide the next larger one.
         ranks: The data-parallel devices. In a step, each gets one longest window's worth of tokens.
         pool_bytes: About how much text is packed together, which bounds a task's memory.

@@ -96,7 +96,7 @@ def number_rows(docs: DataFrame, order: Column) -> tuple[DataFrame, int]:
     """``docs`` with ``row_number``, gapless from 0 in the given order, and the number of rows.
 
     Ranges of the order are numbered side by side and written down, so that a retried task cannot
-    renumber them. The driver sees one count per range.
+    renumber them. Only one count per range is collected.
     """
     origin, place = unused_name(docs, "origin"), unused_name(docs, "place")
     placed = materialize(

@@ -45,7 +45,7 @@ def write_token_store(
     come first, and different texts under one id are ordered by their hash.
 
     Args:
-        tokenizer_path: A `tokenizers` file. Only the driver reads it.
+        tokenizer_path: A `tokenizers` file. The executors need not have it.
         stripe_bytes: The size of a stripe, the unit that a reading task takes.
         index_stride: The rows per index entry, the unit that a look-up decodes; 1000 or more.
     """

@@ -5,7 +5,7 @@ model learns a factor, and so a weight for every pair: an insult next to the men
 count for more than the two apart, which a linear model cannot express.
 
 Spark counts the terms of a bounded sample of labelled documents and picks those that tell the
-classes apart. The driver fits the model on just these, and scoring is one scan without a shuffle.
+classes apart. The model is fitted on just these, and scoring is one scan without a shuffle.
 """
 
 from __future__ import annotations
