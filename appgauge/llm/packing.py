@@ -114,7 +114,9 @@ def pack_documents(
         steps = balance_steps(pack_tiers(counts.tolist(), tiers), tiers[-1], ranks)
         return _piece_table(steps, key[0].as_py(), pool["doc_id"].to_pylist(), ids, counts)
 
-    pools = _dealt(docs, pool_bytes).groupBy("pool")
+    # Pools go to the tasks in turn. Hashing so few large groups would load them unevenly.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pools = _dealt(docs, pool_bytes).repartitionById(tasks, "pool").groupBy("pool")
     return pools.applyInArrow(pack_pool, from_arrow_schema(_PIECES))
 
 
