@@ -25,6 +25,8 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes)) + 1
     for start, end in zip([0, *starts], [*starts, len(texts)]):
         yield texts[start:end]
+    # A worker outlives its task, and Arrow would keep all the memory that it once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def row_blocks(
