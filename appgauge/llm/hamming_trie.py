@@ -4,7 +4,8 @@ The join walks down pairs of trie nodes, adds up the bits in which their paths d
 pair as soon as that exceeds the budget. Near the root of one big trie almost no pair can be
 dropped, so the top is cut off: with the bits in ``budget + 2`` blocks, two close fingerprints agree
 in two whole blocks. Each choice of two blocks and their values is the root of a separate subtrie,
-and Spark deals those out to tasks.
+and Spark deals those out to tasks. A very large corpus takes three blocks of ``budget + 3``, and so
+on, so that subtries stay small. The links are the same.
 
 Tasks return spanning forests, not pairs: a crowd of ``n`` close fingerprints gives ``n - 1`` links.
 """
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 from appgauge.execution import broadcast_if_small, ship_package
 
+# The join's cost per fingerprint rises with the size of its subtrie.
+MEAN_TRIE_SIZE = 256
+
 _PAIRS_AT_ONCE = 1 << 16
 _ALL_BITS = np.uint64(2**64 - 1)
 
@@ -30,7 +34,7 @@ def close_fingerprints(distinct: DataFrame, budget: int, max_trie_size: int) ->
     """Links that connect two values of ``fingerprint`` exactly if steps within the budget do.
 
     Args:
-        distinct: No fingerprint may occur twice. The frame is read twice.
+        distinct: No fingerprint may occur twice. The frame is counted and read twice.
         budget: The most bits in which neighbours differ.
         max_trie_size: A larger subtrie is dealt by hash into slices of about half this size, and
             every two slices form a trie of their own. That loses no link.
@@ -38,7 +42,7 @@ def close_fingerprints(distinct: DataFrame, budget: int, max_trie_size: int) ->
     if not 0 <= budget <= 62:
         raise ValueError("The bit budget must be between 0 and 62")
     ship_package(distinct.sparkSession)
-    masks = F.array(*(F.lit(mask).cast("long") for mask in _root_masks(budget)))
+    masks = F.array(*(F.lit(mask).cast("long") for mask in _root_masks(budget, distinct.count())))
     # Subtries whose names collide are merely joined together.
     root = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     members = distinct.select("fingerprint", F.explode(masks).alias("mask")).select(
@@ -64,11 +68,13 @@ def close_fingerprints(distinct: DataFrame, budget: int, max_trie_size: int) ->
     )
 
 
-def _root_masks(budget: int) -> list[int]:
-    """The bits of every two of ``budget + 2`` blocks, as signed numbers."""
+def _root_masks(budget: int, fingerprints: int) -> list[int]:
+    """The bits of every choice of blocks in which close fingerprints may agree, signed."""
     count = budget + 2
+    while count < 64 and fingerprints > MEAN_TRIE_SIZE * 2 ** (64 * (count - budget) / count):
+        count += 1
     blocks = [sum(1 << bit for bit in range(block, 64, count)) for block in range(count)]
-    masks = np.array([one | other for one, other in combinations(blocks, 2)], np.uint64)
+    masks = np.array([sum(chosen) for chosen in combinations(blocks, count - budget)], np.uint64)
     return masks.view(np.int64).tolist()
 
 
