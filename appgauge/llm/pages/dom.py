@@ -17,6 +17,8 @@ _MARKUP = re.compile(
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
     re.DOTALL,
 )
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 # Elements by how HTML lays them out. The content of raw and opaque ones is never page text.
 _RAW = {"script", "style", "textarea"}
 _OPAQUE = set(
@@ -102,7 +104,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if self._stack[-1][1] is not None:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             if self._link_depth:
                 self._link_chars += len(text.strip())
 

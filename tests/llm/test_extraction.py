@@ -1,4 +1,4 @@
-"""All pages here are made up for the tests, by hand, and unlike the layouts that train the model."""
+"""All pages here are made up for the tests, by hand."""
 
 import re
 from html import unescape
@@ -28,9 +28,10 @@ PAGES = {
         <p>{C}</p><footer>{NOISE}</footer></article></main><aside><p>{RANT}</p></aside>""",
     "comments longer than the article": f"""
         <div id="page"><div class="post">{STORY}</div><div id="comments"><h3>3 replies</h3>
-        {f'<div class="comment"><b>Someone</b><div class="content"><p>{RANT}</p></div></div>' * 3}""",
+        {f'<div class="comment"><b>Ann</b><div class="content"><p>{RANT}</p></div></div>' * 3}""",
     "comments inside the article": f"""
-        <article>{STORY}<section class="comments"><article><p>{RANT}</p></article></section></article>""",
+        <article>{STORY}<section class="comments">
+        <article><p>{RANT}</p></article></section></article>""",
     "things between the paragraphs": f"""
         <div class="cookie-banner"><p>{NOISE}</p><button>OK</button></div><div class="entry">
         <h1>The title</h1><p>{A}</p><div class="adSlot">{NOISE}</div><p>{B}</p>
@@ -39,10 +40,12 @@ PAGES = {
         <form id="f"><div class="layout has-sidebar"><div class="main">{STORY}</div>
         <div class="sidebar"><h2>About</h2><p>{NOISE}</p></div></div></form>""",
     "no names at all": f"""
-        <div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><h3>More</h3><ul>{LINKS}</ul></div></div>
+        <div><ul>{LINKS}</ul></div><div><div>{STORY}</div>
+        <div><h3>More</h3><ul>{LINKS}</ul></div></div>
         <div>{NOISE}</div>""",
     "meaningless names and comments": f"""
-        <div class="k1"><ul>{LINKS}</ul></div><div class="k2">{STORY}</div><div class="k3"><h3>Said</h3>
+        <div class="k1"><ul>{LINKS}</ul></div><div class="k2">{STORY}</div>
+        <div class="k3"><h3>Said</h3>
         {f'<div class="k4"><a href="/u">Someone</a><p>{NOISE}</p></div>' * 4}</div>""",
     "a layout table": f"""
         <table><tr><td colspan=2>{NOISE}<tr><td><ul>{LINKS}</ul><td><h1>The title</h1>{A}<br><br>{B}
@@ -63,12 +66,14 @@ def blocks_of(html):
     "html, expected",
     [
         ("<p>a<b>b</b> \n c&nbsp;&amp;&#x41;&lt;p&gt;</p>d<br>e", ["ab c &A<p>", "d", "e"]),
+        (f"a&#{'9' * 5000};&#xD800;", ["a\ufffd\ufffd"]),
         ('<P title="a > b">x<P>y</p></div>z', ["x", "y", "z"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style>a<!-- <p>b -->c", ["ac"]),
         ('<p>a<span hidden>b<span>c</span>d</span>e<div style="display: none"><p>f</div>', ["ae"]),
         ("1 < 2 <svg/> and <button>Go</button>3 <script>never closed", ["1 < 2 and 3"]),
-        ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p>cut <a hre", ["a", "b", "c", "d", "cut"]),
+        ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p>e <a hre", [*"abcde"]),
     ],
+    ids=lambda value: str(value)[:20],
 )
 def test_markup_becomes_blocks(html, expected):
     assert blocks_of(html) == expected
@@ -86,7 +91,8 @@ def test_unseen_layouts(spark, model):
 
 
 def test_the_sample_pages_give_their_article_element(spark, model, sample_dir):
-    for page in extract_main_text(spark.read.parquet(f"{sample_dir}/pages.parquet"), model).collect():
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    for page in extract_main_text(pages, model).collect():
         article = page.html.partition("<article>")[2].partition("</article>")[0]
         lines = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
         assert page.text == "\n".join(filter(None, lines))
@@ -95,7 +101,8 @@ def test_the_sample_pages_give_their_article_element(spark, model, sample_dir):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(-5, 5), min_size=9, max_size=9))
 def test_decoding_finds_the_best_consistent_choice(scores):
-    forest, log_odds = Forest(["<div><p>a</p><p>b</p></div><ul><li>c</ul>"]), np.array(scores, float)
+    forest = Forest(["<div><p>a</p><p>b</p></div><ul><li>c</ul>"])
+    log_odds = np.array(scores, float)
     choices = map(np.array, product([False, True], repeat=9))
     consistent = [choice for choice in choices if choice[forest.parent][choice].all()]
     chosen = decode(forest, log_odds)
@@ -103,7 +110,7 @@ def test_decoding_finds_the_best_consistent_choice(scores):
     assert log_odds[chosen].sum() == max(log_odds[choice].sum() for choice in consistent)
 
 
-SCRAPS = ["<p>", "</p>", "<div hidden>", "</div>", "<a href=", '"', ">", "<", "<td>", "<!--", "word ", "</h1>"]
+SCRAPS = '<p>|</p>|<div hidden>|</div>|<a href=|"|>|<|<td>|<!--|word |</h1>'.split("|")
 
 
 @settings(deadline=None, database=None)
@@ -124,8 +131,8 @@ def test_odd_pages(spark, model):
         (f"<article><p>{'<p>'.join(long)}", "\n".join(long)),
         (f"{'<div>' * 5000}<article>{STORY}", "\n".join(["The title", A, B, C])),
     ]
-    pages = spark.createDataFrame(cases, "html string, wanted string").withColumn("text", F.lit("old"))
-    result = extract_main_text(with_clashes(pages), model)
+    pages = spark.createDataFrame(cases, "html string, wanted string")
+    result = extract_main_text(with_clashes(pages).withColumn("text", F.lit("old")), model)
     assert bag(result, "text") == bag(result, "wanted")
     assert extract_main_text(pages.limit(0), model).collect() == []
     with pytest.raises(ValueError, match="no labelled pages"):
