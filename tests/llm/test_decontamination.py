@@ -11,7 +11,15 @@ from appgauge.llm import queries
 from appgauge.llm.decontamination import Matching, drop_contaminated, find_contamination
 from appgauge.llm.definitions import definition
 from appgauge.llm.hash_filter import HashFilter
-from tests.llm.corpus import alphanumeric_words, bag, documents, odd_rows, prose, sql_rows, with_clashes
+from tests.llm.corpus import (
+    alphanumeric_words,
+    bag,
+    documents,
+    odd_rows,
+    prose,
+    sql_rows,
+    with_clashes,
+)
 
 
 def brute_force(text, items, matching):
@@ -24,7 +32,8 @@ def brute_force(text, items, matching):
         needed = ceil(len(offsets) * Fraction(str(matching.containment)))
         for first in range(len(item) - length + 1 if item else 0):
             for start in range(len(words) - length + 1):
-                shared = (words[start + at : start + at + size] == item[first + at : first + at + size] for at in offsets)
+                stretch, window = words[start : start + length], item[first : first + length]
+                shared = (stretch[at : at + size] == window[at : at + size] for at in offsets)
                 if sum(shared) >= needed:
                     hit.update(range(start, start + length))
                     found.add(item_id)
@@ -71,7 +80,8 @@ def test_dropping_keeps_the_clean_rows_as_they_are(spark):
     docs = with_clashes(documents(spark, odd_rows()))
     kept = drop_contaminated(docs, documents(spark, [(1, prose(5, 20))], id_column="item_id"))
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter(row for row in odd_rows() if row[1] != prose(5, 60))
+    clean = Counter(row for row in odd_rows() if row[1] != prose(5, 60))
+    assert bag(kept, "doc_id", "text") == clean
 
 
 def test_empty_tables(spark):

@@ -7,7 +7,15 @@ from appgauge.llm import queries
 from appgauge.llm.definitions import definition
 from appgauge.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from appgauge.llm.licenses import scan_licenses
-from tests.llm.corpus import alphanumeric_words, bag, documents, odd_rows, prose, sql_rows, with_clashes
+from tests.llm.corpus import (
+    alphanumeric_words,
+    bag,
+    documents,
+    odd_rows,
+    prose,
+    sql_rows,
+    with_clashes,
+)
 
 
 def phrase_places(text):
@@ -23,7 +31,7 @@ def phrase_places(text):
 
 def test_phrases_equal_brute_force_on_near_misses_and_odd_rows(spark):
     random = Random(4)
-    parts = ["UNDER the", "MIT\nlicense", "the mit", "Apache License,", "version 2.0", "cc by", "-nc", "é"]
+    parts = "UNDER the|MIT\nlicense|the mit|Apache License,|version 2.0|cc by|-nc|é".split("|")
     rows = odd_rows() + [(n, " ".join(random.choices(parts, k=n - 100))) for n in range(100, 220)]
     rows.append((300, "cc by nc " * 20_000))
     result = scan_licenses(with_clashes(documents(spark, rows)), BASE_PHRASES).collect()
@@ -35,14 +43,15 @@ def test_phrases_equal_brute_force_on_near_misses_and_odd_rows(spark):
 def test_an_edited_notice_is_one_span_but_scraps_are_none(spark):
     words = alphanumeric_words(NOTICES[0].text)
     edited = [*words[:12], "and", "gladly", *words[12:30], *words[33:]]
-    scattered = [f"{' '.join(words[at : at + 6])} {prose(at, 40)}" for at in range(0, len(words), 6)]
+    scraps = [" ".join(words[at : at + 6]) for at in range(0, len(words), 6)]
     texts = [
         f"{prose(1, 20)} {' '.join(edited)} {prose(2, 20)}",
         " ".join(words[:20]),
-        " ".join(scattered),
+        f" {prose(3, 40)} ".join(scraps),
         " ".join(words + words),
     ]
-    spans = dict(scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "spans").collect())
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    spans = dict(scanned.select("doc_id", "spans").collect())
     coverage = (len(words) - 3) / len(words)
     assert spans[0] == [(20, 20 + len(edited), "mit-notice", "mit", coverage)]
     assert spans[1] == spans[2] == []
@@ -57,7 +66,8 @@ def test_an_empty_table_and_a_template_that_is_too_short(spark):
 
 def test_the_query_equals_its_sql_and_adds_labels(spark, sample_dir):
     result = queries.license_scan(spark, sample_dir)
-    assert bag(result.drop("labels", "score"), "*") == sql_rows(definition("license_phrases"), sample_dir)
+    expected = sql_rows(definition("license_phrases"), sample_dir)
+    assert bag(result.drop("labels", "score"), "*") == expected
     labels = bag(result, "base_labels", "labels")
     assert ("", "gpl-3") in labels
     assert all(set(base.split(",")) <= {"", *every.split(",")} for base, every in labels)

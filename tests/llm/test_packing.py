@@ -6,7 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from appgauge.llm.packing import TIERS, assemble_sequences, balance_steps, pack_documents, pack_tiers
+from appgauge.llm.packing import (
+    TIERS,
+    assemble_sequences,
+    balance_steps,
+    pack_documents,
+    pack_tiers,
+)
 from appgauge.llm.tokenization import tokenizer_file
 from tests.llm.corpus import documents, odd_rows, plain_encoder, prose, with_clashes
 
@@ -21,7 +27,7 @@ def test_every_token_is_placed_once_and_only_one_window_is_padded(lengths):
     packed = pack_tiers(lengths, (4, 8, 16))
     pieces = [piece for sequence in packed for piece in sequence.pieces]
     placed = [(doc, start + step) for length, doc, start in pieces for step in range(length)]
-    assert sorted(placed) == [(doc, at) for doc, length in enumerate(lengths) for at in range(length)]
+    assert sorted(placed) == [(doc, at) for doc, size in enumerate(lengths) for at in range(size)]
     gaps = [tier - sum(piece.length for piece in own) for tier, own in packed]
     assert not any(gaps[:-1]) and 0 <= sum(gaps) < 4
 
@@ -29,7 +35,8 @@ def test_every_token_is_placed_once_and_only_one_window_is_padded(lengths):
 def test_gaps_of_long_windows_are_filled_from_the_shorter_tiers():
     packed = pack_tiers([29, 3, 6, 2, 4], (4, 8, 16))
     layout = [(tier, [(piece.document, piece.length) for piece in own]) for tier, own in packed]
-    assert layout == [(16, [(0, 16)]), (16, [(0, 13), (1, 3)]), (8, [(2, 6), (3, 2)]), (4, [(4, 4)])]
+    assert layout[:2] == [(16, [(0, 16)]), (16, [(0, 13), (1, 3)])]
+    assert layout[2:] == [(8, [(2, 6), (3, 2)]), (4, [(4, 4)])]
 
 
 def test_few_documents_are_cut_and_ranks_get_equal_work():
@@ -72,7 +79,8 @@ def test_pieces_and_sequences_give_back_the_documents(spark):
 
 
 def test_odd_rows_are_all_packed(spark):
-    pieces = pack_documents(with_clashes(documents(spark, odd_rows())), tokenizer_file(), 1).collect()
+    docs = with_clashes(documents(spark, odd_rows()))
+    pieces = pack_documents(docs, tokenizer_file(), 1).collect()
     encode = plain_encoder()
     assert Counter((piece.doc_id, token) for piece in pieces for token in ids_of(piece)) == Counter(
         (doc_id, token) for doc_id, text in odd_rows() for token in [*encode(text), 1]

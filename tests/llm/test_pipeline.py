@@ -30,8 +30,9 @@ SURVIVORS = CLEAN | {301: PLANTED[301], 302: prose(302, 30), 304: PLANTED[304]}
 def write_corpus(spark, folder, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     with_clashes(docs).write.parquet(f"{folder}/documents.parquet")
-    labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in [*CLEAN, *TOXIC]]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    marks = [(doc_id, int(doc_id in TOXIC)) for doc_id in [*CLEAN, *TOXIC]]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     documents(spark, [(1, ITEM)], id_column="item_id").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

@@ -20,7 +20,8 @@ def plain_statistics(text):
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(8)}
+    starts = [at for at, window in enumerate(windows) if times[window] > 1]
+    repeated = {at + step for at in starts for step in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -30,7 +31,7 @@ def no_labels(spark):
     return spark.createDataFrame([], "doc_id long, quality int")
 
 
-FRAGMENTS = ["a ", "A ", "a a a a ", "a-rather-long-word ", "é#\n", "\n", " \n", "😀 ", "\x0b"]
+FRAGMENTS = ["a ", "A ", "a a a a ", "a-rather-long-word ", "é#\n", "\n", " \n", "😀\u00a0", "\x0b"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -47,15 +48,15 @@ def test_odd_rows_and_the_edges_of_the_fixed_rules(spark, no_labels):
     rows = odd_rows() + [(doc_id, text) for doc_id, (text, _) in edges.items()]
     statistics = with_rule_statistics(with_clashes(documents(spark, rows)))
     judged = judge_quality(statistics, fit_quality_model(statistics, no_labels)).collect()
-    assert Counter((row.doc_id, row.counted, *(row[name] for name in BASE)) for row in judged) == Counter(
-        (doc_id, "mine", *plain_statistics(text)) for doc_id, text in rows
-    )
+    found = Counter((row.doc_id, row.counted, *(row[name] for name in BASE)) for row in judged)
+    assert found == Counter((doc_id, "mine", *plain_statistics(text)) for doc_id, text in rows)
     assert all(row.base_failed == edges[row.doc_id][1] for row in judged if row.doc_id in edges)
     assert not any(row.kept for row in judged if row.base_failed or not row.text)
 
 
 def test_junk_is_found_without_any_labels(spark, no_labels):
-    rows = [(index, prose(index, 200)) for index in range(300)] + [(-1, "$$$ ".join(prose(0, 99).upper()))]
+    rows = [(index, prose(index, 200)) for index in range(300)]
+    rows.append((-1, "$$$ ".join(prose(0, 99).upper())))
     statistics = with_rule_statistics(documents(spark, rows))
     model = fit_quality_model(statistics, no_labels)
     oddest = judge_quality(statistics, model).orderBy("anomaly_score", ascending=False).first()

@@ -21,8 +21,9 @@ def test_the_permutation_is_one_to_one_and_can_be_undone(spark, size):
 def test_the_permutation_holds_beyond_32_bits(spark):
     size = 10**17 + 3
     permutation = FeistelPermutation(size)
-    moved = spark.range(size - 50, size).withColumn("to", permutation.forward(F.col("id"))).toArrow()
-    rows = spark.createDataFrame(moved).withColumn("back", permutation.backward(F.col("to"))).collect()
+    moved = spark.range(size - 50, size).withColumn("to", permutation.forward(F.col("id")))
+    stored = spark.createDataFrame(moved.toArrow())
+    rows = stored.withColumn("back", permutation.backward(F.col("to"))).collect()
     assert all(0 <= row.to < size and row.back == row.id for row in rows)
 
 

@@ -32,7 +32,7 @@ def test_a_round_trip_keeps_every_row_in_order_of_id(spark, small_partitions, tm
 def striped(spark, tmp_path_factory):
     """A store of the even ids under 40,000, in small stripes."""
     folder = tmp_path_factory.mktemp("striped")
-    docs = spark.range(0, 40_000, 2).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    docs = spark.range(0, 40_000, 2).selectExpr("id AS doc_id", "'a text' AS text")
     write_token_store(docs, str(folder), tokenizer_file(), 0, stripe_bytes=1024)
     return folder
 

@@ -11,7 +11,9 @@ from appgauge.llm.tokenization import Encoder, tokenizer_file
 from tests.llm.corpus import odd_rows, plain_encoder
 
 # Fragments on which a byte-level split pattern turns.
-TRICKY = [*" \n\t\r'sltaZ9.!é漢😀\x00\x1f\u0085   　́", "  ", "'re", "<|endoftext|>"]
+TRICKY = [*" \n\t\r'sltaZ9.!é漢😀\x00\x1f\u0085\u00a0\u1680\u2003\u3000\u0301"]
+TRICKY += ["  ", "'re", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text()
 
 
 def checker(name="byte_bpe_50k.json"):
@@ -32,7 +34,7 @@ def check():
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text(), max_size=6))
+@given(st.lists(TEXTS, max_size=6))
 def test_encoding_by_piece_equals_encoding_whole_texts(check, texts):
     check(texts)
 

@@ -22,7 +22,7 @@ def labels_of(spark, pairs):
 
 @pytest.fixture(scope="module")
 def paired(spark):
-    """Insults and groups come two to a text, so no sum of single weights tells the classes apart."""
+    """Insults and groups come two to a text, so no sum of weights tells the classes apart."""
     random, rows, labels = Random(1), [], []
     for doc_id in range(1200):
         one, other = random.sample(INSULTS + GROUPS, 2)
@@ -54,11 +54,13 @@ def test_pairs_are_learned_that_a_linear_model_misses(paired, model):
 
 def test_the_factor_form_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
-    machine = FactorizationMachine(np.array([0.3]), random.normal(size=4), random.normal(size=(2, 4)))
+    weights, factors = random.normal(size=4), random.normal(size=(2, 4))
+    machine = FactorizationMachine(np.array([0.3]), weights, factors)
     x = random.random(4)
     pairs = np.triu(machine.factors.T @ machine.factors * np.outer(x, x), 1).sum() / 4
     expected = 1 / (1 + np.exp(-(0.3 + machine.weights @ x + pairs)))
-    assert machine.predict(SparseRows(1, np.zeros(4, int), np.arange(4), x)) == pytest.approx([expected])
+    row = SparseRows(1, np.zeros(4, int), np.arange(4), x)
+    assert machine.predict(row) == pytest.approx([expected])
 
 
 def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
