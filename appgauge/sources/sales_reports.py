@@ -9,7 +9,7 @@ heading (``Item Price`` or ``item_price``), so reports may order them differentl
 
 A plain report is split over many tasks. A zip cannot be split, nor can a report with line breaks
 inside quoted fields. Each of those is streamed by one task in blocks, so it may have any size, and
-its rows are then dealt out to the others. The driver only ever sees the headers.
+its rows are then dealt out to the others. Nothing but the headers is ever collected.
 """
 
 from __future__ import annotations

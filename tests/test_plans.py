@@ -66,7 +66,8 @@ def test_a_report_on_recent_days_skips_older_events(spark, sample_dir, query):
 
 
 def test_the_status_of_all_apps_takes_one_scan_of_the_events(spark, sample_dir):
-    assert scan_details(activity.app_data_status(spark, sample_dir), "Location").count("app_events") == 1
+    status = activity.app_data_status(spark, sample_dir)
+    assert scan_details(status, "Location").count("app_events") == 1
 
 
 def test_a_live_report_reads_only_the_live_dates_partition(spark, tmp_path):

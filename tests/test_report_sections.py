@@ -109,7 +109,8 @@ def test_a_section_holds_its_part_of_a_query(
 def test_each_kind_of_widget_holds_its_querys_rows(published, hostile_dir, kind, query):
     rows = [row for row in published("widgets", "widgets") if row["kind"] == kind]
     if kind == "maxval":
-        announced, rows = sum(row["attached_rows"] for row in rows), published("widgets", "max_values")
+        announced = sum(row["attached_rows"] for row in rows)
+        rows = published("widgets", "max_values")
         assert len(rows) == announced
     assert_same_rows(rows, definition(query), hostile_dir)
 

@@ -90,7 +90,8 @@ def test_documents_sort_their_arrays_and_keep_nulls(store, rows):
 def test_a_report_has_one_layout_at_every_size(spark, store, rows, small_partitions, size):
     items = spark.range(size).selectExpr("'big' AS app", "id AS n").repartition(5)
     sections = {"inline": Section(lambda: items, "-n"), "beside": Attachment(lambda: items, "-n")}
-    store.commit(*Report(store, DOCUMENTS, lambda: rows(("big", 0), ("none", 0)), sections).writes())
+    report = Report(store, DOCUMENTS, lambda: rows(("big", 0), ("none", 0)), sections)
+    store.commit(*report.writes())
     published = documents(store, DOCUMENTS)
     for app, count in (("big", size), ("none", 0)):
         document, in_order = published[app], [{"n": n} for n in reversed(range(count))]

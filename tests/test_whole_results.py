@@ -172,7 +172,8 @@ def test_a_settings_file_declares_the_ladder_series_and_credit(tmp_path):
     }
     (tmp_path / "settings.json").write_text(json.dumps(declared))
     settings = Settings.from_file(tmp_path / "settings.json", DEMO.now)
-    assert (settings.ladder.names, settings.ledger_series) == (["Began"], (Series("servers", "cost"),))
+    assert settings.ladder.names == ["Began"]
+    assert settings.ledger_series == (Series("servers", "cost"),)
     assert settings.credit_period == DayRange(march(1), date.max)
 
 

@@ -124,7 +124,7 @@ def test_app_month_revenue(spark, portfolio):
         (None, (0, -1000, False), (0, 6500, False)),
     ],
 )
-def test_credit_changes_the_cash_but_never_the_profit(spark, portfolio, credit, february, march_row):
+def test_credit_changes_cash_but_never_profit(spark, portfolio, credit, february, march_row):
     assert_rows(
         board.monthly_cash_profit(spark, portfolio, replace(DEMO, credit_period=credit)),
         "month profit_krw credit_krw total_cash_profit_krw on_credit",
