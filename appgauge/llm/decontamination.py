@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 
 from appgauge.execution import broadcast_if_small, materialize
 from appgauge.llm.hash_filter import HashFilter
-from appgauge.llm.rows import document_key, unused_name
+from appgauge.llm.rows import KEY_TYPE, document_key, unused_name
 from appgauge.llm.words import ALPHANUMERIC, Words, lists_of, ranges
 from appgauge.llm.workers import blocks, row_blocks, text_function
 from appgauge.operators.skew import spread_join
 
-_PROBED = """
-    key struct<doc_id: long, text_hash: long>,
+_PROBED = f"""
+    key {KEY_TYPE},
     n_words long,
     probes array<struct<shingle: long, position: long, context_start: long, context: array<string>>>
 """

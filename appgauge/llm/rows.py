@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The type that a key also has when read back from a file. Joining keys that differed even in their
+# nullability would take a cast, and with it another shuffle of the texts.
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def document_key() -> Column:
     """A join key that is never null and tells apart different texts under one id.
 
     Keys sort by id, so the smallest key of a group belongs to its earliest document.
     """
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

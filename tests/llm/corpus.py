@@ -25,7 +25,8 @@ def prose(seed: object, words: int) -> str:
     """Words that no other seed gives in this order."""
     random = Random(str(seed))
     syllables = ("ba", "ko", "ri", "tu", "mé", "san", "lo", "vi", "zen", "dü")
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
@@ -42,11 +43,11 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, None),
         (-8, "\n".join(prose(("line", line), 12) for line in range(5000))),
         (9, "x" * 70_000),
-        (10, "İK É é  漢字 😀\x00\x1c it's  <|endoftext|> 12.5%\u0085\n\n End\n"),
+        (10, "İK É\u00a0é\u2003 漢字 😀\x00\x1c it's  <|endoftext|> 12.5%\u0085\n\n End\n"),
     ]
 
 
-def documents(spark: SparkSession, rows, partitions: int = 3, id_column: str = "doc_id") -> DataFrame:
+def documents(spark: SparkSession, rows, partitions=3, id_column="doc_id") -> DataFrame:
     """A frame of ``(id, text)`` rows."""
     rows = list(rows)
     ids, texts = [row[0] for row in rows], [row[1] for row in rows]
@@ -91,3 +92,17 @@ def plain_encoder(name: str = "byte_bpe_50k.json"):
 def final_plan(frame: DataFrame) -> str:
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffles_of(frame: DataFrame, part: str) -> int:
+    """How many of the shuffles that compute the frame have this ``part`` in their schema."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        carries = node.nodeName() == "Exchange" and part in node.schema().catalogString()
+        children = node.children()
+        return carries + sum(count(children.apply(index)) for index in range(children.size()))
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan().executedPlan())

@@ -9,10 +9,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from appgauge.llm import hamming_trie
 from appgauge.llm.components import connected_components
 from appgauge.llm.hamming_trie import Tries, close_fingerprints
 from appgauge.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
-from tests.llm.corpus import bag, documents, lower_ascii, odd_rows, prose, spaced_words, with_clashes
+from tests.llm.corpus import (
+    bag,
+    documents,
+    lower_ascii,
+    odd_rows,
+    prose,
+    shuffles_of,
+    spaced_words,
+    with_clashes,
+)
 
 
 def signed(value):
@@ -37,7 +47,8 @@ def roots_of(nodes, links):
 
 
 def close_pairs(values, budget):
-    return [(a, b) for a, b in combinations(set(values), 2) if ((a ^ b) % 2**64).bit_count() <= budget]
+    pairs = combinations(set(values), 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= budget]
 
 
 def wandering_fingerprints(seed, count):
@@ -51,7 +62,7 @@ def wandering_fingerprints(seed, count):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aAbÉ \n\t\x0b\x1c ", max_size=30), max_size=5))
+@given(st.lists(st.text("aAbÉ \n\t\x0b\x1c\u00a0", max_size=30), max_size=5))
 def test_fingerprints_equal_the_plain_definition(texts):
     found = fingerprints(4, pa.array(texts, pa.large_string())).to_pylist()
     assert found == [*map(plain_fingerprint, texts)]
@@ -66,8 +77,9 @@ def test_one_trie_finds_the_same_components_as_all_pairs(budget):
     assert len(links) == len(values) - len(set(found.values()))
 
 
-@pytest.mark.parametrize("max_trie_size", [16, 100_000])
-def test_splitting_crowded_tries_loses_no_link(spark, max_trie_size):
+@pytest.mark.parametrize("max_trie_size, mean_size", [(16, 256), (100_000, 256), (100_000, 1e-6)])
+def test_smaller_tries_lose_no_link(spark, monkeypatch, max_trie_size, mean_size):
+    monkeypatch.setattr(hamming_trie, "MEAN_TRIE_SIZE", mean_size)
     values = wandering_fingerprints(5, 900)
     frame = spark.createDataFrame(pa.table({"fingerprint": values}))
     links = set(map(tuple, close_fingerprints(frame, 4, max_trie_size).collect()))
@@ -84,7 +96,7 @@ def test_components_of_a_chain_a_hub_and_a_loop(spark):
 
 @pytest.fixture(scope="module")
 def rows():
-    near = [(100 + index, f"{prose(index % 4, 600)} {prose(index, index % 3)}") for index in range(40)]
+    near = [(100 + n, f"{prose(n % 4, 600)} {prose(n, n % 3)}") for n in range(40)]
     return odd_rows() + near
 
 
@@ -115,3 +127,8 @@ def test_one_row_of_each_group_stays(spark, rows, expected_groups):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_dropping_shuffles_the_texts_once(spark, sample_dir, shuffle_joins):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assert shuffles_of(drop_near_duplicates(docs), ":string") == 1
