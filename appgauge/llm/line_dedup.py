@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from appgauge.execution import ship_package
+from appgauge.execution import materialize, ship_package
+from appgauge.functions.columns import computed_once
 from appgauge.llm.rows import document_key, unused_name
 from appgauge.operators.skew import join_groups
 
@@ -54,7 +55,7 @@ def remove_repeated_chunks(
         ranges that were cut, as inclusive line numbers of the original text, from 0.
     """
     ship_package(docs.sparkSession)
-    seams = _seams(docs, paragraph_words)
+    seams = materialize(_seams(docs, paragraph_words))
     repeated = join_groups(
         seams,
         ["hash"],
@@ -70,9 +71,10 @@ def remove_repeated_chunks(
     kept = _chunks_to_keep(chunked.select("key", "chunks", row.text.alias("text")), paragraph_words)
     copies = F.coalesce(F.array_except("chunks", "kept"), F.col("chunks"))
     cut = unused_name(docs, "cut")
+    outcome = computed_once(**{cut: _cut_out(row.text, copies, min_words)})
     return (
         chunked.join(kept, "key", "left")
-        .select(row.alias("row"), _cut_out(row.text, copies, min_words).alias(cut))
+        .select(row.alias("row"), outcome)
         .select("row.*", cut)
         .withColumn("text", F.coalesce(f"{cut}.text", "text"))
         .withColumn(report_as, F.col(f"{cut}.removed"))

@@ -2,7 +2,16 @@ from collections import Counter
 from random import Random
 
 from appgauge.llm.line_dedup import remove_repeated_chunks
-from tests.llm.corpus import CLASHING, bag, documents, final_plan, odd_rows, prose, with_clashes
+from tests.llm.corpus import (
+    CLASHING,
+    bag,
+    documents,
+    final_plan,
+    odd_rows,
+    prose,
+    shuffles_of,
+    with_clashes,
+)
 
 
 def lines(seed, count, words=9):
@@ -20,7 +29,8 @@ def test_a_passage_is_cut_exactly_wherever_it_stands(spark):
     for length in (2, 3, 7, 40):
         passage = lines(("shared", length), length)
         for shift in range(6):
-            before, after = lines(("before", length, shift), shift), lines(("after", length, shift), 2)
+            before = lines(("before", length, shift), shift)
+            after = lines(("after", length, shift), 2)
             texts.append(before + passage + after)
             expected.append(before + after if shift else texts[-1])
     assert cleaned(spark, texts) == expected
@@ -90,6 +100,7 @@ def test_an_empty_table(spark):
     assert remove_repeated_chunks(documents(spark, [])).collect() == []
 
 
-def test_the_texts_are_shuffled_once(spark, sample_dir, shuffle_joins):
-    plan = final_plan(remove_repeated_chunks(spark.read.parquet(f"{sample_dir}/documents.parquet")))
-    assert any("ReusedExchange" in line and "row#" in line for line in plan.splitlines())
+def test_the_texts_are_shuffled_once_and_cut_once(spark, sample_dir, shuffle_joins):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    result = remove_repeated_chunks(docs).where("text != ''")
+    assert shuffles_of(result, "text:") == final_plan(result).count("ArrowEvalPython") == 1
