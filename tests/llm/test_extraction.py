@@ -136,4 +136,4 @@ def test_odd_pages(spark, model):
     assert bag(result, "text") == bag(result, "wanted")
     assert extract_main_text(pages.limit(0), model).collect() == []
     with pytest.raises(ValueError, match="no labelled pages"):
-        fit_extractor(pages.limit(0))
+        fit_extractor(pages.limit(0).toDF("html", "text"))
