@@ -50,6 +50,8 @@ _PIECES = pa.schema(
 _ROW_BYTES = 256
 # Sequence and step ids hold their pool above this many bits.
 _POOL_SHIFT = 32
+# A worker holds a whole pool too, so its encoder gets less room than usual.
+_REMEMBERED_PIECES = 400_000
 
 
 class Piece(NamedTuple):
@@ -110,7 +112,8 @@ def pack_documents(
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids, counts = worker_encoder(definition.value).encode(pool["text"].combine_chunks(), end_id)
+        encoder = worker_encoder(definition.value, _REMEMBERED_PIECES)
+        ids, counts = encoder.encode(pool["text"].combine_chunks(), end_id)
         steps = balance_steps(pack_tiers(counts.tolist(), tiers), tiers[-1], ranks)
         return _piece_table(steps, key[0].as_py(), pool["doc_id"].to_pylist(), ids, counts)
 

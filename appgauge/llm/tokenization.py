@@ -22,9 +22,9 @@ from appgauge.llm.words import byte_class, bytes_of, offsets_of
 from appgauge.llm.workers import blocks
 
 TOKEN = np.dtype("<u4")
+REMEMBERED_PIECES = 1_000_000
 
 _BLOCK_BYTES = 10 << 20
-_REMEMBERED_PIECES = 1_000_000
 _PIECES_PER_CALL = 64
 
 _LETTER = byte_class(ascii_letters.encode())
@@ -41,7 +41,8 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 class Encoder:
     """A `tokenizers` vocabulary. The spelling of a special token in a text is ordinary text."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_PIECES):
+        self._remembered = remembered
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -85,7 +86,7 @@ class Encoder:
         unseen = np.flatnonzero(source < 0)
         source[unseen] = len(self._pieces) + np.arange(len(unseen))
         known = pa.concat_arrays([self._piece_ids, self._encode_unseen(pieces.take(unseen))])
-        older = np.flatnonzero(wanted_at < 0)[: max(_REMEMBERED_PIECES - len(pieces), 0)]
+        older = np.flatnonzero(wanted_at < 0)[: max(self._remembered - len(pieces), 0)]
         self._pieces = pa.concat_arrays([pieces, self._pieces.take(older)])
         self._piece_ids = known.take(np.concatenate([source, older]))
         return self._piece_ids[: len(pieces)]
@@ -101,11 +102,11 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
+def worker_encoder(definition: str, remembered: int = REMEMBERED_PIECES) -> Encoder:
     """The encoder of this process, so that a worker's later tasks find its pieces remembered."""
     # Spark already runs one worker per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return Encoder(definition, remembered)
 
 
 def _is_plain_byte_bpe(definition: dict) -> bool:

@@ -16,8 +16,9 @@ TRICKY += ["  ", "'re", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text()
 
 
-def checker(name="byte_bpe_50k.json"):
-    encoder, plain = Encoder(Path(tokenizer_file(name)).read_text("utf-8")), plain_encoder(name)
+def checker(name="byte_bpe_50k.json", **options):
+    encoder = Encoder(Path(tokenizer_file(name)).read_text("utf-8"), **options)
+    plain = plain_encoder(name)
 
     def check(texts):
         ids, counts = encoder.encode(pa.array(texts, pa.string()), end_id=7)
@@ -39,8 +40,8 @@ def test_encoding_by_piece_equals_encoding_whole_texts(check, texts):
     check(texts)
 
 
-def test_forgetting_pieces_changes_nothing(check, sample_dir, monkeypatch):
-    monkeypatch.setattr(tokenization, "_REMEMBERED_PIECES", 9000)
+def test_forgetting_pieces_changes_nothing(sample_dir, monkeypatch):
+    check = checker(remembered=9000)
     monkeypatch.setattr(tokenization, "_BLOCK_BYTES", 100_000)
     check(pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()[:400])
 
