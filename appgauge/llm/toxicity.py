@@ -4,8 +4,12 @@ A text's terms are its words and their stems, hashed into buckets. Beside a weig
 model learns a factor, and so a weight for every pair: an insult next to the mention of a group can
 count for more than the two apart, which a linear model cannot express.
 
-Spark counts the terms of a bounded sample of labelled documents and picks those that tell the
-classes apart. The model is fitted on just these, and scoring is one scan without a shuffle.
+Spark counts the terms of a bounded sample of labelled documents and picks those that toxic texts
+favour. The model is fitted on just these, and scoring is one scan without a shuffle.
+
+Terms that hardly occur outside toxic texts are *markers*, and one more feature counts them together.
+With few labels a fit would otherwise lean on the handful of markers that happen to cover its sample,
+and miss a text that has only the others.
 """
 
 from __future__ import annotations
@@ -31,54 +35,68 @@ THRESHOLD = 0.7
 _BUCKET_BITS = 23
 # Stems are a word's first bytes. They let what is learned carry over to its other inflections.
 _STEM_BYTES = (4, 5, 6, 7, 8)
-# The G-statistic that chance exceeds once in a thousand terms.
-_MIN_EVIDENCE = 10.83
-# Two totals are counted along with the buckets.
-_ALL_DOCUMENTS, _ALL_WORDS = -1, -2
+# The G-statistics that chance exceeds once in twenty terms, and once in ten thousand.
+_MIN_PRESENCE_EVIDENCE, _MIN_RATE_EVIDENCE = 3.84, 15.13
+# A marker is at least this many times as frequent in toxic text as in harmless text.
+_MARKER_RATIO = 10
+_PASSAGE_WORDS = 100
+# The totals are counted along with the buckets, as if one more bucket held every word.
+_EVERY_WORD = -1
+_LENGTH, _MARKERS, _FIRST_TERM = range(3)
 _CELLS = "array<struct<feature: int, value: float>>"
 
 
 @dataclass(frozen=True)
 class Terms:
-    """The hash buckets that are features, in order. One more feature is the text's length.
+    """The hash buckets that are features, in order, after a text's length and its marker count.
 
     Attributes:
         rates: How often harmless text has each bucket, per word.
+        is_marker: Whether a bucket adds to the marker count.
     """
 
     buckets: np.ndarray
     rates: np.ndarray
+    is_marker: np.ndarray
 
     def __len__(self) -> int:
-        return len(self.buckets) + 1
+        return _FIRST_TERM + len(self.buckets)
 
     def __reduce__(self) -> tuple:
-        return Terms, (self.buckets, self.rates)
+        return Terms, (self.buckets, self.rates, self.is_marker)
 
     @cached_property
     def _feature_of(self) -> np.ndarray:
         table = np.zeros(1 << _BUCKET_BITS, np.min_scalar_type(len(self)))
-        table[self.buckets] = np.arange(1, len(self))
+        table[self.buckets] = np.arange(_FIRST_TERM, len(self))
         return table
 
     def rows(self, texts: pa.Array) -> SparseRows:
         """The texts' features: the damped counts of terms, as far as chance does not explain them.
 
-        So a long text is not toxic for holding a little of everything, nor harmless for its length.
+        Markers are counted in the passage that has most of them. So a long text is not toxic for
+        holding a little of everything, nor harmless for its length.
         """
         words = Words(texts, ALPHANUMERIC)
-        owner, bucket = _hashed_terms(words)
+        word, bucket = _hashed_terms(words)
         feature = self._feature_of[bucket]
         known = np.flatnonzero(feature)
-        cells, counts = np.unique(owner[known] * len(self) + feature[known], return_counts=True)
+        word, feature = word[known], feature[known]
+        cells, cell_of, counts = np.unique(
+            words.owners[word] * len(self) + feature, return_inverse=True, return_counts=True
+        )
         row, feature = np.divmod(cells, len(self))
-        by_chance = self.rates[feature - 1] * words.counts[row]
+        by_chance = self.rates[feature - _FIRST_TERM] * words.counts[row]
         value = 1 + np.log(counts / (1 + 4 * by_chance))
+        notable = value > 0
+        marked = word[(notable & self.is_marker[feature - _FIRST_TERM])[cell_of]]
+        length = words.counts / (words.counts + 1000)
+        markers = 2 * np.log1p(_most_in_a_passage(words, marked))
         return SparseRows(
             len(texts),
-            np.concatenate([np.arange(len(texts)), row[value > 0]]),
-            np.concatenate([np.zeros(len(texts), np.int64), feature[value > 0]]),
-            np.concatenate([words.counts / (words.counts + 1000), value[value > 0]]),
+            np.concatenate([np.tile(np.arange(len(texts)), 2), row[notable]]),
+            np.concatenate([np.repeat([_LENGTH, _MARKERS], len(texts)), feature[notable]]),
+            np.concatenate([length, markers, value[notable]]),
         )
 
 
@@ -143,59 +161,95 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _hashed_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every occurrence of a term."""
+    """The word and the bucket of every occurrence of a term."""
     stems = [words.stems(size) for size in _STEM_BYTES]
-    owner = np.concatenate([words.owners, *(words.owners[word] for word, _ in stems)])
+    word = np.concatenate([np.arange(len(words.starts)), *(word for word, _ in stems)])
     hashes = np.concatenate([words.hashes, *(hashed for _, hashed in stems)])
-    return owner, (hashes >> 64 - _BUCKET_BITS).view(np.int64)
+    return word, (hashes >> 64 - _BUCKET_BITS).view(np.int64)
+
+
+def _most_in_a_passage(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """For each text, the most of the ``chosen`` words that lie within one passage."""
+    chosen = np.sort(chosen)
+    owner = words.owners[chosen]
+    # A passage's worth of space between the texts keeps each passage inside one of them.
+    place = chosen + owner * _PASSAGE_WORDS
+    following = np.searchsorted(place, place + _PASSAGE_WORDS) - np.arange(len(place))
+    most = np.zeros(len(words.counts), np.int64)
+    np.maximum.at(most, owner, following)
+    return most
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the documents that hold each bucket, and of the toxic ones among them."""
+    """Partial counts for each bucket and label: the texts that hold it, and its uses in them."""
     for batch in batches:
         for label in (0, 1):
             for texts in blocks(batch["text"].filter(batch["label"].to_numpy() == label), 4 << 20):
-                held, words = zip(*map(_held_buckets, blocks(texts)))
-                bucket, count = np.unique(np.concatenate(held), return_counts=True)
-                bucket = np.append(bucket, [_ALL_DOCUMENTS, _ALL_WORDS]).astype(np.int32)
-                count = np.append(count, [len(texts), sum(words)])
-                yield pa.record_batch({"bucket": bucket, "held": count, "toxic": count * label})
-
-
-def _held_buckets(texts: pa.Array) -> tuple[np.ndarray, int]:
-    """Each text's distinct buckets in a row, and the number of all words."""
+                bucket, uses = map(np.concatenate, zip(*map(_held_buckets, blocks(texts))))
+                bucket, group, held = np.unique(bucket, return_inverse=True, return_counts=True)
+                yield pa.record_batch(
+                    {
+                        "bucket": bucket,
+                        "label": np.full(len(bucket), label, np.int8),
+                        "held": held,
+                        "uses": np.bincount(group, uses).astype(np.int64),
+                    }
+                )
+
+
+def _held_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of each text, and how often that text uses each."""
     words = Words(texts, ALPHANUMERIC)
-    owner, bucket = _hashed_terms(words)
-    cells = np.sort(owner << _BUCKET_BITS | bucket)
-    distinct = cells[np.diff(cells, prepend=-1) != 0] % (1 << _BUCKET_BITS)
-    return distinct.astype(np.int32), len(words.starts)
+    word, bucket = _hashed_terms(words)
+    cells, uses = np.unique(words.owners[word] << _BUCKET_BITS | bucket, return_counts=True)
+    bucket = np.append(cells % (1 << _BUCKET_BITS), np.full(len(texts), _EVERY_WORD))
+    return bucket.astype(np.int32), np.append(uses, words.counts).astype(np.int32)
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> Terms:
-    """The buckets whose presence says most about the label, by the G-test of independence."""
-    bucket, held, toxic = F.col("bucket"), F.col("held"), F.col("toxic")
+    """The buckets that toxic texts favour, by two G-tests: on texts that hold them, and on uses.
+
+    Either alone is misled: the first by long texts, which hold everything, and the second by a
+    text that repeats a word.
+    """
+    bucket, label, held, uses = map(F.col, ("bucket", "label", "held", "uses"))
+    toxic_held, toxic_uses = F.col("toxic_held"), F.col("toxic_uses")
     counts = materialize(
         sample.select(F.col("text").alias("text"), "label")
-        .mapInArrow(_count_terms, "bucket int, held long, toxic long")
+        .mapInArrow(_count_terms, "bucket int, label byte, held long, uses long")
         .groupBy(bucket)
-        .agg(F.sum(held).alias("held"), F.sum(toxic).alias("toxic"))
-        .where((held > 2) | (bucket < 0))
-    )
-    totals = {row.bucket: (row.held, row.toxic) for row in counts.where(bucket < 0).collect()}
-    documents, toxic_documents = totals.get(_ALL_DOCUMENTS, (0, 0))
-    words, toxic_words = totals.get(_ALL_WORDS, (0, 0))
-    evidence = 2 * (
-        _log_likelihood(toxic, held)
-        + _log_likelihood(toxic_documents - toxic, documents - held)
-        - _log_likelihood(F.lit(toxic_documents), F.lit(documents))
+        .agg(
+            F.sum(held).alias("held"),
+            F.sum(uses).alias("uses"),
+            F.sum(held * label).alias("toxic_held"),
+            F.sum(uses * label).alias("toxic_uses"),
+        )
+        .where(toxic_held > 1)
     )
+    total = counts.where(bucket == _EVERY_WORD).first()
+    if total is None or not 0 < total.toxic_uses < total.uses:
+        return Terms(np.empty(0, np.int64), np.empty(0), np.empty(0, bool))
+    presence = _g_statistic(toxic_held, held, total.toxic_held, total.held)
+    rate = _g_statistic(toxic_uses, uses, total.toxic_uses, total.uses)
     best = (
-        counts.where(F.when(bucket >= 0, evidence) >= _MIN_EVIDENCE)
-        .orderBy(evidence.desc(), bucket)
+        counts.where(F.try_divide(toxic_uses, uses) > total.toxic_uses / total.uses)
+        .where((presence >= _MIN_PRESENCE_EVIDENCE) & (rate >= _MIN_RATE_EVIDENCE))
+        .orderBy(F.least(presence, rate).desc(), bucket)
         .take(max_terms)
     )
-    rates = [(row.held - row.toxic) / max(words - toxic_words, 1) for row in best]
-    return Terms(np.array([row.bucket for row in best], np.int64), np.array(rates))
+    toxic_rates = np.array([row.toxic_uses for row in best]) / total.toxic_uses
+    rates = np.array([row.uses - row.toxic_uses for row in best]) / (total.uses - total.toxic_uses)
+    buckets = np.array([row.bucket for row in best], np.int64)
+    return Terms(buckets, rates, toxic_rates >= _MARKER_RATIO * rates)
+
+
+def _g_statistic(ones: Column, count: Column, all_ones: int, all_count: int) -> Column:
+    """The evidence that ``count`` of all the labels have another share of ones than the rest."""
+    return 2 * (
+        _log_likelihood(ones, count)
+        + _log_likelihood(all_ones - ones, all_count - count)
+        - _log_likelihood(F.lit(all_ones), F.lit(all_count))
+    )
 
 
 def _log_likelihood(ones: Column, count: Column) -> Column:

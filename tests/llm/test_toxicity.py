@@ -3,6 +3,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,17 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
     assert bag(kept, "doc_id", "text", "score") == Counter((*row, "mine") for row in odd_rows())
 
 
+def test_markers_count_together_only_within_one_passage_of_one_text(model):
+    filler = prose("filler", 200)
+    texts = [f"{filler} {SLUR} {SLUR}", f"{SLUR} {filler} {SLUR}", f"{SLUR} {filler}", filler]
+    together = model.scores(pa.array(texts, pa.large_string())).to_pylist()
+    alone = [model.scores(pa.array([text], pa.large_string()))[0].as_py() for text in texts]
+    assert together == pytest.approx(alone)
+    rows = model.terms.rows(pa.array(texts, pa.large_string()))
+    close, apart, single, none = rows.value[rows.feature == 1]
+    assert close > apart == single > none == 0
+
+
 def test_the_model_ignores_partitioning_and_repeated_or_null_labels(spark, paired, model):
     docs, labels = paired
     noisy = labels.union(labels).union(labels_of(spark, [(None, 1), (1, None), (10**6, 1)]))
@@ -88,9 +100,11 @@ def test_an_empty_table(spark):
     assert score_toxicity(docs, fit_toxicity(docs, labels_of(spark, [(1, 1)]))).collect() == []
 
 
-def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
-    labels = queries.read_table(spark, large_sample_dir, "labels")
-    scored = queries.toxicity(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
+@pytest.mark.parametrize(("sample", "recall"), [("sample_dir", 0.8), ("large_sample_dir", 0.9)])
+def test_held_out_accuracy_with_few_and_with_many_labels(spark, request, sample, recall):
+    folder = request.getfixturevalue(sample)
+    labels = queries.read_table(spark, folder, "labels")
+    scored = queries.toxicity(spark, folder).where("held_out").join(labels, "doc_id")
     outcomes = bag(scored, "toxic", "predicted")
-    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= recall * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.005 * outcomes[0, 0]
