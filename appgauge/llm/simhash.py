@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from appgauge.execution import materialize
+from appgauge.execution import broadcast_if_small, materialize
 from appgauge.llm.components import connected_components
 from appgauge.llm.hamming_trie import close_fingerprints
 from appgauge.llm.rows import document_key, unused_name
@@ -62,13 +62,21 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
 
     It is the row with the smallest id; one with a null id stays only if its group has no other.
-    Of rows equal in id and text, any one stays.
+    Of rows equal in id and text, any one stays. The texts are shuffled, once, only if there are
+    such rows or if too many go for their keys to be broadcast.
     """
     key = unused_name(docs, "key")
-    groups = _groups(docs, shingle_words, max_distance, max_trie_size)
-    keepers = groups.where(F.col("key") == F.col("keeper.key")).select(F.col("key").alias(key))
-    once_each = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return once_each.join(keepers.distinct(), key, "left_semi").drop(key)
+    copies = materialize(
+        _groups(docs, shingle_words, max_distance, max_trie_size)
+        .where(F.col("component_size") > 1)
+        .groupBy(F.col("key").alias(key), (F.col("key") != F.col("keeper.key")).alias("goes"))
+        .count()
+    )
+    keyed = docs.withColumn(key, document_key())
+    if not copies.where(F.col("count") > 1).isEmpty():
+        keyed = keyed.dropDuplicates([key])
+    leaving = broadcast_if_small(copies.where("goes").select(key))
+    return keyed.join(leaving, key, "left_anti").drop(key)
 
 
 def _groups(

@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -9,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from appgauge.llm import hamming_trie
+from appgauge.execution import broadcast_if_small
+from appgauge.llm import hamming_trie, simhash
 from appgauge.llm.components import connected_components
 from appgauge.llm.hamming_trie import Tries, close_fingerprints
 from appgauge.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
@@ -129,6 +131,16 @@ def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-def test_dropping_shuffles_the_texts_once(spark, sample_dir, shuffle_joins):
-    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    assert shuffles_of(drop_near_duplicates(docs), ":string") == 1
+@pytest.mark.parametrize(
+    ("repeats", "max_broadcast", "shuffles"), [(1, 100, 0), (1, 0, 1), (2, 0, 1)]
+)
+def test_dropping_shuffles_the_texts_once_and_only_if_it_must(
+    spark, shuffle_joins, monkeypatch, tmp_path, repeats, max_broadcast, shuffles
+):
+    bounded = partial(broadcast_if_small, max_rows=max_broadcast)
+    monkeypatch.setattr(simhash, "broadcast_if_small", bounded)
+    rows = [(doc_id, prose(doc_id % 3, 30)) for doc_id in range(8)]
+    documents(spark, rows * repeats).write.parquet(f"{tmp_path}/docs")
+    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+    assert shuffles_of(kept, ":string") == shuffles
+    assert bag(kept, "doc_id", "text") == Counter(rows[:3])
