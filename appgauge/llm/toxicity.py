@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.execution import broadcast_if_small, materialize, ship_package
+from appgauge.execution import materialize, ship_package
 from appgauge.llm.labels import binary_labels
 from appgauge.llm.models.factorization_machine import FactorizationMachine, SparseRows
-from appgauge.llm.rows import document_key, sample_by_hash
+from appgauge.llm.training_sample import distinct_sample
 from appgauge.llm.words import ALPHANUMERIC, Words, lists_of
 from appgauge.llm.workers import blocks, text_function
 
@@ -102,7 +102,7 @@ class Terms:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model, a few hundred kilobytes at most. It can be pickled."""
+    """A fitted model, of about 60 bytes a term. It can be pickled."""
 
     terms: Terms
     machine: FactorizationMachine
@@ -115,33 +115,24 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 20_000,
-    max_terms: int = 1000,
     rank: int = 4,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0. Only texts are features.
 
-    Null labels and ids are ignored, of conflicting labels 1 wins, and a repeated row counts once.
-    If no document is labelled toxic, every text scores 0.5 or less. The model does not depend on
-    how the input is partitioned.
+    Null labels and ids are ignored, of conflicting labels 1 wins, and the exact and near copies of
+    a text count once. If no document is labelled toxic, every text scores 0.5 or less. The model
+    does not depend on how the input is partitioned.
 
     Args:
-        max_training_rows: The bound on the sample, which is drawn by a hash of the id.
-        max_terms: The bound on the terms that become features.
+        max_training_rows: The bound on the sample, which is drawn by a hash of the text.
         rank: The length of a factor. At 0 the model is linear.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    labelled = binary_labels(labels, "toxic").join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = broadcast_if_small(sample_by_hash(materialize(labelled), max_training_rows, "doc_id"))
-    sample = materialize(docs.select("doc_id", "text").join(drawn, "doc_id").distinct())
-    terms = _telling_terms(sample, max_terms)
+    sample = distinct_sample(docs, binary_labels(labels, "toxic"), max_training_rows)
+    terms = _telling_terms(sample)
     cells = text_function(spark, lambda texts: _as_lists(terms.rows(texts)), _CELLS)
-    table = (
-        sample.select(document_key().alias("key"), "label", cells("text").alias("x"))
-        .orderBy(F.xxhash64("key"))
-        .limit(max_training_rows)
-        .toArrow()
-    )
+    table = sample.withColumn("x", cells("text")).drop("text").toArrow().sort_by("text_hash")
     rows, targets = _from_lists(table["x"].combine_chunks()), table["label"].to_numpy()
     return ToxicityModel(terms, FactorizationMachine.fit(rows, targets, len(terms), rank))
 
@@ -206,7 +197,7 @@ def _held_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bucket.astype(np.int32), np.append(uses, words.counts).astype(np.int32)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> Terms:
+def _telling_terms(sample: DataFrame) -> Terms:
     """The buckets that toxic texts favour, by two G-tests: on texts that hold them, and on uses.
 
     Either alone is misled: the first by long texts, which hold everything, and the second by a
@@ -231,15 +222,15 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> Terms:
         return Terms(np.empty(0, np.int64), np.empty(0), np.empty(0, bool))
     presence = _g_statistic(toxic_held, held, total.toxic_held, total.held)
     rate = _g_statistic(toxic_uses, uses, total.toxic_uses, total.uses)
-    best = (
+    favoured = (
         counts.where(F.try_divide(toxic_uses, uses) > total.toxic_uses / total.uses)
         .where((presence >= _MIN_PRESENCE_EVIDENCE) & (rate >= _MIN_RATE_EVIDENCE))
-        .orderBy(F.least(presence, rate).desc(), bucket)
-        .take(max_terms)
+        .select(bucket.cast("long"), toxic_uses, uses - toxic_uses)
+        .toArrow()
+        .sort_by("bucket")
     )
-    toxic_rates = np.array([row.toxic_uses for row in best]) / total.toxic_uses
-    rates = np.array([row.uses - row.toxic_uses for row in best]) / (total.uses - total.toxic_uses)
-    buckets = np.array([row.bucket for row in best], np.int64)
+    buckets, in_toxic, in_harmless = (column.to_numpy() for column in favoured.columns)
+    toxic_rates, rates = in_toxic / total.toxic_uses, in_harmless / (total.uses - total.toxic_uses)
     return Terms(buckets, rates, toxic_rates >= _MARKER_RATIO * rates)
 
 

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from appgauge.llm import queries
+from appgauge.llm.labels import binary_labels, held_out
 from appgauge.llm.models.factorization_machine import FactorizationMachine, SparseRows
 from appgauge.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
+from appgauge.llm.training_sample import distinct_sample
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashes
 
 # Made up for the test: an insult is toxic only beside the name of a group, and a slur always is.
@@ -108,3 +110,45 @@ def test_held_out_accuracy_with_few_and_with_many_labels(spark, request, sample,
     outcomes = bag(scored, "toxic", "predicted")
     assert outcomes[1, 1] >= recall * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.005 * outcomes[0, 0]
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    # Made up for the test: 1,500 slurs, each too short to share a stem with another.
+    slurs = [f"x{number:03x}" for number in range(1500)]
+    random = Random(2)
+    rows = [(doc_id, " ".join(random.sample(slurs, 50))) for doc_id in range(600)]
+    rows += [(doc_id, prose(doc_id, 200)) for doc_id in range(600, 1800)]
+    labels = labels_of(spark, ((doc_id, int(doc_id < 600)) for doc_id, _ in rows))
+    terms = fit_toxicity(documents(spark, rows), labels).terms
+    cells = terms.rows(pa.array(slurs, pa.large_string()))
+    assert np.count_nonzero(cells.value[cells.feature == 1]) == len(slurs)
+
+
+@pytest.mark.parametrize("changed", [0, 0.002, 0.05], ids=["exact", "near", "less near"])
+def test_copies_of_one_long_toxic_text_do_not_hide_the_others(spark, sample_dir, changed):
+    docs = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    labels = queries.read_table(spark, sample_dir, "labels").select("doc_id", "toxic")
+    training = labels.where(~held_out())
+    toxic = docs.join(training.where("toxic = 1"), "doc_id")
+    words = toxic.orderBy(F.length("text").desc()).first().text.split(" ")
+    random, ids = Random(3), range(10**6, 10**6 + training.count() // 2)
+    texts = (" ".join(word for word in words if random.random() >= changed) for _ in ids)
+    fitted = fit_toxicity(
+        docs.union(documents(spark, zip(ids, texts))),
+        training.union(labels_of(spark, ((doc_id, 1) for doc_id in ids))),
+    )
+    scored = score_toxicity(docs, fitted).join(labels.where(held_out()), "doc_id")
+    outcomes = bag(scored, "toxic", F.col("score") >= THRESHOLD)
+    assert outcomes[1, True] >= 0.8 * (outcomes[1, True] + outcomes[1, False])
+    assert outcomes[0, True] <= 0.005 * outcomes[0, False]
+
+
+def test_equal_texts_take_one_place_and_near_copies_with_other_labels_stay(spark):
+    text = prose("copied", 200)
+    rows = [(doc_id, prose(doc_id, 30)) for doc_id in range(6)]
+    rows += [(6, "One"), (7, "Two"), (8, text)]
+    rows += [(doc_id, f"{text} {SLUR}") for doc_id in range(9, 300)]
+    labels = labels_of(spark, ((doc_id, int(doc_id > 9)) for doc_id, _ in rows))
+    sample = distinct_sample(documents(spark, rows), binary_labels(labels, "toxic"), 10)
+    expected = Counter((text, int(doc_id == 9)) for doc_id, text in rows[:10])
+    assert bag(sample, "text", "label") == expected
