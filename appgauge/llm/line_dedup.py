@@ -2,9 +2,9 @@
 
 A rolling hash runs over the hashes of each text's non-blank lines, two lines wide, so it names
 every *seam* between neighbouring lines. A chunk is a run of seams with the lines on both sides.
-It starts where the rolling hash is a multiple of the mean chunk size, and where the hash's
-frequency in the corpus changes, which is where a shared passage meets its surroundings. Neither
-rule looks at positions, so a passage is cut alike wherever it stands.
+It starts where the rolling hash is a multiple of the mean chunk size, and between two seams that
+do not always occur together, which is where a shared passage meets its surroundings or another
+passage. Both rules hold for all occurrences of a seam, so a passage is cut alike wherever it is.
 
 Only hashes are shuffled to find the chunks. The bytes of a chunk are shuffled only if all its
 seams occur elsewhere, and they alone decide what is a copy.
@@ -61,7 +61,9 @@ def remove_repeated_chunks(
         ["hash"],
         "key",
         F.count("*").alias("frequency"),
-        then=lambda hashes: hashes.where(F.col("frequency") > 1),
+        F.sum(F.hash("key", "first_line")).alias("starts"),
+        F.sum(F.hash("key", "last_line")).alias("ends"),
+        then=lambda hashes: hashes.where(F.col("frequency") > 1).drop("frequency"),
     )
     # Both uses of `chunked` take the row as one value, so that Spark shuffles the texts only once.
     whole = docs.select(document_key().alias("key"), F.array(F.struct("*")).alias("row"))
@@ -113,13 +115,17 @@ def _seams(docs: DataFrame, paragraph_words: int) -> DataFrame:
 
 
 def _chunks(repeated: DataFrame, mean_chunk_lines: int) -> DataFrame:
-    """Join each document's repeated seams into ``chunks``, an array of line ranges."""
+    """Join each document's repeated seams into ``chunks``, an array of line ranges.
+
+    ``starts`` and ``ends`` are digests of all the places where a seam starts and ends. Two seams
+    always occur together if the second starts at just the places where the first ends.
+    """
     seams = repeated.distinct().withColumn("alone", F.col("first_line") == F.col("last_line"))
     in_order = Window.partitionBy("key").orderBy("alone", "first_line")
     continues = (
         ~F.col("alone")
         & (F.lag("last_line").over(in_order) == F.col("first_line"))
-        & (F.lag("frequency").over(in_order) == F.col("frequency"))
+        & (F.lag("ends").over(in_order) == F.col("starts"))
         & (F.pmod("hash", F.lit(mean_chunk_lines)) != 0)
     )
     return (

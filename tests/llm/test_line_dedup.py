@@ -42,6 +42,24 @@ def test_a_common_line_beside_a_passage_does_not_hide_it(spark):
     assert cleaned(spark, texts) == [passage, [banner, "a"], ["b"]]
 
 
+def test_overlapping_passages_are_cut_from_different_documents(spark):
+    texts, expected = [], []
+    for seed in range(8):
+        whole = lines(seed, 3)
+        texts += [whole, whole[:2], whole[1:]]
+        expected += [whole, [], []]
+    assert cleaned(spark, texts) == expected
+
+
+def test_overlapping_passages_are_cut_from_one_document(spark):
+    texts, expected = [], []
+    for seed in range(8):
+        whole = lines(seed, 3)
+        texts += [whole, [*whole[:2], "middle", *whole[1:]]]
+        expected += [whole, ["middle"]]
+    assert cleaned(spark, texts) == expected
+
+
 def test_a_single_line_goes_only_if_it_is_a_whole_paragraph(spark):
     short, long = prose("short", 49), prose("long", 50)
     texts = [[short, prose(index, 5), long] for index in range(3)]
