@@ -8,8 +8,8 @@ member of a zip. Lines may end in any way, and blank ones are ignored. Columns a
 heading (``Item Price`` or ``item_price``), so reports may order them differently and carry others.
 
 A plain report is split over many tasks. A zip cannot be split, nor can a report with line breaks
-inside quoted fields. Each of those is streamed by one task in blocks, so it may have any size, and
-its rows are then dealt out to the others. Nothing but the headers is ever collected.
+inside quoted fields. One task copies each of those to the shared folder, inflated and in pieces of
+whole rows, which many tasks then parse. Only headers and the names of pieces are ever collected.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import NamedTuple
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.execution import concurrently, ship_package
+from appgauge.execution import concurrently, scratch_folder, ship_package
 from appgauge.files import Files, worker_file_system
 from appgauge.functions.columns import computed_once, named
 from appgauge.sources.schemas import SALES_FIELDS, STORE_ORDERS
@@ -46,6 +47,10 @@ REQUIRED_FIELDS = (
 _BLOCK_BYTES = 8 << 20
 _QUOTED = '"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+# A quote opens a quoted field only at the field's start; elsewhere it is an ordinary character.
+_WHOLE_ROWS = re.compile(
+    rf'(?:(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}"|(?<=[^,\r\n])")*+[\r\n]++)*+'.encode()
+)
 
 
 class _Download(NamedTuple):
@@ -82,7 +87,7 @@ def _latest_downloads(files: Files, root: str) -> list[_Download]:
 
 
 def _report(spark: SparkSession, download: _Download) -> DataFrame:
-    read = _streamed if _is_zip(download.path) else _split
+    read = _in_pieces if _is_zip(download.path) else _split
     return read(spark, download.path).select(
         "*",
         *named(
@@ -115,7 +120,7 @@ def _split(spark: SparkSession, path: str) -> DataFrame:
     )
     columns = _columns(path, header or "")
     if has_broken_rows:
-        return _streamed(spark, path)
+        return _in_pieces(spark, path)
     missing = F.lit(None).cast("string")
     placeholder = spark.range(1).select(missing.alias("value"))
     body = text.where(line != header) if lines > 1 else placeholder
@@ -125,32 +130,71 @@ def _split(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*named(**{field: source.get(field, missing) for field in SALES_FIELDS}))
 
 
-def _streamed(spark: SparkSession, path: str) -> DataFrame:
+def _in_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """A report that can only be read from its start. One task cuts it; each piece has its own."""
     ship_package(spark)
-    schema = ", ".join(f"{field} string" for field in SALES_FIELDS)
+    scratch = scratch_folder(spark, "report")
+    cut = partial(_write_pieces, path, Files(spark, scratch).qualified(scratch))
     task = spark.range(0, 1, numPartitions=1)
-    return task.mapInArrow(partial(_blocks, path), schema).hint("rebalance")
+    ((columns, prefix, count),) = task.mapInArrow(
+        cut, "columns array<string>, prefix string, count long"
+    ).collect()
+    if not count:
+        return task.select(*named(**dict.fromkeys(SALES_FIELDS, F.lit(None).cast("string"))))
+    schema = ", ".join(f"{field} string" for field in SALES_FIELDS)
+    pieces = spark.range(0, count, numPartitions=count)
+    return pieces.mapInArrow(partial(_parse_pieces, columns, prefix), schema)
 
 
-def _blocks(path: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_pieces(path: str, folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Each attempt has its own names, so that a retried task never touches a piece in use.
+    prefix, count = f"{folder}/{uuid4().hex}-", 0
+    system, location = worker_file_system(prefix)
     with _opened(path) as stream:
         columns = _columns(path, _first_line(stream).decode("utf-8", "replace"))
-        if not _skip_blanks(stream):
-            yield pa.record_batch({field: pa.nulls(1, pa.string()) for field in SALES_FIELDS})
-            return
-        yield from arrow_csv.open_csv(
-            stream,
-            arrow_csv.ReadOptions(column_names=columns, use_threads=False, block_size=_BLOCK_BYTES),
-            arrow_csv.ParseOptions(
-                newlines_in_values=True,
-                invalid_row_handler=lambda row: "error" if row.text.strip() else "skip",
-            ),
-            arrow_csv.ConvertOptions(
-                column_types=dict.fromkeys(SALES_FIELDS, pa.string()),
-                include_columns=SALES_FIELDS,
-                include_missing_columns=True,
-            ),
-        )
+        _skip_blanks(stream)
+        for piece in _whole_rows(stream):
+            with system.open_output_stream(f"{location}{count}") as out:
+                out.write(piece)
+            count += 1
+    yield pa.record_batch({"columns": [columns], "prefix": [prefix], "count": [count]})
+
+
+def _whole_rows(stream: io.BufferedReader, size: int = _BLOCK_BYTES) -> Iterator[bytes]:
+    """The rest of a stream in pieces of about ``size`` bytes, each ending where a row does."""
+    rest = b""
+    while block := stream.read(max(size, len(rest))):
+        rest += block
+        if end := _WHOLE_ROWS.match(rest).end():
+            yield rest[:end]
+            rest = rest[end:]
+    if rest:
+        yield rest
+
+
+def _parse_pieces(
+    columns: list[str], prefix: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    system, location = worker_file_system(prefix)
+    for number in (number for batch in batches for number in batch["id"].to_pylist()):
+        with system.open_input_stream(f"{location}{number}") as stream:
+            yield from _rows(stream, columns)
+
+
+def _rows(stream: pa.NativeFile, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    yield from arrow_csv.open_csv(
+        stream,
+        arrow_csv.ReadOptions(column_names=columns, use_threads=False, block_size=_BLOCK_BYTES),
+        arrow_csv.ParseOptions(
+            newlines_in_values=True,
+            invalid_row_handler=lambda row: "error" if row.text.strip() else "skip",
+        ),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(SALES_FIELDS, pa.string()),
+            include_columns=SALES_FIELDS,
+            include_missing_columns=True,
+        ),
+    )
 
 
 @contextmanager
@@ -176,10 +220,9 @@ def _first_line(stream: io.BufferedReader) -> bytearray:
     return line
 
 
-def _skip_blanks(stream: io.BufferedReader) -> bool:
-    """Move past white space, however much there is, and tell whether anything follows."""
+def _skip_blanks(stream: io.BufferedReader) -> None:
+    """Move past white space, however much there is."""
     while ahead := stream.peek():
         stream.read(len(ahead) - len(ahead.lstrip()))
         if not ahead.isspace():
-            return True
-    return False
+            return

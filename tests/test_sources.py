@@ -115,6 +115,26 @@ def test_a_large_plain_report_is_read_by_several_tasks(spark, tmp_path):
     assert tasks > 1
 
 
+@pytest.mark.parametrize("extension", ["csv", "zip"])
+def test_a_large_report_with_quoted_line_breaks_is_parsed_by_several_tasks(
+    spark, tmp_path, extension
+):
+    title = 'one,\n"two"\r\n' * 20
+    content = report(*(["stray", title, "1", str(number)] for number in range(50_000)))
+    land_report(tmp_path, 1, f"salesreport_202503.{extension}", content.replace(b"stray", b'5" x'))
+    orders = read_sales_reports(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    # Without a shuffle, a row's task is the one that parsed it.
+    assert "Exchange" not in orders._jdf.queryExecution().executedPlan().toString()
+    rows, distinct_orders, titles, tasks = orders.agg(
+        F.count("*"),
+        F.count_distinct("order_number"),
+        F.collect_set("product_title"),
+        F.count_distinct("task"),
+    ).first()
+    assert (rows, distinct_orders, titles) == (50_000, 50_000, [title])
+    assert tasks > 1
+
+
 def test_no_landed_files_give_no_rows(spark, tmp_path):
     assert read_sales_reports(spark, str(tmp_path)).isEmpty()
     assert read_shard_folders(spark, str(tmp_path)).isEmpty()
