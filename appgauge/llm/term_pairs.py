@@ -1,0 +1,142 @@
+"""Find the terms that tell a label only in pairs, by a G-test on every pair.
+
+Which texts hold which terms is a matrix of bits. Its product with itself over the texts labelled 1
+counts those that hold each pair, and tasks compute it tile by tile. Most pairs are too rare there
+to pass whatever the texts labelled 0 hold, so those are counted only for the others.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
+from xxhash import xxh64_intdigest
+
+from appgauge.execution import ship_package
+
+# The G-statistic that chance exceeds once in a billion pairs.
+MIN_PAIR_EVIDENCE = 37.3
+
+_TILE_TERMS, _TILE_WORDS = 1024, 32
+
+
+def paired_terms(
+    spark: SparkSession, texts: Iterable[tuple[bytes, int]], terms: int, sizes: tuple[int, int]
+) -> np.ndarray:
+    """The numbers of the terms with a partner: together they favour label 1 more than either alone.
+
+    Args:
+        texts: Each text's bit for each of the ``terms``, as from `numpy.packbits`, and its label.
+        sizes: How many of the texts have label 0, and how many label 1.
+    """
+    ship_package(spark)
+    zeros, ones = _by_term(texts, terms, sizes)
+    bits = spark.sparkContext.broadcast((zeros, ones))
+    try:
+        tiles = spark.range(0, terms, _TILE_TERMS, terms // _TILE_TERMS + 1)
+        found = tiles.mapInArrow(partial(_search, bits), "a long, b long, g double").toArrow()
+    finally:
+        bits.destroy()
+    found = found.sort_by([("g", "descending"), ("a", "ascending"), ("b", "ascending")])
+    taken = _unexplained(zeros, ones, zip(found["a"].to_numpy(), found["b"].to_numpy()))
+    # Terms held by the very same texts, as a word and its stems often are, go together.
+    digests = np.array([xxh64_intdigest(np.concatenate(row)) for row in zip(zeros, ones)], "u8")
+    return np.flatnonzero(np.isin(digests, digests[taken]))
+
+
+def _unexplained(zeros: np.ndarray, ones: np.ndarray, pairs: Iterable[tuple[int, int]]) -> list:
+    """The terms of each pair that also passes on the texts without any pair taken before it.
+
+    A word that is telling in one language pairs with every common word of that language, and all
+    those pairs say the same.
+    """
+    taken, rest = [], [~np.zeros_like(bits[0]) for bits in (ones, zeros)]
+    for a, b in pairs:
+        held = [bits[[a, b]] & texts for bits, texts in zip((ones, zeros), rest)]
+        both = [rows[:1] & rows[1:] for rows in held]
+        if _evidence(*map(_texts_in, both + held)).min() >= MIN_PAIR_EVIDENCE:
+            taken += [a, b]
+            rest = [texts & ~explained[0] for texts, explained in zip(rest, both)]
+    return taken
+
+
+def _by_term(
+    texts: Iterable[tuple[bytes, int]], terms: int, sizes: tuple[int, int]
+) -> list[np.ndarray]:
+    """For each label, a row for each term with a bit for each text."""
+    bits, seen = [np.zeros((terms, size // 64 + 1), np.uint64) for size in sizes], [0, 0]
+    for held, label in texts:
+        word, bit = divmod(seen[label], 64)
+        term = np.flatnonzero(np.unpackbits(np.frombuffer(held, np.uint8)).view(bool))
+        bits[label][term, word] |= np.uint64(1 << bit)
+        seen[label] += 1
+    return bits
+
+
+def _search(bits: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that pass, with their evidence, between each given tile and the tiles from it on."""
+    zeros, ones = bits.value
+    alone = np.stack([_texts_in(ones), _texts_in(zeros)])
+    needed = _fewest_ones(*alone)
+    for start in (start for batch in batches for start in batch["id"].to_pylist()):
+        for other in range(start, len(ones), _TILE_TERMS):
+            left, right = slice(start, start + _TILE_TERMS), slice(other, other + _TILE_TERMS)
+            together = _together(ones[left], ones[right])
+            row, column = np.nonzero((together >= needed[left, None]) & (together >= needed[right]))
+            once = row + start < column + other
+            pairs = np.stack([row + start, column + other])[:, once]
+            both = together[row, column][once].astype(np.int64), _holding(zeros, pairs)
+            evidence = np.minimum(*(_evidence(*both, *alone[:, term]) for term in pairs))
+            tested = pa.record_batch({"a": pairs[0], "b": pairs[1], "g": evidence})
+            yield tested.filter(evidence >= MIN_PAIR_EVIDENCE)
+
+
+def _fewest_ones(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+    """For each term, the texts labelled 1 that a pair needs if no text labelled 0 holds it."""
+    low, high = np.zeros_like(ones), ones + 1
+    while (high - low > 1).any():
+        middle = (low + high) // 2
+        passes = _evidence(middle, 0, ones, zeros) >= MIN_PAIR_EVIDENCE
+        low, high = np.where(passes, low, middle), np.where(passes, middle, high)
+    return high.astype(np.float32)
+
+
+def _together(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many texts hold both terms, for each term of one tile and each of another."""
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, left.shape[1], _TILE_WORDS):
+        parts = (tile[:, at : at + _TILE_WORDS].view(np.uint8) for tile in (left, right))
+        rows, columns = (np.unpackbits(part, 1).astype(np.float32) for part in parts)
+        counts += rows @ columns.T
+    return counts
+
+
+def _holding(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """How many texts hold both terms of each pair."""
+    pieces = np.array_split(pairs, pairs.shape[1] // 128 + 1, axis=1)
+    return np.concatenate([_texts_in(bits[left] & bits[right]) for left, right in pieces])
+
+
+def _texts_in(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits).sum(1, np.int64)
+
+
+def _evidence(
+    ones: np.ndarray, zeros: np.ndarray | int, all_ones: np.ndarray, all_zeros: np.ndarray
+) -> np.ndarray:
+    """The G-statistic that some of the labels have a greater share of ones than the rest, or 0."""
+    gain = (
+        _log_likelihood(ones, zeros)
+        + _log_likelihood(all_ones - ones, all_zeros - zeros)
+        - _log_likelihood(all_ones, all_zeros)
+    )
+    return 2 * gain * (ones * all_zeros > zeros * all_ones)
+
+
+def _log_likelihood(ones: np.ndarray, zeros: np.ndarray | int) -> np.ndarray:
+    count = np.maximum(ones + zeros, 1)
+    return sum(n * np.log(np.maximum(n, 1) / count) for n in (ones, zeros))

@@ -5,7 +5,7 @@ model learns a factor, and so a weight for every pair: an insult next to the men
 count for more than the two apart, which a linear model cannot express.
 
 Spark counts the terms of a bounded sample of labelled documents and picks those that toxic texts
-favour. The model is fitted on just these, and scoring is one scan without a shuffle.
+favour, alone or in a pair. The model is fitted on these, and scoring is one scan without a shuffle.
 
 Terms that hardly occur outside toxic texts are *markers*, and one more feature counts them together.
 With few labels a fit would otherwise lean on the handful of markers that happen to cover its sample,
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from appgauge.execution import materialize, ship_package
 from appgauge.llm.labels import binary_labels
 from appgauge.llm.models.factorization_machine import FactorizationMachine, SparseRows
+from appgauge.llm.term_pairs import MIN_PAIR_EVIDENCE, paired_terms
 from appgauge.llm.training_sample import distinct_sample
 from appgauge.llm.words import ALPHANUMERIC, Words, lists_of
 from appgauge.llm.workers import blocks, text_function
@@ -51,7 +52,8 @@ class Terms:
     """The hash buckets that are features, in order, after a text's length and its marker count.
 
     Attributes:
-        rates: How often harmless text has each bucket, per word.
+        rates: How often harmless text has each bucket, per word. It is 0 for a term of a pair,
+            unless it is a marker: such a term counts however common it is.
         is_marker: Whether a bucket adds to the marker count.
     """
 
@@ -201,7 +203,7 @@ def _telling_terms(sample: DataFrame) -> Terms:
     """The buckets that toxic texts favour, by two G-tests: on texts that hold them, and on uses.
 
     Either alone is misled: the first by long texts, which hold everything, and the second by a
-    text that repeats a word.
+    text that repeats a word. The buckets that toxic texts favour only in pairs are added.
     """
     bucket, label, held, uses = map(F.col, ("bucket", "label", "held", "uses"))
     toxic_held, toxic_uses = F.col("toxic_held"), F.col("toxic_uses")
@@ -222,16 +224,48 @@ def _telling_terms(sample: DataFrame) -> Terms:
         return Terms(np.empty(0, np.int64), np.empty(0), np.empty(0, bool))
     presence = _g_statistic(toxic_held, held, total.toxic_held, total.held)
     rate = _g_statistic(toxic_uses, uses, total.toxic_uses, total.uses)
-    favoured = (
-        counts.where(F.try_divide(toxic_uses, uses) > total.toxic_uses / total.uses)
-        .where((presence >= _MIN_PRESENCE_EVIDENCE) & (rate >= _MIN_RATE_EVIDENCE))
-        .select(bucket.cast("long"), toxic_uses, uses - toxic_uses)
+    is_favoured = (
+        (F.try_divide(toxic_uses, uses) > total.toxic_uses / total.uses)
+        & (presence >= _MIN_PRESENCE_EVIDENCE)
+        & (rate >= _MIN_RATE_EVIDENCE)
+    )
+    # No partner gives more evidence than one that tells the labels of a term's texts exactly.
+    may_pair = -2 * _log_likelihood(toxic_held, held) >= MIN_PAIR_EVIDENCE
+    table = (
+        counts.where((bucket != _EVERY_WORD) & (is_favoured | may_pair))
+        .select(bucket.cast("long"), toxic_uses, uses - toxic_uses, is_favoured, may_pair)
         .toArrow()
         .sort_by("bucket")
     )
-    buckets, in_toxic, in_harmless = (column.to_numpy() for column in favoured.columns)
+    buckets, in_toxic, in_harmless, favoured, tested = (column.to_numpy() for column in table)
     toxic_rates, rates = in_toxic / total.toxic_uses, in_harmless / (total.uses - total.toxic_uses)
-    return Terms(buckets, rates, toxic_rates >= _MARKER_RATIO * rates)
+    is_marker = favoured & (toxic_rates >= _MARKER_RATIO * rates)
+    sizes = total.held - total.toxic_held, total.toxic_held
+    paired = np.isin(buckets, _paired_buckets(sample, buckets[tested], sizes))
+    rates[paired & ~is_marker] = 0
+    chosen = favoured | paired
+    return Terms(buckets[chosen], rates[chosen], is_marker[chosen])
+
+
+def _paired_buckets(sample: DataFrame, buckets: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
+    """Those of the sorted ``buckets`` that toxic texts favour together with another of them."""
+    if not len(buckets):
+        return buckets
+    spark = sample.sparkSession
+    bits = text_function(spark, partial(_held_bits, buckets), "binary")
+    texts = materialize(sample.select(bits("text").alias("bits"), "label")).toLocalIterator()
+    return buckets[paired_terms(spark, texts, len(buckets), sizes)]
+
+
+def _held_bits(buckets: np.ndarray, texts: pa.Array) -> pa.Array:
+    """For each text, a bit for each of the sorted ``buckets`` that tells whether it holds it."""
+    words = Words(texts, ALPHANUMERIC)
+    word, bucket = _hashed_terms(words)
+    known = np.isin(bucket, buckets, kind="table")
+    byte, bit = np.divmod(np.searchsorted(buckets, bucket[known]), 8)
+    held = np.zeros((len(texts), (len(buckets) + 7) // 8), np.uint8)
+    np.bitwise_or.at(held, (words.owners[word[known]], byte), (128 >> bit).astype(np.uint8))
+    return pa.array([row.tobytes() for row in held], pa.binary())
 
 
 def _g_statistic(ones: Column, count: Column, all_ones: int, all_count: int) -> Column:

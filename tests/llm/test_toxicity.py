@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from appgauge.llm import queries
 from appgauge.llm.labels import binary_labels, held_out
 from appgauge.llm.models.factorization_machine import FactorizationMachine, SparseRows
+from appgauge.llm.term_pairs import paired_terms
 from appgauge.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
 from appgauge.llm.training_sample import distinct_sample
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashes
@@ -55,6 +56,20 @@ def test_pairs_are_learned_that_a_linear_model_misses(paired, model):
     assert mistakes(fit_toxicity(docs, labels.where("doc_id % 3 > 0"), rank=0)) > 100
 
 
+def test_pairs_are_learned_whose_terms_say_nothing_alone(paired):
+    docs, labels = (frame.where("doc_id < 1200") for frame in paired)
+    fitted = fit_toxicity(docs, labels.where("doc_id % 3 > 0"))
+    scored = score_toxicity(docs, fitted).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    assert scored.where((F.col("score") >= THRESHOLD) != (F.col("toxic") == 1)).count() <= 4
+
+
+def test_a_pair_is_found_among_many_terms_and_a_lone_marker_makes_none(spark):
+    held = np.random.default_rng(0).random((6000, 2500)) < 0.3
+    labels = (held[:, 3] & held[:, 2400]) | held[:, 700]
+    texts = zip(map(bytes, np.packbits(held, 1)), map(int, labels))
+    assert paired_terms(spark, texts, 2500, tuple(np.bincount(labels))).tolist() == [3, 2400]
+
+
 def test_the_factor_form_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     weights, factors = random.normal(size=4), random.normal(size=(2, 4))
