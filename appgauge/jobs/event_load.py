@@ -14,6 +14,7 @@ from appgauge.sinks.store import Store, Table
 from appgauge.sources import schemas
 from appgauge.sources.events import flatten_events, with_parameters
 from appgauge.sources.shard_folders import Shard, list_shards, read_shards
+from appgauge.sources.shard_sources import EventRows, folder_parts
 
 # Purchases and forgeries are rare. Sorting by name lets their jobs skip the other events' pages.
 EVENTS = Table(
@@ -78,6 +79,12 @@ def loaded_event_log(store: Store) -> DataFrame:
     return with_parameters(_all_rows(store))
 
 
+def loaded_shards(store: Store) -> EventRows:
+    """The `loaded_event_log` as a source of shards, for the jobs that read only what changed."""
+    stamps = {Shard.in_folder(folder): stamp for folder, stamp in store.mark(_HELD, {}).items()}
+    return EventRows(loaded_event_log(store), folder_parts(store.spark, stamps))
+
+
 def _all_rows(store: Store, dates: Collection[str] | None = None) -> DataFrame:
     return store.read(EVENTS, dates).unionByName(store.read(SET_ASIDE, dates))
 

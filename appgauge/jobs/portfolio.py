@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.execution import shared
-from appgauge.functions.columns import any_of
+from appgauge.jobs import totals
 from appgauge.jobs.per_app import Failures, of_apps, run_for_apps
 from appgauge.operators import activity, purchases, retention
 from appgauge.operators.shards import on_event_days, shard_dates, with_superseded, without_robots
@@ -39,18 +38,8 @@ STATUS = Table(
     "app_status",
     "app string, status string, last_final date, total_users bigint, first_event_date string",
 )
-# Every user and shard seen so far, so that all-time figures need no scan of all history.
-SIGHTINGS = Table(
-    "app_sightings",
-    """app string, user_pseudo_id string, table_date date, is_intraday boolean, event_date string,
-    added date""",
-    partition="added",
-)
 DOCUMENTS = report_table("portfolio_report")
 
-# Per app, the first shard date of its last run's window. All shards before it are in `SIGHTINGS`.
-_SIGHTED = "portfolio.sighted_before"
-
 
 def refresh_portfolio(
     store: Store,
@@ -61,8 +50,9 @@ def refresh_portfolio(
 ) -> Failures:
     """Recompute the last ``days`` days of all registered apps, or of ``apps``, keeping older days.
 
-    Late events and final shards keep changing recent days, so the whole window is replaced. Returns
-    the apps that failed, with their errors.
+    Late events and final shards keep changing recent days, so the whole window is replaced. The
+    all-time users follow every new or changed shard, however old its date. Returns the apps that
+    failed, with their errors.
     """
     has_export = dict(tables["app_registry"].select("app", "has_export").collect())
     chosen = sorted(app for app in has_export if apps is None or app in apps)
@@ -99,16 +89,13 @@ def _refresh(
         day, fresh = recomputed[table]
         return of_apps(store.read(table), apps).where(~is_replaced(day)).unionByName(fresh())
 
-    sighted, first_shard = store.mark(_SIGHTED, {}), shard_dates(window).start
-    known = of_apps(store.read(SIGHTINGS), apps).drop("added")
-    unsighted = events.where(any_of(_unsighted(app, sighted, first_shard) for app in apps))
-    news = shared(lambda: activity.sightings(unsighted).subtract(known))
-
     def head() -> DataFrame:
         subscribers = purchases.active_subscribers(
             events, tables["manual_orders"], registry, settings
         )
-        status = activity.data_status(known.unionByName(news()), registry, shard_dates(window))
+        totals.update_totals(store, tables, settings, apps)
+        seen = of_apps(totals.stored_sightings(store), apps)
+        status = activity.data_status(seen, registry, shard_dates(window))
         return status.join(subscribers, "app", "left").withColumn("as_of", F.lit(settings.today))
 
     daily = shared(
@@ -124,7 +111,6 @@ def _refresh(
     }
     report = Report(store, DOCUMENTS, head, sections)
     other_apps = store.read(STATUS).where(~F.col("app").isin(*apps))
-    added = news().withColumn("added", F.lit(settings.today))
     store.commit(
         *report.writes(apps),
         *(
@@ -132,14 +118,4 @@ def _refresh(
             for table, (day, fresh) in recomputed.items()
         ),
         STATUS.overwrite(other_apps.unionByName(report.head.select(*other_apps.columns))),
-        SIGHTINGS.replace(added.unionByName(store.read(SIGHTINGS, [settings.today.isoformat()]))),
-        marks={_SIGHTED: sighted | dict.fromkeys(apps, first_shard.isoformat())},
     )
-
-
-def _unsighted(app: str, sighted: dict[str, str], first_shard: date) -> Column:
-    """An app's shards that can hold something new: all at first, then the last two windows'."""
-    is_app = F.col("app") == app
-    if app not in sighted:
-        return is_app
-    return is_app & (F.col("table_date") >= min(date.fromisoformat(sighted[app]), first_shard))

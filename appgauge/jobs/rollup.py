@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.execution import broadcast_if_small, materialize
-from appgauge.operators.merges import fingerprint, upsert
+from appgauge.execution import materialize
+from appgauge.functions.columns import named
+from appgauge.jobs.shard_feed import Changes, ShardFeed, shard_dates_of
+from appgauge.operators.merges import upsert
 from appgauge.operators.profiles import user_days
-from appgauge.operators.shards import SHARD, without_robots
+from appgauge.operators.shards import without_robots
 from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table
+from appgauge.sources.events import event_log
+from appgauge.sources.shard_sources import Apps
 from appgauge.sources.tables import Tables
 
+CONSUMER = "rollup"
+
 USER_DAYS = Table(
     "user_days",
     """app string, table_date date, user_pseudo_id string, provisional boolean, events bigint,
@@ -29,24 +35,32 @@ ROLLED_UP = Table(
 _APP_DATE = ["app", "table_date"]
 
 
-def roll_up_user_days(store: Store, tables: Tables, settings: Settings) -> DataFrame:
-    """Roll up the shards that are new or changed, and return them. All other dates stay.
+def roll_up_user_days(
+    store: Store, tables: Tables, settings: Settings, apps: Apps = None
+) -> DataFrame:
+    """Roll up the shards that are new or changed, and return them. No other shard is opened."""
+    changes = ShardFeed(store, tables.shards).scan(apps).unread(CONSUMER, apps)
+    return roll_up_changes(store, changes, settings)
+
+
+def roll_up_changes(store: Store, changes: Changes, settings: Settings) -> DataFrame:
+    """Apply some ``changes`` to `USER_DAYS`, and return the shards that were rolled up.
 
-    A final shard replaces its date's intraday rows for good. A shard counts as changed if its rows
-    or their times are, which takes one narrow column to tell.
+    A final shard replaces its date's intraday rows for good, as soon as it has a row. The dates of
+    removed shards stay, and dates without a new shard are not rewritten.
     """
-    events, held = tables.events(settings), store.read(ROLLED_UP)
-    shards = events.groupBy(*_APP_DATE, (~F.col("is_intraday")).alias("is_final"))
-    offered = shards.agg(fingerprint(F.xxhash64("event_timestamp")).alias("content"))
+    facts, held = named(is_final=~F.col("is_intraday"), content="stamp"), store.read(ROLLED_UP)
+    offered = changes.report.where("events > 0").select(*_APP_DATE, *facts)
     current = materialize(upsert(held, offered, _APP_DATE, "is_final"))
-    due = current.subtract(held).select(*_APP_DATE, (~F.col("is_final")).alias("is_intraday"))
-    dates = [day for (day,) in due.select("table_date").distinct().collect()]
-    if dates:
-        chosen, touched = broadcast_if_small(due), [day.isoformat() for day in dates]
-        rows = events.where(F.col("table_date").isin(dates)).join(chosen, list(SHARD), "semi")
-        fresh = user_days(without_robots(rows), settings.ladder)
-        others = store.read(USER_DAYS, touched).join(chosen, _APP_DATE, "anti")
+    winners = current.join(held, held.columns, "anti")
+    due = winners.select(*_APP_DATE, (~F.col("is_final")).alias("is_intraday"))
+    if changes:
+        touched = [day.isoformat() for day in shard_dates_of(due)]
+        people = without_robots(event_log(changes.events(due), settings.zone))
+        others = store.read(USER_DAYS, touched).join(due, _APP_DATE, "anti")
         store.commit(
-            USER_DAYS.replace(fresh.unionByName(others), touched), ROLLED_UP.overwrite(current)
+            USER_DAYS.replace(user_days(people, settings.ladder).unionByName(others), touched),
+            ROLLED_UP.overwrite(current),
+            marks=changes.marks,
         )
     return due

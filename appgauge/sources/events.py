@@ -42,8 +42,11 @@ def with_parameters(events: DataFrame) -> DataFrame:
 
 
 def event_log(raw: DataFrame, zone: str) -> DataFrame:
-    """Exported events, batch or stream, in the form that the operators expect."""
-    return with_parameters(flatten_events(raw, zone))
+    """Exported events, batch or stream, in the form that the operators expect.
+
+    Events that already have this form are left as they are.
+    """
+    return raw if "event_day" in raw.columns else with_parameters(flatten_events(raw, zone))
 
 
 def typed_parameters(events: DataFrame) -> DataFrame:

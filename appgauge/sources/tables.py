@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from appgauge.settings import Settings
 from appgauge.sources import schemas
 from appgauge.sources.events import event_log
+from appgauge.sources.shard_sources import EventRows, EventTable, ShardSource
 
 
 class Tables:
@@ -17,6 +18,8 @@ class Tables:
     Args:
         overrides: Frames to use in place of some tables, such as freshly landed feeds.
         events: A ready event log to use in place of ``app_events``, such as the loaded shards.
+        shards: Where such events come from. Jobs that read only what changed ask it what did;
+            without it they must read all of the given events to tell.
     """
 
     def __init__(
@@ -25,17 +28,24 @@ class Tables:
         folder: str,
         overrides: Mapping[str, DataFrame] | None = None,
         events: DataFrame | None = None,
+        shards: ShardSource | None = None,
     ):
         self.spark = spark
         self._folder = str(folder).rstrip("/")
         self._frames = dict(overrides or {})
         self._events = events
         self._logs: dict[str, DataFrame] = {}
+        given = self._frames.get("app_events") if events is None else events
+        own = EventTable(spark, self._path("app_events")) if given is None else EventRows(given)
+        self.shards = shards or own
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             reader = self.spark.read.schema(schemas.BY_TABLE[name])
-            self._frames[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+            self._frames[name] = reader.parquet(self._path(name))
         return self._frames[name]
 
     def events(self, settings: Settings) -> DataFrame:

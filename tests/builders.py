@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -253,6 +254,15 @@ def break_export(folder: str, app: str) -> None:
     ).write_bytes(b"not Parquet data")
 
 
+def spoil_unnoticed(folder: Path) -> None:
+    """Deliberately corrupt a folder's files, keeping their sizes and times, so a read shows."""
+    for path in folder.rglob("*.parquet"):
+        if path.is_file():
+            before = path.stat()
+            path.write_bytes(bytes(before.st_size))
+            os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 @contextmanager
 def stopping_before_commit(after: int = 0) -> Iterator[None]:
     """Let ``after`` commits through, then stop with the files written but unpublished."""
