@@ -18,6 +18,7 @@ JOB_RESULTS = {
     "ingame_report_job": "ingame_headline",
     "live_report_job": "live_summary",
     "user_snapshot_job": "user_profiles",
+    "rollup_report_job": "daily_history",
     "anomaly_watch_job": "alert_levels",
     "country_roi_job": "country_roi",
     "feedback_count_sync": "trailing_feedback",

@@ -25,6 +25,8 @@ from appgauge.jobs import (
     portfolio,
     purchases,
     revenue,
+    rollup,
+    rollup_reports,
     snapshots,
     widgets,
 )
@@ -74,6 +76,14 @@ def user_snapshot_job(spark: SparkSession, data_dir: str, settings: Settings = D
     return snapshots.snapshot_users(store, Tables(spark, data_dir), settings).profiles
 
 
+def rollup_report_job(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Roll up all shards and publish the all-time reports from that alone; returns the history."""
+    store = Store.temporary(spark)
+    rollup.roll_up_user_days(store, Tables(spark, data_dir), settings)
+    rollup_reports.publish_history(store, settings)
+    return store.read(rollup_reports.HISTORY)
+
+
 def anomaly_watch_job(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Publish every app's anomaly report; returns the alert levels."""
     return anomalies.watch_anomalies(Store.temporary(spark), Tables(spark, data_dir), settings)
