@@ -24,6 +24,7 @@ class Stage:
 
     By default that is an ``onb_step`` whose ``step`` is the stage's own name. With ``filters``,
     it is instead an ``event`` whose parameters, read as text, each have one of the given values.
+    With ``by_prefix``, any event whose name begins with ``event`` will do.
     """
 
     name: str
@@ -32,6 +33,16 @@ class Stage:
     equals: str | None = None
     at_least: int | None = None
     filters: tuple[tuple[str, tuple[str, ...]], ...] | None = None
+    by_prefix: bool = False
+
+    @property
+    def events(self) -> tuple[str, bool]:
+        return self.event, self.by_prefix
+
+
+def _is_named(event: str, by_prefix: bool) -> Column:
+    name = F.col("event_name")
+    return name.startswith(event) if by_prefix else name == event
 
 
 @dataclass(frozen=True)
@@ -58,11 +69,12 @@ class Ladder:
 
     @classmethod
     def declared(cls, steps: Sequence[Mapping | None]) -> Ladder:
-        """The ladder of a game's ``funnel_steps``, each a ``label``, ``event`` and ``filters``."""
+        """The ladder of steps with a ``label``, an ``event`` or ``prefix``, and ``filters``."""
         stages = [
             Stage(
                 step.get("label") or f"step_{number}",
-                step.get("event"),
+                step.get("event") if step.get("prefix") is None else step["prefix"],
+                by_prefix=step.get("prefix") is not None,
                 filters=tuple(
                     (test["param"], tuple(test["accept"] or ()))
                     for test in filter(None, step.get("filters") or ())
@@ -94,21 +106,21 @@ class Ladder:
 
     def logged_by_event(self) -> Column:
         """The mask of the stages that an event row logs."""
-        by_text: dict[tuple[str, str], dict[str, int]] = defaultdict(lambda: defaultdict(int))
+        by_text: dict[tuple, dict[str, int]] = defaultdict(lambda: defaultdict(int))
         masks = []
         for number, stage in enumerate(self.spine + self.side):
             if stage.filters is not None:
                 tests = (params.as_text(F.lit(key)).isin(*texts) for key, texts in stage.filters)
                 passes = reduce(lambda so_far, test: so_far & test, tests, F.lit(True))
-                masks.append((stage.event, F.when(passes, 1 << number)))
+                masks.append((stage.events, F.when(passes, 1 << number)))
             elif stage.at_least is None:
-                by_text[stage.event, stage.field][stage.equals or stage.name] |= 1 << number
+                by_text[stage.events, stage.field][stage.equals or stage.name] |= 1 << number
             else:
                 reached = F.when(F.col(stage.field) >= stage.at_least, 1 << number)
-                masks.append((stage.event, reached))
-        for (event, field), bits in by_text.items():
-            masks.append((event, lookup(F.lit([*bits]), F.lit([*bits.values()]), F.col(field))))
-        logged = (or_zero(F.when(F.col("event_name") == event, mask)) for event, mask in masks)
+                masks.append((stage.events, reached))
+        for (events, field), bits in by_text.items():
+            masks.append((events, lookup(F.lit([*bits]), F.lit([*bits.values()]), F.col(field))))
+        logged = (or_zero(F.when(_is_named(*events), mask)) for events, mask in masks)
         return reduce(lambda mask, more: mask.bitwiseOR(more), logged).cast("bigint")
 
     def furthest(self, mask: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from appgauge.operators.validation import MALFORMED_RECORD, BadInput
 from appgauge.sinks.store import Store
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 _ERROR_CHARS = 500
 # How Spark reports a file that it cannot read, and a value that it cannot compute with.
 _INPUT_ERROR = re.compile(
-    "FAILED_READ_FILE|MALFORMED_RECORD|SQLSTATE: 22|ArithmeticException|DateTimeException"
+    f"FAILED_READ_FILE|{MALFORMED_RECORD}|SQLSTATE: 22|ArithmeticException|DateTimeException"
 )
 
 
@@ -43,16 +44,22 @@ def of_apps(frame: DataFrame, apps: Collection[str]) -> DataFrame:
 
 
 def run_for_apps(
-    store: Store, job: str, apps: Sequence[str], refresh: Callable[[Sequence[str]], None]
+    store: Store,
+    job: str,
+    apps: Sequence[str],
+    refresh: Callable[[Sequence[str]], None],
+    record: Callable[[Failures], None] = lambda failures: None,
 ) -> Failures:
     """Call ``refresh`` for all apps together; on bad input, halve them until the culprits show.
 
     ``refresh`` must commit all or nothing. The apps that failed keep their stored data; they are
-    returned with their errors, which are also kept in the mark ``<job>.failures``. The job itself
-    fails if every app does, or on an error that input does not explain, such as a lack of memory.
+    returned with their errors, which are also passed to ``record`` and kept in the mark
+    ``<job>.failures``. The job itself then fails if every app did. It fails at once on an error
+    that input does not explain, such as a lack of memory.
     """
     errors = _isolate(apps, refresh)
     failures = Failures({app: str(error)[:_ERROR_CHARS] for app, error in errors.items()})
+    record(failures)
     for app, message in failures.items():
         log.warning("%s failed for %s: %s", job, app, message)
     mark = f"{job}.failures"
@@ -70,8 +77,9 @@ def _isolate(apps: Sequence[str], refresh: Callable[[Sequence[str]], None]) -> d
         return {}
     try:
         refresh(apps)
-    except (PySparkException, Py4JJavaError) as error:
-        if "OutOfMemory" in str(error) or not _INPUT_ERROR.search(str(error)):
+    except (BadInput, PySparkException, Py4JJavaError) as error:
+        is_explained = isinstance(error, BadInput) or _INPUT_ERROR.search(str(error))
+        if "OutOfMemory" in str(error) or not is_explained:
             raise
         if len(apps) == 1:
             return {apps[0]: error}

@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How Spark names a line that it cannot parse. `fail_on_row` starts its message alike.
+MALFORMED_RECORD = "MALFORMED_RECORD"
+
+
+class BadInput(ValueError):
+    """An input that cannot be used at all, such as an app's export or a game's spec."""
+
+
+def fail_on_row(complaint: Column) -> Column:
+    """A value that fails the read, for a row that must neither be guessed at nor left out."""
+    return F.raise_error(F.concat(F.lit(f"{MALFORMED_RECORD}: "), complaint))
+
 
 def with_reject_reason(rows: DataFrame, **checks: Column) -> DataFrame:
     """Add ``reject_reason``: the name of the first check that a row trips, or null."""

@@ -6,7 +6,7 @@ events, so one scan serves every game and a new widget needs no code.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -199,10 +199,10 @@ def level_plays(events: DataFrame, registry: DataFrame, since: date) -> DataFram
     )
 
 
-def level_stats(plays: DataFrame) -> DataFrame:
+def level_stats(plays: DataFrame, by: Sequence[str] = ("app",)) -> DataFrame:
     """Starters, clearers, attempts and failures per level, from `level_plays`."""
     players = plays.where("level IS NOT NULL")
-    levels = players.groupBy("app", "level").agg(
+    levels = players.groupBy(*by, "level").agg(
         *named(
             starters=users_where(F.col("attempts") > 0),
             clearers=users_where("cleared"),
@@ -236,12 +236,13 @@ def with_walls(
     tutorial_levels: int = 2,
     min_starters: int = 5,
     easy_clear_rate: float = 0.9,
+    by: Sequence[str] = ("app",),
 ) -> DataFrame:
     """Add ``is_wall`` to `level_stats`: the levels cleared least, and those failed most."""
     candidate = (F.col("level") > tutorial_levels) & (F.col("starters") >= min_starters)
 
     def among_hardest(qualifies: Column, hardest_first: Column) -> Column:
-        order = Window.partitionBy("app").orderBy(holds(qualifies).desc(), hardest_first, "level")
+        order = Window.partitionBy(*by).orderBy(holds(qualifies).desc(), hardest_first, "level")
         return holds(qualifies) & (F.row_number().over(order) <= walls)
 
     clears, fails = F.col("clear_rate"), F.col("fails_per_starter")
@@ -254,7 +255,6 @@ def with_walls(
 
 def level_reach(plays: DataFrame) -> DataFrame:
     """Per level, the newcomers who ``stopped`` there and those who ``reached`` it or went on."""
-    app = Window.partitionBy("app")
     stops = (
         with_user(plays)
         .where("is_newcomer")
@@ -262,12 +262,17 @@ def level_reach(plays: DataFrame) -> DataFrame:
         .agg(F.max(F.when(F.col("started_as_newcomer"), F.col("level"))).alias("level"))
         .groupBy("app", "level")
         .agg(F.count("*").alias("stopped"))
-        .withColumn("base", F.sum("stopped").over(app))
+        .withColumn("base", F.sum("stopped").over(Window.partitionBy("app")))
         .where("level IS NOT NULL")
     )
-    reached = F.sum("stopped").over(app.orderBy(F.desc("level")))
-    return fill_gaps(stops, ["app"], "level", ["stopped"], first=1).select(
-        "app", "level", "base", "stopped", *named(reached=reached, share=ratio(reached, "base"))
+    return reach_curve(stops, ["app"])
+
+
+def reach_curve(stops: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From the users who ``stopped`` at some levels, of a ``base``, to a row for every level."""
+    reached = F.sum("stopped").over(Window.partitionBy(*by).orderBy(F.desc("level")))
+    return fill_gaps(stops, by, "level", ["stopped"], first=1).select(
+        *by, "level", "base", "stopped", *named(reached=reached, share=ratio(reached, "base"))
     )
 
 
