@@ -1,5 +1,5 @@
 """Structured Streaming versions of the live figures.
 
-Shards arrive days late and twice over, so no stream sets a watermark: no row is dropped for being
-late, and results do not depend on the order of arrival, on batch boundaries or on restarts.
+Shards arrive days late and twice over, so no row is dropped for being late, and results do not
+depend on the order of arrival, on batch boundaries or on restarts. Watermarks only drive timers.
 """

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from appgauge.execution import scratch_scope
 from appgauge.sinks.store import Store, Write
 
+Marks = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -40,7 +43,19 @@ def start(
     writes: Callable[[DataFrame, int], Sequence[Write]],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that commits ``writes(changed rows, batch number)`` for each batch.
+    """Start a query that commits ``writes(changed rows, batch number)`` for each batch."""
+    return start_batches(stream, "update", store, name, lambda *batch: (writes(*batch), {}), every)
+
+
+def start_batches(
+    stream: DataFrame,
+    output_mode: str,
+    store: Store,
+    name: str,
+    step: Callable[[DataFrame, int], tuple[Sequence[Write], Marks]],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a query that commits the writes and marks of ``step(rows, batch number)``.
 
     It runs at the interval ``every``, such as ``5 minutes``. Without one it processes what has
     arrived and stops; the next start continues from the checkpoint, which lives in the store.
@@ -55,11 +70,12 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            store.commit(*writes(batch, number), marks={mark: number})
+            writes, marks = step(batch, number)
+            store.commit(*writes, marks={**marks, mark: number})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .foreachBatch(apply)
         .trigger(**trigger)
         .start(checkpointLocation=f"{store.root}/checkpoints/{name}")

@@ -1,43 +1,48 @@
 """Following each new user through their first 48 hours.
 
+Spark's state holds a countdown per recent sign-up. When it ends, the user is published as settled
+and leaves the state; later rows find their start in the stored result.
+
 A user's events can arrive before their ``first_open``, and an earlier ``first_open`` can arrive at
-any time and move their 48 hours back. Spark's state store keeps each user's start. Their evidence
-is too much for one state value where the id is cloned, so it is appended to a Parquet folder with a
-partition per day. A batch reads only the days of the sign-ups that it changes, and rewrites only
-those days of the result.
+any time and move their 48 hours back. That evidence is too much for one state value where the id
+is cloned, so it is kept in a folder by day. A batch reads only the days of the sign-ups that it
+changes, and rewrites only those days of the result.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from appgauge.execution import concurrently, materialize
-from appgauge.files import Files
-from appgauge.functions.clock import HOUR, local_day
+from appgauge.execution import broadcast_if_small, concurrently, materialize
+from appgauge.functions.clock import HOUR
 from appgauge.functions.columns import ColumnOrName, named
 from appgauge.functions.ladder import Ladder
 from appgauge.functions.numbers import bounded_sum, or_zero
 from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import with_user, without_robots
 from appgauge.operators.skew import spread_join
-from appgauge.operators.user_facts import USER, on_event
+from appgauge.operators.user_facts import USER, is_event, on_event
 from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table, Write
 from appgauge.sources import schemas
 from appgauge.sources.events import event_log
-from appgauge.streaming.arrivals import Arrivals, start
+from appgauge.streaming.arrivals import Arrivals
+from appgauge.streaming.evidence import Evidence, utc_day
+from appgauge.streaming.timers import Progress, countdowns, start_timed
 
 TRACKED_HOURS = 48
 RETURN_HOURS = 24
 
+# A user is ``settled`` once the stream's time has passed their 48 hours.
 SIGNUPS = Table(
     "live_signups",
     """app string, user_pseudo_id string, t0 bigint, stage_mask bigint, far int, engaged_ms bigint,
-    returned boolean, install_day date""",
+    returned boolean, settled boolean, install_day date""",
     partition="install_day",
     prunable=True,
 )
@@ -52,65 +57,67 @@ def stream_signup_tracker(
     """Publish the stages, time played and next-day return of the sign-ups that a batch changes."""
     log = event_log(events.read(store.spark, schemas.APP_EVENTS), settings.zone)
     people = with_user(without_robots(log))
-    opened = on_event("first_open", "event_timestamp")
-    starts = (
-        people.groupBy(*USER)
-        .agg(*named(t0=F.min(opened), install_days=F.collect_set(_utc_day(opened))))
-        .where("t0 IS NOT NULL")
-    )
     stages = settings.ladder.logged_by_event().alias("stages")
     rows = people.select(*USER, "event_timestamp", "event_name", "engagement_ms", stages)
-
-    def track(batch: DataFrame, _: int) -> list[Write]:
-        return _track(store, batch, settings.ladder)
-
-    # So a batch holds its events, and the start of every user among them who has one.
-    return start(union_all([rows, starts]), store, "live_signups", track, every)
+    timers = countdowns(rows, USER, is_event("first_open"), TRACKED_HOURS * HOUR)
+    track = partial(_track, store, settings.ladder)
+    return start_timed(union_all([rows, timers]), store, SIGNUPS.name, track, every)
 
 
 def current_signups(store: Store, settings: Settings) -> DataFrame:
     """Each sign-up's latest state; ``mature`` once their 48 hours are over."""
     is_over = F.col("t0") <= settings.micros(hours_ago=TRACKED_HOURS)
-    return store.read(SIGNUPS).drop("install_day").withColumn("mature", is_over)
-
-
-def _utc_day(micros: ColumnOrName) -> Column:
-    return local_day(micros, "UTC")
+    return store.read(SIGNUPS).drop("settled", "install_day").withColumn("mature", is_over)
 
 
 def _end() -> Column:
     return F.col("t0") + TRACKED_HOURS * HOUR
 
 
-def _track(store: Store, batch: DataFrame, ladder: Ladder) -> list[Write]:
-    spark, folder = store.spark, f"{store.root}/{EVIDENCE_FOLDER}"
-    folded = materialize(_folded(batch))
-    starts = folded.where("t0 IS NOT NULL").select(*USER, "t0", "install_days")
+def _track(
+    store: Store, ladder: Ladder, batch: DataFrame, progress: Progress
+) -> tuple[list[Write], Progress]:
+    evidence, folded = Evidence(store, EVIDENCE_FOLDER), materialize(_folded(batch))
+    rows, latest, held = folded.agg(F.count("*"), F.max("last_ts"), or_zero(F.sum("held"))).first()
+    if not rows:
+        return [], progress
+    progress = progress.advanced(latest)._replace(held=progress.held + held)
+    is_over, starts = progress.has_passed("t0", TRACKED_HOURS * HOUR), _starts(store, folded)
     # A start only ever moves back, so whatever lies beyond the 48 hours now can never count.
+    events = folded.where("day IS NOT NULL").select(*_EVIDENCE)
     useful = materialize(
-        spread_join(
-            folded.where("t0 IS NULL").select(*_EVIDENCE), starts, USER, "first_ts", "left"
-        ).where(F.col("t0").isNull() | (F.col("first_ts") <= _end()))
+        spread_join(events, starts, USER, "first_ts", "left").where(
+            F.col("t0").isNull() | (F.col("first_ts") <= _end())
+        )
     )
     affected = useful.where("t0 IS NOT NULL").select(*starts.columns).distinct()
-    # Copies of evidence add nothing, so a replayed batch may append its rows again.
-    appending = useful.select(*_EVIDENCE).hint("rebalance", "day").write.mode("append")
+    released = starts.where(~F.col("settled") & is_over)
     _, tracked_days, install_days = concurrently(
-        spark,
-        lambda: appending.partitionBy("day").parquet(folder),
-        lambda: _days_in(affected, F.sequence(_utc_day("t0"), _utc_day(_end()))),
-        lambda: _days_in(affected, "install_days"),
+        store.spark,
+        lambda: evidence.append(useful.select(*_EVIDENCE)),
+        lambda: _days_in(affected, F.sequence(utc_day("t0"), utc_day(_end()))),
+        lambda: _days_in(affected.unionByName(released), "install_days"),
     )
-    if not tracked_days:
-        return []
-    paths = filter(Files(spark, folder).exists, (f"{folder}/day={day}" for day in tracked_days))
-    evidence = spark.read.schema(useful.select(*_EVIDENCE).schema).parquet(*paths, basePath=folder)
-    with_start = spread_join(evidence, affected.drop("install_days"), USER, "first_ts")
-    fresh = _summarize(with_start, ladder)
     # A user whose start moved back was filed under another of their install days.
     touched = [day.isoformat() for day in install_days]
-    others = store.read(SIGNUPS, touched).join(affected, list(USER), "anti")
-    return [SIGNUPS.replace(fresh.unionByName(others), touched)]
+    users = store.read(SIGNUPS, touched).drop("settled")
+    if tracked_days:
+        seen = evidence.read(tracked_days, events.schema)
+        with_start = spread_join(seen, affected.select(*USER, "t0"), USER, "first_ts")
+        fresh = _summarize(with_start, ladder)
+        users = fresh.unionByName(users.join(affected, list(USER), "anti"))
+    write = SIGNUPS.replace(users.withColumn("settled", is_over), touched)
+    return [write] if touched else [], progress
+
+
+def _starts(store: Store, folded: DataFrame) -> DataFrame:
+    """The ``t0`` of the batch's users who have one, be it new or stored, and their install days."""
+    users = broadcast_if_small(folded.select(*USER).distinct())
+    stored = store.read(SIGNUPS).select(*USER, "t0", "settled").join(users, list(USER), "semi")
+    opened = folded.where("opened IS NOT NULL").select(*USER, F.col("opened").alias("t0"))
+    days = F.collect_set(utc_day("t0"))
+    facts = named(t0=F.min("t0"), install_days=days, settled=F.max("settled"))
+    return materialize(union_all([stored, opened]).groupBy(*USER).agg(*facts))
 
 
 def _days_in(users: DataFrame, days: ColumnOrName) -> list[date]:
@@ -121,17 +128,15 @@ def _folded(batch: DataFrame) -> DataFrame:
     """The batch with the copies of an event as one row, and a user-day's idle events as one row.
 
     An idle event logs no stage and no time played, so it can only show a return. Any 24 hours that
-    hold one of a day's events also hold its first or its last.
+    hold one of a day's events also hold its first or its last. Timers have no day.
     """
     time = F.col("event_timestamp")
     matters = (F.col("stages") != 0) | F.col("engagement_ms").isNotNull()
     return (
         batch.groupBy(
             *USER,
-            "t0",
-            "install_days",
             *named(
-                day=_utc_day(time),
+                day=utc_day(time),
                 event_name=F.when(matters, F.col("event_name")),
                 moment=F.when(matters, time),
             ),
@@ -142,6 +147,8 @@ def _folded(batch: DataFrame) -> DataFrame:
                 last_ts=F.max(time),
                 stages=F.bit_or("stages"),
                 engagement_ms=F.max("engagement_ms"),
+                opened=F.min(on_event("first_open", "event_timestamp")),
+                held=F.sum("held"),
             )
         )
         .drop("moment")
@@ -165,5 +172,5 @@ def _summarize(evidence: DataFrame, ladder: Ladder) -> DataFrame:
                 returned=F.max("time") > t0 + RETURN_HOURS * HOUR,
             )
         )
-        .select("*", *named(far=ladder.furthest("stage_mask"), install_day=_utc_day(t0)))
+        .select("*", *named(far=ladder.furthest("stage_mask"), install_day=utc_day(t0)))
     )

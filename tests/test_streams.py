@@ -10,7 +10,7 @@ import pytest
 from appgauge import Store
 from appgauge.plans.definitions import definition
 from appgauge.settings import DEMO
-from appgauge.streaming import activity, audience, certificates, ledger, signups
+from appgauge.streaming import activity, audience, certificates, ledger, sessions, signups, timers
 from appgauge.streaming.arrivals import Arrivals
 from tests.builders import (
     ad_entry,
@@ -18,6 +18,8 @@ from tests.builders import (
     event,
     instant,
     march,
+    micros,
+    spoil_unnoticed,
     spend_line,
     stopping_before_commit,
     values,
@@ -36,6 +38,11 @@ STREAMS = {
         lambda store, events: audience.stream_live_audience(store, events, DEMO),
         audience.current_audience,
     ),
+    "play_sessions": (
+        ["app_events"],
+        lambda store, events: sessions.stream_session_log(store, events, DEMO),
+        sessions.current_sessions,
+    ),
     "first_two_days": (
         ["app_events"],
         lambda store, events: signups.stream_signup_tracker(store, events, DEMO),
@@ -64,6 +71,14 @@ def deliver(folder: Path, rows) -> None:
     pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+def state_rows_after(start, store, folder: Path, *rows) -> int:
+    """Run a stream over one more file of events, and tell the size of Spark's own state."""
+    deliver(folder / "events", arrow_table("app_events", list(rows)))
+    query = start(store, Arrivals(str(folder / "events")), DEMO)
+    query.awaitTermination()
+    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_stops_on_both_sides_of_its_commit(
     spark, store, hostile_dir, tmp_path, name
@@ -148,16 +163,73 @@ def test_a_batch_of_signups_leaves_other_days_alone(spark, store, tmp_path):
 
     idle = [event(user="old", at=instant(march(1), seconds=second)) for second in range(500)]
     track(event("first_open", "old", march(1)), *idle)
-    evidence, before = Path(store.root, signups.EVIDENCE_FOLDER), store.folders(signups.SIGNUPS)
+    evidence = Path(store.root, signups.EVIDENCE_FOLDER)
     assert spark.read.parquet(str(evidence)).count() == 1
     # Deliberately corrupt, made up for the test: reading this day again would fail.
     (evidence / "day=2025-03-01" / "torn.parquet").write_bytes(b"not Parquet data")
+    track(event(user="old", at=march(4)))
+    before = store.folders(signups.SIGNUPS)
 
     track(event("first_open", "new", march(9)), event(user="old", at=march(8)))
     assert store.folders(signups.SIGNUPS).items() > before.items()
     assert not (evidence / "day=2025-03-08").exists()
 
 
+def test_users_leave_the_state_after_48_hours_and_late_rows_still_count(store, tmp_path):
+    def after(*rows):
+        held = state_rows_after(signups.stream_signup_tracker, store, tmp_path, *rows)
+        assert values(store.read(timers.HELD), "batch", "held")[-1][1] == held
+        return held, values(store.read(signups.SIGNUPS), "user_pseudo_id", "settled", "engaged_ms")
+
+    installs = event("first_open", "ann", march(1)), event("first_open", "bob", march(2))
+    assert after(*installs) == (2, [("ann", False, 0), ("bob", False, 0)])
+    passer_by = event(user="cat", at=instant(march(3), minutes=1))
+    assert after(passer_by, installs[1]) == (1, [("ann", True, 0), ("bob", False, 0)])
+    late = [event(user="ann", at=march(2), engagement_time_msec=5)]
+    late.append(event("first_open", "dan", march(0)))
+    everyone = [("ann", True, 5), ("bob", True, 0), ("dan", True, 0)]
+    assert after(*late, event(user="cat", at=march(9))) == (0, everyone)
+
+
+def test_silent_sessions_close_and_leave_the_state_but_can_be_corrected(store, tmp_path):
+    def after(*rows):
+        held = state_rows_after(sessions.stream_session_log, store, tmp_path, *rows)
+        assert values(store.read(timers.HELD), "batch", "held")[-1][1] == held
+        figures = ("session_id", "events", "engaged_ms", "closed")
+        return held, values(store.read(sessions.SESSIONS), *figures)
+
+    def at(minute, session, **params):
+        return event(at=instant(march(1), minutes=minute), ga_session_id=session, **params)
+
+    first = at(0, 1, engagement_time_msec=10)
+    assert after(first, first, at(29, 2)) == (2, [(1, 1, 10, False), (2, 1, 0, False)])
+    assert after(at(30, 2)) == (1, [(1, 1, 10, True), (2, 2, 0, False)])
+    late = at(0, 1, engagement_time_msec=25), at(-5000, 1, engagement_time_msec=1)
+    assert after(*late) == (1, [(1, 2, 26, True), (2, 2, 0, False)])
+    # An event after a session's last one needs no look at the earlier ones.
+    spoil_unnoticed(Path(store.root, sessions.EVIDENCE_FOLDER))
+    assert after(at(600, 1)) == (1, [(1, 3, 26, False), (2, 2, 0, True)])
+
+
+def test_the_audience_carries_over_midnight_but_the_days_totals_do_not(store, tmp_path):
+    def minutes_past_midnight(minutes):
+        return instant(march(1), hours=12, minutes=minutes)
+
+    rows = [event("first_open", "ann", minutes_past_midnight(-2))]
+    rows.append(event(user="bob", at=minutes_past_midnight(22)))
+    state_rows_after(audience.stream_live_audience, store, tmp_path, *rows)
+    figures = ("day", "active_users", "day_users", "day_new_users")
+    published = values(audience.current_audience(store), "tick_ts", *figures)
+    ticks = {tick: rest for tick, *rest in published}
+    assert len(ticks) == 11
+    assert [ticks[micros(minutes_past_midnight(minutes))] for minutes in (0, 5, 25, 30)] == [
+        [march(1), 1, 1, 1],
+        [march(2), 1, 0, 0],
+        [march(2), 2, 1, 0],
+        [march(2), 1, 1, 0],
+    ]
+
+
 def test_a_spend_line_delivered_again_counts_once_while_ad_entries_add_up(store, tmp_path):
     folders = [Arrivals(str(tmp_path / feed)) for feed in ("spend", "ads")]
     line, entry = spend_line(1, march(1), 500.0), ad_entry(1, march(1), "Harbor", 3_000_000)
