@@ -18,8 +18,10 @@ from appgauge.jobs import (
     board,
     disputes,
     event_load,
+    export_union,
     feedback,
     feeds,
+    game_specs,
     ingame,
     ladders,
     ledger,
@@ -30,8 +32,10 @@ from appgauge.jobs import (
     refunds,
     revenue,
     rollup,
+    rollup_reports,
     sales,
     snapshots,
+    totals,
     widgets,
 )
 from appgauge.jobs.per_app import Failures
@@ -40,14 +44,17 @@ from appgauge.session import build_session
 from appgauge.settings import DEMO, DayRange, Settings
 from appgauge.sinks.store import Store
 from appgauge.sources import feeds as landed
+from appgauge.sources.exports import Exports
 from appgauge.sources.sales_reports import read_sales_reports
 from appgauge.sources.shard_folders import read_shard_folders
+from appgauge.sources.shard_sources import ShardFolders
 from appgauge.sources.tables import Tables
 from appgauge.streaming.activity import stream_dau, stream_feedback_counts
 from appgauge.streaming.arrivals import Arrivals
 from appgauge.streaming.audience import stream_live_audience
 from appgauge.streaming.certificates import stream_certificate_watch
 from appgauge.streaming.ledger import stream_ledger_upsert
+from appgauge.streaming.sessions import stream_session_log
 from appgauge.streaming.signups import stream_signup_tracker
 
 # Every job is a function of (store, tables, settings) and its own options.
@@ -75,11 +82,14 @@ JOBS: dict[str, Callable[..., Any]] = {
     "ladders": ladders.publish_ladders,
     "disputes": disputes.publish_disputes,
     "user-days": rollup.roll_up_user_days,
+    "totals": totals.update_totals,
+    "game-specs": game_specs.publish_game_specs,
 }
 
 STREAMS: dict[str, Callable[..., Any]] = {
     "dau": stream_dau,
     "audience": stream_live_audience,
+    "sessions": stream_session_log,
     "signups": stream_signup_tracker,
     "certificates": stream_certificate_watch,
     "feedback": stream_feedback_counts,
@@ -161,7 +171,10 @@ def _parser() -> ArgumentParser:
     run.add_argument("--day", type=date.fromisoformat, help="disputes: only this day")
     run.add_argument("--country", help="disputes: only this buyers' country code")
     run.add_argument("--ladder-of", metavar="APP", help="follow the steps that this game declares")
-    run.add_argument("--events", metavar="STORE", help="read the events that load-shards put there")
+    run.add_argument("--spec", metavar="FILE", help="game-specs: the games' JSON document")
+    events = run.add_mutually_exclusive_group()
+    events.add_argument("--events", metavar="STORE", help="read the events loaded or united there")
+    events.add_argument("--exports", metavar="FILE", help="read the apps' own exports in place")
     run.add_argument(
         "--landed",
         nargs=2,
@@ -176,6 +189,13 @@ def _parser() -> ArgumentParser:
     load.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     load.add_argument("--format", choices=("parquet", "json"), default="parquet")
 
+    unite = command("unite-exports", _unite_exports, keeps)
+    unite.add_argument("--exports", required=True, help="JSON list of each app's export")
+    unite.add_argument("--apps", nargs="+", help="only these apps")
+
+    history = command("history", _history, keeps)
+    history.add_argument("--rollup", metavar="STORE", help="where user-days ran, if elsewhere")
+
     importing = command("import-ledger", _import_ledger, reads, keeps)
     importing.add_argument("--input", required=True, help='a document of {"daily": [...]}')
     importing.add_argument(
@@ -230,19 +250,46 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: Namespace) -> Any:
     """Run a job that updates a store."""
     job = JOBS[args.name]
-    options = _options(args, job, "days", "apps", "force", "day", "country")
-    if unknown := dict(args.landed).keys() - READERS.keys():
-        raise SystemExit(f"No reader for landed {', '.join(sorted(unknown))}")
-    landed_tables = {table: READERS[table](spark, folder) for table, folder in args.landed}
-    events = event_load.loaded_event_log(Store(spark, args.events)) if args.events else None
-    tables = Tables(spark, args.tables, landed_tables, events)
-    settings = _settings(args)
+    options = _options(args, job, "days", "apps", "force", "day", "country", "spec")
+    if _takes(job, "spec") and not args.spec:
+        raise SystemExit(f"{args.name} needs --spec")
+    tables, settings = _tables(spark, args), _settings(args)
     if args.ladder_of:
         ladder = ladders.declared_ladder(tables["app_registry"], args.ladder_of)
         settings = replace(settings, ladder=ladder)
     return job(Store(spark, args.store), tables, settings, **options)
 
 
+def _tables(spark: SparkSession, args: Namespace) -> Tables:
+    """The raw tables, with the events and feeds that the options take from elsewhere."""
+    paths = dict(args.landed)
+    if unknown := paths.keys() - READERS.keys():
+        raise SystemExit(f"No reader for landed {', '.join(sorted(unknown))}")
+    frames = {table: READERS[table](spark, path) for table, path in paths.items()}
+    if args.exports:
+        exports = Exports.from_file(spark, args.exports)
+        return Tables(spark, args.tables, frames | {"app_events": exports.events()}, shards=exports)
+    if args.events:
+        store = Store(spark, args.events)
+        is_united = export_union.UNITED.name in store.tables()
+        stored = (export_union.united_shards if is_united else event_load.loaded_shards)(store)
+        return Tables(spark, args.tables, frames | {"app_events": stored.events}, shards=stored)
+    folders = ShardFolders(spark, paths["app_events"]) if "app_events" in paths else None
+    return Tables(spark, args.tables, frames, shards=folders)
+
+
+def _unite_exports(spark: SparkSession, args: Namespace) -> Failures:
+    """Unite the apps' own exports into a store's table of raw events."""
+    exports = Exports.from_file(spark, args.exports)
+    return export_union.unite_exports(Store(spark, args.store), exports, _settings(args), args.apps)
+
+
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Publish the all-time reports from a store's user-days, without any raw table."""
+    rolled_up = Store(spark, args.rollup) if args.rollup else None
+    rollup_reports.publish_history(Store(spark, args.store), _settings(args), rolled_up)
+
+
 def _import_ledger(spark: SparkSession, args: Namespace) -> None:
     """Start a store's ledger from one that was kept as a JSON document."""
     entries = landed.read_daily_ledger(spark, args.input, dict(args.field))
