@@ -9,7 +9,10 @@ heading (``Item Price`` or ``item_price``), so reports may order them differentl
 
 A plain report is split over many tasks. A zip cannot be split, nor can a report with line breaks
 inside quoted fields. One task copies each of those to the shared folder, inflated and in pieces of
-whole rows, which many tasks then parse. Only headers and the names of pieces are ever collected.
+whole rows, which many tasks then read. Only headers and the names of pieces are ever collected.
+
+Either way the rows go to one parser, so the same bytes give the same fields: those that a short
+row lacks are null, those beyond the header are ignored, and bytes that are no UTF-8 become U+FFFD.
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,15 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _WHOLE_ROWS = re.compile(
     rf'(?:(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}"|(?<=[^,\r\n])")*+[\r\n]++)*+'.encode()
 )
+# A quote that is never closed spoils only its own line.
+_ROW = re.compile(rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}"|")++')
+_BLANKS = " \t\v\f"
+
+
+class _Text(NamedTuple):
+    header: str
+    has_body: bool
+    rows: DataFrame
 
 
 class _Download(NamedTuple):
@@ -88,7 +99,7 @@ def _latest_downloads(files: Files, root: str) -> list[_Download]:
 
 def _report(spark: SparkSession, download: _Download) -> DataFrame:
     read = _in_pieces if _is_zip(download.path) else _split
-    return read(spark, download.path).select(
+    return _parsed(download.path, *read(spark, download.path)).select(
         "*",
         *named(
             report_file=F.lit(download.name),
@@ -101,49 +112,46 @@ def _is_zip(path: str) -> bool:
     return path.lower().endswith(".zip")
 
 
-def _columns(path: str, header: str) -> list[str]:
+def _parsed(path: str, header: str, has_body: bool, rows: DataFrame) -> DataFrame:
+    """The fields of a report whose ``rows`` are text, in the column ``value``."""
     columns = ["_".join(title.lower().split()) for title in next(csv.reader([header]))]
     if missing := [field for field in REQUIRED_FIELDS if field not in columns]:
         raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
-    return columns
+    line, absent = F.col("value"), F.lit(None).cast("string")
+    body = rows.where(line.rlike(r"\S") & (F.btrim(line, F.lit(_BLANKS)) != header.strip(_BLANKS)))
+    if not has_body:
+        body = rows.sparkSession.range(1).select(absent.alias("value"))
+    schema = ", ".join(f"_c{index} string" for index in range(len(columns)))
+    fields = body.select(computed_once(row=F.from_csv(line, schema, {"escape": '"'})))
+    source = {name: f"row._c{index}" for index, name in enumerate(columns)}
+    return fields.select(*named(**{field: source.get(field, absent) for field in SALES_FIELDS}))
 
 
-def _split(spark: SparkSession, path: str) -> DataFrame:
+def _split(spark: SparkSession, path: str) -> _Text:
     """A plain report. One parallel pass finds its header and whether each line is a whole row."""
-    line = F.col("value")
-    text = spark.read.text(path).where(line.rlike(r"\S"))
+    line, lines = F.col("value"), spark.read.text(path)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    header, lines, has_broken_rows = (
-        text.withColumn("place", place)
+    header, count, has_broken_rows = (
+        lines.where(line.rlike(r"\S"))
+        .withColumn("place", place)
         .agg(F.min_by(line, "place"), F.count("*"), F.max(line.rlike(_ENDS_INSIDE_QUOTES)))
         .first()
     )
-    columns = _columns(path, header or "")
     if has_broken_rows:
         return _in_pieces(spark, path)
-    missing = F.lit(None).cast("string")
-    placeholder = spark.range(1).select(missing.alias("value"))
-    body = text.where(line != header) if lines > 1 else placeholder
-    schema = ", ".join(f"_c{index} string" for index in range(len(columns)))
-    rows = body.select(computed_once(row=F.from_csv(line, schema, {"escape": '"'})))
-    source = {name: f"row._c{index}" for index, name in enumerate(columns)}
-    return rows.select(*named(**{field: source.get(field, missing) for field in SALES_FIELDS}))
+    return _Text(header or "", count > 1, lines.select(F.make_valid_utf8(line).alias("value")))
 
 
-def _in_pieces(spark: SparkSession, path: str) -> DataFrame:
+def _in_pieces(spark: SparkSession, path: str) -> _Text:
     """A report that can only be read from its start. One task cuts it; each piece has its own."""
     ship_package(spark)
     scratch = scratch_folder(spark, "report")
     cut = partial(_write_pieces, path, Files(spark, scratch).qualified(scratch))
     task = spark.range(0, 1, numPartitions=1)
-    ((columns, prefix, count),) = task.mapInArrow(
-        cut, "columns array<string>, prefix string, count long"
-    ).collect()
-    if not count:
-        return task.select(*named(**dict.fromkeys(SALES_FIELDS, F.lit(None).cast("string"))))
-    schema = ", ".join(f"{field} string" for field in SALES_FIELDS)
-    pieces = spark.range(0, count, numPartitions=count)
-    return pieces.mapInArrow(partial(_parse_pieces, columns, prefix), schema)
+    header, prefix, count = task.mapInArrow(cut, "header string, prefix string, count long").first()
+    pieces = spark.range(0, count, numPartitions=max(count, 1))
+    rows = pieces.mapInArrow(partial(_read_pieces, prefix), "value string")
+    return _Text(header, count > 0, rows)
 
 
 def _write_pieces(path: str, folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,13 +159,13 @@ def _write_pieces(path: str, folder: str, _: Iterator[pa.RecordBatch]) -> Iterat
     prefix, count = f"{folder}/{uuid4().hex}-", 0
     system, location = worker_file_system(prefix)
     with _opened(path) as stream:
-        columns = _columns(path, _first_line(stream).decode("utf-8", "replace"))
-        _skip_blanks(stream)
+        header = _first_line(stream).decode("utf-8", "replace")
         for piece in _whole_rows(stream):
-            with system.open_output_stream(f"{location}{count}") as out:
-                out.write(piece)
-            count += 1
-    yield pa.record_batch({"columns": [columns], "prefix": [prefix], "count": [count]})
+            if not piece.isspace():
+                with system.open_output_stream(f"{location}{count}") as out:
+                    out.write(piece)
+                count += 1
+    yield pa.record_batch({"header": [header], "prefix": [prefix], "count": [count]})
 
 
 def _whole_rows(stream: io.BufferedReader, size: int = _BLOCK_BYTES) -> Iterator[bytes]:
@@ -172,29 +180,12 @@ def _whole_rows(stream: io.BufferedReader, size: int = _BLOCK_BYTES) -> Iterator
         yield rest
 
 
-def _parse_pieces(
-    columns: list[str], prefix: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _read_pieces(prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, location = worker_file_system(prefix)
     for number in (number for batch in batches for number in batch["id"].to_pylist()):
         with system.open_input_stream(f"{location}{number}") as stream:
-            yield from _rows(stream, columns)
-
-
-def _rows(stream: pa.NativeFile, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    yield from arrow_csv.open_csv(
-        stream,
-        arrow_csv.ReadOptions(column_names=columns, use_threads=False, block_size=_BLOCK_BYTES),
-        arrow_csv.ParseOptions(
-            newlines_in_values=True,
-            invalid_row_handler=lambda row: "error" if row.text.strip() else "skip",
-        ),
-        arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(SALES_FIELDS, pa.string()),
-            include_columns=SALES_FIELDS,
-            include_missing_columns=True,
-        ),
-    )
+            rows = _ROW.findall(stream.read().decode("utf-8", "replace"))
+        yield pa.record_batch({"value": pa.array(rows, pa.string())})
 
 
 @contextmanager

@@ -67,6 +67,27 @@ def test_an_empty_report_replaces_its_month_and_still_counts(spark, tmp_path, ex
     assert sales.Coverage.of(monthly) == sales.Coverage(("202503",), None, None)
 
 
+@pytest.mark.parametrize("more", [b"", b'x,"never closed,4,y\n'], ids=["lines", "open quote"])
+def test_damaged_lines_read_alike_plain_and_zipped(spark, tmp_path, more):
+    # Deliberately damaged, made up for the test: a short, a long and a badly encoded line.
+    damaged = b"x,short,1,b\r\n" + b"x,long,2,c" + b"," * 9 + b"\r\nx,caf\xe9,3,d\r\n"
+    first, last = report(["x", "whole", "5", "a"]), report(["x", "last", "6", "z"])
+    content = first + damaged + more + last[3:]
+    lines = []
+    for extension in ("csv", "zip"):
+        (tmp_path / extension).mkdir()
+        land_report(tmp_path / extension, 1, f"salesreport_202503.{extension}", content)
+        lines.append(read_sales_reports(spark, str(tmp_path / extension)).drop("report_file"))
+    assert_same_table(*lines)
+    assert values(lines[1].dropna(subset="order_number"), "order_number", "product_title") == [
+        ("a", "whole"),
+        ("b", "short"),
+        ("c", "long"),
+        ("d", "caf\ufffd"),
+        ("z", "last"),
+    ]
+
+
 THREE_ORDERS = [["", "", "100", number] for number in "abc"]
 
 
