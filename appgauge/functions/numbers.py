@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from appgauge.functions.columns import ColumnOrName, column
 MONEY = "decimal(18,2)"
 
 _MAX_BIGINT = 2**63 - 1
+_MAX_MONEY = Decimal("9999999999999999.99")
 _PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
@@ -77,8 +80,11 @@ def sum_to_cents(amount: ColumnOrName) -> Column:
     """Aggregate: the sum of doubles, rounded half-up to cents.
 
     The addends become decimals first, so the rounding does not depend on the order of the rows.
+    A sum beyond the range of `MONEY` stops at its end.
     """
-    return F.sum(column(amount).try_cast("decimal(28,10)")).try_cast(MONEY)
+    total = F.sum(column(amount).try_cast("decimal(28,10)"))
+    beyond = F.when(total > 0, _MAX_MONEY).when(total < 0, -_MAX_MONEY)
+    return F.coalesce(total.try_cast(MONEY), beyond)
 
 
 def bounded(whole: Column) -> Column:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from appgauge.execution import materialize
+from appgauge.jobs import ledger, purchases
 from appgauge.jobs.feeds import AD_REVENUE
-from appgauge.jobs.ledger import LEDGER
-from appgauge.jobs.purchases import EVENT_REVENUE
 from appgauge.jobs.refunds import REFUNDS
 from appgauge.jobs.sales import MONTHLY_SALES, stored_coverage
 from appgauge.operators import revenue
@@ -19,6 +18,7 @@ REVENUE = Table(
     "revenue", "app string, day date, ad_krw double, purchase_krw double, provisional boolean"
 )
 UNCONVERTED = Table("unconverted_currencies")
+OVERSIZED = Table("oversized_purchases")
 
 
 def exchange_rates(tables: Tables, settings: Settings) -> Rates:
@@ -39,9 +39,10 @@ def stored_books(store: Store, tables: Tables, settings: Settings) -> revenue.Bo
             tables["app_registry"],
             settings.base_currency,
         ),
-        ledger=store.read(LEDGER),
-        event_revenue=store.read(EVENT_REVENUE),
+        ledger=store.read(ledger.LEDGER),
+        event_revenue=store.read(purchases.EVENT_REVENUE),
         refunds=refunds,
+        oversized=store.read(ledger.OVERSIZED).unionByName(store.read(purchases.OVERSIZED)),
     )
 
 
@@ -50,7 +51,8 @@ def publish_revenue(
 ) -> None:
     """Replace the revenue table, noting what the reports cover and which currencies lack a rate.
 
-    The money sources are those in the store, unless ``books`` are given.
+    The money sources are those in the store, unless ``books`` are given. The purchases that they
+    rejected are published beside the revenue.
     """
     books = books or stored_books(store, tables, settings)
     rates = exchange_rates(tables, settings)
@@ -64,5 +66,6 @@ def publish_revenue(
     store.commit(
         REVENUE.overwrite(revenue.daily_revenue(by_currency)),
         UNCONVERTED.overwrite(revenue.unconverted_currencies(by_currency)),
+        OVERSIZED.overwrite(books.oversized),
         marks={"revenue.coverage": coverage},
     )

@@ -32,8 +32,8 @@ ORDER_KEYS = (*CUSTOM_ORDER_KEYS, "transaction_id")
 WON, DOLLAR = "KRW", "USD"
 DEFAULT_MANUAL_PLAN_DAYS = 31
 
-# What a money column cannot hold, and what no purchase in any currency costs.
-_AMOUNT_LIMITS = (1e16, 1e9)
+# Values come from clients. One of this size or more is no price in any currency, and is rejected.
+MAX_PURCHASE = 1e15
 
 
 @dataclass(frozen=True)
@@ -173,19 +173,14 @@ def unpriced_products(custom: DataFrame) -> DataFrame:
 def _sums(rows: DataFrame, *keys: str) -> DataFrame:
     """Each day and currency's ``amount``, and how many purchases were ``too_large`` to be in it.
 
-    Values come from clients. One that no money column can hold is left out. If the others are too
-    much together, so are all above any real price. Either way the day's real revenue stays.
+    Whether a purchase counts depends on its own value alone.
     """
-    size = F.abs("value")
-    fitting, real = (sum_to_cents(F.when(size < most, F.col("value"))) for most in _AMOUNT_LIMITS)
-    unfit, unreal = (F.count_if(size >= most) for most in _AMOUNT_LIMITS)
-    left_out = F.when(fitting.isNotNull(), unfit).when(real.isNotNull(), unreal)
+    is_too_large = F.abs("value") >= MAX_PURCHASE
+    amount = sum_to_cents(F.when(~is_too_large, F.col("value")))
     return (
         rows.where("currency IS NOT NULL")
         .groupBy(*keys, F.col("event_day").alias("day"), "currency")
-        .agg(
-            *named(amount=F.coalesce(fitting, real), too_large=left_out.otherwise(F.count("value")))
-        )
+        .agg(*named(amount=amount, too_large=F.count_if(is_too_large)))
     )
 
 

@@ -39,7 +39,10 @@ _AMOUNTS = ("ads", "earned", "pre_tax", "list_price")
 
 @dataclass(frozen=True)
 class Books:
-    """The money sources, each in the form that its own operator or sync job leaves it."""
+    """The money sources, each in the form that its own operator or sync job leaves it.
+
+    ``oversized`` are the purchase events that were rejected on the way.
+    """
 
     ad_accounts: DataFrame
     monthly_sales: DataFrame
@@ -48,6 +51,7 @@ class Books:
     ledger: DataFrame
     event_revenue: DataFrame
     refunds: DataFrame
+    oversized: DataFrame
 
 
 def _ad_revenue(books: Books, registry: DataFrame, primary_app: str) -> DataFrame:

@@ -30,6 +30,7 @@ from appgauge.operators import (
 )
 from appgauge.operators.fx import Rates
 from appgauge.operators.registry import exporting_apps, listed_apps, only_apps
+from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import (
     on_event_days,
     prefer_final,
@@ -149,10 +150,17 @@ class History:
             events = sales.unreported_events(self._shards(), coverage(), self.settings)
             return self.purchase_events(events)
 
-        def event_revenue() -> DataFrame:
+        def of_other_apps() -> DataFrame:
             others = only_apps(bought(), syncing_apps(self.registry, self.settings))
-            scans = self._scans(purchases.OTHER_APPS_LOOK_BACK)
-            return purchases.event_revenue(on_event_days(others, *scans))
+            return on_event_days(others, *self._scans(purchases.OTHER_APPS_LOOK_BACK))
+
+        def oversized() -> DataFrame:
+            scans = self._scans(purchases.PRIMARY_LOOK_BACK)
+            own = on_event_days(of_apps(bought(), [self.settings.primary_app]), *scans)
+            sums = purchases.standard_sums(own, shard_dates(*scans))
+            return purchases.oversized_purchases(
+                union_all([sums, purchases.event_sums(of_other_apps())])
+            )
 
         def settled_voids() -> DataFrame:
             voids = materialize(self.voids())
@@ -165,8 +173,9 @@ class History:
             "coverage": coverage,
             "pending_orders": lambda: self.pending_orders(coverage()),
             "ledger": shared(lambda: self.ledger(bought())),
-            "event_revenue": event_revenue,
+            "event_revenue": lambda: purchases.event_revenue(of_other_apps()),
             "refunds": settled_voids,
+            "oversized": oversized,
         }
         built = concurrently(self.tables.spark, *sources.values())
         return revenue.Books(**dict(zip(sources, built, strict=True)))

@@ -10,12 +10,23 @@ import pytest
 from pyspark.errors import PySparkException
 
 from appgauge import DayRange, Settings, Store, Tables
-from appgauge.jobs import event_load, ingame, ledger, live, portfolio, purchases, rollup, snapshots
+from appgauge.jobs import (
+    event_load,
+    ingame,
+    ledger,
+    live,
+    portfolio,
+    purchases,
+    revenue,
+    rollup,
+    snapshots,
+)
 from appgauge.jobs.ladders import declared_ladder
 from appgauge.jobs.per_app import run_for_apps
 from appgauge.operators import registry
 from appgauge.plans import runs, widgets
 from appgauge.plans.definitions import definition
+from appgauge.plans.history import History
 from appgauge.settings import DEMO, Series
 from tests.builders import (
     break_export,
@@ -28,6 +39,7 @@ from tests.builders import (
     stopping_before_commit,
     tables,
     values,
+    write_tables,
     write_tables_by_app,
 )
 from tests.compare import assert_same_table, run_sql
@@ -50,6 +62,19 @@ def test_an_absurd_amount_is_set_aside_and_the_days_revenue_stays(spark, store,
         assert set_aside == [(march(10), len(absurd), "amount_too_large")]
 
 
+@pytest.mark.parametrize("absurd", [1, 2])
+def test_a_large_purchase_counts_whatever_else_was_bought(spark, store, tmp_path, absurd):
+    apps, prices = ("harbor", "other"), [1000.0, 2e9, *[9e15] * absurd]
+    rows = [event("purchase", app=app, value=v, currency="KRW") for app in apps for v in prices]
+    folder = write_tables(tmp_path, app_events=rows, app_registry=[*map(registered, apps)])
+    history = History(spark, folder, DEMO)
+    books = history.books()
+    assert values(books.ledger, "amount") == values(books.event_revenue, "amount") == [2e9 + 1000]
+    revenue.publish_revenue(store, history.tables, DEMO, books)
+    rejected = values(store.read(revenue.OVERSIZED), "app", "purchases")
+    assert rejected == [(app, absurd) for app in apps]
+
+
 def test_a_query_fails_where_its_job_would_leave_an_app_out(spark, tmp_path):
     apps = ("broken", "good")
     rows = [event("purchase", app=app) for app in apps]
