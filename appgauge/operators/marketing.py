@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgauge.functions.columns import named
-from appgauge.functions.numbers import or_zero
+from appgauge.functions.numbers import or_zero, ratio
 from appgauge.operators.fx import Rates
 from appgauge.operators.ledger import series_rows
 from appgauge.operators.registry import TOTAL, listed_apps, only_apps, package_owners
@@ -96,3 +96,45 @@ def conversion_audit(campaigns: DataFrame, daily: DataFrame, registry: DataFrame
         (F.col("conversions") > F.col("installs")).alias("overclaimed"),
         *named(claimed_cpi=cost_per("conversions"), measured_cpi=cost_per("installs")),
     )
+
+
+def cohort_payback(
+    matrix: DataFrame, revenue: DataFrame, allocation: DataFrame, horizon: int = 30
+) -> DataFrame:
+    """What each install cohort has earned by every day of its age, against its day's spend.
+
+    Ad earnings and store reports name no user. So a day's revenue is shared equally among that
+    day's users, of a cohort or not, and a day without users earns for nobody. ``matrix`` is the
+    `install_matrix`, and ``allocation`` the spend per app and day.
+    """
+    earned = revenue.select(
+        "app", *named(table_date="day", earned=F.col("ad_krw") + F.col("purchase_krw"))
+    )
+    app = Window.partitionBy("app")
+    audience = F.sum("users").over(Window.partitionBy("app", "table_date"))
+    cell = F.struct(*named(active="users", share=ratio(F.col("earned") * F.col("users"), audience)))
+    cohorts = (
+        matrix.join(earned, ["app", "table_date"], "left")
+        .withColumn("last_day", F.max("table_date").over(app))
+        .withColumns({"cell": cell, "age": F.datediff("table_date", "cohort_day")})
+        .where(F.col("age").between(0, horizon) & (F.col("users") > 0))
+        .groupBy("app", "cohort_day", "last_day")
+        .agg(F.map_from_entries(F.collect_list(F.struct("age", "cell"))).alias("cells"))
+    )
+    observed = F.sequence(F.lit(0), F.least(F.lit(horizon), F.datediff("last_day", "cohort_day")))
+    that_day = F.col("cells")[F.col("day_n")]
+    so_far = Window.partitionBy("app", "cohort_day").orderBy("day_n")
+    total, base = F.sum(or_zero(that_day["share"])).over(so_far), F.col("cells")[0]["active"]
+    spend = allocation.select("app", *named(cohort_day="day", spend="cost"))
+    return (
+        cohorts.join(spend, ["app", "cohort_day"], "left")
+        .withColumn("day_n", F.explode(observed))
+        .select(
+            "app",
+            "cohort_day",
+            "day_n",
+            *named(base=base, active=or_zero(that_day["active"])),
+            *named(revenue_krw=total, ltv=total / base, spend="spend", cpi=F.col("spend") / base),
+            F.when(F.col("spend") > 0, total / F.col("spend")).alias("recovered"),
+        )
+    )

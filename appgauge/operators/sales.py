@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from appgauge.execution import broadcast_if_small
 from appgauge.functions.clock import SECOND, local_day
 from appgauge.functions.columns import computed_once, named
-from appgauge.functions.numbers import MONEY, or_zero, parse_money, ratio
+from appgauge.functions.numbers import MONEY, finite, or_zero, parse_money, ratio
 from appgauge.functions.text import non_empty, or_label
 from appgauge.operators.merges import keep_latest
 from appgauge.operators.registry import OTHER, attribute_by_package, listed_apps
@@ -236,6 +236,37 @@ def charged_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return attribute_by_package(lines.where(f"{_IS_COUNTED} AND sign > 0"), registry)
 
 
+def tax_rate_audit(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """The tax that the valid charges among `sales_lines` carried, beside the configured rate.
+
+    Revenue from events is a list price less that rate, so an ``estimate_ratio`` above 1 overstates
+    it. Rows are per currency and, since one currency can serve many countries, per buyer country.
+    """
+    country = or_label(non_empty(F.trim("as_written.buyer_country")), "(unknown)")
+    charges = lines.where(f"{_IS_COUNTED} AND sign > 0 AND price > 0 AND charged > 0")
+    sums = (
+        charges.withColumn("country", country)
+        .groupingSets([["currency", "country"], ["currency"]], "currency", "country")
+        .agg(*named(charges=F.count("*"), net=F.sum("price"), gross=F.sum("charged")))
+    )
+    rates = rules.select("currency", finite("tax_rate").alias("rate"))
+    net, gross, rate = F.col("net"), F.col("gross"), or_zero("rate")
+    return sums.join(rates, "currency", "left").select(
+        "currency",
+        *named(
+            scope=F.when(F.col("country").isNull(), "currency").otherwise("country"),
+            country=or_label("country", "all"),
+            charges="charges",
+            net=net.try_cast(MONEY),
+            gross=gross.try_cast(MONEY),
+            measured_rate=(gross - net).cast("double") / net,
+            tax_rate=rate,
+            configured=F.col("rate").isNotNull(),
+            estimate_ratio=ratio(gross, 1 + rate) / net,
+        ),
+    )
+
+
 def unlogged_orders(lines: DataFrame, logged: DataFrame, registry: DataFrame) -> DataFrame:
     """Per app and day, the charged orders that are missing from ``logged`` (app, order_number)."""
     charges = charged_lines(lines, registry)

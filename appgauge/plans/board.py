@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from appgauge.jobs.board import credit_notice
-from appgauge.operators import board, marketing, widgets
+from appgauge.operators import board, marketing, retention, widgets
 from appgauge.operators.registry import exporting_apps, only_apps
+from appgauge.operators.shards import settled
+from appgauge.operators.user_facts import user_day_facts
 from appgauge.plans.history import History
 from appgauge.plans.widgets import widget_inputs
 from appgauge.settings import DEMO, Settings
@@ -34,6 +36,18 @@ def payback_curve(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
     return board.payback_curve(*inputs, history.apps, period)
 
 
+def cohort_payback(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Each install cohort's share of ad and purchase revenue over 30 days, against its cost."""
+    history = History(spark, data_dir, settings)
+
+    def matrix() -> DataFrame:
+        events = settled(only_apps(history.tables.events(settings), history.apps))
+        return retention.install_matrix(user_day_facts(events, *retention.INSTALL_FACTS))
+
+    earned, installs, spent = history.revenue_and(matrix, history.spend_allocation)
+    return marketing.cohort_payback(installs, earned, spent)
+
+
 def revenue_run_rate(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Revenue today, yesterday and month to date, and the projected month, per app and in total."""
     history = History(spark, data_dir, settings)

@@ -121,6 +121,13 @@ def unlogged_store_orders(
     return sales.unlogged_orders(lines, logged, tables["app_registry"])
 
 
+def tax_rate_audit(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """The tax really charged per currency and buyer country, against the configured rates."""
+    tables = Tables(spark, data_dir)
+    lines = sales.sales_lines(sales.latest_copies(tables["store_orders"]), settings.zone)
+    return sales.tax_rate_audit(lines, tables["currency_rules"])
+
+
 def spend_allocation(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Each day's marketing spend of the payback period, split over the apps by campaign."""
     return History(spark, data_dir, settings).spend_allocation()
