@@ -1,7 +1,7 @@
 """Each operator applied to a folder of corpus tables, with a compact, checkable row per result.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels``, each as a Parquet file or
-folder named ``<table>.parquet``.
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels``, ``embeddings`` and
+``conversations``, each as a Parquet file or folder named ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.execution import materialize, scratch_folder
+from appgauge.llm.angle_index import build_index
+from appgauge.llm.best_fit import cut_documents, place_pieces
 from appgauge.llm.decontamination import find_contamination
+from appgauge.llm.hard_negatives import mine_hard_negatives
 from appgauge.llm.labels import held_out
 from appgauge.llm.license_templates import BASE_PHRASES
 from appgauge.llm.licenses import scan_licenses
@@ -21,6 +24,7 @@ from appgauge.llm.line_dedup import remove_repeated_chunks
 from appgauge.llm.packing import pack_documents
 from appgauge.llm.pages.extraction import extract_main_text, fit_extractor
 from appgauge.llm.pages.layouts import sample_layouts
+from appgauge.llm.prefix_trie import build_trie, end_digests
 from appgauge.llm.quality import fit_quality_model, judge_quality
 from appgauge.llm.sharding import assign_shards
 from appgauge.llm.simhash import near_duplicate_groups
@@ -32,6 +36,8 @@ from appgauge.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 SHARDS = 40
 PACKING_END_ID = 1
 STORE_END_ID = 0
+BEST_FIT_END_ID = 2
+ANCHOR_EVERY = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -185,6 +191,26 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Training triples for every fiftieth of some ``embeddings``, mined among all of them."""
+    return mine_hard_negatives(build_index(vectors), F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, or piece of a long one, lies in the sequences, with its checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_documents(docs, tokenizer_file(), BEST_FIT_END_ID)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of some conversations' trie, each with a digest of the members that end there."""
+    nodes, ends = build_trie(turns, conversations)
+    of_nobody = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))
+    digested = nodes.join(end_digests(ends), "node", "left")
+    return digested.withColumn("ends_sha256", of_nobody).drop("node")
+
+
 def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
