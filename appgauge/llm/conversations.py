@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,15 @@ from appgauge.execution import materialize
 from appgauge.functions.columns import named
 from appgauge.functions.text import or_label
 from appgauge.llm.sharding import number_rows
-from appgauge.operators.skew import join_groups
+from appgauge.operators.shaping import union_all
 
 # Digests keep 128 bits of SHA-256, so no two contents will share one by chance.
-DIGEST_DIGITS = 32
+_DIGEST_DIGITS = 32
+_BLOCK_BITS = 16
 
 
 def digest(text: Column) -> Column:
-    return F.substring(F.sha2(text, 256), 1, DIGEST_DIGITS)
+    return F.substring(F.sha2(text, 256), 1, _DIGEST_DIGITS)
 
 
 def clean_turns(turns: DataFrame) -> DataFrame:
@@ -34,26 +37,54 @@ def turn_digest() -> Column:
     return digest(F.concat_ws(":", F.length("role"), "role", "text"))
 
 
-def ordered_steps(turns: DataFrame) -> DataFrame:
-    """Every turn's ``conv_id``, ``depth`` from 1, ``symbol`` (its `turn_digest`) and ``size``.
+class Ordered(NamedTuple):
+    """Conversations without their texts.
+
+    Attributes:
+        steps: Every turn's ``conv_id``, ``depth`` from 1, ``symbol`` (its `turn_digest`), ``size``
+            in code points, and its conversation's number of ``turns``.
+        lengths: Every conversation's ``conv_id`` and ``turns``.
+    """
+
+    steps: DataFrame
+    lengths: DataFrame
+
+
+def order_turns(turns: DataFrame, conversations: DataFrame | None = None) -> Ordered:
+    """Order each conversation by ``turn``, nulls first, and then by role and text.
 
-    The order is that of ``turn``, nulls first, and then of role and text. A repeated row is a turn
-    each time. ``size`` counts the text's code points, and ``turns`` the conversation's turns. Texts
-    are read once and never shuffled, except for those that must break a tie.
+    A repeated row is a turn each time. Texts are read once and never shuffled, except for those
+    that must break a tie. The ids in ``conversations`` count even if they have no turn.
     """
-    rows, place = clean_turns(turns), F.struct("conv_id", "turn").alias("place")
-    facts = named(symbol=F.unhex(turn_digest()), size=F.length("text"))
-    steps = materialize(rows.select(place, *facts))
-    seen = steps.groupBy("place").agg(F.count_distinct("symbol").alias("contents"))
-    tied, order = materialize(seen.where("contents > 1").select("place")), F.col("place")
+    numbered = _numbered(clean_turns(turns))
+    places = numbered.select("conv_id", "row_number")
+    if conversations is not None:
+        places = union_all([places, conversations.select(F.col("conv_id").cast("long")).dropna()])
+    first, number = F.col("first"), F.col("row_number")
+    spans = materialize(
+        places.groupBy("conv_id").agg(*named(first=F.min(number), turns=F.count(number)))
+    )
+    # A very long conversation is joined in many blocks of its rows.
+    ends = (F.shiftright(end, _BLOCK_BITS) for end in (first, first + F.col("turns") - 1))
+    blocks = spans.withColumn("block", F.explode(F.sequence(*ends)))
+    steps = (
+        numbered.withColumn("block", F.shiftright(number, _BLOCK_BITS))
+        .join(blocks, ["conv_id", "block"])
+        .withColumns({"depth": number - first + 1, "symbol": F.hex("symbol")})
+        .select("conv_id", "depth", "symbol", "size", "turns")
+    )
+    return Ordered(steps, spans.drop("first"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """All turns in order, with one ``row_number`` across the conversations."""
+    place = F.struct("conv_id", "turn").alias("place")
+    facts = named(conv_id="conv_id", symbol=F.unhex(turn_digest()), size=F.length("text"))
+    steps, order = materialize(rows.select(place, *facts)), F.col("place")
+    differs = (F.min("symbol") != F.max("symbol")).alias("differs")
+    tied = materialize(steps.groupBy("place").agg(differs).where("differs"))
     if not tied.isEmpty():
         with_texts = rows.select(place, *facts, "role", "text").join(tied, "place", "semi")
-        steps = with_texts.unionByName(steps.join(tied, "place", "anti"), allowMissingColumns=True)
+        steps = union_all([with_texts, steps.join(tied, "place", "anti")])
         order = F.struct("place", "role", "text")
-    numbered, _ = number_rows(steps, order)
-    narrow = numbered.select("place.conv_id", "row_number", "symbol", "size")
-    spans = named(first=F.min("row_number"), turns=F.count("*"))
-    depth = (F.col("row_number") - F.col("first") + 1).alias("depth")
-    return join_groups(narrow, ["conv_id"], "row_number", *spans).select(
-        "conv_id", depth, F.lower(F.hex("symbol")).alias("symbol"), "size", "turns"
-    )
+    return number_rows(steps, order)[0]

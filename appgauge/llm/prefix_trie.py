@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from appgauge.execution import materialize, ship_package
 from appgauge.functions.columns import named
 from appgauge.functions.numbers import whole_quotient
-from appgauge.llm.conversations import digest, ordered_steps
+from appgauge.llm.conversations import digest, order_turns
 from appgauge.operators.shaping import one_row_each, union_all
-from appgauge.operators.skew import spread_join
 
 _ROOT = b""
+_SALTS = 64
 _ID_RUN_BITS = 14
 _DIGESTS_PER_BATCH = 10_000
 
@@ -62,7 +62,7 @@ class _Forest(NamedTuple):
     grafts: tuple[DataFrame, ...] = ()
 
     def totals(self) -> DataFrame:
-        own = self.nodes.select("node", "parent", "depth", "conv_id", "leaves", "saved")
+        own = self.nodes.select("node", "depth", "conv_id", "leaves", "saved")
         return union_all([own, *self.grafts])
 
 
@@ -71,7 +71,7 @@ def build_trie(
 ) -> PrefixTrie:
     """The trie of rows with ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    `ordered_steps` tells how nulls, ties and repeated rows count. Other columns are ignored. The
+    `order_turns` tells how nulls, ties and repeated rows count. Other columns are ignored. The
     root has depth 0, no text and no parent; without any conversation there is no root either.
 
     Args:
@@ -80,12 +80,7 @@ def build_trie(
     """
     if run_turns < 2 or run_turns.bit_count() != 1:
         raise ValueError("run_turns must be a power of two, and 2 at least")
-    steps = ordered_steps(turns)
-    lengths = steps.where("depth = 1").select("conv_id", "turns")
-    if conversations is not None:
-        listed = conversations.select(F.col("conv_id").cast("long"), F.lit(0)).dropna()
-        lengths = lengths.union(listed).groupBy("conv_id").agg(F.max("turns").alias("turns"))
-    lengths = materialize(lengths)
+    steps, lengths = order_turns(turns, conversations)
     height = 1 << ((lengths.agg(F.max("turns")).first()[0] or 1) - 1).bit_length()
     at_root = lengths.select("*", *named(depth=F.lit(0), node=F.lit(_ROOT), size=F.lit(0)))
 
@@ -153,46 +148,56 @@ def _single_levels(visits: DataFrame) -> _Forest:
     nodes = visits.groupBy("node", "parent", "depth", "size").agg(
         *named(conv_id=F.min("conv_id"), n_convs=members, saved=(members - 1) * F.col("size")),
         (F.max("turns") == F.col("depth")).cast("long").alias("leaves"),
+        F.collect_set(_salt()).alias("salts"),
     )
     return _Forest(visits, materialize(nodes))
 
 
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("conv_id"), F.lit(_SALTS))
+
+
 def _graft(forest: _Forest, half: int) -> _Forest:
     """Join trees of height ``half`` in pairs: add each lower tree's totals to the nodes above it.
 
     Those nodes lie on the path of any member of the lower tree, so one member finds them all.
     """
-    depth, cut = F.col("depth"), F.col("cut")
+    depth = F.col("depth")
+    into_tree = (depth - 1) % (2 * half)
+    if half == 1:
+        return forest._replace(grafts=(_onto_parents(forest.nodes.where(into_tree == half)),))
     lower_trees = (
         forest.totals()
-        .where((depth - 1) % (2 * half) == half)
-        .groupBy("parent", (depth - 1).alias("cut"))
-        .agg(F.min("conv_id").alias("conv_id"), *_sums())
+        .where(into_tree == half)
+        .groupBy("node", "depth")
+        .agg(*named(conv_id=F.min("conv_id"), leaves=F.sum("leaves"), saved=F.sum("saved")))
     )
-    upwards = lower_trees.withColumn("depth", F.explode(F.sequence(cut - half + 1, cut)))
-    into_tree = (depth - 1) % (2 * half)
+    upwards = lower_trees.withColumn("depth", F.explode(F.sequence(depth - half, depth - 1)))
     is_above_a_cut = (depth > 0) & (into_tree < half) & (F.col("turns") >= depth - into_tree + half)
-    above = forest.visits.where(is_above_a_cut).join(upwards.drop("parent"), ["conv_id", "depth"])
-    graft = above.groupBy("node", "parent", "depth").agg(*_sums())
-    return forest._replace(grafts=(*forest.grafts, materialize(graft)))
+    above = forest.visits.where(is_above_a_cut).join(upwards.drop("node"), ["conv_id", "depth"])
+    graft = materialize(above.select("node", "depth", "leaves", "saved"))
+    return forest._replace(grafts=(*forest.grafts, graft))
 
 
-def _sums() -> list[Column]:
-    return named(leaves=F.sum("leaves"), saved=F.sum("saved"))
+def _onto_parents(nodes: DataFrame) -> DataFrame:
+    return nodes.select(*named(node="parent", depth=F.col("depth") - 1), "leaves", "saved")
 
 
 def _finished(forest: _Forest) -> DataFrame:
-    """Put the root on top, count children, and tell every node its parent's smallest member."""
-    totals, parent = forest.totals().drop("conv_id"), F.col("parent").alias("node")
+    """Put the root on top, count children, and tell every node its parent's smallest member.
+
+    A parent is copied to the salts of its members, so that a hub's children stay spread out.
+    """
+    nodes = forest.nodes
+    parents = nodes.where("leaves = 0").select(
+        *named(parent="node", parent_conv_id="conv_id", salt=F.explode("salts"))
+    )
     rows = [
-        forest.nodes,
-        *(graft.select("node", "leaves", "saved") for graft in forest.grafts),
-        totals.where("depth = 1").select(parent, "leaves", "saved"),
-        forest.nodes.where("depth > 0").select(parent, F.lit(1).alias("child")),
+        nodes.withColumn("salt", _salt()).join(parents, ["parent", "salt"], "left"),
+        *forest.grafts,
+        _onto_parents(forest.totals().where("depth = 1").withColumn("parent", F.lit(_ROOT))),
+        nodes.where("depth > 0").select(*named(node="parent", child=F.lit(1))),
     ]
-    inner_nodes = forest.nodes.where("leaves = 0")
-    parents = inner_nodes.select(*named(parent="node", parent_conv_id="conv_id"))
-    rows.append(spread_join(forest.nodes.select("node", "parent"), parents, ["parent"], "node"))
     facts = (F.max(name).alias(name) for name in ("conv_id", "depth", "parent_conv_id", "n_convs"))
     counts = named(
         n_children=F.count("child"), n_leaves=F.sum("leaves"), saved_tokens=F.sum("saved")
