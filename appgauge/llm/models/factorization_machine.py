@@ -48,14 +48,20 @@ class FactorizationMachine:
         steps: int = 200,
         seed: int = 0,
     ) -> FactorizationMachine:
-        """Minimize the summed log loss by Adam, with ``l1`` on weights and ``l2`` on factors."""
-        prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
+        """Minimize the summed log loss by Adam, with ``l1`` on weights and ``l2`` on factors.
+
+        Where label 1 is the more frequent, its rows are weighted down to equal the others.
+        """
+        zeros, ones = np.bincount(labels, minlength=2)
+        importance = np.where(labels, min(zeros / max(ones, 1), 1), 1)
+        prior = np.log((min(ones, zeros) + 0.5) / (zeros + 0.5))
         factors = np.random.default_rng(seed).normal(0, 0.1, (rank, features))
         model = cls(np.array([prior]), np.zeros(features), factors)
         parameters = (model.bias, model.weights, model.factors)
         moments = [np.zeros((2, *values.shape)) for values in parameters]
         for step in range(1, steps + 1):
-            of_bias, of_weights, of_factors = model._gradients(rows, labels)
+            errors = importance * (model.predict(rows) - labels)
+            of_bias, of_weights, of_factors = model._gradients(rows, errors)
             of_weights = of_weights + l1 * np.sign(model.weights)
             of_factors = of_factors + l2 * model.factors
             rate = 0.3 * (1 - step / steps)
@@ -76,8 +82,7 @@ class FactorizationMachine:
             log_odds += (rows.row_sums(cells) ** 2 - rows.row_sums(cells**2)) / 2
         return probability(log_odds)
 
-    def _gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        errors = self.predict(rows) - labels
+    def _gradients(self, rows: SparseRows, errors: np.ndarray) -> tuple[np.ndarray, ...]:
         cell_errors, features = errors[rows.row], len(self.weights)
         of_factors = np.zeros_like(self.factors)
         for factor, gradient in zip(self.factors, of_factors):

@@ -4,19 +4,21 @@ A text's terms are its words and their stems, hashed into buckets. Beside a weig
 model learns a factor, and so a weight for every pair: an insult next to the mention of a group can
 count for more than the two apart, which a linear model cannot express.
 
-Spark counts the terms of a bounded sample of labelled documents and picks those that toxic texts
-favour, alone or in a pair. The model is fitted on these, and scoring is one scan without a shuffle.
+Spark counts the terms of a bounded sample of labelled documents, and a first model is fitted on
+those that toxic texts favour. Then every frequent term gets a factor, and those whose factors
+explain that model's mistakes join it. Scoring is one scan without a shuffle.
 
-Terms that hardly occur outside toxic texts are *markers*, and one more feature counts them together.
-With few labels a fit would otherwise lean on the handful of markers that happen to cover its sample,
-and miss a text that has only the others.
+Terms that hardly occur outside toxic texts are *markers*, and one more feature counts them all.
+With few labels a fit would otherwise lean on the handful of markers that happen to cover its
+sample, and miss a text that has only the others.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.execution import materialize, ship_package
+from appgauge.llm.interactions import MIN_EVIDENCE, interacting_terms
 from appgauge.llm.labels import binary_labels
 from appgauge.llm.models.factorization_machine import FactorizationMachine, SparseRows
-from appgauge.llm.term_pairs import MIN_PAIR_EVIDENCE, paired_terms
 from appgauge.llm.training_sample import distinct_sample
 from appgauge.llm.words import ALPHANUMERIC, Words, lists_of
 from appgauge.llm.workers import blocks, text_function
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.7
 
 _BUCKET_BITS = 23
@@ -38,6 +42,8 @@ _BUCKET_BITS = 23
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # The G-statistics that chance exceeds once in twenty terms, and once in ten thousand.
 _MIN_PRESENCE_EVIDENCE, _MIN_RATE_EVIDENCE = 3.84, 15.13
+# In fewer texts than this, no factor could gather enough evidence.
+_FREQUENT_TEXTS = MIN_EVIDENCE**2
 # A marker is at least this many times as frequent in toxic text as in harmless text.
 _MARKER_RATIO = 10
 _PASSAGE_WORDS = 100
@@ -64,6 +70,9 @@ class Terms:
     def __len__(self) -> int:
         return _FIRST_TERM + len(self.buckets)
 
+    def __getitem__(self, chosen: np.ndarray) -> Terms:
+        return Terms(self.buckets[chosen], self.rates[chosen], self.is_marker[chosen])
+
     def __reduce__(self) -> tuple:
         return Terms, (self.buckets, self.rates, self.is_marker)
 
@@ -73,6 +82,15 @@ class Terms:
         table[self.buckets] = np.arange(_FIRST_TERM, len(self))
         return table
 
+    def held(self, texts: pa.Array) -> pa.Array:
+        """For each text, the positions in ``buckets`` of those that it holds."""
+        words = Words(texts, ALPHANUMERIC)
+        word, bucket = _hashed_terms(words)
+        cells = np.unique(words.owners[word] * len(self) + self._feature_of[bucket])
+        row, feature = np.divmod(cells[cells % len(self) > 0], len(self))
+        positions = (feature - _FIRST_TERM).astype(np.int32)
+        return lists_of(positions, np.bincount(row, minlength=len(texts)))
+
     def rows(self, texts: pa.Array) -> SparseRows:
         """The texts' features: the damped counts of terms, as far as chance does not explain them.
 
@@ -122,8 +140,9 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0. Only texts are features.
 
     Null labels and ids are ignored, of conflicting labels 1 wins, and the exact and near copies of
-    a text count once. If no document is labelled toxic, every text scores 0.5 or less. The model
-    does not depend on how the input is partitioned.
+    a text count once. The toxic texts together never outweigh the harmless ones. So labels of only
+    one kind, such as a list of reported documents, give a warning and a model that scores no text
+    above 0.5. The model does not depend on how the input is partitioned.
 
     Args:
         max_training_rows: The bound on the sample, which is drawn by a hash of the text.
@@ -132,10 +151,23 @@ def fit_toxicity(
     spark = docs.sparkSession
     ship_package(spark)
     sample = distinct_sample(docs, binary_labels(labels, "toxic"), max_training_rows)
-    terms = _telling_terms(sample)
-    cells = text_function(spark, lambda texts: _as_lists(terms.rows(texts)), _CELLS)
+    frequent, is_favoured = _frequent_terms(sample)
+    model = _fitted(sample, frequent[is_favoured], rank)
+    if not (rank and len(frequent.buckets)):
+        return model
+    held = text_function(spark, frequent.held, "array<int>")("text").alias("terms")
+    texts = sample.select("text_hash", "label", _score(sample, model).alias("score"), held)
+    is_paired = interacting_terms(materialize(texts), is_favoured) & ~frequent.is_marker
+    terms = replace(frequent, rates=frequent.rates * ~is_paired)[is_favoured | is_paired]
+    return _fitted(sample, terms, rank) if is_paired.any() else model
+
+
+def _fitted(sample: DataFrame, terms: Terms, rank: int) -> ToxicityModel:
+    cells = text_function(sample.sparkSession, lambda texts: _as_lists(terms.rows(texts)), _CELLS)
     table = sample.withColumn("x", cells("text")).drop("text").toArrow().sort_by("text_hash")
     rows, targets = _from_lists(table["x"].combine_chunks()), table["label"].to_numpy()
+    if len(np.unique(targets)) < 2:
+        log.warning("Without both toxic and harmless labels, no text will count as toxic")
     return ToxicityModel(terms, FactorizationMachine.fit(rows, targets, len(terms), rank))
 
 
@@ -199,11 +231,11 @@ def _held_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bucket.astype(np.int32), np.append(uses, words.counts).astype(np.int32)
 
 
-def _telling_terms(sample: DataFrame) -> Terms:
-    """The buckets that toxic texts favour, by two G-tests: on texts that hold them, and on uses.
+def _frequent_terms(sample: DataFrame) -> tuple[Terms, np.ndarray]:
+    """The buckets that may matter, and which of them toxic texts favour.
 
-    Either alone is misled: the first by long texts, which hold everything, and the second by a
-    text that repeats a word. The buckets that toxic texts favour only in pairs are added.
+    That takes two G-tests, on the texts that hold a bucket and on its uses. Either alone is misled:
+    the first by long texts, which hold everything, and the second by a text that repeats a word.
     """
     bucket, label, held, uses = map(F.col, ("bucket", "label", "held", "uses"))
     toxic_held, toxic_uses = F.col("toxic_held"), F.col("toxic_uses")
@@ -221,7 +253,7 @@ def _telling_terms(sample: DataFrame) -> Terms:
     )
     total = counts.where(bucket == _EVERY_WORD).first()
     if total is None or not 0 < total.toxic_uses < total.uses:
-        return Terms(np.empty(0, np.int64), np.empty(0), np.empty(0, bool))
+        return Terms(np.empty(0, np.int64), np.empty(0), np.empty(0, bool)), np.empty(0, bool)
     presence = _g_statistic(toxic_held, held, total.toxic_held, total.held)
     rate = _g_statistic(toxic_uses, uses, total.toxic_uses, total.uses)
     is_favoured = (
@@ -229,43 +261,15 @@ def _telling_terms(sample: DataFrame) -> Terms:
         & (presence >= _MIN_PRESENCE_EVIDENCE)
         & (rate >= _MIN_RATE_EVIDENCE)
     )
-    # No partner gives more evidence than one that tells the labels of a term's texts exactly.
-    may_pair = -2 * _log_likelihood(toxic_held, held) >= MIN_PAIR_EVIDENCE
     table = (
-        counts.where((bucket != _EVERY_WORD) & (is_favoured | may_pair))
-        .select(bucket.cast("long"), toxic_uses, uses - toxic_uses, is_favoured, may_pair)
+        counts.where((bucket != _EVERY_WORD) & (is_favoured | (held >= _FREQUENT_TEXTS)))
+        .select(bucket.cast("long"), toxic_uses, uses - toxic_uses, is_favoured)
         .toArrow()
         .sort_by("bucket")
     )
-    buckets, in_toxic, in_harmless, favoured, tested = (column.to_numpy() for column in table)
+    buckets, in_toxic, in_harmless, favoured = (column.to_numpy() for column in table)
     toxic_rates, rates = in_toxic / total.toxic_uses, in_harmless / (total.uses - total.toxic_uses)
-    is_marker = favoured & (toxic_rates >= _MARKER_RATIO * rates)
-    sizes = total.held - total.toxic_held, total.toxic_held
-    paired = np.isin(buckets, _paired_buckets(sample, buckets[tested], sizes))
-    rates[paired & ~is_marker] = 0
-    chosen = favoured | paired
-    return Terms(buckets[chosen], rates[chosen], is_marker[chosen])
-
-
-def _paired_buckets(sample: DataFrame, buckets: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
-    """Those of the sorted ``buckets`` that toxic texts favour together with another of them."""
-    if not len(buckets):
-        return buckets
-    spark = sample.sparkSession
-    bits = text_function(spark, partial(_held_bits, buckets), "binary")
-    texts = materialize(sample.select(bits("text").alias("bits"), "label")).toLocalIterator()
-    return buckets[paired_terms(spark, texts, len(buckets), sizes)]
-
-
-def _held_bits(buckets: np.ndarray, texts: pa.Array) -> pa.Array:
-    """For each text, a bit for each of the sorted ``buckets`` that tells whether it holds it."""
-    words = Words(texts, ALPHANUMERIC)
-    word, bucket = _hashed_terms(words)
-    known = np.isin(bucket, buckets, kind="table")
-    byte, bit = np.divmod(np.searchsorted(buckets, bucket[known]), 8)
-    held = np.zeros((len(texts), (len(buckets) + 7) // 8), np.uint8)
-    np.bitwise_or.at(held, (words.owners[word[known]], byte), (128 >> bit).astype(np.uint8))
-    return pa.array([row.tobytes() for row in held], pa.binary())
+    return Terms(buckets, rates, favoured & (toxic_rates >= _MARKER_RATIO * rates)), favoured
 
 
 def _g_statistic(ones: Column, count: Column, all_ones: int, all_count: int) -> Column:

@@ -1,5 +1,6 @@
 import pickle
 from collections import Counter
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -7,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from appgauge.execution import materialize
 from appgauge.llm import queries
+from appgauge.llm.interactions import add_gradients, interacting_terms
 from appgauge.llm.labels import binary_labels, held_out
 from appgauge.llm.models.factorization_machine import FactorizationMachine, SparseRows
-from appgauge.llm.term_pairs import paired_terms
 from appgauge.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
 from appgauge.llm.training_sample import distinct_sample
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashes
@@ -63,11 +65,29 @@ def test_pairs_are_learned_whose_terms_say_nothing_alone(paired):
     assert scored.where((F.col("score") >= THRESHOLD) != (F.col("toxic") == 1)).count() <= 4
 
 
-def test_a_pair_is_found_among_many_terms_and_a_lone_marker_makes_none(spark):
+def test_a_partner_is_found_among_many_terms_and_a_lone_marker_has_none(spark):
     held = np.random.default_rng(0).random((6000, 2500)) < 0.3
-    labels = (held[:, 3] & held[:, 2400]) | held[:, 700]
-    texts = zip(map(bytes, np.packbits(held, 1)), map(int, labels))
-    assert paired_terms(spark, texts, 2500, tuple(np.bincount(labels))).tolist() == [3, 2400]
+    texts = {
+        "text_hash": np.arange(len(held)),
+        "terms": [np.flatnonzero(row).astype(np.int32) for row in held],
+        "label": ((held[:, 3] & held[:, 2400]) | held[:, 700]).astype(np.int32),
+        "score": np.where(held[:, 700], 0.99, 0.3 * held[:, 3]),
+    }
+    known = np.isin(np.arange(2500), [3, 700])
+    found = interacting_terms(materialize(spark.createDataFrame(pa.table(texts))), known)
+    assert np.flatnonzero(found).tolist() == [2400]
+
+
+def test_a_factors_gradient_equals_the_sum_over_all_pairs():
+    terms, mistakes = [[0, 1, 3], [1, 2], [], [3]], np.array([0.8, -0.4, 0.5, -0.1])
+    texts = pa.record_batch({"terms": terms, "label": [1, 0, 1, 0], "score": [0.2, 0.4, 0.5, 0.1]})
+    factors, sums = np.random.default_rng(0).normal(size=(2, 4)), np.zeros((2, 4, 2))
+    add_gradients(sums, texts, factors)
+    pairs = np.zeros((4, 4))
+    for held, mistake in zip(terms, mistakes):
+        for pair in permutations(held, 2):
+            pairs[pair] += mistake / len(held)
+    assert sums[0] == pytest.approx(pairs @ factors.T)
 
 
 def test_the_factor_form_equals_the_sum_over_all_pairs():
@@ -106,8 +126,8 @@ def test_the_model_ignores_partitioning_and_repeated_or_null_labels(spark, paire
     assert np.array_equal(again.machine.factors, model.machine.factors)
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 0), (5, 0), (1, 0)]])
-def test_without_toxic_labels_nothing_is_toxic(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(4, 0), (5, 0), (1, 0)], [(5, 1), (-8, 1)]])
+def test_without_labels_of_both_kinds_nothing_is_toxic(spark, labels):
     docs = documents(spark, odd_rows())
     assert drop_toxic(docs, fit_toxicity(docs, labels_of(spark, labels))).count() == len(odd_rows())
 
