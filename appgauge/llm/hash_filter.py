@@ -9,7 +9,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appgauge.functions.columns import holds
+
 MAX_CELLS = 1 << 22
+MAX_JOINED_CELLS = 1 << 20
 
 # A hash picks one 64-bit cell with its low bits, and one bit there with each six from these on.
 _BIT_FIELDS = (40, 46, 52, 58)
@@ -24,13 +27,8 @@ class HashFilter:
     @classmethod
     def of(cls, frame: DataFrame, column: str, max_cells: int = MAX_CELLS) -> HashFilter:
         """Build the filter on the executors. At most one row per cell is collected."""
-        size = 1 << (min(max(4 * frame.count(), 1), max_cells) - 1).bit_length()
-        bits = (F.expr(f"shiftleft(1L, int(({column} >> {at}) & 63))") for at in _BIT_FIELDS)
-        filled = (
-            frame.groupBy(F.col(column).bitwiseAND(size - 1).alias("cell"))
-            .agg(F.bit_or(reduce(Column.bitwiseOR, bits)).alias("bits"))
-            .toArrow()
-        )
+        size, table = _filled_cells(frame, column, max_cells)
+        filled = table.toArrow()
         cells = np.zeros(size, np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(cells.view(np.uint64))
@@ -42,3 +40,29 @@ class HashFilter:
         for at in _BIT_FIELDS:
             found = found[(cells[found] >> ((hashes[found] >> at) & 63)) & 1 == 1]
         return found
+
+
+def with_may_match(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """Add ``may_match``, which is true at least where the hash in ``column`` is among ``members``.
+
+    This is the same filter in Spark expressions. Its cells, `MAX_JOINED_CELLS` at most, are
+    broadcast, so ``rows`` are never shuffled.
+    """
+    size, cells = _filled_cells(members, column, MAX_JOINED_CELLS)
+    has_all_bits = F.col("bits").bitwiseAND(_bits(column)) == _bits(column)
+    return (
+        rows.join(F.broadcast(cells), F.col(column).bitwiseAND(size - 1) == F.col("cell"), "left")
+        .withColumn("may_match", holds(has_all_bits))
+        .drop("cell", "bits")
+    )
+
+
+def _filled_cells(frame: DataFrame, column: str, max_cells: int) -> tuple[int, DataFrame]:
+    size = 1 << (min(max(4 * frame.count(), 1), max_cells) - 1).bit_length()
+    cells = frame.groupBy(F.col(column).bitwiseAND(size - 1).alias("cell"))
+    return size, cells.agg(F.bit_or(_bits(column)).alias("bits"))
+
+
+def _bits(column: str) -> Column:
+    bits = (F.expr(f"shiftleft(1L, int(({column} >> {at}) & 63))") for at in _BIT_FIELDS)
+    return reduce(lambda some, more: some.bitwiseOR(more), bits)

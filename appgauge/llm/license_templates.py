@@ -12,12 +12,15 @@ class Template:
     Attributes:
         min_coverage: The share of the template's words that a span must have. At 1 the template is
             a phrase, whose words must stand consecutively.
+        key_phrase: Words of the text that a span must have unchanged, because they alone tell it
+            from a related license.
     """
 
     name: str
     label: str
     text: str
     min_coverage: float = 1.0
+    key_phrase: str = ""
 
 
 # The phrases by which web pages most often state their terms.
@@ -55,9 +58,6 @@ NOTICES = tuple(
         "apache-2": """
             Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
             file except in compliance with the License. You may obtain a copy of the License at""",
-        "gpl": """
-            This program is free software: you can redistribute it and/or modify it under the terms
-            of the GNU General Public License as published by the Free Software Foundation""",
         "bsd": """
             Redistribution and use in source and binary forms, with or without modification, are
             permitted provided that the following conditions are met: Redistributions of source
@@ -76,4 +76,17 @@ NOTICES = tuple(
     }.items()
 )
 
-TEMPLATES = (*BASE_PHRASES, *NAMES, *NOTICES)
+# The GNU licenses share one notice, which differs only in the license's name.
+_GNU_NOTICE = """
+    This program is free software: you can redistribute it and/or modify it under the terms of the
+    {} as published by the Free Software Foundation"""
+GNU_NOTICES = tuple(
+    Template(f"{label}-notice", label, _GNU_NOTICE.format(name), 0.7, key_phrase=name)
+    for label, name in {
+        "gpl": "GNU General Public License",
+        "lgpl": "GNU Lesser General Public License",
+        "agpl": "GNU Affero General Public License",
+    }.items()
+)
+
+TEMPLATES = (*BASE_PHRASES, *NAMES, *NOTICES, *GNU_NOTICES)

@@ -5,7 +5,8 @@ votes for its *diagonal*: its place in the document less its place in the templa
 template puts all votes on one diagonal, and an added or dropped word moves the rest to one nearby.
 Neighbouring diagonals are merged into a span, which is verified on the words themselves.
 
-Texts are scanned once, in Spark's generated code, and only the hits are shuffled.
+Texts are scanned once, in Spark's generated code. A filter of bounded size lets only likely hits
+leave the scan, each with its own few words, however many templates there are.
 """
 
 from __future__ import annotations
@@ -18,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from appgauge.execution import broadcast_if_small, materialize
+from appgauge.execution import materialize
+from appgauge.llm.hash_filter import with_may_match
 from appgauge.llm.license_templates import TEMPLATES, Template
 from appgauge.llm.rows import document_key
+from appgauge.operators.skew import spread_join
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Every row yields one more position than it has k-grams, so that none is lost for lack of hits.
 _ROW_MARK = -1
-_TEMPLATE = ("template", "label", "template_words", "min_coverage", "max_drift")
+_TEMPLATE = ("template", "label", "template_words", "min_coverage", "max_drift", "key_places")
 
 
 def scan_licenses(
@@ -41,16 +44,15 @@ def scan_licenses(
     Args:
         gram_words: The k of the k-grams. No template may be shorter.
     """
-    places = broadcast_if_small(_template_places(docs.sparkSession, templates, gram_words))
-    is_hit = F.col("template").isNotNull()
+    places = materialize(_template_places(docs.sparkSession, templates, gram_words))
+    gram = F.when(F.col("may_match"), F.slice("words", F.col("position") + 1, gram_words))
     scanned = materialize(
-        _grams(docs, gram_words)
-        .join(places, "hash", "left")
-        .where(is_hit | (F.col("position") == _ROW_MARK))
-        .withColumn("gram", F.when(is_hit, F.slice("words", F.col("position") + 1, gram_words)))
-        .drop("words", "hash")
+        with_may_match(_grams(docs, gram_words), places, "hash")
+        .where(F.col("may_match") | (F.col("position") == _ROW_MARK))
+        .select("key", "position", "n_words", "hash", gram.alias("gram"))
     )
-    spans = _verified(_merged(_diagonals(scanned.where(is_hit), gram_words)), gram_words)
+    hits = spread_join(scanned.where("hash IS NOT NULL"), places, ["hash"], "key")
+    spans = _verified(_merged(_diagonals(hits, gram_words)), gram_words)
     rows = scanned.where(F.col("position") == _ROW_MARK).select("key", "n_words")
     return rows.join(spans, "key", "left").select(
         "key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans")
@@ -62,18 +64,33 @@ def _template_places(spark: SparkSession, templates: Sequence[Template], size: i
         raise ValueError("Templates are needed, each with a name of its own")
     places = []
     for template in templates:
-        words = re.findall(_WORD, template.text.encode().lower().decode())
+        words = _words(template.text)
         if len(words) < size:
             raise ValueError(f"Template {template.name} has fewer than {size} words")
         # A span may gain or lose as many words in one spot as it may lack in all.
         max_drift = int(len(words) * (1 - template.min_coverage))
         facts = (template.name, template.label, len(words), float(template.min_coverage), max_drift)
+        facts += (_key_places(template, size),)
         places += (
             dict(zip(_TEMPLATE, facts), place=place, expected=words[place : place + size])
             for place in range(len(words) - size + 1)
         )
     hashed = F.xxhash64(*(F.get("expected", index) for index in range(size)))
-    return spark.createDataFrame(pa.Table.from_pylist(places)).withColumn("hash", hashed)
+    typed = {"hash": hashed, "key_places": F.col("key_places").cast("array<long>")}
+    return spark.createDataFrame(pa.Table.from_pylist(places)).withColumns(typed)
+
+
+def _words(text: str) -> list[str]:
+    return re.findall(_WORD, text.encode().lower().decode())
+
+
+def _key_places(template: Template, size: int) -> list[int]:
+    """The places of the k-grams of a template's key phrase."""
+    words, phrase = _words(template.text), _words(template.key_phrase)
+    for start in range(len(words)):
+        if words[start : start + len(phrase)] == phrase and not 0 < len(phrase) < size:
+            return list(range(start, start + len(phrase) - size + 1))
+    raise ValueError(f"The key phrase of {template.name} must be {size} or more of its words")
 
 
 def _grams(docs: DataFrame, size: int) -> DataFrame:
@@ -125,6 +142,7 @@ def _verified(bands: DataFrame, size: int) -> DataFrame:
         bands.withColumn("votes", F.filter("votes", lambda vote: vote.gram == vote.expected))
         .withColumn("coverage", F.size(F.array_distinct(covered)) / F.col("template_words"))
         .where(F.col("coverage") >= F.col("min_coverage"))
+        .where(F.size(F.array_except("key_places", "votes.place")) == 0)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )

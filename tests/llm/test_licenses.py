@@ -1,11 +1,12 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 
-from appgauge.llm import queries
+from appgauge.execution import materialize
+from appgauge.llm import licenses, queries
 from appgauge.llm.definitions import definition
-from appgauge.llm.license_templates import BASE_PHRASES, NOTICES, Template
+from appgauge.llm.license_templates import BASE_PHRASES, GNU_NOTICES, NOTICES, Template
 from appgauge.llm.licenses import scan_licenses
 from tests.llm.corpus import (
     alphanumeric_words,
@@ -13,6 +14,7 @@ from tests.llm.corpus import (
     documents,
     odd_rows,
     prose,
+    shuffles_of,
     sql_rows,
     with_clashes,
 )
@@ -58,6 +60,45 @@ def test_an_edited_notice_is_one_span_but_scraps_are_none(spark):
     assert [span[:2] for span in spans[3]] == [(0, len(words)), (len(words), 2 * len(words))]
 
 
+def plain_spans(text, template):
+    words, wanted = alphanumeric_words(text), alphanumeric_words(template.text)
+    votes = defaultdict(list)
+    for position in range(len(words) - 2):
+        for place in range(len(wanted) - 2):
+            if words[position : position + 3] == wanted[place : place + 3]:
+                votes[position - place].append((position, place))
+    bands, previous = [], None
+    for diagonal in sorted(diagonal for diagonal in votes if len(votes[diagonal]) > 1):
+        if previous is None or diagonal - previous > len(wanted) * (1 - template.min_coverage):
+            bands.append([])
+        bands[-1] += votes[previous := diagonal]
+    for band in bands:
+        coverage = len({place + step for _, place in band for step in range(3)}) / len(wanted)
+        if coverage >= template.min_coverage:
+            yield min(band)[0], max(band)[0] + 3, template.name, template.label, coverage
+
+
+def test_spans_equal_brute_force_and_no_text_is_shuffled(spark, shuffle_joins, monkeypatch):
+    def materialize_unshuffled(frame):
+        assert "key" not in frame.columns or not shuffles_of(frame, ",words:")
+        return materialize(frame)
+
+    monkeypatch.setattr(licenses, "materialize", materialize_unshuffled)
+    random, words = Random(5), alphanumeric_words(NOTICES[0].text) * 2
+    edits = [*["{}"] * 25, "", "{} and", "{} " + prose(0, 14)]
+    texts = [" ".join(random.choice(edits).format(word) for word in words) for _ in range(80)]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), NOTICES[:1])
+    expected = {n: sorted(plain_spans(text, NOTICES[0])) for n, text in enumerate(texts)}
+    assert dict(scanned.select("doc_id", "spans").collect()) == expected
+    assert {len(spans) for spans in expected.values()} == {0, 1, 2}
+
+
+def test_each_gnu_notice_gets_only_its_own_label(spark):
+    scanned = scan_licenses(documents(spark, enumerate(notice.text for notice in GNU_NOTICES)))
+    labels = [{span.label for span in row.spans} for row in sorted(scanned.collect())]
+    assert labels == [{"gpl"}, {"lgpl"}, {"agpl"}]
+
+
 def test_an_empty_table_and_a_template_that_is_too_short(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="fewer than 3 words"):
