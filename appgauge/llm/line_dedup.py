@@ -2,24 +2,30 @@
 
 A rolling hash runs over the hashes of each text's non-blank lines, two lines wide, so it names
 every *seam* between neighbouring lines. A chunk is a run of seams with the lines on both sides.
-It starts where the rolling hash is a multiple of the mean chunk size, and between two seams that
-do not always occur together, which is where a shared passage meets its surroundings or another
-passage. Both rules hold for all occurrences of a seam, so a passage is cut alike wherever it is.
+It starts wherever the rolling hash is a multiple of the mean chunk size. That depends on the two
+lines alone, so a passage is cut alike wherever it stands, and its chunks are counted by their hash.
 
-Only hashes are shuffled to find the chunks. The bytes of a chunk are shuffled only if all its
-seams occur elsewhere, and they alone decide what is a copy.
+A shared passage rarely begins or ends at such a boundary. So the chunks that are no copies are then
+refined: their single seams are counted too, which finds the passage's exact edges.
+
+Only hashes are shuffled to count. Bytes are shuffled only where a hash recurs, and they alone
+decide what is a copy. Most documents that repeat nothing are not shuffled at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from appgauge.execution import materialize, ship_package
-from appgauge.functions.columns import computed_once
+from appgauge.functions.columns import computed_once, named
+from appgauge.llm.hash_filter import with_may_match
 from appgauge.llm.rows import document_key, unused_name
+from appgauge.operators.shaping import union_all
 from appgauge.operators.skew import join_groups
 
 _CUT = pa.struct(
@@ -34,7 +40,8 @@ def remove_repeated_chunks(
     docs: DataFrame,
     mean_chunk_lines: int = 4,
     paragraph_words: int = 50,
-    min_words: int = 8,
+    min_words: int = 0,
+    refine: bool = True,
     report_as: str = "removed",
 ) -> DataFrame:
     """Keep the first occurrence of every chunk, by id and line, and cut all the others out.
@@ -47,97 +54,105 @@ def remove_repeated_chunks(
         mean_chunk_lines: The mean distance between the boundaries that the rolling hash chooses.
         paragraph_words: A line of this many words is an unwrapped paragraph. It is also a chunk
             by itself; shorter lines are only ever removed as part of a chunk of several.
-        min_words: Adjoining repeated chunks stay unless they have this many words together,
-            since a few very short lines also recur by chance.
+        min_words: Adjoining repeated chunks stay unless they have this many words together. Set it
+            where very short lines recur by chance, as in dialogue or code.
+        refine: Whether to look for edges and paragraphs too, or for whole chunks only.
 
     Returns:
         ``docs`` with ``text`` cleaned, and in column ``report_as`` the ``(first_line, last_line)``
         ranges that were cut, as inclusive line numbers of the original text, from 0.
     """
     ship_package(docs.sparkSession)
-    seams = materialize(_seams(docs, paragraph_words))
-    repeated = join_groups(
-        seams,
-        ["hash"],
-        "key",
-        F.count("*").alias("frequency"),
-        F.sum(F.hash("key", "first_line")).alias("starts"),
-        F.sum(F.hash("key", "last_line")).alias("ends"),
-        then=lambda hashes: hashes.where(F.col("frequency") > 1).drop("frequency"),
-    )
+    chunks = materialize(_content_defined_chunks(docs, mean_chunk_lines, paragraph_words))
+    suspects, key_hash = materialize(_suspects(chunks, refine)), F.xxhash64("key").alias("hash")
     # Both uses of `chunked` take the row as one value, so that Spark shuffles the texts only once.
     whole = docs.select(document_key().alias("key"), F.array(F.struct("*")).alias("row"))
-    chunked = whole.join(_chunks(repeated, mean_chunk_lines), "key", "left")
+    sorted_out = with_may_match(whole.select("*", key_hash), suspects.select(key_hash), "hash")
+    chunked = sorted_out.where("may_match").join(suspects, "key", "left")
     row = F.element_at("row", 1)
 
     kept = _chunks_to_keep(chunked.select("key", "chunks", row.text.alias("text")), paragraph_words)
     copies = F.coalesce(F.array_except("chunks", "kept"), F.col("chunks"))
     cut = unused_name(docs, "cut")
     outcome = computed_once(**{cut: _cut_out(row.text, copies, min_words)})
+    cleaned = chunked.join(kept, "key", "left").select(row.alias("row"), outcome)
     return (
-        chunked.join(kept, "key", "left")
-        .select(row.alias("row"), outcome)
+        union_all([cleaned, sorted_out.where("NOT may_match").select(row.alias("row"))])
         .select("row.*", cut)
         .withColumn("text", F.coalesce(f"{cut}.text", "text"))
-        .withColumn(report_as, F.col(f"{cut}.removed"))
+        .withColumn(report_as, F.coalesce(f"{cut}.removed", F.array()))
         .drop(cut)
     )
 
 
-def _line_range(first: Column | str, last: Column | str) -> Column:
-    return F.named_struct(F.lit("first_line"), first, F.lit("last_line"), last)
+def _hashed_lines(first: Column, last: Column, hashed: Column) -> Column:
+    return F.struct(*named(first_line=first, last_line=last, hash=hashed))
+
 
+def _content_defined_chunks(docs: DataFrame, mean_lines: int, paragraph_words: int) -> DataFrame:
+    """Each chunk's ``key``, ``first_line``, ``last_line`` and ``hash``, and its ``parts`` alike.
 
-def _seams(docs: DataFrame, paragraph_words: int) -> DataFrame:
-    """``(key, first_line, last_line, hash)`` for each seam and each possible paragraph."""
+    The parts are its seams and its possible paragraphs. A text's only line is a chunk by itself.
+    """
     described = F.transform(
         F.split("text", "\n"),
         lambda line, number: F.struct(
-            number.alias("number"),
-            F.xxhash64(line).alias("hash"),
+            *named(number=number, hash=F.xxhash64(line)),
             (F.btrim(line, F.lit(" \t\r")) == "").alias("blank"),
             (F.octet_length(line) >= 2 * paragraph_words - 1).alias("long"),
         ),
     )
-    lines = docs.select(
-        document_key().alias("key"), F.filter(described, lambda line: ~line.blank).alias("lines")
-    ).select("key", "lines", F.posexplode_outer("lines").alias("index", "line"))
-    line, following = F.col("line"), F.get("lines", F.col("index") + 1)
-    # A cyclic polynomial: each step rotates the hash by a bit and takes in the next line.
-    rotated = F.shiftleft(line.hash, 1).bitwiseOR(F.shiftrightunsigned(line.hash, 63))
-    seam = F.struct(
-        following.number.alias("last_line"), rotated.bitwiseXOR(following.hash).alias("hash")
-    )
-    paragraph = F.struct(line.number.alias("last_line"), F.when(line.long, line.hash).alias("hash"))
-    return lines.select(
-        "key", line.number.alias("first_line"), F.inline(F.array(seam, paragraph))
-    ).where(F.col("hash").isNotNull())
 
+    def seam(line: Column, following: Column) -> Column:
+        # A cyclic polynomial: each step rotates the hash by a bit and takes in the next line.
+        rotated = F.shiftleft(line.hash, 1).bitwiseOR(F.shiftrightunsigned(line.hash, 63))
+        return _hashed_lines(line.number, following.number, rotated.bitwiseXOR(following.hash))
 
-def _chunks(repeated: DataFrame, mean_chunk_lines: int) -> DataFrame:
-    """Join each document's repeated seams into ``chunks``, an array of line ranges.
+    def paragraph(line: Column) -> Column:
+        return _hashed_lines(line.number, line.number, F.when(line.long, line.hash))
+
+    def boundary(seam: Column, index: Column) -> Column:
+        return F.when((index == 0) | (F.pmod(seam.hash, F.lit(mean_lines)) == 0), index)
+
+    def chunk(start: Column, next_start: Column) -> Column:
+        end = F.coalesce(next_start, F.size("lines") - 1)
+        first, last = (F.get("lines", index).number for index in (start, end))
+        paragraphs = F.transform(F.slice("lines", start + 1, end - start + 1), paragraph)
+        own_paragraphs = F.slice(paragraphs, 1, end - start + next_start.isNull().cast("int"))
+        parts = F.concat(F.slice("seams", start + 1, end - start), own_paragraphs)
+        content = F.xxhash64(F.slice("all_lines", first + 1, last - first + 1)["hash"])
+        return F.struct(
+            *named(first_line=first, last_line=last, hash=content),
+            F.filter(parts, lambda part: part.hash.isNotNull()).alias("parts"),
+        )
+
+    def with_next(name: str, combine: Callable[[Column, Column], Column]) -> Column:
+        return F.zip_with(name, F.slice(name, 2, F.size(name)), combine)
 
-    ``starts`` and ``ends`` are digests of all the places where a seam starts and ends. Two seams
-    always occur together if the second starts at just the places where the first ends.
-    """
-    seams = repeated.distinct().withColumn("alone", F.col("first_line") == F.col("last_line"))
-    in_order = Window.partitionBy("key").orderBy("alone", "first_line")
-    continues = (
-        ~F.col("alone")
-        & (F.lag("last_line").over(in_order) == F.col("first_line"))
-        & (F.lag("ends").over(in_order) == F.col("starts"))
-        & (F.pmod("hash", F.lit(mean_chunk_lines)) != 0)
-    )
     return (
-        seams.withColumn("boundary", F.when(continues, 0).otherwise(1))
-        .withColumn("chunk", F.sum("boundary").over(in_order))
-        .groupBy("key", "chunk")
-        .agg(_line_range(F.min("first_line"), F.max("last_line")).alias("lines"))
-        .groupBy("key")
-        .agg(F.collect_list("lines").alias("chunks"))
+        docs.select(document_key().alias("key"), described.alias("all_lines"))
+        .withColumn("lines", F.filter("all_lines", lambda line: ~line.blank))
+        .withColumn("seams", with_next("lines", seam))
+        .withColumn("starts", F.array_compact(F.transform("seams", boundary)))
+        .select("key", F.inline(with_next("starts", chunk)))
     )
 
 
+def _suspects(chunks: DataFrame, refine: bool) -> DataFrame:
+    """Per document, ``chunks``: the line ranges whose hash also occurs elsewhere."""
+    lines, place = F.struct("first_line", "last_line"), F.struct("key", "first_line")
+    recurs = (F.count("*") > 1).alias("recurs")
+    with_first = join_groups(chunks, ["hash"], "key", recurs, F.min(place).alias("first"))
+    uncopied_parts = F.when(place == F.col("first"), F.col("parts"))
+    counted = materialize(with_first.withColumn("parts", uncopied_parts).drop("first", "hash"))
+    found = counted.where("recurs")
+    if refine:
+        parts = counted.select("key", F.inline("parts"))
+        edges = join_groups(parts, ["hash"], "key", recurs, then=lambda seen: seen.where("recurs"))
+        found = union_all([found, edges])
+    return found.groupBy("key").agg(F.collect_set(lines).alias("chunks"))
+
+
 def _chunks_to_keep(chunked: DataFrame, paragraph_words: int) -> DataFrame:
     """Per document, ``kept``: its chunks whose bytes occur nowhere earlier, and its short lines."""
     chunk = F.col("chunk")

@@ -1,6 +1,9 @@
 from collections import Counter
 from random import Random
 
+import pytest
+from xxhash import xxh64_intdigest
+
 from appgauge.llm.line_dedup import remove_repeated_chunks
 from tests.llm.corpus import (
     CLASHING,
@@ -66,10 +69,11 @@ def test_a_single_line_goes_only_if_it_is_a_whole_paragraph(spark):
     assert cleaned(spark, texts) == [texts[0], texts[1][:2], texts[2][:2]]
 
 
-def test_tiny_chunks_and_reordered_lines_stay(spark):
+def test_reordered_lines_stay_and_tiny_chunks_only_on_request(spark):
     passage = lines("shared", 4)
     texts = [["Yes.", "No.", *passage], [*reversed(passage), "Yes.", "No."]]
-    assert cleaned(spark, texts) == texts
+    assert cleaned(spark, texts) == [texts[0], texts[1][:4]]
+    assert cleaned(spark, texts, min_words=8) == texts
 
 
 def test_equal_hashes_are_not_enough(spark):
@@ -101,6 +105,35 @@ def test_only_repeated_line_pairs_go_and_every_line_survives_somewhere(spark):
     assert set(sum(result, [])) == set(sum(texts, []))
 
 
+def plain_dedup(texts, refine):
+    seen_chunks, seen_parts = set(), set()
+    for text in texts:
+        numbers = [number for number, line in enumerate(text) if line.strip()]
+        hashes = [xxh64_intdigest(text[number].encode(), 42) for number in numbers]
+        rolling = [(one << 1 | one >> 63) ^ other for one, other in zip(hashes, hashes[1:])]
+        starts = numbers[:1] + [n for n, value in zip(numbers[1:], rolling[1:]) if value % 4 == 0]
+        pieces = [(seen_chunks, *ends) for ends in zip(starts, starts[1:] + numbers[-1:])]
+        if refine:
+            pieces += [(seen_parts, *ends) for ends in zip(numbers * 2, numbers + numbers[1:])]
+        gone = set()
+        for seen, first, last in pieces:
+            content = "\n".join(text[first : last + 1])
+            if content in seen and (first < last or len(content.split()) >= 50):
+                gone.update(range(first, last + 1))
+            seen.add(content)
+        yield [line for number, line in enumerate(text) if number not in gone]
+
+
+@pytest.mark.parametrize("refine", [False, True])
+def test_chunks_and_their_refinement_equal_a_plain_version(spark, refine):
+    random = Random(2)
+    passages = [lines(seed, 1 + seed % 15, random.choice([2, 9, 60])) for seed in range(30)]
+    passages += [["", "Home", " "], ["Home"]]
+    texts = [sum(random.choices(passages, k=random.randint(1, 4)), []) for _ in range(90)]
+    expected = ["\n".join(text) for text in plain_dedup(texts, refine)]
+    assert ["\n".join(text) for text in cleaned(spark, texts, refine=refine)] == expected
+
+
 def test_odd_rows_and_clashing_columns_come_back_unchanged(spark):
     result = remove_repeated_chunks(with_clashes(documents(spark, odd_rows())), report_as="gone")
     assert result.columns == ["doc_id", "text", *CLASHING, "gone"]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from appgauge.execution import materialize
 from tests.llm.corpus import documents, odd_rows, plain_encoder, prose, with_clashes
 
 # Made up for the test.
@@ -54,6 +55,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all((row.n_chars, row.removed) == (len(row.text), "mine") for row in rows)
 
 
+def test_only_the_edited_lines_of_a_near_copy_stay(spark):
+    first, *rest = PASSAGE.split("\n")
+    docs = documents(spark, [(1, PASSAGE), (2, "\n".join([f"{first} edited", *rest]))])
+    cut = materialize(corpus_pipeline.line_dedup(spark, docs, ""))
+    kept = corpus_pipeline.simhash_near_dedup(spark, cut, "")
+    assert sorted(kept.collect()) == [(1, PASSAGE), (2, f"{first} edited")]
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_a_run_packs_exactly_the_survivors(spark, tmp_path, is_empty):
     rows, survivors = ({}, {}) if is_empty else (CLEAN | TOXIC | PLANTED, SURVIVORS)
