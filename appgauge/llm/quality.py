@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.execution import materialize, ship_package
+from appgauge.execution import ship_package
 from appgauge.llm.labels import binary_labels
-from appgauge.llm.models.isolation_forest import ROWS_PER_TREE, IsolationForest
+from appgauge.llm.models.isolation_forest import IsolationForest
 from appgauge.llm.rows import sample_by_hash
 
 MIN_WORDS = 20
@@ -50,25 +50,21 @@ def fit_quality_model(
 ) -> QualityModel:
     """Grow the forest on a sample, and calibrate its threshold on all labelled rows.
 
-    The threshold misjudges the fewest labelled rows among those that pass the fixed rules. Null
-    labels and ids are ignored, and of conflicting labels 1 wins. The model does not depend on how
-    the input is partitioned.
+    Labels never shape the forest. The threshold misjudges the fewest labelled rows among those that
+    pass the fixed rules, and is the middle one of equally good ones. Null labels and ids are
+    ignored, and of conflicting labels 1 wins. The model does not depend on the partitioning.
 
     Args:
         statistics: The result of `with_rule_statistics`.
         labels: ``doc_id`` and ``quality``, which is 1 for a good document and 0 for junk.
-        max_training_rows: The bound on the sample. It is drawn by hash from the labelled rows, or
-            from all rows if too few are labelled to grow a tree on.
+        max_training_rows: The bound on the sample. It is drawn by hash from all rows.
     """
     rows = statistics.select(
         "doc_id", _features().alias("features"), _fails_rules().alias("base_failed")
     )
-    labelled = materialize(rows.join(binary_labels(labels, "quality"), "doc_id"))
-    sample = _sample(labelled, max_training_rows)
-    if len(sample) < ROWS_PER_TREE:
-        sample = _sample(rows, max_training_rows)
-    forest = IsolationForest.fit(sample, seed=seed)
+    forest = IsolationForest.fit(_sample(rows, max_training_rows), seed=seed)
 
+    labelled = rows.join(binary_labels(labels, "quality"), "doc_id")
     score = _anomaly_score(statistics.sparkSession, forest, F.col("features"))
     tallies = (
         labelled.where(~F.col("base_failed"))

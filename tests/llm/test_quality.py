@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 
 from appgauge.execution import materialize
 from appgauge.llm.labels import held_out
+from appgauge.llm.models.isolation_forest import IsolationForest
 from appgauge.llm.quality import UNCALIBRATED_THRESHOLD, fit_quality_model, judge_quality
 from appgauge.llm.queries import read_table
 from appgauge.llm.text_statistics import count_block, with_rule_statistics
@@ -73,6 +75,36 @@ def test_the_calibrated_threshold_holds_on_unseen_labels(spark, large_sample_dir
     assert outcomes[1, False] <= 0.03 * outcomes[1, True]
 
 
+def test_labels_set_only_the_threshold_and_ties_take_the_middle(spark):
+    rows = [(index, prose(index, 60)) for index in range(400)]
+    rows.append((-1, prose(0, 60).upper().replace(" ", "$$$ ")))
+    statistics = materialize(with_rule_statistics(documents(spark, rows)))
+    labels = statistics.selectExpr("doc_id", "int(doc_id >= 0) AS quality")
+    few, many = (fit_quality_model(statistics, labels.where(f"doc_id < {n}")) for n in (1, 300))
+    assert np.array_equal(few.forest.trees.threshold, many.forest.trees.threshold)
+    junk, good = judge_quality(statistics, few).orderBy("doc_id").take(2)
+    assert few.threshold == pytest.approx((junk.anomaly_score + good.anomaly_score) / 2, abs=0.002)
+
+
+def test_scores_equal_a_plain_walk_down_the_trees():
+    rows = np.random.default_rng(0).normal(size=(32, 3))
+    forest = IsolationForest.fit(rows, count=5)
+
+    def usual_path(size):
+        return 2 * sum(1 / n for n in range(1, size)) - 2 * (size - 1) / size
+
+    def path(row, tree, node=1, members=rows):
+        if node >= 32 or np.isinf(threshold := forest.trees.threshold[tree, node]):
+            return usual_path(len(members))
+        feature = forest.trees.feature[tree, node]
+        right = row[feature] > threshold
+        beside = members[(members[:, feature] > threshold) == right]
+        return 1 + path(row, tree, 2 * node + right, beside)
+
+    paths = np.array([np.mean([path(row, tree) for tree in range(5)]) for row in rows])
+    assert forest.anomaly_scores(rows) == pytest.approx(2 ** (-paths / usual_path(32)))
+
+
 def test_an_empty_table(spark, no_labels):
     statistics = with_rule_statistics(documents(spark, []))
     assert judge_quality(statistics, fit_quality_model(statistics, no_labels)).collect() == []
