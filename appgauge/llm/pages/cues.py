@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from typing import NamedTuple
 
 # For each part of a page: its tags, and the usual words in its class, id and role attributes.
 PARTS = {
@@ -20,21 +21,47 @@ PARTS = {
 }
 CUE = {part: 1 << index for index, part in enumerate(PARTS)}
 BOILERPLATE = sum(CUE.values()) - CUE["content"]
+# Words that tell only where or how a part is shown. Beside any other word a cue is loose, because
+# the name may be about a topic: "side-panel" is a sidebar, but "side-effects" is not.
+LAYOUT_WORDS = """area bar block bottom box btn button buttons container count global inline inner
+    item label left link links list outer page panel primary reader right secondary section site
+    slot top unit user wrap wrapper""".split()
+LOOSE_ID, LOOSE_CLASS, PLAIN_ID, PLAIN = range(1, 5)
 
 _TAG_CUES = {tag: CUE[part] for part, (tags, _) in PARTS.items() for tag in tags.split()}
 _WORD_CUES = {word: CUE[part] for part, (_, words) in PARTS.items() for word in words.split()}
+_KNOWN_WORDS = {*_WORD_CUES, *LAYOUT_WORDS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Description(NamedTuple):
+    """An element's `CUE` bits, its style (the tag and first class), and whether it is hidden.
+
+    ``naming`` is how plainly it calls itself boilerplate, from `LOOSE_ID` to `PLAIN`, or else 0.
+    """
+
+    cues: int = 0
+    naming: int = 0
+    style: str = ""
+    hidden: bool = False
+
+
 @lru_cache(maxsize=2048)
-def describe(tag: str, attributes: str) -> tuple[int, str, bool]:
-    """An element's `CUE` bits, its style (the tag and first class), and whether it is hidden."""
+def describe(tag: str, attributes: str) -> Description:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     cues = _TAG_CUES.get(tag, 0)
-    names = [values.get(name, "") for name in ("class", "id", "role")] + [tag] * ("-" in tag)
-    for word in _WORD.findall(" ".join(names)):
-        cues |= _WORD_CUES.get(word.lower(), 0)
-    style = " ".join([tag, *values.get("class", "").split()[:1]])
-    return cues, style, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    naming = PLAIN if cues & BOILERPLATE else 0
+    classes = values.get("class", "").split()
+    names = [(name, LOOSE_CLASS, PLAIN) for name in (*classes, values.get("role", ""))]
+    names += [(values.get("id", ""), LOOSE_ID, PLAIN_ID)] + [(tag, PLAIN, PLAIN)] * ("-" in tag)
+    for name, loosely, plainly in names:
+        words = {word.lower() for word in _WORD.findall(name)}
+        own = sum({_WORD_CUES.get(word, 0) for word in words})
+        if own & BOILERPLATE:
+            is_plain = all(word in _KNOWN_WORDS or len(word) < 3 for word in words)
+            naming = max(naming, plainly if is_plain else loosely)
+        cues |= own
+    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    return Description(cues, naming, " ".join([tag, *classes[:1]]), hidden)

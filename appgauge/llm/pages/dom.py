@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-from appgauge.llm.pages.cues import describe
+from appgauge.llm.pages.cues import Description, describe
 
-TEXT = "#text"
+TEXT, PHRASE = "#text", "#phrase"
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
@@ -19,6 +20,9 @@ _MARKUP = re.compile(
 )
 # Python refuses to convert a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+# Attributes that can hide or name an inline element.
+_TELLING = re.compile(r"hidden|none|class|\bid\b|role", re.IGNORECASE)
+_PLAIN = Description()
 # Elements by how HTML lays them out. The content of raw and opaque ones is never page text.
 _RAW = {"script", "style", "textarea"}
 _OPAQUE = set(
@@ -43,17 +47,35 @@ _CLOSES = {
 _END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.I) for tag in _RAW | _OPAQUE}
 
 
+class Phrase(NamedTuple):
+    """Text of a block that lies in an inline element with a ``node`` of its own."""
+
+    node: int
+    text: str
+
+
 class Node(NamedTuple):
-    """An element or a block of text. ``parent`` is an index, and a root's is its own."""
+    """An element or a block of text. ``parent`` is an index, and a root's is its own.
+
+    An inline element that is named like boilerplate is a node too, so that it can be left out
+    without splitting its block. The block's ``text`` lacks it, and ``pieces`` tell where it stood.
+    """
 
     parent: int
     depth: int
     tag: str
     cues: int = 0
+    naming: int = 0
     style: str = ""
     text: str = ""
     link_chars: int = 0
     inline_tags: int = 0
+    pieces: tuple[str | Phrase, ...] = ()
+
+
+def collapsed(pieces: Iterable[str]) -> str:
+    """The pieces as one text, with single spaces."""
+    return " ".join("".join(pieces).split())
 
 
 def parse_page(html: str, nodes: list[Node]) -> None:
@@ -90,6 +112,17 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
     yield html[position:], "", "", ""
 
 
+@dataclass
+class _OpenPhrase:
+    """A named inline element, how far its block had got, and how many of its tag are open."""
+
+    tag: str
+    description: Description
+    first_piece: int
+    link_chars: int
+    nesting: int = 1
+
+
 class _TreeBuilder:
     """The open elements, and the block of text that is being read."""
 
@@ -98,7 +131,8 @@ class _TreeBuilder:
         # Each open element's tag and node. Hidden elements, and all inside them, have no node.
         self._stack: list[tuple[str, int | None]] = [("", len(nodes))]
         self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
+        self._pieces: list[str | Phrase] = []
+        self._phrase: _OpenPhrase | None = None
         self._link_chars = self._inline_tags = self._link_depth = 0
         nodes.append(Node(len(nodes), 0, "body"))
 
@@ -115,26 +149,30 @@ class _TreeBuilder:
             if tag == "a" and "href" in attributes.lower():
                 self._link_depth = len(self._stack)
         else:
-            self.end_block()
-            while self._stack[-1][0] in _CLOSES.get(tag, ("p",)):
-                self._pop()
+            self._start_block(tag)
         if tag in _VOID:
             return
-        parent = self._stack[-1][1]
-        plain = inline and "hidden" not in attributes and "none" not in attributes
-        cues, style, hidden = (0, "", False) if plain else describe(tag, attributes)
-        if hidden or parent is None:
+        is_plain = inline and not _TELLING.search(attributes)
+        description = _PLAIN if is_plain else describe(tag, attributes)
+        if description.hidden or self._stack[-1][1] is None:
             self._push(tag, None)
         elif not inline:
-            self._nodes.append(Node(parent, len(self._stack), tag, cues, style))
-            self._push(tag, len(self._nodes) - 1)
+            self._push(tag, self._add_element(tag, description))
+        elif self._phrase:
+            self._phrase.nesting += tag == self._phrase.tag
+        elif description.naming and not self._open_tags["pre"]:
+            self._phrase = _OpenPhrase(tag, description, len(self._pieces), self._link_chars)
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
         elif tag in HEADINGS and self._stack[-1][0] in HEADINGS:
             tag = self._stack[-1][0]
-        if self._open_tags[tag]:
+        if self._phrase and tag == self._phrase.tag and self._stack[-1][1] is not None:
+            self._phrase.nesting -= 1
+            if not self._phrase.nesting:
+                self._end_phrase()
+        elif self._open_tags[tag]:
             while self._pop() != tag:
                 pass
         elif tag not in _INLINE:
@@ -142,13 +180,49 @@ class _TreeBuilder:
 
     def end_block(self) -> None:
         parent = self._stack[-1][1]
+        if parent is not None and self._phrase:
+            self._end_phrase()
         if parent is None or not self._pieces:
             return
-        if text := " ".join("".join(self._pieces).split()):
-            linked, depth = min(self._link_chars, len(text)), len(self._stack)
-            self._nodes.append(Node(parent, depth, TEXT, 0, TEXT, text, linked, self._inline_tags))
+        own = [piece for piece in self._pieces if isinstance(piece, str)]
+        text, pieces = collapsed(own), tuple(self._pieces) * (len(own) < len(self._pieces))
+        if text or pieces:
+            content = (text, min(self._link_chars, len(text)), self._inline_tags, pieces)
+            self._nodes.append(Node(parent, len(self._stack), TEXT, 0, 0, TEXT, *content))
         self._pieces, self._link_chars, self._inline_tags = [], 0, 0
 
+    def _start_block(self, tag: str) -> None:
+        """End what a block's start tag ends. A named inline element around it becomes a block."""
+        closed, phrase = _CLOSES.get(tag, ("p",)), self._phrase
+        if phrase and self._stack[-1][1] is not None and self._stack[-1][0] not in closed:
+            inside, linked = self._take_phrase()
+            self.end_block()
+            self._push(phrase.tag, self._add_element(phrase.tag, phrase.description))
+            self._pieces, self._link_chars = inside, linked
+        self.end_block()
+        while self._stack[-1][0] in closed:
+            self._pop()
+
+    def _add_element(self, tag: str, description: Description) -> int:
+        self._nodes.append(Node(self._stack[-1][1], len(self._stack), tag, *description[:3]))
+        return len(self._nodes) - 1
+
+    def _take_phrase(self) -> tuple[list[str], int]:
+        """Take the open phrase's pieces and linked characters out of the block."""
+        phrase, self._phrase = self._phrase, None
+        taken = self._pieces[phrase.first_piece :], self._link_chars - phrase.link_chars
+        self._pieces, self._link_chars = self._pieces[: phrase.first_piece], phrase.link_chars
+        return taken
+
+    def _end_phrase(self) -> None:
+        description = self._phrase.description
+        inside, linked = self._take_phrase()
+        if text := collapsed(inside):
+            element, depth = self._add_element(PHRASE, description), len(self._stack) + 1
+            inside = [Phrase(element + 1, "".join(inside))]
+            self._nodes.append(Node(element, depth, TEXT, 0, 0, TEXT, text, min(linked, len(text))))
+        self._pieces += inside
+
     def _push(self, tag: str, node: int | None) -> None:
         self._stack.append((tag, node))
         self._open_tags[tag] += 1

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from appgauge.execution import ship_package
 from appgauge.llm.models.boosted_trees import fit_boosted_trees
 from appgauge.llm.models.trees import Trees
+from appgauge.llm.pages.dom import Phrase, collapsed
 from appgauge.llm.pages.features import Forest, node_features
 from appgauge.llm.rows import sample_by_hash
 from appgauge.llm.words import lists_of
@@ -60,8 +61,9 @@ def extract_main_text(pages: DataFrame, model: Trees) -> DataFrame:
     """``pages`` with ``text``: the article in ``html``, a block per line, in page order.
 
     Character references are decoded, and white space in a block becomes one space. A line break
-    ends a block. Hidden elements are left out. A null or empty page, or one without an article,
-    gives an empty text; broken markup and unclosed elements never fail.
+    ends a block. Hidden elements are left out, and an inline advert or notice leaves the rest of
+    its block whole. A null or empty page, or one without an article, gives an empty text; broken
+    markup and unclosed elements never fail.
     """
     extract = text_function(pages.sparkSession, partial(main_texts, model), "string")
     return pages.withColumn("text", extract("html"))
@@ -73,13 +75,39 @@ def main_texts(model: Trees, pages: pa.Array) -> pa.Array:
     if lines:
         forest = Forest(pages.to_pylist())
         chosen = decode(forest, model.total(node_features(forest)))
-        for node in np.flatnonzero(chosen & (forest.chars > 0)).tolist():
-            lines[forest.page[node]].append(forest.texts[node])
+        is_block = forest.is_a("text") & ~forest.is_a("phrase")[forest.parent]
+        for node in np.flatnonzero(is_block & chosen[forest.parent]).tolist():
+            if line := _chosen_text(forest, node, chosen):
+                lines[forest.page[node]].append(line)
     return pa.array(map("\n".join, lines), pa.string())
 
 
+def _chosen_text(forest: Forest, block: int, chosen: np.ndarray | dict[int, bool]) -> str:
+    """What is chosen of a block's own text and of the phrases in it."""
+    if not forest.pieces[block]:
+        return forest.texts[block] if chosen[block] else ""
+    owned = (Phrase(block, p) if isinstance(p, str) else p for p in forest.pieces[block])
+    return collapsed(text for node, text in owned if chosen[node])
+
+
+def _main_nodes(forest: Forest, wanted: list[set[str]]) -> np.ndarray:
+    """The blocks and phrases that make up the ``wanted`` lines of their page."""
+    is_main = np.zeros(len(forest.node), bool)
+    is_block = forest.is_a("text") & ~forest.is_a("phrase")[forest.parent]
+    for block in np.flatnonzero(is_block).tolist():
+        phrases = [piece.node for piece in forest.pieces[block] if isinstance(piece, Phrase)]
+        for with_phrases in (False, True):
+            choice = {block: True} | dict.fromkeys(phrases, with_phrases)
+            if _chosen_text(forest, block, choice) in wanted[forest.page[block]]:
+                is_main[[*choice]] = [*choice.values()]
+    return is_main
+
+
 def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
-    """The nodes with the highest total log-odds among all sets that hold each node's parent."""
+    """The nodes with the highest total log-odds among all sets that hold each node's parent.
+
+    Of equally good sets it is the smallest: a subtree that adds exactly nothing is left out.
+    """
     best = log_odds.copy()
     for level in reversed(forest.levels):
         np.add.at(best, forest.parent[level], np.maximum(best[level], 0))
@@ -93,7 +121,6 @@ def _labelled_nodes(per_page: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     for rows, pages in row_blocks(batches, "html"):
         forest, hashes = Forest(pages.to_pylist()), rows["page"].to_numpy()
         wanted = [set(text.split("\n")) - {""} for text in rows["text"].to_pylist()]
-        is_main = [text in wanted[page] for text, page in zip(forest.texts, forest.page.tolist())]
         own_nodes = np.split(forest.node, np.flatnonzero(forest.depth == 0)[1:])
         drawn = np.concatenate(
             [
@@ -105,7 +132,7 @@ def _labelled_nodes(per_page: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch(
             {
                 "page": hashes[forest.page[drawn]],
-                "label": (forest.below(np.array(is_main)) > 0)[drawn].astype(np.int32),
+                "label": (forest.below(_main_nodes(forest, wanted)) > 0)[drawn].astype(np.int32),
                 "features": lists_of(features.ravel(), np.full(len(drawn), features.shape[1])),
             }
         )

@@ -7,13 +7,14 @@ from functools import cached_property
 
 import numpy as np
 
-from appgauge.llm.pages.cues import BOILERPLATE, CUE
-from appgauge.llm.pages.dom import HEADINGS, TEXT, Node, parse_page
+from appgauge.llm.pages.cues import BOILERPLATE, CUE, LOOSE_ID
+from appgauge.llm.pages.dom import HEADINGS, PHRASE, TEXT, Node, parse_page
 from appgauge.llm.words import offsets_of
 
 # Tags that format text. Any other element is a container, which lays the page out.
 _KINDS = {
     "text": {TEXT},
+    "phrase": {PHRASE},
     "paragraph": {"p"},
     "title": {"h1"},
     "heading": HEADINGS - {"h1"},
@@ -39,6 +40,8 @@ class Forest:
         self.texts, self.node = columns.text, np.arange(len(nodes))
         self.parent, self.depth = np.array(columns.parent), np.array(columns.depth)
         self.cues, self.link_chars = np.array(columns.cues), np.array(columns.link_chars)
+        self.pieces, self.naming = columns.pieces, np.array(columns.naming)
+        self.is_section = np.array([tag == "section" for tag in columns.tag])
         self.chars = np.array([*map(len, columns.text)])
         self.tags = np.array(columns.inline_tags) + (self.chars == 0)
         self.kind = np.array([_KIND_OF.get(tag, -1) for tag in columns.tag])
@@ -150,7 +153,11 @@ def _landmarks(
     wraps_page = titled[part] & (page_share[part] > 0.5)
     in_content = content[part] != forest.root
     heads_article = in_content & (forest.cues[part] & BOILERPLATE == CUE["header"])
-    aside = (part != forest.root) & ~wraps_page & ~heads_article
+    # An id such as "side-effects" on a titled stretch of prose is an anchor, not a part's name.
+    has_heading = forest.is_a("heading")[np.minimum(node + 1, forest.end - 1)]
+    is_anchor = (forest.naming == LOOSE_ID) & (has_heading | forest.is_a("heading"))
+    names_topic = in_content & (is_anchor & (link_density < 0.5))[part]
+    aside = (part != forest.root) & ~wraps_page & ~heads_article & ~names_topic
 
     rank = np.select([forest.is_a("title"), forest.is_a("heading")], [2, 1], 0)
     headline = forest.best_of_page(rank * ~aside * (link_density < 0.5))
@@ -164,6 +171,10 @@ def _landmarks(
     columns = [
         *(forest.cues[part] & cue > 0 for cue in CUE.values()),
         aside,
+        names_topic,
+        in_content,
+        forest.naming[part],
+        *(values[at] for values in (has_heading, forest.is_section) for at in (part, container)),
         forest.kind[part] < 0,
         part != forest.root,
         page_share[part],

@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from appgauge.execution import ship_package
-from appgauge.llm.pages.cues import PARTS
+from appgauge.llm.pages.cues import LAYOUT_WORDS, PARTS
+
+_INLINE_PARTS = ("advert", "advert", "notice", "comments", "links")
 
 
 def sample_layouts(spark: SparkSession, count: int = 4000, first_seed: int = 0) -> DataFrame:
@@ -98,7 +100,8 @@ class Layout:
             shape = self._paragraph if self._chance(0.93) else self._box("{}", "p")
             blocks.append(shape.format(self._kept(1, self._pick(4, 30, 80, 200))))
             blocks.append(self._some(0.06, self._heading, self._inset, self._inset))
-            blocks.append(self._some(0.015, self._links, self._form))
+            blocks.append(self._some(0.015, self._links, self._form, self._inline_boilerplate))
+            blocks.append(self._some(0.12 if most > 2 else 0.06, self._section))
             # Inside an article, prose that nothing names as foreign belongs to the article.
             if self._named == 1:
                 blocks.append(self._some(0.04, self._advert, self._notice, self._sidebar))
@@ -106,8 +109,24 @@ class Layout:
                 blocks.append(self._part("advert", self._link(12)))
         return "".join(blocks)
 
+    def _section(self) -> str:
+        """A titled part of the article, whose anchor may sound like boilerplate."""
+        anchor = self._pick("", f' id="{self._word()}"', *[f' id="{self._topic()}"'] * 2)
+        tag = self._pick("section", "section", "div") if self._semantic else "div"
+        return f"<{tag}{anchor}>{self._heading()}{self._flow(2)}</{tag}>"
+
+    def _topic(self) -> str:
+        words = [self._name(self._pick(*PARTS)), self._word() + self._word()]
+        return "-".join(self._random.sample(words, 2))
+
+    def _inline_boilerplate(self) -> str:
+        tag, name = self._pick("span", "ins", "small"), self._name(self._pick(*_INLINE_PARTS))
+        name += self._pick("", "", f"-{self._pick(*LAYOUT_WORDS)}")
+        return f'<{tag} class="{name}">{self._pick(self._prose(1, 25), self._link(6))}</{tag}>'
+
     def _heading(self) -> str:
-        anchor = f' id="{self._name(self._pick("links", "form", "menu"))}"' * self._chance(0.1)
+        name = self._pick(self._name(self._pick("links", "form", "menu")), self._topic())
+        anchor = f' id="{name}"' * self._chance(0.2)
         return "<{0}{1}>{2}</{0}>".format(self._pick("h2", "h3"), anchor, self._kept(1, 8))
 
     def _inset(self) -> str:
@@ -188,6 +207,8 @@ class Layout:
         tag = (tag or PARTS[part][0] or "div").split()[0] if self._chance(self._semantic) else "div"
         if self._chance(self._named) or (self._semantic > 0.5 and tag in ("div", "section")):
             name = self._name(part) + self._pick("", "", "", "-area", " left", "-main", "-content")
+            if self._chance(0.15):
+                return f'<{tag} class="{self._word()}-{name}">{inner}</{tag}>'
             return f'<{tag} {self._pick("class", "class", "id")}="{name}">{inner}</{tag}>'
         return self._box(inner, tag)
 
@@ -213,13 +234,17 @@ class Layout:
         return shape.format(self._prose(3, words), self._prose(3, words))
 
     def _kept(self, fewest: int, most: int) -> str:
-        """A block of the main text, perhaps with a link or emphasis in it."""
+        """A block of the main text, perhaps with a link, emphasis or an inline advert in it."""
         self._main_text.append(self._prose(fewest, most))
         words = self._main_text[-1].split()
         if len(words) > 3 and self._chance(0.35):
-            start, end = self._pick(("<a href=/>", "</a>"), ("<b>", "</b>"))
+            name = self._pick(self._topic(), self._name(self._pick("header", "footer", "menu")))
+            term = (f'<span class="{name}">', "</span>")
+            start, end = self._pick(*[("<a href=/>", "</a>"), ("<b>", "</b>")] * 4, term)
             words[1] = start + words[1]
             words[self._random.randint(1, min(len(words) * 2 // 3, 20))] += end
+        elif self._chance(0.05):
+            words.insert(self._random.randint(0, len(words)), self._inline_boilerplate())
         return " ".join(words)
 
     def _prose(self, fewest: int, most: int) -> str:

@@ -15,6 +15,7 @@ from appgauge.llm.pages.extraction import decode, extract_main_text, fit_extract
 from appgauge.llm.pages.features import Forest
 from appgauge.llm.pages.layouts import sample_layouts
 from tests.llm.corpus import bag, prose, with_clashes
+from tests.llm.site_pages import SITE_PAGES
 
 A, B, C = (prose(seed, words) for seed, words in enumerate((45, 70, 12)))
 NOISE, RANT = prose("noise", 22), prose("rant", 160)
@@ -85,6 +86,30 @@ def test_hand_written_pages(model, name):
     assert text.split("\n") == ["The title", A, B, C]
 
 
+def article_lines(model, body):
+    page = f"<main><article><h1>The title</h1>{body}</article></main>"
+    return main_texts(model, pa.array([page]))[0].as_py().split("\n")[1:]
+
+
+@pytest.mark.parametrize("anchor", ["history", "side-effects", "legal-history"])
+def test_a_section_stays_whatever_its_anchor_sounds_like(model, anchor):
+    section = f'<section id="{anchor}"><h2>History</h2><p>{C}</p></section>'
+    assert article_lines(model, f"<p>{A}</p>{section}<p>{B}</p>") == [A, "History", C, B]
+
+
+@pytest.mark.parametrize("named", ["ins advertisement", "span ad", "b cookie-notice", "i comment"])
+def test_inline_boilerplate_goes_without_splitting_its_block(model, named):
+    phrase = '<{0} class="{1}">{2}</{0}>'.format(*named.split(), NOISE)
+    assert article_lines(model, f"<p>{A}</p>{phrase}<p>{B} {phrase} {C}</p>") == [A, f"{B} {C}"]
+
+
+def test_the_markup_of_common_sites(model):
+    pages, wanted = zip(*SITE_PAGES.values())
+    found = main_texts(model, pa.array(pages)).to_pylist()
+    wrong = [name for name, *texts in zip(SITE_PAGES, found, wanted) if len(set(texts)) > 1]
+    assert len(wrong) <= 0.05 * len(pages), wrong
+
+
 def test_unseen_layouts(spark, model):
     unseen = sample_layouts(spark, 500, first_seed=10**6).withColumnRenamed("text", "wanted")
     assert extract_main_text(unseen, model).where("text = wanted").count() >= 450
