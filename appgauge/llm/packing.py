@@ -90,12 +90,15 @@ def pack_documents(
 
     Every token lies in exactly one piece, and every sequence fills its tier exactly, except for at
     most one per pool. A null or empty text is the end id alone. Every row is packed, also a
-    repeated one or one with a null id. The result does not depend on how ``docs`` is partitioned.
+    repeated one or one with a null id. The result does not depend on how ``docs`` is partitioned:
+    of equally long pieces the last by id and text is placed first, and sequences of equal cost
+    keep the order in which they were packed.
 
     Args:
         tokenizer_path: A `tokenizers` file. The executors need not have it.
         tiers: The context sizes. Each must divide the next larger one.
         ranks: The data-parallel devices. In a step, each gets one longest window's worth of tokens.
+            Only a pool's last step of each tier can be short, and leave ranks without any.
         pool_bytes: About how much text is packed together, which bounds a task's memory.
 
     Returns:

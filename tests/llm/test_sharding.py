@@ -1,10 +1,15 @@
+import struct
+import zlib
 from collections import Counter
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from appgauge.llm import queries
 from appgauge.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.llm.corpus import bag, documents, final_plan, odd_rows, with_clashes
 
@@ -18,6 +23,32 @@ def test_the_permutation_is_one_to_one_and_can_be_undone(spark, size):
     assert back.isEmpty()
 
 
+def plain_position(number, size, seed):
+    def shift(turn, value):
+        state = 42
+        for field in (struct.pack("<i", seed), struct.pack("<i", turn), struct.pack("<q", value)):
+            state = xxh64_intdigest(field, state)
+        return state - (state >> 63 << 64)
+
+    columns = isqrt(size - 1) + 1
+    while True:
+        row, column = divmod(number, columns)
+        for turn in range(0, 8, 2):
+            row = (row + shift(turn, column)) % ceil(size / columns)
+            column = (column + shift(turn + 1, row)) % columns
+        if (number := row * columns + column) < size:
+            return number
+
+
+def test_the_manifest_equals_a_plain_feistel_walk(spark, sample_dir):
+    docs = sorted(queries.read_table(spark, sample_dir, "documents").collect())
+    expected = []
+    for number, doc in enumerate(docs):
+        (slot, shard), data = divmod(plain_position(number, len(docs), 0), 40), doc.text.encode()
+        expected.append((doc.doc_id, len(data) + 16, zlib.crc32(data), "rows", shard, slot, None))
+    assert sorted(queries.sharding(spark, sample_dir).collect()) == expected
+
+
 def test_the_permutation_holds_beyond_32_bits(spark):
     size = 10**17 + 3
     permutation = FeistelPermutation(size)
