@@ -29,7 +29,11 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages, recount ``n_chars``, and drop documents that had nothing else."""
+    """Cut repeated passages, recount ``n_chars``, and drop documents that had nothing else.
+
+    A near copy loses the lines that it shares with its original and keeps its edited ones. Such a
+    rest is no longer like the original, so the next stage lets it stay.
+    """
     removed = unused_name(docs, "removed")
     changed = F.size(removed) > 0
     cleaned = remove_repeated_chunks(docs, report_as=removed)
