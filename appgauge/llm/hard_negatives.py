@@ -99,7 +99,8 @@ def _best_in_windows(
 ) -> DataFrame:
     """The first ``keep`` rows in each of the ``windows`` of some anchors, with their ``place``."""
     anchor_blocks, row_blocks = grid
-    tasks = anchor_blocks * row_blocks
+    partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(anchor_blocks * row_blocks, partitions)
 
     def tiled(rows: DataFrame, blocks: int, stride: int, across: Column) -> DataFrame:
         first = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int") * stride
