@@ -49,7 +49,7 @@ class Export:
 
 
 class Exports(ShardFiles):
-    """Several apps' exports as one source of raw events, as they stand when each is first read."""
+    """Several apps' exports as one source of raw events. Each scan looks at them anew."""
 
     def __init__(self, spark: SparkSession, exports: Iterable[Export]):
         self.spark, exports = spark, list(exports)
@@ -76,6 +76,10 @@ class Exports(ShardFiles):
             for one in field_actions(found, StructType.fromDDL(schemas.APP_EVENTS))
         ]
 
+    def parts(self, known: DataFrame, apps: Apps) -> DataFrame:
+        self._opened.clear()
+        return super().parts(known, apps)
+
     def listed(self, apps: Apps) -> DataFrame:
         def files(export: Export) -> DataFrame:
             with _blamed_on(export):
