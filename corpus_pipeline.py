@@ -7,10 +7,13 @@ them. An empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgauge.execution import scratch_folder, scratch_scope
+from appgauge.files import Files
 from appgauge.llm.decontamination import drop_contaminated
 from appgauge.llm.labels import held_out
 from appgauge.llm.line_dedup import remove_repeated_chunks
@@ -20,6 +23,7 @@ from appgauge.llm.rows import unused_name
 from appgauge.llm.simhash import drop_near_duplicates
 from appgauge.llm.tokenization import tokenizer_file
 from appgauge.llm.toxicity import drop_toxic, fit_toxicity
+from appgauge.session import build_session
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,17 +71,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written below ``folder`` and reread.
 
-    So a lost executor costs at most part of one stage. A stage's own intermediate tables are
-    removed as soon as its result is written.
+    So a lost executor costs at most part of one stage, and a second run with the same folder goes
+    on after the last stage that finished. Without a folder the results lie in the shared one, as
+    long as the application lasts. A stage's own intermediate tables go once its result is written.
     """
-    folder = scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    folder = folder or scratch_folder(spark, "corpus")
+    files, docs = Files(spark, folder), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        # A stage that stopped half-way is tried again beside its remains, which are left alone.
+        attempts = len(files.names(f"{folder}/{name}"))
+        if not files.exists(f"{folder}/{name}/{attempts}/_SUCCESS"):
+            attempts += 1
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}/{attempts}")
+        docs = spark.read.parquet(f"{folder}/{name}/{attempts}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--tables", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="folder for every stage's result; resumable")
+    args = parser.parse_args()
+    print(f"{run(build_session(), args.tables, args.out).count()} pieces are packed")
+
+
+if __name__ == "__main__":
+    main()
