@@ -26,6 +26,8 @@ BOILERPLATE = sum(CUE.values()) - CUE["content"]
 LAYOUT_WORDS = """area bar block bottom box btn button buttons container count global inline inner
     item label left link links list outer page panel primary reader right secondary section site
     slot top unit user wrap wrapper""".split()
+# Cues that are also everyday titles of an article's sections. As a whole id they are loose too.
+SECTION_TITLES = "consent cookies discussion legal login navigation responses search social".split()
 LOOSE_ID, LOOSE_CLASS, PLAIN_ID, PLAIN = range(1, 5)
 
 _TAG_CUES = {tag: CUE[part] for part, (tags, _) in PARTS.items() for tag in tags.split()}
@@ -53,9 +55,10 @@ def describe(tag: str, attributes: str) -> Description:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     cues = _TAG_CUES.get(tag, 0)
     naming = PLAIN if cues & BOILERPLATE else 0
-    classes = values.get("class", "").split()
+    classes, anchor = values.get("class", "").split(), values.get("id", "")
     names = [(name, LOOSE_CLASS, PLAIN) for name in (*classes, values.get("role", ""))]
-    names += [(values.get("id", ""), LOOSE_ID, PLAIN_ID)] + [(tag, PLAIN, PLAIN)] * ("-" in tag)
+    names += [(anchor, LOOSE_ID, LOOSE_ID if anchor.lower() in SECTION_TITLES else PLAIN_ID)]
+    names += [(tag, PLAIN, PLAIN)] * ("-" in tag)
     for name, loosely, plainly in names:
         words = {word.lower() for word in _WORD.findall(name)}
         own = sum({_WORD_CUES.get(word, 0) for word in words})

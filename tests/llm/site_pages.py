@@ -13,15 +13,16 @@ _LINKS = "".join(f'<li><a href="/{number}">{prose(number, 2)}</a></li>' for numb
 
 _TEMPLATES = {
     "blog": """<header id=masthead class=site-header><p class=site-title>{s}</p></header>
-        <div id=primary><main id=main><article class="post-7 post hentry"><header class=entry-header>
+        <div id=primary><main id=main><article class="post-7 post hentry">
+        <header class=entry-header>
         <h1 class=entry-title>{T}</h1></header><div class=entry-content><p>{A}<p>{B}</div></article>
         </main></div><div id=secondary class=widget-area><h2>{s}</h2><ul>{links}</ul></div>""",
     "blog with replies": """<main><article><h1>{T}</h1><p>{A}</p></article><div class=comments-area>
         <h2>{s}</h2><ol class=comment-list><li><article class=comment-body><footer>{s}</footer>
         <div class=comment-content><p>{r}</p></div></article></li></ol></div></main>""",
     "news": """<nav><ul>{links}</ul></nav><article><h1>{T}</h1><p class=standfirst>{C}</p><figure>
-        <img src=a><figcaption>{K}</figcaption></figure><p>{A}</p><div class="ad-slot ad-slot--inline">
-        {s}</div><p>{B}</p></article><footer>{n}</footer>""",
+        <img src=a><figcaption>{K}</figcaption></figure><p>{A}</p>
+        <div class="ad-slot ad-slot--inline">{s}</div><p>{B}</p></article><footer>{n}</footer>""",
     "news with a teaser": """<article><h1>{T}</h1><p>{A}</p><aside class=related><h3>{s}</h3>
         <a href=/x>{n}</a></aside><p>{B}</p><p>{C}</p></article>""",
     "documentation": """<div class=sidebar><ul>{links}</ul></div><div class=body role=main>
@@ -84,8 +85,9 @@ _TEMPLATES = {
     "contact form": """<main><h1>{T}</h1><p>{A}</p><form action=/send><fieldset><legend>{s}</legend>
         <p>{n}</p><textarea>{s}</textarea></fieldset></form></main>""",
     "grid": """<nav class="navbar navbar-dark"><ul>{links}</ul></nav><div class=container>
-        <div class=row><div class=col-md-8><h1>{T}</h1><p class=lead>{C}</p><p>{A}</p><p>{B}</p></div>
-        <div class=col-md-4><div class=card><h5>{s}</h5><ul>{links}</ul></div></div></div></div>""",
+        <div class=row><div class=col-md-8><h1>{T}</h1><p class=lead>{C}</p><p>{A}</p><p>{B}</p>
+        </div><div class=col-md-4>
+        <div class=card><h5>{s}</h5><ul>{links}</ul></div></div></div></div>""",
     "embedded thread": """<article><h1>{T}</h1><p>{D}</p></article><div id=reader_thread>
         <div><b>{s}</b><p>{r}</p></div><div><b>{s}</b><p>{n}</p></div></div>""",
 }

@@ -1,6 +1,7 @@
 """The five stages together, on a small made-up corpus with one case of everything."""
 
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -73,3 +74,14 @@ def test_a_run_packs_exactly_the_survivors(spark, tmp_path, is_empty):
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.token_ids, "<u4"))
     encode = plain_encoder()
     assert packed == {doc_id: [*encode(text), 1] for doc_id, text in survivors.items()}
+
+
+def test_a_second_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, first = write_corpus(spark, tmp_path, [(1, "One")]), Mock(return_value=spark.range(3))
+    stopping = spark.range(1).select(F.raise_error("stopped by the test").cast("long").alias("id"))
+    second = Mock(side_effect=[stopping, spark.range(2)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(spark, folder, f"{folder}/out")
+    assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == 2
+    assert (first.call_count, second.call_args.args[1].count()) == (1, 3)
