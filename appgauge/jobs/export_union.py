@@ -58,13 +58,15 @@ def unite_exports(
     chosen = sorted(app for app in exports.by_app if apps is None or app in apps)
 
     def record(failures: Failures) -> None:
-        outcomes = [
-            (app, exports.by_app[app].location, "failed" if app in failures else "ok")
-            + (failures.get(app), settings.now.isoformat())
-            for app in chosen
-        ]
+        outcomes = {
+            "app": chosen,
+            "location": [exports.by_app[app].location for app in chosen],
+            "status": ["failed" if app in failures else "ok" for app in chosen],
+            "error": [failures.get(app) for app in chosen],
+            "as_of": [settings.now.isoformat()] * len(chosen),
+        }
+        rows = store.spark.createDataFrame(pa.table(outcomes), STATUS.schema)
         others = store.read(STATUS).where(~is_among(chosen))
-        rows = store.spark.createDataFrame(outcomes, STATUS.schema).coalesce(1)
         store.commit(STATUS.overwrite(rows.unionByName(others)))
 
     return run_for_apps(store, "exports", chosen, partial(_unite, store, exports), record)

@@ -25,6 +25,7 @@ from appgauge.sources.shard_sources import Apps, ShardFiles, list_files, with_fi
 # The action on a field that the files lack, but that the export's app or folders give.
 DERIVED = "derived"
 
+_WITH_FILE = f"{schemas.APP_EVENTS}, part string, stamp string"
 _SHARD_FOLDER = "/events_(intraday_)?([0-9]{8})/"
 
 
@@ -85,14 +86,17 @@ class Exports(ShardFiles):
             with _blamed_on(export):
                 return list_files(self.spark, export.location, repr(export))
 
-        return union_all(map(files, self._of(apps)))
+        return union_all([self._nothing().select("part", "stamp"), *map(files, self._of(apps))])
 
     def scanned(self, apps: Apps) -> DataFrame:
-        return union_all(self._open(export)[1] for export in self._of(apps))
+        return union_all([self._nothing(), *(self._open(export)[1] for export in self._of(apps))])
 
     def has_files_per_app(self) -> bool:
         return True
 
+    def _nothing(self) -> DataFrame:
+        return self.spark.createDataFrame([], _WITH_FILE).limit(0)
+
     def _of(self, apps: Apps) -> list[Export]:
         return [export for app, export in self.by_app.items() if apps is None or app in apps]
 
@@ -115,7 +119,7 @@ class Exports(ShardFiles):
 
 
 def _united(rows: DataFrame, export: Export) -> DataFrame:
-    wanted = StructType.fromDDL(f"{schemas.APP_EVENTS}, part string, stamp string")
+    wanted = StructType.fromDDL(_WITH_FILE)
     conformed = conform(with_file(rows.drop("part", "stamp"), repr(export)), wanted)
     shard = {name: F.col(name) for name in ("table_date", "is_intraday")}
     if export.shard_folders:
