@@ -2,36 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appgauge.functions.columns import holds, named
-from appgauge.operators.shards import SHARD, is_human
+from appgauge.operators.shards import is_human
 from appgauge.settings import DayRange, Settings
-from appgauge.sinks.store import Store, Table
+from appgauge.sinks.shard_tables import partitions, read_partitions, replace_shards, shard_table
+from appgauge.sinks.store import Store
 from appgauge.sources import schemas
 from appgauge.sources.events import flatten_events, with_parameters
 from appgauge.sources.shard_folders import Shard, list_shards, read_shards
 from appgauge.sources.shard_sources import EventRows, folder_parts
 
-# Purchases and forgeries are rare. Sorting by name lets their jobs skip the other events' pages.
-EVENTS = Table(
-    "events",
-    schemas.FLAT_EVENTS,
-    partition="table_date",
-    prunable=True,
-    clustered=True,
-    sorted_by=("event_name", "app"),
-)
-# Robots' rows and replaced intraday shards, which purchases, refunds and live reports do count.
-SET_ASIDE = Table("events_set_aside", schemas.FLAT_EVENTS, partition="table_date", prunable=True)
-
-# Shards smaller than this on average are shuffled into fewer files; others are written as read.
-COMPACT_BELOW_ROWS = 100_000
+# Robots' rows and replaced intraday shards are no part of the event table. They stay in partitions
+# of their own, because purchases, refunds and live reports do count them.
+LOADED = shard_table("loaded_shards", schemas.FLAT_EVENTS, clustered=True)
 
-_HELD = "events.shards"
+_PEOPLE, _ROBOTS = "people", "robots"
+_STAMPS = f"{LOADED.name}.stamps"
 
 
 def load_event_shards(
@@ -43,59 +32,48 @@ def load_event_shards(
 ) -> DataFrame:
     """Load the new or changed shard folders under ``folder``, all or those of some ``dates``.
 
-    `EVENTS` holds each app and date's final shard, or else its intraday one, without robots. A
-    folder whose files have the sizes and times of the last load is not opened, and dates without a
-    new shard are not rewritten. Returns the rows and robot rows loaded per app.
+    Each is read once and written once, without a shuffle, and no stored row is read. A folder whose
+    files have the sizes and times of the last load is not opened. Returns the rows and robot rows
+    loaded per app.
     """
-    spark, held = store.spark, store.mark(_HELD, {})
+    spark, held = store.spark, store.mark(_STAMPS, {})
     stamps = list_shards(spark, folder, dates)
     changed = [shard for shard, stamp in stamps.items() if held.get(shard.folder) != stamp]
-    fresh = flatten_events(read_shards(spark, folder, changed, file_format), settings.zone)
-    # One row per shard that has rows. This reads no column of the files.
-    sizes = {tuple(key): size for *key, size in fresh.groupBy(*SHARD).count().collect()}
-    loaded = [shard for shard in changed if shard.key in sizes]
-    touched = {shard.table_date.isoformat() for shard in loaded}
-    if loaded:
-        held = held | {shard.folder: stamps[shard] for shard in loaded}
-        nearby = [s for s in map(Shard.in_folder, held) if s.table_date.isoformat() in touched]
-        finals = {(shard.app, shard.table_date) for shard in nearby if not shard.is_intraday}
-        replaced = [s for s in nearby if s.is_intraday and (s.app, s.table_date) in finals]
-        counts = holds(is_human()) & ~_is_in(replaced)
-        rows = fresh.unionByName(_all_rows(store, touched).where(~_is_in(loaded)))
-        counted = rows.where(counts)
-        if sum(sizes.values()) < COMPACT_BELOW_ROWS * len(loaded):
-            counted = counted.hint("rebalance", "table_date")
+    keys = {shard.key for shard in changed}
+    if changed:
+        rows = flatten_events(read_shards(spark, folder, changed, file_format), settings.zone)
+        subset = F.when(is_human(), _PEOPLE).otherwise(_ROBOTS)
         store.commit(
-            EVENTS.replace(counted, touched),
-            SET_ASIDE.replace(rows.where(~counts), touched),
-            marks={_HELD: held},
+            replace_shards(store, LOADED, rows, keys, subset),
+            marks={_STAMPS: held | {shard.folder: stamps[shard] for shard in changed}},
         )
-    by_app = _all_rows(store, touched).where(_is_in(loaded)).groupBy("app")
+    written = (partition for partition in partitions(store, LOADED) if partition.key in keys)
+    by_app = read_partitions(store, LOADED, written).groupBy("app")
     return by_app.agg(*named(events=F.count("*"), robots=F.count_if(~holds(is_human()))))
 
 
+def event_table(store: Store) -> DataFrame:
+    """Each app and date's final shard if it has any row, or else its intraday one, without robots.
+
+    The other rows' files are not opened.
+    """
+    stored = partitions(store, LOADED)
+    replaced = {(one.app, one.table_date, True) for one in stored if not one.is_intraday}
+    counted = (one for one in stored if one.subset == _PEOPLE and one.key not in replaced)
+    return read_partitions(store, LOADED, counted)
+
+
 def loaded_event_log(store: Store) -> DataFrame:
     """The loaded events with those set aside. Every job finds in them what it would in raw ones."""
-    return with_parameters(_all_rows(store))
+    return with_parameters(read_partitions(store, LOADED))
 
 
 def loaded_shards(store: Store) -> EventRows:
     """The `loaded_event_log` as a source of shards, for the jobs that read only what changed."""
-    stamps = {Shard.in_folder(folder): stamp for folder, stamp in store.mark(_HELD, {}).items()}
+    stamps = {Shard.in_folder(folder): stamp for folder, stamp in store.mark(_STAMPS, {}).items()}
     return EventRows(loaded_event_log(store), folder_parts(store.spark, stamps))
 
 
-def _all_rows(store: Store, dates: Collection[str] | None = None) -> DataFrame:
-    return store.read(EVENTS, dates).unionByName(store.read(SET_ASIDE, dates))
-
-
-def _is_in(shards: Collection[Shard]) -> Column:
-    names = [f"{shard.table_date} {int(shard.is_intraday)} {shard.app}" for shard in shards]
-    on_their_dates = F.col("table_date").isin({shard.table_date for shard in shards})
-    name = F.concat_ws(" ", "table_date", F.col("is_intraday").cast("int"), "app")
-    return on_their_dates & name.isin(names)
-
-
 def event_overview(events: DataFrame) -> DataFrame:
     """Flat events for browsing: the scalar columns, with parameters only counted."""
     return events.select(

@@ -18,6 +18,7 @@ from appgauge.operators.reconciliation import DROPPED, value_counts
 from appgauge.operators.shaping import one_row_each
 from appgauge.operators.shards import SHARD
 from appgauge.settings import Settings
+from appgauge.sinks.shard_tables import read_partitions, replace_shards, shard_table
 from appgauge.sinks.store import Store, Table
 from appgauge.sources import schemas
 from appgauge.sources.exports import Exports
@@ -25,13 +26,7 @@ from appgauge.sources.shard_sources import Apps, EventRows, is_among
 
 CONSUMER = "union"
 
-UNITED = Table(
-    "united_events",
-    schemas.APP_EVENTS,
-    partition="table_date",
-    prunable=True,
-    sorted_by=("app", "is_intraday", "event_name"),
-)
+UNITED = shard_table("united_events", schemas.APP_EVENTS)
 FIELDS = Table(
     "export_fields",
     "app string, field string, action string, events bigint, non_null bigint, found_as string",
@@ -52,8 +47,9 @@ def unite_exports(
 ) -> Failures:
     """Make `UNITED` hold every row of the exports, opening only their new or changed files.
 
-    `FIELDS` tells per app which fields were kept, cast, filled with nulls or dropped. Returns the
-    apps whose export is missing or unreadable; they keep their rows, and `STATUS` has their errors.
+    Only the shards in those files are written. `FIELDS` tells per app which fields were kept, cast,
+    filled with nulls or dropped. Returns the apps whose export is missing or unreadable; they keep
+    their rows, and `STATUS` has their errors.
     """
     chosen = sorted(app for app in exports.by_app if apps is None or app in apps)
 
@@ -72,22 +68,26 @@ def unite_exports(
     return run_for_apps(store, "exports", chosen, partial(_unite, store, exports), record)
 
 
+def united_events(store: Store) -> DataFrame:
+    """The raw events of all apps, as every report reads them."""
+    return read_partitions(store, UNITED)
+
+
 def united_shards(store: Store) -> EventRows:
     """The united table as a source of shards, for the jobs that read only what changed."""
     stamps = named(part=F.lit(""), stamp=F.col("written").cast("string"))
     listing = store.read(SHARD_FIELDS).select(*SHARD, *stamps).distinct()
-    return EventRows(store.read(UNITED), listing)
+    return EventRows(united_events(store), listing)
 
 
 def _unite(store: Store, exports: Exports, apps: Sequence[str]) -> None:
     changes = ShardFeed(store, exports).scan(apps).unread(CONSUMER, apps)
     counts, writes = store.read(SHARD_FIELDS), []
     if changes:
-        touched = [day.isoformat() for day in changes.dates]
         fresh = _shard_fields(changes.events()).withColumn("written", F.lit(store.version))
         counts = materialize(fresh.unionByName(_unchanged(counts, changes)))
-        rows = changes.events().unionByName(_unchanged(store.read(UNITED, touched), changes))
-        writes = [UNITED.replace(rows, touched), SHARD_FIELDS.overwrite(counts)]
+        rows = replace_shards(store, UNITED, changes.events(), changes.kinds)
+        writes = [rows, SHARD_FIELDS.overwrite(counts)]
     report = _field_report(exports, apps, of_apps(counts, apps))
     other_apps = store.read(FIELDS).where(~is_among(apps))
     store.commit(*writes, FIELDS.overwrite(report.unionByName(other_apps)), marks=changes.marks)

@@ -26,6 +26,7 @@ from appgauge.functions.numbers import or_zero
 from appgauge.operators.merges import changed_values, fingerprint
 from appgauge.operators.shards import SHARD
 from appgauge.operators.user_facts import is_event
+from appgauge.sinks.shard_tables import ShardKey
 from appgauge.sinks.store import Store, Table
 from appgauge.sources.shard_sources import PARTS, Apps, ShardSource, is_among
 
@@ -105,11 +106,16 @@ class Changes:
     _apps: Apps
 
     def __bool__(self) -> bool:
-        return bool(self.dates)
+        return bool(self.kinds)
 
     @cached_property
+    def kinds(self) -> dict[ShardKey, str]:
+        """The ``kind`` of each of the `shards`, of which an app has two a day at most."""
+        return {tuple(key): kind for *key, kind in self.shards.select(*SHARD, "kind").collect()}
+
+    @property
     def dates(self) -> list[date]:
-        return shard_dates_of(self.shards)
+        return sorted({day for _, day, _ in self.kinds})
 
     def events(self, chosen: DataFrame | None = None) -> DataFrame:
         """The rows of the added and restated shards, or of the ``chosen`` ones among them."""

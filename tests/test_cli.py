@@ -91,7 +91,7 @@ def test_shards_load_for_a_date_range(spark, tmp_path):
         march(5),
     ) == 0
     store = Store(spark, tmp_path / "store")
-    assert values(store.read(store.tables()["events"]), "table_date") == [march(2)]
+    assert values(store.read(store.tables()["loaded_shards"]), "table_date") == [march(2)]
 
 
 def test_a_stream_processes_what_has_arrived_and_stops(spark, tmp_path):

@@ -1,7 +1,9 @@
 """Uniting exports of different places, formats and schemas."""
 
 import json
+import shutil
 from dataclasses import asdict, replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,7 +96,7 @@ def test_only_changes_are_read_and_a_broken_export_keeps_its_rows(spark, store,
         return sorted(failures)
 
     def united(app):
-        return store.read(export_union.UNITED).where(F.col("app") == app)
+        return export_union.united_events(store).where(F.col("app") == app)
 
     with stopping_before_commit(after=1):
         unite(*exports)
@@ -121,6 +123,23 @@ def test_only_changes_are_read_and_a_broken_export_keeps_its_rows(spark, store,
     ]
 
 
+def test_one_apps_changes_leave_the_others_files_of_that_date_alone(spark, store, tmp_path):
+    def unite(*rows):
+        root = land_shards(tmp_path / "shards", list(rows))
+        exports = [Export(app, f"{root}/{app}", shard_folders=True) for app in ("calm", "busy")]
+        assert not export_union.unite_exports(store, Exports(spark, exports), DEMO)
+        return store.folders(export_union.UNITED)
+
+    before = unite(event(app="calm", intraday=True), event("early", app="busy", intraday=True))
+    spoil_unnoticed(Path(store.root, export_union.UNITED.name))
+    shutil.rmtree(tmp_path / "shards" / "busy")
+    after = unite(event("final", app="busy"))
+    busy, calm = "2025-03-10.final.all.busy", "2025-03-10.intraday.all.calm"
+    assert (sorted(after), after[calm]) == ([busy, calm], before[calm])
+    finals = export_union.united_events(store).where("NOT is_intraday")
+    assert values(finals, "app", "event_name") == [("busy", "final")]
+
+
 def test_jobs_read_the_exports_in_place_or_united(spark, tmp_path):
     pq.write_table(arrow_table("app_events", [event("purchase")]), tmp_path / "own.parquet")
     listing, united = tmp_path / "exports.json", tmp_path / "united"

@@ -29,6 +29,7 @@ from tests.builders import (
     march,
     registered,
     section_rows,
+    spoil_unnoticed,
     stopping_before_commit,
     tables,
     values,
@@ -46,7 +47,7 @@ def test_a_final_shard_replaces_its_intraday_rows_for_good(store, tmp_path):
         return values(report, "app", "robots")
 
     def stored():
-        return values(store.read(event_load.EVENTS), "event_name")
+        return values(event_load.event_table(store), "event_name")
 
     early = [event(f"intraday {day}", at=march(day), intraday=True) for day in (1, 2)]
     load("first", *early, event("other app", at=march(1), intraday=True, app="other"))
@@ -78,9 +79,37 @@ def test_reports_can_read_the_loaded_events(store, tmp_path):
 def test_loaded_files_are_sorted_by_event_name(store, tmp_path):
     rows = [event(name, app=app) for app in ("one", "two") for name in "cabac"]
     event_load.load_event_shards(store, land_shards(tmp_path / "exports", rows), DEMO)
-    (folder,) = store.folders(event_load.EVENTS).values()
-    (path,) = Path(folder).glob("*.parquet")
-    assert pq.ParquetFile(path).read()["event_name"].to_pylist() == list("aaaabbcccc")
+    files = Path(store.root, event_load.LOADED.name).rglob("*.parquet")
+    names = [pq.ParquetFile(path).read()["event_name"].to_pylist() for path in files]
+    assert names == [list("aabcc")] * 2
+
+
+def test_a_load_reads_no_stored_row_and_a_reader_only_the_folders_it_needs(store, tmp_path):
+    def load(*rows):
+        event_load.load_event_shards(store, land_shards(tmp_path / "exports", list(rows)), DEMO)
+
+    odd_name = "v1.2 +é%=*"
+    load(event(at=march(1), app=odd_name, intraday=True), event(at=march(2)))
+    load(event(at=march(1), country=None), event(at=march(1), app="other", intraday=True))
+    before = store.folders(event_load.LOADED)
+    spoil_unnoticed(Path(store.root))
+
+    load(event("final", at=march(1), app=odd_name))
+    assert store.folders(event_load.LOADED).items() > before.items()
+    first_day = event_load.event_table(store).where("table_date < '2025-03-02' AND NOT is_intraday")
+    assert values(first_day, "app", "event_name") == [(odd_name, "final")]
+
+
+def test_a_final_shard_without_rows_gives_way_to_the_intraday_one(store, tmp_path):
+    def stored():
+        event_load.load_event_shards(store, exports, DEMO)
+        return values(event_load.event_table(store), "event_name")
+
+    exports = land_shards(tmp_path / "exports", [event("early", intraday=True), event("final")])
+    assert stored() == ["final"]
+    final = Path(exports, "harbor", "events_20250310", "part.parquet")
+    pq.write_table(pq.read_table(final)[:0], final)
+    assert stored() == ["early"]
 
 
 def test_the_portfolio_replaces_its_window_and_survives_a_broken_app(spark, store, tmp_path):

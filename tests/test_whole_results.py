@@ -91,9 +91,7 @@ def test_a_lack_of_memory_is_not_blamed_on_an_app(store):
     refresh.assert_called_once()
 
 
-@pytest.mark.parametrize("compact_below", [0, 100_000])
-def test_loaded_events_are_the_raw_events(spark, store, tmp_path, monkeypatch, compact_below):
-    monkeypatch.setattr(event_load, "COMPACT_BELOW_ROWS", compact_below)
+def test_loaded_events_are_the_raw_events(spark, store, tmp_path):
     rows = [
         event("purchase", value=7, currency="KRW", intraday=True),
         event("purchase", value=1000, currency="KRW"),
@@ -101,7 +99,7 @@ def test_loaded_events_are_the_raw_events(spark, store, tmp_path, monkeypatch, c
     ]
     for arrived in (rows[:1], rows[1:]):
         event_load.load_event_shards(store, land_shards(tmp_path / "exports", arrived), DEMO)
-    assert store.read(event_load.EVENTS).count() == 1
+    assert event_load.event_table(store).count() == 1
     loaded = event_load.loaded_event_log(store)
     assert sorted(map(str, loaded.select(*log(spark, rows).columns).collect())) == sorted(
         map(str, log(spark, rows).collect())
@@ -113,17 +111,18 @@ def test_loaded_events_are_the_raw_events(spark, store, tmp_path, monkeypatch, c
 def test_only_changed_shards_are_loaded_and_their_old_folders_retired(store, tmp_path, monkeypatch):
     exports = land_shards(tmp_path / "exports", [event(at=march(day)) for day in (1, 2)])
     event_load.load_event_shards(store, exports, DEMO)
-    version, before = store.version, store.folders(event_load.EVENTS)
+    version, before = store.version, store.folders(event_load.LOADED)
     reader = Mock(wraps=event_load.read_shards)
     monkeypatch.setattr(event_load, "read_shards", reader)
     assert event_load.load_event_shards(store, exports, DEMO).isEmpty()
-    assert (reader.call_args.args[2], store.version) == ([], version)
+    assert (reader.call_count, store.version) == (0, version)
 
     land_shards(Path(exports), [event(at=march(2))] * 2)
     assert values(event_load.load_event_shards(store, exports, DEMO), "events") == [2]
     assert [shard.table_date for shard in reader.call_args.args[2]] == [march(2)]
-    assert store.folders(event_load.EVENTS)["2025-03-01"] == before["2025-03-01"]
-    assert [path for path in store.retired_paths() if "/events/" in path] == [before["2025-03-02"]]
+    unchanged, restated = (before[name] for name in sorted(before))
+    assert unchanged in store.folders(event_load.LOADED).values()
+    assert [path for path in store.retired_paths() if "/loaded_shards/" in path] == [restated]
 
 
 def test_all_time_users_need_no_second_look_at_old_shards(spark, store):
