@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from appgauge.functions.columns import named
+from appgauge.functions.columns import holds, named
 from appgauge.operators import feedback
 from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import with_user, without_robots
-from appgauge.operators.user_facts import USER, on_event
+from appgauge.operators.user_facts import USER, is_event
 from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table, Write, by_month
 from appgauge.sources import schemas
 from appgauge.sources.events import flatten_events
 from appgauge.streaming.arrivals import Arrivals, start
+from appgauge.streaming.sightings import start_sightings
 
 LIVE_DAU = Table("live_dau", "app string, day date, dau bigint, new_users bigint", by_month("day"))
 LIVE_FEEDBACK = Table("live_feedback", "app string, day date, docs bigint, last_unix bigint")
@@ -26,47 +27,20 @@ def stream_dau(
 ) -> StreamingQuery:
     """Keep exact users and installs per app and business day, days still open included."""
     log = flatten_events(events.read(store.spark, schemas.APP_EVENTS), settings.zone)
+    rows = with_user(without_robots(log)).select(
+        *USER, *named(day="event_day", sighting=holds(is_event("first_open")))
+    )
 
     def summed(*counts: DataFrame) -> DataFrame:
         days = union_all(counts).groupBy("app", "day")
         return days.agg(*named(dau=F.sum("dau"), new_users=F.sum("new_users")))
 
-    def add(firsts: DataFrame, _: int) -> list[Write]:
-        return [store.merge(LIVE_DAU, summed(firsts), summed)]
-
-    return start(_first_sightings(with_user(without_robots(log))), store, "live_dau", add, every)
-
+    def add(news: DataFrame) -> list[Write]:
+        firsts = {"dau": F.size("before") == 0, "new_users": F.array_contains("new", True)}
+        counted = news.withColumns({name: first.cast("long") for name, first in firsts.items()})
+        return [store.merge(LIVE_DAU, summed(counted), summed)]
 
-def _first_sightings(events: DataFrame) -> DataFrame:
-    """Each user-day that a batch touches, with 1s where it is newly active or newly installed.
-
-    ``dropDuplicates`` would shuffle every event, a cloned id's all to one task. An aggregate folds
-    them before the shuffle. It remembers the first and last batch that saw the user-day, by the
-    batch's timestamp, which Spark logs and reuses on a replay. They are equal only the first time.
-    """
-    opened_in = on_event("first_open", "batch")
-    seen = (
-        events.withColumn("batch", F.unix_micros(F.current_timestamp()))
-        .groupBy(*USER, F.col("event_day").alias("day"))
-        .agg(
-            *named(
-                first_batch=F.min("batch"),
-                last_batch=F.max("batch"),
-                first_opened=F.min(opened_in),
-                last_opened=F.max(opened_in),
-            )
-        )
-    )
-    now = F.unix_micros(F.current_timestamp())
-    is_new_install = (F.col("first_opened") == now) & (F.col("last_opened") == now)
-    return seen.select(
-        "app",
-        "day",
-        *named(
-            dau=F.when(F.col("first_batch") == F.col("last_batch"), 1).otherwise(0),
-            new_users=F.when(is_new_install, 1).otherwise(0),
-        ),
-    )
+    return start_sightings(rows, store, LIVE_DAU.name, add, every)
 
 
 def stream_feedback_counts(

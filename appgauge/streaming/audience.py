@@ -1,8 +1,8 @@
 """Each app's users of the last half hour, at five-minute ticks, kept current as files arrive.
 
-Spark's state holds, per user and day, the ticks at which each batch saw them. A batch publishes
-what its users add up to now, less what they added up to without it. So its cost follows the batch,
-a late row corrects old ticks exactly, and a cloned id is folded before it is shuffled.
+The stream remembers, per user and day, the ticks at which they were seen. A batch publishes what
+its users add up to now, less what they added up to without it. So a late row corrects old ticks
+exactly, and a cloned id is folded before it is shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from appgauge.execution import materialize
 from appgauge.functions.clock import MINUTE, local_day
-from appgauge.functions.columns import named
+from appgauge.functions.columns import holds, named
 from appgauge.functions.numbers import floor_quotient
 from appgauge.operators.shaping import one_row_each
 from appgauge.operators.shards import with_user, without_robots
@@ -22,7 +22,8 @@ from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table, Write, by_month
 from appgauge.sources import schemas
 from appgauge.sources.events import flatten_events
-from appgauge.streaming.arrivals import Arrivals, start
+from appgauge.streaming.arrivals import Arrivals
+from appgauge.streaming.sightings import start_sightings
 
 TICK = 5 * MINUTE
 WINDOW = 30 * MINUTE
@@ -35,6 +36,8 @@ LIVE_AUDIENCE = Table(
     by_month("day"),
 )
 
+# How far the last window that holds an event lies behind the first.
+_REACH = WINDOW - TICK
 _TICK_KEY = ("app", "day", "tick_ts")
 _COUNTS = ("active_users", "arrivals", "installs")
 
@@ -45,8 +48,8 @@ def stream_live_audience(
     """Keep exact users of the 30 minutes before each tick, and the day's users and installs."""
     log = flatten_events(events.read(store.spark, schemas.APP_EVENTS), settings.zone)
 
-    def add(changes: DataFrame, _: int) -> list[Write]:
-        fresh = materialize(_summed(changes))
+    def add(news: DataFrame) -> list[Write]:
+        fresh = materialize(_summed(_changes(news, settings.zone)))
         stored = store.read(LIVE_AUDIENCE, store.touched(LIVE_AUDIENCE, fresh))
         so_far = Window.partitionBy("app", "day").orderBy("tick_ts")
         ticks = _summed(fresh.unionByName(stored.select(*fresh.columns))).select(
@@ -56,8 +59,8 @@ def stream_live_audience(
         )
         return [LIVE_AUDIENCE.replace(ticks)]
 
-    changes = _changes(with_user(without_robots(log)), settings.zone)
-    return start(changes, store, "live_audience", add, every)
+    rows = _sightings(with_user(without_robots(log)), settings.zone)
+    return start_sightings(rows, store, LIVE_AUDIENCE.name, add, every)
 
 
 def current_audience(store: Store) -> DataFrame:
@@ -69,30 +72,27 @@ def _summed(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*_TICK_KEY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _changes(events: DataFrame, zone: str) -> DataFrame:
-    """For each user-day that a batch touches, +1 at its ticks now and -1 at its ticks before."""
+def _day_of(tick: Column, zone: str) -> Column:
+    return local_day(tick - 1, zone)
 
-    def day_of(tick: Column) -> Column:
-        return local_day(tick - 1, zone)
 
-    # A batch's timestamp names it: Spark logs the timestamp and reuses it on a replay.
-    batch = F.unix_micros(F.current_timestamp())
-    next_tick, reach = (floor_quotient("event_timestamp", TICK) + 1) * TICK, WINDOW - TICK
+def _sightings(events: DataFrame, zone: str) -> DataFrame:
+    """Each event as the tick that follows it, under every day whose windows hold it."""
+    tick = (floor_quotient("event_timestamp", TICK) + 1) * TICK
     # An event just before midnight is also in the first windows of the next day.
-    days = F.array_distinct(F.array(day_of(next_tick), day_of(next_tick + reach)))
-    sighting = F.struct(*named(batch=batch, tick=next_tick, opened=is_event("first_open")))
-    user_days = (
-        events.select(*USER, sighting.alias("sighting"), F.explode(days).alias("day"))
-        .groupBy(*USER, "day")
-        .agg(F.collect_set("sighting").alias("sightings"))
-    )
+    days = F.array_distinct(F.array(_day_of(tick, zone), _day_of(tick + _REACH, zone)))
+    sighting = F.struct(*named(tick=tick, opened=holds(is_event("first_open"))))
+    return events.select(*USER, sighting.alias("sighting"), F.explode(days).alias("day"))
+
 
-    versions = {1: F.col("sightings"), -1: F.filter("sightings", lambda s: s["batch"] != batch)}
-    that_day = F.filter("seen", lambda s: day_of(s["tick"]) == F.col("day"))
-    windows = F.transform("seen.tick", lambda tick: F.sequence(tick, tick + reach, F.lit(TICK)))
+def _changes(news: DataFrame, zone: str) -> DataFrame:
+    """For each user-day with a new sighting, +1 at its ticks now and -1 at its ticks before."""
+    versions = {1: F.concat("before", "new"), -1: F.col("before")}
+    that_day = F.filter("seen", lambda s: _day_of(s["tick"], zone) == F.col("day"))
+    windows = F.transform("seen.tick", lambda tick: F.sequence(tick, tick + _REACH, F.lit(TICK)))
     tick, sign = F.col("tick_ts"), F.col("sign")
     return (
-        user_days.select(
+        news.select(
             "app", "day", one_row_each({"sign": F.lit(s), "seen": v} for s, v in versions.items())
         )
         .select(
@@ -103,7 +103,7 @@ def _changes(events: DataFrame, zone: str) -> DataFrame:
             ),
         )
         .withColumn("tick_ts", F.explode(F.array_distinct(F.flatten(windows))))
-        .where(day_of(tick) == F.col("day"))
+        .where(_day_of(tick, zone) == F.col("day"))
         .select(
             *_TICK_KEY,
             *named(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from appgauge.functions.columns import named
 from appgauge.operators.fraud import VERDICT_FACTS, certificate_verdict
-from appgauge.operators.merges import upsert
+from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import with_user
 from appgauge.operators.user_facts import (
     BAD_CERTIFICATE,
@@ -20,18 +19,19 @@ from appgauge.operators.user_facts import (
     is_event,
 )
 from appgauge.settings import Settings
-from appgauge.sinks.store import Store, Table, Write, by_month
+from appgauge.sinks.store import Store, Table, Write
 from appgauge.sources import schemas
 from appgauge.sources.events import event_log
-from appgauge.streaming.arrivals import Arrivals, start
-
-_SALTS = 256
+from appgauge.streaming.arrivals import Arrivals
+from appgauge.streaming.sightings import start_sightings
 
+# Payers and forgers have a row before they are blocked, if they ever are, but no ``verdict`` yet.
 VERDICTS = Table(
     "live_certificate_verdicts",
     """app string, user_pseudo_id string, day date, cert_events bigint, forgery_events bigint,
     purchases bigint, verdict string""",
-    by_month("day"),
+    partition="day",
+    prunable=True,
 )
 
 
@@ -44,27 +44,23 @@ def stream_certificate_watch(
     """
     log = with_user(event_log(events.read(store.spark, schemas.APP_EVENTS), settings.zone))
     evidence = log.where(is_event("purchase") | is_anomaly(BAD_CERTIFICATE, *FORGERY_REASONS))
-    verdicts = (
-        evidence.select(*USER, "event_day", "event_timestamp", "event_name", "reason")
-        .transform(_without_copies)
-        .groupBy(*USER, F.col("event_day").alias("day"))
-        .agg(*(FACTS[name]().partial.alias(name) for name in VERDICT_FACTS))
-        .where("cert_events > 0")
-        .withColumn("verdict", certificate_verdict())
-    )
+    event = F.struct("event_timestamp", "event_name", "reason")
+    rows = evidence.select(*USER, *named(day="event_day", event=event, sighting=F.lit(True)))
 
-    def publish(changed: DataFrame, _: int) -> list[Write]:
-        return [store.merge(VERDICTS, changed, partial(upsert, keys=[*USER, "day"]))]
+    def publish(news: DataFrame) -> list[Write]:
+        user_days = news.select(*USER, "day", "event.*").groupBy(*USER, "day")
+        counts = user_days.agg(*(FACTS[name]().partial.alias(name) for name in VERDICT_FACTS))
+        return [store.merge(VERDICTS, _judged(counts), _judged)]
 
-    return start(verdicts, store, "live_certificates", publish, every)
+    return start_sightings(rows, store, "live_certificates", publish, every)
 
 
-def _without_copies(events: DataFrame) -> DataFrame:
-    """Each row once. A flood of one forged event is thinned out in many tasks before it meets."""
-    salted = events.withColumn("salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates().drop("salt").dropDuplicates()
+def _judged(*counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in VERDICT_FACTS)
+    verdict = F.when(F.col("cert_events") > 0, certificate_verdict())
+    return union_all(counts).groupBy(*USER, "day").agg(*sums).withColumn("verdict", verdict)
 
 
 def current_verdicts(store: Store) -> DataFrame:
-    """The latest verdict on each user and day."""
-    return store.read(VERDICTS)
+    """The latest verdict on each blocked user and day."""
+    return store.read(VERDICTS).where("cert_events > 0")

@@ -37,11 +37,11 @@ class Evidence:
     def append(self, rows: DataFrame) -> None:
         rows.hint("rebalance", "day").write.parquet(self.folder, "append", partitionBy="day")
 
-    def read(self, days: Iterable[date], schema: StructType) -> DataFrame:
+    def read(self, days: Iterable[date | str], schema: StructType) -> DataFrame:
         """The rows of some days. The other days' folders are not even listed."""
         spark = self.store.spark
         present = {f"day={day}" for day in days} & {*Files(spark, self.folder).names(self.folder)}
         if not present:
             return spark.createDataFrame([], schema).limit(0)
-        paths = (f"{self.folder}/{name}" for name in sorted(present))
-        return spark.read.schema(schema).parquet(*paths, basePath=self.folder)
+        paths = [f"{self.folder}/{name}" for name in sorted(present)]
+        return spark.read.load(paths, "parquet", schema, basePath=self.folder)

@@ -12,6 +12,7 @@ from appgauge.plans.definitions import definition
 from appgauge.settings import DEMO
 from appgauge.streaming import activity, audience, certificates, ledger, sessions, signups, timers
 from appgauge.streaming.arrivals import Arrivals
+from appgauge.streaming.sightings import REMEMBERED_DAYS, evidence_folder
 from tests.builders import (
     ad_entry,
     arrow_table,
@@ -137,6 +138,32 @@ def test_a_row_counts_however_late_it_comes(store, tmp_path):
     assert values(store.read(activity.LIVE_DAU), "day", "dau") == expected
 
 
+def test_old_days_leave_the_state_and_only_late_rows_open_their_evidence(store, tmp_path):
+    def after(*rows):
+        held = state_rows_after(activity.stream_dau, store, tmp_path, *rows)
+        days = values(store.read(activity.LIVE_DAU), "day", "dau", "new_users")
+        return held, days[0][1:], days[-1][1:]
+
+    daily = [event(at=march(day)) for day in range(1, 21)]
+    assert after(*daily) == (REMEMBERED_DAYS, (1, 0), (1, 0))
+    for day in range(2, 21):
+        spoil_unnoticed(Path(store.root, evidence_folder("live_dau"), f"day={march(day)}"))
+    late = daily[0], event("first_open", at=march(1)), event(user="bob", at=march(1))
+    punctual = daily[-1], event(user="bob", at=march(20))
+    assert after(*late, *punctual) == (REMEMBERED_DAYS + 1, (2, 1), (2, 0))
+
+
+def test_a_released_day_still_gets_its_verdict_revised(store, tmp_path):
+    def after(*rows):
+        held = state_rows_after(certificates.stream_certificate_watch, store, tmp_path, *rows)
+        return held, values(certificates.current_verdicts(store), "verdict", "purchases")
+
+    paid = event("purchase", at=march(1))
+    assert after(paid, event("purchase", "bob", march(20))) == (1, [])
+    block = event("purchase_anomaly", at=march(1), reason="bad_apk_cert")
+    assert after(paid, block) == (1, [("false_pos", 1)])
+
+
 def test_a_late_earlier_install_moves_the_48_hours_back(store, tmp_path):
     def state_after(*rows):
         deliver(tmp_path / "events", arrow_table("app_events", list(rows)))
