@@ -24,28 +24,33 @@ from pyspark.sql import functions as F
 
 from appgauge.execution import materialize, ship_package
 from appgauge.functions.columns import named
-from appgauge.functions.numbers import whole_quotient
-from appgauge.llm.conversations import digest, order_turns
+from appgauge.functions.numbers import or_zero, whole_quotient
+from appgauge.llm.conversations import clean_turns, digest, order_turns, turn_digest
 from appgauge.operators.shaping import one_row_each, union_all
+from appgauge.operators.skew import spread_join
 
 _ROOT = b""
+_EDGE = ("node", "parent", "depth")
 _SALTS = 64
 _ID_RUN_BITS = 14
 _DIGESTS_PER_BATCH = 10_000
 
 
 class PrefixTrie(NamedTuple):
-    """A trie as two tables.
+    """A trie as three tables, none of which holds a text.
 
     Attributes:
         nodes: A row per distinct opening: its name ``node`` and ``depth``; its smallest member
             ``conv_id`` and that of its parent; ``n_convs`` members, ``n_children``, ``n_leaves`` in
             its subtree; and ``saved_tokens``, the code points that sharing spares in that subtree.
-        ends: Each conversation's ``conv_id``, and the ``node`` at which it ends.
+        ends: Each conversation's ``conv_id``, its ``turns``, and the ``node`` at which it ends.
+        edges: Each ``node`` but the root, with its ``parent``, ``depth``, ``conv_id`` and the
+            ``symbol`` of the turn that leads to it.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    edges: DataFrame
 
 
 class _Forest(NamedTuple):
@@ -92,8 +97,31 @@ def build_trie(
         return _graft(build(_cut(paths, half) if half < run_turns else paths, half), half)
 
     forest = build(_paths(steps, height, run_turns), height)
-    ends = forest.visits.where("depth = turns").select("conv_id", "node")
-    return PrefixTrie(_finished(forest), ends)
+    ends = forest.visits.where("depth = turns").select("conv_id", "turns", "node")
+    edges = forest.nodes.join(steps.select("conv_id", "depth", "symbol"), ["conv_id", "depth"])
+    return PrefixTrie(_finished(forest), ends, edges.select(*_EDGE, "conv_id", "symbol"))
+
+
+def node_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The ``turns`` of a trie with each shared one only once, to store or to train on as a tree.
+
+    A row has a ``node``, its ``parent`` and ``depth``, and the ``role`` and ``text`` that lead to
+    it. The way up from a conversation's end spells it backwards. The root has no row.
+    """
+    said = clean_turns(turns).drop("turn").distinct().withColumn("symbol", F.upper(turn_digest()))
+    spoken = spread_join(trie.edges, said, ["conv_id", "symbol"], "node")
+    return spoken.select(*_EDGE, "role", "text")
+
+
+def shared_openings(trie: PrefixTrie) -> DataFrame:
+    """Each ``conv_id`` with its ``turns``, and the ``shared_turns`` that a smaller id opens with.
+
+    A trainer that masks those learns every distinct opening once. Where all turns are shared, the
+    conversation is empty, or a copy or the beginning of an earlier one.
+    """
+    own = trie.nodes.where("depth > 0").groupBy("conv_id").agg(F.count("*").alias("own"))
+    shared = (F.col("turns") - or_zero("own")).alias("shared_turns")
+    return trie.ends.join(own, "conv_id", "left").select("conv_id", "turns", shared)
 
 
 def _name(root: Column, steps: Column) -> Column:

@@ -205,7 +205,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """The nodes of some conversations' trie, each with a digest of the members that end there."""
-    nodes, ends = build_trie(turns, conversations)
+    nodes, ends, _ = build_trie(turns, conversations)
     of_nobody = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))
     digested = nodes.join(end_digests(ends), "node", "left")
     return digested.withColumn("ends_sha256", of_nobody).drop("node")

@@ -2,12 +2,13 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from os.path import commonprefix
 from random import Random
 
 import pytest
 
 from appgauge.llm import queries
-from appgauge.llm.prefix_trie import build_trie
+from appgauge.llm.prefix_trie import build_trie, node_turns, shared_openings
 from tests.llm.corpus import bag, with_clashes
 
 COLUMNS = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens".split()
@@ -75,13 +76,36 @@ def test_odd_rows_and_a_much_copied_conversation(spark, shuffle_joins):
 @pytest.mark.parametrize(("longest", "run_turns"), [(1, 2), (16, 1024), (37, 4)])
 def test_any_depth_in_runs_of_any_length(spark, longest, run_turns):
     rows = branching(150, longest)
-    nodes, ends = build_trie(turns_of(spark, rows), run_turns=run_turns)
+    nodes, ends, _ = build_trie(turns_of(spark, rows), run_turns=run_turns)
     assert bag(nodes, *COLUMNS) == Counter(node[:-1] for node in brute_force(rows))
     depths = Counter(conv_id for conv_id, *_ in rows)
     last_nodes = ends.join(nodes.drop("conv_id"), "node")
     assert dict(last_nodes.select("conv_id", "depth").collect()) == depths
 
 
+def test_the_nodes_turns_give_back_every_conversation(spark):
+    rows = [*branching(30, 4), (1, 0, None, None), (1, 1, None, None)]
+    turns, said = turns_of(spark, rows), defaultdict(list, {2: []})
+    for conv_id, _, role, text in rows:
+        said[conv_id].append((role or "", text or ""))
+    trie = build_trie(turns, spark.range(2, 3).toDF("conv_id"))
+
+    stored = node_turns(trie, with_clashes(turns)).collect()
+    openings = {tuple(path[: depth + 1]) for path in said.values() for depth in range(len(path))}
+    assert len(stored) == len(openings)
+    spelled = {b"": []}
+    for node, parent, _, role, text in sorted(stored, key=lambda row: row.depth):
+        spelled[bytes(node)] = [*spelled[bytes(parent)], (role, text)]
+    assert {end.conv_id: spelled[bytes(end.node)] for end in trie.ends.collect()} == said
+
+    def shared(conv_id):
+        earlier = (said[other] for other in said if other < conv_id)
+        return max((len(commonprefix([said[conv_id], path])) for path in earlier), default=0)
+
+    expected = Counter((conv_id, len(path), shared(conv_id)) for conv_id, path in said.items())
+    assert bag(shared_openings(trie), "*") == expected
+
+
 def test_no_turns(spark):
     nothing = turns_of(spark, [])
     assert queries.shared_prefixes(nothing).collect() == []
