@@ -3,7 +3,7 @@
 Texts are encoded where they lie, and only the pieces' lengths take part in the packing. Pieces are
 ranked by length and dealt to pools in turn, so that all pools are of one bounded size and have the
 corpus's own mix of lengths. Each pool is packed by exchanges between its underfull bins. Those that
-stay underfull are then dealt anew, to meet the bins of other pools, as long as that empties some.
+stay underfull are then dealt anew, to meet the bins of other pools, as long as that pays.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from appgauge.execution import materialize, ship_package
 from appgauge.functions.numbers import or_zero
 from appgauge.llm.bin_search import improve, placements
+from appgauge.llm.packing import assemble_sequences
 from appgauge.llm.rows import unused_name
 from appgauge.llm.sharding import number_rows
 from appgauge.llm.tokenization import TOKEN, worker_encoder
@@ -34,6 +35,8 @@ _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _PLACED = "key long, row_number long, length long, sequence_id long, offset long, fill long"
 _BLOCK_BYTES = 8 << 20
 _REMEMBERED_PIECES = 400_000
+# Among very many pools every round empties some bin, so the rounds must end at a share of them.
+_LEAST_GAIN = 0.0005
 
 
 def pack_whole_documents(
@@ -96,6 +99,15 @@ def place_pieces(
     return keyed.join(places.toDF(key, "sequence_id", "offset"), key).drop(key)
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
+    """The result of `pack_whole_documents` as a trainer reads it, a row per ``sequence_id``.
+
+    It has the ``token_ids`` padded to the capacity, and the pieces' ``doc_ids`` and ``lengths``.
+    """
+    single_tier = {"tier": F.lit(capacity), "step_id": F.lit(0), "rank": F.lit(0)}
+    return assemble_sequences(pieces.withColumns(single_tier), pad_id).drop(*single_tier)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     document, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0 * counts, counts)
@@ -135,7 +147,8 @@ def _places(ranked: DataFrame, capacity: int, pool_pieces: int) -> Iterator[Data
             F.count_if(is_underfull & leads),
             F.count_if(leads),
         ).first()
-        if pools == 1 or left == bins or underfull == ceil(tokens / capacity):
+        has_settled = bins - left <= _LEAST_GAIN * bins
+        if pools == 1 or has_settled or underfull == ceil(tokens / capacity):
             yield placed.select(*result)
             return
         yield placed.where(~is_underfull).select(*result)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from appgauge.llm import queries
-from appgauge.llm.best_fit import pack_whole_documents, place_pieces
+from appgauge.llm.best_fit import pack_whole_documents, padded_sequences, place_pieces
 from appgauge.llm.bin_search import improve
 from appgauge.llm.tokenization import tokenizer_file
 from tests.llm.corpus import bag, documents, odd_rows, plain_encoder, with_clashes
@@ -80,6 +80,14 @@ def test_odd_rows_round_trip(spark):
     assert bag(packed, "doc_id", "piece", "start", "length", "token_ids") == plain_pieces(rows, 64)
     sequences_of(packed, 64)
 
+    unpacked = Counter()
+    for sequence in padded_sequences(packed, pad_id=9, capacity=64).collect():
+        ids = np.frombuffer(sequence.token_ids, "<u4")
+        *pieces, padding = np.split(ids, np.cumsum(sequence.lengths))
+        assert list(padding) == [9] * (64 - sum(sequence.lengths))
+        unpacked.update(zip(sequence.doc_ids, (piece.tobytes() for piece in pieces)))
+    assert unpacked == bag(packed, "doc_id", "token_ids")
+
 
 def test_the_sample_has_the_right_checksums_and_nearly_the_fewest_sequences(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
