@@ -8,14 +8,25 @@ from typing import NamedTuple
 
 # For each part of a page: its tags, and the usual words in its class, id and role attributes.
 PARTS = {
-    "menu": ("nav menu", "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination"),
+    "menu": (
+        "nav menu",
+        "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar toc",
+    ),
     "header": ("header", "header masthead topbar banner logo brand"),
     "footer": ("footer", "footer foot contentinfo colophon copyright legal imprint"),
     "sidebar": ("aside", "sidebar side aside complementary widget widgets rail"),
-    "advert": ("", "ad ads adv advert adverts advertisement adslot sponsor sponsored promo"),
-    "notice": ("dialog", "notice cookie cookies consent gdpr alert dialog modal popup disclaimer"),
-    "form": ("form", "form search login signup subscribe newsletter"),
-    "comments": ("", "comments comment replies reply responses discussion thread"),
+    "advert": (
+        "",
+        """ad ads adv advert adverts advertisement advertisements advertising adsbygoogle adsense
+        sponsor sponsored promo promoted promotion""",
+    ),
+    "notice": (
+        "dialog",
+        """notice notification announcement cookie cookies consent gdpr alert dialog modal popup
+        paywall disclaimer""",
+    ),
+    "form": ("form", "form search login signup subscribe subscription newsletter"),
+    "comments": ("", "comments comment replies reply respond responses discussion thread"),
     "links": ("", "related share sharing social tags recommended popular trending teaser"),
     "content": ("article main", "article main content post entry story body text prose"),
 }
@@ -25,14 +36,18 @@ BOILERPLATE = sum(CUE.values()) - CUE["content"]
 # the name may be about a topic: "side-panel" is a sidebar, but "side-effects" is not.
 LAYOUT_WORDS = """area bar block bottom box btn button buttons container count global inline inner
     item label left link links list outer page panel primary reader right secondary section site
-    slot top unit user wrap wrapper""".split()
+    slot sub top unit user wrap wrapper""".split()
 # Cues that are also everyday titles of an article's sections. As a whole id they are loose too.
-SECTION_TITLES = "consent cookies discussion legal login navigation responses search social".split()
+SECTION_TITLES = """advertising announcement consent cookies discussion legal login navigation
+    notification promotion responses search social subscription""".split()
 LOOSE_ID, LOOSE_CLASS, PLAIN_ID, PLAIN = range(1, 5)
 
 _TAG_CUES = {tag: CUE[part] for part, (tags, _) in PARTS.items() for tag in tags.split()}
 _WORD_CUES = {word: CUE[part] for part, (_, words) in PARTS.items() for word in words.split()}
 _KNOWN_WORDS = {*_WORD_CUES, *LAYOUT_WORDS}
+_LONGEST_WORD = max(map(len, _KNOWN_WORDS))
+# Attributes that name an element as a class does, and those that may as well hold its title.
+_CLASS_LIKE, _ID_LIKE = ("class", "role", "itemprop", "data-testid"), ("id", "aria-label")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -55,12 +70,14 @@ def describe(tag: str, attributes: str) -> Description:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     cues = _TAG_CUES.get(tag, 0)
     naming = PLAIN if cues & BOILERPLATE else 0
-    classes, anchor = values.get("class", "").split(), values.get("id", "")
-    names = [(name, LOOSE_CLASS, PLAIN) for name in (*classes, values.get("role", ""))]
-    names += [(anchor, LOOSE_ID, LOOSE_ID if anchor.lower() in SECTION_TITLES else PLAIN_ID)]
+    classes = [name for key in _CLASS_LIKE for name in values.get(key, "").split()]
+    classes += ["ad" for key in values if f"{key}-".startswith("data-ad-")]
+    names = [(name, LOOSE_CLASS, PLAIN) for name in classes]
+    for anchor in filter(None, map(values.get, _ID_LIKE)):
+        names += [(anchor, LOOSE_ID, LOOSE_ID if anchor.lower() in SECTION_TITLES else PLAIN_ID)]
     names += [(tag, PLAIN, PLAIN)] * ("-" in tag)
     for name, loosely, plainly in names:
-        words = {word.lower() for word in _WORD.findall(name)}
+        words = {part for word in _WORD.findall(name) for part in _split(word.lower())}
         own = sum({_WORD_CUES.get(word, 0) for word in words})
         if own & BOILERPLATE:
             is_plain = all(word in _KNOWN_WORDS or len(word) < 3 for word in words)
@@ -68,3 +85,11 @@ def describe(tag: str, attributes: str) -> Description:
         cues |= own
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return Description(cues, naming, " ".join([tag, *classes[:1]]), hidden)
+
+
+@lru_cache(maxsize=2048)
+def _split(word: str) -> tuple[str, ...]:
+    """A word, or the two known ones that were run together in it, as in "commentlist"."""
+    cuts = range(2, min(len(word) - 1, _LONGEST_WORD + 1)) if word not in _KNOWN_WORDS else ()
+    halves = ((word[:cut], word[cut:]) for cut in cuts)
+    return next(filter(_KNOWN_WORDS.issuperset, halves), (word,))

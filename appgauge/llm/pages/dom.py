@@ -21,12 +21,13 @@ _MARKUP = re.compile(
 # Python refuses to convert a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 # Attributes that can hide or name an inline element.
-_TELLING = re.compile(r"hidden|none|class|\bid\b|role", re.IGNORECASE)
+_TELLING = re.compile(r"hidden|none|class|id\b|role|itemprop|aria-label|data-ad", re.IGNORECASE)
 _PLAIN = Description()
 # Elements by how HTML lays them out. The content of raw and opaque ones is never page text.
 _RAW = {"script", "style", "textarea"}
 _OPAQUE = set(
-    "title noscript noframes iframe template svg canvas select button object video audio".split()
+    """title noscript noframes iframe template svg canvas select button object video audio
+    annotation""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
@@ -34,6 +35,11 @@ _INLINE = set(
     kbd label link mark math meta mi mn mo mrow nobr picture q rp rt ruby s samp small source span
     strike strong sub sup time tt u var wbr""".split()
 )
+_BLOCK = set(
+    """address article aside blockquote br caption center col colgroup dd details dialog dir div dl
+    dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu
+    nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split()
+)
 _PAGE = {"html", "head", "body"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The open elements that a start tag closes by itself. Any other block closes just a paragraph.
@@ -134,16 +140,18 @@ class _TreeBuilder:
         self._pieces: list[str | Phrase] = []
         self._phrase: _OpenPhrase | None = None
         self._link_chars = self._inline_tags = self._link_depth = 0
+        self._has_text = False
         nodes.append(Node(len(nodes), 0, "body"))
 
     def add_text(self, text: str) -> None:
         if self._stack[-1][1] is not None:
             self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
+            self._has_text = self._has_text or not text.isspace()
             if self._link_depth:
                 self._link_chars += len(text.strip())
 
     def open(self, tag: str, attributes: str) -> None:
-        inline = tag in _INLINE
+        inline = self._is_inline(tag)
         if inline:
             self._inline_tags += 1
             if tag == "a" and "href" in attributes.lower():
@@ -152,7 +160,7 @@ class _TreeBuilder:
             self._start_block(tag)
         if tag in _VOID:
             return
-        is_plain = inline and not _TELLING.search(attributes)
+        is_plain = tag in _INLINE and not _TELLING.search(attributes)
         description = _PLAIN if is_plain else describe(tag, attributes)
         if description.hidden or self._stack[-1][1] is None:
             self._push(tag, None)
@@ -175,7 +183,7 @@ class _TreeBuilder:
         elif self._open_tags[tag]:
             while self._pop() != tag:
                 pass
-        elif tag not in _INLINE:
+        elif tag in _BLOCK:
             self.end_block()
 
     def end_block(self) -> None:
@@ -189,7 +197,13 @@ class _TreeBuilder:
         if text or pieces:
             content = (text, min(self._link_chars, len(text)), self._inline_tags, pieces)
             self._nodes.append(Node(parent, len(self._stack), TEXT, 0, 0, TEXT, *content))
-        self._pieces, self._link_chars, self._inline_tags = [], 0, 0
+        self._pieces, self._has_text, self._link_chars, self._inline_tags = [], False, 0, 0
+
+    def _is_inline(self, tag: str) -> bool:
+        """An element of no known kind, such as a site's own, is inline where text is running."""
+        if tag in _INLINE or tag in _BLOCK:
+            return tag in _INLINE
+        return self._has_text or self._stack[-1][0] in ("p", *HEADINGS)
 
     def _start_block(self, tag: str) -> None:
         """End what a block's start tag ends. A named inline element around it becomes a block."""

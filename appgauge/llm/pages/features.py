@@ -7,7 +7,7 @@ from functools import cached_property
 
 import numpy as np
 
-from appgauge.llm.pages.cues import BOILERPLATE, CUE, LOOSE_ID
+from appgauge.llm.pages.cues import BOILERPLATE, CUE, LOOSE_CLASS, LOOSE_ID
 from appgauge.llm.pages.dom import HEADINGS, PHRASE, TEXT, Node, parse_page
 from appgauge.llm.words import offsets_of
 
@@ -19,7 +19,7 @@ _KINDS = {
     "title": {"h1"},
     "heading": HEADINGS - {"h1"},
     "list": {"ul", "ol", "li", "dl", "dt", "dd"},
-    "inset": {"blockquote", "pre", "figure", "figcaption", "caption"},
+    "inset": {"blockquote", "pre", "figure", "figcaption", "caption", "details", "summary"},
     "table": {"table", "thead", "tbody", "tfoot", "tr", "td", "th"},
 }
 _KIND_OF = {tag: index for index, tags in enumerate(_KINDS.values()) for tag in tags}
@@ -42,6 +42,7 @@ class Forest:
         self.cues, self.link_chars = np.array(columns.cues), np.array(columns.link_chars)
         self.pieces, self.naming = columns.pieces, np.array(columns.naming)
         self.is_section = np.array([tag == "section" for tag in columns.tag])
+        self.is_article = np.array([tag in ("article", "main") for tag in columns.tag])
         self.chars = np.array([*map(len, columns.text)])
         self.tags = np.array(columns.inline_tags) + (self.chars == 0)
         self.kind = np.array([_KIND_OF.get(tag, -1) for tag in columns.tag])
@@ -152,10 +153,13 @@ def _landmarks(
     # A wrapper of the whole page may be named for the sidebar in it, and an article has a header.
     wraps_page = titled[part] & (page_share[part] > 0.5)
     in_content = content[part] != forest.root
-    heads_article = in_content & (forest.cues[part] & BOILERPLATE == CUE["header"])
-    # An id such as "side-effects" on a titled stretch of prose is an anchor, not a part's name.
+    can_head = titled | (forest.below(forest.is_a("heading")) > 0) | (forest.kind >= 0)
+    heads_article = in_content & (can_head & (forest.cues & BOILERPLATE == CUE["header"]))[part]
+    # A name such as "side-effects" on a titled stretch of prose, or on one block, is its topic.
     has_heading = forest.is_a("heading")[np.minimum(node + 1, forest.end - 1)]
-    is_anchor = (forest.naming == LOOSE_ID) & (has_heading | forest.is_a("heading"))
+    is_anchor = (forest.naming == LOOSE_ID) & (has_heading | (forest.kind >= 0))
+    is_foreign = forest.cues & (CUE["comments"] | CUE["advert"]) > 0
+    is_anchor |= (forest.naming == LOOSE_CLASS) & has_heading & forest.is_section & ~is_foreign
     names_topic = in_content & (is_anchor & (link_density < 0.5))[part]
     aside = (part != forest.root) & ~wraps_page & ~heads_article & ~names_topic
 
@@ -173,6 +177,7 @@ def _landmarks(
         aside,
         names_topic,
         in_content,
+        forest.is_article[forest.nearest(forest.is_article)],
         forest.naming[part],
         *(values[at] for values in (has_heading, forest.is_section) for at in (part, container)),
         forest.kind[part] < 0,

@@ -1,8 +1,8 @@
 """Made-up pages with a known main text, to train on where no labelled pages are at hand.
 
 They vary what real sites vary: semantic tags, telling class names, meaningless ones or layout
-tables; articles from one line to many sections; and boilerplate around and inside the article. The
-words are random letters, since no feature reads them.
+tables; articles from none or one line to many sections; and boilerplate around and inside the
+article. The words are random letters, since no feature reads them.
 """
 
 from __future__ import annotations
@@ -44,9 +44,14 @@ class Layout:
         self._main_text: list[str] = []
 
     def page(self) -> dict[str, str]:
+        fragments = (self._article, lambda: self._flow(3), lambda: self._kept(1, 200))
+        body = self._pick(*fragments)() if self._chance(0.06) else self._site()
+        return {"html": f"<html><body>{body}</body></html>", "text": "\n".join(self._main_text)}
+
+    def _site(self) -> str:
         before = self._some(0.2, self._menu, self._advert, self._notice)
         after = self._some(0.35, self._links, self._advert, self._comments, self._form)
-        centre = before + self._article() + after
+        centre = before + self._some(0.96 if self._named == 1 else 1, self._article) + after
         if self._chance(0.5):
             centre = self._part("content", centre, "main")
         columns = [self._some(0.2, self._sidebar), centre, self._some(0.5, self._sidebar)]
@@ -62,11 +67,11 @@ class Layout:
         if self._chance(0.15):
             name = self._name(self._pick("sidebar", "comments", "advert", "menu"))
             body = self._pick(f"<form>{body}</form>", f'<div class="page has-{name}">{body}</div>')
-        return {"html": f"<html><body>{body}</body></html>", "text": "\n".join(self._main_text)}
+        return body
 
     def _article(self) -> str:
         tag = self._pick(*["h1"] * 6, "h2", "", "")
-        head = tag and f"<{tag}>{self._kept(1, 12)}</{tag}>"
+        head = tag and f"<{tag}>{self._perhaps_linked(0.15, 12)}</{tag}>"
         if head and self._chance(0.2):
             head += f"<p>{self._kept(2, 6)}</p>"
         if head and self._chance(0.2):
@@ -82,6 +87,9 @@ class Layout:
         if self._chance(0.3):
             body = self._part("content", body, "div")
         body += self._some(0.15, self._links, self._comments, self._form)
+        if self._named == 1:
+            head = self._some(0.1, self._named_list) + head
+            body += self._some(0.15, self._named_list)
         if self._semantic and self._chance(0.1):
             body += f"<footer>{self._prose(3, 20)}</footer>"
         if self._in_table and self._chance(0.6):
@@ -98,13 +106,14 @@ class Layout:
         blocks = []
         for _ in self._times(1, most):
             shape = self._paragraph if self._chance(0.93) else self._box("{}", "p")
-            blocks.append(shape.format(self._kept(1, self._pick(4, 30, 80, 200))))
+            blocks.append(self._anchored(shape).format(self._kept(1, self._pick(4, 30, 80, 200))))
             blocks.append(self._some(0.06, self._heading, self._inset, self._inset))
             blocks.append(self._some(0.015, self._links, self._form, self._inline_boilerplate))
             blocks.append(self._some(0.12 if most > 2 else 0.06, self._section))
             # Inside an article, prose that nothing names as foreign belongs to the article.
             if self._named == 1:
                 blocks.append(self._some(0.04, self._advert, self._notice, self._sidebar))
+                blocks.append(self._some(0.04, self._sources, self._foreign_line))
             elif self._chance(0.05):
                 blocks.append(self._part("advert", self._link(12)))
         return "".join(blocks)
@@ -113,6 +122,9 @@ class Layout:
         """A titled part of the article, whose anchor may sound like boilerplate."""
         anchor = self._pick("", f' id="{self._word()}"', *[f' id="{self._topic()}"'] * 2)
         tag = self._pick("section", "section", "div") if self._semantic else "div"
+        if tag == "section" and self._chance(0.25):
+            part = self._pick(*sorted(PARTS.keys() - {"advert", "comments"}))
+            anchor = f' class="{self._name(part)}-{self._word()}{self._word()}"'
         return f"<{tag}{anchor}>{self._heading()}{self._flow(2)}</{tag}>"
 
     def _topic(self) -> str:
@@ -127,12 +139,42 @@ class Layout:
     def _heading(self) -> str:
         name = self._pick(self._name(self._pick("links", "form", "menu")), self._topic())
         anchor = f' id="{name}"' * self._chance(0.2)
-        return "<{0}{1}>{2}</{0}>".format(self._pick("h2", "h3"), anchor, self._kept(1, 8))
+        tag, shape = self._pick("h2", "h3"), "<{0}{1}>{2}</{0}>"
+        if self._named == 1 and self._chance(0.2):
+            shape = self._pick('<{0} class="header">{2}</{0}>', "<header><{0}>{2}</{0}></header>")
+        return shape.format(tag, anchor, self._perhaps_linked(0.15, 8))
+
+    def _anchored(self, markup: str) -> str:
+        """Now and then with an id on its first element, which may sound like boilerplate."""
+        is_block = markup.startswith(("<p>", "<ul>", "<figure>", "<table>"))
+        if self._named == 1 and is_block and self._chance(0.06):
+            return markup.replace(">", f' id="{self._topic()}">', 1)
+        return markup
+
+    def _perhaps_linked(self, chance: float, words: int) -> str:
+        """Main text that may be a link as a whole, on a page whose menus are all named."""
+        text = self._kept(1, words)
+        return f"<a href=/>{text}</a>" if self._named == 1 and self._chance(chance) else text
+
+    def _sources(self) -> str:
+        outer, inner = self._pick(("<ol>{}</ol>", "<li>{}"), ("{}", "<p>{}</p>"))
+        links = (inner.format(self._perhaps_linked(1, 10)) for _ in self._times(1, 4))
+        return outer.format("".join(links))
+
+    def _named_list(self) -> str:
+        links = "".join(f"<li>{self._link(3)}" for _ in self._times(2, 6))
+        return f'<ul class="{self._name(self._pick("menu", "links"))}">{links}</ul>'
+
+    def _foreign_line(self) -> str:
+        name = self._name(self._pick(*_INLINE_PARTS))
+        shape = self._pick(*[f'<p class="{name}">{{}}</p>'] * 2, '<div class="banner">{}</div>')
+        return shape.format(self._prose(3, 40))
 
     def _inset(self) -> str:
         outer, inner, most, words = self._pick(
             ("<ul>{}</ul>", "<li>{}</li>", 10, 5),
             ("<ol>{}</ol>", "<li>{}", 5, 25),
+            ("<ol>{}</ol>", "<li><p>{}</p></li>" if self._named == 1 else "<li>{}", 3, 30),
             ("<ul>{}</ul>", "<li>{}<ul><li>{}</li></ul></li>", 2, 9),
             ("<dl>{}</dl>", "<dt>{}<dd>{}", 3, 15),
             ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 50),
@@ -141,12 +183,13 @@ class Layout:
             ("<div>{}</div>", "<p>{}</p>", 3, 80),
             ("<figure><img src=a>{}</figure>", "<figcaption>{}</figcaption>", 1, 12),
             ("<table><tbody>{}</table>", "<tr><td>{}</td><td>{}</td></tr>", 5, 4),
+            ("<table>{}</table>", "<tr class=header><th>{}<th>{}", 1, 4),
         )
         items = "".join(
             inner.format(*(self._kept(1, words) for _ in range(inner.count("{}"))))
             for _ in self._times(1, most)
         )
-        return self._wrapped(outer.format(items))
+        return self._wrapped(self._anchored(outer).format(items))
 
     def _menu(self) -> str:
         return self._part("menu", self._link_list(2))

@@ -88,10 +88,55 @@ _TEMPLATES = {
         <div class=row><div class=col-md-8><h1>{T}</h1><p class=lead>{C}</p><p>{A}</p><p>{B}</p>
         </div><div class=col-md-4>
         <div class=card><h5>{s}</h5><ul>{links}</ul></div></div></div></div>""",
+    "linked title": """<header><a href=/>{s}</a></header><article><h1><a href=/7>{T}</a></h1>
+        <p>{A}</p></article><footer>{n}</footer>""",
+    "page header": """<nav><ul>{links}</ul></nav><main><div class=page-header><h1>{T}</h1></div>
+        <p>{A}</p><p>{C}</p></main>""",
+    "no article": """<header><h1>{s}</h1></header><nav><ul>{links}</ul></nav><main></main>
+        <aside><p>{r}</p></aside><footer><p>{n}</p></footer>""",
+    "only comments": "<nav><ul>{links}</ul></nav><div id=comments><p>{r}</p><p>{n}</p></div>",
     "embedded thread": """<article><h1>{T}</h1><p>{D}</p></article><div id=reader_thread>
         <div><b>{s}</b><p>{r}</p></div><div><b>{s}</b><p>{n}</p></div></div>""",
 }
 
+# What can stand between two paragraphs of an article.
+_INSERTS = {
+    "network advert": "<ins class=adsbygoogle data-ad-client=x>{n}</ins>",
+    "labelled advert": "<div aria-label=Advertisement><p>{n}</p></div>",
+    "advert slot": "<div data-ad-slot=7>{n}</div>",
+    "advertising": "<div class=advertising><h4>{s}</h4><p>{n}</p></div>",
+    "run-together advert": "<div class=adbox>{n}</div>",
+    "run-together comments": "<ol class=commentlist><li><b>{s}</b><p>{r}</p></ol>",
+    "run-together notice": "<div id=cookiebar>{n}</div>",
+    "test id": "<div data-testid=newsletter-promo><p>{n}</p></div>",
+    "marked-up comment": "<div itemprop=comment><p>{n}</p></div>",
+    "paywall": "<div class=paywall><h3>{s}</h3><p>{n}</p></div>",
+    "notice paragraph": "<p class=notice>{n}</p>",
+    "comment paragraph": "<p class=comment>{n}</p>",
+    "banner": "<div class=banner>{n}</div>",
+    "advert in a list": "<ul><li>{J}<li class=sponsored>{s}<li>{K}</ul>",
+    "contents": "<div class=toc><ul>{links}</ul></div>",
+    "heading class": "<h2 class=section-header>{H}</h2>",
+    "section header": "<section><header><h2>{H}</h2></header><p>{D}</p></section>",
+    "linked heading": "<h2><a href=#one>{I}</a></h2>",
+    "linked paragraph": "<p><a href=/study>{K}</a></p>",
+    "sources": "<h2>{H}</h2><ol><li><a href=/1>{J}</a><li><a href=/2>{K}</a></ol>",
+    "header row": "<table><tr class=header><th>{H}<th>{I}<tr class=odd><td>{J}<td>{K}</table>",
+    "topic class": "<section class=side-effects><h2>{H}</h2><p>{D}</p></section>",
+    "topic label": '<section aria-label="Legal history"><h2>{H}</h2><p>{D}</p></section>',
+    "topic paragraph": "<p id=social-contract>{D}</p>",
+    "topic figure": "<figure id=fig-market-share><img src=a><figcaption>{K}</figcaption></figure>",
+    "topic table": "<table id=search-results-2020><tr><td>{J}<td>{K}</table>",
+    "folded part": "<details><summary>{I}</summary><p>{D}</p></details>",
+    "footnotes": "<div class=footnotes><ol><li id=fn1><p>{C}</p></li></ol></div>",
+    "callout": "<div class=callout><p>{C}</p></div>",
+}
+_TEMPLATES |= {
+    name: "<nav><ul>{links}</ul></nav><main><article><h1>{T}</h1><p>{A}</p>"
+    + f"{insert}<p>{{B}}</p></article></main><footer>{{n}}</footer>"
+    for name, insert in _INSERTS.items()
+}
+
 # Each page's HTML and main text.
 SITE_PAGES = {
     name: (

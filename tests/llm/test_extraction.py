@@ -103,6 +103,13 @@ def test_inline_boilerplate_goes_without_splitting_its_block(model, named):
     assert article_lines(model, f"<p>{A}</p>{phrase}<p>{B} {phrase} {C}</p>") == [A, f"{B} {C}"]
 
 
+def test_formulas_and_unknown_elements_do_not_split_running_text(model):
+    formula = "<math><msup><mi>x</mi><mn>2</mn></msup><annotation>x^2</annotation></math>"
+    page = f"<article>{STORY}<p><x-term>So</x-term> {formula} is<o:p></o:p> {C}</p></article>"
+    (text,) = main_texts(model, pa.array([page])).to_pylist()
+    assert text.splitlines()[-1] == f"So x2 is {C}"
+
+
 def test_the_markup_of_common_sites(model):
     pages, wanted = zip(*SITE_PAGES.values())
     found = main_texts(model, pa.array(pages)).to_pylist()
