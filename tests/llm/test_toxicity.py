@@ -1,6 +1,8 @@
 import pickle
+import re
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
+from math import exp, log, log1p
 from random import Random
 
 import numpy as np
@@ -101,6 +103,34 @@ def test_the_factor_form_equals_the_sum_over_all_pairs():
     assert machine.predict(row) == pytest.approx([expected])
 
 
+def plain_score(model, text):
+    """A score word by word and pair by pair. Only the hash of a single word is the library's."""
+    terms, machine, words = model.terms, model.machine, re.findall("[a-z0-9]+", text.lower())
+    held = [terms.held(pa.array([word], pa.large_string()))[0].as_py() for word in words]
+    values = {
+        term: value
+        for term, count in Counter(sum(held, [])).items()
+        if (value := 1 + log(count / (1 + 4 * terms.rates[term] * len(words)))) > 0
+    }
+    marks = [sum(term in values and terms.is_marker[term] for term in own) for own in held]
+    densest = max((sum(marks[start : start + 100]) for start in range(len(words))), default=0)
+    x = {0: len(words) / (len(words) + 1000), 1: 2 * log1p(densest)}
+    x |= {term + 2: value for term, value in values.items()}
+    factors = machine.factors.T
+    pairs = sum(factors[a] @ factors[b] * x[a] * x[b] for a, b in combinations(x, 2)) / len(x)
+    return 1 / (1 + exp(-machine.bias[0] - sum(machine.weights[a] * x[a] for a in x) - pairs))
+
+
+def test_scores_equal_a_plain_version(spark, model):
+    random, telling = Random(2), [SLUR, SLUR.upper(), f"{SLUR}s,", *INSULTS, *GROUPS]
+    rows = [(0, "")]
+    for doc_id in range(1, 40):
+        words = ["plain"] * random.choice((3, 40, 400)) + random.choices(telling, k=doc_id % 7)
+        rows.append((doc_id, " ".join(random.sample(words, len(words)))))
+    scores = dict(score_toxicity(documents(spark, rows), model).select("doc_id", "score").collect())
+    assert scores == pytest.approx({doc_id: plain_score(model, text) for doc_id, text in rows})
+
+
 def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
     toxic = (77, f"{prose(77, 30_000)} {SLUR.upper()}!")
     docs = with_clashes(documents(spark, [*odd_rows(), toxic]))
