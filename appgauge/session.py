@@ -16,7 +16,7 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets larger methods, as a long list of custom funnel steps can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams keep one state row per user-day, which outgrows the executors' heaps.
+    # Streams keep one state row per recent user-day, which outgrows the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -45,7 +45,7 @@ class Partition(NamedTuple):
 
 def shard_table(name: str, schema: str, clustered: bool = False) -> Table:
     """A table of events. With ``clustered`` they arrive shard by shard, and need no shuffle."""
-    # Purchases and forgeries are rare. Sorting by name lets their jobs skip the other events' pages.
+    # Purchases and forgeries are rare. Sorting by name lets their jobs skip other events' pages.
     layout = {"prunable": True, "clustered": clustered, "sorted_by": ("event_name",)}
     return Table(name, f"{schema}, {_NAME} string", _NAME, **layout)
 
