@@ -20,6 +20,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
     def qualified(self, path: str) -> str:
         """The path with its scheme, so that it means the same in any process."""
         return self._fs.makeQualified(self._path(path)).toString()

@@ -9,19 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appgauge.execution import materialize
+from appgauge.execution import materialize_all
 from appgauge.functions.columns import named
 from appgauge.functions.numbers import or_zero
 from appgauge.jobs.per_app import Failures, of_apps, run_for_apps
 from appgauge.jobs.shard_feed import Changes, ShardFeed
-from appgauge.operators.reconciliation import DROPPED, value_counts
-from appgauge.operators.shaping import one_row_each
+from appgauge.operators.reconciliation import CAST, DROPPED, FILLED, KEPT, value_counts
+from appgauge.operators.shaping import one_row_each, union_all
 from appgauge.operators.shards import SHARD
 from appgauge.settings import Settings
 from appgauge.sinks.shard_tables import read_partitions, replace_shards, shard_table
 from appgauge.sinks.store import Store, Table
 from appgauge.sources import schemas
-from appgauge.sources.exports import Exports
+from appgauge.sources.exports import DERIVED, Exports
 from appgauge.sources.shard_sources import Apps, EventRows, is_among
 
 CONSUMER = "union"
@@ -34,12 +34,20 @@ FIELDS = Table(
 STATUS = Table(
     "export_status", "app string, location string, status string, error string, as_of string"
 )
-# The report's counts by shard, so that it stays whole although a run reads only what changed.
+# The report by shard, so that it stays whole although a run reads only what changed.
 SHARD_FIELDS = Table(
     "united_shard_fields",
     """app string, table_date date, is_intraday boolean, field string, events bigint,
     non_null bigint, written int""",
 )
+SHARD_ACTIONS = Table(
+    "united_shard_actions",
+    """app string, table_date date, is_intraday boolean, field string, action string,
+    found_as string""",
+)
+
+# Where an app's files disagree about a field, the report gives the last of these that applies.
+_PRECEDENCE = [FILLED, DERIVED, KEPT, CAST, DROPPED]
 
 
 def unite_exports(
@@ -48,8 +56,9 @@ def unite_exports(
     """Make `UNITED` hold every row of the exports, opening only their new or changed files.
 
     Only the shards in those files are written. `FIELDS` tells per app which fields were kept, cast,
-    filled with nulls or dropped. Returns the apps whose export is missing or unreadable; they keep
-    their rows, and `STATUS` has their errors.
+    filled with nulls or dropped, and all types that they were found as. A field is cast if any
+    file needs that, and filled only if all lack it. Returns the apps whose export is missing or
+    unreadable; they keep their rows, and `STATUS` has their errors.
     """
     chosen = sorted(app for app in exports.by_app if apps is None or app in apps)
 
@@ -82,19 +91,24 @@ def united_shards(store: Store) -> EventRows:
 
 def _unite(store: Store, exports: Exports, apps: Sequence[str]) -> None:
     changes = ShardFeed(store, exports).scan(apps).unread(CONSUMER, apps)
-    counts, writes = store.read(SHARD_FIELDS), []
+    counts, actions, writes = store.read(SHARD_FIELDS), store.read(SHARD_ACTIONS), []
     if changes:
         fresh = _shard_fields(changes.events()).withColumn("written", F.lit(store.version))
-        counts = materialize(fresh.unionByName(_unchanged(counts, changes)))
+        counts, actions = materialize_all(
+            store.spark,
+            partial(_updated, counts, fresh, changes),
+            partial(_updated, actions, exports.shard_actions(changes.parts), changes),
+        )
         rows = replace_shards(store, UNITED, changes.events(), changes.kinds)
-        writes = [rows, SHARD_FIELDS.overwrite(counts)]
-    report = _field_report(exports, apps, of_apps(counts, apps))
+        writes = [rows, SHARD_FIELDS.overwrite(counts), SHARD_ACTIONS.overwrite(actions)]
+    every_action = union_all([exports.declared_actions(apps), of_apps(actions, apps)])
+    report = _field_report(every_action, of_apps(counts, apps))
     other_apps = store.read(FIELDS).where(~is_among(apps))
     store.commit(*writes, FIELDS.overwrite(report.unionByName(other_apps)), marks=changes.marks)
 
 
-def _unchanged(stored: DataFrame, changes: Changes) -> DataFrame:
-    return stored.join(changes.shards, list(SHARD), "anti")
+def _updated(stored: DataFrame, fresh: DataFrame, changes: Changes) -> DataFrame:
+    return fresh.unionByName(stored.join(changes.shards, list(SHARD), "anti"))
 
 
 def _shard_fields(events: DataFrame) -> DataFrame:
@@ -109,14 +123,16 @@ def _shard_fields(events: DataFrame) -> DataFrame:
     return shards.select(*SHARD, "events", one_row_each(fields))
 
 
-def _field_report(exports: Exports, apps: Sequence[str], counts: DataFrame) -> DataFrame:
-    actions = [{"app": app} | one._asdict() for app in apps for one in exports.field_actions(app)]
+def _field_report(actions: DataFrame, counts: DataFrame) -> DataFrame:
+    action = F.max_by("action", F.array_position(F.lit(_PRECEDENCE), F.col("action")))
+    types = F.nullif(F.array_join(F.sort_array(F.collect_set("found_as")), " | "), F.lit(""))
     sums = counts.groupBy("app", "field").agg(
         *named(events=F.sum("events"), non_null=F.sum("non_null"))
     )
     non_null = F.when(F.col("action") != DROPPED, or_zero("non_null"))
     return (
-        exports.spark.createDataFrame(pa.Table.from_pylist(actions))
+        actions.groupBy("app", "field")
+        .agg(*named(action=action, found_as=types))
         .join(sums.drop("events"), ["app", "field"], "left")
         .join(sums.select("app", "events").distinct(), "app", "left")
         .withColumns({"events": or_zero("events"), "non_null": non_null})

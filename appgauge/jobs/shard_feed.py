@@ -117,6 +117,11 @@ class Changes:
     def dates(self) -> list[date]:
         return sorted({day for _, day, _ in self.kinds})
 
+    @property
+    def parts(self) -> DataFrame:
+        """The rows of the source's listing that make up the added and restated shards."""
+        return self._listing.join(self.shards, list(SHARD), "semi")
+
     def events(self, chosen: DataFrame | None = None) -> DataFrame:
         """The rows of the added and restated shards, or of the ``chosen`` ones among them."""
         return self._events if chosen is None else self._events.join(chosen, list(SHARD), "semi")
@@ -131,7 +136,7 @@ class Changes:
 
     @cached_property
     def _events(self) -> DataFrame:
-        rows = self._source.rows(self._listing.join(self.shards, list(SHARD), "semi"), self._apps)
+        rows = self._source.rows(self.parts, self._apps)
         on_their_dates = rows.where(F.col("table_date").isin(self.dates))
         return on_their_dates.join(self.shards, list(SHARD), "semi").drop("part", "stamp")
 

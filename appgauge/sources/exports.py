@@ -6,25 +6,30 @@ import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from appgauge.execution import concurrently
 from appgauge.files import Files
 from appgauge.functions.clock import parse_compact_day
-from appgauge.operators.reconciliation import FILLED, FieldAction, conform, field_actions
+from appgauge.operators.reconciliation import FILLED, conform, field_actions
 from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import SHARD
 from appgauge.operators.validation import BadInput, fail_on_row
 from appgauge.sources import schemas
+from appgauge.sources.file_sets import FileSet, Scan
 from appgauge.sources.shard_sources import Apps, ShardFiles, list_files, with_file
 
 # The action on a field that the files lack, but that the export's app or folders give.
 DERIVED = "derived"
 
+_ACTIONS = "app string, field string, action string, found_as string"
 _WITH_FILE = f"{schemas.APP_EVENTS}, part string, stamp string"
 _SHARD_FOLDER = "/events_(intraday_)?([0-9]{8})/"
 
@@ -34,11 +39,11 @@ class Export:
     """One app's events. All rows are filed under ``app``, whatever they call it themselves.
 
     Attributes:
-        location: A file or folder on any file system. Either the rows have ``table_date`` and
-            ``is_intraday``, possibly as partitions, or they lie in shard folders.
+        location: A file, or a folder of any depth, on any file system. Either the rows have
+            ``table_date`` and ``is_intraday``, possibly as partitions, or lie in shard folders.
         file_format: Any of Spark's file formats, such as ``parquet``, ``orc`` or ``json``.
-        schema: What the files hold, as DDL. By default it is found from all of them on every run,
-            which for JSON means reading every row.
+        schema: What the files hold, as DDL. By default it is found from the files that a run opens
+            anyway. Fields may then come, go and change their types from one file to the next.
         shard_folders: The location holds folders named ``events_[intraday_]YYYYMMDD``.
     """
 
@@ -57,7 +62,7 @@ class Exports(ShardFiles):
         self.by_app = {export.app: export for export in exports}
         if len(self.by_app) < len(exports):
             raise ValueError("An app can have only one export")
-        self._opened: dict[str, tuple[StructType, DataFrame]] = {}
+        self._opened: dict[tuple[Export, frozenset[str]], list[Scan]] = {}
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Exports:
@@ -69,13 +74,30 @@ class Exports(ShardFiles):
         """The raw events of all apps, or of ``apps``, read in place under the common schema."""
         return self.scanned(apps).drop("part", "stamp")
 
-    def field_actions(self, app: str) -> list[FieldAction]:
-        """How an app's fields differ from the common schema's."""
-        found, _ = self._open(self.by_app[app])
-        return [
-            one._replace(action=DERIVED) if one.field in SHARD and one.action == FILLED else one
-            for one in field_actions(found, StructType.fromDDL(schemas.APP_EVENTS))
+    def declared_actions(self, apps: Apps = None) -> DataFrame:
+        """Per ``app`` and ``field``, the ``action`` and ``found_as`` that hold without any file."""
+        actions = [
+            action
+            for export in self._of(apps)
+            for action in _actions(export, StructType.fromDDL(export.schema or "struct<>"))
         ]
+        return self._frame(actions, _ACTIONS)
+
+    def shard_actions(self, parts: DataFrame) -> DataFrame:
+        """As `declared_actions`, for the files of each shard in some rows of the listing.
+
+        A field has several rows if the files of a shard disagree about it.
+        """
+        files, actions = [], []
+        for number, (export, scan) in enumerate(self._scans(parts, None)):
+            files += [{"app": export.app, "part": part, "scan": number} for part in scan.files]
+            actions += [one | {"scan": number} for one in _actions(export, scan.rows.schema)]
+        return (
+            parts.join(self._frame(files, "app string, part string, scan long"), ["app", "part"])
+            .join(self._frame(actions, f"{_ACTIONS}, scan long"), ["app", "scan"])
+            .select(*SHARD, "field", "action", "found_as")
+            .distinct()
+        )
 
     def parts(self, known: DataFrame, apps: Apps) -> DataFrame:
         self._opened.clear()
@@ -84,38 +106,55 @@ class Exports(ShardFiles):
     def listed(self, apps: Apps) -> DataFrame:
         def files(export: Export) -> DataFrame:
             with _blamed_on(export):
-                return list_files(self.spark, export.location, repr(export))
+                listing = list_files(self.spark, export.location, repr(export))
+                if not Files(self.spark, export.location).names(export.location):
+                    raise BadInput(f"{export.location} is empty")
+            return listing.withColumn("app", F.lit(export.app))
 
-        return union_all([self._nothing().select("part", "stamp"), *map(files, self._of(apps))])
+        no_files = self._nothing().select("part", "stamp", "app")
+        return union_all([no_files, *map(files, self._of(apps))])
 
     def scanned(self, apps: Apps) -> DataFrame:
-        return union_all([self._nothing(), *(self._open(export)[1] for export in self._of(apps))])
+        return self.rows(self.listed(apps), apps)
+
+    def rows(self, parts: DataFrame, apps: Apps) -> DataFrame:
+        united = (_united(scan.rows, export) for export, scan in self._scans(parts, apps))
+        return union_all([self._nothing(), *united])
 
     def has_files_per_app(self) -> bool:
         return True
 
     def _nothing(self) -> DataFrame:
-        return self.spark.createDataFrame([], _WITH_FILE).limit(0)
+        return self._frame([], _WITH_FILE)
+
+    def _frame(self, rows: list[dict], schema: str) -> DataFrame:
+        if not rows:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.createDataFrame(pa.Table.from_pylist(rows), schema)
 
     def _of(self, apps: Apps) -> list[Export]:
         return [export for app, export in self.by_app.items() if apps is None or app in apps]
 
-    def _open(self, export: Export) -> tuple[StructType, DataFrame]:
-        """The export's own schema, and its rows under the common one."""
-        if export.app not in self._opened:
-            with _blamed_on(export):
-                rows = self.spark.read.load(
-                    export.location,
-                    export.file_format,
-                    export.schema,
-                    recursiveFileLookup=export.shard_folders,
-                    mergeSchema=True,
-                    mode="FAILFAST",
-                )
-                if not Files(self.spark, export.location).names(export.location):
-                    raise BadInput(f"{export.location} is empty")
-                self._opened[export.app] = rows.schema, _united(rows, export)
-        return self._opened[export.app]
+    def _scans(self, parts: DataFrame, apps: Apps) -> list[tuple[Export, Scan]]:
+        """The files in some rows of the listing. Spark's own file index holds as many names."""
+        names = dict(parts.groupBy("app").agg(F.collect_set("part")).collect())
+        chosen = [(one, frozenset(names[one.app])) for one in self._of(apps) if one.app in names]
+        fresh = [key for key in chosen if key not in self._opened]
+        opened = concurrently(self.spark, *(partial(self._open, *key) for key in fresh))
+        self._opened.update(zip(fresh, opened, strict=True))
+        return [(export, scan) for export, files in chosen for scan in self._opened[export, files]]
+
+    def _open(self, export: Export, files: Iterable[str]) -> list[Scan]:
+        with _blamed_on(export):
+            is_folder = Files(self.spark, export.location).is_folder(export.location)
+            base = export.location if is_folder and not export.shard_folders else None
+            return FileSet(self.spark, export.file_format, export.schema, base).scans(files)
+
+
+def _actions(export: Export, found: StructType) -> Iterator[dict]:
+    for one in field_actions(found, StructType.fromDDL(schemas.APP_EVENTS)):
+        action = DERIVED if one.field in SHARD and one.action == FILLED else one.action
+        yield {"app": export.app} | one._replace(action=action)._asdict()
 
 
 def _united(rows: DataFrame, export: Export) -> DataFrame:

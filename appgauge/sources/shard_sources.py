@@ -84,7 +84,7 @@ class ShardFiles(ShardSource):
 
     @abstractmethod
     def listed(self, apps: Apps) -> DataFrame:
-        """A row per file, from `with_file`."""
+        """A row per file, with the ``part`` and ``stamp`` of `with_file`."""
 
     @abstractmethod
     def scanned(self, apps: Apps) -> DataFrame:
@@ -96,7 +96,7 @@ class ShardFiles(ShardSource):
 
     def parts(self, known: DataFrame, apps: Apps) -> DataFrame:
         apps = apps if apps is not None and self.has_files_per_app() else None
-        files = self.listed(apps).select(*_FILE)
+        files = self.listed(apps)
         found = self.rows(files.join(known, _FILE, "anti"), apps).select(*known.columns).distinct()
         unchanged = known.where(is_among(apps)).join(files, _FILE, "semi")
         return found.unionByName(unchanged).unionByName(known.where(~is_among(apps)))

@@ -1,10 +1,12 @@
 """Uniting exports of different places, formats and schemas."""
 
 import json
+import os
 import shutil
 from dataclasses import asdict, replace
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from appgauge.operators.validation import BadInput
 from appgauge.settings import DEMO
 from appgauge.sources import schemas
 from appgauge.sources.exports import Export, Exports
+from appgauge.sources.file_sets import FileSet
 from tests.builders import (
     arrow_table,
     event,
@@ -140,6 +143,89 @@ def test_one_apps_changes_leave_the_others_files_of_that_date_alone(spark, store
     assert values(finals, "app", "event_name") == [("busy", "final")]
 
 
+def land_file(path, day, **fields):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    row = {"table_date": march(day), "is_intraday": False, **fields}
+    if path.suffix == ".json":
+        path.write_text(json.dumps(row, default=str))
+    else:
+        pq.write_table(pa.Table.from_pylist([row]), path)
+    return path
+
+
+def fields_after_uniting(store, export, *names):
+    assert not export_union.unite_exports(store, Exports(store.spark, [export]), DEMO)
+    report = store.read(export_union.FIELDS).where(F.col("field").isin(*names))
+    return values(report, "field", "action", "found_as", "non_null")
+
+
+def test_files_of_one_schema_share_a_scan_however_they_are_interleaved(spark, tmp_path):
+    files = [land_file(tmp_path / f"{n}.parquet", 1, x=str(n) if n % 2 else n) for n in range(5)]
+    scans = FileSet(spark, "parquet").scans(file.as_uri() for file in files)
+    assert [values(scan.rows, "x") for scan in scans] == [[0, 2, 4], ["1", "3"]]
+    assert FileSet(spark, "parquet").scans([]) == []
+
+
+def test_a_field_may_change_its_type_within_one_export(store, tmp_path):
+    folder, names = tmp_path / "drifting", ("event_timestamp", "geo.city", "geo.country")
+    oldest = land_file(folder / "1.parquet", 1, event_timestamp="11", geo={"city": "Ulm"})
+    land_file(folder / "2.parquet", 2, event_timestamp=22, geo={"country": "Japan"})
+    land_file(folder / "3.parquet", 3, event_timestamp=33)
+    export = Export("drifting", str(folder))
+    assert fields_after_uniting(store, export, *names) == [
+        ("event_timestamp", "cast", "bigint | string", 3),
+        ("geo.city", "dropped", "string", None),
+        ("geo.country", "kept", "string", 1),
+    ]
+    united = values(export_union.united_events(store), "event_timestamp", "geo")
+    assert united == [(11, (None,)), (22, ("Japan",)), (33, None)]
+
+    oldest.unlink()
+    spoil_unnoticed(folder)
+    assert fields_after_uniting(store, export, *names) == [
+        ("event_timestamp", "kept", "bigint", 2),
+        ("geo.country", "kept", "string", 1),
+    ]
+
+
+def test_a_schema_is_found_from_the_new_files_alone(store, tmp_path):
+    folder, names = tmp_path / "lines", ("event_timestamp", "geo.country")
+    export = Export("lines", str(folder), "json")
+    first = land_file(folder / "1.json", 1, event_timestamp="11", geo=None, event_params=[])
+    assert fields_after_uniting(store, export, *names) == [
+        ("event_timestamp", "cast", "string", 1),
+        ("geo.country", "filled", None, 0),
+    ]
+    # Deliberately corrupt, made up for the test: reading this file again would fail.
+    before = first.stat()
+    first.write_text("?" * before.st_size)
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+    land_file(folder / "2.json", 2, event_timestamp=22, geo={"country": "Japan"})
+    assert fields_after_uniting(store, export, *names) == [
+        ("event_timestamp", "cast", "bigint | string", 2),
+        ("geo.country", "kept", "string", 1),
+    ]
+
+
+@pytest.mark.parametrize("schema", [None, schemas.APP_EVENTS])
+def test_files_count_at_any_depth_and_under_any_name(spark, tmp_path, schema):
+    names = ["2025/03/deep.parquet", "a b+%41[1]{2}*.parquet", "top.parquet"]
+    for name in names:
+        land_file(tmp_path / "export" / name, 1, event_name=name)
+    exports = Exports(spark, [Export("deep", str(tmp_path / "export"), schema=schema)])
+    assert values(exports.events(), "event_name") == names
+
+
+def test_partition_folders_name_the_shard(store, tmp_path):
+    folder = tmp_path / "export" / "table_date=2025-03-04" / "is_intraday=true"
+    folder.mkdir(parents=True)
+    pq.write_table(pa.table({"event_name": ["purchase"]}), folder / "part.parquet")
+    export = Export("partitioned", str(tmp_path / "export"))
+    assert fields_after_uniting(store, export, "table_date") == [("table_date", "kept", "date", 1)]
+    united = values(export_union.united_events(store), "table_date", "is_intraday", "event_name")
+    assert united == [(march(4), True, "purchase")]
+
+
 def test_jobs_read_the_exports_in_place_or_united(spark, tmp_path):
     pq.write_table(arrow_table("app_events", [event("purchase")]), tmp_path / "own.parquet")
     listing, united = tmp_path / "exports.json", tmp_path / "united"
