@@ -15,11 +15,13 @@ from appgauge.settings import Settings
 from appgauge.sinks.store import Store, Table, Write, by_month
 from appgauge.sources import schemas
 from appgauge.sources.events import flatten_events
-from appgauge.streaming.arrivals import Arrivals, start
+from appgauge.streaming.arrivals import Arrivals
 from appgauge.streaming.sightings import start_sightings
 
 LIVE_DAU = Table("live_dau", "app string, day date, dau bigint, new_users bigint", by_month("day"))
-LIVE_FEEDBACK = Table("live_feedback", "app string, day date, docs bigint, last_unix bigint")
+LIVE_FEEDBACK = Table(
+    "live_feedback", "app string, day date, docs bigint, last_unix bigint", by_month("day")
+)
 
 
 def stream_dau(
@@ -48,9 +50,11 @@ def stream_feedback_counts(
 ) -> StreamingQuery:
     """Count feedback per app and day. A document counts once, however late or often it comes."""
     dated = feedback.dated_feedback(docs.read(store.spark, schemas.FEEDBACK_DOCS), settings.zone)
+    rows = dated.withColumnRenamed("created", "sighting")
 
-    def add(unseen: DataFrame, _: int) -> list[Write]:
-        fresh = feedback.daily_feedback(unseen)
-        return [LIVE_FEEDBACK.overwrite(feedback.add_counts(store.read(LIVE_FEEDBACK), fresh))]
+    def add(news: DataFrame) -> list[Write]:
+        facts = named(docs=F.count_if(F.size("before") == 0), last_unix=F.max(F.array_max("new")))
+        fresh = news.groupBy("app", "day").agg(*facts)
+        return [store.merge(LIVE_FEEDBACK, fresh, feedback.add_counts)]
 
-    return start(dated.dropDuplicates(["doc_name"]), store, "live_feedback", add, every)
+    return start_sightings(rows, store, LIVE_FEEDBACK.name, add, every)

@@ -26,6 +26,7 @@ REMEMBERED_DAYS = 7
 
 # The year 2243, in days since 1970. Wilder dates would overflow a timestamp.
 _LATEST_DAY = 100_000
+_DAY_SECONDS = 86_400
 
 
 def start_sightings(
@@ -73,10 +74,9 @@ def _remembered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What the batch's keys were seen with ``before``, unless their day has been released."""
     # A batch's timestamp names it: Spark logs the timestamp and reuses it on a replay.
     batch = F.unix_micros(F.current_timestamp())
-    day = F.least(F.greatest(F.unix_date("day"), F.lit(0)), F.lit(_LATEST_DAY)).cast("long")
-    timed = rows.withColumns({"at": F.timestamp_seconds(day * 86_400), "batch": batch})
     state = (
-        timed.withWatermark("at", f"{REMEMBERED_DAYS} days")
+        _timed(rows)
+        .withColumn("batch", batch)
         .groupBy(*keys, "at")
         .agg(F.collect_set(F.struct("batch", "sighting")).alias("seen"))
     )
@@ -84,6 +84,22 @@ def _remembered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return state.select(*keys, F.array_distinct(earlier["sighting"]).alias("before"))
 
 
+def _timed(rows: DataFrame) -> DataFrame:
+    """``rows`` with their day as the event time ``at``.
+
+    A day that has not begun anywhere yet is remembered like any other, but does not move the
+    watermark. One wrong clock would otherwise make all later rows late, for good.
+    """
+    day = F.least(F.greatest(F.unix_date("day"), F.lit(0)), F.lit(_LATEST_DAY)).cast("long")
+    seconds, now = day * _DAY_SECONDS, F.unix_seconds(F.current_timestamp())
+    credible = F.when(seconds <= now + _DAY_SECONDS, seconds).otherwise(0)
+    clocked = rows.withColumn("clock", F.timestamp_seconds(credible))
+    marked = clocked.withWatermark("clock", f"{REMEMBERED_DAYS} days")
+    # Spark knows the column that a watermark applies to by its metadata.
+    at = F.timestamp_seconds(seconds).alias("at", metadata=marked.schema["clock"].metadata)
+    return marked.select(*rows.columns, at)
+
+
 def _looked_up(seen: DataFrame, keys: Sequence[str], stored: DataFrame) -> DataFrame:
     """``seen`` with what its late keys had ``before``, from the ``stored`` evidence."""
     is_late = F.col("before").isNull()

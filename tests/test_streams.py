@@ -1,5 +1,6 @@
 """Each stream converges to its batch definition across shuffled arrivals, stops and replays."""
 
+from datetime import date
 from pathlib import Path
 from random import Random
 from unittest.mock import patch
@@ -72,14 +73,18 @@ def deliver(folder: Path, rows) -> None:
     pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-def state_rows_after(start, store, folder: Path, *rows) -> int:
-    """Run a stream over one more file of events, and tell the size of Spark's own state."""
-    deliver(folder / "events", arrow_table("app_events", list(rows)))
-    query = start(store, Arrivals(str(folder / "events")), DEMO)
+def state_rows(query) -> int:
+    """Wait for a stream to end, and tell the size of Spark's own state."""
     query.awaitTermination()
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
+def state_rows_after(start, store, folder: Path, *rows) -> int:
+    """The `state_rows` of a stream that is run over one more file of events."""
+    deliver(folder / "events", arrow_table("app_events", list(rows)))
+    return state_rows(start(store, Arrivals(str(folder / "events")), DEMO))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_stops_on_both_sides_of_its_commit(
     spark, store, hostile_dir, tmp_path, name
@@ -153,6 +158,36 @@ def test_old_days_leave_the_state_and_only_late_rows_open_their_evidence(store,
     assert after(*late, *punctual) == (REMEMBERED_DAYS + 1, (2, 1), (2, 0))
 
 
+def test_one_event_from_the_future_does_not_make_all_later_rows_late(store, tmp_path):
+    def after(*rows):
+        held = state_rows_after(activity.stream_dau, store, tmp_path, *rows)
+        return held, values(store.read(activity.LIVE_DAU), "day", "dau")
+
+    far_ahead = date(2200, 1, 1)
+    rows = event(at=march(1)), event(at=far_ahead)
+    assert after(*rows) == (2, [(march(1), 1), (far_ahead, 1)])
+    spoil_unnoticed(Path(store.root, evidence_folder("live_dau")))
+    assert after(*rows, event(user="bob", at=march(1))) == (3, [(march(1), 2), (far_ahead, 1)])
+    assert after(event(at=march(20)))[0] == 2
+
+
+def test_old_feedback_leaves_the_state_and_still_counts_once(store, tmp_path):
+    def seconds(day):
+        return micros(instant(march(day))) // 1_000_000
+
+    def after(**days):
+        docs = [
+            {"doc_name": name, "app": "harbor", "created_unix": {"integer_value": seconds(day)}}
+            for name, day in days.items()
+        ]
+        deliver(tmp_path / "docs", arrow_table("feedback_docs", docs))
+        query = activity.stream_feedback_counts(store, Arrivals(str(tmp_path / "docs")), DEMO)
+        return state_rows(query), values(store.read(activity.LIVE_FEEDBACK), "last_unix", "docs")
+
+    assert after(old=1, recent=20) == (1, [(seconds(1), 1), (seconds(20), 1)])
+    assert after(old=1, late=1, recent=20) == (1, [(seconds(1), 2), (seconds(20), 1)])
+
+
 def test_a_released_day_still_gets_its_verdict_revised(store, tmp_path):
     def after(*rows):
         held = state_rows_after(certificates.stream_certificate_watch, store, tmp_path, *rows)
