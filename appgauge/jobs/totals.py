@@ -1,8 +1,10 @@
 """Keeping each app's all-time users exact while opening only new or changed shards.
 
 A distinct count cannot be corrected from a count alone. So the job keeps who was in each shard, and
-for each user the number of shards they are in. A restated shard takes back its old users and adds
-its new ones, and a user who is left in no shard no longer counts.
+files every user under one shard that has them, their *witness*. A returning user changes nothing,
+so a run rewrites only the months of its shards, not the audience of all time. When a shard is
+restated or replaced, its users need another witness. Nearly all find one in the new rows; only the
+rest are looked for in the older shards' lists, and whoever is in none no longer counts.
 """
 
 from __future__ import annotations
@@ -17,19 +19,17 @@ from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import SHARD, is_human, with_user
 from appgauge.operators.user_facts import USER
 from appgauge.settings import Settings
-from appgauge.sinks.store import Store, Table, by_month
+from appgauge.sinks.store import Store, Table, Write, by_month
 from appgauge.sources.events import event_log
 from appgauge.sources.shard_sources import Apps
 from appgauge.sources.tables import Tables
 
 CONSUMER = "totals"
 
-USERS = Table("all_time_users", "app string, user_pseudo_id string, shards bigint", "app")
-SHARD_USERS = Table(
-    "shard_users",
-    "app string, table_date date, is_intraday boolean, user_pseudo_id string",
-    by_month("table_date"),
-)
+_SIGHTINGS = "app string, table_date date, is_intraday boolean, user_pseudo_id string"
+
+USERS = Table("all_time_users", _SIGHTINGS, by_month("table_date"))
+SHARD_USERS = Table("shard_users", _SIGHTINGS, by_month("table_date"))
 SHARDS = Table(
     "counted_shards",
     "app string, table_date date, is_intraday boolean, event_date string, removed boolean",
@@ -55,20 +55,12 @@ def count_changes(store: Store, changes: Changes, settings: Settings) -> None:
     events = event_log(changes.events(), settings.zone)
     seen = materialize(events.select(*SHARD, *named(**of_people)).distinct())
     shards = materialize(_standing(store.read(SHARDS), changes.shards, seen))
-    moved = shards.where("is_fresh OR is_void")
-    apps, months = (store.touched(table, moved) for table in (USERS, SHARD_USERS))
-
-    stored, void = store.read(SHARD_USERS, months), shards.where("is_void")
-    joining = with_user(seen).drop("event_date").distinct()
-    entries = [
-        store.read(USERS, apps),
-        joining.withColumn("shards", F.lit(1)),
-        stored.join(void, list(SHARD), "semi").withColumn("shards", F.lit(-1)),
-    ]
-    users = union_all(entries).groupBy(*USER).agg(F.sum("shards").alias("shards"))
+    months = store.touched(SHARD_USERS, shards.where("is_fresh OR is_void"))
+    void, joining = shards.where("is_void"), with_user(seen).drop("event_date").distinct()
+    staying = store.read(SHARD_USERS, months).join(void, list(SHARD), "anti")
     store.commit(
-        USERS.replace(users.where("shards > 0"), apps),
-        SHARD_USERS.replace(joining.unionByName(stored.join(void, list(SHARD), "anti")), months),
+        _witnessed_users(store, joining, void, months),
+        SHARD_USERS.replace(joining.unionByName(staying), months),
         SHARDS.overwrite(shards.where("NOT is_void")),
         marks=changes.marks,
     )
@@ -76,7 +68,33 @@ def count_changes(store: Store, changes: Changes, settings: Settings) -> None:
 
 def stored_sightings(store: Store) -> DataFrame:
     """The counted users and shards, as `data_status` takes them."""
-    return union_all([store.read(USERS).drop("shards"), store.read(SHARDS).drop("removed")])
+    return union_all([store.read(USERS).select(*USER), store.read(SHARDS).drop("removed")])
+
+
+def _witnessed_users(store: Store, joining: DataFrame, void: DataFrame, months: list[str]) -> Write:
+    """The write of `USERS` once the ``void`` shards, all in ``months``, give way to new rows."""
+
+    def valid(table: Table, partitions: list[str] | None = None) -> DataFrame:
+        return store.read(table, partitions).join(void, list(SHARD), "anti")
+
+    if not store.folders(USERS):
+        return USERS.replace(_one_witness_each(joining))
+    unwitnessed = store.read(USERS, months).join(void, list(SHARD), "semi")
+    missed = materialize(unwitnessed.join(joining, list(USER), "anti"))
+    if not missed.isEmpty():
+        joining = joining.unionByName(valid(SHARD_USERS).join(missed, list(USER), "semi"))
+    # Spark knows this table's size, and leaves the stored users unshuffled where that is small.
+    candidates = materialize(_one_witness_each(joining))
+    known = valid(USERS).join(candidates, list(USER), "semi")
+    filed = materialize(candidates.join(known, list(USER), "anti"))
+    months = [*months, *store.touched(USERS, filed)]
+    return USERS.replace(filed.unionByName(valid(USERS, months)), months)
+
+
+def _one_witness_each(sightings: DataFrame) -> DataFrame:
+    """A final shard goes before an intraday one, which will soon be replaced."""
+    witness = F.min(F.struct("is_intraday", "table_date")).alias("witness")
+    return sightings.groupBy(*USER).agg(witness).select(*USER, "witness.*")
 
 
 def _standing(held: DataFrame, changed: DataFrame, seen: DataFrame) -> DataFrame:

@@ -200,3 +200,25 @@ def test_reports_from_the_rollup_equal_those_from_the_events(spark, store, sampl
     found, expected = rows_of("dau_series", "table_date", "is_intraday", "dau", "new_users")
     stored_shards = {row[:3] for row in found}
     assert found >= {row for row in expected if row[:3] in stored_shards} > set()
+
+
+def test_the_totals_rewrite_no_old_month_and_search_history_only_for_a_lost_user(
+    feed, store, exports
+):
+    def users_after(*rows):
+        land_shards(exports, list(rows))
+        totals.count_changes(store, feed.scan().unread(totals.CONSUMER), DEMO)
+        return values(store.read(totals.USERS), "user_pseudo_id", "table_date")
+
+    january, february = march(-40), march(-10)
+    seen = ("ann", january), ("bob", january), ("cat", january), ("bob", february)
+    users_after(*(event(user=user, at=day) for user, day in seen))
+    assert users_after(event(user="ann", at=january)) == [("ann", january), ("bob", february)]
+
+    before = store.folders(totals.USERS)
+    spoil_unnoticed(Path(store.root, totals.SHARD_USERS.name))
+    for intraday in (True, False):
+        shutil.rmtree(exports / "harbor" / "events_intraday_20250301", ignore_errors=True)
+        rows = (event(user=user, at=march(1), intraday=intraday) for user in ("ann", "dan"))
+        assert users_after(*rows) == [("ann", january), ("bob", february), ("dan", march(1))]
+    assert store.folders(totals.USERS).items() > before.items()
