@@ -267,8 +267,7 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
         raise SystemExit(f"No reader for landed {', '.join(sorted(unknown))}")
     frames = {table: READERS[table](spark, path) for table, path in paths.items()}
     if args.exports:
-        exports = Exports.from_file(spark, args.exports)
-        return Tables(spark, args.tables, frames | {"app_events": exports.events()}, shards=exports)
+        return Tables(spark, args.tables, frames, shards=Exports.from_file(spark, args.exports))
     if args.events:
         store = Store(spark, args.events)
         is_united = export_union.UNITED.name in store.tables()

@@ -161,12 +161,14 @@ def _united(rows: DataFrame, export: Export) -> DataFrame:
     wanted = StructType.fromDDL(_WITH_FILE)
     conformed = conform(with_file(rows.drop("part", "stamp"), repr(export)), wanted)
     shard = {name: F.col(name) for name in ("table_date", "is_intraday")}
+    # Naming the file beside a partition column would keep a filter on it from skipping folders.
+    origin = F.col("part") if export.shard_folders else F.lit(export.location)
     if export.shard_folders:
         kind, day = (F.regexp_extract("part", f".*{_SHARD_FOLDER}", group) for group in (1, 2))
         shard = {"table_date": parse_compact_day(day), "is_intraday": kind != ""}
 
     def required(name: str, value: Column) -> Column:
-        return F.coalesce(value, fail_on_row(F.concat(F.lit(f"No {name} for a row of "), "part")))
+        return F.coalesce(value, fail_on_row(F.concat(F.lit(f"No {name} for a row of "), origin)))
 
     placed = {name: required(name, value) for name, value in shard.items()}
     return conformed.withColumns({"app": F.lit(export.app), **placed})

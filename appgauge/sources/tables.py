@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from appgauge.settings import Settings
 from appgauge.sources import schemas
 from appgauge.sources.events import event_log
+from appgauge.sources.exports import Exports
 from appgauge.sources.shard_sources import EventRows, EventTable, ShardSource
 
 
@@ -19,7 +20,8 @@ class Tables:
         overrides: Frames to use in place of some tables, such as freshly landed feeds.
         events: A ready event log to use in place of ``app_events``, such as the loaded shards.
         shards: Where such events come from. Jobs that read only what changed ask it what did;
-            without it they must read all of the given events to tell.
+            without it they must read all of the given events to tell. `Exports` also stand in for
+            ``app_events``, and are opened as a whole only once a job asks for that table.
     """
 
     def __init__(
@@ -44,10 +46,14 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            reader = self.spark.read.schema(schemas.BY_TABLE[name])
-            self._frames[name] = reader.parquet(self._path(name))
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def _read(self, name: str) -> DataFrame:
+        if name == "app_events" and isinstance(self.shards, Exports):
+            return self.shards.events()
+        return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(self._path(name))
+
     def events(self, settings: Settings) -> DataFrame:
         """The flat, typed event log: all shards, robots included."""
         if self._events is not None:

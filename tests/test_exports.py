@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from appgauge import Store
+from appgauge import Store, Tables
 from appgauge.cli import main
 from appgauge.jobs import export_union, rollup
 from appgauge.operators.reconciliation import conform, field_actions, value_counts
@@ -226,6 +226,20 @@ def test_partition_folders_name_the_shard(store, tmp_path):
     assert united == [(march(4), True, "purchase")]
 
 
+@pytest.mark.parametrize(
+    ("folder", "shard_folders"),
+    [("table_date=2025-03-0{}/is_intraday=false", False), ("events_2025030{}", True)],
+)
+def test_a_report_on_some_dates_opens_no_others_in_place(spark, tmp_path, folder, shard_folders):
+    for day in (1, 2):
+        (shard := tmp_path / folder.format(day)).mkdir(parents=True)
+        pq.write_table(pa.table({"event_name": [f"day {day}"]}), shard / "part.parquet")
+    spoil_unnoticed(tmp_path / folder.format(1))
+    export = Export("dated", str(tmp_path), "parquet", "event_name string", shard_folders)
+    events = Tables(spark, str(tmp_path), shards=Exports(spark, [export])).events(DEMO)
+    assert values(events.where(F.col("table_date") == march(2)), "event_name") == ["day 2"]
+
+
 def test_jobs_read_the_exports_in_place_or_united(spark, tmp_path):
     pq.write_table(arrow_table("app_events", [event("purchase")]), tmp_path / "own.parquet")
     listing, united = tmp_path / "exports.json", tmp_path / "united"
