@@ -94,7 +94,8 @@ def build_trie(
             return _single_levels(materialize(union_all([_visits(paths), at_root])))
         half = height // 2
         # Sequences longer than a run have been cut into runs from the start.
-        return _graft(build(_cut(paths, half) if half < run_turns else paths, half), half)
+        halves = build(_cut(paths, half) if half < run_turns else paths, half)
+        return _graft(halves, half, min(half, run_turns))
 
     forest = build(_paths(steps, height, run_turns), height)
     ends = forest.visits.where("depth = turns").select("conv_id", "turns", "node")
@@ -185,10 +186,11 @@ def _salt() -> Column:
     return F.pmod(F.xxhash64("conv_id"), F.lit(_SALTS))
 
 
-def _graft(forest: _Forest, half: int) -> _Forest:
+def _graft(forest: _Forest, half: int, run_turns: int) -> _Forest:
     """Join trees of height ``half`` in pairs: add each lower tree's totals to the nodes above it.
 
-    Those nodes lie on the path of any member of the lower tree, so one member finds them all.
+    Those nodes lie on the path of any member of the lower tree, so one member finds them all. The
+    totals go to each run of that path once, so that a very long one is shared among the tasks.
     """
     depth = F.col("depth")
     into_tree = (depth - 1) % (2 * half)
@@ -200,10 +202,13 @@ def _graft(forest: _Forest, half: int) -> _Forest:
         .groupBy("node", "depth")
         .agg(*named(conv_id=F.min("conv_id"), leaves=F.sum("leaves"), saved=F.sum("saved")))
     )
-    upwards = lower_trees.withColumn("depth", F.explode(F.sequence(depth - half, depth - 1)))
+    run = whole_quotient(depth - 1, run_turns)
+    runs_above = F.explode(F.sequence(run - half // run_turns, run - 1)).alias("run")
+    upwards = lower_trees.select("conv_id", runs_above, "leaves", "saved")
     is_above_a_cut = (depth > 0) & (into_tree < half) & (F.col("turns") >= depth - into_tree + half)
-    above = forest.visits.where(is_above_a_cut).join(upwards.drop("node"), ["conv_id", "depth"])
-    graft = materialize(above.select("node", "depth", "leaves", "saved"))
+    above = forest.visits.where(is_above_a_cut).withColumn("run", run)
+    reached = above.join(upwards, ["conv_id", "run"])
+    graft = materialize(reached.select("node", "depth", "leaves", "saved"))
     return forest._replace(grafts=(*forest.grafts, graft))
 
 
