@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +16,8 @@ from appgauge.execution import ship_package
 
 BLOCK_BYTES = 1 << 19
 
+_HAS_GLIBC = platform.libc_ver()[0] == "glibc"
+
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``max_bytes``, with nulls as empty texts. No text is split.
@@ -25,8 +29,17 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes)) + 1
     for start, end in zip([0, *starts], [*starts, len(texts)]):
         yield texts[start:end]
-    # A worker outlives its task, and Arrow would keep all the memory that it once needed.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the machine.
+
+    A worker outlives its task, and both Arrow and the C library would keep all that it once needed.
+    """
     pa.default_memory_pool().release_unused()
+    if _HAS_GLIBC:
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def row_blocks(
