@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -23,7 +24,7 @@ from appgauge.operators.shaping import union_all
 from appgauge.operators.shards import SHARD
 from appgauge.operators.validation import BadInput, fail_on_row
 from appgauge.sources import schemas
-from appgauge.sources.file_sets import FileSet, Scan
+from appgauge.sources.file_sets import FileSet
 from appgauge.sources.shard_sources import Apps, ShardFiles, list_files, with_file
 
 # The action on a field that the files lack, but that the export's app or folders give.
@@ -54,6 +55,15 @@ class Export:
     shard_folders: bool = False
 
 
+class _Scan(NamedTuple):
+    """An app's ``files`` of one ``found`` schema, and their ``rows`` under the common one."""
+
+    app: str
+    files: Sequence[str]
+    found: StructType
+    rows: DataFrame
+
+
 class Exports(ShardFiles):
     """Several apps' exports as one source of raw events. Each scan looks at them anew."""
 
@@ -62,7 +72,7 @@ class Exports(ShardFiles):
         self.by_app = {export.app: export for export in exports}
         if len(self.by_app) < len(exports):
             raise ValueError("An app can have only one export")
-        self._opened: dict[tuple[Export, frozenset[str]], list[Scan]] = {}
+        self._opened: dict[tuple[Export, frozenset[str]], list[_Scan]] = {}
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Exports:
@@ -79,7 +89,7 @@ class Exports(ShardFiles):
         actions = [
             action
             for export in self._of(apps)
-            for action in _actions(export, StructType.fromDDL(export.schema or "struct<>"))
+            for action in _actions(export.app, StructType.fromDDL(export.schema or "struct<>"))
         ]
         return self._frame(actions, _ACTIONS)
 
@@ -89,9 +99,9 @@ class Exports(ShardFiles):
         A field has several rows if the files of a shard disagree about it.
         """
         files, actions = [], []
-        for number, (export, scan) in enumerate(self._scans(parts, None)):
-            files += [{"app": export.app, "part": part, "scan": number} for part in scan.files]
-            actions += [one | {"scan": number} for one in _actions(export, scan.rows.schema)]
+        for number, scan in enumerate(self._scans(parts, None)):
+            files += [{"app": scan.app, "part": part, "scan": number} for part in scan.files]
+            actions += [one | {"scan": number} for one in _actions(scan.app, scan.found)]
         return (
             parts.join(self._frame(files, "app string, part string, scan long"), ["app", "part"])
             .join(self._frame(actions, f"{_ACTIONS}, scan long"), ["app", "scan"])
@@ -118,8 +128,7 @@ class Exports(ShardFiles):
         return self.rows(self.listed(apps), apps)
 
     def rows(self, parts: DataFrame, apps: Apps) -> DataFrame:
-        united = (_united(scan.rows, export) for export, scan in self._scans(parts, apps))
-        return union_all([self._nothing(), *united])
+        return union_all([self._nothing(), *(scan.rows for scan in self._scans(parts, apps))])
 
     def has_files_per_app(self) -> bool:
         return True
@@ -135,26 +144,30 @@ class Exports(ShardFiles):
     def _of(self, apps: Apps) -> list[Export]:
         return [export for app, export in self.by_app.items() if apps is None or app in apps]
 
-    def _scans(self, parts: DataFrame, apps: Apps) -> list[tuple[Export, Scan]]:
+    def _scans(self, parts: DataFrame, apps: Apps) -> list[_Scan]:
         """The files in some rows of the listing. Spark's own file index holds as many names."""
         names = dict(parts.groupBy("app").agg(F.collect_set("part")).collect())
         chosen = [(one, frozenset(names[one.app])) for one in self._of(apps) if one.app in names]
         fresh = [key for key in chosen if key not in self._opened]
         opened = concurrently(self.spark, *(partial(self._open, *key) for key in fresh))
         self._opened.update(zip(fresh, opened, strict=True))
-        return [(export, scan) for export, files in chosen for scan in self._opened[export, files]]
+        return [scan for key in chosen for scan in self._opened[key]]
 
-    def _open(self, export: Export, files: Iterable[str]) -> list[Scan]:
+    def _open(self, export: Export, files: Iterable[str]) -> list[_Scan]:
         with _blamed_on(export):
             is_folder = Files(self.spark, export.location).is_folder(export.location)
             base = export.location if is_folder and not export.shard_folders else None
-            return FileSet(self.spark, export.file_format, export.schema, base).scans(files)
+            scans = FileSet(self.spark, export.file_format, export.schema, base).scans(files)
+            return [
+                _Scan(export.app, names, rows.schema, _united(rows, export))
+                for names, rows in scans
+            ]
 
 
-def _actions(export: Export, found: StructType) -> Iterator[dict]:
+def _actions(app: str, found: StructType) -> Iterator[dict]:
     for one in field_actions(found, StructType.fromDDL(schemas.APP_EVENTS)):
         action = DERIVED if one.field in SHARD and one.action == FILLED else one.action
-        yield {"app": export.app} | one._replace(action=action)._asdict()
+        yield {"app": app} | one._replace(action=action)._asdict()
 
 
 def _united(rows: DataFrame, export: Export) -> DataFrame:
