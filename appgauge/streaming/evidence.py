@@ -35,7 +35,11 @@ class Evidence:
         return f"{self.store.root}/{self.name}"
 
     def append(self, rows: DataFrame) -> None:
-        rows.hint("rebalance", "day").write.parquet(self.folder, "append", partitionBy="day")
+        self.append_unshuffled(rows.hint("rebalance", "day"))
+
+    def append_unshuffled(self, rows: DataFrame) -> None:
+        """For rows too many to be worth a shuffle. Each task writes a file per day that it has."""
+        rows.write.parquet(self.folder, "append", partitionBy="day")
 
     def read(self, days: Iterable[date | str], schema: StructType) -> DataFrame:
         """The rows of some days. The other days' folders are not even listed."""

@@ -78,36 +78,50 @@ def _track(
     store: Store, ladder: Ladder, batch: DataFrame, progress: Progress
 ) -> tuple[list[Write], Progress]:
     evidence, folded = Evidence(store, EVIDENCE_FOLDER), materialize(_folded(batch))
-    rows, latest, held = folded.agg(F.count("*"), F.max("last_ts"), or_zero(F.sum("held"))).first()
+    rows, latest = folded.agg(F.count("*"), F.max("last_ts")).first()
     if not rows:
         return [], progress
-    progress = progress.advanced(latest)._replace(held=progress.held + held)
+    progress = progress.advanced(latest)
     is_over, starts = progress.has_passed("t0", TRACKED_HOURS * HOUR), _starts(store, folded)
     # A start only ever moves back, so whatever lies beyond the 48 hours now can never count.
     events = folded.where("day IS NOT NULL").select(*_EVIDENCE)
     useful = materialize(
-        spread_join(events, starts, USER, "first_ts", "left").where(
-            F.col("t0").isNull() | (F.col("first_ts") <= _end())
-        )
+        _with_starts(events, starts, "left").where(F.isnull("t0") | (F.col("first_ts") <= _end()))
     )
-    affected = useful.where("t0 IS NOT NULL").select(*starts.columns).distinct()
+    started = useful.where("t0 IS NOT NULL")
+    affected = materialize(started.select(*starts.columns).distinct())
     released = starts.where(~F.col("settled") & is_over)
-    _, tracked_days, install_days = concurrently(
+    tracked_days, install_days, held = concurrently(
         store.spark,
-        lambda: evidence.append(useful.select(*_EVIDENCE)),
         lambda: _days_in(affected, F.sequence(utc_day("t0"), utc_day(_end()))),
         lambda: _days_in(affected.unionByName(released), "install_days"),
+        lambda: _unsettled(store, starts, is_over),
     )
+    # The batch's own rows have their starts already, so the evidence is listed without them.
+    earlier = evidence.read(tracked_days, events.schema)
+    evidence.append_unshuffled(useful.select(*_EVIDENCE))
     # A user whose start moved back was filed under another of their install days.
     touched = [day.isoformat() for day in install_days]
     users = store.read(SIGNUPS, touched).drop("settled")
     if tracked_days:
-        seen = evidence.read(tracked_days, events.schema)
-        with_start = spread_join(seen, affected.select(*USER, "t0"), USER, "first_ts")
-        fresh = _summarize(with_start, ladder)
+        seen = union_all([started, _with_starts(earlier, affected.select(*USER, "t0"))])
+        fresh = _summarize(seen, ladder)
         users = fresh.unionByName(users.join(affected, list(USER), "anti"))
     write = SIGNUPS.replace(users.withColumn("settled", is_over), touched)
-    return [write] if touched else [], progress
+    return [write] if touched else [], progress._replace(held=held)
+
+
+def _with_starts(events: DataFrame, starts: DataFrame, how: str = "inner") -> DataFrame:
+    """A cloned id is spread over tasks by the hour, which keeps other users' rows together."""
+    hourly = events.withColumn("hour", F.floor(F.col("first_ts") / HOUR))
+    return spread_join(hourly, starts, USER, "hour", how).drop("hour")
+
+
+def _unsettled(store: Store, starts: DataFrame, is_over: Column) -> int:
+    """How many users are within their 48 hours, once the batch's ``starts`` are stored too."""
+    recent = store.read(SIGNUPS).where(~is_over)
+    users = union_all(rows.select(*USER, "t0") for rows in (recent, starts)).groupBy(*USER)
+    return users.agg(F.min("t0").alias("t0")).where(~is_over).count()
 
 
 def _starts(store: Store, folded: DataFrame) -> DataFrame:
@@ -148,7 +162,6 @@ def _folded(batch: DataFrame) -> DataFrame:
                 stages=F.bit_or("stages"),
                 engagement_ms=F.max("engagement_ms"),
                 opened=F.min(on_event("first_open", "event_timestamp")),
-                held=F.sum("held"),
             )
         )
         .drop("moment")

@@ -9,18 +9,14 @@ however late they are.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from appgauge.execution import ship_package
-from appgauge.functions.clock import MILLISECOND, SECOND
+from appgauge.functions.clock import SECOND
 from appgauge.functions.columns import computed_once, named
 from appgauge.sinks.store import Store, Table, Write
 from appgauge.streaming.arrivals import Marks, start_batches
@@ -33,7 +29,7 @@ HELD = Table(
     partition="concat(stream, '-', batch div 1000)",
 )
 
-# The year 2255, in epoch microseconds. pandas cannot hold a much later time.
+# The year 2255, in epoch microseconds. Adding a duration to it cannot overflow.
 _LATEST_TIME = 9 * 10**15
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -62,38 +58,19 @@ def silences(rows: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
 
 
 def countdowns(rows: DataFrame, keys: Sequence[str], starts: Column, duration: int) -> DataFrame:
-    """The ``keys`` with ``held`` 1 at their first row that ``starts``, and -1 a ``duration`` later.
+    """The ``keys`` of each row that ``starts``, a ``duration`` later. Copies share a countdown.
 
-    A start that is already older than that when it arrives gives neither.
+    A later start of a key does not put off an earlier one. A start that is already older than the
+    duration when it arrives may give nothing.
     """
-    ship_package(rows.sparkSession)
     # Every row moves the clock, so the filter must not be pushed below the watermark.
     timed = (
         rows.withColumn("at", _event_time())
         .withWatermark("at", f"{duration // SECOND} seconds")
-        .select(*keys, "at", "event_timestamp", computed_once(starts=starts))
+        .select(*keys, "at", computed_once(starts=starts))
     )
-    returned = rows.select(*keys, F.lit(0).alias("held")).schema.toNullable()
-    count_down, timeout = partial(_count_down, returned.names), GroupStateTimeout.EventTimeTimeout
-    started = timed.where("starts").groupBy(*keys)
-    return started.applyInPandasWithState(count_down, returned, "start long", "append", timeout)
-
-
-def _count_down(
-    columns: list[str], key: tuple, rows: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """The watermark trails by the duration, so a key's time is up when it passes the start."""
-    was_held = state.exists
-    starts = [int(some["event_timestamp"].min()) for some in rows if not state.hasTimedOut]
-    start = min([*starts, *(state.getOption or ())])
-    is_held = start // MILLISECOND >= max(state.getCurrentWatermarkMs(), 1)
-    if is_held:
-        state.update((start,))
-        state.setTimeoutTimestamp(start // MILLISECOND)
-    else:
-        state.remove()
-    if is_held != was_held:
-        yield pd.DataFrame([(*key, is_held - was_held)], columns=columns)
+    # The watermark trails by the duration, and Spark emits a group when it passes the start.
+    return timed.where("starts").groupBy(*keys, "at").count().select(*keys)
 
 
 def _event_time() -> Column:
@@ -116,6 +93,9 @@ def start_timed(
     spark, mark = store.spark, f"{name}.progress"
 
     def apply(batch: DataFrame, number: int) -> tuple[Sequence[Write], Marks]:
+        # A stream's own session shuffles into as few partitions as its state has, and never adapts
+        # a plan. A union belongs to the session of its first frame, which is the caller's here.
+        batch = spark.createDataFrame([], batch.schema).limit(0).unionByName(batch)
         writes, after = step(batch, Progress(*store.mark(mark, ()))._replace(batch=number))
         log.info("%s holds %d after batch %d", name, after.held, number)
         facts = {"stream": name, "batch": number, "stream_time": after.time, "held": after.held}
