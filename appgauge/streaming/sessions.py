@@ -4,18 +4,21 @@ Spark's state holds a timer per open session and nothing else. When it fires, th
 published as closed and leaves the state. A batch adds its events to the stored rows of their
 sessions, open or long closed. An event outside a session's stored span is certainly new, so only
 the others are looked up among the earlier events of their day, to tell whether they are copies.
+
+A batch is shuffled once, as *spells*: a row for each session and hour, with its events in a list.
+After that only sessions' totals and the possible copies move between tasks.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from appgauge.execution import broadcast_if_small, concurrently, materialize
-from appgauge.functions.clock import MINUTE
+from appgauge.functions.clock import HOUR, MINUTE
 from appgauge.functions.columns import named
 from appgauge.functions.numbers import or_zero
 from appgauge.operators.profiles import MS_PER_MINUTE
@@ -69,73 +72,121 @@ def current_sessions(store: Store) -> DataFrame:
 
 
 def _log_batch(store: Store, batch: DataFrame, progress: Progress) -> tuple[list[Write], Progress]:
-    """Rows without a time are the timers that fired."""
-    time, evidence = F.col("event_timestamp"), Evidence(store, EVIDENCE_FOLDER)
-    distinct = batch.groupBy(*_EVENT).agg(F.max("engagement_ms").alias("engagement_ms"))
-    rows = materialize(distinct.select("*", *named(batch=F.lit(progress.batch), day=utc_day(time))))
-    latest, *ids = rows.agg(F.max(time), F.min("session_id"), F.max("session_id")).first()
-    if None in ids:
+    evidence, spells = Evidence(store, EVIDENCE_FOLDER), materialize(_spells(batch))
+    active = F.when(F.col("end").isNotNull(), F.col("session_id"))
+    rows, latest, *ids = spells.agg(
+        F.count("*"), F.max("end"), F.min(active), F.max(active)
+    ).first()
+    if not rows:
         return [], progress
-    progress, events = progress.advanced(latest), rows.where(time.isNotNull())
-
-    def stored_sessions() -> DataFrame:
-        # Apps number a session by its start, so Parquet statistics skip most of a long history.
-        nearby = store.read(SESSIONS).where(F.col("session_id").between(*ids))
-        wanted = broadcast_if_small(rows.select(*_SESSION).distinct())
-        return materialize(nearby.join(wanted, _SESSION, "semi"))
+    progress = progress.advanced(latest)
+    origin = named(batch=F.lit(progress.batch), day=utc_day("event_timestamp"))
+    events = _events_in(spells).select("*", *origin)
+    before, _ = concurrently(
+        store.spark,
+        partial(_stored_sessions, store, spells, ids),
+        partial(evidence.append_unshuffled, events),
+    )
 
-    before, _ = concurrently(store.spark, stored_sessions, partial(evidence.append, events))
-    earlier = _earlier_events(evidence, events, before).where(F.col("batch") < progress.batch)
-    after = materialize(_added_up(before, _news(events, earlier), progress))
+    spans = before.select(*_SESSION, "first_ts", "last_ts")
+    overlaps = spells.join(spans, _SESSION).where("begin <= last_ts AND end >= first_ts")
+    suspects = materialize(overlaps.select(*spells.columns))
+    days, begin = suspects.agg(F.collect_set(utc_day("begin")), F.min("begin")).first()
+    is_earlier = (F.col("batch") < progress.batch) & (F.col("event_timestamp") >= begin)
+    copies = _copies(suspects, evidence.read(days, events.schema).where(is_earlier))
+    changed = materialize(_changed(before, union_all([_news(events), copies]), progress))
 
-    changed = after.where("is_changed")
-    versions = {1: changed, -1: before.join(changed, _SESSION, "semi")}
+    versions = {1: changed, -1: changed.where("stored IS NOT NULL").select(*_SESSION, "stored.*")}
     opened = union_all(
         rows.select("day", F.when(~F.col("closed"), sign).alias("opened"))
         for sign, rows in versions.items()
     )
     by_day = dict(opened.groupBy("day").agg(or_zero(F.sum("opened"))).collect())
     touched = [day.isoformat() for day in by_day]
-    others = store.read(SESSIONS, touched).join(changed, _SESSION, "anti")
-    write = SESSIONS.replace(changed.drop("is_changed").unionByName(others), touched)
+    outdated = broadcast_if_small(versions[-1].select(*_SESSION))
+    others = store.read(SESSIONS, touched).join(outdated, _SESSION, "anti")
+    write = SESSIONS.replace(changed.drop("stored").unionByName(others), touched)
     return [write] if touched else [], progress._replace(held=progress.held + sum(by_day.values()))
 
 
-def _earlier_events(evidence: Evidence, events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The evidence that ``events`` can be copies of, given their stored ``sessions``."""
-    time = F.col("event_timestamp")
-    spans = events.groupBy(*_SESSION, "day").agg(*named(begin=F.min(time), end=F.max(time)))
-    with_stored = spans.join(sessions.drop("day"), _SESSION)
-    overlaps = with_stored.where("begin <= last_ts AND end >= first_ts")
-    days, begin = overlaps.agg(F.collect_set("day"), F.min("begin")).first()
-    return evidence.read(days, events.schema).where(time >= begin).join(sessions, _SESSION, "semi")
+def _spells(batch: DataFrame) -> DataFrame:
+    """Per session and hour its distinct ``events``, which lie from ``begin`` to ``end``.
+
+    Rows without a time are the timers that fired. They give spells without events.
+    """
+    time, sent = F.col("event_timestamp"), F.col("sent")
+    event = F.when(time.isNotNull(), F.struct(time, "event_name", "engagement_ms"))
+
+    def is_first(copy: Column, index: Column) -> Column:
+        previous = F.get(sent, index - 1)
+        same_time, same_name = (copy[name].eqNullSafe(previous[name]) for name in _EVENT[-2:])
+        return ~(same_time & same_name)
+
+    # In descending order, the first of an event's copies has the greatest time played.
+    return (
+        batch.groupBy(*_SESSION, F.floor(time / HOUR))
+        .agg(F.sort_array(F.collect_set(event), asc=False).alias("sent"))
+        .select(
+            *_SESSION,
+            *named(
+                begin=F.array_min("sent.event_timestamp"),
+                end=F.array_max("sent.event_timestamp"),
+                events=F.filter(sent, is_first),
+            ),
+        )
+    )
+
+
+def _events_in(spells: DataFrame) -> DataFrame:
+    return spells.select(*_SESSION, F.inline("events"))
+
+
+def _stored_sessions(store: Store, spells: DataFrame, ids: list[int | None]) -> DataFrame:
+    """The stored rows that ``spells`` can change. Those with events lie between the two ``ids``."""
+    # Apps number a session by its start, so Parquet statistics skip most of a long history.
+    nearby = store.read(SESSIONS).where(F.col("session_id").between(*ids) | ~F.col("closed"))
+    wanted = broadcast_if_small(spells.select(*_SESSION, F.isnull("end").alias("is_timer")))
+    matters = ~(nearby["closed"] & wanted["is_timer"])
+    same_session = [nearby[key] == wanted[key] for key in _SESSION]
+    return materialize(nearby.join(wanted, [*same_session, matters], "semi"))
+
+
+def _news(events: DataFrame) -> DataFrame:
+    """What each event adds to its session, unless it is a copy."""
+    return events.select(
+        *_SESSION,
+        *named(first_ts="event_timestamp", last_ts="event_timestamp"),
+        *named(events=F.lit(1), ads=is_event("ad_impression").cast("long")),
+        or_zero("engagement_ms").alias("engaged_ms"),
+    )
 
 
-def _news(events: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What each event adds to its session. A copy adds only a greater time played."""
-    facts = named(known_ms=F.max("engagement_ms"), is_copy=F.lit(True))
-    known = earlier.groupBy(*_EVENT).agg(*facts)
-    is_new = F.col("is_copy").isNull()
+def _copies(spells: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What to take back for the copies of ``earlier`` events. One adds only greater time played."""
+    of_sessions = earlier.join(spells, _SESSION, "semi")
+    known = of_sessions.groupBy(*_EVENT).agg(F.max("engagement_ms").alias("known_ms"))
     greatest = or_zero(F.greatest("engagement_ms", "known_ms")).cast("decimal(20,0)")
-    added = events.join(known, _EVENT, "left").select(
+    return known.join(_events_in(spells), _EVENT).select(
         *_SESSION,
-        *named(first_ts="event_timestamp", last_ts="event_timestamp", is_changed=F.lit(True)),
-        *named(events=is_new.cast("long"), ads=(is_new & is_event("ad_impression")).cast("long")),
-        (greatest - or_zero("known_ms")).alias("engaged_ms"),
+        *named(events=F.lit(-1), ads=-is_event("ad_impression").cast("long")),
+        (greatest - or_zero("known_ms") - or_zero("engagement_ms")).alias("engaged_ms"),
     )
-    return added.where("events > 0 OR engaged_ms != 0")
 
 
-def _added_up(before: DataFrame, news: DataFrame, progress: Progress) -> DataFrame:
+def _changed(before: DataFrame, news: DataFrame, progress: Progress) -> DataFrame:
+    """The sessions that differ from ``before``, each with what was ``stored`` of it, if any."""
+    compared = ("events", "engaged_ms", "closed", "day")
+    previous = {f"stored_{name}": F.col(name) for name in compared}
     sums = (F.sum(name).alias(name) for name in ("events", "ads", "engaged_ms"))
-    greatest = (F.max(name).alias(name) for name in ("last_ts", "closed", "is_changed"))
-    sessions = union_all([before, news]).groupBy(*_SESSION)
-    is_silent = progress.has_passed("last_ts", SILENCE)
-    return sessions.agg(F.min("first_ts").alias("first_ts"), *sums, *greatest).withColumns(
+    greatest = (F.max(name).alias(name) for name in ("last_ts", *previous))
+    sessions = union_all([before.withColumns(previous), news]).groupBy(*_SESSION)
+    stored = F.struct(*named(**dict(zip(compared, previous, strict=True))))
+    after = sessions.agg(F.min("first_ts").alias("first_ts"), *sums, *greatest).withColumns(
         {
-            "is_changed": F.coalesce("is_changed", F.col("closed") != is_silent),
-            "closed": is_silent,
+            "closed": progress.has_passed("last_ts", SILENCE),
             "batch": F.lit(progress.batch),
             "day": utc_day("last_ts"),
+            "stored": F.when(F.col("stored_day").isNotNull(), stored),
         }
     )
+    return after.where(~F.col("stored").eqNullSafe(F.struct(*compared))).drop(*previous)
