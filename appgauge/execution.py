@@ -25,6 +25,9 @@ from appgauge.files import TemporaryFolder
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 16 << 20
 CONCURRENT_ACTIONS = 16
+# Nested events take some forty times as much room in memory as in a columnar file.
+SMALL_TASK_BYTES = 8 << 20
+MIN_ROWS_PER_FILE = 4_000
 
 Result = TypeVar("Result")
 
@@ -137,6 +140,35 @@ def broadcast_if_small(
     return F.broadcast(keys.sparkSession.createDataFrame(rows, keys.schema))
 
 
+def small_task_session(spark: SparkSession, file_format: str = "parquet") -> SparkSession:
+    """A session like ``spark`` whose scans give a task no more than it can sort in memory.
+
+    A partitioned write sorts each task's rows, and would spill those of a usual split. Text hardly
+    grows when it is read, so for it this is ``spark`` itself, whose settings never change.
+    """
+    if file_format not in ("parquet", "orc"):
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.files.maxPartitionBytes", SMALL_TASK_BYTES)
+    session.conf.set("spark.sql.files.openCostInBytes", SMALL_TASK_BYTES // 64)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", SMALL_TASK_BYTES * 4)
+    return session
+
+
+def gather_if_scattered(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` ready to be written to a folder per key, after measuring how the keys lie.
+
+    Each task writes a file for every key that it holds. The rows are shuffled only if those files
+    would be small.
+    """
+    files = rows.groupBy(F.spark_partition_id(), *keys).count()
+    (mean_rows,) = files.agg(F.avg("count")).first()
+    return rows if (mean_rows or 0) >= MIN_ROWS_PER_FILE else rows.hint("rebalance", *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(actions) <= 1:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from appgauge.execution import small_task_session
 from appgauge.functions.columns import holds, named
 from appgauge.operators.shards import is_human
 from appgauge.settings import DayRange, Settings
@@ -41,7 +42,8 @@ def load_event_shards(
     changed = [shard for shard, stamp in stamps.items() if held.get(shard.folder) != stamp]
     keys = {shard.key for shard in changed}
     if changed:
-        rows = flatten_events(read_shards(spark, folder, changed, file_format), settings.zone)
+        raw = read_shards(small_task_session(spark, file_format), folder, changed, file_format)
+        rows = flatten_events(raw, settings.zone)
         subset = F.when(is_human(), _PEOPLE).otherwise(_ROBOTS)
         store.commit(
             replace_shards(store, LOADED, rows, keys, subset),
