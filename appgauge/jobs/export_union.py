@@ -8,8 +8,9 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from appgauge.execution import materialize_all
+from appgauge.execution import gather_if_scattered, materialize_all
 from appgauge.functions.columns import named
 from appgauge.functions.numbers import or_zero
 from appgauge.jobs.per_app import Failures, of_apps, run_for_apps
@@ -26,7 +27,7 @@ from appgauge.sources.shard_sources import Apps, EventRows, is_among
 
 CONSUMER = "union"
 
-UNITED = shard_table("united_events", schemas.APP_EVENTS)
+UNITED = shard_table("united_events", schemas.APP_EVENTS, clustered=True)
 FIELDS = Table(
     "export_fields",
     "app string, field string, action string, events bigint, non_null bigint, found_as string",
@@ -60,6 +61,7 @@ def unite_exports(
     file needs that, and filled only if all lack it. Returns the apps whose export is missing or
     unreadable; they keep their rows, and `STATUS` has their errors.
     """
+    exports = Exports(exports.spark, exports.by_app.values(), small_tasks=True)
     chosen = sorted(app for app in exports.by_app if apps is None or app in apps)
 
     def record(failures: Failures) -> None:
@@ -99,7 +101,8 @@ def _unite(store: Store, exports: Exports, apps: Sequence[str]) -> None:
             partial(_updated, counts, fresh, changes),
             partial(_updated, actions, exports.shard_actions(changes.parts), changes),
         )
-        rows = replace_shards(store, UNITED, changes.events(), changes.kinds)
+        events = gather_if_scattered(changes.events(), *SHARD)
+        rows = replace_shards(store, UNITED, events, changes.kinds)
         writes = [rows, SHARD_FIELDS.overwrite(counts), SHARD_ACTIONS.overwrite(actions)]
     every_action = union_all([exports.declared_actions(apps), of_apps(actions, apps)])
     report = _field_report(every_action, of_apps(counts, apps))
@@ -112,9 +115,18 @@ def _updated(stored: DataFrame, fresh: DataFrame, changes: Changes) -> DataFrame
 
 
 def _shard_fields(events: DataFrame) -> DataFrame:
-    counts = value_counts(events.schema)
-    shards = events.groupBy(*SHARD).agg(
-        *named(events=F.count("*"), counts=F.array(*map(F.sum, counts.values())))
+    # Spark interprets a lambda over a list, but compiles the counting of a row per list position.
+    lists = [field.name for field in events.schema if isinstance(field.dataType, ArrayType)]
+    zipped = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in lists))
+    positions = events.select("*", F.posexplode_outer(zipped).alias("position", "entries"))
+    rows = positions.withColumns({name: F.col("entries")[name] for name in lists})
+    is_first = or_zero("position") == 0
+    counts = {
+        field: count if field.partition(".")[0] in lists else F.when(is_first, count)
+        for field, count in value_counts(rows.select(*events.columns).schema).items()
+    }
+    shards = rows.groupBy(*SHARD).agg(
+        *named(events=F.count_if(is_first), counts=F.array(*map(F.sum, counts.values())))
     )
     fields = (
         {"field": F.lit(field), "non_null": F.col("counts")[index]}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from appgauge.execution import concurrently
+from appgauge.execution import concurrently, small_task_session
 from appgauge.files import Files
 from appgauge.functions.clock import parse_compact_day
 from appgauge.operators.reconciliation import FILLED, conform, field_actions
@@ -65,10 +65,13 @@ class _Scan(NamedTuple):
 
 
 class Exports(ShardFiles):
-    """Several apps' exports as one source of raw events. Each scan looks at them anew."""
+    """Several apps' exports as one source of raw events. Each scan looks at them anew.
 
-    def __init__(self, spark: SparkSession, exports: Iterable[Export]):
-        self.spark, exports = spark, list(exports)
+    With ``small_tasks`` they are read in pieces that a task can sort in memory, to be copied.
+    """
+
+    def __init__(self, spark: SparkSession, exports: Iterable[Export], small_tasks: bool = False):
+        self.spark, self._small_tasks, exports = spark, small_tasks, list(exports)
         self.by_app = {export.app: export for export in exports}
         if len(self.by_app) < len(exports):
             raise ValueError("An app can have only one export")
@@ -157,7 +160,10 @@ class Exports(ShardFiles):
         with _blamed_on(export):
             is_folder = Files(self.spark, export.location).is_folder(export.location)
             base = export.location if is_folder and not export.shard_folders else None
-            scans = FileSet(self.spark, export.file_format, export.schema, base).scans(files)
+            spark = self.spark
+            if self._small_tasks:
+                spark = small_task_session(spark, export.file_format)
+            scans = FileSet(spark, export.file_format, export.schema, base).scans(files)
             return [
                 _Scan(export.app, names, rows.schema, _united(rows, export))
                 for names, rows in scans

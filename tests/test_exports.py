@@ -250,3 +250,14 @@ def test_jobs_read_the_exports_in_place_or_united(spark, tmp_path):
         assert main(["run", "user-days", option, str(source), *folders]) == 0
         user_days = Store(spark, tmp_path / option).read(rollup.USER_DAYS)
         assert values(user_days, "app", "purchases") == [("renamed", 1)]
+
+
+def test_files_that_hold_long_runs_of_a_shard_are_united_without_a_shuffle(store, tmp_path):
+    (folder := tmp_path / "export").mkdir()
+    for name in ("a", "b"):
+        pq.write_table(arrow_table("app_events", [event(name)] * 5000), folder / f"{name}.parquet")
+    report = fields_after_uniting(store, Export("long", str(folder)), "event_name")
+    assert report == [("event_name", "kept", "string", 10_000)]
+    # A shuffle would have gathered the shard in one file.
+    united = export_union.united_events(store)
+    assert (len(united.inputFiles()), united.count()) == (2, 10_000)
