@@ -28,8 +28,9 @@ CONSUMER = "totals"
 
 _SIGHTINGS = "app string, table_date date, is_intraday boolean, user_pseudo_id string"
 
-USERS = Table("all_time_users", _SIGHTINGS, by_month("table_date"))
-SHARD_USERS = Table("shard_users", _SIGHTINGS, by_month("table_date"))
+# Written from the tasks that hold the rows: a shuffle by month would gather a month's users in one.
+USERS = Table("all_time_users", _SIGHTINGS, by_month("table_date"), clustered=True)
+SHARD_USERS = Table("shard_users", _SIGHTINGS, by_month("table_date"), clustered=True)
 SHARDS = Table(
     "counted_shards",
     "app string, table_date date, is_intraday boolean, event_date string, removed boolean",

@@ -44,7 +44,7 @@ class Table:
         prunable: The partition is a plain date column. Its folders then bear the column's name,
             and a filter on the column skips them.
         newest_first: A column by which each partition's files are ordered, descending.
-        clustered: The rows arrive grouped by partition and are written without a shuffle.
+        clustered: A task holds rows of only a few partitions, and writes them without a shuffle.
         sorted_by: SQL keys that each file is sorted by, so that a filter on them skips most of it.
     """
 

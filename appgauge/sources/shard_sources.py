@@ -9,12 +9,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgauge.execution import collect_if_small
+from appgauge.execution import collect_if_small, small_task_session
 from appgauge.functions.columns import named
 from appgauge.operators.merges import fingerprint, row_hash
 from appgauge.operators.shards import SHARD
@@ -70,7 +71,12 @@ class ShardFolders(ShardSource):
 
     def rows(self, parts: DataFrame, apps: Apps) -> DataFrame:
         shards = [Shard.in_folder(folder) for (folder,) in parts.select("part").collect()]
-        return read_shards(self.spark, self.root, shards, self.file_format)
+        return read_shards(self._reader, self.root, shards, self.file_format)
+
+    @cached_property
+    def _reader(self) -> SparkSession:
+        """A larger delivery is read by more tasks, not by larger ones."""
+        return small_task_session(self.spark, self.file_format)
 
 
 def with_file(rows: DataFrame, read_as: str = "") -> DataFrame:

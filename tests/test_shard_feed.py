@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from appgauge import Store, Tables
+from appgauge import Store, Tables, execution
 from appgauge.jobs import event_load, portfolio, rollup, rollup_reports, totals
 from appgauge.jobs.shard_feed import CHANGES, ShardFeed
 from appgauge.operators import activity
@@ -222,3 +223,24 @@ def test_the_totals_rewrite_no_old_month_and_search_history_only_for_a_lost_user
         rows = (event(user=user, at=march(1), intraday=intraday) for user in ("ann", "dan"))
         assert users_after(*rows) == [("ann", january), ("bob", february), ("dan", march(1))]
     assert store.folders(totals.USERS).items() > before.items()
+
+
+def test_no_task_writes_most_of_a_months_users(feed, store, exports, small_partitions):
+    users = [f"user {number:03}" for number in range(200)]
+    land_shards(exports, [event(user=user, at=march(1)) for user in users])
+    totals.count_changes(store, feed.scan().unread(totals.CONSUMER), DEMO)
+    for table in (totals.USERS, totals.SHARD_USERS):
+        stored = store.read(table)
+        assert values(stored, "user_pseudo_id") == users
+        assert max(values(stored.groupBy(F.input_file_name()).count(), "count")) < len(users) / 2
+
+
+def test_a_large_delivery_is_read_in_small_tasks(spark, store, exports, monkeypatch):
+    land_shards(exports, [event(at=march(day)) for day in (1, 2, 3)])
+    one_file = max(path.stat().st_size for path in exports.rglob("*.parquet"))
+    monkeypatch.setattr(execution, "SMALL_TASK_BYTES", one_file)
+    # As for a large delivery, Spark adds no tasks just to keep its cores busy.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    events = ShardFeed(store, ShardFolders(session, str(exports))).scan().unread("job").events()
+    assert values(events.groupBy(F.spark_partition_id()).count(), "count") == [1, 1, 1]
